@@ -1,0 +1,67 @@
+"""The upper levels of a group of trees, which send every row to the shards that hold the subtrees below."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator, Sequence
+from io import BytesIO
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from cohortwise.learning.training_set import feature_array
+from cohortwise.learning.trees import Trees
+
+
+class Crown(NamedTuple):
+    """``members`` gives each tree's member forest. Each leaf has a ``tree`` and a ``shard``.
+
+    A leaf with shard -1 is final. The others are stubs: they have no shares, and stand for subtrees.
+    """
+
+    trees: Trees
+    members: np.ndarray
+    tree: np.ndarray
+    shard: np.ndarray
+
+    @property
+    def shards(self) -> int:
+        """The number of shards."""
+        return int(self.shard.max()) + 1
+
+    def only(self, branches: Sequence[tuple[Sequence[int], Trees]]) -> tuple[Trees, np.ndarray]:
+        """The trees that the branches belong to, and their members, with all other leaves silenced."""
+        owners = np.unique(self.tree[np.concatenate([stubs for stubs, _ in branches])])
+        trees = self.trees._replace(shares=np.zeros_like(self.trees.shares)).graft(branches)
+        return trees._replace(roots=trees.roots[owners]), self.members[owners]
+
+    def to_bytes(self) -> bytes:
+        """Serialise the arrays, without pickle."""
+        buffer = BytesIO()
+        np.savez(buffer, *self.trees, *self[1:])
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> Crown:
+        """Undo ``to_bytes``."""
+        *trees, members, tree, shard = np.load(BytesIO(data)).values()
+        return cls(Trees(*trees), members, tree, shard)
+
+
+def route(rows: DataFrame, crown: Crown, needs: Callable[[int, pa.RecordBatch], np.ndarray] | None = None) -> DataFrame:
+    """Copy every row to each ``shard`` with a stub that it reaches, in the trees that ``needs`` it."""
+    if not len(crown.trees.feature):
+        return rows.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(crown.shards - 1))))
+    shared = rows.sparkSession.sparkContext.broadcast(crown.to_bytes())
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        top = Crown.from_bytes(shared.value)
+        for batch in batches:
+            for tree, leaves in enumerate(top.trees.leaves(np.arange(len(top.members)), feature_array(batch))):
+                shard = top.shard[leaves]
+                sent = (shard >= 0) & (needs(tree, batch) if needs else True)
+                yield batch.append_column("shard", pa.array(shard, pa.int32())).filter(sent)
+
+    return rows.mapInArrow(copy, rows.withColumn("shard", F.lit(0)).schema)
