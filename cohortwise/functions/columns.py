@@ -33,6 +33,11 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
+def clamp(number: Column, low: float, high: float) -> Column:
+    """A number that is not null, moved into a range."""
+    return F.greatest(F.lit(low), F.least(F.lit(high), number))
+
+
 def is_true(condition: Column) -> Column:
     """The condition, with null counted as false."""
     return F.coalesce(condition, F.lit(False))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.domain import GRADE_SCALE, MARKS
 from cohortwise.functions.columns import constant, or_zero
-from cohortwise.functions.text import strip
+from cohortwise.functions.text import strip_field
 
 MARK_COLUMNS = tuple(mark.lower() for mark in MARKS)
 NUMERIC_MARKS = MARK_COLUMNS[1:]
@@ -22,7 +22,7 @@ def complete_marks(
     plus exam work, and whatever is still unknown is zero.
     """
     scale = {name: {"ordinal": ordinal, "points": value} for name, (ordinal, value) in GRADE_SCALE.items()}
-    step = F.try_element_at(constant(scale, "map<string, struct<ordinal: int, points: double>>"), strip(grade))
+    step = F.try_element_at(constant(scale, "map<string, struct<ordinal: int, points: double>>"), strip_field(grade))
     termwork, examwork = or_zero(termwork), or_zero(examwork)
     return {
         "grade": or_zero(step["ordinal"]),

@@ -14,6 +14,7 @@ _ASCII_SPACES = (*range(0x09, 0x0E), 0x20)
 _OTHER_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
 WHITE_SPACE = "".join(map(chr, _ASCII_SPACES + _OTHER_SPACES))
 
+_PLAIN_DECIMAL = r"\A[0-9]{1,18}+\.?+[0-9]{0,18}+\z"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _INTEGER = r"[+-]?[0-9]++"
 
@@ -23,6 +24,15 @@ def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 
 
+def strip_field(field: Column) -> Column:
+    """``strip`` for a stored field of a large table, passing over texts that start and end in visible ASCII.
+
+    That is about ten times faster, but repeats its argument, so it is not for computed values.
+    """
+    last_byte = F.substring(field.cast("binary"), -1, 1)
+    return F.when(field.between("!", "~") & last_byte.between(b"!", b"~"), field).otherwise(strip(field))
+
+
 def fold(text: Column | str) -> Column:
     """Strip and lower-case a text for comparison."""
     return F.lower(strip(text))
@@ -50,13 +60,14 @@ def finite(number: Column) -> Column:
 
 def to_number(text: Column) -> Column:
     """The value of a finite ASCII decimal, which may be padded, signed and have an exponent; else null."""
-    return F.when(_matches_padded(text, _DECIMAL), finite(strip(text).try_cast("double")))
+    return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(finite(_parse(text, _DECIMAL)))
 
 
 def to_whole_number(text: Column) -> Column:
     """The value of a padded or signed integer, as a double so that no length overflows; else null."""
-    return F.when(_matches_padded(text, _INTEGER), strip(text).try_cast("double"))
+    return _parse(text, _INTEGER)
 
 
-def _matches_padded(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z")
+def _parse(text: Column, pattern: str) -> Column:
+    matches = text.rlike(rf"\A\p{{IsWhite_Space}}*+{pattern}\p{{IsWhite_Space}}*+\z")
+    return F.when(matches, strip(text).try_cast("double"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from functools import reduce
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +43,6 @@ class Forest:
         self._spark, self._folder = spark, folder
         self.summary = ForestSummary(**files.read_json(spark, f"{folder}/forest.json"))
         self._is_small = self.summary.size <= max_broadcast_bytes
-        self._whole: list[tuple[Trees, np.ndarray]] | None = None
 
     @classmethod
     def grow(cls, training: TrainingSet, settings: ForestSettings, folder: str, cross_fit: bool = False) -> Forest:
@@ -77,20 +76,20 @@ class Forest:
         ballot = Ballot(self.summary.members, len(self.summary.classes), held_out)
         rows = rows.withColumn("features", F.col("features").cast("array<float>"))
         if self._is_small:
-            return ballot.cast(rows, self._load_whole())
+            return ballot.cast(rows, self.whole_trees)
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         inputs = numbered.select("_row", *(["fold"] if held_out else []), "features")
         partial = reduce(DataFrame.union, (self._vote_by_shard(inputs, wave, ballot) for wave in range(self.summary.waves)))
         return numbered.join(ballot.total(partial, ["_row"]), "_row").drop("_row", "features")
 
-    def _load_whole(self) -> list[tuple[Trees, np.ndarray]]:
-        if self._whole is None:
-            crowns = map(self._crown, range(self.summary.waves))
-            self._whole = [
-                (crown.trees.graft(_decode(self._branches(wave).select("stubs", "trees").toArrow())), crown.members)
-                for wave, crown in enumerate(crowns)
-            ]
-        return self._whole
+    @cached_property
+    def whole_trees(self) -> list[tuple[Trees, np.ndarray]]:
+        """Each wave's trees with their members. This loads the whole forest, so check ``summary.size`` first."""
+        crowns = map(self._crown, range(self.summary.waves))
+        return [
+            (crown.trees.graft(_decode(self._branches(wave).select("stubs", "trees").toArrow())), crown.members)
+            for wave, crown in enumerate(crowns)
+        ]
 
     def _vote_by_shard(self, rows: DataFrame, wave: int, ballot: Ballot) -> DataFrame:
         """A wave's partial votes. A shard that many rows reach is copied, so that no task gets too many."""

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.domain import MAX_ANSWER_POINTS
-from cohortwise.functions.columns import constant, or_zero
+from cohortwise.functions.columns import clamp, constant, or_zero
 from cohortwise.operators.rubric import ScoringKey, first_of_each
 from cohortwise.session import small_table
 
@@ -46,7 +46,7 @@ def refit_points(sittings: DataFrame, declarations: DataFrame, key: ScoringKey,
     ]
     current = small_table(sittings.sparkSession, cells, "question_id string, answer_id string, department string, old_points double")
 
-    satisfaction = F.greatest(F.lit(1), F.least(F.lit(5), F.coalesce("satisfaction", F.lit(_NEUTRAL_SATISFACTION))))
+    satisfaction = clamp(F.coalesce("satisfaction", F.lit(_NEUTRAL_SATISFACTION)), 1, 5)
     weight = (satisfaction - 1) * F.when(F.col("regret"), 1).otherwise(4)
     outcomes = declarations.select("student_id", F.col("declared").alias("department"), weight.alias("weight"))
     answers = F.map_from_arrays(constant(key.question_ids, "array<string>"), "answers")
@@ -68,8 +68,8 @@ def refit_points(sittings: DataFrame, declarations: DataFrame, key: ScoringKey,
         }
     )
     typical = F.try_divide(F.sum(F.col("spread") * F.col("weight")).over(Window.partitionBy()), F.sum("weight").over(Window.partitionBy()))
-    learned = MAX_ANSWER_POINTS * F.least(F.lit(1.0), or_zero(F.try_divide("evidence", typical)))
-    blended = F.col("trust") * learned + (1 - F.col("trust")) * F.col("old_points")
+    learned = clamp(MAX_ANSWER_POINTS * or_zero(F.try_divide("evidence", typical)), 0, MAX_ANSWER_POINTS)
+    blended = clamp(F.col("trust") * learned + (1 - F.col("trust")) * F.col("old_points"), 0, MAX_ANSWER_POINTS)
     return rated.select(
         F.lit(next_version(newest)).alias("rubric_version"),
         "question_id",

@@ -8,6 +8,8 @@ add up their counts, and a retried task repeats itself exactly.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -18,30 +20,43 @@ from cohortwise.learning.trees import Trees
 BINS = 32
 
 _FEATURE_ORDERS = 1024
-_CELLS_PER_STEP = 2**17
+_ROWS_PER_SAMPLE = 2**18
+_CELLS_PER_BUNDLE = 2**18
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
 class Block(NamedTuple):
-    """Training rows held by one task, sorted by label. ``bins`` are the binned ``values`` of a bagged forest."""
+    """Training rows held by one task. ``compared`` is what splits are counted on: bins, or the values."""
 
     ids: np.ndarray
     labels: np.ndarray
     folds: np.ndarray
     values: np.ndarray
-    bins: np.ndarray | None
+    compared: np.ndarray
 
 
 class Sample(NamedTuple):
-    """Which ``row`` of a block is in which ``node``, and how often. Sorted by node, then label."""
+    """Which ``row`` of a block is in which ``node``, and how often. Sorted by node."""
 
     node: np.ndarray
     row: np.ndarray
     copies: np.ndarray
 
-    def take(self, selection: np.ndarray | slice) -> Sample:
+    def take(self, places: np.ndarray) -> Sample:
         """Some of the entries."""
-        return Sample(*(column[selection] for column in self))
+        return Sample(*(column.take(places) for column in self))
+
+
+class Bundle(NamedTuple):
+    """Nodes of about equal size, side by side. Shorter ones are padded with rows of zero ``copies``.
+
+    ``labels`` and ``copies`` are by (row, node), and ``cells`` by (row, node, candidate feature).
+    """
+
+    places: np.ndarray
+    labels: np.ndarray
+    copies: np.ndarray
+    cells: np.ndarray
 
 
 class Splitter:
@@ -51,16 +66,16 @@ class Splitter:
         self.settings, self.width, self.classes, self.edges = settings, width, classes, edges
         self.drawn = settings.features_per_node(width)
         self.cuts = BINS if settings.bagged else 1
+        self.split_layout = np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "f8", (classes,))])
         shuffled = np.argsort(_mix(np.arange(_FEATURE_ORDERS * width) + settings.seed).reshape(-1, width))
-        self._orders = np.concatenate([shuffled, shuffled[:, : self.drawn]], axis=1).astype(np.uint16)
+        self._feature_cycles = np.concatenate([shuffled, shuffled[:, : self.drawn]], axis=1).astype(np.uint16)
 
     def block(self, ids: np.ndarray, labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Block:
-        """Sort and bin the rows that a task received."""
-        order = np.argsort(labels, kind="stable")
-        values, bins = values[order], None
+        """Bin the rows that a task received."""
+        compared = values
         if self.settings.bagged:
-            bins = np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, values.T)])
-        return Block(ids[order], labels[order].astype(np.intp), folds[order], values, bins)
+            compared = np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, values.T)])
+        return Block(ids, labels.astype(np.intp), folds, values, compared)
 
     def copies(self, tree: int, ids: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """How often each row is in a tree's sample. The bootstrap is Poisson, so rows need no coordination."""
@@ -91,74 +106,102 @@ class Splitter:
     def features(self, nodes: np.ndarray) -> np.ndarray:
         """Each node's candidate features: a random stretch of a random ordering of all features."""
         order, start = np.divmod(_mix(nodes["seed"]) % np.uint64(_FEATURE_ORDERS * self.width), np.uint64(self.width))
-        return np.lib.stride_tricks.sliding_window_view(self._orders, self.drawn, axis=1)[order, start]
-
-    def gather(self, block: Block, sample: Sample, features: np.ndarray) -> np.ndarray:
-        """Each sampled row's bins, or values, of its node's candidate features."""
-        source = block.bins if self.settings.bagged else block.values
-        return source.ravel().take(features.T.take(sample.node, axis=1) + sample.row * self.width)
-
-    def ranges(self, sample: Sample, cells: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The least and the greatest of the gathered values, per node and candidate."""
-        starts = _run_starts(sample.node)
-        return np.minimum.reduceat(cells, starts, axis=1).T, np.maximum.reduceat(cells, starts, axis=1).T
-
-    def thresholds(self, nodes: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        return np.lib.stride_tricks.sliding_window_view(self._feature_cycles, self.drawn, axis=1)[order, start]
+
+    def samples(
+        self, block: Block, top: Trees, first_tree: int, nodes: np.ndarray, leaves: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, Sample]]:
+        """Walk a block down to the ``nodes`` at some ``leaves``, a few trees at a time.
+
+        Yields which of the nodes have rows in the block, and those rows.
+        """
+        node_of_leaf = np.full(len(top.shares), -1)
+        node_of_leaf[leaves] = np.arange(len(nodes))
+        owners, step = np.unique(nodes["tree"]), max(1, _ROWS_PER_SAMPLE // len(block.ids))
+        for trees in np.split(owners, range(step, len(owners), step)):
+            parts = []
+            for tree, reached in zip(trees, top.leaves(trees - first_tree, block.values)):
+                node, copies = node_of_leaf[reached], self.copies(tree, block.ids, block.folds)
+                rows = np.flatnonzero((node >= 0) & (copies > 0))
+                parts.append((node[rows], rows, copies[rows]))
+            node, rows, copies = map(np.concatenate, zip(*parts))
+            if len(node):
+                present, node = np.unique(node, return_inverse=True)
+                yield present, Sample(node, rows, copies).take(np.argsort(node, kind="stable"))
+
+    def bundles(self, block: Block, sample: Sample, features: np.ndarray) -> Iterator[Bundle]:
+        """Gather a level's rows in bundles that fit the processor's cache."""
+        sizes = np.bincount(sample.node)
+        starts, by_size = np.cumsum(sizes) - sizes, np.argsort(sizes)
+        ascending, end = sizes[by_size], len(sizes)
+        while end:
+            longest = int(ascending[end - 1])
+            room = max(1, _CELLS_PER_BUNDLE // ((longest + self.cuts * self.classes) * self.drawn))
+            first = max(end - room, int(ascending.searchsorted(longest * 3 // 4)))
+            places, end = by_size[first:end], first
+            depth = np.arange(longest)[:, None]
+            entries = starts[places] + np.minimum(depth, sizes[places] - 1)
+            rows = sample.row.take(entries)
+            index = np.repeat(rows * self.width, self.drawn).reshape(longest, -1)
+            index += features[places].astype(np.intp).ravel()
+            cells = block.compared.ravel().take(index).reshape(longest, len(places), self.drawn)
+            yield Bundle(places, block.labels.take(rows), sample.copies.take(entries) * (depth < sizes[places]), cells)
+
+    def thresholds(self, seeds: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """One uniform threshold per node and candidate, from ``low`` up to but not including ``high``."""
-        share = _uniform(nodes["seed"][:, None] + np.arange(3, 3 + self.drawn, dtype=np.uint64))
+        share = _uniform(seeds[:, None] + np.arange(3, 3 + self.drawn, dtype=np.uint64))
         drawn = (low * (1 - share) + high * share).astype(np.float32)
         return np.where(drawn < high, drawn, low)
 
-    def count(self, block: Block, sample: Sample, cells: np.ndarray, thresholds: np.ndarray | None) -> np.ndarray:
-        """Rows by (cut, class, candidate, node): in each bin, or left of each drawn threshold. Additive."""
-        nodes, labels = int(sample.node[-1]) + 1, block.labels.take(sample.row)
-        shape = (self.cuts, self.classes, self.drawn, nodes)
-        if self.settings.bagged:
-            index = np.multiply(cells, math.prod(shape[1:]), dtype=np.intp)
-            index += labels * (self.drawn * nodes) + sample.node
-            index += np.arange(self.drawn)[:, None] * nodes
-            return np.bincount(index.ravel(), np.tile(sample.copies, self.drawn), math.prod(shape)).reshape(shape)
-        starts = _run_starts(sample.node * self.classes + labels)
-        goes_left = cells <= thresholds.T.take(sample.node, axis=1)
-        counts = np.zeros(shape)
-        counts[0, labels[starts], :, sample.node[starts]] = np.add.reduceat(goes_left, starts, axis=1, dtype=np.int32).T
-        return counts
-
-    def choose(self, nodes: np.ndarray, features: np.ndarray, counts: np.ndarray, thresholds: np.ndarray | None) -> np.ndarray:
+    def count(self, bundle: Bundle, thresholds: np.ndarray | None) -> np.ndarray:
+        """Rows by (cut, class, node, candidate): in each bin, or left of each drawn threshold. Additive."""
+        rows, nodes, _ = bundle.cells.shape
+        if thresholds is not None:
+            goes_left = (bundle.cells <= thresholds).astype(np.float32).transpose(1, 0, 2)
+            in_class = np.zeros((nodes, self.classes, rows), np.float32)
+            in_class[np.arange(nodes), bundle.labels, np.arange(rows)[:, None]] = bundle.copies
+            return (in_class @ goes_left).transpose(1, 0, 2)[None]
+        pairs = nodes * self.drawn
+        index = np.repeat(bundle.labels.astype(np.int32), self.drawn).reshape(rows, pairs)
+        index += np.multiply(bundle.cells.reshape(rows, pairs), self.classes, dtype=np.int32)
+        index *= pairs
+        index += np.arange(pairs, dtype=np.int32)
+        counts = np.bincount(index.ravel(), np.repeat(bundle.copies, self.drawn), BINS * self.classes * pairs)
+        return counts.reshape(BINS, self.classes, nodes, self.drawn)
+
+    def choose(
+        self, nodes: np.ndarray, features: np.ndarray, counts: np.ndarray, thresholds: np.ndarray | None
+    ) -> np.ndarray:
         """Each node's best split by weighted Gini impurity; its ``feature`` is -1 if no split is allowed."""
-        sizes = nodes["counts"].sum(axis=1)
-        exact = np.float32 if sizes.max() < 2**24 else np.float64
-        left = counts.astype(exact)
-        for cut in range(1, self.cuts):
-            left[cut] += left[cut - 1]
-        totals, weights = (np.ascontiguousarray(nodes[name].T[:, None], exact) for name in ("counts", "weights"))
-        left_sizes = left.sum(axis=1)
-        allowed = np.minimum(left_sizes, sizes.astype(exact) - left_sizes) >= self.settings.min_leaf
-        scores = (_purity(left * weights) + _purity((totals - left) * weights)) * allowed
+        exact = np.float32 if nodes["counts"].sum(axis=1).max() < 2**24 else np.float64
+        left = counts.astype(exact, order="C")
+        for earlier, later in pairwise(left):
+            later += earlier
+        totals, weights = (
+            np.repeat(nodes[name].T.astype(exact), self.drawn).reshape(left.shape[1:]) for name in ("counts", "weights")
+        )
+        left_sizes, mass = left.sum(axis=1), left * weights
+        scores = _purity(mass)
+        scores += _purity(np.subtract(totals * weights, mass, out=mass))
+        scores *= np.minimum(left_sizes, totals.sum(axis=0) - left_sizes) >= self.settings.min_leaf
 
         every = np.arange(len(nodes))
-        candidate = scores.max(axis=0).argmax(axis=0)
-        cut = scores[:, candidate, every].argmax(axis=0)
+        candidate = scores.max(axis=0).argmax(axis=1)
+        scores, left_sizes, feature = scores[:, every, candidate], left_sizes[:, every, candidate], features[every, candidate]
+        cut = scores.argmax(axis=0)
         # Empty bins after the best cut give the same split; the middle one leaves the widest margin.
-        cut += (np.count_nonzero(left_sizes[:, candidate, every] == left_sizes[cut, candidate, every], axis=0) - 1) // 2
-        feature = features[every, candidate]
+        cut += ((left_sizes == left_sizes[cut, every]).sum(axis=0) - 1) // 2
         splits = np.zeros(len(nodes), self.split_layout)
-        splits["feature"] = np.where(allowed[cut, candidate, every], feature.astype(np.int32), -1)
-        splits["threshold"] = self.edges[feature, cut] if self.settings.bagged else thresholds[every, candidate]
-        splits["left"] = left[cut, :, candidate, every]
+        splits["feature"] = np.where(scores[cut, every] > 0, feature.astype(np.int32), -1)
+        splits["threshold"] = self.edges[feature, cut] if thresholds is None else thresholds[every, candidate]
+        splits["left"] = left[cut, :, every, candidate]
         return splits
 
-    @property
-    def split_layout(self) -> np.dtype:
-        """The fields of a split: ``feature``, ``threshold`` and the class counts that go ``left``."""
-        return np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "f8", (self.classes,))])
-
     def grow(self, block: Block, nodes: np.ndarray, sample: Sample) -> Growth:
         """Grow splittable nodes to the end, when all of their rows are in ``block``."""
         growth, places = Growth(nodes, self.width), np.arange(len(nodes))
         while len(places):
-            steps = self.steps(growth.frontier[places], sample)
-            splits = np.concatenate([self._split(block, part, rows) for _, part, rows in steps])
+            splits = self._split_level(block, growth.frontier.take(places), sample)
             growth.split(places, splits)
             is_open = self.may_split(growth.frontier)
             places = np.flatnonzero(is_open)
@@ -172,20 +215,14 @@ class Splitter:
             sample = sample._replace(node=node).take(order)
         return growth
 
-    def steps(self, nodes: np.ndarray, sample: Sample):
-        """Cut a level into runs of whole nodes that fit the processor's cache: (first node, nodes, sample)."""
-        starts = np.append(_run_starts(sample.node), len(sample.node))
-        work = (starts[:-1] + np.arange(len(nodes)) * self.cuts * self.classes) * self.drawn
-        bounds = np.append(_run_starts(work // _CELLS_PER_STEP), len(nodes))
-        for first, end in zip(bounds, bounds[1:]):
-            rows = sample.take(slice(starts[first], starts[end]))
-            yield first, nodes[first:end], rows._replace(node=rows.node - first)
-
-    def _split(self, block: Block, nodes: np.ndarray, sample: Sample) -> np.ndarray:
-        features = self.features(nodes)
-        cells = self.gather(block, sample, features)
-        thresholds = None if self.settings.bagged else self.thresholds(nodes, *self.ranges(sample, cells))
-        return self.choose(nodes, features, self.count(block, sample, cells, thresholds), thresholds)
+    def _split_level(self, block: Block, nodes: np.ndarray, sample: Sample) -> np.ndarray:
+        features, splits = self.features(nodes), np.zeros(len(nodes), self.split_layout)
+        for bundle in self.bundles(block, sample, features):
+            own, thresholds = nodes.take(bundle.places), None
+            if not self.settings.bagged:
+                thresholds = self.thresholds(own["seed"], bundle.cells.min(axis=0), bundle.cells.max(axis=0))
+            splits[bundle.places] = self.choose(own, features[bundle.places], self.count(bundle, thresholds), thresholds)
+        return splits
 
     def _tree_seeds(self, trees) -> np.ndarray:
         return _mix(_mix([self.settings.seed]) + np.asarray(trees, np.uint64))
@@ -204,8 +241,8 @@ class Growth:
         found = splits["feature"] >= 0
         is_split = np.zeros(len(self.frontier), bool)
         is_split[places[found]] = True
-        splits, parents = splits[found], self.frontier[is_split]
-        self._levels.append((is_split, splits["feature"], splits["threshold"], self.frontier[~is_split]))
+        splits, parents = splits.compress(found), self.frontier.compress(is_split)
+        self._levels.append((is_split, splits["feature"], splits["threshold"], self.frontier.compress(~is_split)))
 
         sides = (splits["left"], parents["counts"] - splits["left"])
         left, right, whole = (_purity(counts * parents["weights"]) for counts in (*sides, parents["counts"]))
@@ -229,13 +266,8 @@ class Growth:
 
 
 def _purity(mass: np.ndarray) -> np.ndarray:
-    """Weight times one minus the Gini impurity, for class weights along axis 1. Overwrites ``mass``."""
-    weight = mass.sum(axis=1)
-    return np.square(mass, out=mass).sum(axis=1) / np.maximum(weight, 1e-30, out=weight)
-
-
-def _run_starts(keys: np.ndarray) -> np.ndarray:
-    return np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    """Weight times one minus the Gini impurity, for class weights along axis 1."""
+    return np.einsum("ik...,ik...->i...", mass, mass) / np.maximum(mass.sum(axis=1), 1e-30)
 
 
 def _mix(numbers) -> np.ndarray:

@@ -12,7 +12,6 @@ from cohortwise.functions.marks import is_marked
 from cohortwise.functions.text import canonical
 from cohortwise.operators.catalog import flag_pre_specialization, is_humanities, is_pre_specialization
 from cohortwise.operators.ranking import with_text_position
-from cohortwise.operators.training_table import with_last_entries
 from cohortwise.operators.transcripts import enrolments, is_training_program
 
 
@@ -35,8 +34,14 @@ def code_sets(transcripts: DataFrame, catalog: DataFrame) -> DataFrame:
 def count_stages(transcripts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Rows read, kept and removed by each stage on the way to the leak-free training table."""
     eligible, codes = is_training_program(), F.filter("courses.code", lambda code: code != "")
-    latest = with_last_entries(transcripts.where(eligible), "entries", F.array_distinct(codes))
-    latest = latest.select(F.explode("entries").alias("entry")).withColumn("code", F.col("entry.code"))
+    is_last = F.array_position("newest_first", F.col("code")) + F.col("index") == F.size("newest_first")
+    latest = (
+        transcripts.where(eligible)
+        .withColumn("newest_first", F.reverse("courses.code"))
+        .select("newest_first", F.posexplode("courses").alias("index", "entry"))
+        .withColumn("code", F.col("entry.code"))
+        .where((F.col("code") != "") & is_last)
+    )
     without_hu = F.col("early") & ~is_humanities()
     counts = [
         catalog.agg(F.count("*").alias("listed"), F.count_if(is_pre_specialization()).alias("catalog")),

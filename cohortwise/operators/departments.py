@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.domain import DEPARTMENT_ALIASES
-from cohortwise.functions.columns import constant, or_zero
-from cohortwise.functions.text import WHITE_SPACE, non_empty, strip
+from cohortwise.functions.columns import constant, once, or_zero
+from cohortwise.functions.text import WHITE_SPACE, non_empty, strip_field
 
 SCORED = ("student_id", "model_name")
 
@@ -33,9 +33,8 @@ class DepartmentCodes:
                 by_label.setdefault(name.upper(), code)
         return cls(by_label)
 
-    def code(self, label: Column | str) -> Column:
-        """The code of a label column; null if the label is null or blank."""
-        cleaned = F.upper(strip(label))
+    def code(self, cleaned: Column) -> Column:
+        """The code of a ``clean_label``; null if that is null or empty."""
         return F.coalesce(F.try_element_at(constant(self.by_label, "map<string, string>"), cleaned), non_empty(cleaned))
 
     def code_of_class(self, label: str) -> str:
@@ -44,9 +43,15 @@ class DepartmentCodes:
         return self.by_label.get(cleaned, cleaned)
 
 
+def clean_label(column: str) -> Column:
+    """A label column, stripped and in upper case."""
+    return F.upper(strip_field(F.col(column)))
+
+
 def standardize(model_scores: DataFrame, codes: DepartmentCodes) -> DataFrame:
     """Logged probabilities per student, model and ``department``, adding up labels that mean the same."""
-    coded = model_scores.where(strip("label") != "").withColumn("department", codes.code("label"))
+    labelled = model_scores.withColumn("label", once(clean_label("label"))).where(F.col("label") != "")
+    coded = labelled.withColumn("department", codes.code(F.col("label")))
     return coded.groupBy(*SCORED, "department").agg(
         F.sum("probability").alias("probability"), F.count("*").cast("int").alias("labels")
     )
@@ -65,5 +70,9 @@ def score_maps(model_scores: DataFrame, codes: DepartmentCodes) -> DataFrame:
 def coded_declarations(declarations: DataFrame, codes: DepartmentCodes) -> DataFrame:
     """Add the codes ``declared`` and ``advised``, and put students without a cohort into cohort 0."""
     return declarations.withColumns(
-        {"declared": codes.code("declared_program"), "advised": codes.code("advisor_pick"), "cohort": or_zero("cohort")}
+        {
+            "declared": codes.code(clean_label("declared_program")),
+            "advised": codes.code(clean_label("advisor_pick")),
+            "cohort": or_zero("cohort"),
+        }
     )

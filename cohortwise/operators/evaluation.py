@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import named, or_zero
+from cohortwise.functions.columns import clamp, named, or_zero
 from cohortwise.functions.statistics import comparable, top_entry
 
 METRICS = ("accuracy", "macro_f1", "log_loss", "top2", "top3")
@@ -53,7 +53,7 @@ def declared_scores(scores: DataFrame, declarations: DataFrame) -> DataFrame:
 
 def metrics(cases: DataFrame) -> DataFrame:
     """Per ``model_name``: its cases, accuracy, macro F1, log loss, and top-2 and top-3 accuracy."""
-    clipped = F.greatest(F.lit(_EPSILON), F.least("actual_probability", F.lit(1 - _EPSILON)))
+    clipped = clamp(F.col("actual_probability"), _EPSILON, 1 - _EPSILON)
     classes = _class_counts(
         cases,
         log_loss=F.sum(-F.log(clipped)),

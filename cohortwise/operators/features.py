@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.domain import COURSE_FEATURES
-from cohortwise.functions.columns import constant, named
+from cohortwise.functions.columns import clamp, constant, named
 from cohortwise.functions.marks import MARK_COLUMNS, NUMERIC_MARKS, complete_marks
 from cohortwise.functions.text import is_present, non_empty, strip, to_number
 from cohortwise.operators.ranking import exact_median
@@ -54,19 +54,24 @@ class MarkSheet:
                 courses.setdefault(prefix, {})[mark.lower()] = column
                 folded &= name == name.lower()
         prefixes = sorted(courses)
+        students = [f"{column_of.get(name, 'NULL')} AS {name}" for name in ("id", "program", "gpa")]
+        marks = [
+            f"array({', '.join(courses[prefix].get(mark, 'NULL') for prefix in prefixes)}) AS {mark}"
+            for mark in MARK_COLUMNS
+        ]
+        return cls.of_arrays(plain.selectExpr(*students, *marks), prefixes, folded)
+
+    @classmethod
+    def of_arrays(cls, students: DataFrame, prefixes: Sequence[str], folded: bool = False) -> MarkSheet:
+        """Take rows that have one array per mark, with an element for each of ``prefixes``."""
         codes = [prefix.upper() if folded else prefix for prefix in prefixes]
         features = [
             Feature(f"{prefix}_{suffix.lower() if folded else suffix}", f"{code}_{suffix}")
             for prefix, code in zip(prefixes, codes)
             for suffix in COURSE_FEATURES
         ]
-        texts = [f"CAST({column_of.get(name, 'NULL')} AS string) AS {name}" for name in ("program", "gpa")]
-        marks = [
-            f"CAST(array({', '.join(courses[prefix].get(mark, 'NULL') for prefix in prefixes)}) AS array<string>) AS {mark}"
-            for mark in MARK_COLUMNS
-        ]
-        rows = plain.selectExpr(f"{column_of['id']} AS id", *texts, *marks)
-        rows = rows.select("id", "program", "gpa", F.arrays_zip(*MARK_COLUMNS).alias("cells"))
+        cells = F.arrays_zip(*(F.col(mark).cast("array<string>").alias(mark) for mark in MARK_COLUMNS))
+        rows = students.select("id", F.col("program").cast("string"), F.col("gpa").cast("string"), cells.alias("cells"))
         return cls(rows, codes, [*features, Feature("gpa", "gpa")])
 
 
@@ -131,16 +136,9 @@ def keep_features(matrix: DataFrame, positions: Sequence[int]) -> DataFrame:
     return matrix.withColumn("features", chosen)
 
 
-def feature_values(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
-    """A matrix in long form: its other columns, and one ``feature`` with its ``value`` per row."""
-    others = [column for column in matrix.columns if column != "features"]
-    values = matrix.select(*others, F.posexplode("features").alias("index", "value"))
-    return values.select(*others, _name_at(names), "value")
-
-
 def feature_moments(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
     """Each feature's ``mean`` and population ``variance``, which is exactly zero for a constant."""
-    values = matrix.select(F.posexplode("features").alias("index", "value"))
+    values = matrix.select(F.posexplode_outer("features").alias("index", "value"))
     variance = F.when(F.min("value") < F.max("value"), F.var_pop("value")).otherwise(0.0)
     moments = values.groupBy("index").agg(F.avg("value").alias("mean"), variance.alias("variance"))
     return moments.select(_name_at(names), "mean", "variance")
@@ -167,7 +165,7 @@ def balance_classes(sheet: DataFrame) -> DataFrame:
     """Per label, its index, its size, the weight that balances it, and the fold count that all sizes allow."""
     classes = sheet.groupBy(label_of(F.col("program")).alias("program")).agg(F.count("*").alias("students"))
     everyone = Window.partitionBy()
-    folds = F.greatest(F.lit(MIN_FOLDS), F.least(F.lit(MAX_FOLDS), F.min("students").over(everyone)))
+    folds = clamp(F.min("students").over(everyone), MIN_FOLDS, MAX_FOLDS)
     return classes.where(F.col("program").isNotNull()).select(
         "program",
         (F.row_number().over(everyone.orderBy("program")) - 1).alias("label_index"),

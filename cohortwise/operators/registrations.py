@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import named
 from cohortwise.functions.marks import MARK_COLUMNS, NUMERIC_MARKS
-from cohortwise.functions.text import finite, non_empty, strip
+from cohortwise.functions.text import finite, strip, strip_field
 from cohortwise.operators.keyed import last_per_key
 
 ATTEMPT_KEY = ("student_id", "code")
@@ -17,16 +17,16 @@ def attempt_fields(record: Column) -> dict[str, Column]:
     """The 13 flat fields of a nested record, with texts stripped."""
     course = record["course"]
     return {
-        "code": strip(course["code"]),
-        "name": strip(course["name"]),
+        "code": strip_field(course["code"]),
+        "name": strip_field(course["name"]),
         "credit_hours": course["numofhours"],
-        "level": strip(course["level"]["name"]),
-        "term": strip(course["term"]["name"]),
-        "type": strip(course["type"]["name"]),
-        "grade": strip(record["grade"]),
+        "level": strip_field(course["level"]["name"]),
+        "term": strip_field(course["term"]["name"]),
+        "type": strip_field(course["type"]["name"]),
+        "grade": strip_field(record["grade"]),
         **{mark: finite(record[mark]) for mark in NUMERIC_MARKS},
-        "register_level": strip(record["level"]["name"]),
-        "register_term": strip(record["term"]["name"]),
+        "register_level": strip_field(record["level"]["name"]),
+        "register_term": strip_field(record["term"]["name"]),
     }
 
 
@@ -43,8 +43,8 @@ def profile_fields(student: Column) -> dict[str, Column]:
 
 
 def course_code() -> Column:
-    """A registration's stripped course code; null if nothing is left."""
-    return non_empty(strip("course.code"))
+    """A registration's stripped course code."""
+    return strip_field(F.col("course.code"))
 
 
 def flatten(registrations: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def student_profiles(registrations: DataFrame) -> DataFrame:
 
 def coded_attempts(registrations: DataFrame, *columns: str | Column) -> DataFrame:
     """``student_id``, ``code``, ``registration_id`` and ``columns`` of the registrations that have a code."""
-    attempts = registrations.select("student_id", strip("course.code").alias("code"), "registration_id", *columns)
+    attempts = registrations.select("student_id", course_code().alias("code"), "registration_id", *columns)
     return attempts.where(F.col("code") != "")
 
 

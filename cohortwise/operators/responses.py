@@ -18,8 +18,12 @@ RAW_TEXT_LENGTH = 1000
 # Among a student's responses, an accepted one beats a failure, and then the later one wins.
 PREFERENCE = ("accepted", "fetched_at", "response_id")
 
-# What each job reads of a record. Fields that are left out are never converted.
-WHOLE_RECORD = schemas.RECORD
+# What each job reads of a record; other fields are never converted. Nor is any student but the first.
+ATTEMPTS = f"""
+    {schemas.MARKS_AND_TERM}, student variant,
+    course struct<
+        code: string, name: string, numOfHours: int,
+        level: struct<name: string>, term: struct<name: string>, type: struct<name: string>>"""
 COURSE_ONLY = f"course {schemas.COURSE}"
 COUNT_ONLY = "grade string"
 _UPLOADED_RECORD = f"""
@@ -27,12 +31,12 @@ _UPLOADED_RECORD = f"""
     student {schemas.STUDENT}, course struct<code: string>"""
 
 
-def parse(responses: DataFrame, record_fields: str = WHOLE_RECORD) -> DataFrame:
+def parse(responses: DataFrame, record_fields: str = ATTEMPTS) -> DataFrame:
     """Parse every body once, and tag the response as usable or by its kind of failure.
 
-    Next to the ids and ``fetched_at``, the result has ``outcome``, ``accepted``, ``records`` (the
-    objects of the root array, else of ``content``, else of ``data``), ``record_count``, ``student``
-    (the root's own, for responses without records) and ``raw_text`` (the start of a bad body).
+    Adds ``outcome``, ``accepted``, ``records`` (the objects of the root array, else of ``content``, else
+    of ``data``), ``record_count``, ``student`` (the root's own, for responses without records) and
+    ``raw_text`` (the start of a bad body).
     """
     status = F.col("status")
     failed_request = F.col("transport_error").isNotNull() | status.isNull()
@@ -53,9 +57,7 @@ def parse(responses: DataFrame, record_fields: str = WHOLE_RECORD) -> DataFrame:
         .otherwise("unexpected-structure-or-empty")
     )
     return documents.withColumn("content", once(content)).select(
-        "response_id",
-        "source_id",
-        "fetched_at",
+        *responses.columns,
         outcome.alias("outcome"),
         (has_records | has_student).alias("accepted"),
         F.size("content.records").alias("record_count"),
@@ -87,11 +89,14 @@ def unwrap(parsed: DataFrame) -> DataFrame:
 
 
 def as_transcripts(parsed: DataFrame) -> DataFrame:
-    """Replace each response's raw records by the student's profile and their flat ``courses``."""
-    student = F.coalesce(F.get(F.array_compact("records.student"), 0), "student")
+    """Each response's verdict and ``fetched_at``, with the student's profile and their flat ``courses``."""
+    student = F.aggregate(
+        "records.student", "student", lambda found, student: F.coalesce(found, _typed(student, "$", schemas.STUDENT))
+    )
     courses = F.transform("records", lambda record: F.struct(*named(attempt_fields(record))))
-    profiled = parsed.withColumn("student", student)
-    return profiled.withColumns({**profile_fields(F.col("student")), "courses": courses}).drop("records", "student")
+    return parsed.withColumn("student", student).select(
+        *verdicts(parsed).columns, "fetched_at", *named(profile_fields(F.col("student"))), courses.alias("courses")
+    )
 
 
 def best_per_student(responses: DataFrame, **totals: Column) -> DataFrame:
@@ -124,7 +129,7 @@ def uploads_as_registrations(uploads: DataFrame) -> DataFrame:
     ).select("student_id", "registration_id", "record.student", "record.course", "record.grade", *named(marks))
 
 
-def _typed(document: str, path: str, data_type: str) -> Column:
+def _typed(document: Column | str, path: str, data_type: str) -> Column:
     """Read a path by its case-sensitive keys into lower-case fields. Each misfit becomes a null of its own."""
     return F.try_variant_get(document, path, data_type).cast(data_type.lower())
 

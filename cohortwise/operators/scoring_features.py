@@ -8,13 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.domain import COURSE_FEATURES
 from cohortwise.functions.columns import constant, named, once, or_zero
 from cohortwise.functions.marks import MARK_COLUMNS, complete_marks
-from cohortwise.functions.text import WHITE_SPACE, finite, strip
+from cohortwise.functions.text import WHITE_SPACE, finite
+from cohortwise.operators.registrations import course_code
 from cohortwise.session import collect_bounded
 
 STUDENT_FEATURES = ("gpa", "total", "grade4totalcourses", "percentage")
@@ -45,7 +46,7 @@ def student_vectors(registrations: DataFrame, features: Sequence[str | None]) ->
         for feature, course in zip(features, parsed)
     ]
 
-    course_number = F.array_position(constant(codes, "array<string>"), strip("course.code"))
+    course_number = F.array_position(constant(codes, "array<string>"), course_code())
     attempts = registrations.select(
         "student_id",
         "registration_id",
@@ -96,7 +97,7 @@ def count_matched_courses(registrations: DataFrame, models: Mapping[str, Sequenc
         for model, features in models.items()
     }
     wanted = constant(sorted(set().union(*graded.values())), "array<string>")
-    code: Column = strip("course.code")
+    code = course_code()
     attempts = registrations.groupBy("student_id", F.when(F.array_contains(wanted, code), code).alias("code")).agg(
         F.min("registration_id").alias("registration_id"), F.min_by("student.gpa", "registration_id").alias("gpa")
     )

@@ -30,25 +30,32 @@ def retained_codes(transcripts: DataFrame, listed: DataFrame | None = None, excl
     return sorted(row["code"] for row in collect_bounded(codes, MAX_COURSES, "courses in a wide table"))
 
 
-def with_last_entries(transcripts: DataFrame, name: str, codes: Column) -> DataFrame:
-    """Add an array that holds, for each of ``codes``, the transcript's last entry for it or null."""
-    newest_first = transcripts.withColumn("_codes", once(F.reverse("courses.code")))
+def latest_marks(transcripts: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Per eligible student, one array per mark that holds the last entry's value for each of ``codes``.
 
-    def last_entry(code: Column) -> Column:
-        return F.get("courses", F.size("courses") - F.array_position("_codes", code).cast("int"))
-
-    return newest_first.withColumn(name, F.transform(codes, last_entry)).drop("_codes")
+    A transcript already holds its whole student, so nothing is shuffled.
+    """
+    eligible = transcripts.where(is_training_program()).withColumn("program", strip("program"))
+    eligible = eligible.withColumn("newest_first", once(F.reverse("courses.code")))
 
+    def last_place(code: Column) -> Column:
+        return F.struct(code, F.size("newest_first") - F.array_position("newest_first", code).cast("int"))
 
-def pivot(transcripts: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """Pivot the eligible transcripts. A transcript already holds its whole student, so nothing is shuffled."""
-    eligible = transcripts.where(is_training_program()).withColumn("program", strip("program"))
-    entries = with_last_entries(eligible, "entries", constant(list(codes), "array<string>"))
+    taken = F.map_from_entries(F.transform(F.array_distinct(F.array_compact("newest_first")), last_place))
+    # Zipped maps list the keys of the first map first, in its order.
+    places = F.map_zip_with(constant(dict.fromkeys(codes, 0), "map<string, int>"), taken, lambda _, __, place: place)
+    entries = F.transform(F.slice(F.map_values(places), 1, len(codes)), lambda place: F.get("courses", place))
     marks = {mark: F.col("entries")[mark] for mark in MARK_COLUMNS}
     marks["grade"] = F.transform(marks["grade"], non_empty)
+    return eligible.withColumn("entries", entries).select("id", *named(marks), *STUDENT_COLUMNS)
+
+
+def pivot(transcripts: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """The wide table: ``id``, five columns for each of ``codes``, ``gpa``, ``min_gpa`` and ``program``."""
     cells = [f"get({mark}, {index})" for index in range(len(codes)) for mark in MARK_COLUMNS]
     header = [f"{code}_{mark}" for code in codes for mark in MARKS]
-    return entries.withColumns(marks).selectExpr("id", *cells, *STUDENT_COLUMNS).toDF("id", *header, *STUDENT_COLUMNS)
+    table = latest_marks(transcripts, codes).selectExpr("id", *cells, *STUDENT_COLUMNS)
+    return table.toDF("id", *header, *STUDENT_COLUMNS)
 
 
 def unpivot(table: DataFrame) -> DataFrame:

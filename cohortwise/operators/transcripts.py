@@ -72,10 +72,10 @@ def nest(registrations: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """Assemble each student's profile and their ``courses`` in registration order.
 
     A transcript is one row with ``page`` 0. Only an id with more than ``page_size`` registrations, such
-    as a shared placeholder, is spread over several pages, each a range of that many registration ids.
+    as a shared placeholder, is spread over several pages: ranges of that many ids, named by their first.
     """
     oversized = registrations.groupBy("student_id").count().where(F.col("count") > page_size)
-    page = F.when(F.col("count").isNull(), 0).otherwise(F.expr(f"registration_id div {page_size}"))
+    page = F.when(F.col("count").isNull(), 0).otherwise(F.col("registration_id") - F.pmod("registration_id", F.lit(page_size)))
     attempts = flatten(registrations)
     entry = F.struct("registration_id", F.struct(*attempts.columns[2:]).alias("course"))
     pages = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.responses import as_transcripts, best_per_student, parse, rejects
+from cohortwise.operators.responses import COUNT_ONLY, as_transcripts, best_per_student, parse, rejects
 from cohortwise.operators.transcripts import nest, numbered_transcripts, running_numbers
 from cohortwise.plans.stages import Report, reported
 from cohortwise.session import cached
@@ -14,8 +14,9 @@ from cohortwise.sources.records import read_records, write_json, write_parquet
 
 
 def classify_responses(spark: SparkSession, responses: str, output: str) -> Report:
-    """Sort stored responses into the tables ``accepted``, with their parsed records, and ``rejects``."""
-    with cached(parse(read_records(spark, responses, schemas.RESPONSE, spread=True))) as parsed:
+    """Sort stored responses into the tables ``accepted``, which keeps their bodies, and ``rejects``."""
+    stored = read_records(spark, responses, schemas.RESPONSE, spread=True)
+    with cached(parse(stored, COUNT_ONLY).drop("records", "student")) as parsed:
         accepted = write_parquet(parsed.where("accepted"), f"{output}/accepted")
         rejected = write_parquet(rejects(parsed), f"{output}/rejects")
     return reported("classify_responses", accepted=accepted["rows"], rejected=rejected["rows"])

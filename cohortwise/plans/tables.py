@@ -24,9 +24,9 @@ def build_training_table(
     Naming a ``catalog`` keeps only its pre-specialization courses; ``exclude_hu`` drops the humanities.
     """
     listed = None if catalog is None else read_records(spark, catalog, schemas.CATALOG).where(is_pre_specialization())
-    students = read_records(spark, transcripts, schemas.TRANSCRIPT)
+    students = read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS)
     codes = retained_codes(students, listed, exclude_hu)
-    table = pivot(read_records(spark, transcripts, schemas.TRANSCRIPT, spread=True), codes)
+    table = pivot(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), codes)
     return reported(
         "build_training_table",
         pre_specialization_only=catalog is not None,

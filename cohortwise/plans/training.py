@@ -19,7 +19,7 @@ from cohortwise.learning.settings import ForestSettings
 from cohortwise.operators import evaluation
 from cohortwise.operators.catalog import is_pre_specialization
 from cohortwise.operators.features import MarkSheet, label_of
-from cohortwise.operators.training_table import pivot, retained_codes
+from cohortwise.operators.training_table import latest_marks, retained_codes
 from cohortwise.plans.stages import Report, reported
 from cohortwise.session import cached, small_table
 from cohortwise.sources import schemas, versions
@@ -142,13 +142,13 @@ def train_best_model(
 
 def measure_leakage(spark: SparkSession, transcripts: str, catalog: str, output: str, settings: dict | None = None) -> Report:
     """Train the same forest on all courses and on the leak-free ones, and compare them on the same test rows."""
-    students = read_records(spark, transcripts, schemas.TRANSCRIPT)
+    students = read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS)
     early = read_records(spark, catalog, schemas.CATALOG).where(is_pre_specialization())
     course_sets = {"all": retained_codes(students), "pre_specialization": retained_codes(students, early, exclude_hu=True)}
     forest, results = ForestSettings(**(settings or {})), {}
     for name, codes in course_sets.items():
-        sheet = MarkSheet.of(pivot(read_records(spark, transcripts, schemas.TRANSCRIPT, spread=True), codes))
-        dataset = Dataset.of(_merge_spellings(sheet), forest.seed).materialized()
+        marks = latest_marks(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), codes)
+        dataset = Dataset.of(_merge_spellings(MarkSheet.of_arrays(marks, codes)), forest.seed).materialized()
         model = ProgramModel.train(dataset.training_set("train"), dataset.sources, forest, f"{output}/{name}")
         results[name] = {
             "feature_count": len(dataset.features),

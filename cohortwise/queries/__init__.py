@@ -2,3 +2,24 @@
 
 Queries that run a job let it write to a new folder in the shared checkpoint folder and return what it wrote.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of the subpackages that return a DataFrame."""
+    areas = (importlib.import_module(area.name) for area in pkgutil.iter_modules(__path__, f"{__name__}.") if area.ispkg)
+    return {
+        name: query
+        for area in areas
+        for name, query in inspect.getmembers(area, inspect.isfunction)
+        if query.__module__ == area.__name__ and not name.startswith("_")
+        if query.__annotations__["return"] == "DataFrame"
+    }

@@ -29,7 +29,7 @@ def score_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sitting's departments with their rank, fit tier and percentile."""
-    return fit.tiers(_sittings(spark, data_dir))
+    return fit.tiers(materialize(_sittings(spark, data_dir).select(*questionnaire.SITTING, "totals")))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

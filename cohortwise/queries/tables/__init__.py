@@ -9,7 +9,7 @@ from cohortwise.operators.training_table import unpivot
 from cohortwise.plans import tables
 from cohortwise.session import work_folder
 from cohortwise.sources.records import read_table, table_path
-from cohortwise.sources.sheets import read_sheet, with_header_types, write_sheet
+from cohortwise.sources.sheets import read_sheet, read_typed_sheet, write_sheet
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def read_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_marks(spark: SparkSession, path: str) -> DataFrame:
-    return unpivot(with_header_types(read_sheet(spark, path)))
+    return unpivot(read_typed_sheet(spark, path))

@@ -15,6 +15,13 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# No result depends on these. Recording the call site of every column makes planning several times slower.
+DEFAULT_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+}
+
 
 class TooManyRows(ValueError):
     """A table that has to be small, such as a label set or a scoring key, is not."""
@@ -22,8 +29,7 @@ class TooManyRows(ValueError):
 
 def create_session(name: str = "cohortwise", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and the shared folder come from ``spark-submit`` or ``settings``."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(name).config(map={**defaults, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -13,9 +13,9 @@ COURSE = """struct<
     level: struct<name: string>, term: struct<name: string>, type: struct<name: string>,
     courseDescription: struct<courseDescription: string>>"""
 
-RECORD = f"""
+MARKS_AND_TERM = """
     grade string, points double, termWork double, examWork double, result double,
-    level struct<name: string>, term struct<name: string>, student {STUDENT}, course {COURSE}"""
+    level struct<name: string>, term struct<name: string>"""
 
 ATTEMPT = """struct<
     code: string, name: string, credit_hours: int, level: string, term: string, type: string,
@@ -26,6 +26,12 @@ PROFILE = "program string, min_gpa double, gpa double, total double, max_total d
 
 TRANSCRIPT = f"id bigint, {PROFILE}, courses array<{ATTEMPT}>, error string, failed_original_studentId bigint"
 
+# The part of a transcript that a training table is made of.
+TRANSCRIPT_MARKS = """
+    id bigint, program string, min_gpa double, gpa double,
+    courses array<struct<
+        code: string, grade: string, points: double, termWork: double, examWork: double, result: double>>"""
+
 CATALOG = """
     code string, name string, arabicName string, creditHours int,
     type string, level string, term string, courseDescription string"""
@@ -37,7 +43,9 @@ DESCRIPTIONS = """
     courses array<struct<
         code: string, name: string, arabicName: string, type: string, courseDescription: string>>"""
 
-REGISTRATION = f"registration_id bigint, student_id bigint, recorded_at timestamp_ntz, {RECORD}"
+REGISTRATION = f"""
+    registration_id bigint, student_id bigint, recorded_at timestamp_ntz,
+    {MARKS_AND_TERM}, student {STUDENT}, course {COURSE}"""
 
 RESPONSE = """
     response_id bigint, source_id bigint, fetched_at timestamp_ntz,

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -17,6 +18,7 @@ MAX_COLUMNS = 2**15
 _DIALECT = {
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "maxColumns": MAX_COLUMNS,
@@ -37,22 +39,26 @@ def write_sheet(sheet: DataFrame, path: str) -> int:
 def read_sheet(spark: SparkSession, candidates: str | Sequence[str], *, spread: bool = False) -> DataFrame:
     """Read the first candidate path that exists, as CSV or Parquet.
 
-    Header names are stripped, ``id`` becomes a number, and all other CSV cells stay text.
+    ``id`` becomes a number and all other CSV cells stay text. Header names are stripped, unless the
+    padding is all that tells two of them apart.
     """
     path = versions.resolve(spark, *([candidates] if isinstance(candidates, str) else candidates))
     sheet = spark.read.parquet(path) if records.is_parquet(spark, path) else _read_csv(spark, path)
-    header = [name.strip(WHITE_SPACE) for name in sheet.columns]
+    stripped = [name.strip(WHITE_SPACE) for name in sheet.columns]
+    uses = Counter(stripped)
+    header = [bare if uses[bare] == 1 else name for bare, name in zip(stripped, sheet.columns)]
     if "id" not in header:
         raise ValueError(f"The table at {path} has no id column.")
     sheet = _cast(sheet, header, {"id": "bigint"})
     return records.spread_small_input(sheet, path) if spread else sheet
 
 
-def with_header_types(sheet: DataFrame) -> DataFrame:
-    """Turn the columns whose names say so, numeric marks and GPAs, into doubles."""
+def read_typed_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a clean CSV table under its exact header, whose names tell which columns are numbers."""
+    sheet = _read_csv(spark, versions.resolve(spark, path))
     suffixes = tuple(f"_{mark}" for mark in NUMERIC_MARKS)
     numeric = [name for name in sheet.columns if name.lower().endswith(suffixes) or name in ("gpa", "min_gpa")]
-    return _cast(sheet, sheet.columns, dict.fromkeys(numeric, "double"))
+    return _cast(sheet, sheet.columns, {"id": "bigint", **dict.fromkeys(numeric, "double")})
 
 
 def by_position(sheet: DataFrame) -> tuple[DataFrame, dict[str, str]]:
