@@ -54,6 +54,7 @@ JOBS: Sequence[Callable[..., Report]] = (
     recommendation.recommend_by_model,
     recommendation.recommend_combined,
     recommendation.train_and_recommend,
+    monitoring.export_comparison,
     monitoring.fit_calibration,
     questionnaire.import_rubric,
     questionnaire.check_rubric,
@@ -113,7 +114,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
         if name == "arrivals":
             _add_options(command, Arrivals)
         elif name != "spark":
-            required = parameter.default is parameter.empty
-            presence = {"required": True} if required else {"default": parameter.default, "help": "default: %(default)s"}
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            presence = {"required": True} if parameter.default is parameter.empty else optional
             kind = _OPTION_KINDS[parameter.annotation.removesuffix(" | None")]
             command.add_argument(f"--{name.replace('_', '-')}", **kind, **presence)

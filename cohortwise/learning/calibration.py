@@ -13,7 +13,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import constant
 from cohortwise.functions.statistics import DECIMALS
 from cohortwise.session import collect_bounded, materialize, small_table
 
@@ -21,10 +20,12 @@ log = logging.getLogger(__name__)
 
 MAX_SIGMOIDS = 10_000
 
+_FIT = "positives bigint, negatives bigint, a double, b double, loss double, converged boolean"
 _HISTOGRAM_BINS = 512
 _MAX_STEPS = 60
 _CONVERGED_DECREMENT = 1e-14
 _LOSS_NOISE = 1e-12
+_RIDGE = 1e-14
 
 
 def sigmoid(score: Column, a: Column, b: Column) -> Column:
@@ -38,52 +39,16 @@ def fit_sigmoids(cases: DataFrame, keys: Sequence[str], max_steps: int = _MAX_ST
     Returns ``keys``, ``positives``, ``negatives``, ``a``, ``b``, the mean ``loss`` and ``converged``.
     Where the scores are constant or one side has no case, ``a`` is zero.
     """
-    cases = materialize(cases.select(F.struct(*keys).alias("group"), "score", "positive"))
-    groups = _histograms(cases)
-    schema = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in cases.schema["group"].dataType)
-    schema += ", positives bigint, negatives bigint, a double, b double, loss double, converged boolean"
-    if not groups:
-        return small_table(cases.sparkSession, [], schema)
-
-    owner = np.repeat(np.arange(len(groups)), [len(group["rows"]) for group in groups])
-    rows, hits, scores = (np.concatenate([group[name] for group in groups]) for name in ("rows", "hits", "mean"))
-    sizes, positives = np.bincount(owner, rows), np.bincount(owner, hits)
-    negatives = sizes - positives
-    high_target, low_target = (positives + 1) / (positives + 2), 1 / (negatives + 2)
-    varies = np.array([round(group["low"], DECIMALS) < round(group["high"], DECIMALS) for group in groups])
-    has_slope = varies & (positives > 0) & (negatives > 0)
-    # Scores are centred and scaled per group, which keeps the Newton systems well conditioned.
-    centre = np.bincount(owner, rows * scores) / sizes
-    scale = has_slope / np.where(has_slope, [group["high"] - group["low"] for group in groups], 1)
-
-    def binned_moments(weights: np.ndarray) -> np.ndarray:
-        x = (scores - centre[owner]) * scale[owner]
-        target = (hits * high_target[owner] + (rows - hits) * low_target[owner]) / rows
-        z = weights[owner, 0] * x + weights[owner, 1]
-        terms = _newton_terms(x, z, target, np.logaddexp(0, z), np.exp)
-        return np.column_stack([np.bincount(owner, rows * term) / sizes for term in terms])
-
-    def exact_moments(weights: np.ndarray) -> np.ndarray:
-        table = np.column_stack([weights, centre, scale, high_target, low_target])
-        return _aggregate_moments(cases, [group["name"] for group in groups], table)
-
-    prior = np.log((negatives + 1) / (positives + 1))
-    start, _, _ = _minimise(binned_moments, np.column_stack([np.zeros(len(groups)), prior]), _MAX_STEPS)
-    weights, loss, converged = _minimise(exact_moments, start, max_steps)
-    a = weights[:, 0] * scale + 0.0
-    columns = {
-        "positives": positives.astype(int),
-        "negatives": negatives.astype(int),
-        "a": a,
-        "b": weights[:, 1] - a * centre,
-        "loss": loss,
-        "converged": converged,
-    }
-    fits = [{**group["group"].asDict(), **{name: values[i] for name, values in columns.items()}} for i, group in enumerate(groups)]
-    for fit in fits:
-        if not fit["converged"]:
-            log.warning("The sigmoid for %s did not converge.", ", ".join(str(fit[key]) for key in keys))
-    return small_table(cases.sparkSession, fits, schema)
+    groups = _Groups(materialize(cases.select(*keys, "score", "positive")), keys)
+    prior = np.log((groups.negatives + 1) / (groups.positives + 1))
+    start, _, _ = _minimise(groups.binned_moments, np.column_stack([np.zeros_like(prior), prior]), _MAX_STEPS)
+    weights, loss, converged = _minimise(groups.exact_moments, start, max_steps)
+    for place in np.flatnonzero(~converged):
+        log.warning("The sigmoid for %s did not converge.", ", ".join(map(str, groups.names[place])))
+    a = np.where(groups.scale > 0, weights[:, 0] * groups.scale, 0.0)
+    b = weights[:, 1] - a * groups.centre
+    counts = {"positives": groups.positives.astype(int), "negatives": groups.negatives.astype(int)}
+    return groups.table(_FIT, **counts, a=a, b=b, loss=loss, converged=converged)
 
 
 def recalibrate(scores: DataFrame, fits: DataFrame, keys: Sequence[str], case: Sequence[str]) -> DataFrame:
@@ -97,40 +62,79 @@ def recalibrate(scores: DataFrame, fits: DataFrame, keys: Sequence[str], case: S
     return adjusted.select(*others, raw.alias("raw_probability"), rescaled.alias("probability"))
 
 
-def _histograms(cases: DataFrame) -> list:
-    bins = cases.groupBy("group", F.floor(F.col("score") * _HISTOGRAM_BINS)).agg(
-        F.avg("score").alias("mean"),
-        F.count("*").alias("rows"),
-        F.count_if("positive").alias("hits"),
+class _Groups:
+    """The groups to fit, with one array entry each.
+
+    A group's ``weights`` are a slope and an intercept on its scores after ``centre`` and ``scale``,
+    which keeps the Newton systems well conditioned. A scale of zero pins the slope.
+    """
+
+    def __init__(self, cases: DataFrame, keys: Sequence[str]):
+        self._cases, self._keys = cases, list(keys)
+        groups = collect_bounded(_histograms(cases, keys), MAX_SIGMOIDS, "sigmoids to fit")
+        self.names = [group[: len(keys)] for group in groups]
+        bins = [(place, *entry) for place, group in enumerate(groups) for entry in group["bins"]]
+        owner, self._scores, self._rows, self._hits = np.reshape(bins, (-1, 4)).T
+        self._owner = owner.astype(int)
+
+        self.positives, self.negatives = self._total(self._hits), self._total(self._rows - self._hits)
+        self._high_target, self._low_target = (self.positives + 1) / (self.positives + 2), 1 / (self.negatives + 2)
+        low, high = (np.round([group[end] for group in groups], DECIMALS) for end in ("low", "high"))
+        has_slope = (low < high) & (self.positives > 0) & (self.negatives > 0)
+        self.centre = self._mean(self._scores)
+        self.scale = has_slope / np.where(has_slope, high - low, 1)
+
+    def binned_moments(self, weights: np.ndarray) -> np.ndarray:
+        """The means of ``_newton_terms``, as if every case had the mean score of its bin."""
+        own, share = self._owner, self._hits / self._rows
+        x = (self._scores - self.centre[own]) * self.scale[own]
+        z = weights[own, 0] * x + weights[own, 1]
+        target = share * self._high_target[own] + (1 - share) * self._low_target[own]
+        return np.array([self._mean(term) for term in _newton_terms(x, z, target, np.logaddexp(0, z), np.exp)])
+
+    def exact_moments(self, weights: np.ndarray) -> np.ndarray:
+        """The means of ``_newton_terms`` over all cases."""
+        columns = {
+            "slope": weights[:, 0],
+            "intercept": weights[:, 1],
+            "centre": self.centre,
+            "scale": self.scale,
+            "high_target": self._high_target,
+            "low_target": self._low_target,
+        }
+        parameters = self.table(", ".join(f"{name} double" for name in columns), **columns)
+        x = (F.col("score") - F.col("centre")) * F.col("scale")
+        z = F.col("slope") * x + F.col("intercept")
+        target = F.when(F.col("positive"), F.col("high_target")).otherwise(F.col("low_target"))
+        terms = _newton_terms(x, z, target, F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))), F.exp)
+        means = self._cases.join(F.broadcast(parameters), self._keys).groupBy(*self._keys).agg(*map(F.avg, terms))
+        by_name = {row[: len(self._keys)]: row[len(self._keys) :] for row in means.collect()}
+        return np.reshape([by_name[name] for name in self.names], (-1, len(terms))).T
+
+    def table(self, schema: str, **columns: np.ndarray) -> DataFrame:
+        """One row per group: its keys, followed by the given columns."""
+        key_schema = ", ".join(" ".join(column) for column in self._cases.select(*self._keys).dtypes)
+        rows = (
+            dict(zip([*self._keys, *columns], (*name, *values))) for name, *values in zip(self.names, *columns.values())
+        )
+        return small_table(self._cases.sparkSession, rows, f"{key_schema}, {schema}")
+
+    def _total(self, per_bin: np.ndarray) -> np.ndarray:
+        return np.bincount(self._owner, per_bin)
+
+    def _mean(self, per_bin: np.ndarray) -> np.ndarray:
+        return self._total(self._rows * per_bin) / self._total(self._rows)
+
+
+def _histograms(cases: DataFrame, keys: Sequence[str]) -> DataFrame:
+    bins = cases.groupBy(*keys, F.floor(F.col("score") * _HISTOGRAM_BINS)).agg(
+        F.struct(F.avg("score"), F.count("*"), F.count_if("positive")).alias("bin"),
         F.min("score").alias("low"),
         F.max("score").alias("high"),
     )
-    groups = bins.groupBy("group").agg(
-        F.sort_array(F.collect_list(F.struct("mean", "rows", "hits"))).alias("bins"),
-        F.min("low").alias("low"),
-        F.max("high").alias("high"),
-    )
-    groups = groups.select("group", F.to_json("group").alias("name"), "bins.mean", "bins.rows", "bins.hits", "low", "high")
-    return collect_bounded(groups, MAX_SIGMOIDS, "sigmoids to fit")
-
-
-def _aggregate_moments(cases: DataFrame, names: Sequence[str], table: np.ndarray) -> np.ndarray:
-    """The means of ``_newton_terms`` per group, given a row of parameters for each group's name."""
-    parameters = constant(dict(zip(names, table.tolist())), "map<string, array<double>>")
-    named = cases.withColumn("name", F.to_json("group")).withColumn("own", parameters[F.col("name")])
-    slope, intercept, centre, scale, high_target, low_target = (F.col("own")[index] for index in range(6))
-    x = (F.col("score") - centre) * scale
-    points = named.select(
-        "name",
-        x.alias("x"),
-        (slope * x + intercept).alias("z"),
-        F.when(F.col("positive"), high_target).otherwise(low_target).alias("target"),
+    return bins.groupBy(*keys).agg(
+        F.sort_array(F.collect_list("bin")).alias("bins"), F.min("low").alias("low"), F.max("high").alias("high")
     )
-    z = F.col("z")
-    softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-    terms = _newton_terms(F.col("x"), z, F.col("target"), softplus, F.exp)
-    means = {row[0]: row[1:] for row in points.groupBy("name").agg(*map(F.avg, terms)).collect()}
-    return np.array([means[name] for name in names])
 
 
 def _newton_terms(x, z, target, softplus, exp: Callable) -> tuple:
@@ -140,13 +144,13 @@ def _newton_terms(x, z, target, softplus, exp: Callable) -> tuple:
     return softplus - (1 - target) * z, residual * x, residual, curvature * x * x, curvature * x, curvature
 
 
-def _minimise(moments: Callable[[np.ndarray], np.ndarray], weights: np.ndarray, max_steps: int) -> tuple[np.ndarray, ...]:
+def _minimise(moments: Callable, weights: np.ndarray, max_steps: int) -> tuple[np.ndarray, ...]:
     """Newton's method for all groups side by side. A step that raises a group's loss is halved."""
     loss, step = np.full(len(weights), np.inf), np.zeros_like(weights)
     converged = np.zeros(len(weights), bool)
     for _ in range(max_steps):
-        trial_loss, g_a, g_b, h_aa, h_ab, h_bb = moments(weights + step).T
-        hessian = np.array([[h_aa + 1e-14, h_ab], [h_ab, h_bb + 1e-14]]).transpose(2, 0, 1)
+        trial_loss, g_a, g_b, h_aa, h_ab, h_bb = moments(weights + step)
+        hessian = np.array([[h_aa + _RIDGE, h_ab], [h_ab, h_bb + _RIDGE]]).transpose(2, 0, 1)
         gradient = np.column_stack([g_a, g_b])
         newton = -np.linalg.solve(hessian, gradient[:, :, None])[:, :, 0]
         improved = trial_loss <= loss + _LOSS_NOISE

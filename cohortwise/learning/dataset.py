@@ -46,7 +46,8 @@ class Dataset:
     def save(self, path: str) -> None:
         """Publish the rows as Parquet, partitioned by split, with the label order and the feature list."""
         spark = self.rows.sparkSession
-        layout = {"classes": self.classes, "features": [feature._asdict() for feature in self.features], "sizes": self.sizes}
+        features = [feature._asdict() for feature in self.features]
+        layout = {"classes": self.classes, "features": features, "sizes": self.sizes}
         with versions.publishing(spark, path) as folder:
             self.rows.withColumn("label", label_index(self.classes)).write.partitionBy("split").parquet(folder)
             files.write_json(spark, f"{folder}/_dataset.json", layout)
@@ -74,7 +75,8 @@ class Dataset:
         """Keep the named features, in the given order."""
         position_of = {name: position for position, name in enumerate(self.names)}
         positions = [position_of[name] for name in names]
-        return Dataset(keep_features(self.rows, positions), [self.features[position] for position in positions], self.sizes)
+        features = [self.features[position] for position in positions]
+        return Dataset(keep_features(self.rows, positions), features, self.sizes)
 
     def part(self, *splits: str) -> DataFrame:
         """The rows of some splits."""

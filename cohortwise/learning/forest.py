@@ -56,7 +56,9 @@ class Forest:
             files.write_bytes(spark, f"{folder}/crown-{count}.npz", crown)
             count, size, gains = count + 1, size + len(crown) + written.get["size"], gains + wave.gains
         members = len(training.counts) if cross_fit else 1
-        summary = ForestSummary(asdict(settings), list(training.classes), members, count, size, training.task_rows, gains.tolist())
+        summary = ForestSummary(
+            asdict(settings), list(training.classes), members, count, size, training.task_rows, gains.tolist()
+        )
         files.write_json(spark, f"{folder}/forest.json", asdict(summary))
         return cls(spark, folder)
 
@@ -79,8 +81,9 @@ class Forest:
             return ballot.cast(rows, self.whole_trees)
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         inputs = numbered.select("_row", *(["fold"] if held_out else []), "features")
-        partial = reduce(DataFrame.union, (self._vote_by_shard(inputs, wave, ballot) for wave in range(self.summary.waves)))
-        return numbered.join(ballot.total(partial, ["_row"]), "_row").drop("_row", "features")
+        partial = (self._vote_by_shard(inputs, wave, ballot) for wave in range(self.summary.waves))
+        votes = ballot.total(reduce(DataFrame.union, partial), ["_row"])
+        return numbered.join(votes, "_row").drop("_row", "features")
 
     @cached_property
     def whole_trees(self) -> list[tuple[Trees, np.ndarray]]:

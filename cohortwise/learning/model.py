@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import shares, vector_sum
 from cohortwise.functions.columns import constant, once
 from cohortwise.learning.calibration import fit_sigmoids, sigmoid
 from cohortwise.learning.forest import Forest
@@ -34,7 +35,9 @@ class ProgramModel:
 
     @classmethod
     def train(
-        cls, training: TrainingSet, features: Sequence[str], settings: ForestSettings, path: str, calibrate: bool = False
+        cls, training: TrainingSet, features: Sequence[
+            str
+        ], settings: ForestSettings, path: str, calibrate: bool = False
     ) -> ProgramModel:
         """Fit a model, publish it at ``path`` and load it from there.
 
@@ -54,40 +57,28 @@ class ProgramModel:
         return cls(Forest(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Replace ``features`` by the maps ``raw_scores`` and ``scores``: probabilities before and after calibration."""
+        """Replace ``features`` by maps of class probabilities: ``raw_scores``, and ``scores`` after calibration."""
         count, members = len(self.classes), self.forest.summary.members
-        starts = constant([1 + member * count for member in range(members)], "array<int>")
-        raw = F.transform(starts, lambda start: shares(F.slice("votes", start, count)))
-        calibrated = F.col("raw")
-        if self.sigmoids:
-            calibrated = F.zip_with(
-                "raw",
-                constant(self.sigmoids, "array<array<array<double>>>"),
-                lambda scores, fits: shares(F.zip_with(scores, fits, lambda score, fit: sigmoid(score, fit[0], fit[1]))),
-            )
 
         def mean_by_class(per_member: Column) -> Column:
-            zeros = F.array_repeat(F.lit(0.0), count)
-            mean = F.aggregate(per_member, zeros, lambda total, own: F.zip_with(total, own, lambda a, b: a + b / members))
+            mean = F.transform(vector_sum(per_member, count), lambda total: total / members)
             return F.map_from_arrays(constant(self.classes, "array<string>"), mean)
 
-        voted = self.forest.vote(rows).withColumn("raw", once(raw))
-        scored = voted.withColumns({"raw_scores": mean_by_class(F.col("raw")), "scores": mean_by_class(calibrated)})
-        return scored.drop("votes", "raw")
-
-
-def shares(weights: Column) -> Column:
-    """An array scaled to sum to 1, or equal shares if it sums to 0."""
-
-    def scale(values: Column) -> Column:
-        return F.aggregate(
-            values,
-            F.lit(0.0),
-            lambda total, value: total + value,
-            lambda total: F.transform(values, lambda value: F.when(total > 0, value / total).otherwise(1 / F.size(values))),
+        starts = constant([1 + member * count for member in range(members)], "array<int>")
+        per_member = F.transform(starts, lambda start: shares(F.slice("votes", start, count)))
+        raw = calibrated = F.col("per_member")
+        if self.sigmoids:
+            calibrated = F.zip_with(raw, constant(self.sigmoids, "array<array<array<double>>>"), _apply_sigmoids)
+        return (
+            self.forest.vote(rows)
+            .withColumn("per_member", once(per_member))
+            .withColumns({"raw_scores": mean_by_class(raw), "scores": mean_by_class(calibrated)})
+            .drop("votes", "per_member")
         )
 
-    return F.transform(F.array(weights), scale)[0]
+
+def _apply_sigmoids(scores: Column, fits: Column) -> Column:
+    return shares(F.zip_with(scores, fits, lambda score, fit: sigmoid(score, fit[0], fit[1])))
 
 
 def _calibrate(forest: Forest, training: TrainingSet) -> list[list[list[float]]]:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import array_sum
 from cohortwise.functions.columns import constant
 from cohortwise.learning.model import ProgramModel
 from cohortwise.operators.departments import DepartmentCodes
@@ -16,9 +17,10 @@ def score_students(registrations: DataFrame, model: ProgramModel, codes: Departm
     classes: dict[str, list[str]] = {}
     for label in model.classes:
         classes.setdefault(codes.code_of_class(label), []).append(label)
-    by_department = F.transform_values(
-        constant(classes, "map<string, array<string>>"),
-        lambda _, labels: F.least(F.lit(1.0), F.aggregate(labels, F.lit(0.0), lambda total, label: total + F.col("scores")[label])),
-    )
+
+    def add_up(_: Column, labels: Column) -> Column:
+        return F.least(F.lit(1.0), array_sum(F.transform(labels, lambda label: F.col("scores")[label])))
+
+    by_department = F.transform_values(constant(classes, "map<string, array<string>>"), add_up)
     predicted = model.predict(student_vectors(registrations, model.features))
     return predicted.select("student_id", "gpa", by_department.alias("scores"))

@@ -4,20 +4,21 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortwise.domain import MAX_ANSWER_POINTS
 from cohortwise.functions.columns import clamp, constant, or_zero
-from cohortwise.operators.rubric import ScoringKey, first_of_each
-from cohortwise.session import small_table
+from cohortwise.functions.statistics import DECIMALS
+from cohortwise.operators.rubric import MAX_KEY_ENTRIES, ScoringKey, first_of_each
+from cohortwise.session import collect_bounded, small_table
 
 PRIOR_STUDENTS = 25.0
 POINT_STEP = 0.5
 
-# A declaration counts in sixteenths: by its satisfaction from 1 to 5, and a quarter as much if regretted.
-_FULL_WEIGHT = 16
+_CELL = ["question_id", "answer_id", "department"]
 _NEUTRAL_SATISFACTION = 3
+_REGRET_WEIGHT = 0.25
 
 
 def next_version(version: str) -> str:
@@ -26,7 +27,9 @@ def next_version(version: str) -> str:
     return counted if counted > version else f"{version}.1"
 
 
-def refit_points(sittings: DataFrame, declarations: DataFrame, key: ScoringKey, prior_students: float = PRIOR_STUDENTS) -> DataFrame:
+def refit_points(
+    sittings: DataFrame, declarations: DataFrame, key: ScoringKey, prior_students: float = PRIOR_STUDENTS
+) -> DataFrame:
     """Revised ``points`` for every answer and department of the newest version.
 
     ``sittings`` holds each student's final answers; question and answer ids mean the same in all versions.
@@ -38,67 +41,72 @@ def refit_points(sittings: DataFrame, declarations: DataFrame, key: ScoringKey,
     if not key.versions:
         raise ValueError("There is no rubric to revise.")
     newest = key.versions[-1]
-    cells = [
-        {"question_id": question, "answer_id": answer, "department": department, "old_points": old}
-        for question, answers in key.points[newest].items()
-        for answer, points in answers.items()
-        for department, old in zip(key.departments[newest], points)
-    ]
-    current = small_table(sittings.sparkSession, cells, "question_id string, answer_id string, department string, old_points double")
-
-    satisfaction = clamp(F.coalesce("satisfaction", F.lit(_NEUTRAL_SATISFACTION)), 1, 5)
-    weight = (satisfaction - 1) * F.when(F.col("regret"), 1).otherwise(4)
-    outcomes = declarations.select("student_id", F.col("declared").alias("department"), weight.alias("weight"))
-    answers = F.map_from_arrays(constant(key.question_ids, "array<string>"), "answers")
-    observed = (
-        sittings.join(outcomes.where(F.col("department").isin(key.departments[newest])), "student_id")
-        .select("department", "weight", F.explode(answers).alias("question_id", "answer_id"))
-        .groupBy("question_id", "answer_id", "department")
-        .agg(F.count("*").alias("students"), (F.sum("weight") / _FULL_WEIGHT).alias("weight"))
-    )
-    counted = current.join(observed, ["question_id", "answer_id", "department"], "left").fillna({"students": 0, "weight": 0.0})
-
-    rivals, answer = Window.partitionBy("question_id", "department"), Window.partitionBy("question_id", "answer_id")
-    smoothed = F.col("weight") + 1
-    rated = counted.withColumn("likelihood", F.log(smoothed / F.sum(smoothed).over(rivals))).withColumns(
-        {
-            "evidence": F.col("likelihood") - F.min("likelihood").over(answer),
-            "spread": F.max("likelihood").over(answer) - F.min("likelihood").over(answer),
-            "trust": F.sum("weight").over(answer) / (F.sum("weight").over(answer) + prior_students),
-        }
+    observed = _count_answers(sittings, declarations.where(F.col("declared").isin(key.departments[newest])), key)
+    cells = _current_points(sittings.sparkSession, key, newest).join(observed, _CELL, "left").fillna(0)
+
+    # From here on there is one row per cell of the key, whose size has been checked.
+    alternatives = Window.partitionBy("question_id", "department")
+    answer = Window.partitionBy("question_id", "answer_id")
+    whole_key = Window.partitionBy()
+    weight, likelihood = F.col("weight"), F.col("likelihood")
+    rated = (
+        cells.withColumn("likelihood", F.log((weight + 1) / F.sum(weight + 1).over(alternatives)))
+        .withColumn("evidence", likelihood - F.min(likelihood).over(answer))
+        .withColumns({"best_evidence": F.max("evidence").over(answer), "support": F.sum(weight).over(answer)})
     )
-    typical = F.try_divide(F.sum(F.col("spread") * F.col("weight")).over(Window.partitionBy()), F.sum("weight").over(Window.partitionBy()))
-    learned = clamp(MAX_ANSWER_POINTS * or_zero(F.try_divide("evidence", typical)), 0, MAX_ANSWER_POINTS)
-    blended = clamp(F.col("trust") * learned + (1 - F.col("trust")) * F.col("old_points"), 0, MAX_ANSWER_POINTS)
+    typical = F.try_divide(F.sum(F.col("best_evidence") * weight).over(whole_key), F.sum(weight).over(whole_key))
+    learned = MAX_ANSWER_POINTS * clamp(or_zero(F.try_divide("evidence", typical)), 0, 1)
+    trust = or_zero(F.try_divide("support", F.col("support") + prior_students))
+    blended = clamp(trust * learned + (1 - trust) * F.col("old_points"), 0, MAX_ANSWER_POINTS)
     return rated.select(
         F.lit(next_version(newest)).alias("rubric_version"),
-        "question_id",
-        "answer_id",
-        "department",
+        *_CELL,
         "students",
-        F.round("evidence", 9).alias("evidence"),
+        F.round("evidence", DECIMALS).alias("evidence"),
         "old_points",
         (F.round(blended / POINT_STEP) * POINT_STEP).alias("points"),
     )
 
 
-def as_rubric(points: DataFrame, rubrics: DataFrame) -> DataFrame:
-    """The newest rubric with its texts, under the version and with the points of ``refit_points``."""
-    scores = F.sort_array(F.collect_list(F.when(F.col("points") != 0, F.struct("department", "points"))))
-    answers = points.groupBy("rubric_version", "question_id", "answer_id").agg(scores.alias("scores")).collect()
-    by_question: dict[str, dict] = {}
-    for row in answers:
-        by_question.setdefault(row["question_id"], {})[row["answer_id"]] = [score.asDict() for score in row["scores"]]
-    revised = constant(by_question, "map<string, map<string, array<struct<department: string, points: double>>>>")
+def as_rubric(points: DataFrame, rubrics: DataFrame, revised_version: str) -> DataFrame:
+    """The next version as a rubrics row: the texts of ``revised_version`` with the points of ``refit_points``."""
+    scores: dict[str, dict[str, list]] = {}
+    cells = collect_bounded(points.where(F.col("points") != 0).select(*_CELL, "points"), MAX_KEY_ENTRIES, "points")
+    for question, answer, department, value in sorted(cells):
+        scores.setdefault(question, {}).setdefault(answer, []).append({"department": department, "points": value})
+    lookup = constant(scores, "map<string, map<string, array<struct<department: string, points: double>>>>")
 
     def revise(question: Column) -> Column:
-        listed = first_of_each(question["answers"], "id")
-        return question.withField("answers", F.transform(listed, lambda a: a.withField("scores", revised[question["id"]][a["id"]])))
+        listed, own = first_of_each(question["answers"], "id"), lookup[question["id"]]
+        return question.withField("answers", F.transform(listed, lambda old: old.withField("scores", own[old["id"]])))
 
-    newest = rubrics.orderBy(F.desc("rubric_version")).limit(1)
-    return newest.withColumns(
+    return rubrics.where(F.col("rubric_version") == revised_version).withColumns(
         {
-            "rubric_version": F.lit(next_version(newest.first()["rubric_version"])),
+            "rubric_version": F.lit(next_version(revised_version)),
             "questions": F.transform(first_of_each(F.col("questions"), "id"), revise),
         }
     )
+
+
+def _current_points(spark: SparkSession, key: ScoringKey, version: str) -> DataFrame:
+    cells = (
+        {"question_id": question, "answer_id": answer, "department": department, "old_points": old}
+        for question, answers in key.points[version].items()
+        for answer, points in answers.items()
+        for department, old in zip(key.departments[version], points)
+    )
+    return small_table(spark, cells, "question_id string, answer_id string, department string, old_points double")
+
+
+def _count_answers(sittings: DataFrame, declarations: DataFrame, key: ScoringKey) -> DataFrame:
+    """Per answer and declared department, the students and their ``weight``: 0 if unhappy, up to 1 if content."""
+    satisfaction = clamp(F.coalesce("satisfaction", F.lit(_NEUTRAL_SATISFACTION)), 1, 5)
+    weight = (satisfaction - 1) / 4 * F.when(F.col("regret"), _REGRET_WEIGHT).otherwise(1)
+    outcomes = declarations.select("student_id", F.col("declared").alias("department"), weight.alias("weight"))
+    answers = F.map_from_arrays(constant(key.question_ids, "array<string>"), "answers")
+    return (
+        sittings.join(outcomes, "student_id")
+        .select("department", "weight", F.explode(answers).alias("question_id", "answer_id"))
+        .groupBy(*_CELL)
+        .agg(F.count("*").alias("students"), F.sum("weight").alias("weight"))
+    )

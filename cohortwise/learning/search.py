@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.domain import SEED
+from cohortwise.functions.arrays import shares
 from cohortwise.functions.columns import constant
 from cohortwise.learning.growing import cross_validate
-from cohortwise.learning.model import shares
 from cohortwise.learning.settings import CLASS_WEIGHTS, EXTRA_TREES, RANDOM_FOREST, ForestSettings
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.operators import evaluation
@@ -58,7 +58,8 @@ class Search:
 def draw_settings(family: str, grid: Grid, draws: int = DRAWS, seed: int = SEED) -> list[ForestSettings]:
     """Distinct random points of a grid; all of them if it has no more than ``draws``."""
     points = [dict(zip(grid, values)) for values in product(*grid.values())]
-    return [ForestSettings(family, **point, seed=seed) for point in random.Random(seed).sample(points, min(draws, len(points)))]
+    drawn = random.Random(seed).sample(points, min(draws, len(points)))
+    return [ForestSettings(family, **point, seed=seed) for point in drawn]
 
 
 def search_family(training: TrainingSet, family: str, grid: Grid, draws: int = DRAWS, seed: int = SEED) -> Search:
@@ -74,6 +75,7 @@ def search_family(training: TrainingSet, family: str, grid: Grid, draws: int = D
         )
         for draw, settings in enumerate(candidates)
     ]
-    folds = evaluation.metrics(evaluation.judge(reduce(DataFrame.union, trials))).select("model_name.draw", "macro_f1").collect()
+    cases = evaluation.judge(reduce(DataFrame.union, trials))
+    folds = evaluation.metrics(cases).select("model_name.draw", "macro_f1").collect()
     scores = [round(fmean(f1 for own, f1 in folds if own == draw), _SCORE_DECIMALS) for draw in range(len(candidates))]
     return Search(candidates, scores, time.perf_counter() - started)

@@ -28,7 +28,9 @@ class SelectionRules:
     max_features: int = 120
 
 
-def rate_features(train: DataFrame, names: Sequence[str], classes: Sequence[str], rules: SelectionRules, folder: str) -> list[dict]:
+def rate_features(
+    train: DataFrame, names: Sequence[str], classes: Sequence[str], rules: SelectionRules, folder: str
+) -> list[dict]:
     """One ``REPORT_SCHEMA`` entry per feature of a matrix. The importance forest is kept in ``folder``."""
     mask = {row["feature"]: row for row in variance_mask(train, names, rules.variance_threshold).collect()}
     kept = [position for position, name in enumerate(names) if name in mask and mask[name]["kept"]]

@@ -187,7 +187,8 @@ class Splitter:
 
         every = np.arange(len(nodes))
         candidate = scores.max(axis=0).argmax(axis=1)
-        scores, left_sizes, feature = scores[:, every, candidate], left_sizes[:, every, candidate], features[every, candidate]
+        feature = features[every, candidate]
+        scores, left_sizes = scores[:, every, candidate], left_sizes[:, every, candidate]
         cut = scores.argmax(axis=0)
         # Empty bins after the best cut give the same split; the middle one leaves the widest margin.
         cut += ((left_sizes == left_sizes[cut, every]).sum(axis=0) - 1) // 2
@@ -221,7 +222,8 @@ class Splitter:
             own, thresholds = nodes.take(bundle.places), None
             if not self.settings.bagged:
                 thresholds = self.thresholds(own["seed"], bundle.cells.min(axis=0), bundle.cells.max(axis=0))
-            splits[bundle.places] = self.choose(own, features[bundle.places], self.count(bundle, thresholds), thresholds)
+            counts = self.count(bundle, thresholds)
+            splits[bundle.places] = self.choose(own, features[bundle.places], counts, thresholds)
         return splits
 
     def _tree_seeds(self, trees) -> np.ndarray:

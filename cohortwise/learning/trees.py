@@ -77,5 +77,7 @@ class Trees(NamedTuple):
         return cls(**np.load(BytesIO(data)))
 
     def _redirect(self, pointer_by_leaf: np.ndarray) -> Trees:
-        roots, children = (np.where(p >= 0, p, pointer_by_leaf[~np.minimum(p, -1)]) for p in (self.roots, self.children))
-        return self._replace(roots=roots, children=children)
+        def redirect(pointers: np.ndarray) -> np.ndarray:
+            return np.where(pointers >= 0, pointers, pointer_by_leaf[~np.minimum(pointers, -1)])
+
+        return self._replace(roots=redirect(self.roots), children=redirect(self.children))

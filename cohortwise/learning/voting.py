@@ -54,7 +54,8 @@ class Ballot:
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield self.attach(batch, sum(self.count(Trees(*trees), members, batch) for trees, members in shared.value))
+                votes = sum(self.count(Trees(*trees), members, batch) for trees, members in shared.value)
+                yield self.attach(batch, votes)
 
         return rows.mapInArrow(vote, votes_schema(rows))
 

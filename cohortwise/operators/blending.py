@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.domain import MODEL_WEIGHT, QUESTIONNAIRE_WEIGHT
-from cohortwise.functions.columns import named, or_zero
+from cohortwise.functions.columns import once, or_zero
 from cohortwise.functions.statistics import ranked_entries, top_entry
 from cohortwise.operators.departments import SCORED
 
@@ -31,7 +31,8 @@ def blend(
     A department that one side lacks counts as zero there. Without a sitting, the model decides alone.
     """
     asked = F.col("shares").isNotNull()
-    return scores.join(sittings.select("student_id", "shares"), "student_id", "left").withColumns(
+    preferences = sittings.select("student_id", once(F.col("shares")).alias("shares"))
+    return scores.join(preferences, "student_id", "left").withColumns(
         {
             "mode": F.when(asked, "combined").otherwise("model_only"),
             "blended": F.when(asked, _weighted(model_weight, questionnaire_weight)).otherwise(F.col("scores")),
@@ -73,7 +74,7 @@ def rank_departments(blended: DataFrame, keys: Sequence[str] = SCORED) -> DataFr
 
 def top_departments(blended: DataFrame, keys: Sequence[str] = SCORED) -> DataFrame:
     """The best department and its score by the model, by the questionnaire and by their blend."""
-    tops = blended.select(*keys, "mode", *named({name: top_entry(F.col(name)) for name in ("scores", "shares", "blended")}))
+    tops = blended.withColumns({name: top_entry(F.col(name)) for name in ("scores", "shares", "blended")})
     return tops.select(
         *keys,
         "mode",
@@ -92,11 +93,12 @@ def comparison_table(blended: DataFrame, keys: Sequence[str] = SCORED) -> DataFr
     return ranked.select(*keys, "department", *SCORE_TYPES, F.col("rank").alias("position"))
 
 
-def comparison_chart(blended: DataFrame, keys: Sequence[str] = SCORED) -> DataFrame:
-    """``comparison_table`` in long form, with one row per captioned ``score_type``."""
+def comparison_chart(table: DataFrame) -> DataFrame:
+    """A ``comparison_table`` in long form, with one row per captioned ``score_type``."""
+    keys = table.drop(*SCORE_TYPES, "position").columns
     scores = [F.col(name).alias(caption) for name, caption in SCORE_TYPES.items()]
-    bars = comparison_table(blended, keys).unpivot([*keys, "department", "position"], scores, "score_type", "probability")
-    return bars.select(*keys, "department", "score_type", "probability", "position")
+    bars = table.unpivot([*keys, "position"], scores, "score_type", "probability")
+    return bars.select(*keys, "score_type", "probability", "position")
 
 
 def forecast_demand(blended: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -128,10 +130,13 @@ def tune_weight(blended: DataFrame, declarations: DataFrame, step: int = 10) ->
         .agg(F.count("*").alias("cases"), F.sum((pick == F.col("declared")).cast("int")).alias("hits"))
     )
     best_first = Window.partitionBy("model_name").orderBy(F.desc("hits"), F.abs(percent - 50), percent)
-    return trials.withColumns({"accuracy": F.col("hits") / F.col("cases"), "best": F.row_number().over(best_first) == 1})
+    return trials.withColumns(
+        {"accuracy": F.col("hits") / F.col("cases"), "best": F.row_number().over(best_first) == 1}
+    )
 
 
 def _weighted(model_weight: Column | float, questionnaire_weight: Column | float) -> Column:
-    return F.map_zip_with(
-        "scores", "shares", lambda _, score, share: or_zero(score) * model_weight + or_zero(share) * questionnaire_weight
-    )
+    def weigh(_: Column, score: Column, share: Column) -> Column:
+        return or_zero(score) * model_weight + or_zero(share) * questionnaire_weight
+
+    return F.map_zip_with("scores", "shares", weigh)

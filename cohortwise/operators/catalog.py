@@ -43,7 +43,7 @@ def merge_sightings(rows: DataFrame) -> DataFrame:
         F.min("seen").alias("seen"),
         F.min("term_seen").alias("term_seen"),
     )
-    return merged.select("code", *(f"first.{name}" if name in others else name for name in DETAILS), "seen", "term_seen")
+    return merged.select("*", "first.*").select("code", *DETAILS, "seen", "term_seen")
 
 
 def from_responses(parsed: DataFrame) -> DataFrame:

@@ -51,10 +51,38 @@ def declared_scores(scores: DataFrame, declarations: DataFrame) -> DataFrame:
     return scores.join(outcomes.where(F.col("actual").isNotNull()), "student_id")
 
 
+def class_measures(cases: DataFrame, **totals: Column) -> DataFrame:
+    """Per model and class that is actual or predicted: precision, recall, F1, and ``totals`` of its cases."""
+    cells = cases.groupBy("model_name", "actual", "predicted").agg(F.count("*").alias("cases"), *named(totals))
+    is_actual, is_predicted = (F.col("class_name") == F.col(side) for side in ("actual", "predicted"))
+
+    def total(name: str, condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+    classes = (
+        cells.withColumn("class_name", F.explode(F.array_distinct(F.array("actual", "predicted"))))
+        .groupBy("model_name", "class_name")
+        .agg(
+            total("cases", is_actual).alias("support"),
+            total("cases", is_predicted).alias("predictions"),
+            total("cases", is_actual & is_predicted).alias("hits"),
+            *named({name: total(name, is_actual) for name in totals}),
+        )
+    )
+    hits, support, predictions = F.col("hits"), F.col("support"), F.col("predictions")
+    return classes.withColumns(
+        {
+            "precision": or_zero(F.try_divide(hits, predictions)),
+            "recall": or_zero(F.try_divide(hits, support)),
+            "f1": 2 * hits / (support + predictions),
+        }
+    )
+
+
 def metrics(cases: DataFrame) -> DataFrame:
     """Per ``model_name``: its cases, accuracy, macro F1, log loss, and top-2 and top-3 accuracy."""
     clipped = clamp(F.col("actual_probability"), _EPSILON, 1 - _EPSILON)
-    classes = _class_counts(
+    classes = class_measures(
         cases,
         log_loss=F.sum(-F.log(clipped)),
         top2=F.count_if(F.col("actual_rank") <= 2),
@@ -94,7 +122,7 @@ def class_report(cases: DataFrame) -> DataFrame:
             )
         )
     )
-    weighted = _class_counts(cases).select("model_name", *_MEASURES, "support", F.inline(lines))
+    weighted = class_measures(cases).select("model_name", *_MEASURES, "support", F.inline(lines))
     means = {name: F.sum(F.col(name) * F.col("weight")) / F.sum("weight") for name in _MEASURES}
     return weighted.groupBy("model_name", "class_name").agg(*named(means), F.sum("support").alias("support"))
 
@@ -102,7 +130,9 @@ def class_report(cases: DataFrame) -> DataFrame:
 def confusion(cases: DataFrame) -> DataFrame:
     """The non-empty confusion cells per model and cohort, with each cell's share of its actual class."""
     row = ("model_name", "cohort", "actual")
-    cells = cases.groupBy(*row, "predicted").agg(F.count("*").alias("cases"), F.avg("confidence").alias("mean_confidence"))
+    cells = cases.groupBy(*row, "predicted").agg(
+        F.count("*").alias("cases"), F.avg("confidence").alias("mean_confidence")
+    )
     share = F.col("cases") / F.sum("cases").over(Window.partitionBy(*row))
     return cells.select(*row, "predicted", "cases", share.alias("share"), "mean_confidence")
 
@@ -118,31 +148,3 @@ def reliability_curve(cases: DataFrame) -> DataFrame:
     model = Window.partitionBy("model_name")
     gap = F.abs(F.col("accuracy") - F.col("mean_confidence"))
     return bins.withColumn("calibration_error", F.sum(gap * F.col("cases")).over(model) / F.sum("cases").over(model))
-
-
-def _class_counts(cases: DataFrame, **totals: Column) -> DataFrame:
-    """Per model and class that is actual or predicted: its measures, and ``totals`` over its actual cases."""
-    cells = cases.groupBy("model_name", "actual", "predicted").agg(F.count("*").alias("cases"), *named(totals))
-    is_actual, is_predicted = (F.col("class_name") == F.col(side) for side in ("actual", "predicted"))
-
-    def total(name: str, condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(name)).otherwise(0))
-
-    classes = (
-        cells.withColumn("class_name", F.explode(F.array_distinct(F.array("actual", "predicted"))))
-        .groupBy("model_name", "class_name")
-        .agg(
-            total("cases", is_actual).alias("support"),
-            total("cases", is_predicted).alias("predictions"),
-            total("cases", is_actual & is_predicted).alias("hits"),
-            *named({name: total(name, is_actual) for name in totals}),
-        )
-    )
-    hits, support, predictions = F.col("hits"), F.col("support"), F.col("predictions")
-    return classes.withColumns(
-        {
-            "precision": or_zero(F.try_divide(hits, predictions)),
-            "recall": or_zero(F.try_divide(hits, support)),
-            "f1": 2 * hits / (support + predictions),
-        }
-    )

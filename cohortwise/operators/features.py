@@ -91,7 +91,8 @@ def filled_cells(sheet: DataFrame) -> DataFrame:
     """One row per cell that is not missing, with its text and, if it holds one, its number."""
     plain, column_of = by_position(sheet)
     id_column = column_of.pop("id")
-    cells = plain.selectExpr(f"{id_column} AS id", f"posexplode(array({', '.join(column_of.values())})) AS (index, cell)")
+    others = ", ".join(column_of.values())
+    cells = plain.selectExpr(f"{id_column} AS id", f"posexplode(array({others})) AS (index, cell)")
     return cells.where(is_present(F.col("cell"))).select(
         "id",
         constant(list(column_of), "array<string>")[F.col("index")].alias("column_name"),

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.functions.arrays import array_sum, vector_sum, zeros
 from cohortwise.functions.columns import constant
 from cohortwise.functions.statistics import DECIMALS, top_entry
 from cohortwise.operators.keyed import last_per_key
@@ -38,35 +39,32 @@ def score_sittings(sittings: DataFrame, key: ScoringKey, version: str = "rubric_
     (points by question and department); ``totals`` and ``shares`` (maps by department); ``answered``
     (questions with an answer that the key lists) and ``complete``.
     """
-    rubric = key.version(F.col(version))
-    zeros = F.array_repeat(F.lit(0.0), F.size("departments"))
-    listed = sittings.withColumns(
-        {
-            "departments": rubric["departments"],
-            "question_ids": rubric["questions"]["id"],
-            "given": F.transform(rubric["questions"], lambda question: F.get("answers", question["slot"])),
-            "items": F.transform(
-                rubric["questions"],
-                lambda question: F.try_element_at(question["points"], F.get("answers", question["slot"])),
-            ),
-        }
-    )
-    sums = F.aggregate(F.array_compact("items"), zeros, lambda total, item: F.zip_with(total, item, lambda a, b: a + b))
-    summed = listed.withColumns(
-        {
-            "answered": F.size(F.array_compact("items")),
-            "items": F.transform("items", lambda item: F.coalesce(item, zeros)),
-            "totals": F.map_from_arrays("departments", F.transform(sums, lambda total: F.round(total, DECIMALS))),
-        }
-    )
-    overall = F.round(F.aggregate(F.map_values("totals"), F.lit(0.0), lambda a, b: a + b), DECIMALS)
+    rubric, width = key.version(F.col(version)), F.size("departments")
 
-    def share(_: Column, total: Column) -> Column:
-        return F.when(F.col("overall") > 0, total / F.col("overall")).otherwise(1 / F.size("departments"))
+    def answer(question: Column) -> Column:
+        return F.get("answers", question["slot"])
 
+    def share(_: Column, total: Column) -> Column:
+        return F.when(F.col("overall") > 0, total / F.col("overall")).otherwise(1 / width)
+
+    looked_up = {
+        "departments": rubric["departments"],
+        "question_ids": rubric["questions"]["id"],
+        "given": F.transform(rubric["questions"], answer),
+        "items": F.transform(rubric["questions"], lambda question: question["points"][answer(question)]),
+    }
+    sums = F.transform(vector_sum(F.array_compact("items"), width), lambda total: F.round(total, DECIMALS))
+    summed = {
+        "answered": F.size(F.array_compact("items")),
+        "items": F.transform("items", lambda item: F.coalesce(item, zeros(width))),
+        "totals": F.map_from_arrays("departments", sums),
+    }
     return (
-        summed.withColumn("overall", overall)
-        .withColumns({"shares": F.transform_values("totals", share), "complete": F.col("answered") == F.size("question_ids")})
+        sittings.withColumns(looked_up)
+        .withColumns(summed)
+        .withColumn("overall", F.round(array_sum(F.map_values("totals")), DECIMALS))
+        .withColumn("shares", F.transform_values("totals", share))
+        .withColumn("complete", F.col("answered") == F.size("question_ids"))
         .drop("overall")
     )
 
@@ -76,33 +74,30 @@ def scored_sittings(events: DataFrame, key: ScoringKey) -> DataFrame:
     return score_sittings(final_answers(events, key), key)
 
 
-def keep_latest(sittings: DataFrame) -> DataFrame:
-    """Each student's latest sitting: that of the greatest wave, then of the greatest version."""
-    return last_per_key(sittings, ["student_id"], RECENCY)
+def keep_latest(sittings: DataFrame, key: ScoringKey) -> DataFrame:
+    """Each student's latest sitting with totals: that of the greatest wave, then of the greatest version."""
+    return last_per_key(_with_totals(sittings, key), ["student_id"], RECENCY)
 
 
 def latest_sittings(events: DataFrame, key: ScoringKey) -> DataFrame:
     """Each student's latest sitting, scored."""
-    return score_sittings(keep_latest(final_answers(events, key)), key)
+    return score_sittings(keep_latest(final_answers(events, key), key), key)
 
 
-def flag_latest(sittings: DataFrame) -> DataFrame:
+def flag_latest(sittings: DataFrame, key: ScoringKey) -> DataFrame:
     """Add ``is_latest``, which marks the sittings that ``keep_latest`` keeps."""
-    latest = sittings.groupBy("student_id").agg(F.max(F.struct(*RECENCY)).alias("latest"))
-    return sittings.join(latest, "student_id").withColumn("is_latest", F.struct(*RECENCY) == F.col("latest")).drop("latest")
+    latest = keep_latest(sittings.select(*SITTING), key).withColumn("is_latest", F.lit(True))
+    return sittings.join(latest, list(SITTING), "left").fillna({"is_latest": False})
 
 
 def item_scores(scored: DataFrame) -> DataFrame:
     """One row per sitting, question and department, with the final answer and the points it adds."""
-    questions = scored.select(*SITTING, "complete", "departments", F.inline(F.arrays_zip("question_ids", "given", "items")))
-    cells = questions.select(*SITTING, "complete", "question_ids", "given", F.inline(F.arrays_zip("departments", "items")))
-    return cells.select(
-        *SITTING,
-        F.col("question_ids").alias("question_id"),
-        F.col("departments").alias("department"),
-        F.col("given").alias("answer_id"),
-        F.col("items").alias("points"),
-        "complete",
+    questions = F.inline(F.arrays_zip("question_ids", "given", "items")).alias("question_id", "answer_id", "item")
+    departments = F.inline(F.arrays_zip("departments", "item")).alias("department", "points")
+    return (
+        scored.select(*SITTING, "complete", "departments", questions)
+        .select("*", departments)
+        .select(*SITTING, "question_id", "department", "answer_id", "points", "complete")
     )
 
 
@@ -115,7 +110,14 @@ def department_scores(scored: DataFrame, *columns: str) -> DataFrame:
 def rescore(sittings: DataFrame, key: ScoringKey) -> DataFrame:
     """Count how the top department of the rows of ``final_answers`` moves under every version of the key."""
     top = top_entry(F.col("totals"))["key"]
-    own = score_sittings(sittings, key).select("rubric_version", "answers", top.alias("old_top"))
-    others = own.withColumn("scored_as", F.explode(constant(key.versions, "array<string>")))
-    moves = score_sittings(others, key, "scored_as").groupBy("rubric_version", "scored_as", "old_top", top.alias("new_top"))
-    return moves.agg(F.count("*").alias("sittings"))
+    own = score_sittings(_with_totals(sittings, key), key).select("rubric_version", "answers", top.alias("old_top"))
+    trials = own.withColumn("scored_as", F.explode(constant(key.ranking_versions, "array<string>")))
+    return (
+        score_sittings(trials, key, "scored_as")
+        .groupBy("rubric_version", "scored_as", "old_top", top.alias("new_top"))
+        .agg(F.count("*").alias("sittings"))
+    )
+
+
+def _with_totals(sittings: DataFrame, key: ScoringKey) -> DataFrame:
+    return sittings.where(F.col("rubric_version").isin(key.ranking_versions))

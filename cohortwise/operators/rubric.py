@@ -24,11 +24,14 @@ def from_document(document: DataFrame, version: str) -> DataFrame:
         scores = F.map_entries(entry["scores"]).cast("array<struct<department: string, points: double>>")
         return entry.withField("scores", scores)
 
+    def question(entry: Column) -> Column:
+        return entry.withField("answers", F.transform(entry["answers"], answer))
+
     return document.select(
         F.lit(version).alias("rubric_version"),
         "metadata.departments",
         F.map_entries("department_codes").cast("array<struct<code: string, name: string>>").alias("department_codes"),
-        F.transform("questions", lambda q: q.withField("answers", F.transform(q["answers"], answer))).alias("questions"),
+        F.transform("questions", question).alias("questions"),
     )
 
 
@@ -121,6 +124,11 @@ class ScoringKey:
         """The versions, oldest first."""
         return sorted(self.points)
 
+    @property
+    def ranking_versions(self) -> list[str]:
+        """The versions that declare a department, and so give a sitting totals."""
+        return [version for version in self.versions if self.departments[version]]
+
     @property
     def question_ids(self) -> list[str]:
         """The questions of all versions. A question's place here is its slot in a sitting's answers."""

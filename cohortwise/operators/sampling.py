@@ -22,7 +22,7 @@ from cohortwise.session import collect_bounded
 
 SPLITS = ("train", "validation", "test")
 MIN_FOLDS, MAX_FOLDS = 2, 4
-MAX_CLASSES = 256
+MAX_CLASSES = 1024
 
 _BUCKET_BITS = 12
 

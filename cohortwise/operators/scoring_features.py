@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.domain import COURSE_FEATURES
+from cohortwise.functions.arrays import zeros
 from cohortwise.functions.columns import constant, named, once, or_zero
-from cohortwise.functions.marks import MARK_COLUMNS, complete_marks
+from cohortwise.functions.marks import MARK_COLUMNS, complete_marks, is_marked
 from cohortwise.functions.text import WHITE_SPACE, finite
 from cohortwise.operators.registrations import course_code
 from cohortwise.session import collect_bounded
@@ -32,11 +33,12 @@ def registered_features(registry: DataFrame) -> dict[str, list[str | None]]:
     return models
 
 
-def student_vectors(registrations: DataFrame, features: Sequence[str | None]) -> DataFrame:
+def student_vectors(
+    registrations: DataFrame, features: Sequence[str | None], training_gpa: float | None = None
+) -> DataFrame:
     """One row per student: ``student_id``, ``gpa``, and ``features`` in the given order, without nulls.
 
-    Both aggregations reduce before they shuffle, and a student's group never exceeds the courses that
-    ``features`` name, however many registrations the student has.
+    Passing the training table's median as ``training_gpa`` applies training's two rules instead.
     """
     parsed = [_course_feature(feature) for feature in features]
     codes = sorted({course[0] for course in parsed if course})
@@ -46,32 +48,17 @@ def student_vectors(registrations: DataFrame, features: Sequence[str | None]) ->
         for feature, course in zip(features, parsed)
     ]
 
-    course_number = F.array_position(constant(codes, "array<string>"), course_code())
-    attempts = registrations.select(
-        "student_id",
-        "registration_id",
-        or_zero(course_number).cast("int").alias("course_number"),
-        *named(complete_marks(*map(F.col, MARK_COLUMNS))),
-        *named({name: finite(F.col("student")[name]) for name in STUDENT_FEATURES}),
-    )
-    earliest_profile = named({name: F.min_by(name, "registration_id") for name in STUDENT_FEATURES})
-    latest = attempts.groupBy("student_id", "course_number").agg(
-        F.array(*(F.max_by(mark, "registration_id") for mark in MARK_COLUMNS), F.lit(1.0)).alias("marks"),
-        F.min("registration_id").alias("registration_id"),
-        *earliest_profile,
-    )
-    students = latest.groupBy("student_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("course_number", "marks"))).alias("taken"), *earliest_profile
-    )
-
-    untaken = F.array_repeat(F.lit(0.0), len(COURSE_FEATURES))
     courses = F.transform(
         constant(list(range(1, len(codes) + 1)), "array<int>"),
-        lambda number: F.coalesce(F.try_element_at("taken", number), untaken),
+        lambda number: F.coalesce(F.try_element_at("taken", number), zeros(len(COURSE_FEATURES))),
     )
-    values = F.concat(F.array(*STUDENT_FEATURES), F.flatten(courses))
+    profile = F.array(F.coalesce("gpa", F.lit(training_gpa)), *STUDENT_FEATURES[1:])
     vector = F.transform(constant(slots, "array<int>"), lambda slot: or_zero(F.get("values", slot)))
-    return students.withColumn("values", once(values)).select("student_id", "gpa", vector.alias("features"))
+    return (
+        _latest_marks(registrations, codes, needs_a_mark=training_gpa is not None)
+        .withColumn("values", once(F.concat(profile, F.flatten(courses))))
+        .select("student_id", "gpa", vector.alias("features"))
+    )
 
 
 def align(registrations: DataFrame, models: Mapping[str, Sequence[str | None]]) -> DataFrame:
@@ -104,8 +91,8 @@ def count_matched_courses(registrations: DataFrame, models: Mapping[str, Sequenc
     students = attempts.groupBy("student_id").agg(
         F.min_by("gpa", "registration_id").alias("gpa"), F.collect_list("code").alias("taken")
     )
-    pairs = students.select("*", F.explode(constant(graded, "map<string, array<string>>")).alias("model_name", "graded"))
-    return pairs.select(
+    each_model = F.explode(constant(graded, "map<string, array<string>>")).alias("model_name", "graded")
+    return students.select("*", each_model).select(
         "student_id",
         "model_name",
         "gpa",
@@ -114,6 +101,31 @@ def count_matched_courses(registrations: DataFrame, models: Mapping[str, Sequenc
     )
 
 
+def _latest_marks(registrations: DataFrame, codes: Sequence[str], needs_a_mark: bool) -> DataFrame:
+    """Each student's first profile, and ``taken``: the six features of their last attempts, by course number.
+
+    Both aggregations reduce before they shuffle, and a student's group never exceeds the listed courses,
+    however many registrations the student has. The first has only numbers to keep, so it needs no sort.
+    """
+    registered = is_marked(F.struct(*MARK_COLUMNS)) if needs_a_mark else F.lit(True)
+    marks = {**complete_marks(*map(F.col, MARK_COLUMNS)), "registered": registered.cast("double")}
+    attempts = registrations.select(
+        "student_id",
+        "registration_id",
+        or_zero(F.array_position(constant(codes, "array<string>"), course_code())).cast("int").alias("number"),
+        *named(marks),
+        *named({name: finite(F.col("student")[name]) for name in STUDENT_FEATURES}),
+    )
+    first_profile = named({name: F.min_by(name, "registration_id") for name in STUDENT_FEATURES})
+    latest = attempts.groupBy("student_id", "number").agg(
+        F.array(*(F.max_by(mark, "registration_id") for mark in marks)).alias("marks"),
+        F.min("registration_id").alias("registration_id"),
+        *first_profile,
+    )
+    taken = F.map_from_entries(F.collect_list(F.struct("number", "marks")))
+    return latest.groupBy("student_id").agg(taken.alias("taken"), *first_profile)
+
+
 def _course_feature(feature: str | None) -> tuple[str, str] | None:
     """The course code and suffix of a feature such as ``CS1104_termWork``."""
     prefix, _, suffix = (feature or "").rpartition("_")

@@ -75,7 +75,8 @@ def nest(registrations: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     as a shared placeholder, is spread over several pages: ranges of that many ids, named by their first.
     """
     oversized = registrations.groupBy("student_id").count().where(F.col("count") > page_size)
-    page = F.when(F.col("count").isNull(), 0).otherwise(F.col("registration_id") - F.pmod("registration_id", F.lit(page_size)))
+    range_start = F.col("registration_id") - F.pmod("registration_id", F.lit(page_size))
+    page = F.when(F.col("count").isNull(), 0).otherwise(range_start)
     attempts = flatten(registrations)
     entry = F.struct("registration_id", F.struct(*attempts.columns[2:]).alias("course"))
     pages = (

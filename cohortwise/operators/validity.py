@@ -15,31 +15,23 @@ from cohortwise.functions.columns import constant, is_true, once
 from cohortwise.functions.statistics import DECIMALS, pearson, reaches, top_entry
 from cohortwise.operators import reliability
 from cohortwise.operators.fit import department_totals, total_counts
-from cohortwise.operators.questionnaire import keep_latest
+from cohortwise.operators.questionnaire import SITTING, keep_latest
+from cohortwise.operators.rubric import ScoringKey
 
 
 def agreement(latest: DataFrame, declarations: DataFrame) -> DataFrame:
     """How often the top department is the declared one, and the advisor's pick, against the targets."""
-    outcomes = F.array(
-        *(
-            F.struct(F.lit(name).alias("outcome"), F.col(code).alias("code"), F.lit(TARGETS[f"{name}_match"]).alias("target"))
-            for name, code in (("declared", "declared"), ("advisor", "advised"))
-        )
-    )
     tops = latest.select("student_id", "rubric_version", top_entry(F.col("totals"))["key"].alias("top"))
-    cases = tops.join(declarations, "student_id").select("rubric_version", "top", F.inline(outcomes))
-    students, matches = F.count("*"), F.count_if(F.col("top") == F.col("code"))
-    rates = (
-        cases.where(F.col("code").isNotNull())
+    outcomes = ["declared", F.col("advised").alias("advisor")]
+    return (
+        tops.join(declarations, "student_id")
+        .unpivot(["rubric_version", "top"], outcomes, "outcome", "code")
+        .where(F.col("code").isNotNull())
         .groupBy("rubric_version", "outcome")
-        .agg(
-            students.alias("students"),
-            matches.alias("matches"),
-            (matches / students).alias("rate"),
-            F.max("target").alias("target"),
-        )
+        .agg(F.count("*").alias("students"), F.count_if(F.col("top") == F.col("code")).alias("matches"))
+        .withColumns({"rate": F.col("matches") / F.col("students"), "target": _target(_match_metric())})
+        .withColumn("passed", F.col("rate") >= F.col("target"))
     )
-    return rates.withColumn("passed", F.col("rate") >= F.col("target"))
 
 
 def satisfaction_by_match(latest: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -123,18 +115,19 @@ def department_overlap(latest: DataFrame) -> DataFrame:
     return pairs.withColumn("flagged", is_true(F.round("rho", DECIMALS) > TARGETS["max_overlap"]))
 
 
-def version_report(scored: DataFrame, declarations: DataFrame, rubrics: DataFrame) -> DataFrame:
+def version_report(scored: DataFrame, declarations: DataFrame, key: ScoringKey) -> DataFrame:
     """Every version's key measures against their targets and the first version.
 
     ``scored`` holds all sittings and is read several times, so it should be materialized.
     """
-    latest = keep_latest(scored.select("student_id", "rubric_version", "wave", "totals"))
+    latest = keep_latest(scored.select(*SITTING, "totals"), key)
+    versions = scored.sparkSession.range(1).select(F.explode(constant(key.versions, "array<string>")))
     measures = [
-        (agreement(latest, declarations), F.concat("outcome", F.lit("_match")), "rate"),
+        (agreement(latest, declarations), _match_metric(), "rate"),
         (reliability.alphas(reliability.item_covariances(scored)), F.lit("min_alpha"), "alpha"),
         (reliability.retest_stability(scored), F.lit("min_retest"), "correlation"),
         (department_overlap(latest), F.lit("max_overlap"), "rho"),
-        (rubrics, F.explode(constant(list(TARGETS), "array<string>")), F.lit(None)),
+        (versions.toDF("rubric_version"), F.explode(constant(list(TARGETS), "array<string>")), F.lit(None)),
     ]
     values = reduce(DataFrame.union, (rows.select("rubric_version", metric, value) for rows, metric, value in measures))
     is_upper_limit, value, target = F.col("metric") == "max_overlap", F.col("value"), F.col("target")
@@ -146,6 +139,14 @@ def version_report(scored: DataFrame, declarations: DataFrame, rubrics: DataFram
     return worst.withColumns(
         {
             "baseline": F.first(value).over(Window.partitionBy("metric").orderBy("rubric_version")),
-            "target": constant(TARGETS, "map<string, double>")[F.col("metric")],
+            "target": _target(F.col("metric")),
         }
     ).withColumn("passed", F.when(is_upper_limit, reaches(-value, -target)).otherwise(reaches(value, target)))
+
+
+def _match_metric() -> Column:
+    return F.concat("outcome", F.lit("_match"))
+
+
+def _target(metric: Column) -> Column:
+    return constant(TARGETS, "map<string, double>")[metric]

@@ -33,7 +33,8 @@ def extract_catalog(spark: SparkSession, transcripts: str, output: str) -> Repor
 def reduce_catalog(spark: SparkSession, catalog: str, output: str) -> Report:
     """Write the pre-specialization courses of a catalog as JSON."""
     listed = read_records(spark, catalog, schemas.CATALOG)
-    read, kept = listed.count(), write_json(listed.where(courses.is_pre_specialization()), output, schemas.CATALOG)["rows"]
+    read = listed.count()
+    kept = write_json(listed.where(courses.is_pre_specialization()), output, schemas.CATALOG)["rows"]
     return reported("reduce_catalog", courses_read=read, courses_kept=kept, courses_removed=read - kept)
 
 

@@ -1,20 +1,43 @@
-"""Jobs that keep the probabilities of earlier models honest."""
+"""Jobs on the probabilities that earlier models logged."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.domain import MODEL_WEIGHT, QUESTIONNAIRE_WEIGHT
 from cohortwise.learning.calibration import fit_sigmoids
-from cohortwise.operators.departments import DepartmentCodes, coded_declarations, standardize
+from cohortwise.operators.blending import blend, comparison_chart, comparison_table
+from cohortwise.operators.departments import DepartmentCodes, coded_declarations, score_maps, standardize
 from cohortwise.operators.evaluation import declared_scores
+from cohortwise.operators.questionnaire import latest_sittings
+from cohortwise.operators.rubric import ScoringKey
 from cohortwise.plans.stages import Report, reported
 from cohortwise.sources import schemas
-from cohortwise.sources.records import read_records, write_parquet
+from cohortwise.sources.records import read_parquet, read_records, write_parquet
 
 SIGMOID_KEYS = ("model_name", "department")
 
 
+def export_comparison(
+    spark: SparkSession,
+    scores: str,
+    answers: str,
+    rubrics: str,
+    output: str,
+    model_weight: float = MODEL_WEIGHT,
+    questionnaire_weight: float = QUESTIONNAIRE_WEIGHT,
+) -> Report:
+    """Write model, questionnaire and blended scores for advisors: wide as ``table`` and long as ``chart``."""
+    keys = read_records(spark, rubrics, schemas.RUBRIC)
+    logged = score_maps(read_records(spark, scores, schemas.MODEL_SCORE), DepartmentCodes.of(keys))
+    sittings = latest_sittings(read_records(spark, answers, schemas.ANSWER), ScoringKey.of(keys))
+    table = comparison_table(blend(logged, sittings, model_weight, questionnaire_weight))
+    written = write_parquet(table, f"{output}/table")
+    write_parquet(comparison_chart(read_parquet(spark, f"{output}/table", table)), f"{output}/chart")
+    return reported("export_comparison", **written)
+
+
 def fit_calibration(spark: SparkSession, scores: str, declarations: str, rubrics: str, output: str) -> Report:
     """Fit a sigmoid per model and department to logged scores and declarations, and save the coefficients."""
     codes = DepartmentCodes.of(read_records(spark, rubrics, schemas.RUBRIC))
@@ -23,4 +46,5 @@ def fit_calibration(spark: SparkSession, scores: str, declarations: str, rubrics
     cases = cases.withColumns({"score": F.col("probability"), "positive": F.col("department") == F.col("actual")})
     fits = fit_sigmoids(cases, SIGMOID_KEYS)
     unsettled = [row.asDict() for row in fits.where(~F.col("converged")).select(*SIGMOID_KEYS).collect()]
-    return reported("fit_calibration", sigmoids=write_parquet(fits.coalesce(1), output)["rows"], not_converged=unsettled)
+    written = write_parquet(fits.coalesce(1), output)
+    return reported("fit_calibration", sigmoids=written["rows"], not_converged=unsettled)

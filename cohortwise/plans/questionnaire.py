@@ -21,12 +21,13 @@ log = logging.getLogger(__name__)
 
 def import_rubric(spark: SparkSession, document: str, version: str, output: str) -> Report:
     """Add a questionnaire JSON document to the rubrics table at ``output``, replacing a version of that name."""
-    source = spark.read.json(versions.resolve(spark, document), schemas.RUBRIC_DOCUMENT, multiLine=True, mode="FAILFAST")
-    rubrics = rubric.from_document(source, version)
+    reader = spark.read.schema(schemas.RUBRIC_DOCUMENT).options(multiLine=True, mode="FAILFAST")
+    rubrics = rubric.from_document(reader.json(versions.resolve(spark, document)), version)
     if versions.current(spark, output):
         others = read_records(spark, output, schemas.RUBRIC).where(F.col("rubric_version") != version)
         rubrics = rubrics.unionByName(others)
-    return reported("import_rubric", versions=write_json(rubrics, output, schemas.RUBRIC)["rows"], **check_rubric(spark, output))
+    written = write_json(rubrics, output, schemas.RUBRIC)
+    return reported("import_rubric", versions=written["rows"], **check_rubric(spark, output))
 
 
 def check_rubric(spark: SparkSession, rubrics: str) -> Report:
@@ -39,14 +40,20 @@ def check_rubric(spark: SparkSession, rubrics: str) -> Report:
 
 
 def revise_rubric(
-    spark: SparkSession, answers: str, rubrics: str, declarations: str, output: str, prior_students: float = PRIOR_STUDENTS
+    spark: SparkSession,
+    answers: str,
+    rubrics: str,
+    declarations: str,
+    output: str,
+    prior_students: float = PRIOR_STUDENTS,
 ) -> Report:
     """Learn the key's next version, writing its ``points`` beside the old ones and the nested ``rubric`` itself."""
     keys = read_records(spark, rubrics, schemas.RUBRIC)
     key = rubric.ScoringKey.of(keys)
-    sittings = keep_latest(final_answers(read_records(spark, answers, schemas.ANSWER), key))
+    sittings = keep_latest(final_answers(read_records(spark, answers, schemas.ANSWER), key), key)
     outcomes = coded_declarations(read_records(spark, declarations, schemas.DECLARATION), DepartmentCodes.of(keys))
     points = refit_points(sittings, outcomes, key, prior_students)
     written = write_parquet(points, f"{output}/points", changed=F.count_if(F.col("points") != F.col("old_points")))
-    write_json(as_rubric(read_parquet(spark, f"{output}/points", points), keys), f"{output}/rubric", schemas.RUBRIC)
+    revised = as_rubric(read_parquet(spark, f"{output}/points", points), keys, key.versions[-1])
+    write_json(revised, f"{output}/rubric", schemas.RUBRIC)
     return reported("revise_rubric", points=written["rows"], points_changed=written["changed"])

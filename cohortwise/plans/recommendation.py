@@ -30,8 +30,9 @@ def recommend_by_model(
     about = versions.read_document(spark, metadata) if metadata and versions.find(spark, metadata) else {}
     codes = DepartmentCodes.of(read_records(spark, rubrics, schemas.RUBRIC))
     scores = score_students(read_records(spark, registrations, schemas.REGISTRATION), saved, codes)
-    ranked = blending.rank_scores(scores, ["student_id", "gpa"]).select("student_id", "department", "gpa", "probability", "rank")
-    written = write_parquet(ranked, output, students=F.count_if(F.col("rank") == 1))
+    ranked = blending.rank_scores(scores, ["student_id", "gpa"])
+    table = ranked.select("student_id", "department", "gpa", "probability", "rank")
+    written = write_parquet(table, output, students=F.count_if(F.col("rank") == 1))
     return reported(
         "recommend_by_model",
         students=written["students"],
@@ -62,7 +63,9 @@ def recommend_combined(
         write_parquet(ranked.withColumnsRenamed(names), f"{output}/scores")
         tops = blending.top_departments(blended, ["student_id"])
         written = write_parquet(tops, f"{output}/recommendations", asked=F.count("questionnaire_top"))
-    return reported("recommend_combined", students=written["rows"], with_questionnaire=written["asked"], rubric=problems)
+    return reported(
+        "recommend_combined", students=written["rows"], with_questionnaire=written["asked"], rubric=problems
+    )
 
 
 def train_and_recommend(
@@ -78,10 +81,12 @@ def train_and_recommend(
     seed: int = SEED,
 ) -> Report:
     """Go from transcripts to ``advice/recommendations`` for a cohort, resuming where an earlier run stopped."""
+    history = {"transcripts": transcripts, "catalog": catalog}
+    search = {"grids": grids, "draws": draws, "seed": seed}
+    cohort = {"registrations": registrations, "answers": answers, "rubrics": rubrics}
     stages = Stages(spark, output)
-    table = stages.run("training_table", build_training_table, {"transcripts": transcripts, "catalog": catalog}, exclude_hu=True)
+    table = stages.run("training_table", build_training_table, history, exclude_hu=True)
     selected = stages.run("features", select_features, {"table": table}, merge_spellings=True, seed=seed)
-    trained = stages.run("training", train_best_model, {"splits": f"{selected}/splits"}, grids=grids, draws=draws, seed=seed)
-    cohort = {"registrations": registrations, "answers": answers, "rubrics": rubrics}
+    trained = stages.run("training", train_best_model, {"splits": f"{selected}/splits"}, **search)
     stages.run("advice", recommend_combined, {"model": f"{trained}/model", **cohort})
     return stages.reports

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
+from pyspark.sql import functions as F
 
 from cohortwise.domain import SEED
 from cohortwise.operators.catalog import is_pre_specialization
@@ -23,16 +24,19 @@ def build_training_table(
 
     Naming a ``catalog`` keeps only its pre-specialization courses; ``exclude_hu`` drops the humanities.
     """
-    listed = None if catalog is None else read_records(spark, catalog, schemas.CATALOG).where(is_pre_specialization())
-    students = read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS)
-    codes = retained_codes(students, listed, exclude_hu)
-    table = pivot(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), codes)
+    listed = None
+    if catalog is not None:
+        listed = read_records(spark, catalog, schemas.CATALOG).where(is_pre_specialization())
+    codes = retained_codes(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS), listed, exclude_hu)
+    students, read = read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), Observation()
+    table = pivot(students.observe(read, F.count("*").alias("rows")), codes)
+    kept = write_sheet(table, output)
     return reported(
         "build_training_table",
         pre_specialization_only=catalog is not None,
         exclude_hu=exclude_hu,
-        students_read=students.count(),
-        students_kept=write_sheet(table, output),
+        students_read=read.get["rows"],
+        students_kept=kept,
         codes=codes,
         width=len(table.columns),
     )

@@ -116,7 +116,8 @@ def train_best_model(
 
     def merit(family: str) -> tuple[float, ...]:
         measured = families[family]["validation_metrics"]
-        return tuple(round(value, DECIMALS) for value in (measured["macro_f1"], measured["accuracy"], -measured["log_loss"]))
+        criteria = measured["macro_f1"], measured["accuracy"], -measured["log_loss"]
+        return tuple(round(value, DECIMALS) for value in criteria)
 
     winner = max(families, key=merit)
     settings = ForestSettings(winner, **families[winner]["params"], seed=seed)
@@ -140,11 +141,16 @@ def train_best_model(
     return metadata
 
 
-def measure_leakage(spark: SparkSession, transcripts: str, catalog: str, output: str, settings: dict | None = None) -> Report:
+def measure_leakage(
+    spark: SparkSession, transcripts: str, catalog: str, output: str, settings: dict | None = None
+) -> Report:
     """Train the same forest on all courses and on the leak-free ones, and compare them on the same test rows."""
     students = read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS)
     early = read_records(spark, catalog, schemas.CATALOG).where(is_pre_specialization())
-    course_sets = {"all": retained_codes(students), "pre_specialization": retained_codes(students, early, exclude_hu=True)}
+    course_sets = {
+        "all": retained_codes(students),
+        "pre_specialization": retained_codes(students, early, exclude_hu=True),
+    }
     forest, results = ForestSettings(**(settings or {})), {}
     for name, codes in course_sets.items():
         marks = latest_marks(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), codes)

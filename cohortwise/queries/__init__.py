@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """All queries by name: the public functions of the subpackages that return a DataFrame."""
-    areas = (importlib.import_module(area.name) for area in pkgutil.iter_modules(__path__, f"{__name__}.") if area.ispkg)
+    areas = [f"{__name__}.{module.name}" for module in pkgutil.iter_modules(__path__) if module.ispkg]
     return {
         name: query
-        for area in areas
+        for area in map(importlib.import_module, areas)
         for name, query in inspect.getmembers(area, inspect.isfunction)
         if query.__module__ == area.__name__ and not name.startswith("_")
         if query.__annotations__["return"] == "DataFrame"

@@ -9,13 +9,13 @@ from cohortwise.learning.dataset import FINAL_FIT, Dataset
 from cohortwise.learning.model import ProgramModel
 from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSettings
 from cohortwise.operators import blending
-from cohortwise.operators.departments import DepartmentCodes, coded_declarations, score_maps, standardize
-from cohortwise.operators.questionnaire import latest_sittings
-from cohortwise.operators.rubric import ScoringKey
+from cohortwise.operators.departments import standardize
 from cohortwise.plans import recommendation
+from cohortwise.plans.monitoring import export_comparison
 from cohortwise.plans.training import read_labelled_sheet
+from cohortwise.queries.warehouse import Warehouse
 from cohortwise.session import work_folder
-from cohortwise.sources.records import read_parquet, read_table, table_path
+from cohortwise.sources.records import read_parquet, table_path, table_paths
 
 # Models that advise a cohort are kept compact, so that they can be broadcast to wherever the rows are.
 ADVISING_FOREST = ForestSettings(EXTRA_TREES, trees=100, max_depth=12, min_leaf=2)
@@ -33,14 +33,14 @@ def train_advising_model(spark: SparkSession, data_dir: str) -> str:
 def recommend_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's departments, ranked by a saved, calibrated model from their registrations alone."""
     output, model = work_folder(spark, "ranking"), train_advising_model(spark, data_dir)
-    recommendation.recommend_by_model(spark, model, *_paths(data_dir, "registrations", "rubrics"), output)
+    recommendation.recommend_by_model(spark, model, *table_paths(data_dir, "registrations", "rubrics"), output)
     return read_parquet(spark, output)
 
 
 def recommend_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's departments, ranked by a saved model blended with their questionnaire."""
     output, model = work_folder(spark, "advice"), train_advising_model(spark, data_dir)
-    inputs = _paths(data_dir, "registrations", "questionnaire_answers", "rubrics")
+    inputs = table_paths(data_dir, "registrations", "questionnaire_answers", "rubrics")
     recommendation.recommend_combined(spark, model, *inputs, output)
     return read_parquet(spark, f"{output}/scores")
 
@@ -48,61 +48,56 @@ def recommend_combined(spark: SparkSession, data_dir: str) -> DataFrame:
 def transcripts_to_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's recommendation, after all stages from transcripts through model selection."""
     output = work_folder(spark, "end-to-end")
-    inputs = _paths(data_dir, "transcripts", "course_catalog", "registrations", "questionnaire_answers", "rubrics")
-    recommendation.train_and_recommend(spark, *inputs, output, grids=dict.fromkeys((RANDOM_FOREST, EXTRA_TREES), ADVISING_GRID))
+    inputs = table_paths(data_dir, "transcripts", "course_catalog", "registrations", "questionnaire_answers", "rubrics")
+    grids = {RANDOM_FOREST: ADVISING_GRID, EXTRA_TREES: ADVISING_GRID}
+    recommendation.train_and_recommend(spark, *inputs, output, grids)
     return read_parquet(spark, f"{output}/advice/recommendations").drop("model_score", "questionnaire_score")
 
 
 def standardize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logged probabilities by department code, with labels that mean the same added up."""
-    return standardize(read_table(spark, data_dir, "model_scores"), _codes(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    return standardize(warehouse.table("model_scores"), warehouse.codes)
 
 
 def blend_scores(
-    spark: SparkSession, data_dir: str, model_weight: float = MODEL_WEIGHT, questionnaire_weight: float = QUESTIONNAIRE_WEIGHT
+    spark: SparkSession,
+    data_dir: str,
+    model_weight: float = MODEL_WEIGHT,
+    questionnaire_weight: float = QUESTIONNAIRE_WEIGHT,
 ) -> DataFrame:
     """Logged probabilities blended with questionnaire shares, ranked per student and model."""
-    return blending.rank_departments(_blend(spark, data_dir, _codes(spark, data_dir), model_weight, questionnaire_weight))
+    return blending.rank_departments(_blend(Warehouse(spark, data_dir), model_weight, questionnaire_weight))
 
 
 def compare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Model, questionnaire and combined scores in long form, for charts."""
-    return blending.comparison_chart(_blend(spark, data_dir, _codes(spark, data_dir)))
+    """Export model, questionnaire and combined scores in both layouts, and give the long one, for charts."""
+    output = work_folder(spark, "comparison")
+    export_comparison(spark, *table_paths(data_dir, "model_scores", "questionnaire_answers", "rubrics"), output)
+    return read_parquet(spark, f"{output}/chart")
 
 
 def compare_scores_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model, questionnaire and combined scores side by side, for tables."""
-    return blending.comparison_table(_blend(spark, data_dir, _codes(spark, data_dir)))
+    return blending.comparison_table(_blend(Warehouse(spark, data_dir)))
 
 
 def recommend_program(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each student's top department by every logged model, by the questionnaire and by their blend."""
-    return blending.top_departments(_blend(spark, data_dir, _codes(spark, data_dir)))
+    return blending.top_departments(_blend(Warehouse(spark, data_dir)))
 
 
 def program_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's forecast demand per department, next to what the same students declared."""
-    codes = _codes(spark, data_dir)
-    declarations = coded_declarations(read_table(spark, data_dir, "declarations"), codes)
-    return blending.forecast_demand(_blend(spark, data_dir, codes), declarations)
+    warehouse = Warehouse(spark, data_dir)
+    return blending.forecast_demand(_blend(warehouse), warehouse.declarations())
 
 
 def tune_blend_weight(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each balance of model and questionnaire predicts what students declare."""
-    codes = _codes(spark, data_dir)
-    declarations = coded_declarations(read_table(spark, data_dir, "declarations"), codes)
-    return blending.tune_weight(_blend(spark, data_dir, codes), declarations)
+    warehouse = Warehouse(spark, data_dir)
+    return blending.tune_weight(_blend(warehouse), warehouse.declarations())
 
 
-def _blend(spark: SparkSession, data_dir: str, codes: DepartmentCodes, *weights: float) -> DataFrame:
-    key = ScoringKey.of(read_table(spark, data_dir, "rubrics"))
-    sittings = latest_sittings(read_table(spark, data_dir, "questionnaire_answers"), key)
-    return blending.blend(score_maps(read_table(spark, data_dir, "model_scores"), codes), sittings, *weights)
-
-
-def _codes(spark: SparkSession, data_dir: str) -> DepartmentCodes:
-    return DepartmentCodes.of(read_table(spark, data_dir, "rubrics"))
-
-
-def _paths(data_dir: str, *tables: str) -> list[str]:
-    return [table_path(data_dir, table) for table in tables]
+def _blend(warehouse: Warehouse, *weights: float) -> DataFrame:
+    return blending.blend(warehouse.logged_scores(), warehouse.latest_sittings(), *weights)

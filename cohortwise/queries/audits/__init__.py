@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortwise.operators import audits, features, registrations
 from cohortwise.operators.scoring_features import student_vectors
 from cohortwise.operators.transcripts import count_programs
+from cohortwise.queries.warehouse import Warehouse
 from cohortwise.sources.records import read_table
 
 
@@ -17,17 +18,20 @@ def program_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_code_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The codes that become training columns under each combination of the two course filters."""
-    return audits.code_sets(read_table(spark, data_dir, "transcripts"), read_table(spark, data_dir, "course_catalog"))
+    warehouse = Warehouse(spark, data_dir)
+    return audits.code_sets(warehouse.table("transcripts"), warehouse.table("course_catalog"))
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, kept and removed at each stage of the preparation."""
-    return audits.count_stages(read_table(spark, data_dir, "transcripts"), read_table(spark, data_dir, "course_catalog"))
+    warehouse = Warehouse(spark, data_dir)
+    return audits.count_stages(warehouse.table("transcripts"), warehouse.table("course_catalog"))
 
 
 def course_leakage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly merely taking each course gives a student's program away."""
-    return audits.audit_leakage(read_table(spark, data_dir, "transcripts"), read_table(spark, data_dir, "course_catalog"))
+    warehouse = Warehouse(spark, data_dir)
+    return audits.audit_leakage(warehouse.table("transcripts"), warehouse.table("course_catalog"))
 
 
 def retake_audit(spark: SparkSession, data_dir: str) -> DataFrame:

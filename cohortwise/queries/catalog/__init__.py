@@ -9,7 +9,7 @@ from cohortwise.operators.ranking import with_text_position
 from cohortwise.plans import catalog
 from cohortwise.session import work_folder
 from cohortwise.sources import schemas
-from cohortwise.sources.records import read_records, table_path
+from cohortwise.sources.records import read_records, table_path, table_paths
 
 
 def build_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def simplify_course_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_course_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored catalog after merging in the courses of the stored responses, with what changed."""
     output = work_folder(spark, "refreshed-catalog")
-    catalog.refresh_catalog(spark, table_path(data_dir, "portal_responses"), table_path(data_dir, "course_catalog"), output)
+    catalog.refresh_catalog(spark, *table_paths(data_dir, "portal_responses", "course_catalog"), output)
     return read_records(spark, output, catalog.REFRESHED_CATALOG)

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.learning.calibration import recalibrate
 from cohortwise.operators import evaluation
-from cohortwise.operators.departments import SCORED, DepartmentCodes, coded_declarations, score_maps, standardize
+from cohortwise.operators.departments import SCORED, standardize
 from cohortwise.plans.monitoring import SIGMOID_KEYS, fit_calibration
+from cohortwise.queries.warehouse import Warehouse
 from cohortwise.session import work_folder
-from cohortwise.sources.records import read_parquet, read_table, table_path
+from cohortwise.sources.records import read_parquet, table_paths
 
 
 def match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,7 +20,8 @@ def match_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_and_rank_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every model's accuracy, macro F1, log loss and top-k accuracy, and its rank."""
-    return evaluation.rank_models(evaluation.metrics(_cases(spark, data_dir)), read_table(spark, data_dir, "model_registry"))
+    registry = Warehouse(spark, data_dir).table("model_registry")
+    return evaluation.rank_models(evaluation.metrics(_cases(spark, data_dir)), registry)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,17 +42,17 @@ def calibration_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def fit_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit and save one calibrating sigmoid per model and department."""
     output = work_folder(spark, "sigmoids")
-    fit_calibration(spark, *(table_path(data_dir, name) for name in ("model_scores", "declarations", "rubrics")), output)
+    fit_calibration(spark, *table_paths(data_dir, "model_scores", "declarations", "rubrics"), output)
     return read_parquet(spark, output).drop("converged")
 
 
 def apply_sigmoid_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """All logged probabilities recalibrated, including those of students who have not declared yet."""
-    scores = standardize(read_table(spark, data_dir, "model_scores"), DepartmentCodes.of(read_table(spark, data_dir, "rubrics")))
+    warehouse = Warehouse(spark, data_dir)
+    scores = standardize(warehouse.table("model_scores"), warehouse.codes)
     return recalibrate(scores.drop("labels"), fit_sigmoid_calibration(spark, data_dir), SIGMOID_KEYS, SCORED)
 
 
 def _cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    codes = DepartmentCodes.of(read_table(spark, data_dir, "rubrics"))
-    declarations = coded_declarations(read_table(spark, data_dir, "declarations"), codes)
-    return evaluation.judge(evaluation.declared_scores(score_maps(read_table(spark, data_dir, "model_scores"), codes), declarations))
+    warehouse = Warehouse(spark, data_dir)
+    return evaluation.judge(evaluation.declared_scores(warehouse.logged_scores(), warehouse.declarations()))

@@ -8,7 +8,8 @@ WITH measured AS (
 )
 SELECT measured.*,
     row_number() OVER (
-        ORDER BY round(macro_f1, 9) DESC, round(accuracy, 9) DESC, round(log_loss, 9), registered_at NULLS LAST, model_name
+        ORDER BY round(macro_f1, 9) DESC, round(accuracy, 9) DESC, round(log_loss, 9),
+            registered_at NULLS LAST, model_name
     )::INT AS rank
 FROM measured
 LEFT JOIN model_registry USING (model_name)

@@ -60,8 +60,8 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled student's shuffled, class-balanced cross-validation fold."""
-    labels = read_table(spark, data_dir, "grade_sheets").select("id", features.label_of(F.col("program")).alias("program"))
-    labelled = labels.where(F.col("program").isNotNull())
+    sheets = read_table(spark, data_dir, "grade_sheets")
+    labelled = sheets.select("id", features.label_of(F.col("program")).alias("program")).dropna()
     fold, sizes = sampling.plan_folds(labelled)
     return labelled.withColumns({"fold": fold, "folds": F.lit(max(map(len, sizes.values()), default=0))})
 

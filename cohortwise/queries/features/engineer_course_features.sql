@@ -2,7 +2,7 @@ WITH cells AS (
     SELECT id, upper(regexp_extract(column_name, '(.*)_', 1)) AS code,
         regexp_extract(column_name, '_(grade|points|termwork|examwork|result)$', 1) AS mark, cell, number
     FROM grade_sheets UNPIVOT INCLUDE NULLS (raw FOR column_name IN (COLUMNS(* EXCLUDE (id))))
-    LEFT JOIN read_training_csv USING (id, column_name)
+    LEFT JOIN filled_cells USING (id, column_name)
     WHERE mark <> ''
 ), courses AS (
     SELECT id, code, trim(max(cell) FILTER (mark = 'grade'), :white_space) AS letter,

@@ -1,2 +1,2 @@
 -- The labelled grade sheets.
-SELECT id, trim(cell, :white_space) AS program FROM read_training_csv WHERE column_name = 'program' AND program <> ''
+SELECT id, trim(cell, :white_space) AS program FROM filled_cells WHERE column_name = 'program' AND program <> ''

@@ -28,15 +28,16 @@ def ingest_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:
     output = work_folder(spark, "transcripts")
     ingest.ingest_transcripts(spark, table_path(data_dir, "portal_responses"), output)
     rows = transcripts.unnest(read_records(spark, f"{output}/transcripts", schemas.TRANSCRIPT))
-    rows, failure = rows.withColumnRenamed("failed_original_studentid", "failed_source_id"), ("error", "failed_source_id")
-    return rows.select(*rows.drop(*failure).columns, *failure)
+    content = rows.drop("error", "failed_original_studentid").columns
+    return rows.select(*content, "error", rows["failed_original_studentid"].alias("failed_source_id"))
 
 
 def read_transcript_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the transcripts as JSON, read them back, and give one row per course that has a code."""
     output = work_folder(spark, "transcript-files")
     ingest.export_transcripts(spark, table_path(data_dir, "transcripts"), output)
-    return transcripts.coded_courses(read_records(spark, output, schemas.TRANSCRIPT).select("id", "program", "gpa", "courses"))
+    written = read_records(spark, output, schemas.TRANSCRIPT)
+    return transcripts.coded_courses(written.select("id", "program", "gpa", "courses"))
 
 
 def flatten_registrations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def preview_online_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listing_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per provider, the rows that a load parses, rejects, supersedes, updates and inserts."""
-    return listings.count_load(listings.flatten(_entries(spark, data_dir)), read_table(spark, data_dir, "online_courses"))
+    target = read_table(spark, data_dir, "online_courses")
+    return listings.count_load(listings.flatten(_entries(spark, data_dir)), target)
 
 
 def load_online_courses(spark: SparkSession, data_dir: str, load_time: str = LOAD_TIME) -> DataFrame:
@@ -43,8 +44,9 @@ def load_online_courses(spark: SparkSession, data_dir: str, load_time: str = LOA
 def top_listings_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best listings of every catalog course after the load."""
     changes = listings.winners(listings.flatten(_entries(spark, data_dir)))
-    target = read_table(spark, data_dir, "online_courses").select("id", "course_code", "title", "score", "rating", "reviews")
-    return listings.best_per_course(materialize(upsert(target, changes, "id")), read_table(spark, data_dir, "course_catalog"))
+    loaded = upsert(read_table(spark, data_dir, "online_courses").drop("last_updated"), changes, "id")
+    candidates = materialize(loaded.select("id", "course_code", "title", "score", "rating", "reviews"))
+    return listings.best_per_course(candidates, read_table(spark, data_dir, "course_catalog"))
 
 
 def write_listings_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -55,7 +57,7 @@ def write_listings_database(spark: SparkSession, data_dir: str, url: str | None
     """
     url = url or spark.conf.get(DATABASE_SETTING, None) or f"jdbc:derby:memory:listings_{uuid.uuid4().hex};create=true"
     publish_listings(spark, table_path(data_dir, "listing_feed"), url, "online_courses", load_time=LOAD_TIME)
-    return read_database_table(spark, Database(url), "online_courses")
+    return read_database_table(spark, Database(url), "online_courses", "id")
 
 
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:

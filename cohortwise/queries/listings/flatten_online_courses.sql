@@ -15,7 +15,8 @@ WITH entries AS (
                 AND isfinite(TRY_CAST(bare AS DOUBLE))
             THEN TRY_CAST(bare AS DOUBLE)
         END AS as_number,
-        CASE WHEN is_number OR regexp_full_match(bare, '[+-]?[0-9]+') THEN trunc(TRY_CAST(bare AS DOUBLE)) END AS as_count
+        CASE WHEN is_number OR regexp_full_match(bare, '[+-]?[0-9]+') THEN trunc(TRY_CAST(bare AS DOUBLE)) END
+            AS as_count
     FROM fields
 )
 SELECT entry_id, position,

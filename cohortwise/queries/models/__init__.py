@@ -14,7 +14,7 @@ from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSetti
 from cohortwise.operators.evaluation import METRICS
 from cohortwise.plans import training
 from cohortwise.session import small_table, work_folder
-from cohortwise.sources.records import read_records, table_path
+from cohortwise.sources.records import read_records, table_path, table_paths
 
 
 def preprocess_and_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,9 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
         count = report["selected_features_count"]
         return {"entry": name, "split": split, "family": family, "params": params, "feature_count": count, **metrics}
 
-    entries = [entry(name, "validation", name, tuned["validation_metrics"]) for name, tuned in report["candidates"].items()]
+    entries = [
+        entry(name, "validation", name, tuned["validation_metrics"]) for name, tuned in report["candidates"].items()
+    ]
     entries.append(entry("final", "test", report["best_model_name"], report["test_metrics"]))
     schema = "entry string, split string, family string, params string, cases bigint, feature_count int"
     return small_table(spark, entries, schema + "".join(f", {metric} double" for metric in METRICS))
@@ -74,7 +76,7 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_course_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy with all courses and with the leak-free ones; the gap is what later courses leak."""
-    paths = (table_path(data_dir, name) for name in ("transcripts", "course_catalog"))
+    paths = table_paths(data_dir, "transcripts", "course_catalog")
     report = training.measure_leakage(spark, *paths, work_folder(spark, "course-sets"))
     schema = "course_set string, feature_count int, students bigint, cases bigint, accuracy double, macro_f1 double"
     return small_table(spark, ({"course_set": name, **result} for name, result in report.items()), schema)

@@ -5,128 +5,115 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import fit, questionnaire, reliability, rubric, validity
-from cohortwise.operators.departments import DepartmentCodes, coded_declarations
 from cohortwise.plans.questionnaire import check_rubric, revise_rubric
+from cohortwise.queries.warehouse import Warehouse
 from cohortwise.session import materialize, work_folder
-from cohortwise.sources.records import read_parquet, read_table, table_path
+from cohortwise.sources.records import read_parquet, table_path, table_paths
 
 
 def load_rubric(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring key as a flat table of points. Entries that scoring ignores are logged."""
     check_rubric(spark, table_path(data_dir, "rubrics"))
-    return rubric.points_table(read_table(spark, data_dir, "rubrics"))
+    return rubric.points_table(Warehouse(spark, data_dir).table("rubrics"))
 
 
 def score_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sitting's final answers, with the points that every question adds to every department."""
-    return questionnaire.item_scores(_sittings(spark, data_dir))
+    return questionnaire.item_scores(Warehouse(spark, data_dir).sittings())
 
 
 def score_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sitting's total and preference share per department."""
-    return questionnaire.department_scores(questionnaire.flag_latest(_sittings(spark, data_dir)), "is_latest")
+    warehouse = Warehouse(spark, data_dir)
+    return questionnaire.department_scores(questionnaire.flag_latest(warehouse.sittings(), warehouse.key), "is_latest")
 
 
 def fit_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sitting's departments with their rank, fit tier and percentile."""
-    return fit.tiers(materialize(_sittings(spark, data_dir).select(*questionnaire.SITTING, "totals")))
+    return fit.tiers(materialize(Warehouse(spark, data_dir).sittings().select(*questionnaire.SITTING, "totals")))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distribution of department totals within each cohort."""
-    return fit.distribution(_latest(spark, data_dir), _declarations(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    return fit.distribution(warehouse.latest_sittings(), warehouse.declarations())
 
 
 def multi_fit_students(spark: SparkSession, data_dir: str) -> DataFrame:
     """The students who fit several departments strongly, and should talk to an advisor."""
-    return fit.multiple_fits(_latest(spark, data_dir))
+    return fit.multiple_fits(Warehouse(spark, data_dir).latest_sittings())
 
 
 def agreement_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the top department is the one declared, or the one an advisor picks."""
-    return validity.agreement(_latest(spark, data_dir), _declarations(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    return validity.agreement(warehouse.latest_sittings(), warehouse.declarations())
 
 
 def satisfaction_by_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Satisfaction and regret of students who matched their declared department strongly, and of the others."""
-    return validity.satisfaction_by_match(_latest(spark, data_dir), _declarations(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    return validity.satisfaction_by_match(warehouse.latest_sittings(), warehouse.declarations())
 
 
 def annual_regret_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regret after declaring, per department and year."""
-    return validity.annual_regret(_declarations(spark, data_dir))
+    return validity.annual_regret(Warehouse(spark, data_dir).declarations())
 
 
 def item_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well each question's points predict later satisfaction with the declared department."""
-    return validity.item_satisfaction(_latest(spark, data_dir), _declarations(spark, data_dir))
+    warehouse = Warehouse(spark, data_dir)
+    return validity.item_satisfaction(warehouse.latest_sittings(), warehouse.declarations())
 
 
 def rescore_across_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose top department changes when their answers are scored under another version of the key."""
-    events, key = _events_and_key(spark, data_dir)
-    return questionnaire.rescore(questionnaire.final_answers(events, key), key)
+    warehouse = Warehouse(spark, data_dir)
+    sittings = questionnaire.final_answers(warehouse.table("questionnaire_answers"), warehouse.key)
+    return questionnaire.rescore(sittings, warehouse.key)
 
 
 def refit_rubric_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the key's next version, learned from declarations, satisfaction and regret, and give its points."""
     output = work_folder(spark, "revised-rubric")
-    revise_rubric(spark, *(table_path(data_dir, name) for name in ("questionnaire_answers", "rubrics", "declarations")), output)
+    revise_rubric(spark, *table_paths(data_dir, "questionnaire_answers", "rubrics", "declarations"), output)
     return read_parquet(spark, f"{output}/points")
 
 
 def cronbach_alpha(spark: SparkSession, data_dir: str) -> DataFrame:
     """The internal consistency of each department's subscale in every version."""
-    return reliability.alphas(_covariances(spark, data_dir))
+    return reliability.alphas(reliability.item_covariances(Warehouse(spark, data_dir).sittings()))
 
 
 def prune_subscale_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps by which removing weak questions brings each subscale towards the reliability target."""
-    return reliability.prune(_covariances(spark, data_dir))
+    return reliability.prune(reliability.item_covariances(Warehouse(spark, data_dir).sittings()))
 
 
 def item_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each question's corrected item-total correlation within its subscale."""
-    return reliability.discrimination(_covariances(spark, data_dir))
+    return reliability.discrimination(reliability.item_covariances(Warehouse(spark, data_dir).sittings()))
 
 
 def item_redundancy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two questions, to find those that repeat each other."""
-    return reliability.redundancy(_covariances(spark, data_dir))
+    return reliability.redundancy(reliability.item_covariances(Warehouse(spark, data_dir).sittings()))
 
 
 def retest_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How stable department totals are between a student's first and second sitting."""
-    return reliability.retest_stability(_sittings(spark, data_dir))
+    return reliability.retest_stability(Warehouse(spark, data_dir).sittings())
 
 
 def department_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations between departments, flagging those that the questionnaire fails to tell apart."""
-    return validity.department_overlap(materialize(_latest(spark, data_dir).select("rubric_version", "totals")))
+    totals = Warehouse(spark, data_dir).latest_sittings().select("rubric_version", "totals")
+    return validity.department_overlap(materialize(totals))
 
 
 def compare_rubric_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The yearly validation report: each version's key measures against their targets and the first version."""
-    sittings = materialize(_sittings(spark, data_dir).drop("answers", "given", "shares"))
-    return validity.version_report(sittings, _declarations(spark, data_dir), read_table(spark, data_dir, "rubrics"))
-
-
-def _events_and_key(spark: SparkSession, data_dir: str) -> tuple[DataFrame, rubric.ScoringKey]:
-    return read_table(spark, data_dir, "questionnaire_answers"), rubric.ScoringKey.of(read_table(spark, data_dir, "rubrics"))
-
-
-def _sittings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return questionnaire.scored_sittings(*_events_and_key(spark, data_dir))
-
-
-def _latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return questionnaire.latest_sittings(*_events_and_key(spark, data_dir))
-
-
-def _covariances(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reliability.item_covariances(_sittings(spark, data_dir))
-
-
-def _declarations(spark: SparkSession, data_dir: str) -> DataFrame:
-    codes = DepartmentCodes.of(read_table(spark, data_dir, "rubrics"))
-    return coded_declarations(read_table(spark, data_dir, "declarations"), codes)
+    warehouse = Warehouse(spark, data_dir)
+    sittings = materialize(warehouse.sittings().drop("answers", "given", "shares"))
+    return validity.version_report(sittings, warehouse.declarations(), warehouse.key)

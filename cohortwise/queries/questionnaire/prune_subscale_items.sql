@@ -23,7 +23,9 @@ WITH RECURSIVE items AS (
     JOIN alphas AS there USING (rubric_version, department)
     WHERE here.mask & flag > 0 AND there.mask = here.mask - flag
         AND here.item_count > 2 AND round(here.alpha, 9) < 0.65 AND round(there.alpha, 9) > round(here.alpha, 9)
-    QUALIFY 1 = row_number() OVER (PARTITION BY rubric_version, department, origin ORDER BY round(there.alpha, 9) DESC, flag)
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY rubric_version, department, origin ORDER BY round(there.alpha, 9) DESC, flag
+    )
 ), steps AS (
     SELECT rubric_version, department, 0 AS step, NULL::VARCHAR AS removed, item_count, alpha,
         ((1 << item_count) - 1)::BIGINT AS mask

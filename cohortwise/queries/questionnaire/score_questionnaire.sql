@@ -6,7 +6,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT *,
-    CASE WHEN sum(total) OVER sitting > 0 THEN total / sum(total) OVER sitting ELSE 1 / count(*) OVER sitting END AS share,
+    CASE WHEN sum(total) OVER sitting > 0 THEN total / sum(total) OVER sitting ELSE 1 / count(*) OVER sitting END
+        AS share,
     rank() OVER (PARTITION BY student_id ORDER BY wave DESC, rubric_version DESC) = 1 AS is_latest
 FROM totals
 WINDOW sitting AS (PARTITION BY student_id, rubric_version, wave)

@@ -16,7 +16,9 @@ def stream_transcript_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals, output = _replay(spark, data_dir, "portal_responses")
     portal.follow_transcripts(spark, arrivals, output)
     current = portal.transcripts_table(spark, output).read()
-    return current.select("source_id", "response_id", "outcome", "record_count", "program", "gpa", "fetches", "failures")
+    return current.select(
+        "source_id", "response_id", "outcome", "record_count", "program", "gpa", "fetches", "failures"
+    )
 
 
 def stream_crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:

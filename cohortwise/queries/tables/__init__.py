@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators.features import filled_cells
 from cohortwise.operators.training_table import unpivot
 from cohortwise.plans import tables
 from cohortwise.session import work_folder
-from cohortwise.sources.records import read_table, table_path
-from cohortwise.sources.sheets import read_sheet, read_typed_sheet, write_sheet
+from cohortwise.sources.records import table_path
+from cohortwise.sources.sheets import read_sheet, read_typed_sheet
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +39,5 @@ def sample_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_sheet(spark, output).select("id", "gpa", "program")
 
 
-def read_training_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the grade sheets as CSV under a padded header, load them again, and give every filled cell."""
-    folder, sheet = work_folder(spark, "csv-export"), read_table(spark, data_dir, "grade_sheets", spread=True)
-    write_sheet(sheet.toDF(*(f" {name} " for name in sheet.columns)), f"{folder}/all_courses")
-    return filled_cells(read_sheet(spark, [f"{folder}/pre_specialization", f"{folder}/all_courses"]))
-
-
 def _read_marks(spark: SparkSession, path: str) -> DataFrame:
     return unpivot(read_typed_sheet(spark, path))

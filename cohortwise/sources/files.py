@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 from typing import Any
 
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -15,13 +17,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob pattern; none if there is no such folder."""
+def names_descending(spark: SparkSession, path: str, pattern: str) -> Iterator[str]:
+    """The names in a folder that match a glob pattern, last first; none if there is no such folder."""
     system, location = _locate(spark, path)
-    if not system.isDirectory(location):
-        return []
-    matching = spark._jvm.org.apache.hadoop.fs.GlobFilter(pattern)
-    return sorted(status.getPath().getName() for status in system.listStatus(location, matching))
+    if system.isDirectory(location):
+        for child in reversed(system.globStatus(_hadoop(spark, "fs.Path")(location, pattern))):
+            yield child.getPath().getName()
 
 
 def size(spark: SparkSession, path: str) -> int:
@@ -39,7 +40,7 @@ def modified_at(spark: SparkSession, path: str) -> int:
 def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:
     """The first ``limit`` bytes of a file, decompressed if its name says so."""
     system, location = _locate(spark, path)
-    codecs = spark._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(system.getConf())
+    codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(system.getConf())
     codec = codecs.getCodec(location)
     raw = system.open(location)
     with closing(codec.createInputStream(raw) if codec else raw) as stream:
@@ -70,6 +71,10 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
     write_bytes(spark, path, json.dumps(document, ensure_ascii=False, indent=2).encode("utf-8"))
 
 
-def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    location = _hadoop(spark, "fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _hadoop(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, f"org.apache.hadoop.{name}")

@@ -23,6 +23,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def table_paths(data_dir: str, *names: str) -> list[str]:
+    """``table_path`` for several tables."""
+    return [table_path(data_dir, name) for name in names]
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a warehouse table. ``spread`` is for jobs with costly rows; see ``spread_small_input``."""
     path = table_path(data_dir, name)

@@ -24,6 +24,9 @@ _DIALECT = {
     "maxColumns": MAX_COLUMNS,
 }
 
+# Naming a null text that no cell holds makes Spark read only bare empty cells as null, and "" as empty.
+_NO_TEXT = "\0no text\0"
+
 
 def write_sheet(sheet: DataFrame, path: str) -> int:
     """Publish a CSV table with a header and nulls as empty cells. Returns its number of rows."""
@@ -32,7 +35,8 @@ def write_sheet(sheet: DataFrame, path: str) -> int:
         writer.options(**_DIALECT).csv(folder, header=True, lineSep="\n")
 
     # Course codes that differ only in case are different courses, and so different columns.
-    with session_settings(sheet.sparkSession, {"spark.sql.caseSensitive": "true"}):
+    has_twins = len({name.lower() for name in sheet.columns}) < len(sheet.columns)
+    with session_settings(sheet.sparkSession, {"spark.sql.caseSensitive": "true"} if has_twins else {}):
         return records.publish(sheet, path, write)["rows"]
 
 
@@ -81,7 +85,7 @@ def _cast(sheet: DataFrame, header: Sequence[str], types: dict[str, str]) -> Dat
 
 def _read_csv(spark: SparkSession, path: str) -> DataFrame:
     names = records.data_files(spark, path)
-    options = {**_DIALECT, "multiLine": True}
+    options = {**_DIALECT, "multiLine": True, "nullValue": _NO_TEXT}
     header = spark.read.options(**options).csv(names[0]).first() if names else None
     if header is None:
         raise ValueError(f"The table at {path} has no header.")

@@ -23,8 +23,7 @@ _DIGITS = 8
 @contextmanager
 def publishing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a new folder to write to, and make it the current version if the block succeeds."""
-    names = _version_names(spark, path)
-    number = int(names[-1][1:]) + 1 if names else 1
+    number = int(next(_newest_first(spark, path), "v0")[1:]) + 1
     folder = f"{path}/v{number:0{_DIGITS}d}"
     yield folder
     files.write_bytes(spark, f"{folder}/{COMMIT_FILE}", b"")
@@ -32,7 +31,7 @@ def publishing(spark: SparkSession, path: str) -> Iterator[str]:
 
 def current(spark: SparkSession, path: str) -> str | None:
     """The folder of the newest committed version, if there is one."""
-    for name in reversed(_version_names(spark, path)):
+    for name in _newest_first(spark, path):
         if files.exists(spark, f"{path}/{name}/{COMMIT_FILE}"):
             return f"{path}/{name}"
     return None
@@ -40,7 +39,7 @@ def current(spark: SparkSession, path: str) -> str | None:
 
 def find(spark: SparkSession, path: str) -> str | None:
     """Where to read ``path``: its current version if it is versioned, else the path itself if it exists."""
-    if _version_names(spark, path):
+    if any(_newest_first(spark, path)):
         return current(spark, path)
     return path if files.exists(spark, path) else None
 
@@ -64,5 +63,5 @@ def read_document(spark: SparkSession, path: str) -> Any:
     return files.read_json(spark, f"{resolve(spark, path)}/{_DOCUMENT_FILE}")
 
 
-def _version_names(spark: SparkSession, path: str) -> list[str]:
-    return files.child_names(spark, path, "v" + "[0-9]" * _DIGITS)
+def _newest_first(spark: SparkSession, path: str) -> Iterator[str]:
+    return files.names_descending(spark, path, "v" + "[0-9]" * _DIGITS)

@@ -10,13 +10,12 @@ from cohortwise.learning.model import ProgramModel
 from cohortwise.learning.prediction import score_students
 from cohortwise.operators import responses
 from cohortwise.operators.departments import DepartmentCodes
-from cohortwise.operators.keyed import last_per_key
 from cohortwise.plans.stages import Report, reported
 from cohortwise.session import cached
 from cohortwise.sources import schemas
 from cohortwise.sources.keyed_table import KeyedTable
 from cohortwise.sources.records import read_records
-from cohortwise.streaming.runner import Arrivals, Batch, store_revisions
+from cohortwise.streaming.runner import Arrivals, Batch, revised_table, store_revisions
 
 
 def transcripts_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -88,11 +87,12 @@ def score_uploads(spark: SparkSession, arrivals: Arrivals, model: str, rubrics:
                 F.col("top.key").alias("department"),
                 F.col("top.value").alias("confidence"),
             )
-            results.upsert(scored.unionByName(refused.select("response_id", "accepted"), allowMissingColumns=True), batch)
+            unscored = refused.select("response_id", "accepted")
+            results.upsert(scored.unionByName(unscored, allowMissingColumns=True), batch)
 
     stream = responses.parse_uploads(arrivals.read(spark, schemas.RESPONSE))
     return reported("score_uploads", **arrivals.run(stream, output, store))
 
 
 def _hours_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/hours", lambda rows: last_per_key(rows, ["window_start", "outcome"], ["revision"]))
+    return revised_table(spark, f"{output}/hours", ["window_start", "outcome"])

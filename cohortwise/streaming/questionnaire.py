@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators.keyed import last_per_key
 from cohortwise.operators.questionnaire import SITTING, department_scores, scored_sittings
 from cohortwise.operators.rubric import ScoringKey
 from cohortwise.plans.stages import Report, reported
 from cohortwise.sources import schemas
 from cohortwise.sources.keyed_table import KeyedTable
 from cohortwise.sources.records import read_records
-from cohortwise.streaming.runner import Arrivals, store_revisions
+from cohortwise.streaming.runner import Arrivals, revised_table, store_revisions
 
 _PROGRESS = ("answered", "complete")
 
@@ -33,4 +32,4 @@ def read_live_scores(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _sittings_table(spark: SparkSession, output: str) -> KeyedTable:
-    return KeyedTable(spark, f"{output}/sittings", lambda rows: last_per_key(rows, SITTING, ["revision"]))
+    return revised_table(spark, f"{output}/sittings", SITTING)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.operators.keyed import last_per_key
 from cohortwise.session import session_settings
 from cohortwise.sources import files, records
 from cohortwise.sources.keyed_table import KeyedTable
@@ -67,6 +68,11 @@ class Arrivals:
         return {"batches": stored}
 
 
+def revised_table(spark: SparkSession, path: str, keys: Sequence[str]) -> KeyedTable:
+    """The table behind ``store_revisions``, in which each key's latest revision counts."""
+    return KeyedTable(spark, path, lambda rows: last_per_key(rows, keys, ["revision"]))
+
+
 def store_revisions(table: KeyedTable) -> Callable[[DataFrame, Batch], None]:
     """A sink for a streaming aggregate, whose updated rows are stored with the batch number as ``revision``."""
 

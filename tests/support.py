@@ -41,7 +41,9 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """Check names, types and rows against the named SQL definition."""
     actual, expected = result.toArrow(), duck(data_dir).sql(sql_for(name)).to_arrow_table()
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert list(zip(actual.schema.names, actual.schema.types)) == list(
+        zip(expected.schema.names, expected.schema.types)
+    )
     assert_same_rows(*(list(zip(*side.to_pydict().values())) for side in (actual, expected)))
 
 

@@ -14,7 +14,9 @@ def cases(spark, *rows):
 
 
 def test_metrics_and_report(spark):
-    judged = cases(spark, ("a", (0.7, 0.2, 0.1)), ("a", (0.3, 0.6, 0.1)), ("b", (0.1, 0.8, 0.1)), ("c", (0.5, 0.4, 0.1)))
+    judged = cases(
+        spark, ("a", (0.7, 0.2, 0.1)), ("a", (0.3, 0.6, 0.1)), ("b", (0.1, 0.8, 0.1)), ("c", (0.5, 0.4, 0.1))
+    )
     assert evaluation.metrics(judged).first()[1:] == pytest.approx((4, 0.5, 0.388889, 1.021594, 0.75, 1), abs=1e-6)
     assert_same_rows(
         tuples(evaluation.class_report(judged).drop("model_name")),

@@ -57,7 +57,9 @@ def purity(labels, weights):
 @pytest.mark.parametrize("class_weight", ["none", "balanced", "balanced_subsample"])
 def test_every_split_of_a_bagged_tree_is_the_best_that_brute_force_finds(noisy, training, tmp_path, class_weight):
     values, labels = noisy
-    settings = ForestSettings(RANDOM_FOREST, 1, 6, min_split=10, min_leaf=4, max_features="1.0", class_weight=class_weight)
+    settings = ForestSettings(
+        RANDOM_FOREST, 1, 6, min_split=10, min_leaf=4, max_features="1.0", class_weight=class_weight
+    )
     forest = Forest.grow(training, settings, str(tmp_path))
     [(tree, _)] = forest.whole_trees
     copies = Splitter(settings, 6, 3, None).copies(0, np.arange(600) - 7, np.full(600, -1))
@@ -66,7 +68,9 @@ def test_every_split_of_a_bagged_tree_is_the_best_that_brute_force_finds(noisy,
 
     def check(pointer, rows, depth):
         def score(left):
-            return purity(labels[rows & left], weights[rows & left]) + purity(labels[rows & ~left], weights[rows & ~left])
+            return purity(labels[rows & left], weights[rows & left]) + purity(
+                labels[rows & ~left], weights[rows & ~left]
+            )
 
         sides = [values[:, feature] <= value for feature in range(6) for value in np.unique(values[rows, feature])]
         allowed = [left for left in sides if min(copies[rows & left].sum(), copies[rows & ~left].sum()) >= 4]
@@ -166,7 +170,9 @@ def test_failed_tasks_change_nothing(training, tmp_path):
 
     settings = ForestSettings(trees=4, max_depth=3)
     flaky = replace(training, rows=training.rows.mapInArrow(fail_at_first, training.rows.schema), task_rows=400)
-    calm, retried = (Forest.grow(rows, settings, str(tmp_path / name)) for name, rows in (("a", training), ("b", flaky)))
+    calm, retried = (
+        Forest.grow(rows, settings, str(tmp_path / name)) for name, rows in (("a", training), ("b", flaky))
+    )
     assert np.array_equal(votes(calm.vote(training.rows)), votes(retried.vote(training.rows)))
 
 
@@ -183,7 +189,9 @@ def test_rows_of_one_class_give_trees_of_one_leaf(spark, tmp_path):
     assert forest.importances() == [0.5, 0.5]
 
 
-@pytest.mark.parametrize("wrong", [{"family": "Boosting"}, {"trees": 0}, {"max_features": "2"}, {"class_weight": "auto"}])
+@pytest.mark.parametrize(
+    "wrong", [{"family": "Boosting"}, {"trees": 0}, {"max_features": "2"}, {"class_weight": "auto"}]
+)
 def test_impossible_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         ForestSettings(**wrong)

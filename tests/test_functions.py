@@ -25,14 +25,16 @@ def test_white_space_is_unicode_white_space():
 
 @pytest.mark.parametrize("function", [text.strip, text.strip_field])
 def test_stripping_removes_only_outer_white_space(spark, function):
-    values = [shape.format(space) for space in text.WHITE_SPACE for shape in ("{0}", "{0}a", "a{0}", "a{0}b", "{0}é{0}")]
+    values = [
+        shape.format(space) for space in text.WHITE_SPACE for shape in ("{0}", "{0}a", "a{0}", "a{0}b", "{0}é{0}")
+    ]
     values += ["", "~", "~a ", "!", "à", "\x1fa"]
     assert evaluate(spark, function, [*values, None]) == [*(value.strip(text.WHITE_SPACE) for value in values), None]
 
 
 def test_numbers_are_finite_ascii_decimals(spark):
     readable = {"3": 3.0, "4.": 4.0, ".5": 0.5, "\xa0-1.5e1\n": -15.0, "+2": 2.0, "1" + "0" * 30: 1e30}
-    unreadable = ["", ".", "27,5", "1.2.3", "1d", "0x1p3", "NaN", "Infinity", "1e999", "9" * 400, "٣", "1 2", None]
+    unreadable = ["", ".", "27,5", "1.2.3", "1d", "0x1p3", "NaN", "Infinity", "1e999", "9" * 400, "\u0663", "1 2", None]
     assert evaluate(spark, text.to_number, readable) == list(readable.values())
     assert evaluate(spark, text.to_number, unreadable) == [None] * len(unreadable)
 

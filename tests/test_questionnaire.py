@@ -27,7 +27,9 @@ def events(spark, *sittings):
     given = [(student, wave, f"Q{n}", answer) for student, wave, text in sittings for n, answer in enumerate(text, 1)]
     fixed = {"rubric_version": "v1", "answered_at": datetime(2026, 1, 1)}
     names = ("student_id", "wave", "question_id", "answer_id")
-    return table(spark, schemas.ANSWER, *({"event_id": n, **fixed, **dict(zip(names, row))} for n, row in enumerate(given)))
+    return table(
+        spark, schemas.ANSWER, *({"event_id": n, **fixed, **dict(zip(names, row))} for n, row in enumerate(given))
+    )
 
 
 def test_ties_share_a_rank_and_no_points_give_equal_shares(spark):
@@ -52,7 +54,9 @@ def test_alpha_pruning_and_discrimination(spark):
         [(0, None, -1.125, False), (1, "Q3", 2 / 3, True)],
     )
     assert_same_rows(
-        tuples(reliability.discrimination(covariances, {"AI": (1, 2, 9)}), "question_id", "correlation", "weakness_rank"),
+        tuples(
+            reliability.discrimination(covariances, {"AI": (1, 2, 9)}), "question_id", "correlation", "weakness_rank"
+        ),
         [("Q1", 0.5, 2), ("Q2", 0.5, 3), ("Q9", None, 1)],
     )
 
@@ -72,7 +76,9 @@ def test_a_questionnaire_document_is_imported_and_checked(spark, tmp_path):
         "questions": [{"id": 1, "answers": answers}],
     }
     (tmp_path / "key.json").write_text(json.dumps(document, indent=2))
-    reports = [import_rubric(spark, f"{tmp_path}/key.json", version, f"{tmp_path}/keys") for version in ("v1", "v1", "v2")]
+    reports = [
+        import_rubric(spark, f"{tmp_path}/key.json", version, f"{tmp_path}/keys") for version in ("v1", "v1", "v2")
+    ]
     assert [report["versions"] for report in reports] == [1, 1, 2]
     assert {(problem["problem"], problem["department"]) for problem in reports[0]["problems"]} == {
         ("undeclared-department", "MI"),
@@ -108,10 +114,13 @@ def test_a_revised_key_loads_and_predicts_unseen_declarations(spark, data_dir, t
     old, revised = read_table(spark, data_dir, "rubrics"), read_records(spark, f"{tmp_path}/rubric", schemas.RUBRIC)
     cell = ("rubric_version", "question_id", "answer_id", "department", "points")
     assert report["points_changed"] > 0
-    assert tuples(points_table(revised), *cell) == tuples(read_parquet(spark, f"{tmp_path}/points").where("points > 0"), *cell)
+    assert tuples(points_table(revised), *cell) == tuples(
+        read_parquet(spark, f"{tmp_path}/points").where("points > 0"), *cell
+    )
 
     key = ScoringKey.of(old.unionByName(revised))
-    sittings = questionnaire.keep_latest(questionnaire.final_answers(read_table(spark, data_dir, "questionnaire_answers"), key))
+    answers = read_table(spark, data_dir, "questionnaire_answers")
+    sittings = questionnaire.keep_latest(questionnaire.final_answers(answers, key), key)
     rescored = questionnaire.score_sittings(sittings.withColumn("rubric_version", F.explode(F.lit(["v3", "v4"]))), key)
     rates = validity.agreement(rescored, coded_declarations(declarations.where(~seen), DepartmentCodes.of(old)))
     rates = dict(tuples(rates.where("outcome = 'declared'"), "rubric_version", "rate"))

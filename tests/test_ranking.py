@@ -19,7 +19,7 @@ def test_number_positions_hold_for_clustered_and_extreme_ids(spark):
 
 
 def test_text_positions_follow_code_points(spark):
-    texts = ["", " CS1", "CS", "CS1", "CS10", "CS100", "CS1000", "CS11", "cs1", "é", "Ａ", "\U0001f4d8"]
+    texts = ["", " CS1", "CS", "CS1", "CS10", "CS100", "CS1000", "CS11", "cs1", "é", "\uff21", "\U0001f4d8"]
     rows = table(spark, "code string", *({"code": code} for code in texts)).repartition(3)
     assert tuples(with_text_position(rows, "place", "code"), "place", "code") == list(enumerate(texts, start=1))
 

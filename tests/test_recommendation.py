@@ -48,7 +48,9 @@ def test_the_model_finds_students_programs_and_answers_only_change_the_blend(spa
     assert (alone.groupby("student_id")["probability"].diff().dropna() <= 0).all()
     assert hit_rate(data_dir, alone[alone["rank"] == 1].set_index("student_id")["department"].to_dict()) >= 0.5
 
-    latest = duck(data_dir).sql(sql_for("score_questionnaire")).filter("is_latest").select("student_id, department, share")
+    latest = duck(data_dir).sql(sql_for("score_questionnaire")).filter("is_latest").select(
+        "student_id, department, share"
+    )
     expected = alone.merge(latest.df(), how="left")
     both = advice.recommend_combined(spark, data_dir).toPandas().merge(expected, on=["student_id", "department"])
     assert len(both) == len(alone) and set(both["mode"]) == {"combined", "model_only"}
@@ -100,5 +102,7 @@ def test_a_restarted_chain_gives_the_rows_of_an_unbroken_one(spark, small_dir, t
     assert [stage["reused"] for stage in stages.values()] == [True, True, False, False]
 
     recommendation.train_and_recommend(spark, *inputs, f"{tmp_path}/unbroken", grids)
-    stopped, unbroken = (read_parquet(spark, f"{tmp_path}/{run}/advice/recommendations") for run in ("stopped", "unbroken"))
+    stopped, unbroken = (
+        read_parquet(spark, f"{tmp_path}/{run}/advice/recommendations") for run in ("stopped", "unbroken")
+    )
     assert tuples(stopped) == tuples(unbroken)

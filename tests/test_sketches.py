@@ -27,7 +27,9 @@ def assert_near_quantiles(estimates, fractions, values, error):
 def test_course_profiles(spark, request, warehouse):
     folder = request.getfixturevalue(warehouse)
     attempts = duck(folder).sql(sql_for("coded_attempts"))
-    exact = {code: rest for code, *rest in attempts.aggregate("code, count(DISTINCT student_id), list(result)").fetchall()}
+    exact = {
+        code: rest for code, *rest in attempts.aggregate("code, count(DISTINCT student_id), list(result)").fetchall()
+    }
     profiles = approx_course_profile(spark, folder).collect()
     assert sorted(row["code"] for row in profiles) == sorted(exact)
     for row in profiles:

@@ -65,7 +65,9 @@ def test_a_document_whose_root_is_no_array_is_refused(spark, tmp_path, content):
 
 def test_csv_cells_survive_a_round_trip(spark, tmp_path):
     pieces = ("a", " ", '"', ",", "\\", "\n", "\r", "#", "\t", "\0", "\U0001f4d8")
-    texts = ["".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)] + ["x" * 2**20, None]
+    texts = [
+        "".join(parts) for length in (1, 2, 3) for parts in product(pieces, repeat=length)
+    ] + ["x" * 2**20, "", None]
     cells = [{"id": number, "first": text, "last": text} for number, text in enumerate(texts)]
     sheet = table(spark, "first string, id bigint, last string", *cells)
     assert write_sheet(sheet, str(tmp_path)) == len(texts)
@@ -98,7 +100,9 @@ def test_a_keyed_table_merges_compacts_and_ignores_repeated_batches(spark, tmp_p
     stored = KeyedTable(spark, str(tmp_path), lambda rows: last_per_key(rows, ["key"], ["version"]), max_parts=3)
     expected = {}
     for number, (key, version) in enumerate([("a", 5), ("b", 1), ("a", 3), ("b", 2), ("c", 1), ("a", 6), ("b", 0)]):
-        assert stored.upsert(table(spark, "key string, version int", {"key": key, "version": version}), ("feed", number))
+        assert stored.upsert(
+            table(spark, "key string, version int", {"key": key, "version": version}), ("feed", number)
+        )
         expected[key] = max(version, expected.get(key, 0))
         assert tuples(stored.read()) == sorted(expected.items())
         assert len({Path(name).parent for name in stored.read().inputFiles()}) <= 3
@@ -117,7 +121,7 @@ class TestDatabase:
     def upsert(self, spark, database, *rows):
         changes = table(spark, "id string, note string", *({"id": key, "note": note} for key, note in rows))
         upsert_database_table(changes, database, self.DEFINITION, batch_size=2)
-        return tuples(read_database_table(spark, database, "notes"))
+        return tuples(read_database_table(spark, database, "notes", "id"))
 
     def test_a_rerun_updates_and_never_duplicates(self, spark, database):
         self.upsert(spark, database, ("a", "1"), ("A", "\U0001f4d8" * 2), ("b", "x "))
@@ -128,4 +132,4 @@ class TestDatabase:
         self.upsert(spark, database, ("a", "1"))
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             self.upsert(spark, database, ("a", "2"), ("a", "3"))
-        assert tuples(read_database_table(spark, database, "notes")) == [("a", "1")]
+        assert tuples(read_database_table(spark, database, "notes", "id")) == [("a", "1")]

@@ -67,7 +67,9 @@ def test_a_resumed_stream_neither_loses_nor_doubles_rows(run_with_a_stop, odd_di
 
 
 def test_resumed_ingest_keeps_whole_transcripts_and_each_reject_once(spark, run_with_a_stop, odd_dir, tmp_path):
-    assert_matches_sql(run_with_a_stop(streams.stream_transcript_ingest, "portal_responses"), "stream_transcript_ingest", odd_dir)
+    assert_matches_sql(
+        run_with_a_stop(streams.stream_transcript_ingest, "portal_responses"), "stream_transcript_ingest", odd_dir
+    )
     failures = duck(odd_dir).sql(sql_for("classify_payloads")).filter("NOT accepted").order("response_id")
     assert tuples(portal.rejects_table(spark, str(tmp_path)).read()) == failures.fetchall()
     assert portal.transcripts_table(spark, str(tmp_path)).read().where("size(courses) <> record_count").isEmpty()
@@ -84,9 +86,13 @@ def test_resumed_upload_scoring_equals_one_batch(spark, run_with_a_stop, odd_dir
     monkeypatch.setattr(streams, "train_advising_model", lambda *_: saved_model)
     resumed = tuples(run_with_a_stop(streams.stream_upload_scoring, "portal_responses"))
     at_once = deliver(table_path(odd_dir, "portal_responses"), tmp_path / "whole", 1)
-    assert portal.score_uploads(spark, at_once, saved_model, table_path(odd_dir, "rubrics"), f"{tmp_path}/b") == {"batches": 1}
+    assert portal.score_uploads(
+        spark, at_once, saved_model, table_path(odd_dir, "rubrics"), f"{tmp_path}/b"
+    ) == {"batches": 1}
     assert resumed == tuples(portal.upload_scores_table(spark, f"{tmp_path}/b").read())
-    assert {row[0]: row[1] for row in resumed} == {number: bool(records) for number, records in uploads(odd_dir).items()}
+    assert {row[0]: row[1] for row in resumed} == {
+        number: bool(records) for number, records in uploads(odd_dir).items()
+    }
     refused = [row[:1] for row in resumed if row[1:] == (False, None, None, None)]
     assert tuples(portal.rejects_table(spark, str(tmp_path)).read(), "response_id") == refused
 
@@ -119,8 +125,12 @@ def test_an_unreadable_mark_counts_as_zero_rather_than_missing(spark, small_dir,
         records = [{**marks, "course": {"code": code}} for code in ("CS1104", "CS1204", "AI2108", "IS1216", "IT1112")]
         return {"response_id": number, "body": json.dumps(records)}
 
-    save(table(spark, schemas.RESPONSE, upload(1, "withheld"), upload(2, 0), upload(3, None)), tmp_path / "in/0.parquet")
-    portal.score_uploads(spark, Arrivals(f"{tmp_path}/in"), saved_model, table_path(small_dir, "rubrics"), str(tmp_path))
+    save(
+        table(spark, schemas.RESPONSE, upload(1, "withheld"), upload(2, 0), upload(3, None)), tmp_path / "in/0.parquet"
+    )
+    portal.score_uploads(
+        spark, Arrivals(f"{tmp_path}/in"), saved_model, table_path(small_dir, "rubrics"), str(tmp_path)
+    )
     unreadable, zero, missing = (row[1:] for row in tuples(portal.upload_scores_table(spark, str(tmp_path)).read()))
     assert unreadable == zero != missing
 

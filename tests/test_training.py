@@ -46,7 +46,9 @@ def test_tiny_and_absent_classes_still_get_probabilities(spark, odd_dir, tmp_pat
 
 
 def test_shuffled_labels_cannot_be_learned(spark, data_dir, tmp_path):
-    sheets = read_table(spark, data_dir, "grade_sheets").withColumn("program", F.pmod(F.hash("id"), F.lit(4)).cast("string"))
+    sheets = read_table(spark, data_dir, "grade_sheets").withColumn(
+        "program", F.pmod(F.hash("id"), F.lit(4)).cast("string")
+    )
     training.split_table(spark, [save(sheets, tmp_path / "sheets.parquet")], f"{tmp_path}/splits")
     training.train_model(spark, f"{tmp_path}/splits", f"{tmp_path}/model", {"trees": 40})
     model, dataset = ProgramModel.load(spark, f"{tmp_path}/model"), Dataset.load(spark, f"{tmp_path}/splits")
@@ -71,15 +73,21 @@ def test_selection_prefers_marks_to_registration_flags(spark, data_dir):
 
 
 def test_held_out_marks_do_not_affect_the_selection(spark, small_dir, tmp_path):
-    report = training.select_features(spark, ["absent.csv", table_path(small_dir, "grade_sheets")], f"{tmp_path}/a", trees=20)
+    report = training.select_features(
+        spark, ["absent.csv", table_path(small_dir, "grade_sheets")], f"{tmp_path}/a", trees=20
+    )
     dataset = Dataset.load(spark, f"{tmp_path}/a/splits")
     assert report["labelled_rows"] == dataset.rows.count() == 100 - report["unlabelled_rows"]
     assert report["features_selected"] == len(dataset.names) == len(dataset.rows.first()["features"])
 
     held_out = F.col("id").isin([row["id"] for row in dataset.part("validation", "test").collect()])
     sheets = read_table(spark, small_dir, "grade_sheets")
-    changed = {name: F.when(held_out, "99").otherwise(sheets[name]) for name in sheets.columns if name.endswith("_result")}
-    training.select_features(spark, [save(sheets.withColumns(changed), tmp_path / "b.parquet")], f"{tmp_path}/b", trees=20)
+    changed = {
+        name: F.when(held_out, "99").otherwise(sheets[name]) for name in sheets.columns if name.endswith("_result")
+    }
+    training.select_features(
+        spark, [save(sheets.withColumns(changed), tmp_path / "b.parquet")], f"{tmp_path}/b", trees=20
+    )
     assert_same_rows(*(tuples(read_parquet(spark, f"{tmp_path}/{run}/selection")) for run in "ab"))
 
 
@@ -97,7 +105,9 @@ def test_draws_are_distinct_repeatable_grid_points():
     grid = GRIDS[RANDOM_FOREST]
     drawn = draw_settings(RANDOM_FOREST, grid, 200)
     assert len(set(drawn)) == 200 and drawn == draw_settings(RANDOM_FOREST, grid, 200)
-    assert {name: {getattr(point, name) for point in drawn} for name in grid} == {name: set(grid[name]) for name in grid}
+    assert {
+        name: {getattr(point, name) for point in drawn} for name in grid
+    } == {name: set(grid[name]) for name in grid}
 
 
 def test_the_search_marks_each_familys_best_draw(spark, data_dir):
@@ -126,7 +136,9 @@ def test_test_rows_influence_no_choice_and_metadata_is_saved(spark, small_dir, t
     dataset = Dataset.load(spark, f"{tmp_path}/a")
     garbled = F.when(F.col("split") == "test", F.reverse("features")).otherwise(F.col("features"))
     Dataset(dataset.rows.withColumn("features", garbled), dataset.features, dataset.sizes).save(f"{tmp_path}/b")
-    first, second = (training.train_best_model(spark, f"{tmp_path}/{run}", f"{tmp_path}/{run}2", SMALL_GRIDS) for run in "ab")
+    first, second = (
+        training.train_best_model(spark, f"{tmp_path}/{run}", f"{tmp_path}/{run}2", SMALL_GRIDS) for run in "ab"
+    )
 
     assert versions.read_document(spark, f"{tmp_path}/a2/metadata") == first
     assert {line["class_name"] for line in first["test_report"]} >= {"macro avg", "Computer Science"}

@@ -20,16 +20,65 @@ SHEET_COLUMNS = (
 SCHEMAS = {**TABLES, "grade_sheets": "id bigint, " + ", ".join(f"{name} string" for name in SHEET_COLUMNS)}
 
 DEPARTMENTS = ("AI", "CS", "DS", "IS", "IT")
-CODES = ("CS1", "CS1", "cs1", " CS1", "MA_2", "HU3", "hu4", "STR5", "X", "", " ", 'A"I,`6.', "É7", "\U0001f4d8", "Ａ")
-GRADES = ("A+", "B", "P", "F", "b+", " A ", "", "nan", "~")
+CODES = (
+    "CS1",
+    "CS1",
+    "cs1",
+    " CS1",
+    "MA_2",
+    "HU3",
+    "hu4",
+    "STR5",
+    "X",
+    "",
+    " ",
+    'A"I,`6.',
+    "É7",
+    "\U0001f4d8",
+    "\uff21",
+)
+GRADES = ("A+", "B", "P", "F", "b+", " A\xa0", "", "nan", "~")
 LEVELS = ("First Level", " second level\t", "First  Level", "Third Level", "")
-TYPES = ("General", "SPECIALIZATION MANDATORY ", "")
-TEXTS = ("plain", " padded　", "", 'a "quote", a \\ and\na break', "cr\r\nlf\r", "مقرر \U0001f4d8", "#")
-NAMES = (*(name.title() for name in PROGRAMS), "computer  science", "\tCOMPUTER SCIENCE ", "General", " ", "")
+TYPES = ("General", "SPECIALIZATION MANDATORY\u2003", "")
+TEXTS = ("plain", " padded\u3000", "", 'a "quote", a \\ and\na break', "cr\r\nlf\r", "مقرر \U0001f4d8", "#")
+NAMES = (*(name.title() for name in PROGRAMS), "computer  science", "\tCOMPUTER\xa0SCIENCE ", "General", " ", "")
 LABELS = (*NAMES, "cs", " AI", "It\n", "Decision Track", "Operations Research & Decision Support", "MI")
-CELLS = ("3", "2.50", "27", ".5", "4.", " 1e1 ", "-2", "+0.25", "27,5", "1e999", "Infinity", "1d", "٣", "NA", " NA", "")
+CELLS = (
+    "3",
+    "2.50",
+    "27",
+    ".5",
+    "4.",
+    " 1e1\xa0",
+    "-2",
+    "+0.25",
+    "27,5",
+    "1e999",
+    "Infinity",
+    "1d",
+    "\u0663",
+    "NA",
+    " NA",
+    "",
+)
 BAD_BODIES = ("", " ", "[]", "null", "7", '"text"', "{}", "[1] junk", "[{}],[{}]", "[{", "<html>" + "\U0001f4d8" * 1200)
-NUMBERS = (4, 3.7, -3.7, 1.0, 1e3, "3.7", " 12 ", "1,204", "NaN", True, {"amount": 3}, [], 2**31 - 1, 2**31, "99999999999")
+NUMBERS = (
+    4,
+    3.7,
+    -3.7,
+    1.0,
+    1e3,
+    "3.7",
+    " 12 ",
+    "1,204",
+    "NaN",
+    True,
+    {"amount": 3},
+    [],
+    2**31 - 1,
+    2**31,
+    "99999999999",
+)
 
 
 def write(spark: SparkSession, folder: Path, tables: dict[str, list[dict]]) -> str:
@@ -53,7 +102,10 @@ class OddRows:
             "transcripts": [self._transcript(number) for number in range(60)],
             "grade_sheets": [self._sheet(number) for number in range(80)],
             "course_catalog": [self._catalog_course(code) for code in sorted({*CODES, "IT9"} - {"X"})],
-            "rubrics": [self._rubric("v1", 3), self._rubric("v2", 20), self._rubric("v10", 8), self._rubric("v0", 0)],
+            "rubrics": [
+                *(self._rubric(version, count) for version, count in (("v0", 0), ("v1", 3), ("v2", 20), ("v10", 8))),
+                self._rubric("v11", 2) | {"departments": []},
+            ],
             "questionnaire_answers": self._with_copies(self._answers()),
             "declarations": [self._declaration(student) for student in range(5, 75)],
             "model_registry": [self._model(name, count) for name, count in (("a", 25), ("b", 0), ("z", 4))],
@@ -106,11 +158,26 @@ class OddRows:
 
     def _registration(self, number: int) -> dict:
         student = self._random.choice([0, self._random.randrange(40), self._random.randrange(40)])
-        return {"registration_id": number - 50, "student_id": student, "recorded_at": self._time(), **_lower(self._record())}
+        return {
+            "registration_id": number - 50,
+            "student_id": student,
+            "recorded_at": self._time(),
+            **_lower(self._record()),
+        }
 
     def _response(self, number: int) -> dict:
-        misfits = ({}, {}, {}, {"result": "withheld"}, {"course": "none"}, {"student": []}, {"GRADE": "A", "points": {}})
-        records = self._some(lambda: self._record() | self._random.choice(misfits), 6) + self._random.choice([[], [], [5]])
+        misfits = (
+            {},
+            {},
+            {},
+            {"result": "withheld"},
+            {"course": "none"},
+            {"student": []},
+            {"GRADE": "A", "points": {}},
+        )
+        records = self._some(
+            lambda: self._record() | self._random.choice(misfits), 6
+        ) + self._random.choice([[], [], [5]])
         student = self._record()["student"]
         shapes = (
             *[records] * 4,
@@ -149,16 +216,23 @@ class OddRows:
 
     def _rubric(self, version: str, count: int) -> dict:
         def score() -> dict:
-            return {"department": self._any(*DEPARTMENTS, "MI"), "points": self._any(0.0, 0.1, 0.2, 0.3, 3.0, 15.0, -1.0)}
+            return {
+                "department": self._any(*DEPARTMENTS, "MI"),
+                "points": self._any(0.0, 0.1, 0.2, 0.3, 3.0, 15.0, -1.0),
+            }
 
         def question(name: str | None) -> dict:
-            answers = [{"id": answer, "scores": self._maybe(self._some(score, 7))} for answer in ("a", "b", "a", None, "c")]
+            answers = [
+                {"id": answer, "scores": self._maybe(self._some(score, 7))} for answer in ("a", "b", "a", None, "c")
+            ]
             return {"id": name, "answers": [None, *answers]}
 
         questions = [question(f"Q{number}") for number in range(1, count + 1)]
         extras = [None, question(None), question("Q1")] if count else []
         unanswerable = [{"id": "Q30", "answers": None}] if version == "v10" else []
-        names = self._some(lambda: {"code": self._any("DS", "is", "IT"), "name": self._any("decision track", "General")}, 8)
+        names = self._some(
+            lambda: {"code": self._any("DS", "is", "IT"), "name": self._any("decision track", "General")}, 8
+        )
         return {
             "rubric_version": version,
             "departments": [None, *self._random.sample(DEPARTMENTS, 4), "CS"],
@@ -171,10 +245,12 @@ class OddRows:
         for _ in range(170):
             sitting = {
                 "student_id": self._random.randrange(60),
-                "rubric_version": self._random.choice(["v1", "v1", "v2", "v2", "v2", "v10", "v0", "draft"]),
+                "rubric_version": self._random.choice(["v1", "v1", "v2", "v2", "v2", "v10", "v11", "v0", "draft"]),
                 "wave": self._random.choice([1, 1, 1, 2, 2, 3]),
             }
-            given = [(f"Q{number}", self._random.choice("abc")) for number in range(1, self._random.choice([3, 21, 21, 21]))]
+            given = [
+                (f"Q{number}", self._random.choice("abc")) for number in range(1, self._random.choice([3, 21, 21, 21]))
+            ]
             given += [(self._random.choice(["Q1", "Q2", "q1", "Q30"]), self._any("a", "b", "c", " a", "x"))]
             events += [{**sitting, "question_id": q, "answer_id": a, "answered_at": self._time()} for q, a in given]
         return [{"event_id": number, **event} for number, event in enumerate(self._random.sample(events, len(events)))]
@@ -199,7 +275,12 @@ class OddRows:
     def _scores(self) -> list[dict]:
         probabilities = (0.0, 0.1, 0.2, 0.3, 0.3, 0.7, 1.0)
         return [
-            {"student_id": student, "model_name": model, "label": label, "probability": self._random.choice(probabilities)}
+            {
+                "student_id": student,
+                "model_name": model,
+                "label": label,
+                "probability": self._random.choice(probabilities),
+            }
             for student in range(70)
             for model in ("a", "b", "unregistered")
             for label in self._random.sample(LABELS, self._random.randint(0, 7))
@@ -207,7 +288,9 @@ class OddRows:
 
     def _feed_entry(self, number: int) -> dict:
         def result() -> dict:
-            texts = {key: self._any(*TEXTS, 12, 1.5, ["x"], "\U0001f4d8" * 2100) for key in ("title", "url", "description")}
+            texts = {
+                key: self._any(*TEXTS, 12, 1.5, ["x"], "\U0001f4d8" * 2100) for key in ("title", "url", "description")
+            }
             numbers = {key: self._any(*NUMBERS) for key in ("rating", "reviews", "price", "score")}
             name = self._any("a", "A", " a", "b", 7, "7", 7.5, "", "\U0001f4d8" * 501, *(f"n{i}" for i in range(20)))
             return {"id": name, "source": self._any("one", "two", ""), **texts, **numbers}
@@ -222,8 +305,19 @@ class OddRows:
         }
 
     def _listing(self, name: str) -> dict:
-        required = {"id": name, "course_code": self._random.choice(CODES), "course_name": "", "source": "one", "title": "t"}
-        return {**required, "score": self._any(1.0, 4.0), "reviews": self._any(5), "last_updated": self._any(self._time())}
+        required = {
+            "id": name,
+            "course_code": self._random.choice(CODES),
+            "course_name": "",
+            "source": "one",
+            "title": "t",
+        }
+        return {
+            **required,
+            "score": self._any(1.0, 4.0),
+            "reviews": self._any(5),
+            "last_updated": self._any(self._time()),
+        }
 
 
 def _lower(value):
