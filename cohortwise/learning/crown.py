@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.learning.training_set import feature_array
+from cohortwise.learning.training_set import feature_array, packed_features
 from cohortwise.learning.trees import Trees
 
 
@@ -59,9 +59,11 @@ def route(rows: DataFrame, crown: Crown, needs: Callable[[int, pa.RecordBatch],
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         top = Crown.from_bytes(shared.value)
         for batch in batches:
-            for tree, leaves in enumerate(top.trees.leaves(np.arange(len(top.members)), feature_array(batch))):
+            values = feature_array(batch)
+            packed = batch.drop_columns("features").append_column("features", packed_features(values))
+            for tree, leaves in enumerate(top.trees.leaves(np.arange(len(top.members)), values)):
                 shard = top.shard[leaves]
                 sent = (shard >= 0) & (needs(tree, batch) if needs else True)
-                yield batch.append_column("shard", pa.array(shard, pa.int32())).filter(sent)
+                yield packed.append_column("shard", pa.array(shard, pa.int32())).filter(sent)
 
-    return rows.mapInArrow(copy, rows.withColumn("shard", F.lit(0)).schema)
+    return rows.mapInArrow(copy, rows.drop("features").withColumns({"features": F.lit(b""), "shard": F.lit(0)}).schema)

@@ -20,7 +20,8 @@ from cohortwise.learning.voting import Ballot, votes_schema
 from cohortwise.session import materialize
 from cohortwise.sources import files
 
-MAX_BROADCAST_BYTES = 2**27
+# Enough for four fold forests of 400 full trees of depth 12, however many rows they were fitted on.
+MAX_BROADCAST_BYTES = 2**28
 
 
 @dataclass(frozen=True)

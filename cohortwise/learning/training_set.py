@@ -66,10 +66,18 @@ def label_index(classes: Sequence[str]) -> Column:
 
 
 def feature_array(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The ``features`` of an Arrow batch as a matrix."""
+    """The ``features`` of an Arrow batch as a matrix, whether they are lists or ``packed_features``."""
     column = batch["features"]
     column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return column.flatten().to_numpy().reshape(len(batch), -1)
+    if pa.types.is_list(column.type):
+        return column.flatten().to_numpy().reshape(len(batch), -1)
+    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.float32).reshape(len(batch), -1)
+
+
+def packed_features(values: np.ndarray) -> pa.Array:
+    """Each row of a feature matrix as one binary value, which Spark shuffles far faster than a list."""
+    rows = pa.Array.from_buffers(pa.binary(values[0].nbytes), len(values), [None, pa.py_buffer(values)])
+    return rows.cast(pa.binary())
 
 
 def training_arrays(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:

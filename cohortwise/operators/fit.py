@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortwise.domain import MODERATE_FIT, STRONG_FIT
 from cohortwise.functions.columns import named, once, or_zero
 from cohortwise.functions.statistics import ranked_entries
-from cohortwise.operators.questionnaire import SITTING
+from cohortwise.operators.questionnaire import SITTING, department_totals
 from cohortwise.operators.ranking import quantile_of_counts, with_running_total
 
 TIERS = ("strong", "moderate", "lower")
@@ -23,11 +23,6 @@ def tier(total: Column) -> Column:
     return F.when(total >= STRONG_FIT, TIERS[0]).when(total >= MODERATE_FIT, TIERS[1]).otherwise(TIERS[2])
 
 
-def department_totals(scored: DataFrame, *columns: str | Column) -> DataFrame:
-    """One row per sitting and ``department`` with its ``total``, next to the given columns."""
-    return scored.select(*columns, F.explode_outer("totals").alias("department", "total")).dropna(subset="department")
-
-
 def total_counts(totals: DataFrame, groups: Sequence[str]) -> DataFrame:
     """Per group and distinct ``total``: its ``count``, the ``running`` count up to it and the ``group_total``.
 

@@ -101,10 +101,17 @@ def item_scores(scored: DataFrame) -> DataFrame:
     )
 
 
+def department_totals(scored: DataFrame, *columns: str | Column) -> DataFrame:
+    """One row per sitting and ``department`` with its ``total``, next to the given columns."""
+    # A plain explode would make Catalyst score every sitting twice, the first time to test for emptiness.
+    return scored.select(*columns, F.explode_outer("totals").alias("department", "total")).dropna(subset="department")
+
+
 def department_scores(scored: DataFrame, *columns: str) -> DataFrame:
     """One row per sitting and ``department``, with its ``total``, its ``share`` and the sitting's ``columns``."""
-    rows = scored.select(*SITTING, *columns, "shares", F.explode("totals").alias("department", "total"))
-    return rows.select(*SITTING, "department", "total", F.col("shares")[F.col("department")].alias("share"), *columns)
+    share = F.col("shares")[F.col("department")]
+    rows = department_totals(scored, *SITTING, *columns, "shares")
+    return rows.select(*SITTING, "department", "total", share.alias("share"), *columns)
 
 
 def rescore(sittings: DataFrame, key: ScoringKey) -> DataFrame:

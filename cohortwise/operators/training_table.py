@@ -64,14 +64,18 @@ def unpivot(table: DataFrame) -> DataFrame:
     plain, column_of = by_position(table)
     marks = [f"array({', '.join(column_of[f'{code}_{mark}'] for code in codes)}) AS {mark.lower()}" for mark in MARKS]
     students = plain.selectExpr(*(f"{column_of[name]} AS {name}" for name in ("id", *STUDENT_COLUMNS)), *marks)
-
-    def course(code: Column, index: Column) -> Column:
-        cells = {mark: F.get(mark, index).cast("string" if mark == "grade" else "double") for mark in MARK_COLUMNS}
-        return F.struct((index + 1).alias("code_position"), code.alias("code"), *named(cells))
-
-    marked = F.filter(F.transform(constant(codes, "array<string>"), course), is_marked)
+    has_marks = F.greatest(*(F.array_max(mark).isNotNull() for mark in MARK_COLUMNS))
+    # Position 0 has no code and no marks. It is kept only for a student who would have no row otherwise.
+    positions = F.posexplode(constant([None, *codes], "array<string>")).alias("code_position", "code")
+    cells = {
+        mark: F.get(mark, F.col("code_position") - 1).cast("string" if mark == "grade" else "double")
+        for mark in MARK_COLUMNS
+    }
     return (
-        students.withColumn("course", F.explode_outer(marked))
-        .select("id", "course.*", *STUDENT_COLUMNS, F.lit(len(table.columns)).alias("width"))
-        .fillna({"code_position": 0})
+        students.withColumn("has_marks", has_marks)
+        .select("*", positions)
+        .withColumns(cells)
+        .where(is_marked(F.struct(*MARK_COLUMNS)) | (F.col("code").isNull() & ~F.col("has_marks")))
+        .select("id", "code_position", "code", *MARK_COLUMNS, *STUDENT_COLUMNS)
+        .withColumn("width", F.lit(len(table.columns)))
     )

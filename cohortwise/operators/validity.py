@@ -14,8 +14,8 @@ from cohortwise.domain import STRONG_FIT, TARGETS
 from cohortwise.functions.columns import constant, is_true, once
 from cohortwise.functions.statistics import DECIMALS, pearson, reaches, top_entry
 from cohortwise.operators import reliability
-from cohortwise.operators.fit import department_totals, total_counts
-from cohortwise.operators.questionnaire import SITTING, keep_latest
+from cohortwise.operators.fit import total_counts
+from cohortwise.operators.questionnaire import SITTING, department_totals, keep_latest
 from cohortwise.operators.rubric import ScoringKey
 
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -47,22 +47,18 @@ def read_sheet(spark: SparkSession, candidates: str | Sequence[str], *, spread:
     padding is all that tells two of them apart.
     """
     path = versions.resolve(spark, *([candidates] if isinstance(candidates, str) else candidates))
-    sheet = spark.read.parquet(path) if records.is_parquet(spark, path) else _read_csv(spark, path)
+    sheet = spark.read.parquet(path) if records.is_parquet(spark, path) else _read_csv(spark, path, _text_type)
     stripped = [name.strip(WHITE_SPACE) for name in sheet.columns]
     uses = Counter(stripped)
-    header = [bare if uses[bare] == 1 else name for bare, name in zip(stripped, sheet.columns)]
-    if "id" not in header:
+    sheet = sheet.toDF(*(bare if uses[bare] == 1 else name for bare, name in zip(stripped, sheet.columns)))
+    if "id" not in sheet.columns:
         raise ValueError(f"The table at {path} has no id column.")
-    sheet = _cast(sheet, header, {"id": "bigint"})
     return records.spread_small_input(sheet, path) if spread else sheet
 
 
 def read_typed_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean CSV table under its exact header, whose names tell which columns are numbers."""
-    sheet = _read_csv(spark, versions.resolve(spark, path))
-    suffixes = tuple(f"_{mark}" for mark in NUMERIC_MARKS)
-    numeric = [name for name in sheet.columns if name.lower().endswith(suffixes) or name in ("gpa", "min_gpa")]
-    return _cast(sheet, sheet.columns, {"id": "bigint", **dict.fromkeys(numeric, "double")})
+    return _read_csv(spark, versions.resolve(spark, path), _mark_type)
 
 
 def by_position(sheet: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -74,20 +70,20 @@ def by_position(sheet: DataFrame) -> tuple[DataFrame, dict[str, str]]:
     return sheet.toDF(*plain), dict(zip(sheet.columns, plain))
 
 
-def _cast(sheet: DataFrame, header: Sequence[str], types: dict[str, str]) -> DataFrame:
-    plain, _ = by_position(sheet)
-    cells = [
-        f"try_cast({column} AS {types[name]})" if name in types else column
-        for name, column in zip(header, plain.columns)
-    ]
-    return plain.selectExpr(*cells).toDF(*header)
+def _text_type(name: str) -> str:
+    return "bigint" if name.strip(WHITE_SPACE) == "id" else "string"
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
+def _mark_type(name: str) -> str:
+    return "double" if name.rpartition("_")[2].lower() in (*NUMERIC_MARKS, "gpa") else _text_type(name)
+
+
+def _read_csv(spark: SparkSession, path: str, type_of: Callable[[str], str]) -> DataFrame:
     names = records.data_files(spark, path)
     options = {**_DIALECT, "multiLine": True, "nullValue": _NO_TEXT}
-    header = spark.read.options(**options).csv(names[0]).first() if names else None
-    if header is None:
+    first_line = spark.read.options(**options).csv(names[0]).first() if names else None
+    if first_line is None:
         raise ValueError(f"The table at {path} has no header.")
-    schema = ", ".join(f"c{position} string" for position in range(len(header)))
-    return spark.read.options(**options).csv(path, schema, header=True).toDF(*(name or "" for name in header))
+    header = [name or "" for name in first_line]
+    schema = ", ".join(f"c{position} {type_of(name)}" for position, name in enumerate(header))
+    return spark.read.options(**options).csv(path, schema, header=True).toDF(*header)

@@ -16,7 +16,7 @@ from cohortwise.sources.keyed_table import KeyedTable
 
 Batch = tuple[str, int]
 
-_REPLAY_FILE_BYTES = 2**26
+_PARTITION_BYTES = 2**26
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -87,11 +87,11 @@ def store_revisions(table: KeyedTable) -> Callable[[DataFrame, Batch], None]:
 def replay(spark: SparkSession, table: str, folder: str, batches: int = 3) -> Arrivals:
     """Backfill: let a stored Parquet table arrive in several batches.
 
-    A table with enough files is streamed in place. Otherwise its rows are dealt into files in ``folder``.
+    A table with enough files is streamed in place. Otherwise it is copied to smaller files in ``folder``.
     """
-    cores, count = spark.sparkContext.defaultParallelism, len(records.data_files(spark, table))
-    partitions = max(cores, math.ceil(files.size(spark, table) / _REPLAY_FILE_BYTES))
-    if count >= batches:
-        return Arrivals(table, count // batches, partitions=partitions)
-    spark.read.parquet(table).repartition(batches * partitions).write.parquet(folder)
-    return Arrivals(folder, partitions, partitions=partitions)
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(files.size(spark, table) / _PARTITION_BYTES))
+    if len(records.data_files(spark, table)) < batches:
+        rows = spark.read.parquet(table)
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / partitions)).parquet(folder)
+        table = folder
+    return Arrivals(table, math.ceil(len(records.data_files(spark, table)) / batches), partitions=partitions)
