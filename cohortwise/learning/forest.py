@@ -103,7 +103,9 @@ class Forest:
             return final
         shared = self._spark.sparkContext.broadcast(crown.to_bytes())
         routed = route(rows, crown)
-        copies = materialize(routed.groupBy("shard").agg(F.ceil(F.count("*") / self.summary.task_rows).alias("copies")))
+        demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / self.summary.task_rows).alias("copies"))
+        # One row per shard is less than the crown, which is broadcast too.
+        copies = F.broadcast(materialize(demand))
         salted = routed.join(copies, "shard").withColumn("salt", F.pmod(F.xxhash64("_row"), "copies"))
         branches = self._branches(wave).drop("gains").join(copies, "shard")
         branches = branches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")

@@ -9,10 +9,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+from numpy.typing import ArrayLike
 
 from cohortwise.learning.settings import ForestSettings
 from cohortwise.learning.trees import Trees
@@ -67,8 +70,6 @@ class Splitter:
         self.drawn = settings.features_per_node(width)
         self.cuts = BINS if settings.bagged else 1
         self.split_layout = np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "f8", (classes,))])
-        shuffled = np.argsort(_mix(np.arange(_FEATURE_ORDERS * width) + settings.seed).reshape(-1, width))
-        self._feature_cycles = np.concatenate([shuffled, shuffled[:, : self.drawn]], axis=1).astype(np.uint16)
 
     def block(self, ids: np.ndarray, labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Block:
         """Bin the rows that a task received."""
@@ -106,7 +107,7 @@ class Splitter:
     def features(self, nodes: np.ndarray) -> np.ndarray:
         """Each node's candidate features: a random stretch of a random ordering of all features."""
         order, start = np.divmod(_mix(nodes["seed"]) % np.uint64(_FEATURE_ORDERS * self.width), np.uint64(self.width))
-        return np.lib.stride_tricks.sliding_window_view(self._feature_cycles, self.drawn, axis=1)[order, start]
+        return self._stretches[order, start]
 
     def samples(
         self, block: Block, top: Trees, first_tree: int, nodes: np.ndarray, leaves: np.ndarray
@@ -226,7 +227,13 @@ class Splitter:
             splits[bundle.places] = self.choose(own, features[bundle.places], counts, thresholds)
         return splits
 
-    def _tree_seeds(self, trees) -> np.ndarray:
+    @cached_property
+    def _stretches(self) -> np.ndarray:
+        keys = _mix(np.arange(_FEATURE_ORDERS * self.width, dtype=np.uint64) + _mix([self.settings.seed]))
+        orders = np.argsort(keys.reshape(-1, self.width)).astype(np.uint16)
+        return sliding_window_view(np.hstack([orders, orders[:, : self.drawn]]), self.drawn, axis=1)
+
+    def _tree_seeds(self, trees: ArrayLike) -> np.ndarray:
         return _mix(_mix([self.settings.seed]) + np.asarray(trees, np.uint64))
 
 
@@ -272,7 +279,7 @@ def _purity(mass: np.ndarray) -> np.ndarray:
     return np.einsum("ik...,ik...->i...", mass, mass) / np.maximum(mass.sum(axis=1), 1e-30)
 
 
-def _mix(numbers) -> np.ndarray:
+def _mix(numbers: ArrayLike) -> np.ndarray:
     """The SplitMix64 hash (Steele et al., 2014)."""
     state = np.asarray(numbers).astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):

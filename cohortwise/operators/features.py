@@ -162,6 +162,18 @@ def drift(training: DataFrame, scoring: DataFrame, names: Sequence[str]) -> Data
     return sides[0].join(sides[1], "feature", "left").withColumn("shift", shift)
 
 
+def rule_gap(scoring: DataFrame, training: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per feature, for how many students two sets of vectors differ, and by how much on average."""
+    gaps = F.zip_with("features", "other", lambda one, other: one - other)
+    paired = scoring.join(training.select("student_id", F.col("features").alias("other")), "student_id")
+    counts = (
+        paired.select(F.posexplode_outer(gaps).alias("index", "gap"))
+        .groupBy("index")
+        .agg(F.count("*").alias("students"), F.count_if(F.col("gap") != 0).alias("affected"), F.avg("gap").alias("gap"))
+    )
+    return counts.select(_name_at(names), "students", "affected", F.col("gap").alias("mean_gap"))
+
+
 def balance_classes(sheet: DataFrame) -> DataFrame:
     """Per label, its index, its size, the weight that balances it, and the fold count that all sizes allow."""
     classes = sheet.groupBy(label_of(F.col("program")).alias("program")).agg(F.count("*").alias("students"))

@@ -11,12 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.domain import STRONG_FIT, TARGETS
-from cohortwise.functions.columns import constant, is_true, once
+from cohortwise.functions.columns import constant, is_true, once, or_zero
 from cohortwise.functions.statistics import DECIMALS, pearson, reaches, top_entry
 from cohortwise.operators import reliability
 from cohortwise.operators.fit import total_counts
 from cohortwise.operators.questionnaire import SITTING, department_totals, keep_latest
 from cohortwise.operators.rubric import ScoringKey
+from cohortwise.session import small_table
 
 
 def agreement(latest: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -68,6 +69,46 @@ def item_satisfaction(latest: DataFrame, declarations: DataFrame) -> DataFrame:
     )
 
 
+def answer_distribution(latest: DataFrame, declarations: DataFrame, key: ScoringKey) -> DataFrame:
+    """For every listed answer, how often it is chosen, and how often its choosers declare what it favours.
+
+    An answer favours the departments that it gives its highest positive points.
+    """
+    listed = [
+        {
+            "rubric_version": version,
+            "question_id": question,
+            "answer_id": answer,
+            "favours": [code for code, own in zip(key.departments[version], points) if own == max(points) > 0],
+        }
+        for version, questions in key.points.items()
+        for question, answers in questions.items()
+        for answer, points in answers.items()
+    ]
+    schema = "rubric_version string, question_id string, answer_id string, favours array<string>"
+    option, count = ["rubric_version", "question_id", "answer_id"], F.col("count")
+    choices = (
+        latest.join(declarations, "student_id", "left")
+        .select("rubric_version", "declared", F.inline(F.arrays_zip("question_ids", "given")).alias(*option[1:]))
+        .groupBy(*option, "declared")
+        .count()
+    )
+    declared = or_zero(F.sum(F.when(F.col("declared").isNotNull(), count)))
+    followed = or_zero(F.sum(F.when(F.array_contains("favours", F.col("declared")), count)))
+    share = F.try_divide("chosen", F.sum("chosen").over(Window.partitionBy("rubric_version", "question_id")))
+    return (
+        small_table(latest.sparkSession, listed, schema)
+        .join(choices, option, "left")
+        .groupBy(*option, F.array_join("favours", ",").alias("favoured"))
+        .agg(
+            or_zero(F.sum(count)).alias("chosen"),
+            declared.alias("declared"),
+            F.try_divide(followed, declared).alias("hit_rate"),
+        )
+        .withColumn("share", share)
+    )
+
+
 def annual_regret(declarations: DataFrame) -> DataFrame:
     """The regret rate per department and year of declaring, next to that of the year before."""
     answered, regrets = F.count("regret"), F.count_if("regret")

@@ -45,9 +45,9 @@ class Stages:
         log.info("Stage %s is %s.", name, "reused" if reused else "done")
         return output
 
-    def _state(self, path: str) -> list | None:
+    def _state(self, path: str) -> str | None:
         found = versions.find(self._spark, path)
-        return found and [found, files.size(self._spark, found), files.modified_at(self._spark, found)]
+        return found and files.fingerprint(self._spark, found)
 
 
 def reported(job: str, **facts: Any) -> Report:

@@ -47,6 +47,15 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.drift(features.feature_matrix(sheet), cohort, names)
 
 
+def scoring_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many students get a different feature value only because scoring and training treat blanks differently."""
+    sheet = features.MarkSheet.of(read_table(spark, data_dir, "grade_sheets"))
+    names, sources = zip(*sheet.features)
+    cohort = read_table(spark, data_dir, "registrations")
+    as_in_training = student_vectors(cohort, sources, training_gpa=features.gpa_median(sheet.rows))
+    return features.rule_gap(student_vectors(cohort, sources), as_in_training, names)
+
+
 def approx_course_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every course's approximate number of students and approximate quantiles of its results."""
     return registrations.sketch_courses(read_table(spark, data_dir, "registrations"))

@@ -67,6 +67,12 @@ def item_satisfaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return validity.item_satisfaction(warehouse.latest_sittings(), warehouse.declarations())
 
 
+def answer_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answers that nobody picks, that everybody picks, or whose points go to the wrong department."""
+    warehouse = Warehouse(spark, data_dir)
+    return validity.answer_distribution(warehouse.latest_sittings(), warehouse.declarations(), warehouse.key)
+
+
 def rescore_across_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose top department changes when their answers are scored under another version of the key."""
     warehouse = Warehouse(spark, data_dir)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 from collections.abc import Iterator
 from contextlib import closing
@@ -31,10 +32,14 @@ def size(spark: SparkSession, path: str) -> int:
     return system.getContentSummary(location).getLength()
 
 
-def modified_at(spark: SparkSession, path: str) -> int:
-    """When a file or folder last changed, in milliseconds since the epoch."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of all files at a path."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    listing, entries = system.listFiles(location, True), []
+    while listing.hasNext():
+        status = listing.next()
+        entries.append(f"{status.getPath()} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
 
 
 def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:

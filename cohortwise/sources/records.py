@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import reduce
 from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.sources import files, schemas, versions
 
-_SNIFFED_BYTES = 4096
-_LONGEST_CHECKED_LINE = 2**22
+_SNIFFED_BYTES = (2**12, 2**18, 2**24)
 _SMALL_INPUT_BYTES_PER_CORE = 2**23
 
 
@@ -72,7 +75,7 @@ def publish(
     """Write ``rows`` as the next version of ``path``, counting them on the way instead of in a second pass."""
     observation = Observation()
     aggregates = [total.alias(name) for name, total in {"rows": F.count("*"), **totals}.items()]
-    with versions.publishing(rows.sparkSession, path) as folder:
+    with versions.publishing(rows.sparkSession, path) as folder, _plain_parse_errors():
         write(rows.observe(observation, *aggregates).write, folder)
     return observation.get
 
@@ -96,6 +99,17 @@ def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
     return rows.repartition(cores) if files.size(spark, path) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
+@contextmanager
+def _plain_parse_errors() -> Iterator[None]:
+    """Name the broken input file in one line. Spark meets it only while writing, deep in a Java trace."""
+    try:
+        yield
+    except (Py4JJavaError, PySparkException) as error:
+        if broken := re.search(r"while reading file (\S+)\..*?MALFORMED_RECORD", str(error), re.DOTALL):
+            raise ValueError(f"{broken[1]} is invalid: it is not JSON of the expected shape.") from error
+        raise
+
+
 def _rename(rows: DataFrame, schema: str) -> DataFrame:
     """Spell all names, nested ones too, as ``schema`` does."""
     fields = StructType.fromDDL(schema).fields
@@ -124,9 +138,12 @@ def _is_part_file(path: str) -> bool:
 
 def _holds_array(spark: SparkSession, path: str, key: str) -> bool:
     """Tell one JSON array from JSON Lines, whose first line is a record with ``key``. Refuse the rest."""
-    if files.read_text(spark, path, _SNIFFED_BYTES).lstrip().startswith("["):
-        return True
-    first_line = files.read_text(spark, path, _LONGEST_CHECKED_LINE).lstrip().partition("\n")[0]
+    for limit in _SNIFFED_BYTES:
+        first_line, line_break, _ = files.read_text(spark, path, limit).lstrip().partition("\n")
+        if first_line.startswith("["):
+            return True
+        if line_break:
+            break
     try:
         record = json.loads(first_line)
     except ValueError:

@@ -99,6 +99,15 @@ def test_catalog_exports_read_json_and_report_their_counts(spark, stored, tmp_pa
     assert [(run["inserted"], run["unchanged"], run["unseen"]) for run in in_place] == [(3, 0, 1), (0, 3, 1)]
 
 
+@pytest.mark.parametrize("content", ['[{"code": "CS1"}, {"code": ', '{"code": "CS1"}\n{"code', '{"courses": []}'])
+def test_an_invalid_catalog_fails_clearly_and_publishes_nothing(spark, tmp_path, content):
+    (tmp_path / "courses.json").write_text(content)
+    with pytest.raises(ValueError, match="courses.json is invalid"):
+        catalog.simplify_catalog(spark, f"{tmp_path}/courses.json", f"{tmp_path}/out")
+    with pytest.raises(FileNotFoundError):
+        read_records(spark, f"{tmp_path}/out", schemas.COURSE_LIST)
+
+
 def test_preparation_resumes_and_notices_new_input(spark, stored, tmp_path, monkeypatch):
     def reused():
         return [stage["reused"] for stage in tables.prepare_training_table(spark, stored, f"{tmp_path}/run").values()]
