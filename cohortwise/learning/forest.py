@@ -17,7 +17,7 @@ from cohortwise.learning.settings import ForestSettings
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.learning.trees import Trees
 from cohortwise.learning.voting import Ballot, votes_schema
-from cohortwise.session import materialize
+from cohortwise.session import broadcast_if_small, materialize
 from cohortwise.sources import files
 
 # Enough for four fold forests of 400 full trees of depth 12, however many rows they were fitted on.
@@ -104,8 +104,7 @@ class Forest:
         shared = self._spark.sparkContext.broadcast(crown.to_bytes())
         routed = route(rows, crown)
         demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / self.summary.task_rows).alias("copies"))
-        # One row per shard is less than the crown, which is broadcast too.
-        copies = F.broadcast(materialize(demand))
+        copies = broadcast_if_small(demand)
         salted = routed.join(copies, "shard").withColumn("salt", F.pmod(F.xxhash64("_row"), "copies"))
         branches = self._branches(wave).drop("gains").join(copies, "shard")
         branches = branches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")

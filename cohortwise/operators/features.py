@@ -103,7 +103,7 @@ def filled_cells(sheet: DataFrame) -> DataFrame:
 
 def engineer(sheet: MarkSheet) -> DataFrame:
     """One row per student and course with its six features."""
-    courses = sheet.rows.select("id", F.posexplode("cells").alias("index", "cells"))
+    courses = sheet.rows.select("id", F.posexplode_outer("cells").alias("index", "cells")).dropna(subset="index")
     code = constant(list(sheet.codes), "array<string>")[F.col("index")]
     return courses.select("id", code.alias("code"), *named(course_features(F.col("cells"))))
 

@@ -12,6 +12,7 @@ from cohortwise.functions.columns import named, once, or_zero
 from cohortwise.functions.statistics import ranked_entries
 from cohortwise.operators.questionnaire import SITTING, department_totals
 from cohortwise.operators.ranking import quantile_of_counts, with_running_total
+from cohortwise.session import broadcast_if_small
 
 TIERS = ("strong", "moderate", "lower")
 
@@ -39,7 +40,7 @@ def tiers(scored: DataFrame) -> DataFrame:
     rank = F.size(F.filter(F.map_values("totals"), lambda other: other > total)) + 1
     ranked = department_totals(scored, *SITTING, "totals").select(*SITTING, "department", total, rank.alias("rank"))
     percentile = or_zero(F.try_divide(F.col("running") - F.col("count"), F.col("group_total") - 1))
-    percentiles = total_counts(ranked, peers).select(*peers, total, percentile.alias("percentile"))
+    percentiles = broadcast_if_small(total_counts(ranked, peers).select(*peers, total, percentile.alias("percentile")))
     return ranked.join(percentiles, [*peers, "total"]).select(*ranked.columns, tier(total).alias("tier"), "percentile")
 
 

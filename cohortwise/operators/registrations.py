@@ -47,16 +47,24 @@ def course_code() -> Column:
     return strip_field(F.col("course.code"))
 
 
+def own_attempt() -> list[Column]:
+    """The ``attempt_fields`` of a registration row."""
+    return named(attempt_fields(F.struct(*MARK_COLUMNS, "level", "term", "course")))
+
+
+def first_student() -> Column:
+    """Aggregate: the ``student`` of the first registration that has one."""
+    return F.min_by("student", F.when(F.col("student").isNotNull(), F.col("registration_id")))
+
+
 def flatten(registrations: DataFrame) -> DataFrame:
     """One flat row per registration. Copies count once, retakes all stay."""
-    record = F.struct(*MARK_COLUMNS, "level", "term", "course")
-    return registrations.select("registration_id", "student_id", *named(attempt_fields(record))).distinct()
+    return registrations.select("registration_id", "student_id", *own_attempt()).distinct()
 
 
 def student_profiles(registrations: DataFrame) -> DataFrame:
     """Each student's profile, wholly from their first registration that has one."""
-    first = F.min_by("student", F.when(F.col("student").isNotNull(), F.col("registration_id")))
-    students = registrations.groupBy("student_id").agg(first.alias("student"))
+    students = registrations.groupBy("student_id").agg(first_student().alias("student"))
     return students.select("student_id", *named(profile_fields(F.col("student"))))
 
 

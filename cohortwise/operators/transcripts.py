@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.domain import PROGRAMS
+from cohortwise.functions.columns import named
 from cohortwise.functions.text import canonical, fold, strip
 from cohortwise.operators.ranking import with_number_position
-from cohortwise.operators.registrations import flatten, student_profiles
+from cohortwise.operators.registrations import first_student, own_attempt, profile_fields
+from cohortwise.session import broadcast_if_small
 
 PROFILE_COLUMNS = ("program", "min_gpa", "gpa", "total", "max_total", "percentage")
 PAGE_SIZE = 2**16
@@ -74,18 +76,21 @@ def nest(registrations: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     A transcript is one row with ``page`` 0. Only an id with more than ``page_size`` registrations, such
     as a shared placeholder, is spread over several pages: ranges of that many ids, named by their first.
     """
-    oversized = registrations.groupBy("student_id").count().where(F.col("count") > page_size)
+    students = registrations.groupBy("student_id").agg(F.count("*").alias("rows"), first_student().alias("overall"))
+    oversized = broadcast_if_small(students.where(F.col("rows") > page_size))
     range_start = F.col("registration_id") - F.pmod("registration_id", F.lit(page_size))
-    page = F.when(F.col("count").isNull(), 0).otherwise(range_start)
-    attempts = flatten(registrations)
-    entry = F.struct("registration_id", F.struct(*attempts.columns[2:]).alias("course"))
-    pages = (
-        attempts.join(oversized, "student_id", "left")
+    page = F.when(F.col("rows").isNull(), 0).otherwise(range_start)
+    attempts = registrations.select(
+        "registration_id", "student_id", "student", F.struct(*own_attempt()).alias("course")
+    )
+    courses = F.sort_array(F.collect_list(F.struct("registration_id", "course")))["course"]
+    return (
+        attempts.distinct()
+        .join(oversized, "student_id", "left")
         .groupBy("student_id", page.alias("page"))
-        .agg(F.sort_array(F.collect_list(entry))["course"].alias("courses"))
+        .agg(courses.alias("courses"), F.coalesce(F.first("overall"), first_student()).alias("student"))
+        .select("student_id", "page", *named(profile_fields(F.col("student"))), "courses")
     )
-    profiled = pages.join(student_profiles(registrations), "student_id")
-    return profiled.select("student_id", "page", *PROFILE_COLUMNS, "courses")
 
 
 def summarize(pages: DataFrame) -> DataFrame:

@@ -62,6 +62,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
+    """Materialize a narrow lookup table, and mark it for broadcast if counting shows that it is small.
+
+    Spark overestimates what an aggregate of a large table leaves, and would shuffle the other side.
+    """
+    stored = materialize(rows)
+    return stored.hint("broadcast") if stored.count() <= max_rows else stored
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of a ``with`` block."""
