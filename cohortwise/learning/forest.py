@@ -7,6 +7,7 @@ from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +17,7 @@ from cohortwise.learning.growing import BRANCH_SCHEMA, waves
 from cohortwise.learning.settings import ForestSettings
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.learning.trees import Trees
-from cohortwise.learning.voting import Ballot, votes_schema
+from cohortwise.learning.voting import Ballot, share_trees, votes_schema
 from cohortwise.session import broadcast_if_small, materialize
 from cohortwise.sources import files
 
@@ -79,7 +80,7 @@ class Forest:
         ballot = Ballot(self.summary.members, len(self.summary.classes), held_out)
         rows = rows.withColumn("features", F.col("features").cast("array<float>"))
         if self._is_small:
-            return ballot.cast(rows, self.whole_trees)
+            return ballot.cast(rows, self._shared_trees)
         numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
         inputs = numbered.select("_row", *(["fold"] if held_out else []), "features")
         partial = (self._vote_by_shard(inputs, wave, ballot) for wave in range(self.summary.waves))
@@ -95,10 +96,14 @@ class Forest:
             for wave, crown in enumerate(crowns)
         ]
 
+    @cached_property
+    def _shared_trees(self) -> Broadcast:
+        return share_trees(self._spark, self.whole_trees)
+
     def _vote_by_shard(self, rows: DataFrame, wave: int, ballot: Ballot) -> DataFrame:
         """A wave's partial votes. A shard that many rows reach is copied, so that no task gets too many."""
         crown = self._crown(wave)
-        final = ballot.cast(rows, [(crown.trees, crown.members)]).select("_row", "votes")
+        final = ballot.cast(rows, share_trees(self._spark, [(crown.trees, crown.members)])).select("_row", "votes")
         if not crown.shards:
             return final
         shared = self._spark.sparkContext.broadcast(crown.to_bytes())

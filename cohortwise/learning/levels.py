@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -11,21 +12,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.learning.splitting import Bundle, Growth, Splitter
-from cohortwise.learning.training_set import TASK_BYTES, training_arrays
+from cohortwise.learning.training_set import training_arrays
 from cohortwise.learning.trees import Trees
 
 _NODES_PER_CHOICE = 64
 
 
-def split_level(rows: DataFrame, splitter: Splitter, growth: Growth, places: np.ndarray, first_tree: int) -> np.ndarray:
+class _Level(NamedTuple):
+    """What tasks need to find their rows' nodes. It is broadcast as plain tuples, which need no imports."""
+
+    top: tuple
+    first_tree: int
+    nodes: np.ndarray
+    leaves: np.ndarray
+    task_rows: int
+
+
+def split_level(
+    rows: DataFrame, splitter: Splitter, growth: Growth, places: np.ndarray, first_tree: int, task_rows: int
+) -> np.ndarray:
     """Choose the splits of the frontier nodes at ``places``.
 
     Tasks count classes per candidate split, Spark adds the counts up, other tasks pick the best, and
     only the picks are collected. Drawn thresholds take one more pass, for the features' ranges.
     """
     context, nodes = rows.sparkSession.sparkContext, growth.frontier[places]
-    top, leaves = growth.snapshot()
-    level = context.broadcast((tuple(top), first_tree, nodes, places + len(leaves) - len(growth.frontier)))
+    top, all_leaves = growth.snapshot()
+    leaves = places + len(all_leaves) - len(growth.frontier)
+    level = context.broadcast(tuple(_Level(tuple(top), first_tree, nodes, leaves, task_rows)))
     drawn = context.broadcast(None if splitter.settings.bagged else _draw_thresholds(rows, splitter, level, nodes))
 
     def thresholds(at: np.ndarray) -> np.ndarray | None:
@@ -41,7 +55,7 @@ def split_level(rows: DataFrame, splitter: Splitter, growth: Growth, places: np.
         at, node = np.unique(table["node"].to_numpy(), return_inverse=True)
         counts = np.zeros((len(at), splitter.cuts, splitter.classes, splitter.drawn))
         counts.reshape(len(at), -1)[node, table["cell"].to_numpy()] = table["rows"].to_numpy()
-        own = level.value[2][at]
+        own = _Level(*level.value).nodes[at]
         splits = splitter.choose(own, splitter.features(own), counts.transpose(1, 2, 0, 3), thresholds(at))
         return pa.table({"first": at[:1], "splits": [splits.tobytes()]})
 
@@ -83,22 +97,21 @@ def _bundles(
     batches: Iterator[pa.RecordBatch], splitter: Splitter, level: Broadcast
 ) -> Iterator[tuple[np.ndarray, Bundle]]:
     """A partition's rows in the level's nodes, each bundle with its nodes' places in the level."""
-    top, first_tree, nodes, leaves = level.value
-    for table in _large_tables(batches):
+    top, first_tree, nodes, leaves, task_rows = level.value
+    for table in _large_tables(batches, task_rows):
         block = splitter.block(*training_arrays(table))
         for present, sample in splitter.samples(block, Trees(*top), first_tree, nodes, leaves):
             for bundle in splitter.bundles(block, sample, splitter.features(nodes[present])):
                 yield present[bundle.places], bundle
 
 
-def _large_tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def _large_tables(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.Table]:
     """Join batches up to a task's budget: the more rows are counted together, the fewer counts are shuffled."""
-    held, size = [], 0
+    held = []
     for batch in batches:
         held.append(batch)
-        size += batch.nbytes
-        if size >= TASK_BYTES:
+        if sum(map(len, held)) >= task_rows:
             yield pa.Table.from_batches(held)
-            held, size = [], 0
+            held = []
     if held:
         yield pa.Table.from_batches(held)

@@ -17,7 +17,9 @@ from cohortwise.learning.splitting import BINS
 from cohortwise.operators.sampling import plan_folds
 from cohortwise.session import materialize
 
-TASK_BYTES = 2**27
+# The megabytes of features that one task may hold. Its Python worker needs about eight times as much memory.
+TASK_SIZE_SETTING = "spark.cohortwise.forest.taskMegabytes"
+DEFAULT_TASK_SIZE = "128"
 
 
 @dataclass(frozen=True)
@@ -34,20 +36,19 @@ class TrainingSet:
     task_rows: int
 
     @classmethod
-    def of(
-        cls, matrix: DataFrame, classes: Sequence[str], width: int, seed: int = SEED, task_rows: int | None = None
-    ) -> TrainingSet:
+    def of(cls, matrix: DataFrame, classes: Sequence[str], width: int, seed: int = SEED) -> TrainingSet:
         """Encode the labels of a feature matrix and deal its rows into class-balanced folds."""
         fold, sizes = plan_folds(matrix, seed)
         if not sizes:
             raise ValueError("There are no labelled rows to train on.")
-        counts = np.zeros((len(next(iter(sizes.values()))), len(classes)))
-        for label, per_fold in sizes.items():
-            counts[:, classes.index(label)] = per_fold
-        rows = matrix.select(
-            "id", label_index(classes).alias("label"), fold.alias("fold"), F.col("features").cast("array<float>")
-        )
-        return cls(materialize(rows), classes, width, counts, task_rows or max(1, TASK_BYTES // (4 * width)))
+        features = F.col("features").cast("array<float>")
+        rows = materialize(matrix.select("id", label_index(classes).alias("label"), fold.alias("fold"), features))
+        # Rows that share an id share a fold, so the planned sizes hold only if all ids are distinct.
+        counts = np.zeros((max(map(len, sizes.values())), len(classes)))
+        for own_fold, label, count in rows.groupBy("fold", "label").count().collect():
+            counts[own_fold, label] = count
+        task_bytes = float(matrix.sparkSession.conf.get(TASK_SIZE_SETTING, DEFAULT_TASK_SIZE)) * 2**20
+        return cls(rows, classes, width, counts, max(1, int(task_bytes / (4 * width))))
 
     @cached_property
     def edges(self) -> np.ndarray:

@@ -7,7 +7,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -48,9 +49,8 @@ class Ballot:
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * self.length
         return batch.drop_columns("features").append_column("votes", pa.ListArray.from_arrays(offsets, votes.ravel()))
 
-    def cast(self, rows: DataFrame, groups: Sequence[tuple[Trees, np.ndarray]]) -> DataFrame:
-        """Let groups of trees vote on the rows where they lie. The caller has checked that they can be broadcast."""
-        shared = rows.sparkSession.sparkContext.broadcast([(tuple(trees), members) for trees, members in groups])
+    def cast(self, rows: DataFrame, shared: Broadcast) -> DataFrame:
+        """Let the trees of ``share_trees`` vote on the rows where they lie."""
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -65,6 +65,11 @@ class Ballot:
         return partial.groupBy(*keys).agg(F.expr(f"array({sums})").alias("votes"))
 
 
+def share_trees(spark: SparkSession, groups: Sequence[tuple[Trees, np.ndarray]]) -> Broadcast:
+    """Broadcast groups of trees with their members. The caller has checked their size."""
+    return spark.sparkContext.broadcast([(tuple(trees), members) for trees, members in groups])
+
+
 def votes_schema(rows: DataFrame) -> StructType:
     """The schema of ``rows`` after ``Ballot.attach``."""
     kept = [field for field in rows.schema if field.name != "features"]

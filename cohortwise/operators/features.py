@@ -71,7 +71,8 @@ class MarkSheet:
             for suffix in COURSE_FEATURES
         ]
         cells = F.arrays_zip(*(F.col(mark).cast("array<string>").alias(mark) for mark in MARK_COLUMNS))
-        rows = students.select("id", F.col("program").cast("string"), F.col("gpa").cast("string"), cells.alias("cells"))
+        texts = (F.col(name).cast("string") for name in ("program", "gpa"))
+        rows = students.select(F.col("id").cast("bigint"), *texts, cells.alias("cells"))
         return cls(rows, codes, [*features, Feature("gpa", "gpa")])
 
 

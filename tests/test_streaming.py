@@ -135,6 +135,13 @@ def test_an_unreadable_mark_counts_as_zero_rather_than_missing(spark, small_dir,
     assert unreadable == zero != missing
 
 
+def test_a_batch_may_hold_only_refused_uploads(spark, small_dir, saved_model, tmp_path):
+    save(table(spark, schemas.RESPONSE, {"response_id": 1, "body": '{"content": [{}]}'}), tmp_path / "in/0.parquet")
+    rubrics = table_path(small_dir, "rubrics")
+    portal.score_uploads(spark, Arrivals(f"{tmp_path}/in"), saved_model, rubrics, str(tmp_path))
+    assert tuples(portal.upload_scores_table(spark, str(tmp_path)).read()) == [(1, False, None, None, None)]
+
+
 def test_a_table_with_enough_files_is_replayed_in_place(spark, tmp_path):
     spark.range(0, 60, 1, 6).write.parquet(f"{tmp_path}/table")
     arrivals = replay(spark, f"{tmp_path}/table", f"{tmp_path}/copy")

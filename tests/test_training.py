@@ -13,9 +13,10 @@ from cohortwise.learning.model import ProgramModel
 from cohortwise.learning.search import GRIDS, draw_settings
 from cohortwise.learning.selection import SelectionRules, select
 from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSettings
-from cohortwise.learning.training_set import TrainingSet
+from cohortwise.learning.training_set import TASK_SIZE_SETTING, TrainingSet
 from cohortwise.plans import training
 from cohortwise.queries import models
+from cohortwise.session import session_settings
 from cohortwise.sources import versions
 from cohortwise.sources.records import read_parquet, read_table, table_path
 from tests.support import assert_same_rows, save, table, tuples
@@ -45,6 +46,17 @@ def test_tiny_and_absent_classes_still_get_probabilities(spark, odd_dir, tmp_pat
     assert model.predict(matrix.where("id = 1")).first()["scores"] == {"a": 0, "b": 0, "c": 1}
 
 
+def test_the_task_size_changes_the_way_but_not_the_model(spark, small_dir, tmp_path):
+    training.split_table(spark, [table_path(small_dir, "grade_sheets")], f"{tmp_path}/splits")
+    settings, rows = {"trees": 3, "max_depth": 4}, Dataset.load(spark, f"{tmp_path}/splits").rows
+    for size in ("128", "0.02"):
+        with session_settings(spark, {TASK_SIZE_SETTING: size}):
+            training.train_model(spark, f"{tmp_path}/splits", f"{tmp_path}/{size}", settings, calibrate=True)
+    roomy, tight = (ProgramModel.load(spark, f"{tmp_path}/{size}") for size in ("128", "0.02"))
+    assert any(tight.forest.summary.crown_gains) and not any(roomy.forest.summary.crown_gains)
+    assert roomy.predict(rows).orderBy("id").collect() == tight.predict(rows).orderBy("id").collect()
+
+
 def test_shuffled_labels_cannot_be_learned(spark, data_dir, tmp_path):
     sheets = read_table(spark, data_dir, "grade_sheets").withColumn(
         "program", F.pmod(F.hash("id"), F.lit(4)).cast("string")
