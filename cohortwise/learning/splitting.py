@@ -140,13 +140,13 @@ class Splitter:
             room = max(1, _CELLS_PER_BUNDLE // ((longest + self.cuts * self.classes) * self.drawn))
             first = max(end - room, int(ascending.searchsorted(longest * 3 // 4)))
             places, end = by_size[first:end], first
-            depth = np.arange(longest)[:, None]
-            entries = starts[places] + np.minimum(depth, sizes[places] - 1)
+            line = np.arange(longest)[:, None]
+            entries = starts[places] + np.minimum(line, sizes[places] - 1)
             rows = sample.row.take(entries)
             index = np.repeat(rows * self.width, self.drawn).reshape(longest, -1)
             index += features[places].astype(np.intp).ravel()
             cells = block.compared.ravel().take(index).reshape(longest, len(places), self.drawn)
-            yield Bundle(places, block.labels.take(rows), sample.copies.take(entries) * (depth < sizes[places]), cells)
+            yield Bundle(places, block.labels.take(rows), sample.copies.take(entries) * (line < sizes[places]), cells)
 
     def thresholds(self, seeds: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """One uniform threshold per node and candidate, from ``low`` up to but not including ``high``."""
@@ -206,17 +206,19 @@ class Splitter:
             splits = self._split_level(block, growth.frontier.take(places), sample)
             growth.split(places, splits)
             is_open = self.may_split(growth.frontier)
-            places = np.flatnonzero(is_open)
-
-            next_node = np.full((len(splits), 2), -1)
-            next_node[splits["feature"] >= 0] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(2, -1).T
-            tested = block.values.ravel().take(sample.row * self.width + splits["feature"].take(sample.node))
-            right = tested > splits["threshold"].take(sample.node)
-            node = next_node.ravel().take(2 * sample.node + right)
-            order = np.concatenate([np.flatnonzero((node >= 0) & side) for side in (~right, right)])
-            sample = sample._replace(node=node).take(order)
+            places, sample = np.flatnonzero(is_open), self._descend(block, sample, splits, is_open)
         return growth
 
+    def _descend(self, block: Block, sample: Sample, splits: np.ndarray, is_open: np.ndarray) -> Sample:
+        """Move rows to the children that are still open. Left ones come first, so no sort is needed."""
+        next_node = np.full((len(splits), 2), -1)
+        next_node[splits["feature"] >= 0] = np.where(is_open, np.cumsum(is_open) - 1, -1).reshape(2, -1).T
+        tested = block.values.ravel().take(sample.row * self.width + splits["feature"].take(sample.node))
+        right = tested > splits["threshold"].take(sample.node)
+        node = next_node.ravel().take(2 * sample.node + right)
+        order = np.concatenate([np.flatnonzero((node >= 0) & side) for side in (~right, right)])
+        return sample._replace(node=node).take(order)
+
     def _split_level(self, block: Block, nodes: np.ndarray, sample: Sample) -> np.ndarray:
         features, splits = self.features(nodes), np.zeros(len(nodes), self.split_layout)
         for bundle in self.bundles(block, sample, features):

@@ -6,6 +6,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from cohortwise.operators import reliability
 from cohortwise.operators.fit import total_counts
 from cohortwise.operators.questionnaire import SITTING, department_totals, keep_latest
 from cohortwise.operators.rubric import ScoringKey
-from cohortwise.session import small_table
+from cohortwise.session import broadcast_if_small, small_table
 
 
 def agreement(latest: DataFrame, declarations: DataFrame) -> DataFrame:
@@ -126,34 +127,38 @@ def annual_regret(declarations: DataFrame) -> DataFrame:
     return years.withColumn("previous_rate", F.max("regret_rate").over(year_before))
 
 
-def department_overlap(latest: DataFrame) -> DataFrame:
+def department_overlap(latest: DataFrame, key: ScoringKey) -> DataFrame:
     """Spearman's correlation between the totals of every two departments, per version.
 
-    Students are counted by their pair of totals, and mean ranks come from the counts of each total,
-    so no student is ever sorted or joined.
+    Mean ranks come from the counts of each total, so no group of students is sorted. The pairs of
+    departments are aggregates side by side, not rows per student.
     """
+    totals = department_totals(latest, "student_id", "rubric_version")
+    place = [*reliability.SCALE, "total"]
     centred_rank = F.col("running") - (F.col("count") + F.col("group_total")) / 2
-    ranks = total_counts(department_totals(latest, "rubric_version"), reliability.SCALE).select(
-        *reliability.SCALE, "total", centred_rank.alias("rank")
+    ranks = broadcast_if_small(total_counts(totals, reliability.SCALE).select(*place, centred_rank.alias("rank")))
+    codes = sorted(set().union(*key.departments.values()))
+    own_ranks = F.array(*(F.max(F.when(F.col("department") == code, F.col("rank"))) for code in codes))
+    rank_of = {code: F.col("ranks")[index] for index, code in enumerate(codes)}
+
+    def correlate(a: str, b: str) -> Column:
+        x, y = rank_of[a], rank_of[b]
+        rho = F.try_divide(F.sum(x * y), F.sqrt(F.sum(x * x) * F.sum(y * y)))
+        return F.struct(F.lit(a), F.lit(b), F.count(x * y), rho)
+
+    pairs = F.array(*(correlate(a, b) for a, b in combinations(codes, 2))).cast(
+        "array<struct<department_a: string, department_b: string, students: bigint, rho: double>>"
     )
-    pair = ("rubric_version", "department_a", "department_b")
-    later = F.map_filter("totals", lambda department, _: department > F.col("department_a"))
-    cells = (
-        latest.select("rubric_version", "totals", F.explode_outer("totals").alias("department_a", "total_a"))
-        .select("*", F.explode(later).alias("department_b", "total_b"))
-        .groupBy(*pair, "total_a", "total_b")
-        .count()
+    return (
+        totals.join(ranks, place)
+        .groupBy("student_id", "rubric_version")
+        .agg(own_ranks.alias("ranks"))
+        .groupBy("rubric_version")
+        .agg(pairs.alias("pairs"))
+        .select("rubric_version", F.inline("pairs"))
+        .where(F.col("students") > 0)
+        .withColumn("flagged", is_true(F.round("rho", DECIMALS) > TARGETS["max_overlap"]))
     )
-    for side in "ab":
-        keys = ["rubric_version", f"department_{side}", f"total_{side}"]
-        cells = cells.join(ranks.toDF(*keys, f"rank_{side}"), keys)
-
-    def moment(x: str, y: str) -> Column:
-        return F.sum(F.col("count") * F.col(f"rank_{x}") * F.col(f"rank_{y}"))
-
-    rho = F.try_divide(moment("a", "b"), F.sqrt(moment("a", "a") * moment("b", "b")))
-    pairs = cells.groupBy(*pair).agg(F.sum("count").alias("students"), rho.alias("rho"))
-    return pairs.withColumn("flagged", is_true(F.round("rho", DECIMALS) > TARGETS["max_overlap"]))
 
 
 def version_report(scored: DataFrame, declarations: DataFrame, key: ScoringKey) -> DataFrame:
@@ -162,13 +167,15 @@ def version_report(scored: DataFrame, declarations: DataFrame, key: ScoringKey)
     ``scored`` holds all sittings and is read several times, so it should be materialized.
     """
     latest = keep_latest(scored.select(*SITTING, "totals"), key)
-    versions = scored.sparkSession.range(1).select(F.explode(constant(key.versions, "array<string>")))
+    names = ({"rubric_version": version} for version in key.versions)
+    versions = small_table(scored.sparkSession, names, "rubric_version string")
     measures = [
         (agreement(latest, declarations), _match_metric(), "rate"),
         (reliability.alphas(reliability.item_covariances(scored)), F.lit("min_alpha"), "alpha"),
         (reliability.retest_stability(scored), F.lit("min_retest"), "correlation"),
-        (department_overlap(latest), F.lit("max_overlap"), "rho"),
-        (versions.toDF("rubric_version"), F.explode(constant(list(TARGETS), "array<string>")), F.lit(None)),
+        (department_overlap(latest, key), F.lit("max_overlap"), "rho"),
+        # A null for every version and metric keeps the rows of those that can't be measured.
+        (versions, F.explode(constant(list(TARGETS), "array<string>")), F.lit(None)),
     ]
     values = reduce(DataFrame.union, (rows.select("rubric_version", metric, value) for rows, metric, value in measures))
     is_upper_limit, value, target = F.col("metric") == "max_overlap", F.col("value"), F.col("target")

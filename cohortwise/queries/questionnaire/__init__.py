@@ -114,8 +114,9 @@ def retest_stability(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def department_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank correlations between departments, flagging those that the questionnaire fails to tell apart."""
-    totals = Warehouse(spark, data_dir).latest_sittings().select("rubric_version", "totals")
-    return validity.department_overlap(materialize(totals))
+    warehouse = Warehouse(spark, data_dir)
+    totals = warehouse.latest_sittings().select("student_id", "rubric_version", "totals")
+    return validity.department_overlap(materialize(totals), warehouse.key)
 
 
 def compare_rubric_versions(spark: SparkSession, data_dir: str) -> DataFrame:
