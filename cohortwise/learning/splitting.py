@@ -29,7 +29,7 @@ _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in rang
 
 
 class Block(NamedTuple):
-    """Training rows held by one task. ``compared`` is what splits are counted on: bins, or the values."""
+    """Training rows held by one task. Splits are counted on ``compared``: the values, or bin and class in one."""
 
     ids: np.ndarray
     labels: np.ndarray
@@ -73,9 +73,12 @@ class Splitter:
 
     def block(self, ids: np.ndarray, labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Block:
         """Bin the rows that a task received."""
+        _keep_freed_memory()
         compared = values
         if self.settings.bagged:
-            compared = np.column_stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, values.T)])
+            small = np.min_scalar_type(BINS * self.classes)
+            bins = np.column_stack([np.searchsorted(*pair).astype(small) for pair in zip(self.edges, values.T)])
+            compared = bins * self.classes + labels.astype(small)[:, None]
         return Block(ids, labels.astype(np.intp), folds, values, compared)
 
     def copies(self, tree: int, ids: np.ndarray, folds: np.ndarray) -> np.ndarray:
@@ -143,9 +146,7 @@ class Splitter:
             line = np.arange(longest)[:, None]
             entries = starts[places] + np.minimum(line, sizes[places] - 1)
             rows = sample.row.take(entries)
-            index = np.repeat(rows * self.width, self.drawn).reshape(longest, -1)
-            index += features[places].astype(np.intp).ravel()
-            cells = block.compared.ravel().take(index).reshape(longest, len(places), self.drawn)
+            cells = block.compared.ravel().take((rows * self.width)[:, :, None] + features[places].astype(np.intp))
             yield Bundle(places, block.labels.take(rows), sample.copies.take(entries) * (line < sizes[places]), cells)
 
     def thresholds(self, seeds: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -163,9 +164,7 @@ class Splitter:
             in_class[np.arange(nodes), bundle.labels, np.arange(rows)[:, None]] = bundle.copies
             return (in_class @ goes_left).transpose(1, 0, 2)[None]
         pairs = nodes * self.drawn
-        index = np.repeat(bundle.labels.astype(np.int32), self.drawn).reshape(rows, pairs)
-        index += np.multiply(bundle.cells.reshape(rows, pairs), self.classes, dtype=np.int32)
-        index *= pairs
+        index = np.multiply(bundle.cells.reshape(rows, pairs), pairs, dtype=np.int32)
         index += np.arange(pairs, dtype=np.int32)
         counts = np.bincount(index.ravel(), np.repeat(bundle.copies, self.drawn), BINS * self.classes * pairs)
         return counts.reshape(BINS, self.classes, nodes, self.drawn)
@@ -276,6 +275,14 @@ class Growth:
         return Trees(roots, np.concatenate(features), np.concatenate(thresholds), children, shares), leaves
 
 
+def _keep_freed_memory() -> None:
+    """Free one large block, after which glibc reuses smaller ones instead of returning them to the system.
+
+    Otherwise every bundle's arrays are paged in afresh, which costs about a sixth of all growing time.
+    """
+    np.empty(31 * 2**20, np.uint8)
+
+
 def _purity(mass: np.ndarray) -> np.ndarray:
     """Weight times one minus the Gini impurity, for class weights along axis 1."""
     return np.einsum("ik...,ik...->i...", mass, mass) / np.maximum(mass.sum(axis=1), 1e-30)
