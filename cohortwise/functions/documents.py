@@ -1,34 +1,27 @@
-"""Strict parsing of JSON texts, and typed reading of values whose JSON type varies."""
+"""Strict parsing of JSON texts of any size, and typed reading of values whose JSON type varies.
+
+What to read is described by a shape: a ``Leaf``, a dict of shapes for an object, or a list of one shape for an array.
+A value that doesn't fit its shape becomes a null of its own, and everything around it stays.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
+from typing import Any, NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from cohortwise.functions.columns import once
-from cohortwise.functions.text import finite, to_number, to_whole_number
+from cohortwise.functions import large_documents
+from cohortwise.functions.columns import named, once
+from cohortwise.functions.text import to_number, to_whole_number
 
 # Integers beyond 64 bits are typed as decimals of 19 to 38 digits.
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
 _NUMBER_TYPE = r"^(BIGINT|DECIMAL|DOUBLE)"
 
 
-def with_document(rows: DataFrame, name: str, text: Column) -> DataFrame:
-    """Add ``text`` parsed to a variant, or null unless it is exactly one JSON value.
-
-    Spark's parser stops after the first value and would accept ``[1] junk``. The text is therefore
-    parsed inside an array that ends with the text's own hash, which has to come out second.
-    Objects that repeat a key are valid JSON, so the session is set to keep the key's last value.
-    """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    seal = F.xxhash64(text)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_whole = F.try_variant_get(name, "$[1]", "bigint") == seal
-    return rows.withColumn(name, once(sealed)).withColumn(
-        name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
-
-
 def json_text(value: Column) -> Column:
     """A JSON string, or the digits of a JSON integer; null for anything else."""
     kind = F.schema_of_variant(value)
@@ -37,10 +30,7 @@ def json_text(value: Column) -> Column:
 
 def json_number(value: Column) -> Column:
     """A finite JSON number, or a string that holds one; null for anything else."""
-    kind = F.schema_of_variant(value)
-    return F.when(kind.rlike(_NUMBER_TYPE), finite(value.try_cast("double"))).when(
-        kind == "STRING", to_number(value.try_cast("string"))
-    )
+    return to_number(value.try_cast("string"))
 
 
 def json_count(value: Column) -> Column:
@@ -49,3 +39,93 @@ def json_count(value: Column) -> Column:
     return F.when(kind.rlike(_NUMBER_TYPE), value.try_cast("double")).when(
         kind == "STRING", to_whole_number(value.try_cast("string"))
     )
+
+
+class Leaf(NamedTuple):
+    """How a value becomes a ``data_type``: from Spark's parser, which hands it over as ``raw_type``, or Python's."""
+
+    data_type: str
+    raw_type: str
+    from_spark: Callable[[Column], Column]
+    from_python: Callable[[Any], Any]
+
+
+Shape = Leaf | dict | list
+
+TEXT = Leaf("string", "variant", json_text, large_documents.text)
+NUMBER = Leaf("double", "string", json_number, large_documents.number)
+COUNT = Leaf("double", "variant", json_count, large_documents.count)
+INTEGER = Leaf("int", "variant", lambda value: json_count(value).try_cast("int"), large_documents.integer)
+NUMBER_OR_ZERO = Leaf(
+    "double",
+    "string",
+    lambda value: F.when(value.isNotNull(), F.coalesce(json_number(value), F.lit(0.0))),
+    large_documents.number_or_zero,
+)
+
+
+class Part(NamedTuple):
+    """Something to read: the first value that fits ``shape`` under the root's ``keys``, where None is the root."""
+
+    shape: Shape
+    keys: Sequence[str | None] = (None,)
+
+
+def shape_of(schema: str | DataType) -> Shape:
+    """The shape of a schema of structs, strings, doubles and ints."""
+    schema = DataType.fromDDL(schema) if isinstance(schema, str) else schema
+    if isinstance(schema, StructType):
+        return {field.name: shape_of(field.dataType) for field in schema}
+    return {"string": TEXT, "double": NUMBER, "int": INTEGER}[schema.simpleString()]
+
+
+def with_document(rows: DataFrame, name: str, text: Column, parts: Mapping[str, Part]) -> DataFrame:
+    """Add a struct of the ``parts`` of ``text``, or null unless it is exactly one JSON value.
+
+    Keys match by case and become lower-case fields; of a repeated key the last counts. Spark's parser refuses
+    repeated keys and very large strings or documents just as it refuses bad syntax. Those texts, and only those,
+    go through a second parser in the task's Python worker, which has the last word.
+    """
+    # Spark's parser stops after the first value and would accept ``[1] junk``. The text is therefore parsed
+    # inside an array that ends with the text's own hash, which has to come out second.
+    seal, document = F.xxhash64(text), F.col(name)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    shape = {part_name: part.shape for part_name, part in parts.items()}
+
+    def find(part: Part) -> Column:
+        paths = ("$[0]" if key is None else f"$[0].{key}" for key in part.keys)
+        return F.coalesce(*(F.try_variant_get(document, path, _schema(part.shape, raw=True)) for path in paths))
+
+    found = F.struct(*named({part_name: find(part) for part_name, part in parts.items()}))
+    first = F.struct(_typed(document, shape).alias("parts"), F.when(document.isNull(), text).alias("refused"))
+    second = large_documents.parser([(_readers(part.shape), part.keys) for part in parts.values()], _schema(shape))
+    return (
+        rows.withColumn(name, once(sealed))
+        .withColumn(name, once(F.when(F.try_variant_get(document, "$[1]", "bigint") == seal, found)))
+        .withColumn(name, once(first))
+        .withColumn(name, once(F.coalesce(document["parts"], second(document["refused"].cast("binary")))))
+    )
+
+
+def _schema(shape: Shape, raw: bool = False) -> str:
+    if isinstance(shape, Leaf):
+        return shape.raw_type if raw else shape.data_type
+    if isinstance(shape, list):
+        return f"array<{_schema(shape[0], raw)}>"
+    fields = (f"{key if raw else key.lower()}: {_schema(inner, raw)}" for key, inner in shape.items())
+    return f"struct<{', '.join(fields)}>"
+
+
+def _typed(value: Column, shape: Shape) -> Column:
+    if isinstance(shape, Leaf):
+        return shape.from_spark(value)
+    if isinstance(shape, list):
+        return F.transform(value, lambda element: _typed(element, shape[0]))
+    fields = {key.lower(): _typed(value[key], inner) for key, inner in shape.items()}
+    return F.when(value.isNotNull(), F.struct(*named(fields)))
+
+
+def _readers(shape: Shape) -> Any:
+    if isinstance(shape, Leaf):
+        return shape.from_python
+    return [_readers(shape[0])] if isinstance(shape, list) else {key: _readers(inner) for key, inner in shape.items()}

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import is_true, named, once
-from cohortwise.functions.documents import with_document
-from cohortwise.functions.marks import NUMERIC_MARKS
-from cohortwise.functions.text import to_number
+from cohortwise.domain import MARKS
+from cohortwise.functions.columns import is_true, named
+from cohortwise.functions.documents import NUMBER_OR_ZERO, TEXT, Part, shape_of, with_document
 from cohortwise.operators.keyed import last_per_key
 from cohortwise.operators.registrations import attempt_fields, profile_fields
 from cohortwise.sources import schemas
@@ -18,20 +17,18 @@ RAW_TEXT_LENGTH = 1000
 # Among a student's responses, an accepted one beats a failure, and then the later one wins.
 PREFERENCE = ("accepted", "fetched_at", "response_id")
 
-# What each job reads of a record; other fields are never converted. Nor is any student but the first.
+# What each job reads of a record; other fields are never converted.
 ATTEMPTS = f"""
-    {schemas.MARKS_AND_TERM}, student variant,
+    {schemas.MARKS_AND_TERM},
     course struct<
         code: string, name: string, numOfHours: int,
         level: struct<name: string>, term: struct<name: string>, type: struct<name: string>>"""
+TRANSCRIPTS = f"{ATTEMPTS}, student {schemas.STUDENT}"
 COURSE_ONLY = f"course {schemas.COURSE}"
 COUNT_ONLY = "grade string"
-_UPLOADED_RECORD = f"""
-    grade string, points string, termWork string, examWork string, result string,
-    student {schemas.STUDENT}, course struct<code: string>"""
 
 
-def parse(responses: DataFrame, record_fields: str = ATTEMPTS) -> DataFrame:
+def parse(responses: DataFrame, record_fields: str = TRANSCRIPTS) -> DataFrame:
     """Parse every body once, and tag the response as usable or by its kind of failure.
 
     Adds ``outcome``, ``accepted``, ``records`` (the objects of the root array, else of ``content``, else
@@ -40,30 +37,29 @@ def parse(responses: DataFrame, record_fields: str = ATTEMPTS) -> DataFrame:
     """
     status = F.col("status")
     failed_request = F.col("transport_error").isNotNull() | status.isNull()
-    documents = with_document(responses, "document", F.when(~failed_request & (status == 200), F.col("body")))
-    arrays = [_typed("document", path, f"array<struct<{record_fields}>>") for path in ("$", "$.content", "$.data")]
-    content = F.struct(
-        F.array_compact(F.coalesce(*arrays, F.array())).alias("records"),
-        _typed("document", "$.student", schemas.STUDENT).alias("student"),
-        F.col("document").isNotNull().alias("valid"),
-    )
-    has_records, has_student = F.size("content.records") > 0, F.col("content.student").isNotNull()
+    parts = {
+        "records": Part([shape_of(record_fields)], (None, "content", "data")),
+        "student": Part(shape_of(schemas.STUDENT), ["student"]),
+    }
+    documents = with_document(responses, "document", F.when(~failed_request & (status == 200), F.col("body")), parts)
+    is_invalid = F.col("document").isNull()
+    has_records, has_student = F.size("records") > 0, F.col("document.student").isNotNull()
     outcome = (
         F.when(failed_request, "request-exception")
         .when(status != 200, F.concat(F.lit("http-"), status.cast("string")))
-        .when(~F.col("content.valid"), "invalid-json")
+        .when(is_invalid, "invalid-json")
         .when(has_records, "records")
         .when(has_student, "profile-only")
         .otherwise("unexpected-structure-or-empty")
     )
-    return documents.withColumn("content", once(content)).select(
+    return documents.withColumn("records", F.array_compact(F.coalesce("document.records", F.array()))).select(
         *responses.columns,
         outcome.alias("outcome"),
         (has_records | has_student).alias("accepted"),
-        F.size("content.records").alias("record_count"),
-        F.when(~failed_request & ~F.col("content.valid"), _raw_text()).alias("raw_text"),
-        "content.records",
-        F.when(~has_records, F.col("content.student")).alias("student"),
+        F.size("records").alias("record_count"),
+        F.when(~failed_request & is_invalid, _raw_text()).alias("raw_text"),
+        "records",
+        F.when(~has_records, F.col("document.student")).alias("student"),
     )
 
 
@@ -90,9 +86,7 @@ def unwrap(parsed: DataFrame) -> DataFrame:
 
 def as_transcripts(parsed: DataFrame) -> DataFrame:
     """Each response's verdict and ``fetched_at``, with the student's profile and their flat ``courses``."""
-    student = F.aggregate(
-        "records.student", "student", lambda found, student: F.coalesce(found, _typed(student, "$", schemas.STUDENT))
-    )
+    student = F.aggregate("records.student", "student", lambda found, student: F.coalesce(found, student))
     courses = F.transform("records", lambda record: F.struct(*named(attempt_fields(record))))
     return parsed.withColumn("student", student).select(
         *verdicts(parsed).columns, "fetched_at", *named(profile_fields(F.col("student"))), courses.alias("courses")
@@ -105,9 +99,10 @@ def best_per_student(responses: DataFrame, **totals: Column) -> DataFrame:
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """Validate uploaded documents: ``accepted`` ones are bare, non-empty arrays of objects only."""
-    documents = with_document(uploads.select("response_id", "body"), "document", F.col("body"))
-    typed = documents.withColumn("records", once(_typed("document", "$", f"array<struct<{_UPLOADED_RECORD}>>")))
+    """Validate uploads: ``accepted`` ones are bare, non-empty arrays of objects. An unreadable mark counts as zero."""
+    record = {"student": shape_of(schemas.STUDENT), "course": {"code": TEXT}, "grade": TEXT}
+    parts = {"records": Part([record | dict.fromkeys(MARKS[1:], NUMBER_OR_ZERO)])}
+    typed = with_document(uploads, "document", F.col("body"), parts).select("response_id", "body", "document.records")
     accepted = is_true((F.size("records") > 0) & F.forall("records", lambda record: record.isNotNull()))
     return typed.withColumn("accepted", accepted).select(
         "response_id",
@@ -118,20 +113,10 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 
 def uploads_as_registrations(uploads: DataFrame) -> DataFrame:
-    """Treat each accepted upload as one student's registrations. An unreadable mark counts as zero."""
-    record = F.col("record")
-    marks = {
-        mark: F.when(record[mark].isNotNull(), F.coalesce(to_number(record[mark]), F.lit(0.0)))
-        for mark in NUMERIC_MARKS
-    }
+    """Treat each accepted upload as one student's registrations."""
     return uploads.select(
         F.col("response_id").alias("student_id"), F.posexplode("records").alias("registration_id", "record")
-    ).select("student_id", "registration_id", "record.student", "record.course", "record.grade", *named(marks))
-
-
-def _typed(document: Column | str, path: str, data_type: str) -> Column:
-    """Read a path by its case-sensitive keys into lower-case fields. Each misfit becomes a null of its own."""
-    return F.try_variant_get(document, path, data_type).cast(data_type.lower())
+    ).select("student_id", "registration_id", "record.*")
 
 
 def _raw_text() -> Column:

@@ -43,8 +43,21 @@ def test_a_document_is_exactly_one_json_value(spark):
     valid = ["[]", " null\n", "7", '{"a": 1, "a": 2}']
     invalid = ["", " ", "[1] x", "1,2", "[1],[2]", "1]", "{'a': 1}", "[NaN]", "[1,]", None]
     rows = table(spark, "body string", *({"body": body} for body in valid + invalid))
-    parsed = documents.with_document(rows, "document", F.col("body")).select(F.to_json("document")).collect()
-    assert [row[0] for row in parsed] == ["[]", "null", "7", '{"a":2}'] + [None] * len(invalid)
+    parsed = documents.with_document(rows, "document", F.col("body"), {"a": documents.Part(documents.INTEGER, ["a"])})
+    assert [row["document"] for row in parsed.collect()] == [(None,), (None,), (None,), (2,)] + [None] * len(invalid)
+    assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
+
+
+def test_both_parsers_type_values_alike(spark):
+    values = """[12, -3.7, 1.0, 1e2, 1e999, 2147483648, 100000000000000000000, true, null, [1], {"a": 1}, "", "x", "true",
+        "3.7", " 12\\u00a0", "+4", "4.", ".5", "12d", "0x1p3", "1_0", "NaN", "1e999", "\\u0663", "\\ud800"]"""
+    leaves = (documents.TEXT, documents.NUMBER, documents.COUNT, documents.INTEGER, documents.NUMBER_OR_ZERO)
+    shapes = [*leaves, {"a": documents.TEXT}, [documents.NUMBER]]
+    parts = {f"part{number}": documents.Part([shape], ["values"]) for number, shape in enumerate(shapes)}
+    bodies = (f'{{{refused} "values": {values}}}' for refused in ("", '"twice": 1, "twice": 2,'))
+    rows = table(spark, "body string", *({"body": body} for body in bodies))
+    first, second = documents.with_document(rows, "document", F.col("body"), parts).select("document.*").collect()
+    assert first == second and len(first["part0"]) == 26
 
 
 @pytest.mark.parametrize(
