@@ -15,6 +15,7 @@ import numpy as np
 ENUMERATED_CUSTOMERS = 512
 _CELLS_AT_ONCE = 2**18
 _BISECTIONS = 50
+_NORMAL_TABLES = 25
 
 # For dishes, and for numbers of tables that they have (dishes by cases): the weight of opening one more.
 Opening = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -64,5 +65,7 @@ def _further_tables(others: np.ndarray, weight: np.ndarray, discount: float, ran
         low, high = np.where(too_high, low, log_odds), np.where(too_high, log_odds, high)
     mean = -weight * np.expm1(discount * log_rest) / discount
     variance = mean - others / (1 + (1 - discount) * np.exp(log_odds))
-    trials = np.minimum(np.ceil(mean**2 / np.maximum(mean - variance, mean**2 / others)), others)
-    return random.binomial(trials.astype(np.int64), np.minimum(mean / trials, 1))
+    rounded = np.rint(random.normal(mean, np.sqrt(np.maximum(variance, 0)))).clip(0, others).astype(np.int64)
+    # Near no tables or one for everybody, a rounded normal would be clipped and so biased.
+    near_an_end = np.minimum(mean, others - mean) < _NORMAL_TABLES
+    return np.where(near_an_end, random.binomial(others, np.minimum(mean / others, 1)), rounded)
