@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import json
+import zlib
+from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import Column
@@ -14,6 +16,14 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def look_up(table: Mapping[str, Any], key: Column, value_type: str) -> Column:
+    """A key's value in a literal table, or null. Spark searches a map from end to end, so this is many short ones."""
+    buckets: list[dict[str, Any]] = [{} for _ in range(len(table) // 8 + 1)]
+    for name, value in table.items():
+        buckets[zlib.crc32(name.encode()) % len(buckets)][name] = value
+    return F.try_element_at(constant(buckets, f"array<map<string, {value_type}>>")[F.crc32(key) % len(buckets)], key)
+
+
 def once(expensive: Column) -> Column:
     """Evaluate an expression once per row.
 

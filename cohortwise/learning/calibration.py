@@ -1,6 +1,6 @@
 """Sigmoid calibration (Platt, 1999), by damped Newton steps (Lin, Lin and Weng, 2007).
 
-All groups are fitted at once. A histogram of the scores gives a close start, so the exact steps,
+Many groups are fitted at once. A histogram of the scores gives a close start, so the exact steps,
 each one aggregation over the rows, are few.
 """
 
@@ -8,17 +8,18 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.statistics import DECIMALS
-from cohortwise.session import collect_bounded, materialize, small_table
+from cohortwise.session import materialize, small_table, work_folder
 
 log = logging.getLogger(__name__)
 
-MAX_SIGMOIDS = 10_000
+SIGMOIDS_AT_ONCE = 10_000
 
 _FIT = "positives bigint, negatives bigint, a double, b double, loss double, converged boolean"
 _HISTOGRAM_BINS = 512
@@ -37,18 +38,20 @@ def fit_sigmoids(cases: DataFrame, keys: Sequence[str], max_steps: int = _MAX_ST
     """Fit one sigmoid per group to the columns ``score`` (about 0 to 1) and ``positive``.
 
     Returns ``keys``, ``positives``, ``negatives``, ``a``, ``b``, the mean ``loss`` and ``converged``.
-    Where the scores are constant or one side has no case, ``a`` is zero.
+    Where the scores are constant or one side has no case, ``a`` is zero. Any number of groups will do: beyond
+    ``SIGMOIDS_AT_ONCE``, the cases are dealt into folders by group, and one folder is fitted after another.
     """
-    groups = _Groups(materialize(cases.select(*keys, "score", "positive")), keys)
-    prior = np.log((groups.negatives + 1) / (groups.positives + 1))
-    start, _, _ = _minimise(groups.binned_moments, np.column_stack([np.zeros_like(prior), prior]), _MAX_STEPS)
-    weights, loss, converged = _minimise(groups.exact_moments, start, max_steps)
-    for place in np.flatnonzero(~converged):
-        log.warning("The sigmoid for %s did not converge.", ", ".join(map(str, groups.names[place])))
-    a = np.where(groups.scale > 0, weights[:, 0] * groups.scale, 0.0)
-    b = weights[:, 1] - a * groups.centre
-    counts = {"positives": groups.positives.astype(int), "negatives": groups.negatives.astype(int)}
-    return groups.table(_FIT, **counts, a=a, b=b, loss=loss, converged=converged)
+    spark, cases = cases.sparkSession, materialize(cases.select(*keys, "score", "positive"))
+    histograms = _histograms(cases, keys).limit(SIGMOIDS_AT_ONCE + 1).collect()
+    if len(histograms) <= SIGMOIDS_AT_ONCE:
+        return _fit(_Groups(cases, keys, histograms), max_steps)
+    groups, folder = cases.select(*keys).distinct().count(), work_folder(spark, "calibration-cases")
+    turns = 2 * groups // SIGMOIDS_AT_ONCE
+    own_turn = F.pmod(F.xxhash64(F.lit(groups), *keys), F.lit(turns))
+    cases.withColumn("turn", own_turn).write.parquet(folder, partitionBy="turn")
+    dealt = spark.read.parquet(folder)
+    fits = [materialize(fit_sigmoids(dealt.where(F.col("turn") == turn), keys, max_steps)) for turn in range(turns)]
+    return reduce(DataFrame.union, fits)
 
 
 def recalibrate(scores: DataFrame, fits: DataFrame, keys: Sequence[str], case: Sequence[str]) -> DataFrame:
@@ -62,6 +65,18 @@ def recalibrate(scores: DataFrame, fits: DataFrame, keys: Sequence[str], case: S
     return adjusted.select(*others, raw.alias("raw_probability"), rescaled.alias("probability"))
 
 
+def _fit(groups: _Groups, max_steps: int) -> DataFrame:
+    prior = np.log((groups.negatives + 1) / (groups.positives + 1))
+    start, _, _ = _minimise(groups.binned_moments, np.column_stack([np.zeros_like(prior), prior]), _MAX_STEPS)
+    weights, loss, converged = _minimise(groups.exact_moments, start, max_steps)
+    for place in np.flatnonzero(~converged):
+        log.warning("The sigmoid for %s did not converge.", ", ".join(map(str, groups.names[place])))
+    a = np.where(groups.scale > 0, weights[:, 0] * groups.scale, 0.0)
+    b = weights[:, 1] - a * groups.centre
+    counts = {"positives": groups.positives.astype(int), "negatives": groups.negatives.astype(int)}
+    return groups.table(_FIT, **counts, a=a, b=b, loss=loss, converged=converged)
+
+
 class _Groups:
     """The groups to fit, with one array entry each.
 
@@ -69,9 +84,8 @@ class _Groups:
     which keeps the Newton systems well conditioned. A scale of zero pins the slope.
     """
 
-    def __init__(self, cases: DataFrame, keys: Sequence[str]):
+    def __init__(self, cases: DataFrame, keys: Sequence[str], groups: Sequence[Row]):
         self._cases, self._keys = cases, list(keys)
-        groups = collect_bounded(_histograms(cases, keys), MAX_SIGMOIDS, "sigmoids to fit")
         self.names = [group[: len(keys)] for group in groups]
         bins = [(place, *entry) for place, group in enumerate(groups) for entry in group["bins"]]
         owner, self._scores, self._rows, self._hits = np.reshape(bins, (-1, 4)).T

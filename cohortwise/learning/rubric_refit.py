@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cohortwise.domain import MAX_ANSWER_POINTS
 from cohortwise.functions.columns import clamp, constant, or_zero
 from cohortwise.functions.statistics import DECIMALS
-from cohortwise.operators.rubric import MAX_KEY_ENTRIES, ScoringKey, first_of_each
+from cohortwise.operators.rubric import ScoringKey, first_of_each
 from cohortwise.session import collect_bounded, small_table
 
 PRIOR_STUDENTS = 25.0
@@ -71,7 +71,7 @@ def refit_points(
 def as_rubric(points: DataFrame, rubrics: DataFrame, revised_version: str) -> DataFrame:
     """The next version as a rubrics row: the texts of ``revised_version`` with the points of ``refit_points``."""
     scores: dict[str, dict[str, list]] = {}
-    cells = collect_bounded(points.where(F.col("points") != 0).select(*_CELL, "points"), MAX_KEY_ENTRIES, "points")
+    cells = collect_bounded(points.where(F.col("points") != 0).select(*_CELL, "points"), "keyEntries")
     for question, answer, department, value in sorted(cells):
         scores.setdefault(question, {}).setdefault(answer, []).append({"department": department, "points": value})
     lookup = constant(scores, "map<string, map<string, array<struct<department: string, points: double>>>>")

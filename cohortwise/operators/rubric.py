@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 from cohortwise.functions.columns import constant, is_true, or_zero
 from cohortwise.session import collect_bounded
 
-MAX_KEY_ENTRIES = 200_000
-
 _KEY_TYPE = """map<string, struct<
     departments: array<string>,
     questions: array<struct<id: string, slot: int, points: map<string, array<double>>>>>>"""
@@ -107,7 +105,7 @@ class ScoringKey:
     def of(cls, rubrics: DataFrame) -> ScoringKey:
         """Load the key from a rubrics table."""
         key = cls({}, {})
-        rows = collect_bounded(entries(rubrics).drop("department_codes"), MAX_KEY_ENTRIES, "scoring key entries")
+        rows = collect_bounded(entries(rubrics).drop("department_codes"), "keyEntries")
         for version, question, answer, department, points, declared in rows:
             departments = key.departments.setdefault(version, sorted(set(declared or ()) - {None}))
             questions = key.points.setdefault(version, {})

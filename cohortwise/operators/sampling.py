@@ -1,6 +1,6 @@
 """Seeded samples, splits and folds with exact sizes.
 
-Rows are put in the order of a seeded hash of their ``id``, which is one-to-one on 64-bit ids. Two
+Rows are put in the order of a seeded hash of their ``id``, which is one-to-one on 64-bit ids. A few
 passes over ids and labels find the hashes at which one part ends and the next begins. Assigning a row
 is then a comparison: feature columns are never shuffled, and neither row order nor partitioning matters.
 """
@@ -8,7 +8,6 @@ is then a comparison: feature columns are never shuffled, and neither row order
 from __future__ import annotations
 
 import math
-from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 from itertools import accumulate
@@ -17,14 +16,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.domain import SEED
-from cohortwise.functions.columns import constant
+from cohortwise.functions.columns import constant, look_up
 from cohortwise.session import collect_bounded
 
 SPLITS = ("train", "validation", "test")
 MIN_FOLDS, MAX_FOLDS = 2, 4
-MAX_CLASSES = 1024
 
-_BUCKET_BITS = 12
+_BUCKET_BITS = 16
+_ROWS_PER_SORT = 2**18
 
 
 class ShuffledClasses:
@@ -33,46 +32,36 @@ class ShuffledClasses:
     def __init__(self, rows: DataFrame, label: Column, purpose: str, seed: int = SEED):
         self._label = label
         self._key = F.xxhash64(F.lit(f"{purpose}:{seed}"), F.col("id"))
-        bucket = F.shiftright(self._key, 64 - _BUCKET_BITS)
-        self._keys = rows.select(label.alias("label"), bucket.alias("bucket"), self._key.alias("key"))
-        buckets = F.sort_array(F.collect_list(F.struct("bucket", "count"))).alias("buckets")
-        classes = self._keys.groupBy("label", "bucket").count().groupBy("label").agg(buckets)
-        classes = collect_bounded(classes.select("label", "buckets.bucket", "buckets.count"), MAX_CLASSES, "classes")
-        self._buckets = {row["label"]: row["bucket"] for row in classes}
-        self._starts = {row["label"]: [0, *accumulate(row["count"])] for row in classes}
-        self.sizes = {label: self._starts[label][-1] for label in sorted(self._starts)}
+        self._keys = rows.select(label.alias("label"), self._key.alias("key"))
+        self.sizes: dict[str, int] = dict(sorted(collect_bounded(self._keys.groupBy("label").count(), "classes")))
 
     def cut(self, part_sizes: Mapping[str, Sequence[int]]) -> Column:
         """The 0-based part of each row, given how many rows of every class each part gets."""
-        places = {
-            label: [self._place(label, rank) for rank in accumulate(sizes[:-1]) if rank < self.sizes[label]]
+        ranks = {
+            label: [rank for rank in accumulate(sizes[:-1]) if rank < self.sizes[label]]
             for label, sizes in part_sizes.items()
         }
-        keys = self._keys_at({place for starts in places.values() for place in starts})
-        first_keys = {label: [keys[place] for place in starts] for label, starts in places.items()}
-        bounds = F.try_element_at(constant(first_keys, "map<string, array<bigint>>"), self._label)
-        return F.size(F.filter(bounds, lambda bound: bound <= self._key))
-
-    def _place(self, label: str, rank: int) -> tuple[str, int, int]:
-        starts = self._starts[label]
-        index = bisect_right(starts, rank) - 1
-        return label, self._buckets[label][index], rank - starts[index] + 1
-
-    def _keys_at(self, places: set[tuple[str, int, int]]) -> dict[tuple[str, int, int], int]:
-        """Look up a few places. Only the buckets that hold them are sorted."""
-        if not places:
-            return {}
-        fields = ("label", "bucket", "number")
-        wanted = constant(
-            [dict(zip(fields, place)) for place in places], "array<struct<label: string, bucket: bigint, number: int>>"
-        )
-        number = F.row_number().over(Window.partitionBy("label", "bucket").orderBy("key"))
-        found = (
-            self._keys.where(F.array_contains(wanted["bucket"], F.col("bucket")))
-            .withColumn("number", number)
-            .where(F.array_contains(wanted, F.struct(*fields)))
-        )
-        return {tuple(row[field] for field in fields): row["key"] for row in found.collect()}
+        keys = self._keys_at(look_up(ranks, F.col("label"), "array<bigint>"))
+        first_keys = {label: [keys[label, rank] for rank in starts] for label, starts in ranks.items()}
+        return F.size(F.filter(look_up(first_keys, self._label, "array<bigint>"), lambda bound: bound <= self._key))
+
+    def _keys_at(self, wanted: Column) -> dict[tuple[str, int], int]:
+        """The keys at a few ranks of each class. Of large classes, only the buckets that hold those are sorted."""
+        rows = self._keys.withColumns({"bucket": F.lit(0), "start": F.lit(0)})
+        if max(self.sizes.values(), default=0) > _ROWS_PER_SORT:
+            rows = self._keys.withColumn("bucket", F.shiftright("key", 64 - _BUCKET_BITS))
+            start, size = F.col("start"), F.col("count")
+            buckets = (
+                rows.groupBy("label", "bucket")
+                .count()
+                .withColumn("start", F.sum(size).over(Window.partitionBy("label").orderBy("bucket")) - size)
+                .where(F.exists(wanted, lambda rank: rank.between(start, start + size - 1)))
+            )
+            # There is at most one bucket for each wanted rank, and those were counted on the way here.
+            rows = rows.join(F.broadcast(buckets), ["label", "bucket"])
+        rank = F.col("start") + F.row_number().over(Window.partitionBy("label", "bucket").orderBy("key")) - 1
+        found = rows.select("label", rank.alias("rank"), "key").where(F.array_contains(wanted, F.col("rank")))
+        return {(label, rank): key for label, rank, key in found.collect()}
 
 
 def sample(rows: DataFrame, fraction: float = 0.05, seed: int = SEED) -> DataFrame:
@@ -84,6 +73,14 @@ def sample(rows: DataFrame, fraction: float = 0.05, seed: int = SEED) -> DataFra
     return rows.where(shuffled.cut({label: (size, shuffled.sizes[label] - size) for label, size in drawn.items()}) == 0)
 
 
+def stratified_sample(rows: DataFrame, label: Column, size: int, seed: int = SEED) -> DataFrame:
+    """Draw ``size`` rows, or all if there are fewer: one of every class, and the rest in proportion to the classes."""
+    shuffled = ShuffledClasses(rows, label.cast("string"), "stratified sample", seed)
+    others = {name: count - 1 for name, count in shuffled.sizes.items()}
+    drawn = _apportion(others, min(Fraction(max(size - len(others), 0), sum(others.values()) or 1), Fraction(1)))
+    return rows.where(shuffled.cut({name: (1 + count, others[name] - count) for name, count in drawn.items()}) == 0)
+
+
 def split_sizes(sizes: Mapping[str, int], validation: float = 0.15, test: float = 0.2) -> dict[str, tuple[int, ...]]:
     """Each class's rows in train, validation and test. Test is set aside first; both held-out parts round up."""
     if not (validation >= 0 and test >= 0 and validation + test < 1):
@@ -132,7 +129,7 @@ def _apportion(sizes: Mapping[str, int], share: Fraction) -> dict[str, int]:
     wanted = math.ceil(total * share)
     shares = {label: divmod(size * wanted, total or 1) for label, size in sizes.items()}
     spare = wanted - sum(whole for whole, _ in shares.values())
-    favoured = sorted(shares, key=lambda label: (-shares[label][1], label))[:spare]
+    favoured = set(sorted(shares, key=lambda label: (-shares[label][1], label))[:spare])
     return {label: whole + (label in favoured) for label, (whole, _) in shares.items()}
 
 

@@ -20,14 +20,13 @@ from cohortwise.operators.registrations import course_code
 from cohortwise.session import collect_bounded
 
 STUDENT_FEATURES = ("gpa", "total", "grade4totalcourses", "percentage")
-MAX_REGISTERED_FEATURES = 200_000
 
 
 def registered_features(registry: DataFrame) -> dict[str, list[str | None]]:
     """Every registered model's ordered feature list."""
     features = registry.select("model_name", F.posexplode_outer("features").alias("index", "feature"))
     models: dict[str, list[str | None]] = {}
-    rows = collect_bounded(features, MAX_REGISTERED_FEATURES, "features of registered models")
+    rows = collect_bounded(features, "registeredFeatures")
     for model, index, feature in sorted(rows, key=lambda row: row[:2]):
         models.setdefault(model, []).extend([] if index is None else [feature])
     return models

@@ -14,10 +14,9 @@ from cohortwise.functions.text import non_empty, strip
 from cohortwise.operators.catalog import is_humanities
 from cohortwise.operators.transcripts import enrolments, is_training_program
 from cohortwise.session import collect_bounded
-from cohortwise.sources.sheets import MAX_COLUMNS, by_position
+from cohortwise.sources.sheets import by_position
 
 STUDENT_COLUMNS = ("gpa", "min_gpa", "program")
-MAX_COURSES = (MAX_COLUMNS - 1 - len(STUDENT_COLUMNS)) // len(MARKS)
 
 
 def retained_codes(transcripts: DataFrame, listed: DataFrame | None = None, exclude_hu: bool = False) -> list[str]:
@@ -27,7 +26,7 @@ def retained_codes(transcripts: DataFrame, listed: DataFrame | None = None, excl
         codes = codes.join(listed, "code", "left_semi")
     if exclude_hu:
         codes = codes.where(~is_humanities())
-    return sorted(row["code"] for row in collect_bounded(codes, MAX_COURSES, "courses in a wide table"))
+    return sorted(row["code"] for row in collect_bounded(codes, "courses"))
 
 
 def latest_marks(transcripts: DataFrame, codes: Sequence[str]) -> DataFrame:

@@ -10,10 +10,8 @@ from cohortwise.functions.columns import named
 from cohortwise.functions.text import canonical, fold, strip
 from cohortwise.operators.ranking import with_number_position
 from cohortwise.operators.registrations import first_student, own_attempt, profile_fields
-from cohortwise.session import broadcast_if_small
 
 PROFILE_COLUMNS = ("program", "min_gpa", "gpa", "total", "max_total", "percentage")
-PAGE_SIZE = 2**16
 
 
 def is_catalog_program(program: Column | str = "program") -> Column:
@@ -70,39 +68,29 @@ def count_programs(transcripts: DataFrame) -> DataFrame:
     )
 
 
-def nest(registrations: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
-    """Assemble each student's profile and their ``courses`` in registration order.
+def nest(registrations: DataFrame) -> DataFrame:
+    """One transcript per student: their ``id``, their profile, and their ``courses`` in registration order.
 
-    A transcript is one row with ``page`` 0. Only an id with more than ``page_size`` registrations, such
-    as a shared placeholder, is spread over several pages: ranges of that many ids, named by their first.
+    Copies are removed first, spread over all tasks. Only what ends up in a student's row meets in one.
     """
-    students = registrations.groupBy("student_id").agg(F.count("*").alias("rows"), first_student().alias("overall"))
-    oversized = broadcast_if_small(students.where(F.col("rows") > page_size))
-    range_start = F.col("registration_id") - F.pmod("registration_id", F.lit(page_size))
-    page = F.when(F.col("rows").isNull(), 0).otherwise(range_start)
     attempts = registrations.select(
         "registration_id", "student_id", "student", F.struct(*own_attempt()).alias("course")
     )
     courses = F.sort_array(F.collect_list(F.struct("registration_id", "course")))["course"]
     return (
         attempts.distinct()
-        .join(oversized, "student_id", "left")
-        .groupBy("student_id", page.alias("page"))
-        .agg(courses.alias("courses"), F.coalesce(F.first("overall"), first_student()).alias("student"))
-        .select("student_id", "page", *named(profile_fields(F.col("student"))), "courses")
+        .groupBy(F.col("student_id").alias("id"))
+        .agg(courses.alias("courses"), first_student().alias("student"))
+        .select("id", *named(profile_fields(F.col("student"))), "courses")
     )
 
 
-def summarize(pages: DataFrame) -> DataFrame:
-    """One row per transcript of ``nest``: its profile, its length, and its codes and grades joined by ``|``."""
-    digest = F.struct(
-        "page",
+def summarize(transcripts: DataFrame) -> DataFrame:
+    """Per transcript of ``nest``: its student, profile and length, and its codes and grades joined by ``|``."""
+    return transcripts.select(
+        F.col("id").alias("student_id"),
+        *PROFILE_COLUMNS,
+        F.size("courses").alias("course_count"),
         F.array_join("courses.code", "|", "").alias("codes"),
         F.array_join("courses.grade", "|", "").alias("grades"),
     )
-    transcripts = pages.groupBy("student_id", *PROFILE_COLUMNS).agg(
-        F.sum(F.size("courses")).cast("int").alias("course_count"),
-        F.sort_array(F.collect_list(digest)).alias("pages"),
-    )
-    joined = {name: F.array_join(f"pages.{name}", "|") for name in ("codes", "grades")}
-    return transcripts.withColumns(joined).drop("pages")

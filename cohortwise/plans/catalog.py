@@ -9,12 +9,11 @@ from cohortwise.operators import catalog as courses
 from cohortwise.operators.responses import COURSE_ONLY, parse
 from cohortwise.operators.transcripts import is_catalog_program
 from cohortwise.plans.stages import Report, reported
-from cohortwise.session import TooManyRows
 from cohortwise.sources import schemas
+from cohortwise.sources.descriptions import write_descriptions
 from cohortwise.sources.records import read_records, write_json
 
 REFRESHED_CATALOG = f"{schemas.CATALOG}, action string, changed_fields int"
-MAX_DOCUMENT_COURSES = 100_000
 
 
 def build_catalog(spark: SparkSession, responses: str, output: str) -> Report:
@@ -48,13 +47,7 @@ def simplify_catalog(spark: SparkSession, catalog: str, output: str) -> Report:
 def export_descriptions(spark: SparkSession, catalog: str, output: str) -> Report:
     """Write the faculty's own courses with their descriptions as one JSON document."""
     described = courses.faculty_descriptions(read_records(spark, catalog, schemas.CATALOG))
-    if (count := described.count()) > MAX_DOCUMENT_COURSES:
-        raise TooManyRows(f"{count:,} courses are too many for one JSON document.")
-    document = described.agg(
-        F.array().alias("programs"), F.sort_array(F.collect_list(F.struct(*described.columns))).alias("courses")
-    )
-    write_json(document, output, schemas.DESCRIPTIONS)
-    return reported("export_descriptions", courses_saved=count)
+    return reported("export_descriptions", courses_saved=write_descriptions(described, output))
 
 
 def refresh_catalog(spark: SparkSession, responses: str, catalog: str, output: str) -> Report:

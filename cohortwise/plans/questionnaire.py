@@ -33,7 +33,7 @@ def import_rubric(spark: SparkSession, document: str, version: str, output: str)
 def check_rubric(spark: SparkSession, rubrics: str) -> Report:
     """List the scores for undeclared departments and the repeated answer ids, which scoring ignores."""
     found = rubric.problems(read_records(spark, rubrics, schemas.RUBRIC))
-    problems = [row.asDict() for row in collect_bounded(found, rubric.MAX_KEY_ENTRIES, "rubric problems")]
+    problems = [row.asDict() for row in collect_bounded(found, "keyEntries")]
     if problems:
         log.warning("The rubric has %d entries that scoring ignores, such as %s.", len(problems), problems[0])
     return reported("check_rubric", problems=problems)

@@ -29,7 +29,8 @@ def build_training_table(
         listed = read_records(spark, catalog, schemas.CATALOG).where(is_pre_specialization())
     codes = retained_codes(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS), listed, exclude_hu)
     students, read = read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), Observation()
-    table = pivot(students.observe(read, F.count("*").alias("rows")), codes)
+    identified = students.withColumn("id", F.coalesce("id", F.raise_error(f"A transcript in {transcripts} has no id.")))
+    table = pivot(identified.observe(read, F.count("*").alias("rows")), codes)
     kept = write_sheet(table, output)
     return reported(
         "build_training_table",

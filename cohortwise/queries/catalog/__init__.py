@@ -9,6 +9,7 @@ from cohortwise.operators.ranking import with_text_position
 from cohortwise.plans import catalog
 from cohortwise.session import work_folder
 from cohortwise.sources import schemas
+from cohortwise.sources.descriptions import read_descriptions
 from cohortwise.sources.records import read_records, table_path, table_paths
 
 
@@ -37,10 +38,7 @@ def export_course_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the faculty's course descriptions as one JSON document, and give one row per course in it."""
     output = work_folder(spark, "descriptions")
     catalog.export_descriptions(spark, table_path(data_dir, "course_catalog"), output)
-    document = read_records(spark, output, schemas.DESCRIPTIONS)
-    return document.select("programs", F.posexplode("courses").alias("index", "course")).select(
-        "course.*", (F.col("index") + 1).alias("position"), F.size("programs").alias("program_count")
-    )
+    return read_descriptions(spark, output)
 
 
 def simplify_course_list(spark: SparkSession, data_dir: str) -> DataFrame:

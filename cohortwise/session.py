@@ -27,6 +27,9 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Tables that describe a schema or a scoring key are collected. ``spark.cohortwise.limit.<name>`` raises their limits.
+LIMITS = {"classes": 1_000_000, "courses": 10_000, "keyEntries": 200_000, "registeredFeatures": 200_000}
+
 
 class TooManyRows(ValueError):
     """A table that has to be small, such as a label set or a scoring key, is not."""
@@ -97,11 +100,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
-def collect_bounded(rows: DataFrame, limit: int, what: str) -> list[Row]:
-    """Collect a table that defines a schema or a model. More than ``limit`` rows are an error."""
+def limit_of(spark: SparkSession, name: str) -> int:
+    """One of the ``LIMITS``, as the session sets it."""
+    return int(spark.conf.get(f"spark.cohortwise.limit.{name}", str(LIMITS[name])))
+
+
+def collect_bounded(rows: DataFrame, name: str) -> list[Row]:
+    """Collect a table that defines a schema or a model. More rows than the named limit are an error."""
+    limit = limit_of(rows.sparkSession, name)
     collected = rows.limit(limit + 1).collect()
     if len(collected) > limit:
-        raise TooManyRows(f"Expected at most {limit:,} {what}; check the input.")
+        raise TooManyRows(f"Expected at most {limit:,} {name}. Check the input or raise spark.cohortwise.limit.{name}.")
     return collected
 
 

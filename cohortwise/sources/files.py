@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
+from functools import partial
 from typing import Any
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+_FIRST_CHUNK_BYTES = 2**13
+_CHUNK_BYTES = 2**24
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
@@ -42,19 +46,46 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256("\n".join(sorted(entries)).encode("utf-8")).hexdigest()
 
 
-def read_bytes(spark: SparkSession, path: str, limit: int = 2**30) -> bytes:
-    """The first ``limit`` bytes of a file, decompressed if its name says so."""
+def read_chunks(spark: SparkSession, path: str) -> Iterator[bytes]:
+    """A file's content in growing chunks, decompressed if its name says so."""
     system, location = _locate(spark, path)
     codecs = _hadoop(spark, "io.compress.CompressionCodecFactory")(system.getConf())
     codec = codecs.getCodec(location)
-    raw = system.open(location)
+    raw, length = system.open(location), _FIRST_CHUNK_BYTES
     with closing(codec.createInputStream(raw) if codec else raw) as stream:
-        return bytes(stream.readNBytes(limit))
+        while chunk := bytes(stream.readNBytes(length)):
+            yield chunk
+            length = min(16 * length, _CHUNK_BYTES)
+
+
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """All of a file."""
+    return b"".join(read_chunks(spark, path))
 
 
-def read_text(spark: SparkSession, path: str, limit: int = 2**30) -> str:
-    """``read_bytes`` as UTF-8 text."""
-    return read_bytes(spark, path, limit).decode("utf-8-sig", errors="replace")
+def read_start(spark: SparkSession, path: str, suffices: Callable[[str], object]) -> str:
+    """The start of a UTF-8 file: more and more of it, until it ``suffices`` or ends."""
+    content, start = b"", ""
+    with closing(read_chunks(spark, path)) as chunks:
+        for chunk in chunks:
+            content += chunk
+            if suffices(start := content.decode("utf-8-sig", errors="replace")):
+                break
+    return start
+
+
+def concatenate(spark: SparkSession, path: str, parts: Sequence[str], head: bytes, tail: bytes, skip: int) -> None:
+    """Create a file of ``head``, the ``parts`` less their first ``skip`` bytes, and ``tail``, in constant memory."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as target:
+        target.write(bytearray(head))
+        for part in filter(partial(size, spark), parts):
+            own_system, own_location = _locate(spark, part)
+            with closing(own_system.open(own_location)) as source:
+                source.seek(skip)
+                source.transferTo(target)
+            skip = 0
+        target.write(bytearray(tail))
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
@@ -68,7 +99,7 @@ def read_json(spark: SparkSession, path: str) -> Any:
     """Load a small JSON file."""
     if not exists(spark, path):
         raise FileNotFoundError(f"The required file {path} is missing.")
-    return json.loads(read_text(spark, path))
+    return json.loads(read_bytes(spark, path))
 
 
 def write_json(spark: SparkSession, path: str, document: Any) -> None:

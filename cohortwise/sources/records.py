@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -11,14 +12,15 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortwise.sources import files, schemas, versions
 
-_SNIFFED_BYTES = (2**12, 2**18, 2**24)
+_SNIFFED_CHARS = 2**24
 _SMALL_INPUT_BYTES_PER_CORE = 2**23
+_TASK_BYTES = 2**27
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -32,21 +34,27 @@ def table_paths(data_dir: str, *names: str) -> list[str]:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a warehouse table. ``spread`` is for jobs with costly rows; see ``spread_small_input``."""
+    """Read a warehouse table. ``spread`` is for jobs with costly rows; see ``spread_input``."""
     path = table_path(data_dir, name)
     reader = spark.read.schema(schemas.TABLES[name].lower()) if name in schemas.TABLES else spark.read
     rows = reader.parquet(path)
-    return spread_small_input(rows, path) if spread else rows
+    return spread_input(rows, path) if spread else rows
 
 
 def read_records(spark: SparkSession, path: str, schema: str, *, spread: bool = False) -> DataFrame:
-    """Read Parquet, JSON Lines or files that each hold one JSON array. Columns come in lower case."""
-    path = versions.resolve(spark, path)
-    if is_parquet(spark, path):
-        rows = spark.read.schema(schema.lower()).parquet(path)
+    """Read Parquet, JSON Lines or files that each hold one JSON array. Columns come in lower case.
+
+    Absent fields are null, but files without the schema's first field hold some other table, and are refused.
+    """
+    path, key = versions.resolve(spark, path), schema.split()[0]
+    if not is_parquet(spark, path):
+        rows, splittable = _read_json(spark, path, schema)
+        rows = _rename(rows, schema.lower())
+    elif key.lower() in map(str.lower, spark.read.parquet(path).columns):
+        rows, splittable = spark.read.schema(schema.lower()).parquet(path), True
     else:
-        rows = _rename(_read_json(spark, path, schema), schema.lower())
-    return spread_small_input(rows, path) if spread else rows
+        raise ValueError(f"{path} is invalid: it has no column {key}.")
+    return spread_input(rows, path, splittable) if spread else rows
 
 
 def read_parquet(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
@@ -92,11 +100,13 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(unquote(name) for name in spark.read.text(path).inputFiles())
 
 
-def spread_small_input(rows: DataFrame, path: str) -> DataFrame:
-    """Deal the rows to all cores if their files are too small to keep every core busy."""
+def spread_input(rows: DataFrame, path: str, splittable: bool = True) -> DataFrame:
+    """Deal the rows to all cores if their files are too small, or too few and not ``splittable``, to keep them busy."""
     spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(cores) if files.size(spark, path) < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
+    cores, size = spark.sparkContext.defaultParallelism, files.size(spark, path)
+    tasks = max(cores, math.ceil(size / _TASK_BYTES))
+    too_few = not splittable and 2 * len(rows.inputFiles()) <= tasks
+    return rows.repartition(tasks) if too_few or size < cores * _SMALL_INPUT_BYTES_PER_CORE else rows
 
 
 @contextmanager
@@ -116,20 +126,24 @@ def _rename(rows: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
 
 
-def _read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read each file in the layout it has. The part files of a Spark job are known to be JSON Lines."""
+def _read_json(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, bool]:
+    """Read each file in the layout it has, and tell if all are JSON Lines, as the part files of a Spark job are."""
     key = schema.split()[0]
     names = data_files(spark, path)
     arrays = {name for name in names if not _is_part_file(name) and _holds_array(spark, name, key)}
     if not arrays:
-        return spark.read.json(path, schema, mode="FAILFAST")
+        return _json_reader(spark).json(path, schema, mode="FAILFAST"), True
     layouts = {True: sorted(arrays), False: [name for name in names if name not in arrays]}
     parts = [
-        spark.read.json(paths, schema, multiLine=is_array, mode="FAILFAST")
+        _json_reader(spark).json(paths, schema, multiLine=is_array, mode="FAILFAST")
         for is_array, paths in layouts.items()
         if paths
     ]
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(DataFrame.unionByName, parts), False
+
+
+def _json_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.option("maxStringLen", 2**31 - 1)
 
 
 def _is_part_file(path: str) -> bool:
@@ -138,12 +152,16 @@ def _is_part_file(path: str) -> bool:
 
 def _holds_array(spark: SparkSession, path: str, key: str) -> bool:
     """Tell one JSON array from JSON Lines, whose first line is a record with ``key``. Refuse the rest."""
-    for limit in _SNIFFED_BYTES:
-        first_line, line_break, _ = files.read_text(spark, path, limit).lstrip().partition("\n")
-        if first_line.startswith("["):
-            return True
-        if line_break:
-            break
+
+    def suffices(start: str) -> bool:
+        return start.lstrip().startswith("[") or "\n" in start.lstrip() or len(start) > _SNIFFED_CHARS
+
+    first_line = files.read_start(spark, path, suffices).lstrip().partition("\n")[0]
+    if first_line.startswith("["):
+        return True
+    if len(first_line) > _SNIFFED_CHARS:
+        # A record this long is left to an executor.
+        first_line = _json_reader(spark).json(path, f"{key} string").select(F.to_json(F.struct(key))).first()[0]
     try:
         record = json.loads(first_line)
     except ValueError:

@@ -38,10 +38,7 @@ CATALOG = """
 
 COURSE_LIST = "code string, name string"
 
-DESCRIPTIONS = """
-    programs array<string>,
-    courses array<struct<
-        code: string, name: string, arabicName: string, type: string, courseDescription: string>>"""
+DESCRIBED_COURSE = "struct<code: string, name: string, arabicName: string, type: string, courseDescription: string>"
 
 REGISTRATION = f"""
     registration_id bigint, student_id bigint, recorded_at timestamp_ntz,

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
 from collections import Counter
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from cohortwise.functions.marks import NUMERIC_MARKS
+from cohortwise.functions.marks import MARK_COLUMNS, NUMERIC_MARKS
 from cohortwise.functions.text import WHITE_SPACE
-from cohortwise.session import session_settings
-from cohortwise.sources import records, versions
-
-MAX_COLUMNS = 2**15
+from cohortwise.session import limit_of, session_settings
+from cohortwise.sources import files, records, versions
 
 # RFC 4180 quoting, with padding and line breaks inside cells left exactly as they are.
 _DIALECT = {
@@ -21,18 +23,20 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
-    "maxColumns": MAX_COLUMNS,
 }
 
 # Naming a null text that no cell holds makes Spark read only bare empty cells as null, and "" as empty.
 _NO_TEXT = "\0no text\0"
 
+# The files that one Spark job wrote differ only in their numbers, and share a header.
+_PART_NUMBERS = re.compile(r"/part-\d+(-[0-9a-f-]{36})-c\d+")
+
 
 def write_sheet(sheet: DataFrame, path: str) -> int:
     """Publish a CSV table with a header and nulls as empty cells. Returns its number of rows."""
 
     def write(writer: DataFrameWriter, folder: str) -> None:
-        writer.options(**_DIALECT).csv(folder, header=True, lineSep="\n")
+        writer.options(**_DIALECT, maxColumns=len(sheet.columns) + 1).csv(folder, header=True, lineSep="\n")
 
     # Course codes that differ only in case are different courses, and so different columns.
     has_twins = len({name.lower() for name in sheet.columns}) < len(sheet.columns)
@@ -44,21 +48,23 @@ def read_sheet(spark: SparkSession, candidates: str | Sequence[str], *, spread:
     """Read the first candidate path that exists, as CSV or Parquet.
 
     ``id`` becomes a number and all other CSV cells stay text. Header names are stripped, unless the
-    padding is all that tells two of them apart.
+    padding is all that tells two of them apart. Each CSV file is read by its own header, and the columns
+    that it lacks are empty.
     """
     path = versions.resolve(spark, *([candidates] if isinstance(candidates, str) else candidates))
-    sheet = spark.read.parquet(path) if records.is_parquet(spark, path) else _read_csv(spark, path, _text_type)
-    stripped = [name.strip(WHITE_SPACE) for name in sheet.columns]
-    uses = Counter(stripped)
-    sheet = sheet.toDF(*(bare if uses[bare] == 1 else name for bare, name in zip(stripped, sheet.columns)))
+    if is_parquet := records.is_parquet(spark, path):
+        sheet = spark.read.parquet(path, mergeSchema=True)
+        sheet = sheet.toDF(*_stripped(sheet.columns))
+    else:
+        sheet = _read_csv(spark, path, _text_type, _stripped)
     if "id" not in sheet.columns:
         raise ValueError(f"The table at {path} has no id column.")
-    return records.spread_small_input(sheet, path) if spread else sheet
+    return records.spread_input(sheet, path, splittable=is_parquet) if spread else sheet
 
 
 def read_typed_sheet(spark: SparkSession, path: str) -> DataFrame:
     """Read a clean CSV table under its exact header, whose names tell which columns are numbers."""
-    return _read_csv(spark, versions.resolve(spark, path), _mark_type)
+    return _read_csv(spark, versions.resolve(spark, path), _mark_type, list)
 
 
 def by_position(sheet: DataFrame) -> tuple[DataFrame, dict[str, str]]:
@@ -78,12 +84,46 @@ def _mark_type(name: str) -> str:
     return "double" if name.rpartition("_")[2].lower() in (*NUMERIC_MARKS, "gpa") else _text_type(name)
 
 
-def _read_csv(spark: SparkSession, path: str, type_of: Callable[[str], str]) -> DataFrame:
-    names = records.data_files(spark, path)
-    options = {**_DIALECT, "multiLine": True, "nullValue": _NO_TEXT}
-    first_line = spark.read.options(**options).csv(names[0]).first() if names else None
-    if first_line is None:
+def _stripped(header: Sequence[str]) -> list[str]:
+    stripped = [name.strip(WHITE_SPACE) for name in header]
+    uses = Counter(stripped)
+    return [bare if uses[bare] == 1 else name for bare, name in zip(stripped, header)]
+
+
+def _read_csv(
+    spark: SparkSession, path: str, type_of: Callable[[str], str], clean: Callable[[Sequence[str]], list[str]]
+) -> DataFrame:
+    by_writer: dict[str, list[str]] = {}
+    for name in records.data_files(spark, path):
+        by_writer.setdefault(_PART_NUMBERS.sub(r"/part\1", name), []).append(name)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    for names in by_writer.values():
+        if header := tuple(clean(_header(spark, names[0]))):
+            if "id" not in _stripped(header):
+                raise ValueError(f"The table at {names[0]} has no id column.")
+            by_header.setdefault(header, []).extend(names)
+    if not by_header:
         raise ValueError(f"The table at {path} has no header.")
-    header = [name or "" for name in first_line]
-    schema = ", ".join(f"c{position} {type_of(name)}" for position, name in enumerate(header))
-    return spark.read.options(**options).csv(path, schema, header=True).toDF(*header)
+
+    # A column is known by its name and, where a header repeats that, by which of them it is.
+    position_of: dict[tuple[str, int], int] = {}
+    most_columns = (len(MARK_COLUMNS) + 1) * limit_of(spark, "courses")
+    options = {**_DIALECT, "multiLine": True, "nullValue": _NO_TEXT, "maxColumns": most_columns}
+    parts = []
+    for header, names in by_header.items():
+        seen, fields = Counter(), []
+        for name in header:
+            seen[name] += 1
+            fields.append(f"c{position_of.setdefault((name, seen[name]), len(position_of))} {type_of(name)}")
+        source = names if len(by_header) > 1 else path
+        parts.append(spark.read.options(**options).csv(source, ", ".join(fields), header=True))
+    sheet = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return sheet.toDF(*(name for name, _ in position_of))
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    def has_whole_line(start: str) -> bool:
+        return any("\n" in unquoted or "\r" in unquoted for unquoted in start.lstrip().split('"')[::2])
+
+    lines = io.StringIO(files.read_start(spark, path, has_whole_line), newline="")
+    return next(filter(None, csv.reader(lines)), [])

@@ -7,10 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cohortwise.learning import calibration
 from cohortwise.learning.calibration import fit_sigmoids
 from cohortwise.queries.definitions import sql_for
 from cohortwise.queries.evaluation import apply_sigmoid_calibration, fit_sigmoid_calibration
-from tests.support import duck, table
+from tests.support import assert_same_rows, duck, table, tuples
 
 
 def solve(scores, positive):
@@ -92,3 +93,11 @@ def test_logged_scores_are_fitted_and_recalibrated(spark, request, warehouse):
         totals[student, model] += adjusted[student, model, department]
     applied = {row[:3]: row["probability"] for row in apply_sigmoid_calibration(spark, folder).collect()}
     assert applied == pytest.approx({key: score / totals[key[:2]] for key, score in adjusted.items()}, rel=1e-6)
+
+
+def test_more_groups_than_are_fitted_at_once_get_the_same_sigmoids(spark, monkeypatch):
+    generator = np.random.default_rng(1)
+    rows = cases(spark, {f"g{number}": (generator.random(30), generator.random(30) < 0.4) for number in range(9)})
+    together = tuples(fit_sigmoids(rows, ["name"]))
+    monkeypatch.setattr(calibration, "SIGMOIDS_AT_ONCE", 6)
+    assert_same_rows(tuples(fit_sigmoids(rows, ["name"])), together)

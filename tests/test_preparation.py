@@ -7,12 +7,15 @@ from datetime import datetime
 
 import pytest
 
-from cohortwise.operators import transcripts
 from cohortwise.plans import catalog, ingest, tables
+from cohortwise.session import session_settings
 from cohortwise.sources import schemas
-from cohortwise.sources.records import read_parquet, read_records, read_table
+from cohortwise.sources.descriptions import read_descriptions
+from cohortwise.sources.records import read_parquet, read_records, read_table, table_path
 from cohortwise.sources.sheets import read_typed_sheet
-from tests.support import assert_matches_sql, save, table, tuples
+from cohortwise.streaming import portal
+from cohortwise.streaming.runner import Arrivals
+from tests.support import save, table, tuples
 
 # The students and the broken bodies in this file are made up for the tests.
 STUDENT = {"gpa": 3.1, "program": {"name": " Computer  Science "}}
@@ -90,7 +93,7 @@ def test_catalog_exports_read_json_and_report_their_counts(spark, stored, tmp_pa
     assert catalog.simplify_catalog(spark, str(source), f"{tmp_path}/a") == {"courses_read": 4, "courses_kept": 1}
     assert catalog.reduce_catalog(spark, str(source), f"{tmp_path}/b")["courses_removed"] == 3
     assert catalog.export_descriptions(spark, str(source), f"{tmp_path}/c") == {"courses_saved": 2}
-    [document] = tmp_path.glob("c/*/part-*")
+    [document] = tmp_path.glob("c/*/*.json")
     blank = dict.fromkeys(("name", "arabicName", "type", "courseDescription"))
     expected = [blank | {"code": "STR900", "arabicName": "مقرر"}, blank | {"code": "cs101"}]
     assert json.loads(document.read_text(encoding="utf-8")) == {"programs": [], "courses": expected}
@@ -134,9 +137,60 @@ def test_preparation_resumes_and_notices_new_input(spark, stored, tmp_path, monk
     assert tuples(read_typed_sheet(spark, f"{tmp_path}/run/training_table"), "DS4_grade") == [("P",)]
 
 
-def test_an_oversized_transcript_is_paged_without_changing_its_summary(spark, odd_dir):
-    pages = transcripts.nest(read_table(spark, odd_dir, "registrations"), page_size=20)
-    lengths = tuples(pages.selectExpr("student_id", "size(courses)"))
-    assert max(length for _, length in lengths) <= 20
-    assert sum(student == 0 for student, _ in lengths) > 5
-    assert_matches_sql(transcripts.summarize(pages), "nest_transcripts", odd_dir)
+def test_a_very_long_transcript_is_one_row_however_often_its_rows_arrive(spark, tmp_path):
+    rows = spark.range(70_000).selectExpr("1000 * id AS registration_id", "7L AS student_id", "string(id) AS grade")
+    for name, delivered in {"once": rows, "twice": rows.union(rows)}.items():
+        source = save(delivered, tmp_path / f"{name}.parquet")
+        assert ingest.nest_registrations(spark, source, f"{tmp_path}/{name}") == {"transcripts": 1}
+        written = read_parquet(spark, f"{tmp_path}/{name}")
+        assert tuples(written, "id", "courses.grade") == [(7, list(map(str, range(70_000))))]
+
+
+def test_nested_registrations_keep_their_ids_in_the_training_table(spark, small_dir, tmp_path):
+    ingest.nest_registrations(spark, table_path(small_dir, "registrations"), f"{tmp_path}/nested")
+    kept = tables.build_training_table(spark, f"{tmp_path}/nested", f"{tmp_path}/table")["students_kept"]
+    ids = set(tuples(read_typed_sheet(spark, f"{tmp_path}/table"), "id"))
+    assert len(ids) == kept > 0 and ids <= set(tuples(read_table(spark, small_dir, "registrations"), "student_id"))
+    with pytest.raises(ValueError, match="no column id"):
+        tables.build_training_table(spark, table_path(small_dir, "registrations"), f"{tmp_path}/table")
+
+
+def test_a_value_of_the_wrong_type_is_null_and_its_record_stays(spark, tmp_path):
+    misfits = [True, False, [1], {"a": 1}]
+    body = [
+        {"grade": value, "points": value, "result": 80, "course": {"code": value, "name": "x", "numOfHours": value}}
+        for value in misfits
+    ]
+    body += [{"result": " 80", "points": text, "course": {"name": "x", "numOfHours": text}} for text in ("12d", "0x1p3")]
+    body[0]["student"] = {"gpa": True, "total": 5, "program": {"name": ["X"]}}
+    source = responses(spark, tmp_path / "in" / "responses.parquet", (1, 200, body))
+    ingest.ingest_transcripts(spark, source, f"{tmp_path}/batch")
+    portal.follow_transcripts(spark, Arrivals(f"{tmp_path}/in"), f"{tmp_path}/stream")
+    batch = read_records(spark, f"{tmp_path}/batch/transcripts", schemas.TRANSCRIPT)
+    for transcript in (batch.first(), portal.transcripts_table(spark, f"{tmp_path}/stream").read().first()):
+        assert (transcript["gpa"], transcript["program"], transcript["total"]) == (None, None, 5)
+        known = [[value for value in course if value is not None] for course in transcript["courses"]]
+        assert known == [["x", 80]] * 6
+    assert catalog.build_catalog(spark, source, f"{tmp_path}/catalog") == {"courses": 0}
+
+
+def test_a_valid_body_with_a_huge_string_keeps_its_records(spark, tmp_path):
+    body = json.dumps({"padding": "x" * 21_000_000, "content": [record("CS1", "B"), 7, record("MA2", "A")]})
+    source = responses(spark, tmp_path / "responses.parquet", (1, 200, body), (2, 200, body[:-1]))
+    ingest.ingest_transcripts(spark, source, str(tmp_path))
+    written = read_records(spark, f"{tmp_path}/transcripts", schemas.TRANSCRIPT)
+    assert tuples(written, "id", "gpa", "courses.code", "error") == [
+        (1, 3.1, ["CS1", "MA2"], None),
+        (2, None, [], "invalid-json"),
+    ]
+
+
+def test_a_catalog_of_any_size_is_one_sorted_document(spark, tmp_path):
+    source = save(spark.range(120_000).selectExpr("concat('CS', id) AS code"), tmp_path / "catalog.parquet")
+    codes = sorted(f"CS{number}" for number in range(120_000))
+    in_many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1m"}
+    with session_settings(spark, in_many_tasks):
+        assert catalog.export_descriptions(spark, source, f"{tmp_path}/out") == {"courses_saved": len(codes)}
+        assert tuples(read_descriptions(spark, f"{tmp_path}/out"), "position", "code") == list(enumerate(codes, 1))
+    [document] = tmp_path.glob("out/*/*.json")
+    assert [course["code"] for course in json.loads(document.read_bytes())["courses"]] == codes

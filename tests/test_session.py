@@ -27,9 +27,11 @@ def test_a_cluster_never_falls_back_to_a_local_folder(master):
 
 
 def test_too_many_rows_are_an_error_rather_than_cut_off(spark):
-    assert len(collect_bounded(spark.range(3), 3, "things")) == 3
-    with pytest.raises(TooManyRows, match="at most 3 things"):
-        collect_bounded(spark.range(4), 3, "things")
+    with session_settings(spark, {"spark.cohortwise.limit.courses": "3"}):
+        assert len(collect_bounded(spark.range(3), "courses")) == 3
+        with pytest.raises(TooManyRows, match="at most 3 courses.*spark.cohortwise.limit.courses"):
+            collect_bounded(spark.range(4), "courses")
+    assert len(collect_bounded(spark.range(4), "courses")) == 4
 
 
 def test_settings_are_restored_after_a_failure(spark):

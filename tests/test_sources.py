@@ -10,9 +10,10 @@ from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from cohortwise.operators.keyed import last_per_key
-from cohortwise.sources import schemas, versions
+from cohortwise.sources import files, schemas, versions
 from cohortwise.sources.database import Database, TableDefinition, read_database_table, upsert_database_table
 from cohortwise.sources.keyed_table import KeyedTable
 from cohortwise.sources.records import read_parquet, read_records, write_json, write_parquet
@@ -82,6 +83,30 @@ def test_a_spreadsheet_export_is_read_from_the_first_existing_candidate(spark, t
     assert tuples(sheet) == [(1, "2.5", "two\nlines"), (2, None, "x")]
 
 
+def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id,gpa,program\n1,3.5,AI\n")
+    (tmp_path / "b.csv").write_text('"new\ncolumn", id,program,gpa \n80,2,CS,2.5\n')
+    (tmp_path / "c.csv").write_text("")
+    sheet = read_sheet(spark, str(tmp_path))
+    assert sheet.columns == ["id", "gpa", "program", "new\ncolumn"]
+    assert tuples(sheet) == [(1, "3.5", "AI", None), (2, "2.5", "CS", "80")]
+    (tmp_path / "d.csv").write_text("student,gpa\n3,1.0\n")
+    with pytest.raises(ValueError, match="d.csv has no id column"):
+        read_sheet(spark, str(tmp_path))
+
+
+def test_one_large_csv_file_is_dealt_to_all_cores(spark, tmp_path):
+    (tmp_path / "table.csv").write_text("id,notes\n" + "".join(f"{number},{'x' * 10**5}\n" for number in range(400)))
+    sheet = read_sheet(spark, str(tmp_path / "table.csv"), spread=True)
+    assert sheet.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+
+
+def test_a_file_of_many_chunks_is_read_whole(spark, tmp_path):
+    content = bytes(range(256)) * 20_000
+    (tmp_path / "large.gz").write_bytes(gzip.compress(content))
+    assert files.read_bytes(spark, str(tmp_path / "large.gz")) == content
+
+
 def test_missing_candidates_are_all_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="a.csv or .*b.csv"):
         read_sheet(spark, [str(tmp_path / "a.csv"), str(tmp_path / "b.csv")])
@@ -133,3 +158,7 @@ class TestDatabase:
         with pytest.raises(Py4JJavaError, match="duplicate key"):
             self.upsert(spark, database, ("a", "2"), ("a", "3"))
         assert tuples(read_database_table(spark, database, "notes", "id")) == [("a", "1")]
+
+    def test_keys_that_the_database_takes_for_one_are_named(self, spark, database):
+        with pytest.raises(ValueError, match="'a' and 'a '"):
+            self.upsert(spark, database, ("a", "1"), ("a ", "2"), ("b ", "3"))
