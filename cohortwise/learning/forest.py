@@ -1,133 +1,123 @@
-"""A fitted forest. It lives in a folder, as a table of subtrees, so it may be larger than any one machine."""
+"""A fitted forest. It lives in a folder, as a table of trees, so it may be larger than any one machine."""
 
 from __future__ import annotations
 
 from dataclasses import asdict, dataclass
-from functools import cached_property, reduce
 
 import numpy as np
-import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import or_zero
-from cohortwise.learning.crown import Crown, route
-from cohortwise.learning.growing import BRANCH_SCHEMA, waves
+from cohortwise.learning.growing import GROVE_SCHEMA, fitted_rows, groves, vote_where_grown
 from cohortwise.learning.settings import ForestSettings
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.learning.trees import Trees
-from cohortwise.learning.voting import Ballot, share_trees, votes_schema
-from cohortwise.session import broadcast_if_small, materialize
+from cohortwise.learning.voting import Ballot
+from cohortwise.session import materialize, work_folder
 from cohortwise.sources import files
 
 # Enough for four fold forests of 400 full trees of depth 12, however many rows they were fitted on.
 MAX_BROADCAST_BYTES = 2**28
 
+# Rows of trees are large, so the Parquet writer has to look at its memory after every one.
+_LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
+
 
 @dataclass(frozen=True)
 class ForestSummary:
-    """What a forest's folder says about it. ``size`` is the bytes of all trees, uncompressed."""
+    """What a forest's folder says about it. ``groves`` lists each stored row's first tree and its bytes."""
 
     settings: dict
     classes: list[str]
     members: int
-    waves: int
-    size: int
-    task_rows: int
-    crown_gains: list[float]
+    fitted_rows: int
+    groves: list[list[int]]
 
 
 class Forest:
     """One forest, or one member forest per cross-validation fold."""
 
+    FILE = "forest.json"
+
     def __init__(self, spark: SparkSession, folder: str, max_broadcast_bytes: int = MAX_BROADCAST_BYTES):
-        self._spark, self._folder = spark, folder
-        self.summary = ForestSummary(**files.read_json(spark, f"{folder}/forest.json"))
-        self._is_small = self.summary.size <= max_broadcast_bytes
+        self._spark, self._folder, self._max_broadcast_bytes = spark, folder, max_broadcast_bytes
+        self._shared: Broadcast | None = None
+        self.summary = ForestSummary(**files.read_json(spark, f"{folder}/{self.FILE}"))
 
     @classmethod
     def grow(cls, training: TrainingSet, settings: ForestSettings, folder: str, cross_fit: bool = False) -> Forest:
-        """Fit a forest into a new folder. Tasks write their own subtrees."""
+        """Fit a forest into a new folder."""
         spark = training.rows.sparkSession
-        count, size, gains = 0, 0, np.zeros(training.width)
-        for wave in waves(training, settings, cross_fit):
-            written, crown = Observation(), wave.crown.to_bytes()
-            branches = wave.branches().observe(written, or_zero(F.sum(F.length("trees"))).alias("size"))
-            branches.write.parquet(f"{folder}/branches-{count}")
-            files.write_bytes(spark, f"{folder}/crown-{count}.npz", crown)
-            count, size, gains = count + 1, size + len(crown) + written.get["size"], gains + wave.gains
-        members = len(training.counts) if cross_fit else 1
+        for grown in groves(training, settings, cross_fit):
+            grown.write.options(**_LARGE_ROWS).parquet(f"{folder}/trees", mode="append")
         summary = ForestSummary(
-            asdict(settings), list(training.classes), members, count, size, training.task_rows, gains.tolist()
+            asdict(settings),
+            list(training.classes),
+            members=len(training.counts) if cross_fit else 1,
+            fitted_rows=int(fitted_rows(training, settings).counts.sum()),
+            groves=sorted(map(list, _read_groves(spark, folder).select("first", "size").collect())),
         )
-        files.write_json(spark, f"{folder}/forest.json", asdict(summary))
+        files.write_json(spark, f"{folder}/{cls.FILE}", asdict(summary))
         return cls(spark, folder)
 
+    @classmethod
+    def cross_validate(cls, training: TrainingSet, settings: ForestSettings) -> DataFrame:
+        """Every row's ``id``, ``label`` and ``fold``, with the ``votes`` of the forest that left out that fold."""
+        if training.fits_a_task and fitted_rows(training, settings) is training:
+            return vote_where_grown(training, settings)
+        forest = cls.grow(training, settings, work_folder(training.rows.sparkSession, "fold-forests"), cross_fit=True)
+        try:
+            return materialize(forest.vote(training.rows, held_out=True))
+        finally:
+            forest.release()
+
     def importances(self) -> list[float]:
         """Each feature's share of the Gini impurity that the forest removes; equal shares if it removes none."""
-        branches = reduce(DataFrame.union, map(self._branches, range(self.summary.waves)))
-        gains = np.array(self.summary.crown_gains)
-        for feature, gain in branches.select(F.posexplode("gains")).groupBy("pos").sum("col").collect():
-            gains[feature] += gain
+        totals = _read_groves(self._spark, self._folder).select(F.posexplode("gains")).groupBy("pos").sum("col")
+        gains = np.array([gain for _, gain in sorted(totals.collect())])
         return (gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))).tolist()
 
     def vote(self, rows: DataFrame, held_out: bool = False) -> DataFrame:
-        """Replace each row's ``features`` by ``votes``, laid out as ``Ballot`` describes.
+        """Replace each row's ``features`` by ``votes``, laid out as ``Ballot`` describes. No row is shuffled.
 
-        A small forest is broadcast and nothing is shuffled. A large one is joined to the rows by shard.
+        A small forest is broadcast until ``release``. A large one passes over the rows one bounded batch of trees
+        at a time; the votes so far are checkpointed in place, and each batch is destroyed before the next.
         """
-        ballot = Ballot(self.summary.members, len(self.summary.classes), held_out)
-        rows = rows.withColumn("features", F.col("features").cast("array<float>"))
-        if self._is_small:
-            return ballot.cast(rows, self._shared_trees)
-        numbered = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
-        inputs = numbered.select("_row", *(["fold"] if held_out else []), "features")
-        partial = (self._vote_by_shard(inputs, wave, ballot) for wave in range(self.summary.waves))
-        votes = ballot.total(reduce(DataFrame.union, partial), ["_row"])
-        return numbered.join(votes, "_row").drop("_row", "features")
-
-    @cached_property
-    def whole_trees(self) -> list[tuple[Trees, np.ndarray]]:
-        """Each wave's trees with their members. This loads the whole forest, so check ``summary.size`` first."""
-        crowns = map(self._crown, range(self.summary.waves))
-        return [
-            (crown.trees.graft(_decode(self._branches(wave).select("stubs", "trees").toArrow())), crown.members)
-            for wave, crown in enumerate(crowns)
-        ]
-
-    @cached_property
-    def _shared_trees(self) -> Broadcast:
-        return share_trees(self._spark, self.whole_trees)
-
-    def _vote_by_shard(self, rows: DataFrame, wave: int, ballot: Ballot) -> DataFrame:
-        """A wave's partial votes. A shard that many rows reach is copied, so that no task gets too many."""
-        crown = self._crown(wave)
-        final = ballot.cast(rows, share_trees(self._spark, [(crown.trees, crown.members)])).select("_row", "votes")
-        if not crown.shards:
-            return final
-        shared = self._spark.sparkContext.broadcast(crown.to_bytes())
-        routed = route(rows, crown)
-        demand = routed.groupBy("shard").agg(F.ceil(F.count("*") / self.summary.task_rows).alias("copies"))
-        copies = broadcast_if_small(demand)
-        salted = routed.join(copies, "shard").withColumn("salt", F.pmod(F.xxhash64("_row"), "copies"))
-        branches = self._branches(wave).drop("gains").join(copies, "shard")
-        branches = branches.withColumn("salt", F.explode(F.sequence(F.lit(0), F.col("copies") - 1))).drop("copies")
-
-        def vote(table: pa.Table, subtrees: pa.Table) -> pa.Table:
-            if not len(table):
-                return ballot.attach(table, np.zeros(0))
-            return ballot.attach(table, ballot.count(*Crown.from_bytes(shared.value).only(_decode(subtrees)), table))
-
-        pairs = salted.groupBy("shard", "salt").cogroup(branches.groupBy("shard", "salt"))
-        return final.union(pairs.applyInArrow(vote, votes_schema(salted)).select("_row", "votes"))
-
-    def _crown(self, wave: int) -> Crown:
-        return Crown.from_bytes(files.read_bytes(self._spark, f"{self._folder}/crown-{wave}.npz"))
-
-    def _branches(self, wave: int) -> DataFrame:
-        return self._spark.read.schema(BRANCH_SCHEMA).parquet(f"{self._folder}/branches-{wave}")
-
-
-def _decode(branches: pa.Table) -> list[tuple[list[int], Trees]]:
-    return list(zip(branches["stubs"].to_pylist(), map(Trees.from_bytes, branches["trees"].to_pylist())))
+        ballot, batches = Ballot(self.summary.members, len(self.summary.classes), held_out), self._batches()
+        rows = rows.drop("votes").withColumn("features", F.col("features").cast("array<float>"))
+        if len(batches) == 1:
+            self._shared = self._shared or self._spark.sparkContext.broadcast(self.load(batches[0]))
+            return ballot.cast(rows, self._shared)
+        for batch in batches:
+            shared = self._spark.sparkContext.broadcast(self.load(batch))
+            try:
+                rows = materialize(ballot.cast(rows, shared, keep_features=batch is not batches[-1]))
+            finally:
+                shared.destroy()
+        return rows
+
+    def release(self) -> None:
+        """Drop the executors' copies of the trees. They are sent again if anything still needs them."""
+        if self._shared:
+            self._shared.unpersist()
+
+    def load(self, firsts: list[int]) -> list[tuple[tuple, np.ndarray]]:
+        """The ``Trees.with_members`` of some consecutive groves. Check their size in the summary first."""
+        stored = _read_groves(self._spark, self._folder).where(F.col("first").between(firsts[0], firsts[-1]))
+        table = stored.select("first", "trees", "members").toArrow().sort_by("first")
+        return [Trees.from_bytes(row["trees"]).with_members(row["members"]) for row in table.to_pylist()]
+
+    def _batches(self) -> list[list[int]]:
+        batches, room = [], 0
+        for first, size in self.summary.groves:
+            if size > room:
+                batches.append([])
+                room = self._max_broadcast_bytes
+            batches[-1].append(first)
+            room -= size
+        return batches
+
+
+def _read_groves(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema(GROVE_SCHEMA).parquet(f"{folder}/trees")

@@ -1,108 +1,186 @@
-"""Splitting one level of large nodes while their rows stay spread over the cluster."""
+"""Splitting one level of nodes while their rows stay spread over the cluster.
+
+Tasks count classes per candidate split and send the counts, packed by group of nodes. Other tasks add them up
+as they stream in and pick the best splits, and only the picks are collected.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from typing import NamedTuple
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from cohortwise.learning.splitting import Bundle, Growth, Splitter
+from cohortwise.learning.splitting import ALL_CONSTANT, Bundle, Counts, Growth, Splitter
 from cohortwise.learning.training_set import training_arrays
 from cohortwise.learning.trees import Trees
 
-_NODES_PER_CHOICE = 64
-
+_CELLS_PER_GROUP = 2**20
+_NODES_PER_GROUP = 2**12
 
-class _Level(NamedTuple):
-    """What tasks need to find their rows' nodes. It is broadcast as plain tuples, which need no imports."""
-
-    top: tuple
-    first_tree: int
-    nodes: np.ndarray
-    leaves: np.ndarray
-    task_rows: int
+# For nodes at some places of the level and a bundle of their rows: which node, which of its cells, and what value.
+Measure = Callable[["_Task", np.ndarray, Bundle], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def split_level(
     rows: DataFrame, splitter: Splitter, growth: Growth, places: np.ndarray, first_tree: int, task_rows: int
 ) -> np.ndarray:
-    """Choose the splits of the frontier nodes at ``places``.
-
-    Tasks count classes per candidate split, Spark adds the counts up, other tasks pick the best, and
-    only the picks are collected. Drawn thresholds take one more pass, for the features' ranges.
-    """
-    context, nodes = rows.sparkSession.sparkContext, growth.frontier[places]
+    """Choose the splits of the frontier nodes at ``places``. Nodes whose candidates are all constant draw again."""
     top, all_leaves = growth.snapshot()
     leaves = places + len(all_leaves) - len(growth.frontier)
-    level = context.broadcast(tuple(_Level(tuple(top), first_tree, nodes, leaves, task_rows)))
-    drawn = context.broadcast(None if splitter.settings.bagged else _draw_thresholds(rows, splitter, level, nodes))
-
-    def thresholds(at: np.ndarray) -> np.ndarray | None:
-        return None if drawn.value is None else drawn.value[at]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for at, bundle in _bundles(batches, splitter, level):
-            counts = splitter.count(bundle, thresholds(at)).transpose(2, 0, 1, 3).reshape(len(at), -1)
-            node, cell = np.nonzero(counts)
-            yield pa.record_batch({"node": at[node], "cell": cell, "rows": counts[node, cell].astype(np.int64)})
-
-    def choose(table: pa.Table) -> pa.Table:
-        at, node = np.unique(table["node"].to_numpy(), return_inverse=True)
-        counts = np.zeros((len(at), splitter.cuts, splitter.classes, splitter.drawn))
-        counts.reshape(len(at), -1)[node, table["cell"].to_numpy()] = table["rows"].to_numpy()
-        own = _Level(*level.value).nodes[at]
-        splits = splitter.choose(own, splitter.features(own), counts.transpose(1, 2, 0, 3), thresholds(at))
-        return pa.table({"first": at[:1], "splits": [splits.tobytes()]})
-
-    chosen = (
-        rows.mapInArrow(count, "node bigint, cell bigint, rows bigint")
-        .groupBy("node", "cell")
-        .agg(F.sum("rows").alias("rows"))
-        .withColumn("group", F.floor(F.col("node") / _NODES_PER_CHOICE))
-        .groupBy("group")
-        .applyInArrow(choose, "first bigint, splits binary")
-        .collect()
-    )
-    level.unpersist()
-    drawn.unpersist()
-    return np.frombuffer(b"".join(splits for _, splits in sorted(chosen)), splitter.split_layout)
-
-
-def _draw_thresholds(rows: DataFrame, splitter: Splitter, level: Broadcast, nodes: np.ndarray) -> np.ndarray:
-    """Draw the nodes' thresholds between the least and greatest values among all of their rows."""
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for at, bundle in _bundles(batches, splitter, level):
-            slots = at[:, None] * splitter.drawn + np.arange(splitter.drawn)
-            ends = {"low": bundle.cells.min(axis=0).ravel(), "high": bundle.cells.max(axis=0).ravel()}
-            yield pa.record_batch({"slot": slots.ravel(), **ends})
-
-    ranges = (
-        rows.mapInArrow(measure, "slot bigint, low float, high float")
-        .groupBy("slot")
-        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
-        .toArrow()
-        .sort_by("slot")
-    )
-    low, high = (ranges[end].to_numpy().reshape(len(nodes), -1) for end in ("low", "high"))
-    return splitter.thresholds(nodes["seed"], low, high)
-
-
-def _bundles(
-    batches: Iterator[pa.RecordBatch], splitter: Splitter, level: Broadcast
-) -> Iterator[tuple[np.ndarray, Bundle]]:
-    """A partition's rows in the level's nodes, each bundle with its nodes' places in the level."""
-    top, first_tree, nodes, leaves, task_rows = level.value
-    for table in _large_tables(batches, task_rows):
-        block = splitter.block(*training_arrays(table))
-        for present, sample in splitter.samples(block, Trees(*top), first_tree, nodes, leaves):
-            for bundle in splitter.bundles(block, sample, splitter.features(nodes[present])):
-                yield present[bundle.places], bundle
+    paths = top._replace(shares=top.shares[:, :0])
+    level = _Level(rows, splitter, paths, first_tree, task_rows, growth.frontier[places], leaves)
+    splits = level.split()
+    if (again := splits["feature"] == ALL_CONSTANT).any():
+        level = replace(level, nodes=level.nodes[again], leaves=leaves[again])
+        splits[again] = replace(level, features=level.next_features()).split()
+    return splits
+
+
+@dataclass(frozen=True)
+class _Level:
+    """Some ``nodes`` at the ``leaves`` of the trees so far. ``features`` replace the candidates they drew first."""
+
+    rows: DataFrame
+    splitter: Splitter
+    top: Trees
+    first_tree: int
+    task_rows: int
+    nodes: np.ndarray
+    leaves: np.ndarray
+    features: np.ndarray | None = None
+    thresholds: np.ndarray | None = None
+
+    def split(self) -> np.ndarray:
+        """The best splits. Drawn thresholds take one more pass, for the features' ranges."""
+        splitter, level = self.splitter, self
+        drawn = splitter.drawn if self.features is None else self.features.shape[1]
+        if not splitter.settings.bagged:
+            thresholds = self._pass(2 * drawn, _measure_ranges, np.maximum, _draw_thresholds)
+            level = replace(self, thresholds=np.frombuffer(thresholds, np.float32).reshape(-1, drawn))
+        splits = level._pass(splitter.cuts * splitter.classes * drawn, _measure_counts, np.add, _choose)
+        return np.frombuffer(bytearray(splits), splitter.split_layout)
+
+    def next_features(self) -> np.ndarray:
+        """Each node's next feature that varies among its rows."""
+        chosen = self._pass(2 * self.splitter.width, _measure_ranges, np.maximum, _next_feature, all_features=True)
+        return np.frombuffer(chosen, np.int64)[:, None]
+
+    def _pass(
+        self, cells: int, measure: Measure, merge: np.ufunc, decide: Callable, all_features: bool = False
+    ) -> bytes:
+        """Measure so many ``cells`` per node in all rows, ``merge`` them, and collect what ``decide`` makes of them."""
+        context = self.rows.sparkSession.sparkContext
+        # Plain tuples and arrays, which tasks can load without this package.
+        shared = context.broadcast((tuple(self.top), self.leaves, self.nodes, self.features, self.thresholds))
+        task = _Task(self.splitter, self.first_tree, self.task_rows, shared, all_features, cells)
+
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return task.send(batches, measure)
+
+        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield task.receive(batches, merge, decide)
+
+        try:
+            sent = self.rows.mapInArrow(send, "group bigint, cells binary, values binary")
+            decided = sent.groupBy("group").applyInArrow(receive, "group bigint, decided binary").collect()
+        finally:
+            shared.destroy()
+        return b"".join(content for _, content in sorted(decided))
+
+
+@dataclass(frozen=True)
+class _Task:
+    """Both ends of one pass."""
+
+    splitter: Splitter
+    first_tree: int
+    task_rows: int
+    shared: Broadcast
+    all_features: bool
+    cells: int
+
+    def about(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
+        """The nodes at some places of the level, and their thresholds if they have drawn any."""
+        nodes, _, thresholds = self.shared.value[2:]
+        return nodes[at], None if thresholds is None else thresholds[at]
+
+    def features(self, at: np.ndarray) -> np.ndarray:
+        """The candidates of the nodes at some places."""
+        nodes, features, _ = self.shared.value[2:]
+        if features is not None:
+            return features[at]
+        return self.splitter.all_features(at) if self.all_features else self.splitter.features(nodes[at])
+
+    def send(self, batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
+        """Measure a partition's rows in the level's nodes."""
+        splitter, (top, leaves, nodes) = self.splitter, self.shared.value[:3]
+        for table in _large_tables(batches, self.task_rows):
+            block = splitter.block(*training_arrays(table))
+            for present, sample in splitter.samples(block, Trees(*top), self.first_tree, nodes, leaves):
+                bundles = splitter.bundles(block, sample, self.features(present))
+                measured = [measure(self, present[bundle.places], bundle) for bundle in bundles]
+                yield self._pack(*map(np.concatenate, zip(*measured)))
+
+    def receive(self, batches: Iterator[pa.RecordBatch], merge: np.ufunc, decide: Callable) -> pa.RecordBatch:
+        """Merge what all tasks measured in one group of nodes, and decide for those nodes."""
+        first = next(batches)
+        group = first["group"][0].as_py()
+        at = np.arange(group * self._group_size, min((group + 1) * self._group_size, len(self.shared.value[2])))
+        merged = np.full(len(at) * self.cells, 0.0 if merge is np.add else -np.inf)
+        for batch in chain([first], batches):
+            for cells, values in zip(batch["cells"].to_pylist(), batch["values"].to_pylist()):
+                places = np.frombuffer(cells, np.int32)
+                merged[places] = merge(merged[places], np.frombuffer(values, np.float32))
+        return pa.record_batch({"group": [group], "decided": [decide(self, at, merged.reshape(len(at), -1)).tobytes()]})
+
+    @property
+    def _group_size(self) -> int:
+        return min(max(1, _CELLS_PER_GROUP // self.cells), _NODES_PER_GROUP)
+
+    def _pack(self, node: np.ndarray, cell: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+        group, place = np.divmod(node, self._group_size)
+        order = np.argsort(group.astype(np.min_scalar_type(group.max(initial=0))), kind="stable")
+        group, cells, values = group[order], (place * self.cells + cell).astype(np.int32)[order], value[order]
+        starts = np.flatnonzero(np.diff(group, prepend=-1))
+        packed = {
+            name: pa.array([column[start:end].tobytes() for start, end in pairwise([*starts, len(group)])], pa.binary())
+            for name, column in (("cells", cells), ("values", values.astype(np.float32)))
+        }
+        return pa.record_batch({"group": group[starts], **packed})
+
+
+def _measure_ranges(task: _Task, at: np.ndarray, bundle: Bundle) -> tuple[np.ndarray, ...]:
+    """The greatest values and the negated least ones, so that both merge by their maximum."""
+    low, high = task.splitter.ranges(bundle).astype(np.float32)
+    return at.repeat(task.cells), np.tile(np.arange(task.cells), len(at)), np.hstack([-low, high]).ravel()
+
+
+def _measure_counts(task: _Task, at: np.ndarray, bundle: Bundle) -> tuple[np.ndarray, ...]:
+    counts = task.splitter.count(bundle, task.about(at)[1])
+    cut, label, node, candidate = filled = np.nonzero(counts.rows)
+    cell = (counts.bins[cut, node, candidate] * task.splitter.classes + label) * counts.rows.shape[3] + candidate
+    return at[node], cell, counts.rows[filled]
+
+
+def _draw_thresholds(task: _Task, at: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    negated_low, high = np.hsplit(ranges.astype(np.float32), 2)
+    return task.splitter.thresholds(task.about(at)[0]["seed"], -negated_low, high)
+
+
+def _next_feature(task: _Task, at: np.ndarray, ranges: np.ndarray) -> np.ndarray:
+    negated_low, high = np.hsplit(ranges, 2)
+    return task.splitter.next_feature(task.about(at)[0], -negated_low < high).astype(np.int64)
+
+
+def _choose(task: _Task, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    splitter, (nodes, thresholds) = task.splitter, task.about(at)
+    rows = counts.reshape(len(at), splitter.cuts, splitter.classes, -1).transpose(1, 2, 0, 3)
+    return splitter.choose(nodes, task.features(at), Counts.of(rows.astype(np.int64, order="C")), thresholds)
 
 
 def _large_tables(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.Table]:

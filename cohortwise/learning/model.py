@@ -1,4 +1,4 @@
-"""The program classifier: a forest with its label order, its feature list and, if calibrated, its sigmoids."""
+"""The program classifier: a fitted learner with its label order, its feature list and any calibrating sigmoids."""
 
 from __future__ import annotations
 
@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from cohortwise.functions.arrays import shares, vector_sum
 from cohortwise.functions.columns import constant, once
 from cohortwise.learning.calibration import fit_sigmoids, sigmoid
+from cohortwise.learning.classifiers import Classifiers, Settings, learner_of
 from cohortwise.learning.forest import Forest
-from cohortwise.learning.settings import ForestSettings
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.sources import files, versions
 
@@ -22,43 +22,51 @@ _COEFFICIENT_DECIMALS = 7
 
 @dataclass(frozen=True)
 class ProgramModel:
-    """``features`` name the inputs as scoring reads them. ``sigmoids`` hold ``[a, b]`` by member and class."""
+    """``features`` name the inputs as scoring reads them. ``sigmoids`` hold ``[a, b]`` by member and class.
 
-    forest: Forest
+    At the end of a ``with`` block, a model frees what it has broadcast.
+    """
+
+    learner: Forest | Classifiers
     features: list[str]
     sigmoids: list[list[list[float]]] | None
 
+    def __enter__(self) -> ProgramModel:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.learner.release()
+
     @property
     def classes(self) -> list[str]:
         """The labels, in the order of the probabilities."""
-        return self.forest.summary.classes
+        return self.learner.summary.classes
 
     @classmethod
     def train(
-        cls, training: TrainingSet, features: Sequence[
-            str
-        ], settings: ForestSettings, path: str, calibrate: bool = False
+        cls, training: TrainingSet, features: Sequence[str], settings: Settings, path: str, calibrate: bool = False
     ) -> ProgramModel:
         """Fit a model, publish it at ``path`` and load it from there.
 
-        Calibration fits one forest per fold on the other folds, and one sigmoid per class on that fold.
+        Calibration fits one model per fold on the other folds, and one sigmoid per class on that fold.
         """
         spark = training.rows.sparkSession
         with versions.publishing(spark, path) as folder:
-            forest = Forest.grow(training, settings, folder, cross_fit=calibrate)
-            sigmoids = _calibrate(forest, training) if calibrate else None
+            learner = learner_of(settings).grow(training, settings, folder, cross_fit=calibrate)
+            sigmoids = _calibrate(learner, training) if calibrate else None
             files.write_json(spark, f"{folder}/model.json", {"features": list(features), "sigmoids": sigmoids})
         return cls.load(spark, path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> ProgramModel:
-        """Load a published model."""
+        """Load a published model of any family."""
         folder = versions.resolve(spark, path)
-        return cls(Forest(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
+        learner = Forest if files.exists(spark, f"{folder}/{Forest.FILE}") else Classifiers
+        return cls(learner(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Replace ``features`` by maps of class probabilities: ``raw_scores``, and ``scores`` after calibration."""
-        count, members = len(self.classes), self.forest.summary.members
+        count, members = len(self.classes), self.learner.summary.members
 
         def mean_by_class(per_member: Column) -> Column:
             mean = F.transform(vector_sum(per_member, count), lambda total: total / members)
@@ -70,7 +78,7 @@ class ProgramModel:
         if self.sigmoids:
             calibrated = F.zip_with(raw, constant(self.sigmoids, "array<array<array<double>>>"), _apply_sigmoids)
         return (
-            self.forest.vote(rows)
+            self.learner.vote(rows)
             .withColumn("per_member", once(per_member))
             .withColumns({"raw_scores": mean_by_class(raw), "scores": mean_by_class(calibrated)})
             .drop("votes", "per_member")
@@ -81,10 +89,11 @@ def _apply_sigmoids(scores: Column, fits: Column) -> Column:
     return shares(F.zip_with(scores, fits, lambda score, fit: sigmoid(score, fit[0], fit[1])))
 
 
-def _calibrate(forest: Forest, training: TrainingSet) -> list[list[list[float]]]:
-    votes = forest.vote(training.rows, held_out=True)
+def _calibrate(learner: Forest | Classifiers, training: TrainingSet) -> list[list[list[float]]]:
+    votes = learner.vote(training.rows, held_out=True)
     cases = votes.select("fold", "label", F.posexplode(shares(F.col("votes"))).alias("class_index", "score"))
     fits = fit_sigmoids(cases.withColumn("positive", F.col("label") == F.col("class_index")), ("fold", "class_index"))
+    learner.release()
     sigmoids = [[[0.0, 0.0] for _ in training.classes] for _ in training.counts]
     for fit in fits.collect():
         sigmoids[fit["fold"]][fit["class_index"]] = [round(fit[name], _COEFFICIENT_DECIMALS) for name in "ab"]

@@ -1,4 +1,4 @@
-"""Seeded random search over forest settings, scored by cross-validated macro F1."""
+"""Seeded random search over model settings, scored by cross-validated macro F1."""
 
 from __future__ import annotations
 
@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from cohortwise.domain import SEED
 from cohortwise.functions.arrays import shares
 from cohortwise.functions.columns import constant
-from cohortwise.learning.growing import cross_validate
-from cohortwise.learning.settings import CLASS_WEIGHTS, EXTRA_TREES, RANDOM_FOREST, ForestSettings
+from cohortwise.learning.classifiers import Settings, learner_of, settings_of
+from cohortwise.learning.settings import CLASS_WEIGHTS, EXTRA_TREES, RANDOM_FOREST
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.operators import evaluation
 
@@ -38,6 +38,13 @@ GRIDS = {
     EXTRA_TREES: {"trees": (400, 600, 900), **_SHAPES},
 }
 
+# Models from simple to complex, to see how much complexity pays.
+CANDIDATES = {
+    "logistic": {"classifier": "LogisticRegression", "family": ["multinomial"], "regParam": [0.001, 0.01, 0.1]},
+    "tree": {"classifier": "DecisionTreeClassifier", "maxBins": [128], "maxDepth": [4, 8, 12]},
+    "forest": {"classifier": EXTRA_TREES, "max_depth": [None], "trees": [400]},
+}
+
 _SCORE_DECIMALS = 12
 
 
@@ -45,30 +52,35 @@ _SCORE_DECIMALS = 12
 class Search:
     """The settings that one family's search drew, their mean macro F1 over the folds, and its duration."""
 
-    candidates: list[ForestSettings]
+    candidates: list[Settings]
     scores: list[float]
     seconds: float
 
     @property
-    def best(self) -> ForestSettings:
+    def best(self) -> Settings:
         """The candidate with the highest score; in a tie, the one drawn first."""
         return self.candidates[self.scores.index(max(self.scores))]
 
 
-def draw_settings(family: str, grid: Grid, draws: int = DRAWS, seed: int = SEED) -> list[ForestSettings]:
-    """Distinct random points of a grid; all of them if it has no more than ``draws``."""
+def draw_settings(family: str, grid: Grid, draws: int = DRAWS, seed: int = SEED) -> list[Settings]:
+    """Distinct random points of a grid; all of them if it has no more than ``draws``.
+
+    A grid lists the values of each parameter. It may name its family under ``classifier``, in place of ``family``.
+    """
+    grid = dict(grid)
+    family = grid.pop("classifier", family)
     points = [dict(zip(grid, values)) for values in product(*grid.values())]
     drawn = random.Random(seed).sample(points, min(draws, len(points)))
-    return [ForestSettings(family, **point, seed=seed) for point in drawn]
+    return [settings_of(family, point, seed) for point in drawn]
 
 
 def search_family(training: TrainingSet, family: str, grid: Grid, draws: int = DRAWS, seed: int = SEED) -> Search:
-    """Cross-validate a family's draws. All draws and folds are fitted side by side in one Spark query."""
+    """Cross-validate a family's draws. They share the folds, and are judged together in one Spark query."""
     started = time.perf_counter()
     candidates = draw_settings(family, grid, draws, seed)
     classes = constant(list(training.classes), "array<string>")
     trials = [
-        cross_validate(training, settings).select(
+        learner_of(settings).cross_validate(training, settings).select(
             F.struct(F.lit(draw).alias("draw"), "fold").alias("model_name"),
             classes[F.col("label")].alias("actual"),
             F.map_from_arrays(classes, shares(F.col("votes"))).alias("scores"),

@@ -10,6 +10,7 @@ from cohortwise.domain import SEED
 RANDOM_FOREST = "RandomForest"
 EXTRA_TREES = "ExtraTrees"
 CLASS_WEIGHTS = ("balanced", "balanced_subsample", "none")
+SHALLOW_DEPTH = 12
 
 
 @dataclass(frozen=True)
@@ -19,6 +20,10 @@ class ForestSettings:
     A random forest (Breiman, 2001) grows each tree on a bootstrap sample and searches for the best
     threshold. Extremely randomized trees (Geurts et al., 2006) use all rows and draw their thresholds.
     ``max_depth`` may be ``None``. ``max_features`` is ``sqrt``, ``log2`` or a share such as ``0.5``.
+    Thresholds are searched among ``bins`` per feature, which is exact for features with no more values than that.
+
+    Trees of depth 12 or less are fitted on all rows. Deeper ones would grow with the table, so they are fitted on
+    a seeded, class-stratified sample of at most ``deep_rows`` rows. Every row is still scored and evaluated.
     """
 
     family: str = RANDOM_FOREST
@@ -29,6 +34,8 @@ class ForestSettings:
     max_features: str = "sqrt"
     class_weight: str = "balanced"
     seed: int = SEED
+    bins: int = 128
+    deep_rows: int = 200_000
 
     def __post_init__(self) -> None:
         if self.family not in (RANDOM_FOREST, EXTRA_TREES):
@@ -37,6 +44,8 @@ class ForestSettings:
             raise ValueError(f"The class weight is one of {', '.join(CLASS_WEIGHTS)}, not {self.class_weight!r}.")
         if self.trees < 1 or self.min_leaf < 1:
             raise ValueError("A forest needs at least one tree, and a leaf at least one row.")
+        if self.bins < 2 or self.deep_rows < 1:
+            raise ValueError("A forest needs at least two bins, and at least one row for deep trees.")
         if self.max_features not in ("sqrt", "log2") and not 0 < float(self.max_features) <= 1:
             raise ValueError(f"A share of the features lies between 0 and 1, not at {self.max_features}.")
 
@@ -45,6 +54,11 @@ class ForestSettings:
         """Whether trees get bootstrap samples and searched thresholds."""
         return self.family == RANDOM_FOREST
 
+    @property
+    def deep(self) -> bool:
+        """Whether ``deep_rows`` bounds the fitted rows."""
+        return self.max_depth is None or self.max_depth > SHALLOW_DEPTH
+
     def features_per_node(self, width: int) -> int:
         """How many of ``width`` features each node draws."""
         rules = {"sqrt": math.sqrt, "log2": math.log2}

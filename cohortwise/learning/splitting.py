@@ -9,22 +9,21 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from numpy.typing import ArrayLike
 
 from cohortwise.learning.settings import ForestSettings
 from cohortwise.learning.trees import Trees
 
-BINS = 32
+# What a split has in place of a feature if no candidate may split the node, and if none even varies there.
+NO_SPLIT, ALL_CONSTANT = -1, -2
 
-_FEATURE_ORDERS = 1024
 _ROWS_PER_SAMPLE = 2**18
 _CELLS_PER_BUNDLE = 2**18
+_COPY_BITS = 4
 _POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)])
 
 
@@ -62,13 +61,26 @@ class Bundle(NamedTuple):
     cells: np.ndarray
 
 
+class Counts(NamedTuple):
+    """``rows`` by (cut, class, node, candidate), and the ``bins`` that the cuts follow, by (cut, node, candidate)."""
+
+    rows: np.ndarray
+    bins: np.ndarray
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> Counts:
+        """Counts with a cut after every bin."""
+        return cls(rows, np.broadcast_to(np.arange(len(rows))[:, None, None], rows[:, 0].shape))
+
+
 class Splitter:
     """The split rules of a forest. Tree ``t`` belongs to member ``t // trees``, which leaves out that fold."""
 
     def __init__(self, settings: ForestSettings, width: int, classes: int, edges: np.ndarray | None):
         self.settings, self.width, self.classes, self.edges = settings, width, classes, edges
         self.drawn = settings.features_per_node(width)
-        self.cuts = BINS if settings.bagged else 1
+        self.cuts = settings.bins if settings.bagged else 1
+        self._feature_mask = np.uint32(2 ** width.bit_length() - 1)
         self.split_layout = np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "f8", (classes,))])
 
     def block(self, ids: np.ndarray, labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Block:
@@ -76,7 +88,7 @@ class Splitter:
         _keep_freed_memory()
         compared = values
         if self.settings.bagged:
-            small = np.min_scalar_type(BINS * self.classes)
+            small = np.min_scalar_type(self.cuts * self.classes)
             bins = np.column_stack([np.searchsorted(*pair).astype(small) for pair in zip(self.edges, values.T)])
             compared = bins * self.classes + labels.astype(small)[:, None]
         return Block(ids, labels.astype(np.intp), folds, values, compared)
@@ -108,9 +120,16 @@ class Splitter:
         return shallow & large & (np.count_nonzero(nodes["counts"], axis=1) > 1)
 
     def features(self, nodes: np.ndarray) -> np.ndarray:
-        """Each node's candidate features: a random stretch of a random ordering of all features."""
-        order, start = np.divmod(_mix(nodes["seed"]) % np.uint64(_FEATURE_ORDERS * self.width), np.uint64(self.width))
-        return self._stretches[order, start]
+        """Each node's candidate features: the first few in its own random order of all features."""
+        return np.sort(self._feature_keys(nodes), axis=1)[:, : self.drawn] & self._feature_mask
+
+    def next_feature(self, nodes: np.ndarray, varies: np.ndarray) -> np.ndarray:
+        """For nodes whose candidates were all constant: the next feature in their order that ``varies``, if any."""
+        return np.where(varies, self._feature_keys(nodes), np.inf).argmin(axis=1)[:, None]
+
+    def all_features(self, nodes: np.ndarray) -> np.ndarray:
+        """Every feature as a candidate of every node."""
+        return np.broadcast_to(np.arange(self.width), (len(nodes), self.width))
 
     def samples(
         self, block: Block, top: Trees, first_tree: int, nodes: np.ndarray, leaves: np.ndarray
@@ -140,7 +159,7 @@ class Splitter:
         ascending, end = sizes[by_size], len(sizes)
         while end:
             longest = int(ascending[end - 1])
-            room = max(1, _CELLS_PER_BUNDLE // ((longest + self.cuts * self.classes) * self.drawn))
+            room = max(1, _CELLS_PER_BUNDLE // ((longest + min(longest, self.cuts) * self.classes) * features.shape[1]))
             first = max(end - room, int(ascending.searchsorted(longest * 3 // 4)))
             places, end = by_size[first:end], first
             line = np.arange(longest)[:, None]
@@ -149,64 +168,93 @@ class Splitter:
             cells = block.compared.ravel().take((rows * self.width)[:, :, None] + features[places].astype(np.intp))
             yield Bundle(places, block.labels.take(rows), sample.copies.take(entries) * (line < sizes[places]), cells)
 
+    def ranges(self, bundle: Bundle) -> np.ndarray:
+        """The least and the greatest value, or bin, by node and candidate."""
+        ends = np.array([bundle.cells.min(axis=0), bundle.cells.max(axis=0)])
+        return ends // self.classes if self.settings.bagged else ends
+
     def thresholds(self, seeds: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
         """One uniform threshold per node and candidate, from ``low`` up to but not including ``high``."""
-        share = _uniform(seeds[:, None] + np.arange(3, 3 + self.drawn, dtype=np.uint64))
+        share = _uniform(seeds[:, None] + np.arange(3, 3 + low.shape[1], dtype=np.uint64))
         drawn = (low * (1 - share) + high * share).astype(np.float32)
         return np.where(drawn < high, drawn, low)
 
-    def count(self, bundle: Bundle, thresholds: np.ndarray | None) -> np.ndarray:
-        """Rows by (cut, class, node, candidate): in each bin, or left of each drawn threshold. Additive."""
-        rows, nodes, _ = bundle.cells.shape
+    def count(self, bundle: Bundle, thresholds: np.ndarray | None) -> Counts:
+        """Count the rows in each bin, or left of each drawn threshold. Nodes of few rows list only their own bins."""
+        rows, nodes, drawn = bundle.cells.shape
         if thresholds is not None:
             goes_left = (bundle.cells <= thresholds).astype(np.float32).transpose(1, 0, 2)
             in_class = np.zeros((nodes, self.classes, rows), np.float32)
             in_class[np.arange(nodes), bundle.labels, np.arange(rows)[:, None]] = bundle.copies
-            return (in_class @ goes_left).transpose(1, 0, 2)[None]
-        pairs = nodes * self.drawn
-        index = np.multiply(bundle.cells.reshape(rows, pairs), pairs, dtype=np.int32)
-        index += np.arange(pairs, dtype=np.int32)
-        counts = np.bincount(index.ravel(), np.repeat(bundle.copies, self.drawn), BINS * self.classes * pairs)
-        return counts.reshape(BINS, self.classes, nodes, self.drawn)
+            return Counts.of((in_class @ goes_left).transpose(1, 0, 2)[None].astype(np.int32, order="C"))
+        pairs = np.arange(nodes * drawn, dtype=np.int32)
+        if rows >= self.cuts // 2:
+            index = np.multiply(bundle.cells.reshape(rows, -1), len(pairs), dtype=np.int32) + pairs
+            counts = np.bincount(index.ravel(), np.repeat(bundle.copies, drawn), self.cuts * self.classes * len(pairs))
+            return Counts.of(counts.astype(np.int32).reshape(self.cuts, self.classes, nodes, drawn))
+        entries = np.left_shift(bundle.cells, _COPY_BITS, dtype=np.int32) | bundle.copies.astype(np.int32)[:, :, None]
+        entries = np.sort(entries.reshape(rows, -1), axis=0)
+        cells = entries >> _COPY_BITS
+        bins = cells // self.classes
+        # Each row is counted at the last row of its bin, so that no cut runs through a bin.
+        cut = np.full_like(bins, rows - 1)
+        for row in range(rows - 2, -1, -1):
+            cut[row] = np.where(bins[row] == bins[row + 1], cut[row + 1], row)
+        index = ((cut - bins) * self.classes + cells) * len(pairs) + pairs
+        counts = np.bincount(index.ravel(), (entries & 2**_COPY_BITS - 1).ravel(), rows * self.classes * len(pairs))
+        return Counts(counts.astype(np.int32).reshape(rows, self.classes, nodes, drawn), bins.reshape(rows, nodes, -1))
 
     def choose(
-        self, nodes: np.ndarray, features: np.ndarray, counts: np.ndarray, thresholds: np.ndarray | None
+        self, nodes: np.ndarray, features: np.ndarray, counts: Counts, thresholds: np.ndarray | None
     ) -> np.ndarray:
-        """Each node's best split by weighted Gini impurity; its ``feature`` is -1 if no split is allowed."""
-        exact = np.float32 if nodes["counts"].sum(axis=1).max() < 2**24 else np.float64
-        left = counts.astype(exact, order="C")
+        """Each node's best split by weighted Gini impurity. Uses up ``counts``, which stay whole numbers throughout."""
+        left = counts.rows
         for earlier, later in pairwise(left):
             later += earlier
         totals, weights = (
-            np.repeat(nodes[name].T.astype(exact), self.drawn).reshape(left.shape[1:]) for name in ("counts", "weights")
+            np.repeat(nodes[name].T.astype(kind), features.shape[1]).reshape(left.shape[1:])
+            for name, kind in (("counts", left.dtype), ("weights", np.float32))
         )
-        left_sizes, mass = left.sum(axis=1), left * weights
-        scores = _purity(mass)
-        scores += _purity(np.subtract(totals * weights, mass, out=mass))
-        scores *= np.minimum(left_sizes, totals.sum(axis=0) - left_sizes) >= self.settings.min_leaf
+        left_sizes = left.sum(axis=1, dtype=left.dtype)
+        smaller = np.minimum(left_sizes, totals.sum(axis=0, dtype=left.dtype) - left_sizes)
+        scores = sum(_purity(np.multiply(side, weights, dtype=np.float32)) for side in (left, totals - left))
+        scores *= smaller >= self.settings.min_leaf
 
         every = np.arange(len(nodes))
         candidate = scores.max(axis=0).argmax(axis=1)
-        feature = features[every, candidate]
+        feature = features[every, candidate].astype(np.int32)
         scores, left_sizes = scores[:, every, candidate], left_sizes[:, every, candidate]
         cut = scores.argmax(axis=0)
-        # Empty bins after the best cut give the same split; the middle one leaves the widest margin.
-        cut += ((left_sizes == left_sizes[cut, every]).sum(axis=0) - 1) // 2
         splits = np.zeros(len(nodes), self.split_layout)
-        splits["feature"] = np.where(scores[cut, every] > 0, feature.astype(np.int32), -1)
-        splits["threshold"] = self.edges[feature, cut] if thresholds is None else thresholds[every, candidate]
+        failure = np.where(smaller.max(axis=0).any(axis=1), NO_SPLIT, ALL_CONSTANT)
+        splits["feature"] = np.where(scores[cut, every] > 0, feature, failure)
         splits["left"] = left[cut, :, every, candidate]
+        if thresholds is None:
+            # Empty bins after the best cut give the same split; the middle one leaves the widest margin.
+            following = np.maximum((left_sizes > left_sizes[cut, every]).argmax(axis=0), cut)
+            last, first = (counts.bins[place, every, candidate] for place in (cut, following))
+            splits["threshold"] = self.edges[feature, (last + first - 1) // 2]
+        else:
+            splits["threshold"] = thresholds[every, candidate]
         return splits
 
-    def grow(self, block: Block, nodes: np.ndarray, sample: Sample) -> Growth:
-        """Grow splittable nodes to the end, when all of their rows are in ``block``."""
-        growth, places = Growth(nodes, self.width), np.arange(len(nodes))
-        while len(places):
-            splits = self._split_level(block, growth.frontier.take(places), sample)
-            growth.split(places, splits)
-            is_open = self.may_split(growth.frontier)
-            places, sample = np.flatnonzero(is_open), self._descend(block, sample, splits, is_open)
-        return growth
+    def grow(self, block: Block, trees: np.ndarray) -> Iterator[tuple[np.ndarray, Growth]]:
+        """Grow whole trees, a few at a time, when all rows are in ``block``. Yields their numbers and their growth."""
+        step = max(1, _ROWS_PER_SAMPLE // len(block.ids))
+        for some in np.split(trees, range(step, len(trees), step)):
+            copies = np.array([self.copies(tree, block.ids, block.folds) for tree in some])
+            usable = block.folds != (some // self.settings.trees)[:, None]
+            counts = ([np.bincount(block.labels, own, self.classes) for own in rows] for rows in (copies, usable))
+            growth = Growth(self.roots(some, *map(np.array, counts)), self.width)
+            places = np.flatnonzero(self.may_split(growth.frontier))
+            node, row = np.nonzero(copies[places])
+            sample = Sample(node, row, copies[places[node], row])
+            while len(places):
+                splits = self._split_level(block, growth.frontier.take(places), sample)
+                growth.split(places, splits)
+                is_open = self.may_split(growth.frontier)
+                places, sample = np.flatnonzero(is_open), self._descend(block, sample, splits, is_open)
+            yield some, growth
 
     def _descend(self, block: Block, sample: Sample, splits: np.ndarray, is_open: np.ndarray) -> Sample:
         """Move rows to the children that are still open. Left ones come first, so no sort is needed."""
@@ -219,20 +267,33 @@ class Splitter:
         return sample._replace(node=node).take(order)
 
     def _split_level(self, block: Block, nodes: np.ndarray, sample: Sample) -> np.ndarray:
-        features, splits = self.features(nodes), np.zeros(len(nodes), self.split_layout)
+        splits = self._split_on(block, nodes, sample, self.features(nodes))
+        if (again := splits["feature"] == ALL_CONSTANT).any():
+            nodes, sample = nodes[again], sample.take(np.flatnonzero(again[sample.node]))
+            sample = sample._replace(node=(np.cumsum(again) - 1)[sample.node])
+            varies = np.zeros((len(nodes), self.width), bool)
+            for bundle in self.bundles(block, sample, self.all_features(nodes)):
+                varies[bundle.places] = np.less(*self.ranges(bundle))
+            splits[again] = self._split_on(block, nodes, sample, self.next_feature(nodes, varies))
+        return splits
+
+    def _split_on(self, block: Block, nodes: np.ndarray, sample: Sample, features: np.ndarray) -> np.ndarray:
+        splits = np.zeros(len(nodes), self.split_layout)
         for bundle in self.bundles(block, sample, features):
-            own, thresholds = nodes.take(bundle.places), None
-            if not self.settings.bagged:
-                thresholds = self.thresholds(own["seed"], bundle.cells.min(axis=0), bundle.cells.max(axis=0))
+            own = nodes.take(bundle.places)
+            thresholds = None if self.settings.bagged else self.thresholds(own["seed"], *self.ranges(bundle))
             counts = self.count(bundle, thresholds)
             splits[bundle.places] = self.choose(own, features[bundle.places], counts, thresholds)
         return splits
 
-    @cached_property
-    def _stretches(self) -> np.ndarray:
-        keys = _mix(np.arange(_FEATURE_ORDERS * self.width, dtype=np.uint64) + _mix([self.settings.seed]))
-        orders = np.argsort(keys.reshape(-1, self.width)).astype(np.uint16)
-        return sliding_window_view(np.hstack([orders, orders[:, : self.drawn]]), self.drawn, axis=1)
+    def _feature_keys(self, nodes: np.ndarray) -> np.ndarray:
+        """A random key for each node and feature, whose lowest bits name the feature."""
+        mixed = _mix(nodes["seed"])[:, None]
+        keys = _mix(np.arange(self.width)).astype(np.uint32) ^ mixed.astype(np.uint32)
+        keys *= (mixed >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        keys ^= keys >> np.uint32(16)
+        keys *= np.uint32(0x9E3779B1)
+        return keys & ~self._feature_mask | np.arange(self.width, dtype=np.uint32)
 
     def _tree_seeds(self, trees: ArrayLike) -> np.ndarray:
         return _mix(_mix([self.settings.seed]) + np.asarray(trees, np.uint64))

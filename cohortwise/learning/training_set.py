@@ -3,30 +3,32 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.domain import SEED
 from cohortwise.functions.columns import constant
-from cohortwise.learning.splitting import BINS
-from cohortwise.operators.sampling import plan_folds
+from cohortwise.operators.sampling import plan_folds, stratified_sample
 from cohortwise.session import materialize
 
 # The megabytes of features that one task may hold. Its Python worker needs about eight times as much memory.
 TASK_SIZE_SETTING = "spark.cohortwise.forest.taskMegabytes"
 DEFAULT_TASK_SIZE = "128"
 
+# Up to here, a task counts rows and their bootstrap copies exactly in single precision.
+_MAX_TASK_ROWS = 2**23
+
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Materialized ``rows`` of ``id``, ``label``, ``fold`` and ``features``, with ``counts`` by fold and class.
 
-    ``task_rows`` is the most rows of one tree node that a single task is ever given.
+    ``task_rows`` is the most rows that a task holds at once.
     """
 
     rows: DataFrame
@@ -34,6 +36,7 @@ class TrainingSet:
     width: int
     counts: np.ndarray
     task_rows: int
+    _derived: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, matrix: DataFrame, classes: Sequence[str], width: int, seed: int = SEED) -> TrainingSet:
@@ -43,22 +46,35 @@ class TrainingSet:
             raise ValueError("There are no labelled rows to train on.")
         features = F.col("features").cast("array<float>")
         rows = materialize(matrix.select("id", label_index(classes).alias("label"), fold.alias("fold"), features))
-        # Rows that share an id share a fold, so the planned sizes hold only if all ids are distinct.
-        counts = np.zeros((max(map(len, sizes.values())), len(classes)))
-        for own_fold, label, count in rows.groupBy("fold", "label").count().collect():
-            counts[own_fold, label] = count
+        counts = _count(rows, (max(map(len, sizes.values())), len(classes)))
         task_bytes = float(matrix.sparkSession.conf.get(TASK_SIZE_SETTING, DEFAULT_TASK_SIZE)) * 2**20
-        return cls(rows, classes, width, counts, max(1, int(task_bytes / (4 * width))))
-
-    @cached_property
-    def edges(self) -> np.ndarray:
+        return cls(rows, classes, width, counts, min(max(1, int(task_bytes / (4 * width))), _MAX_TASK_ROWS))
+
+    @property
+    def fits_a_task(self) -> bool:
+        """Whether a task may hold all rows."""
+        return self.counts.sum() <= self.task_rows
+
+    def sample(self, size: int, seed: int) -> TrainingSet:
+        """A class-stratified sample of ``size`` rows with their folds, or this set if it is no larger."""
+        if self.counts.sum() <= size:
+            return self
+        if (size, seed) not in self._derived:
+            rows = materialize(stratified_sample(self.rows, F.col("label"), size, seed).repartition("id"))
+            counts = _count(rows, self.counts.shape)
+            self._derived[size, seed] = TrainingSet(rows, self.classes, self.width, counts, self.task_rows)
+        return self._derived[size, seed]
+
+    def edges(self, bins: int) -> np.ndarray:
         """Every feature's upper bin edges, spread evenly over its distinct values and padded with infinity."""
-        values = self.rows.select(F.posexplode("features").alias("feature", "value")).distinct()
-        quantiles = F.percentile_approx("value", constant([cut / BINS for cut in range(1, BINS)], "array<double>"))
-        edges = np.full((self.width, BINS), np.inf, np.float32)
-        for feature, cuts in values.groupBy("feature").agg(F.array_distinct(quantiles)).collect():
-            edges[feature, : len(cuts)] = cuts
-        return edges
+        if bins not in self._derived:
+            values = self.rows.select(F.posexplode("features").alias("feature", "value")).distinct()
+            quantiles = F.percentile_approx("value", constant([cut / bins for cut in range(1, bins)], "array<double>"))
+            edges = np.full((self.width, bins), np.inf, np.float32)
+            for feature, cuts in values.groupBy("feature").agg(F.array_distinct(quantiles)).collect():
+                edges[feature, : len(cuts)] = cuts
+            self._derived[bins] = edges
+        return self._derived[bins]
 
 
 def label_index(classes: Sequence[str]) -> Column:
@@ -67,20 +83,18 @@ def label_index(classes: Sequence[str]) -> Column:
 
 
 def feature_array(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The ``features`` of an Arrow batch as a matrix, whether they are lists or ``packed_features``."""
-    column = batch["features"]
-    column = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    if pa.types.is_list(column.type):
-        return column.flatten().to_numpy().reshape(len(batch), -1)
-    return np.frombuffer(b"".join(column.to_numpy(zero_copy_only=False)), np.float32).reshape(len(batch), -1)
-
-
-def packed_features(values: np.ndarray) -> pa.Array:
-    """Each row of a feature matrix as one binary value, which Spark shuffles far faster than a list."""
-    rows = pa.Array.from_buffers(pa.binary(values[0].nbytes), len(values), [None, pa.py_buffer(values)])
-    return rows.cast(pa.binary())
+    """The ``features`` of an Arrow batch as a matrix."""
+    return pc.list_flatten(batch["features"]).to_numpy().reshape(len(batch), -1)
 
 
 def training_arrays(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
     """The ids, labels, folds and feature matrix of a batch of training rows."""
     return *(batch[name].to_numpy() for name in ("id", "label", "fold")), feature_array(batch)
+
+
+def _count(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:
+    """Rows by fold and class. Rows that share an id share a fold, so planned sizes hold only for distinct ids."""
+    counts = np.zeros(shape)
+    for fold, label, count in rows.groupBy("fold", "label").count().collect():
+        counts[fold, label] = count
+    return counts

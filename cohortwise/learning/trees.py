@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from io import BytesIO
 from typing import NamedTuple
 
@@ -46,17 +46,6 @@ class Trees(NamedTuple):
             total += self.shares.take(leaves, axis=0)
         return total
 
-    def graft(self, branches: Sequence[tuple[Sequence[int], Trees]]) -> Trees:
-        """Replace leaves by subtrees. Each branch lists some leaves and has one root for each of them."""
-        parts, replacement = [], ~np.arange(len(self.shares), dtype=np.int32)
-        splits, leaves = len(self.feature), len(self.shares)
-        for stubs, branch in branches:
-            roots, children = (np.where(p >= 0, p + splits, p - leaves) for p in (branch.roots, branch.children))
-            replacement[stubs] = roots
-            parts.append(branch._replace(roots=roots[:0], children=children))
-            splits, leaves = splits + len(branch.feature), leaves + len(branch.shares)
-        return Trees(*map(np.concatenate, zip(self._redirect(replacement), *parts)))
-
     def compact(self) -> Trees:
         """Let all pure leaves of a class share one row, which halves a fully grown tree."""
         classes = self.shares.shape[1]
@@ -65,6 +54,10 @@ class Trees(NamedTuple):
         shares = np.concatenate([np.eye(classes, dtype=np.float32), self.shares[mixed]])
         return self._redirect(~row.astype(np.int32))._replace(shares=shares)
 
+    def with_members(self, members: np.ndarray) -> tuple[tuple, np.ndarray]:
+        """The trees and the member forest of each, as plain tuples that a broadcast can carry."""
+        return tuple(self), np.asarray(members)
+
     def to_bytes(self) -> bytes:
         """Serialise the arrays, without pickle."""
         buffer = BytesIO()

@@ -7,8 +7,9 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
@@ -45,19 +46,23 @@ class Ballot:
         return votes
 
     def attach(self, batch: pa.RecordBatch | pa.Table, votes: np.ndarray) -> pa.RecordBatch | pa.Table:
-        """A batch with ``votes`` in place of its features."""
+        """A batch with ``votes``, added to any that it has."""
+        if "votes" in batch.column_names:
+            votes = votes + pc.list_flatten(batch["votes"]).to_numpy().reshape(votes.shape)
+            batch = batch.drop_columns("votes")
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * self.length
-        return batch.drop_columns("features").append_column("votes", pa.ListArray.from_arrays(offsets, votes.ravel()))
+        return batch.append_column("votes", pa.ListArray.from_arrays(offsets, votes.ravel()))
 
-    def cast(self, rows: DataFrame, shared: Broadcast) -> DataFrame:
-        """Let the trees of ``share_trees`` vote on the rows where they lie."""
+    def cast(self, rows: DataFrame, shared: Broadcast, keep_features: bool = False) -> DataFrame:
+        """Let broadcast trees vote on the rows where they lie. ``shared`` lists ``Trees.with_members``."""
+        dropped = [] if keep_features else ["features"]
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 votes = sum(self.count(Trees(*trees), members, batch) for trees, members in shared.value)
-                yield self.attach(batch, votes)
+                yield self.attach(batch.drop_columns(dropped), votes)
 
-        return rows.mapInArrow(vote, votes_schema(rows))
+        return rows.mapInArrow(vote, votes_schema(rows.drop(*dropped)))
 
     def total(self, partial: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Add up each row's partial votes."""
@@ -65,12 +70,7 @@ class Ballot:
         return partial.groupBy(*keys).agg(F.expr(f"array({sums})").alias("votes"))
 
 
-def share_trees(spark: SparkSession, groups: Sequence[tuple[Trees, np.ndarray]]) -> Broadcast:
-    """Broadcast groups of trees with their members. The caller has checked their size."""
-    return spark.sparkContext.broadcast([(tuple(trees), members) for trees, members in groups])
-
-
 def votes_schema(rows: DataFrame) -> StructType:
     """The schema of ``rows`` after ``Ballot.attach``."""
-    kept = [field for field in rows.schema if field.name != "features"]
+    kept = [field for field in rows.schema if field.name != "votes"]
     return StructType([*kept, StructField("votes", ArrayType(DoubleType()))])

@@ -32,11 +32,12 @@ def recommend_by_model(
     scores = score_students(read_records(spark, registrations, schemas.REGISTRATION), saved, codes)
     ranked = blending.rank_scores(scores, ["student_id", "gpa"])
     table = ranked.select("student_id", "department", "gpa", "probability", "rank")
-    written = write_parquet(table, output, students=F.count_if(F.col("rank") == 1))
+    with saved:
+        written = write_parquet(table, output, students=F.count_if(F.col("rank") == 1))
     return reported(
         "recommend_by_model",
         students=written["students"],
-        family=saved.forest.summary.settings["family"],
+        family=saved.learner.summary.settings["family"],
         test_metrics=about.get("test_metrics"),
     )
 
@@ -57,7 +58,7 @@ def recommend_combined(
     keys = read_records(spark, rubrics, schemas.RUBRIC)
     scores = score_students(read_records(spark, registrations, schemas.REGISTRATION), saved, DepartmentCodes.of(keys))
     sittings = latest_sittings(read_records(spark, answers, schemas.ANSWER), ScoringKey.of(keys))
-    with cached(blending.blend(scores, sittings, model_weight, questionnaire_weight)) as blended:
+    with saved, cached(blending.blend(scores, sittings, model_weight, questionnaire_weight)) as blended:
         ranked = blending.rank_departments(blended, ["student_id"]).drop("model_rank")
         names = {"model_score": "model_probability", "questionnaire_score": "questionnaire_share"}
         write_parquet(ranked.withColumnsRenamed(names), f"{output}/scores")

@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 from cohortwise.domain import SEED
 from cohortwise.functions.statistics import DECIMALS
 from cohortwise.functions.text import canonical
+from cohortwise.learning.classifiers import settings_of
 from cohortwise.learning.dataset import FINAL_FIT, Dataset
 from cohortwise.learning.model import ProgramModel
-from cohortwise.learning.search import DRAWS, GRIDS, search_family
+from cohortwise.learning.search import CANDIDATES, DRAWS, GRIDS, search_family
 from cohortwise.learning.selection import REPORT_SCHEMA, SelectionRules, rate_features
 from cohortwise.learning.settings import ForestSettings
 from cohortwise.operators import evaluation
@@ -78,7 +79,7 @@ def train_model(
     dataset, forest = Dataset.load(spark, splits), ForestSettings(**(settings or {}))
     training = dataset.training_set(*(FINAL_FIT if calibrate else ["train"]), seed=forest.seed)
     model = ProgramModel.train(training, dataset.sources, forest, output, calibrate)
-    return reported("train_model", rows=int(training.counts.sum()), classes=model.classes, model_path=output)
+    return reported("train_model", rows=model.learner.summary.fitted_rows, classes=model.classes, model_path=output)
 
 
 def tune_families(
@@ -95,12 +96,31 @@ def tune_families(
             {"draw": draw, **settings.parameters(), "mean_macro_f1": score, "best": settings == search.best}
             for draw, (settings, score) in enumerate(zip(search.candidates, search.scores), start=1)
         ]
-        families[family] = {"params": search.best.parameters(), "search_seconds": search.seconds, "trials": trials}
+        best = {"classifier": search.best.family, "params": search.best.parameters()}
+        families[family] = best | {"search_seconds": search.seconds, "trials": trials}
     report = reported("tune_families", folds=len(training.counts), families=families)
     versions.write_document(spark, f"{output}/search", report)
     return report
 
 
+def compare_families(
+    spark: SparkSession, splits: str, output: str, grids: dict | None = None, draws: int = DRAWS, seed: int = SEED
+) -> Report:
+    """Tune any probabilistic classifiers on the saved train rows, and rank them on validation.
+
+    Each of the ``grids`` lists parameter values, and names under ``classifier`` a forest or a Spark ML class. By
+    default, logistic regression and one tree meet a forest. Writes the tuned ``candidates``, the winner as
+    ``model``, and the ``ranking``, which is also the report.
+    """
+    dataset = Dataset.load(spark, splits)
+    families, winner = _rank_families(spark, splits, output, grids or CANDIDATES, draws, seed)
+    settings = settings_of(families[winner]["classifier"], families[winner]["params"], seed)
+    ProgramModel.train(dataset.training_set("train", seed=seed), dataset.sources, settings, f"{output}/model")
+    report = reported("compare_families", winner=winner, model_path=f"{output}/model", candidates=families)
+    versions.write_document(spark, f"{output}/ranking", report)
+    return report
+
+
 def train_best_model(
     spark: SparkSession, splits: str, output: str, grids: dict | None = None, draws: int = DRAWS, seed: int = SEED
 ) -> Report:
@@ -109,21 +129,11 @@ def train_best_model(
     Writes the tuned ``candidates``, the final ``model`` and its ``metadata``, which is also the report.
     """
     dataset = Dataset.load(spark, splits)
-    families = tune_families(spark, splits, f"{output}/candidates", grids, draws, seed)["families"]
-    for family, result in families.items():
-        candidate = ProgramModel.load(spark, f"{output}/candidates/{family}")
-        result["validation_metrics"] = _measure(judge_model(candidate, dataset.part("validation")))
-
-    def merit(family: str) -> tuple[float, ...]:
-        measured = families[family]["validation_metrics"]
-        criteria = measured["macro_f1"], measured["accuracy"], -measured["log_loss"]
-        return tuple(round(value, DECIMALS) for value in criteria)
-
-    winner = max(families, key=merit)
-    settings = ForestSettings(winner, **families[winner]["params"], seed=seed)
+    families, winner = _rank_families(spark, splits, output, grids, draws, seed)
+    settings = settings_of(families[winner]["classifier"], families[winner]["params"], seed)
     training = dataset.training_set(*FINAL_FIT, seed=seed)
     model = ProgramModel.train(training, dataset.sources, settings, f"{output}/model", calibrate=True)
-    with cached(judge_model(model, dataset.part("test"))) as cases:
+    with model, cached(judge_model(model, dataset.part("test"))) as cases:
         test_metrics = _measure(cases)
         classes = [row.asDict() for row in sorted(evaluation.class_report(cases).drop("model_name").collect())]
     metadata = reported(
@@ -155,12 +165,12 @@ def measure_leakage(
     for name, codes in course_sets.items():
         marks = latest_marks(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), codes)
         dataset = Dataset.of(_merge_spellings(MarkSheet.of_arrays(marks, codes)), forest.seed).materialized()
-        model = ProgramModel.train(dataset.training_set("train"), dataset.sources, forest, f"{output}/{name}")
-        results[name] = {
-            "feature_count": len(dataset.features),
-            "students": sum(map(sum, dataset.sizes.values())),
-            **_measure(judge_model(model, dataset.part("test"))),
-        }
+        with ProgramModel.train(dataset.training_set("train"), dataset.sources, forest, f"{output}/{name}") as model:
+            results[name] = {
+                "feature_count": len(dataset.features),
+                "students": sum(map(sum, dataset.sizes.values())),
+                **_measure(judge_model(model, dataset.part("test"))),
+            }
     return reported("measure_leakage", **results)
 
 
@@ -178,6 +188,25 @@ def judge_model(model: ProgramModel, rows: DataFrame) -> DataFrame:
     return evaluation.judge(scored.select(F.lit("model").alias("model_name"), "actual", "scores"))
 
 
+def _rank_families(
+    spark: SparkSession, splits: str, output: str, grids: dict | None, draws: int, seed: int
+) -> tuple[dict[str, dict], str]:
+    """Tune the families and ``rank`` them on validation. Returns them and the winner; in a full tie, the first."""
+    validation = Dataset.load(spark, splits).part("validation")
+    families = tune_families(spark, splits, f"{output}/candidates", grids, draws, seed)["families"]
+    for family, result in families.items():
+        with ProgramModel.load(spark, f"{output}/candidates/{family}") as candidate:
+            result["validation_metrics"] = _measure(judge_model(candidate, validation))
+
+    def merit(family: str) -> tuple[float, ...]:
+        measured = families[family]["validation_metrics"]
+        criteria = measured["macro_f1"], measured["accuracy"], -measured["log_loss"]
+        return tuple(round(value, DECIMALS) for value in criteria)
+
+    ranked = sorted(families, key=merit, reverse=True)
+    return {family: result | {"rank": ranked.index(family) + 1} for family, result in families.items()}, ranked[0]
+
+
 def _measure(cases: DataFrame) -> dict[str, float]:
     measured = evaluation.metrics(cases).drop("model_name").first()
     if measured is None:

@@ -91,7 +91,8 @@ def score_uploads(spark: SparkSession, arrivals: Arrivals, model: str, rubrics:
             results.upsert(scored.unionByName(unscored, allowMissingColumns=True), batch)
 
     stream = responses.parse_uploads(arrivals.read(spark, schemas.RESPONSE))
-    return reported("score_uploads", **arrivals.run(stream, output, store))
+    with saved:
+        return reported("score_uploads", **arrivals.run(stream, output, store))
 
 
 def _hours_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -10,6 +10,18 @@ from cohortwise.queries.advice import train_advising_model
 from cohortwise.session import create_session
 from tests import warehouse
 
+# Tests read plans from the event log. These events would only make it large.
+UNREAD_EVENTS = (
+    *(f"SparkListener{name}" for name in ("TaskStart", "TaskEnd", "StageSubmitted", "StageCompleted", "JobStart")),
+    "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate",
+)
+
+
+def sample_warehouse(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,6 +32,11 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "3g",
         "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
         "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.eventLog.enabled": "true",
+        "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+        "spark.eventLog.compress": "false",
+        "spark.eventLog.rolling.enabled": "false",
+        "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
@@ -33,13 +50,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir():
     """The warehouse with a thousand grade sheets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return sample_warehouse("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_dir():
     """The warehouse with a hundred grade sheets."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return sample_warehouse("sf0.001")
 
 
 @pytest.fixture(scope="session")

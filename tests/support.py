@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import math
+import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -10,7 +14,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.queries.definitions import sql_for
-from cohortwise.session import small_table
+from cohortwise.session import session_settings, small_table
 
 
 def table(spark: SparkSession, schema: str, *rows: dict) -> DataFrame:
@@ -30,6 +34,31 @@ def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, (rows.select(*columns) if columns else rows).collect()), key=_sort_key)
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that gets the physical plan of every action in a ``with`` block, writes included, from the event log."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    plans: list[str] = []
+
+    def settled_size() -> int:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return log.stat().st_size
+
+    start = settled_size()
+    with session_settings(spark, {"spark.sql.ui.explainMode": "formatted"}):
+        yield plans
+    with log.open("rb") as events:
+        events.seek(start)
+        lines = events.read(settled_size() - start).splitlines()
+    plans += [json.loads(line)["physicalPlanDescription"] for line in lines if b"SQLExecutionStart" in line[:100]]
+
+
+def shuffled_columns(plans: list[str]) -> set[str]:
+    """The names of the columns that go through any shuffle in some ``executed_plans``."""
+    inputs = re.findall(r"\(\d+\) Exchange\nInput.*", "\n".join(plans))
+    return set(re.findall(r"(\w+)#\d+", "\n".join(inputs)))
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in a folder."""
     connection = duckdb.connect()

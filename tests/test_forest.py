@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import functions as F
 
 from cohortwise.learning import growing
@@ -14,7 +15,8 @@ from cohortwise.learning.forest import Forest
 from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSettings
 from cohortwise.learning.splitting import Splitter
 from cohortwise.learning.training_set import TrainingSet
-from tests.support import table
+from cohortwise.learning.trees import Trees
+from tests.support import executed_plans, shuffled_columns, table
 
 CLASSES = ["a", "b", "c"]
 FAMILIES = [RANDOM_FOREST, EXTRA_TREES]
@@ -29,6 +31,10 @@ def training_set(spark, values, labels, classes=CLASSES):
     return TrainingSet.of(matrix, classes, len(values[0]))
 
 
+def stored_trees(forest):
+    return [Trees(*trees) for trees, _ in forest.load([first for first, _ in forest.summary.groves])]
+
+
 def votes(rows):
     return np.array([row["votes"] for row in rows.orderBy("id").collect()])
 
@@ -61,7 +67,7 @@ def test_every_split_of_a_bagged_tree_is_the_best_that_brute_force_finds(noisy,
         RANDOM_FOREST, 1, 6, min_split=10, min_leaf=4, max_features="1.0", class_weight=class_weight
     )
     forest = Forest.grow(training, settings, str(tmp_path))
-    [(tree, _)] = forest.whole_trees
+    [tree] = stored_trees(forest)
     copies = Splitter(settings, 6, 3, None).copies(0, np.arange(600) - 7, np.full(600, -1))
     basis = {"none": np.ones(3), "balanced": np.bincount(labels), "balanced_subsample": np.bincount(labels, copies)}
     weights, gains = copies / basis[class_weight][labels], np.zeros(6)
@@ -92,9 +98,26 @@ def test_every_split_of_a_bagged_tree_is_the_best_that_brute_force_finds(noisy,
 
 def test_drawn_thresholds_are_uniform_over_the_range_and_never_optimised(spark, tmp_path):
     training = training_set(spark, [[10], [11], [12], [20]], [0, 0, 1, 1])
-    [(stumps, _)] = Forest.grow(training, ForestSettings(EXTRA_TREES, 2000, max_depth=1), str(tmp_path)).whole_trees
-    assert stumps.threshold.min() >= 10 and stumps.threshold.max() < 20
-    assert np.histogram(stumps.threshold, 5, (10, 20))[0] == pytest.approx([400] * 5, abs=80)
+    forest = Forest.grow(training, ForestSettings(EXTRA_TREES, 2000, max_depth=1), str(tmp_path))
+    thresholds = np.concatenate([stumps.threshold for stumps in stored_trees(forest)])
+    assert thresholds.min() >= 10 and thresholds.max() < 20
+    assert np.histogram(thresholds, 5, (10, 20))[0] == pytest.approx([400] * 5, abs=80)
+
+
+def test_a_pass_mark_is_learned_exactly(spark, tmp_path):
+    marks = np.arange(101).repeat(25)
+    training = training_set(spark, marks[:, None], (marks >= 50).astype(int))
+    forest = Forest.grow(training, ForestSettings(RANDOM_FOREST, 10, max_depth=None), str(tmp_path))
+    assert np.array_equal(votes(forest.vote(training.rows))[:, 1], 10 * (marks >= 50))
+
+
+@pytest.mark.parametrize("task_rows", [1000, 30])
+@pytest.mark.parametrize("family", FAMILIES)
+def test_one_telling_feature_among_a_hundred_constants_is_always_found(spark, tmp_path, family, task_rows):
+    labels = np.arange(60) % 2
+    training = replace(training_set(spark, np.outer(labels, np.arange(100) == 37), labels), task_rows=task_rows)
+    forest = Forest.grow(training, ForestSettings(family, 50), str(tmp_path))
+    assert np.array_equal(votes(forest.vote(training.rows))[:, 1], 50 * labels)
 
 
 def test_unpruned_extra_trees_use_every_row(noisy, training, tmp_path):
@@ -110,6 +133,8 @@ def test_candidate_features_are_distinct_and_evenly_drawn():
     features = splitter.features(splitter.roots(np.arange(6000), np.ones((6000, 3)), np.ones((6000, 3))))
     assert {len(set(drawn)) for drawn in features} == {5}
     assert np.bincount(features.ravel()) == pytest.approx([1000] * 30, abs=130)
+    # Of 6,000 even draws from the 142,506 subsets, about 5,875 are distinct.
+    assert len({frozenset(drawn) for drawn in features}) > 5800
 
 
 def test_bootstrap_samples_are_poisson_and_differ_between_trees():
@@ -125,31 +150,52 @@ def test_a_forest_is_the_same_when_no_task_may_hold_all_rows(spark, training, tm
     whole = Forest.grow(training, settings, str(tmp_path / "whole"))
     spread = replace(training, rows=training.rows.repartition(3), task_rows=100)
     forest = Forest.grow(spread, settings, str(tmp_path / "spread"))
-    assert any(forest.summary.crown_gains) and not any(whole.summary.crown_gains)
+    assert training.fits_a_task and not spread.fits_a_task
     assert forest.importances() == pytest.approx(whole.importances())
 
     expected = votes(whole.vote(training.rows))
     assert np.array_equal(votes(forest.vote(training.rows)), expected)
-    for name in ("whole", "spread"):
-        too_large_to_broadcast = Forest(spark, str(tmp_path / name), max_broadcast_bytes=0)
-        assert np.array_equal(votes(too_large_to_broadcast.vote(training.rows)), expected)
 
 
-def test_no_shard_gets_more_than_twice_the_rows_of_a_task(training):
-    [wave] = growing.waves(replace(training, task_rows=100), ForestSettings(trees=6, max_depth=5), cross_fit=False)
-    assert wave.sharded_rows().groupBy("shard").count().agg(F.max("count")).first()[0] <= 200
+@pytest.mark.parametrize("family", FAMILIES)
+def test_shallow_trees_on_many_rows_shuffle_no_features(spark, training, tmp_path, family):
+    with executed_plans(spark) as plans:
+        Forest.grow(replace(training, task_rows=100), ForestSettings(family, 40, max_depth=2), str(tmp_path))
+    assert "cells" in shuffled_columns(plans) and "features" not in shuffled_columns(plans)
+
+
+def test_deep_trees_shuffle_one_sample_per_core_however_many_they_are(spark, training, tmp_path):
+    for trees in (40, 400):
+        settings = ForestSettings(EXTRA_TREES, trees, max_depth=None, deep_rows=100)
+        with executed_plans(spark) as plans:
+            forest = Forest.grow(replace(training, task_rows=100), settings, f"{tmp_path}/{trees}")
+        assert forest.summary.fitted_rows == 100
+        copies = re.findall(r"shufflepartitionidpassthrough\(.*, (\d+)\)", "\n".join(plans))
+        assert copies == [str(spark.sparkContext.defaultParallelism)]
+    assert Forest.cross_validate(training, replace(settings, trees=5)).count() == 600
+
+
+def test_a_forest_too_large_to_broadcast_votes_alike_without_moving_rows(spark, training, tmp_path, monkeypatch):
+    expected = votes(Forest.grow(training, ForestSettings(trees=32), str(tmp_path)).vote(training.rows))
+    destroyed, destroy = [], Broadcast.destroy
+    monkeypatch.setattr(Broadcast, "destroy", lambda shared: destroyed.append(destroy(shared)))
+    with executed_plans(spark) as plans:
+        voted = Forest(spark, str(tmp_path), max_broadcast_bytes=0).vote(training.rows)
+        voted.collect()
+    assert len(destroyed) == 4 and not shuffled_columns(plans)
+    assert np.array_equal(votes(voted), expected)
 
 
 @pytest.mark.parametrize("family", FAMILIES)
 def test_cross_validation_votes_like_saved_fold_forests(spark, training, tmp_path, monkeypatch, family):
     settings = ForestSettings(family, 3, max_depth=3)
     expected = votes(Forest.grow(training, settings, str(tmp_path / "one"), cross_fit=True).vote(training.rows, True))
-    assert np.array_equal(votes(growing.cross_validate(training, settings)), expected)
+    assert np.array_equal(votes(Forest.cross_validate(training, settings)), expected)
 
-    monkeypatch.setattr(growing, "_CROWN_CELLS", 1500)
+    monkeypatch.setattr(growing, "_WAVE_CELLS", 1000)
     spread = replace(training, task_rows=250)
-    assert np.array_equal(votes(growing.cross_validate(spread, settings)), expected)
-    assert Forest.grow(spread, settings, str(tmp_path / "two"), cross_fit=True).summary.waves == 2
+    assert np.array_equal(votes(Forest.cross_validate(spread, settings)), expected)
+    assert len(Forest.grow(spread, settings, str(tmp_path / "two"), cross_fit=True).summary.groves) == 2
     assert np.array_equal(votes(Forest(spark, str(tmp_path / "two"), 0).vote(training.rows, True)), expected)
 
 
@@ -157,7 +203,7 @@ def test_a_fold_forest_never_sees_its_fold(training):
     settings = ForestSettings(RANDOM_FOREST, 5, class_weight="none")
     wrong = F.when(F.col("fold") == 0, (F.col("label") + 1) % 3).otherwise(F.col("label"))
     tampered = replace(training, rows=training.rows.withColumn("label", wrong))
-    before, after = (growing.cross_validate(rows, settings) for rows in (training, tampered))
+    before, after = (Forest.cross_validate(rows, settings) for rows in (training, tampered))
     assert np.array_equal(votes(before.where("fold = 0")), votes(after.where("fold = 0")))
     assert not np.array_equal(votes(before.where("fold = 1")), votes(after.where("fold = 1")))
 

@@ -19,7 +19,7 @@ from cohortwise.queries import models
 from cohortwise.session import session_settings
 from cohortwise.sources import versions
 from cohortwise.sources.records import read_parquet, read_table, table_path
-from tests.support import assert_same_rows, save, table, tuples
+from tests.support import assert_same_rows, executed_plans, save, shuffled_columns, table, tuples
 
 SMALL_GRIDS = {family: {"trees": [15], "max_depth": [2, 8]} for family in (RANDOM_FOREST, EXTRA_TREES)}
 
@@ -50,10 +50,10 @@ def test_the_task_size_changes_the_way_but_not_the_model(spark, small_dir, tmp_p
     training.split_table(spark, [table_path(small_dir, "grade_sheets")], f"{tmp_path}/splits")
     settings, rows = {"trees": 3, "max_depth": 4}, Dataset.load(spark, f"{tmp_path}/splits").rows
     for size in ("128", "0.02"):
-        with session_settings(spark, {TASK_SIZE_SETTING: size}):
+        with session_settings(spark, {TASK_SIZE_SETTING: size}), executed_plans(spark) as plans:
             training.train_model(spark, f"{tmp_path}/splits", f"{tmp_path}/{size}", settings, calibrate=True)
+        assert ("features" in shuffled_columns(plans)) == (size == "128")
     roomy, tight = (ProgramModel.load(spark, f"{tmp_path}/{size}") for size in ("128", "0.02"))
-    assert any(tight.forest.summary.crown_gains) and not any(roomy.forest.summary.crown_gains)
     assert roomy.predict(rows).orderBy("id").collect() == tight.predict(rows).orderBy("id").collect()
 
 
