@@ -163,10 +163,9 @@ def drift(training: DataFrame, scoring: DataFrame, names: Sequence[str]) -> Data
     return sides[0].join(sides[1], "feature", "left").withColumn("shift", shift)
 
 
-def rule_gap(scoring: DataFrame, training: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Per feature, for how many students two sets of vectors differ, and by how much on average."""
-    gaps = F.zip_with("features", "other", lambda one, other: one - other)
-    paired = scoring.join(training.select("student_id", F.col("features").alias("other")), "student_id")
+def rule_gap(paired: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Per feature, for how many students ``features`` and ``as_in_training`` differ, and by how much on average."""
+    gaps = F.zip_with("features", "as_in_training", lambda one, other: one - other)
     counts = (
         paired.select(F.posexplode_outer(gaps).alias("index", "gap"))
         .groupBy("index")

@@ -6,11 +6,11 @@ ranks are then worked out inside that row, without a join or another shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.arrays import array_sum, vector_sum, zeros
-from cohortwise.functions.columns import constant
+from cohortwise.functions.columns import constant, is_true
 from cohortwise.functions.statistics import DECIMALS, top_entry
 from cohortwise.operators.keyed import last_per_key
 from cohortwise.operators.rubric import ScoringKey
@@ -85,9 +85,9 @@ def latest_sittings(events: DataFrame, key: ScoringKey) -> DataFrame:
 
 
 def flag_latest(sittings: DataFrame, key: ScoringKey) -> DataFrame:
-    """Add ``is_latest``, which marks the sittings that ``keep_latest`` keeps."""
-    latest = keep_latest(sittings.select(*SITTING), key).withColumn("is_latest", F.lit(True))
-    return sittings.join(latest, list(SITTING), "left").fillna({"is_latest": False})
+    """Add ``is_latest``, which marks the sittings that ``keep_latest`` keeps. Only reduced sittings are shuffled."""
+    recency = F.when(F.col("rubric_version").isin(key.ranking_versions), F.struct(*RECENCY))
+    return sittings.withColumn("is_latest", is_true(recency == F.max(recency).over(Window.partitionBy("student_id"))))
 
 
 def item_scores(scored: DataFrame) -> DataFrame:

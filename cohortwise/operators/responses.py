@@ -13,6 +13,7 @@ from cohortwise.operators.registrations import attempt_fields, profile_fields
 from cohortwise.sources import schemas
 
 RAW_TEXT_LENGTH = 1000
+ACCEPTED_OUTCOMES = ("records", "profile-only")
 
 # Among a student's responses, an accepted one beats a failure, and then the later one wins.
 PREFERENCE = ("accepted", "fetched_at", "response_id")

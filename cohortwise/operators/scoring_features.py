@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.domain import COURSE_FEATURES
@@ -20,6 +20,7 @@ from cohortwise.operators.registrations import course_code
 from cohortwise.session import collect_bounded
 
 STUDENT_FEATURES = ("gpa", "total", "grade4totalcourses", "percentage")
+_COURSE_VALUES = (*COURSE_FEATURES, "marked")
 
 
 def registered_features(registry: DataFrame) -> dict[str, list[str | None]]:
@@ -39,25 +40,12 @@ def student_vectors(
 
     Passing the training table's median as ``training_gpa`` applies training's two rules instead.
     """
-    parsed = [_course_feature(feature) for feature in features]
-    codes = sorted({course[0] for course in parsed if course})
-    first_slot = {code: len(STUDENT_FEATURES) + index * len(COURSE_FEATURES) for index, code in enumerate(codes)}
-    slots = [
-        first_slot[course[0]] + COURSE_FEATURES.index(course[1]) if course else _student_slot(feature)
-        for feature, course in zip(features, parsed)
-    ]
+    return _vectors(registrations, features, features=training_gpa)
 
-    courses = F.transform(
-        constant(list(range(1, len(codes) + 1)), "array<int>"),
-        lambda number: F.coalesce(F.try_element_at("taken", number), zeros(len(COURSE_FEATURES))),
-    )
-    profile = F.array(F.coalesce("gpa", F.lit(training_gpa)), *STUDENT_FEATURES[1:])
-    vector = F.transform(constant(slots, "array<int>"), lambda slot: or_zero(F.get("values", slot)))
-    return (
-        _latest_marks(registrations, codes, needs_a_mark=training_gpa is not None)
-        .withColumn("values", once(F.concat(profile, F.flatten(courses))))
-        .select("student_id", "gpa", vector.alias("features"))
-    )
+
+def vectors_by_both_rules(registrations: DataFrame, features: Sequence[str | None], training_gpa: float) -> DataFrame:
+    """``student_vectors`` by scoring's rules in ``features`` and by training's in ``as_in_training``, in one pass."""
+    return _vectors(registrations, features, features=None, as_in_training=training_gpa)
 
 
 def align(registrations: DataFrame, models: Mapping[str, Sequence[str | None]]) -> DataFrame:
@@ -100,14 +88,45 @@ def count_matched_courses(registrations: DataFrame, models: Mapping[str, Sequenc
     )
 
 
-def _latest_marks(registrations: DataFrame, codes: Sequence[str], needs_a_mark: bool) -> DataFrame:
-    """Each student's first profile, and ``taken``: the six features of their last attempts, by course number.
+def _vectors(registrations: DataFrame, features: Sequence[str | None], /, **training_gpas: float | None) -> DataFrame:
+    """One column of vectors for each keyword, by the rules that its value stands for in ``student_vectors``."""
+    parsed = [_course_feature(feature) for feature in features]
+    codes = sorted({course[0] for course in parsed if course})
+    first_slot = {code: len(STUDENT_FEATURES) + index * len(_COURSE_VALUES) for index, code in enumerate(codes)}
+
+    def vector(training_gpa: float | None) -> Column:
+        in_place_of = {} if training_gpa is None else {"registered": "marked"}
+        slots = [
+            first_slot[course[0]] + _COURSE_VALUES.index(in_place_of.get(course[1], course[1]))
+            if course
+            else _student_slot(feature)
+            for feature, course in zip(features, parsed)
+        ]
+
+        def value(slot: Column) -> Column:
+            return F.coalesce(F.get("values", slot), F.when(slot == _student_slot("gpa"), training_gpa), F.lit(0.0))
+
+        return F.transform(constant(slots, "array<int>"), value)
+
+    courses = F.transform(
+        constant(list(range(1, len(codes) + 1)), "array<int>"),
+        lambda number: F.coalesce(F.try_element_at("taken", number), zeros(len(_COURSE_VALUES))),
+    )
+    return (
+        _latest_marks(registrations, codes)
+        .withColumn("values", once(F.concat(F.array(*STUDENT_FEATURES), F.flatten(courses))))
+        .select("student_id", "gpa", *named({name: vector(gpa) for name, gpa in training_gpas.items()}))
+    )
+
+
+def _latest_marks(registrations: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Each student's first profile, and ``taken``: the ``_COURSE_VALUES`` of their last attempts, by course number.
 
     Both aggregations reduce before they shuffle, and a student's group never exceeds the listed courses,
     however many registrations the student has. The first has only numbers to keep, so it needs no sort.
     """
-    registered = is_marked(F.struct(*MARK_COLUMNS)) if needs_a_mark else F.lit(True)
-    marks = {**complete_marks(*map(F.col, MARK_COLUMNS)), "registered": registered.cast("double")}
+    marked = is_marked(F.struct(*MARK_COLUMNS)).cast("double")
+    marks = {**complete_marks(*map(F.col, MARK_COLUMNS)), "registered": F.lit(1.0), "marked": marked}
     attempts = registrations.select(
         "student_id",
         "registration_id",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import audits, features, registrations
-from cohortwise.operators.scoring_features import student_vectors
+from cohortwise.operators.scoring_features import student_vectors, vectors_by_both_rules
 from cohortwise.operators.transcripts import count_programs
 from cohortwise.queries.warehouse import Warehouse
 from cohortwise.sources.records import read_table
@@ -52,8 +52,7 @@ def scoring_rule_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     sheet = features.MarkSheet.of(read_table(spark, data_dir, "grade_sheets"))
     names, sources = zip(*sheet.features)
     cohort = read_table(spark, data_dir, "registrations")
-    as_in_training = student_vectors(cohort, sources, training_gpa=features.gpa_median(sheet.rows))
-    return features.rule_gap(student_vectors(cohort, sources), as_in_training, names)
+    return features.rule_gap(vectors_by_both_rules(cohort, sources, features.gpa_median(sheet.rows)), names)
 
 
 def approx_course_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,8 @@ def classify_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unwrap_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """One flat row per course attempt in the response bodies, whatever their shape."""
-    return responses.unwrap(responses.parse(read_table(spark, data_dir, "portal_responses", spread=True)))
+    stored = read_table(spark, data_dir, "portal_responses", spread=True)
+    return responses.unwrap(responses.parse(stored, responses.ATTEMPTS))
 
 
 def ingest_transcripts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,10 +43,7 @@ def load_online_courses(spark: SparkSession, data_dir: str, load_time: str = LOA
 
 def top_listings_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best listings of every catalog course after the load."""
-    changes = listings.winners(listings.flatten(_entries(spark, data_dir)))
-    loaded = upsert(read_table(spark, data_dir, "online_courses").drop("last_updated"), changes, "id")
-    candidates = materialize(loaded.select("id", "course_code", "title", "score", "rating", "reviews"))
-    return listings.best_per_course(candidates, read_table(spark, data_dir, "course_catalog"))
+    return _best_listings(spark, data_dir).drop("url")
 
 
 def write_listings_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -60,5 +57,12 @@ def write_listings_database(spark: SparkSession, data_dir: str, url: str | None
     return read_database_table(spark, Database(url), "online_courses", "id")
 
 
+def _best_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    changes = listings.winners(listings.flatten(_entries(spark, data_dir)))
+    ranked_by = ("id", "course_code", "title", "url", "score", "rating", "reviews")
+    loaded = upsert(read_table(spark, data_dir, "online_courses").select(*ranked_by), changes, "id")
+    return listings.best_per_course(materialize(loaded), read_table(spark, data_dir, "course_catalog"))
+
+
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.parse_entries(read_table(spark, data_dir, "listing_feed"))

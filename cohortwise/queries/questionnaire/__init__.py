@@ -25,7 +25,9 @@ def score_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sitting's total and preference share per department."""
     warehouse = Warehouse(spark, data_dir)
-    return questionnaire.department_scores(questionnaire.flag_latest(warehouse.sittings(), warehouse.key), "is_latest")
+    sittings = questionnaire.final_answers(warehouse.table("questionnaire_answers"), warehouse.key)
+    scored = questionnaire.score_sittings(questionnaire.flag_latest(sittings, warehouse.key), warehouse.key)
+    return questionnaire.department_scores(scored, "is_latest")
 
 
 def fit_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

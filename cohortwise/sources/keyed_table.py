@@ -56,19 +56,34 @@ class KeyedTable:
         kept, folded = self._plan_compaction(manifest["parts"])
         if folded:
             changes = changes.unionByName(self._read_parts(folded, changes.schema))
-        rows = self._merge(changes)
+        self._commit(self._merge(changes), kept, batches)
+        return True
+
+    def compact(self) -> None:
+        """After a backfill, fold all parts into one, which is read without a shuffle.
+
+        Nothing is done while the oldest part is over twice the rest, so the cost still follows the changes.
+        """
+        manifest = self._manifest()
+        oldest, *others = self._sizes(manifest["parts"]) or [0]
+        if others and oldest <= 2 * sum(others):
+            self._commit(self.read(), [], manifest["batches"])
+
+    def _commit(self, rows: DataFrame, kept: list[str], batches: dict[str, int]) -> None:
         with versions.publishing(self._spark, self._path) as folder:
             rows.write.parquet(folder)
             parts = [*kept, folder.rsplit("/", 1)[-1]]
             manifest = {"parts": parts, "batches": batches, "schema": rows.schema.jsonValue()}
             files.write_json(self._spark, f"{folder}/{_MANIFEST}", manifest)
-        return True
+
+    def _sizes(self, parts: list[str]) -> list[int]:
+        return [files.size(self._spark, f"{self._path}/{part}") for part in parts]
 
     def _plan_compaction(self, parts: list[str]) -> tuple[list[str], list[str]]:
         """Once there are too many parts, fold the newest; an older part joins only if they outweigh it."""
         if len(parts) < self._max_parts:
             return parts, []
-        sizes = [files.size(self._spark, f"{self._path}/{part}") for part in parts]
+        sizes = self._sizes(parts)
         first = len(parts) - 1
         while first > 0 and sizes[first - 1] <= 2 * sum(sizes[first:]):
             first -= 1

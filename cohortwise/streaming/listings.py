@@ -41,4 +41,4 @@ def follow_listings(spark: SparkSession, arrivals: Arrivals, output: str, initia
             accepted = rows.where(~F.col("rejected"))
             table.upsert(accepted.select(*listings.LISTING_COLUMNS, "last_updated", *listings.FEED_ORDER), batch)
 
-    return reported("follow_listings", **arrivals.run(arrivals.read(spark, schemas.FEED_ENTRY), output, store))
+    return reported("follow_listings", **arrivals.run(arrivals.read(spark, schemas.FEED_ENTRY), output, store, table))

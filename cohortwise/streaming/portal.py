@@ -43,7 +43,7 @@ def follow_transcripts(spark: SparkSession, arrivals: Arrivals, output: str) ->
             transcripts.upsert(rows.drop("raw_text").withColumns(tallies), batch)
 
     stream = responses.as_transcripts(responses.parse(arrivals.read(spark, schemas.RESPONSE)))
-    return reported("follow_transcripts", **arrivals.run(stream, output, store))
+    return reported("follow_transcripts", **arrivals.run(stream, output, store, transcripts))
 
 
 def follow_crawl_health(spark: SparkSession, arrivals: Arrivals, output: str) -> Report:

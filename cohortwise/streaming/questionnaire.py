@@ -23,7 +23,8 @@ def follow_sittings(spark: SparkSession, arrivals: Arrivals, rubrics: str, outpu
     """
     key = ScoringKey.of(read_records(spark, rubrics, schemas.RUBRIC))
     stream = scored_sittings(arrivals.read(spark, schemas.ANSWER), key).select(*SITTING, "totals", "shares", *_PROGRESS)
-    return reported("follow_sittings", **arrivals.run(stream, output, store_revisions(_sittings_table(spark, output))))
+    table = _sittings_table(spark, output)
+    return reported("follow_sittings", **arrivals.run(stream, output, store_revisions(table), table))
 
 
 def read_live_scores(spark: SparkSession, output: str) -> DataFrame:

@@ -27,7 +27,8 @@ def marks_table(spark: SparkSession, output: str) -> KeyedTable:
 def follow_marks(spark: SparkSession, arrivals: Arrivals, output: str) -> Report:
     """Keep every student's current marks per course."""
     attempts = coded_attempts(arrivals.read(spark, schemas.REGISTRATION), "recorded_at", *MARK_COLUMNS)
-    return reported("follow_marks", **arrivals.run(attempts, output, marks_table(spark, output).upsert))
+    table = marks_table(spark, output)
+    return reported("follow_marks", **arrivals.run(attempts, output, table.upsert, table))
 
 
 def catalog_table(spark: SparkSession, output: str) -> KeyedTable:

@@ -30,6 +30,7 @@ class Arrivals:
     """A folder in which Parquet files arrive, and how to take them in.
 
     Without an ``interval`` such as ``1 minute``, a stream takes in what is there and stops.
+    A batch takes ``files_per_batch`` files or, without that, files of up to ``bytes_per_batch`` in all.
     ``partitions`` overrides the session's shuffle partitions, which a stream's state keeps for good.
     """
 
@@ -37,16 +38,22 @@ class Arrivals:
     files_per_batch: int | None = None
     interval: str | None = None
     partitions: int | None = None
+    bytes_per_batch: int = 2**36
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows as a stream with a declared schema."""
-        limit = {"maxFilesPerTrigger": self.files_per_batch} if self.files_per_batch else {}
+        limit = {"maxBytesPerTrigger": self.bytes_per_batch}
+        if self.files_per_batch:
+            limit = {"maxFilesPerTrigger": self.files_per_batch}
         return spark.readStream.schema(schema.lower()).options(**limit).parquet(self.folder)
 
-    def run(self, stream: DataFrame, output: str, store: Callable[[DataFrame, Batch], None]) -> dict[str, int]:
+    def run(
+        self, stream: DataFrame, output: str, store: Callable[[DataFrame, Batch], None], *tables: KeyedTable
+    ) -> dict[str, int]:
         """Pass every micro-batch to ``store``, resuming from the checkpoint below ``output``.
 
         ``store`` also gets the batch's identity, with which a ``KeyedTable`` ignores a repeated delivery.
+        When the stream stops, the ``tables`` are compacted if it has added much to them.
         """
         spark, checkpoint = stream.sparkSession, f"{output}/_checkpoint"
         stored = 0
@@ -65,6 +72,8 @@ class Arrivals:
             query.awaitTermination()
         finally:
             query.stop()
+        for table in tables:
+            table.compact()
         return {"batches": stored}
 
 
@@ -84,14 +93,19 @@ def store_revisions(table: KeyedTable) -> Callable[[DataFrame, Batch], None]:
     return store
 
 
-def replay(spark: SparkSession, table: str, folder: str, batches: int = 3) -> Arrivals:
-    """Backfill: let a stored Parquet table arrive in several batches.
+def replay(
+    spark: SparkSession, table: str, folder: str, batches: int = 3, bytes_per_batch: int = Arrivals.bytes_per_batch
+) -> Arrivals:
+    """Backfill: let a stored Parquet table arrive in several batches, or in as many more as their bytes require.
 
     A table with enough files is streamed in place. Otherwise it is copied to smaller files in ``folder``.
     """
-    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(files.size(spark, table) / _PARTITION_BYTES))
+    size = files.size(spark, table)
+    partitions = max(spark.sparkContext.defaultParallelism, math.ceil(size / _PARTITION_BYTES))
     if len(records.data_files(spark, table)) < batches:
         rows = spark.read.parquet(table)
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches / partitions)).parquet(folder)
         table = folder
+    if size > batches * bytes_per_batch:
+        return Arrivals(table, partitions=partitions, bytes_per_batch=bytes_per_batch)
     return Arrivals(table, math.ceil(len(records.data_files(spark, table)) / batches), partitions=partitions)

@@ -5,11 +5,13 @@ from __future__ import annotations
 import pytest
 
 from cohortwise.operators import listings, training_table
+from cohortwise.queries import named_queries
 from cohortwise.queries.features import align_scoring_features
 from cohortwise.queries.ingest import latest_attempt, unwrap_payloads
 from cohortwise.queries.questionnaire import score_answers
 from cohortwise.session import broadcast_if_small, session_settings
 from cohortwise.sources.records import read_table
+from tests.support import executed_plans
 
 
 @pytest.fixture
@@ -53,3 +55,27 @@ def test_top_listings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
 @pytest.mark.parametrize(("rows", "join"), [(10, "BroadcastHashJoin"), (11, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_if_it_is_counted_small(spark, plan_of, rows, join):
     assert join in plan_of(spark.range(100).join(broadcast_if_small(spark.range(rows), max_rows=10), "id"))
+
+
+@pytest.mark.parametrize(
+    ("name", "source"),
+    [
+        ("score_questionnaire", "questionnaire_answers"),
+        ("listing_load_counts", "listing_feed"),
+        ("scoring_rule_gap", "registrations"),
+    ],
+)
+def test_a_large_table_is_scanned_once(spark, small_dir, plan_of, name, source):
+    assert plan_of(named_queries()[name](spark, small_dir)).count(f"{source}.parquet") == 1
+
+
+def test_ingesting_parses_each_body_once_and_caches_nothing(spark, small_dir):
+    with executed_plans(spark) as plans:
+        named_queries()["ingest_transcripts"](spark, small_dir)
+    assert "".join(plans).count("parseJson") == 1 and "InMemoryRelation" not in "".join(plans)
+
+
+def test_loading_listings_reads_the_target_once(spark, small_dir, plan_of):
+    with executed_plans(spark) as plans:
+        named_queries()["load_online_courses"](spark, small_dir)
+    assert "".join(plans).count("online_courses.parquet") == 1

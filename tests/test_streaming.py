@@ -17,6 +17,7 @@ from cohortwise.sources import schemas
 from cohortwise.sources.keyed_table import KeyedTable
 from cohortwise.sources.records import table_path
 from cohortwise.streaming import listings, portal
+from cohortwise.streaming.registrations import follow_marks, marks_table
 from cohortwise.streaming.runner import Arrivals, replay
 from tests.support import assert_matches_sql, duck, save, table, tuples
 
@@ -147,3 +148,13 @@ def test_a_table_with_enough_files_is_replayed_in_place(spark, tmp_path):
     arrivals = replay(spark, f"{tmp_path}/table", f"{tmp_path}/copy")
     assert (arrivals.folder, arrivals.files_per_batch) == (f"{tmp_path}/table", 2)
     assert not (tmp_path / "copy").exists()
+
+
+def test_a_large_backfill_is_bounded_by_bytes_and_compacted(spark, odd_dir, tmp_path):
+    folder = deliver(table_path(odd_dir, "registrations"), tmp_path / "arrivals", 5).folder
+    largest = max(path.stat().st_size for path in (tmp_path / "arrivals").iterdir())
+    arrivals = replay(spark, folder, f"{tmp_path}/unused", bytes_per_batch=largest)
+    assert follow_marks(spark, arrivals, f"{tmp_path}/out") == {"batches": 5}
+    stored = marks_table(spark, f"{tmp_path}/out").read()
+    assert len({name.rpartition("/")[0] for name in stored.inputFiles()}) == 1
+    assert stored.count() == len(duck(odd_dir).sql(sql_for("latest_attempt")).fetchall())
