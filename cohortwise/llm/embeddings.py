@@ -17,11 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.functions.columns import is_true, or_zero
+from cohortwise.functions.columns import is_true
 from cohortwise.llm.columns import column
 from cohortwise.llm.components import connected_components, lowest_reachable
 from cohortwise.llm.prefix_sums import with_prefix_sum
-from cohortwise.llm.storage import settle
+from cohortwise.llm.storage import join_totals, settle
 
 _HASH_BITS = 64
 _PASSES_AT_ONCE = 8
@@ -91,7 +91,7 @@ def group_near_vectors(
     )
     members = settle(distinct.join(connected_components(_search(distinct, search)), "node"))
     names = members.groupBy("component").agg(F.min("first").alias("name"))
-    linked = members.select("node", "component").join(names, "component")
+    linked = join_totals(members.select("node", "component"), names, "component")
     if count_links:
         linked = linked.join(_count_neighbours(members, search), "node")
     n_links = F.coalesce("neighbours", "copies") - 1 if count_links else F.lit(0)
@@ -172,14 +172,14 @@ def _count_neighbours(members: DataFrame, search: ProjectionSearch) -> DataFrame
     )
     cosine = F.try_divide(_dot("vector", "centre"), F.sqrt(_dot("vector", "vector")) * F.sqrt(_dot("centre", "centre")))
     is_inner = is_true(cosine.between(math.cos(math.acos(search.threshold) / 2) + _ROUNDING, 1 + _ROUNDING))
-    placed = members.join(centres, "component").select("component", "node", "vector", "copies", is_inner.alias("inner"))
-    placed, inner = settle(placed), F.col("inner")
+    centred, inner = join_totals(members, centres, "component"), F.col("inner")
+    placed = settle(centred.select("component", "node", "vector", "copies", is_inner.alias("inner")))
     shapes = placed.groupBy("component").agg(
         F.sum(F.when(inner, F.col("copies"))).alias("inner_rows"),
         F.ceil(F.count_if(~inner) / search.block_rows).alias("across"),
         F.ceil(F.count("*") / search.block_rows).alias("down"),
     )
-    placed = placed.join(settle(shapes), "component")
+    placed = join_totals(placed, shapes, "component")
     tiled = placed.where("across > 0")
 
     def tiles(rows: DataFrame, own: str, every: str) -> DataFrame:
@@ -191,11 +191,12 @@ def _count_neighbours(members: DataFrame, search: ProjectionSearch) -> DataFrame
         tiles(tiled.where(~inner), "across", "down")
         .withColumn("asks", F.lit(True))
         .unionByName(tiles(tiled, "down", "across").withColumn("asks", F.lit(False)))
+        .repartition(*tile)
         .groupBy(*tile)
         .applyInArrow(lambda rows: _compare_tile(rows, search.threshold), "node long, found long")
     )
     counted = placed.where(inner).select("node", "inner_rows")
-    return compared.union(counted).groupBy("node").agg(or_zero(F.sum("found")).alias("neighbours"))
+    return compared.union(counted).groupBy("node").agg(F.sum("found").alias("neighbours"))
 
 
 def _compare_tile(tile: pa.Table, threshold: float) -> pa.Table:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import or_zero
 from cohortwise.llm.columns import column, map_texts, row_key, spare_name, text_of
-from cohortwise.llm.storage import settle
+from cohortwise.llm.storage import join_totals, settle
 from cohortwise.session import broadcast_if_small
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -153,15 +153,9 @@ def _frequent_lines(outlines: DataFrame, rules: QualityRules) -> DataFrame:
     """The ``host`` and ``line`` hashes above both limits. All counts are summed in the tasks before they move."""
     distinct = outlines.select("host", "key.content", F.array_distinct("lines.line").alias("lines")).distinct()
     hosts = distinct.groupBy("host").agg(F.count("*").alias("documents"))
-    return (
-        distinct.select("host", F.explode("lines").alias("line"))
-        .groupBy("host", "line")
-        .count()
-        .where(F.col("count") > rules.max_line_documents)
-        .join(hosts, "host")
-        .where(F.col("count") > rules.max_line_share * F.col("documents"))
-        .select("host", "line")
-    )
+    lines = distinct.select("host", F.explode("lines").alias("line")).groupBy("host", "line").count()
+    repeated = join_totals(lines.where(F.col("count") > rules.max_line_documents), hosts, "host")
+    return repeated.where(F.col("count") > rules.max_line_share * F.col("documents")).select("host", "line")
 
 
 def _hashed_lines(text: Column) -> Column:

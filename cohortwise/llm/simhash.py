@@ -22,7 +22,7 @@ from xxhash import xxh64_intdigest
 from cohortwise.llm.columns import column, map_texts, row_key, spare_name, text_of
 from cohortwise.llm.components import connected_components
 from cohortwise.llm.pigeonhole import BITS, near_links
-from cohortwise.llm.storage import settle
+from cohortwise.llm.storage import join_totals, settle
 
 _SEED = 42
 _SHINGLES_PER_VOTE = 2**15
@@ -43,7 +43,7 @@ def group_near_duplicates(
     rows = _fingerprinted(documents, column(id_column), text_of(text_column), shingle_words)
     members = _members(rows, max_distance)
     names = members.groupBy("component").agg(F.min("first")["key"]["id"].alias("component_id"))
-    named = members.join(names, "component").select("fingerprint", "component_id")
+    named = join_totals(members, names, "component").select("fingerprint", "component_id")
     return rows.join(named, "fingerprint").select(F.col("key.id").alias(id_column), "fingerprint", "component_id")
 
 

@@ -1,4 +1,4 @@
-"""Checkpoints for operators that work in many steps."""
+"""Checkpoints and joins for operators that work in many steps."""
 
 from __future__ import annotations
 
@@ -14,3 +14,12 @@ def settle(rows: DataFrame) -> DataFrame:
     """
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         return materialize(rows)
+
+
+def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    """Join rows to an aggregate with one row per key, where one key may hold most of the rows.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. An aggregate on the join key
+    would keep its own partitioning, so it is checkpointed first.
+    """
+    return rows.join(settle(totals), key)
