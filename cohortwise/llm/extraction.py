@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.columns import column, map_texts, text_of
 from cohortwise.llm.min_cut import source_side
-from cohortwise.llm.page_blocks import Block, Features, describe, read_blocks
+from cohortwise.llm.page_blocks import Block, Element, Features, describe, read_blocks
 from cohortwise.session import cached
 
 # Log-odds of content, set by hand from how pages are commonly marked up. ``fit_labeller`` learns others.
@@ -33,9 +33,11 @@ DEFAULT_WEIGHTS = Features(
     headline=1.5,
     in_furniture=-25.0,
     in_article=5.0,
-    beside_article=-6.0,
+    beside_article=-7.0,
     in_named_content=2.0,
     beside_named_content=-3.0,
+    in_most_text=1.0,
+    beside_most_text=-2.5,
 )
 
 _CAPACITY_UNITS = 100
@@ -100,7 +102,7 @@ def fit_labeller(
 
 
 def _smoothness_edges(blocks: list[Block], labeller: Labeller) -> Iterator[tuple[int, int, int]]:
-    latest_in: dict[int, int] = {}
+    latest_in: dict[Element, int] = {}
     for number, block in enumerate(blocks):
         if number:
             cost = labeller.adjacency + labeller.proximity / max(block.steps, 1)

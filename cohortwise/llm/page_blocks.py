@@ -49,6 +49,8 @@ class Features(NamedTuple):
     beside_article: float
     in_named_content: float
     beside_named_content: float
+    in_most_text: float
+    beside_most_text: float
 
 
 @dataclass(eq=False, slots=True)
@@ -61,7 +63,7 @@ class Region:
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it inherits from those around it."""
+    """An element, with what it inherits from those around it. It holds those from its ``number`` to ``last``."""
 
     tag: str
     number: int = 0
@@ -70,6 +72,7 @@ class Element:
     in_named_content: bool = False
     in_link: bool = False
     unread: bool = False
+    last: float = math.inf
 
 
 @dataclass(slots=True)
@@ -79,7 +82,7 @@ class Block:
     text: str
     link_chars: int
     element: Element
-    container: int
+    container: Element
     steps: int
 
 
@@ -105,9 +108,11 @@ def describe(blocks: list[Block]) -> list[Features]:
     half = sum(len(block.text) for block in blocks) / 2
     regions = [block.element.furniture for block in blocks]
     furniture = [region is not None and not (region.holds_article and region.chars > half) for region in regions]
-    others = [block.element for block, is_furniture in zip(blocks, furniture) if not is_furniture]
-    has_article = any(element.in_article for element in others)
-    has_named_content = not has_article and any(element.in_named_content for element in others)
+    others = [block for block, is_furniture in zip(blocks, furniture) if not is_furniture]
+    has_article = any(block.element.in_article for block in others)
+    has_named_content = not has_article and any(block.element.in_named_content for block in others)
+    richest = _holder_of_most_text(others)
+    in_richest = [richest.number <= block.element.number <= richest.last for block in blocks]
     return [
         Features(
             bias=1,
@@ -121,11 +126,22 @@ def describe(blocks: list[Block]) -> list[Features]:
             beside_article=has_article and not block.element.in_article,
             in_named_content=block.element.in_named_content,
             beside_named_content=has_named_content and not block.element.in_named_content,
+            in_most_text=is_in_richest,
+            beside_most_text=not is_in_richest and not block.element.in_article and block.element.tag != "h1",
         )
-        for block, is_furniture in zip(blocks, furniture)
+        for block, is_furniture, is_in_richest in zip(blocks, furniture, in_richest)
     ]
 
 
+def _holder_of_most_text(blocks: list[Block]) -> Element:
+    """The element with the most text outside links, in itself or in its own paragraphs."""
+    chars: Counter[Element] = Counter()
+    for block in blocks:
+        holder = block.container if block.element.tag in _PROSE_TAGS else block.element
+        chars[holder] += max(len(block.text) - block.link_chars, 0)
+    return max(chars, key=chars.get, default=Element(""))
+
+
 class _Reader:
     """Follows the open elements, and ends a block wherever a block-level one starts or ends."""
 
@@ -172,9 +188,10 @@ class _Reader:
                 self.end_block()
                 self.block_stack.pop()
                 self.lowest_depth = min(self.lowest_depth, len(self.block_stack))
-            ended = self.stack.pop().tag
-            self.open_tags[ended] -= 1
-            if ended == tag:
+            ended = self.stack.pop()
+            ended.last = self.elements
+            self.open_tags[ended.tag] -= 1
+            if ended.tag == tag:
                 return
 
     def end_block(self) -> None:
@@ -182,7 +199,7 @@ class _Reader:
             if text := tidy("".join(self.texts)):
                 depth, (container, element) = len(self.block_stack), self.block_stack[-2:]
                 steps = self.last_depth + depth - 2 * self.lowest_depth
-                self.blocks.append(Block(text, self.link_chars, element, container.number, steps))
+                self.blocks.append(Block(text, self.link_chars, element, container, steps))
                 self.last_depth = self.lowest_depth = depth
                 if element.furniture:
                     element.furniture.chars += len(text)
