@@ -15,7 +15,7 @@ from pyspark.sql.types import DataType
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
-_TEXTS_PER_CONVERSION = 256
+_RESULTS_AT_ONCE = 256
 
 
 def column(name: str) -> Column:
@@ -49,9 +49,9 @@ def map_values(values: Column, prepare: Callable[[], Callable[[Any], Any]], data
     def convert(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            # Results leave Python objects a few at a time, since those are many times their size in Arrow.
-            parts = (batch.slice(at, _TEXTS_PER_CONVERSION) for at in range(0, len(batch) or 1, _TEXTS_PER_CONVERSION))
-            yield pa.concat_arrays([pa.array([function(value) for value in part], arrow_type) for part in parts])
+            # Results go back a few at a time, since as Python objects they are many times their size in Arrow.
+            for start in range(0, len(batch), _RESULTS_AT_ONCE):
+                yield pa.array([function(value) for value in batch.slice(start, _RESULTS_AT_ONCE)], arrow_type)
 
     return F.arrow_udf(convert, result_type)(values)
 
