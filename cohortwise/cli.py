@@ -12,6 +12,7 @@ from dataclasses import fields
 from pyspark.sql import SparkSession
 
 from cohortwise.plans import catalog, ingest, listings, monitoring, questionnaire, recommendation, tables, training
+from cohortwise.plans.backtest import backtest_retraining
 from cohortwise.plans.stages import Report, reported
 from cohortwise.queries import named_queries
 from cohortwise.session import create_session
@@ -45,12 +46,15 @@ JOBS: Sequence[Callable[..., Report]] = (
     tables.build_training_table,
     tables.sample_table,
     tables.prepare_training_table,
+    training.select_columns,
     training.split_table,
     training.select_features,
     training.train_model,
     training.tune_families,
+    training.compare_families,
     training.train_best_model,
     training.measure_leakage,
+    backtest_retraining,
     recommendation.recommend_by_model,
     recommendation.recommend_combined,
     recommendation.train_and_recommend,
@@ -61,6 +65,7 @@ JOBS: Sequence[Callable[..., Report]] = (
     questionnaire.revise_rubric,
     listings.load_listings,
     listings.publish_listings,
+    listings.suggest_listings,
     follow_transcripts,
     follow_crawl_health,
     follow_marks,

@@ -29,6 +29,7 @@ GRADE_SCALE = {
     "A": (11, 3.7),
     "A+": (12, 4.0),
 }
+FAILING_GRADES = tuple(grade for grade, (ordinal, _) in GRADE_SCALE.items() if ordinal < GRADE_SCALE["D"][0])
 
 # The marks of one attempt and the features of one course, as spelled in column names.
 MARKS = ("grade", "points", "termWork", "examWork", "result")

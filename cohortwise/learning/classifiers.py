@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import math
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -21,6 +22,8 @@ from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSetti
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.sources import files
 
+_MIN_TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -112,6 +115,8 @@ def _fit(training: TrainingSet, settings: ClassifierSettings, cross_fit: bool) -
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(training.classes))}}
     label = F.col("label").cast("double").alias("label", metadata=classes)
     rows = training.rows.select("fold", label, array_to_vector("features").alias("features"))
+    # Fitting takes many small jobs, whose cost is in their number of tasks.
+    rows = rows.coalesce(math.ceil(training.counts.sum() / _MIN_TASK_ROWS))
 
     @inheritable_thread_target(rows.sparkSession)
     def fit_without(fold: int) -> Model:

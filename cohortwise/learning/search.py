@@ -38,7 +38,7 @@ GRIDS = {
     EXTRA_TREES: {"trees": (400, 600, 900), **_SHAPES},
 }
 
-# Models from simple to complex, to see how much complexity pays.
+# Models from simple to complex, to see how much complexity pays. The last parameter of each is the one to tune.
 CANDIDATES = {
     "logistic": {"classifier": "LogisticRegression", "family": ["multinomial"], "regParam": [0.001, 0.01, 0.1]},
     "tree": {"classifier": "DecisionTreeClassifier", "maxBins": [128], "maxDepth": [4, 8, 12]},

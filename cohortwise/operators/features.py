@@ -2,23 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import logging
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.domain import COURSE_FEATURES
-from cohortwise.functions.columns import clamp, constant, named
+from cohortwise.functions.columns import clamp, constant, named, or_zero
 from cohortwise.functions.marks import MARK_COLUMNS, NUMERIC_MARKS, complete_marks
 from cohortwise.functions.text import is_present, non_empty, strip, to_number
 from cohortwise.operators.ranking import exact_median
 from cohortwise.operators.sampling import MAX_FOLDS, MIN_FOLDS
+from cohortwise.session import small_table
 from cohortwise.sources.sheets import by_position
 
+log = logging.getLogger(__name__)
+
 VARIANCE_THRESHOLD = 0.001
 
+# The program's entry bar gives the label away, and notes are free text even where they look like numbers.
+LEAKING_COLUMNS = ("min_gpa",)
+NEVER_FEATURES = (*LEAKING_COLUMNS, "notes")
+
+# What a transcript's fields are called in the registrations that a model scores.
+_SCORED_AS = {"max_total": "grade4TotalCourses"}
+
 
 class Feature(NamedTuple):
     """A model input: its column ``name`` in training, and its ``source`` name when scoring registrations."""
@@ -31,19 +42,22 @@ class Feature(NamedTuple):
 class MarkSheet:
     """A wide sheet folded into a narrow, fixed shape, so that plans stay small however many courses it has.
 
-    ``rows`` has ``id``, the ``program`` and ``gpa`` cells, and ``cells``: one struct of five raw marks
-    for each of ``codes``. ``features`` lists six features per course, then the GPA.
+    ``rows`` has ``id``, the ``program`` and ``gpa`` cells, ``cells``: one struct of five raw marks for each of
+    ``codes``, and the cells of the ``further`` numeric columns. ``features`` lists six features per course, then
+    the GPA, then those columns. The further columns that hold any text are ``dropped``.
     """
 
     rows: DataFrame
     codes: Sequence[str]
     features: Sequence[Feature]
+    dropped: Sequence[str] = ()
 
     @classmethod
-    def of(cls, sheet: DataFrame) -> MarkSheet:
+    def of(cls, sheet: DataFrame, excluded: Sequence[str] = NEVER_FEATURES) -> MarkSheet:
         """Find the courses by their column suffixes. An absent column counts as empty cells.
 
         A header in lower case throughout has lost the spelling of its codes, which is upper case.
+        Any further column that isn't ``excluded`` is a feature if each of its cells is a number or missing.
         """
         plain, column_of = by_position(sheet)
         courses: dict[str, dict[str, str]] = {}
@@ -59,11 +73,20 @@ class MarkSheet:
             f"array({', '.join(courses[prefix].get(mark, 'NULL') for prefix in prefixes)}) AS {mark}"
             for mark in MARK_COLUMNS
         ]
-        return cls.of_arrays(plain.selectExpr(*students, *marks), prefixes, folded)
+        used = {column for course in courses.values() for column in course.values()}
+        reserved = {"id", "program", "gpa", *excluded, *(f"{prefix}_registered" for prefix in prefixes)}
+        others = {name: column for name, column in column_of.items() if column not in used and name not in reserved}
+        if dropped := _text_columns(plain, others):
+            log.warning("These columns hold text and are not features: %s.", ", ".join(dropped))
+        further = {name: column for name, column in others.items() if name not in dropped}
+        folded_rows = plain.selectExpr(*students, *marks, f"{_as_texts(further.values())} AS further")
+        return replace(cls.of_arrays(folded_rows, prefixes, folded, list(further)), dropped=dropped)
 
     @classmethod
-    def of_arrays(cls, students: DataFrame, prefixes: Sequence[str], folded: bool = False) -> MarkSheet:
-        """Take rows that have one array per mark, with an element for each of ``prefixes``."""
+    def of_arrays(
+        cls, students: DataFrame, prefixes: Sequence[str], folded: bool = False, further: Sequence[str] = ()
+    ) -> MarkSheet:
+        """Take rows that have one array per mark, with an element for each of ``prefixes``, and any ``further`` one."""
         codes = [prefix.upper() if folded else prefix for prefix in prefixes]
         features = [
             Feature(f"{prefix}_{suffix.lower() if folded else suffix}", f"{code}_{suffix}")
@@ -72,8 +95,9 @@ class MarkSheet:
         ]
         cells = F.arrays_zip(*(F.col(mark).cast("array<string>").alias(mark) for mark in MARK_COLUMNS))
         texts = (F.col(name).cast("string") for name in ("program", "gpa"))
-        rows = students.select(F.col("id").cast("bigint"), *texts, cells.alias("cells"))
-        return cls(rows, codes, [*features, Feature("gpa", "gpa")])
+        others = F.col("further") if further else F.array().cast("array<string>")
+        rows = students.select(F.col("id").cast("bigint"), *texts, cells.alias("cells"), others.alias("further"))
+        return cls(rows, codes, [*features, *(Feature(name, _SCORED_AS.get(name, name)) for name in ("gpa", *further))])
 
 
 def label_of(program: Column) -> Column:
@@ -120,16 +144,45 @@ def impute_gpa(rows: DataFrame, median: float) -> DataFrame:
     return rows.withColumns({"gpa": F.coalesce(known, F.lit(median)), "imputed": known.isNull()})
 
 
-def feature_matrix(sheet: MarkSheet, median: float | None = None) -> DataFrame:
-    """The labelled rows as ``id``, ``program`` and ``features``, in the order of ``sheet.features``.
+def feature_vectors(sheet: MarkSheet, median: float | None = None) -> DataFrame:
+    """Every row as ``id``, its label ``program``, and ``features`` in the order of ``sheet.features``.
 
-    Missing GPAs become ``median``, by default that of the whole sheet.
+    Missing GPAs become ``median``, by default that of the whole sheet, and other missing numbers zero.
     """
     rows = impute_gpa(sheet.rows, gpa_median(sheet.rows) if median is None else median)
     courses = F.transform("cells", lambda cells: F.array(*course_features(cells).values()))
-    features = F.concat(F.flatten(courses), F.array("gpa"))
-    matrix = rows.select("id", label_of(F.col("program")).alias("program"), features.alias("features"))
-    return matrix.where(F.col("program").isNotNull())
+    further = F.transform("further", lambda cell: or_zero(to_number(cell)))
+    features = F.concat(F.flatten(courses), F.array("gpa"), further)
+    return rows.select("id", label_of(F.col("program")).alias("program"), features.alias("features"))
+
+
+def feature_matrix(sheet: MarkSheet, median: float | None = None) -> DataFrame:
+    """The ``feature_vectors`` of the labelled rows."""
+    return feature_vectors(sheet, median).where(F.col("program").isNotNull())
+
+
+def widen(matrix: DataFrame, names: Sequence[str]) -> DataFrame:
+    """A feature matrix as ``id``, ``label`` and one column per feature."""
+    cells = (f"features[{position}]" for position in range(len(names)))
+    return matrix.selectExpr("id", "program", *cells).toDF("id", "label", *names)
+
+
+def column_roles(columns: Sequence[str], sheet: MarkSheet, vectors: DataFrame) -> DataFrame:
+    """The ``role`` of each of a table's columns and derived features, with each feature's ``mean`` and ``nonzero``."""
+    names = [feature.name for feature in sheet.features]
+    roles = dict.fromkeys(columns, "excluded") | dict.fromkeys(sheet.dropped, "dropped") | {"program": "label"}
+    listed = ({"column_name": name, "role": role} for name, role in (roles | dict.fromkeys(names, "feature")).items())
+    measures = (
+        vectors.select(F.posexplode_outer("features").alias("index", "value"))
+        .groupBy("index")
+        .agg(F.avg("value").alias("mean"), F.count_if(F.col("value") != 0).alias("nonzero"))
+        .select(_name_at(names).alias("column_name"), "mean", "nonzero")
+    )
+    return (
+        small_table(vectors.sparkSession, listed, "column_name string, role string")
+        .join(measures, "column_name", "left")
+        .withColumn("nonzero", F.when(F.col("role") == "feature", or_zero("nonzero")))
+    )
 
 
 def keep_features(matrix: DataFrame, positions: Sequence[int]) -> DataFrame:
@@ -199,5 +252,19 @@ def sketch_gpa(sheet: DataFrame) -> DataFrame:
     return sketches.select("program", "known", *named(quartiles))
 
 
+def _text_columns(plain: DataFrame, column_of: Mapping[str, str]) -> list[str]:
+    """The names of the columns with a cell that is neither a number nor missing."""
+    if not column_of:
+        return []
+    cells = plain.selectExpr(f"posexplode({_as_texts(column_of.values())}) AS (index, cell)")
+    texts = cells.where(is_present(F.col("cell")) & to_number(F.col("cell")).isNull()).select("index").distinct()
+    found = {index for (index,) in texts.collect()}
+    return [name for index, name in enumerate(column_of) if index in found]
+
+
+def _as_texts(columns: Iterable[str]) -> str:
+    return f"array({', '.join(f'string({column})' for column in columns)})"
+
+
 def _name_at(names: Sequence[str]) -> Column:
     return constant(list(names), "array<string>")[F.col("index")].alias("feature")

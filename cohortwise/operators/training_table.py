@@ -17,6 +17,7 @@ from cohortwise.session import collect_bounded
 from cohortwise.sources.sheets import by_position
 
 STUDENT_COLUMNS = ("gpa", "min_gpa", "program")
+STANDING_COLUMNS = ("total", "max_total", "percentage", "register_level")
 
 
 def retained_codes(transcripts: DataFrame, listed: DataFrame | None = None, exclude_hu: bool = False) -> list[str]:
@@ -29,7 +30,7 @@ def retained_codes(transcripts: DataFrame, listed: DataFrame | None = None, excl
     return sorted(row["code"] for row in collect_bounded(codes, "courses"))
 
 
-def latest_marks(transcripts: DataFrame, codes: Sequence[str]) -> DataFrame:
+def latest_marks(transcripts: DataFrame, codes: Sequence[str], columns: Sequence[str] = STUDENT_COLUMNS) -> DataFrame:
     """Per eligible student, one array per mark that holds the last entry's value for each of ``codes``.
 
     A transcript already holds its whole student, so nothing is shuffled.
@@ -46,15 +47,22 @@ def latest_marks(transcripts: DataFrame, codes: Sequence[str]) -> DataFrame:
     entries = F.transform(F.slice(F.map_values(places), 1, len(codes)), lambda place: F.get("courses", place))
     marks = {mark: F.col("entries")[mark] for mark in MARK_COLUMNS}
     marks["grade"] = F.transform(marks["grade"], non_empty)
-    return eligible.withColumn("entries", entries).select("id", *named(marks), *STUDENT_COLUMNS)
+    return eligible.withColumn("entries", entries).select("id", *named(marks), *columns)
 
 
-def pivot(transcripts: DataFrame, codes: Sequence[str]) -> DataFrame:
-    """The wide table: ``id``, five columns for each of ``codes``, ``gpa``, ``min_gpa`` and ``program``."""
+def pivot(transcripts: DataFrame, codes: Sequence[str], with_standing: bool = False) -> DataFrame:
+    """The wide table: ``id``, five columns for each of ``codes``, ``gpa``, ``min_gpa`` and ``program``.
+
+    ``with_standing`` adds the student's totals and the level at which they last registered.
+    """
+    columns = STUDENT_COLUMNS
+    if with_standing:
+        columns += STANDING_COLUMNS
+        transcripts = transcripts.withColumn("register_level", F.try_element_at("courses.register_level", F.lit(-1)))
     cells = [f"get({mark}, {index})" for index in range(len(codes)) for mark in MARK_COLUMNS]
     header = [f"{code}_{mark}" for code in codes for mark in MARKS]
-    table = latest_marks(transcripts, codes).selectExpr("id", *cells, *STUDENT_COLUMNS)
-    return table.toDF("id", *header, *STUDENT_COLUMNS)
+    table = latest_marks(transcripts, codes, columns).selectExpr("id", *cells, *columns)
+    return table.toDF("id", *header, *columns)
 
 
 def unpivot(table: DataFrame) -> DataFrame:

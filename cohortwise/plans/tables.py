@@ -18,19 +18,26 @@ from cohortwise.sources.sheets import read_sheet, write_sheet
 
 
 def build_training_table(
-    spark: SparkSession, transcripts: str, output: str, catalog: str | None = None, exclude_hu: bool = False
+    spark: SparkSession,
+    transcripts: str,
+    output: str,
+    catalog: str | None = None,
+    exclude_hu: bool = False,
+    with_standing: bool = False,
 ) -> Report:
     """Pivot transcripts into the wide CSV table.
 
     Naming a ``catalog`` keeps only its pre-specialization courses; ``exclude_hu`` drops the humanities.
+    ``with_standing`` adds each student's totals and the level at which they last registered.
     """
     listed = None
     if catalog is not None:
         listed = read_records(spark, catalog, schemas.CATALOG).where(is_pre_specialization())
     codes = retained_codes(read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS), listed, exclude_hu)
-    students, read = read_records(spark, transcripts, schemas.TRANSCRIPT_MARKS, spread=True), Observation()
+    schema = schemas.TRANSCRIPT if with_standing else schemas.TRANSCRIPT_MARKS
+    students, read = read_records(spark, transcripts, schema, spread=True), Observation()
     identified = students.withColumn("id", F.coalesce("id", F.raise_error(f"A transcript in {transcripts} has no id.")))
-    table = pivot(identified.observe(read, F.count("*").alias("rows")), codes)
+    table = pivot(identified.observe(read, F.count("*").alias("rows")), codes, with_standing)
     kept = write_sheet(table, output)
     return reported(
         "build_training_table",

@@ -19,13 +19,35 @@ from cohortwise.learning.selection import REPORT_SCHEMA, SelectionRules, rate_fe
 from cohortwise.learning.settings import ForestSettings
 from cohortwise.operators import evaluation
 from cohortwise.operators.catalog import is_pre_specialization
-from cohortwise.operators.features import MarkSheet, label_of
+from cohortwise.operators.features import (
+    LEAKING_COLUMNS,
+    NEVER_FEATURES,
+    MarkSheet,
+    column_roles,
+    feature_vectors,
+    label_of,
+    widen,
+)
 from cohortwise.operators.training_table import latest_marks, retained_codes
 from cohortwise.plans.stages import Report, reported
-from cohortwise.session import cached, small_table
+from cohortwise.session import cached, materialize, small_table
 from cohortwise.sources import schemas, versions
 from cohortwise.sources.records import read_records, write_parquet
-from cohortwise.sources.sheets import read_sheet
+from cohortwise.sources.sheets import read_sheet, write_sheet
+
+
+def select_columns(
+    spark: SparkSession, table: Sequence[str], output: str, excluded: Sequence[str] = LEAKING_COLUMNS
+) -> Report:
+    """Decide which columns of a training table a model gets: the marks, the GPA and every other numeric one.
+
+    Writes each column's role to ``columns``, and the labelled rows' id, label and features to the CSV ``matrix``.
+    """
+    sheet = read_labelled_sheet(spark, table, excluded)
+    vectors, names = materialize(feature_vectors(sheet)), [feature.name for feature in sheet.features]
+    write_parquet(column_roles(read_sheet(spark, table).columns, sheet, vectors), f"{output}/columns")
+    rows = write_sheet(widen(vectors.dropna(subset="program"), names), f"{output}/matrix")
+    return reported("select_columns", labelled_rows=rows, features=len(names), dropped_columns=list(sheet.dropped))
 
 
 def split_table(spark: SparkSession, table: Sequence[str], output: str, seed: int = SEED) -> Report:
@@ -66,6 +88,7 @@ def select_features(
         "select_features",
         labelled_rows=sum(map(sum, dataset.sizes.values())),
         unlabelled_rows=set_aside,
+        dropped_columns=list(sheet.dropped),
         features=len(ratings),
         features_kept=sum(rating["kept"] for rating in ratings),
         features_selected=len(selected),
@@ -174,12 +197,14 @@ def measure_leakage(
     return reported("measure_leakage", **results)
 
 
-def read_labelled_sheet(spark: SparkSession, candidates: Sequence[str]) -> MarkSheet:
+def read_labelled_sheet(
+    spark: SparkSession, candidates: Sequence[str], excluded: Sequence[str] = NEVER_FEATURES
+) -> MarkSheet:
     """Read the first training table that exists. It has to have a ``program`` column."""
     sheet = read_sheet(spark, candidates, spread=True)
     if "program" not in sheet.columns:
         raise ValueError("The training table has no program column to learn from.")
-    return MarkSheet.of(sheet)
+    return MarkSheet.of(sheet, excluded)
 
 
 def judge_model(model: ProgramModel, rows: DataFrame) -> DataFrame:

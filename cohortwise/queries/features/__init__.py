@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from cohortwise.functions.columns import constant
 from cohortwise.learning.dataset import FINAL_FIT, Dataset
 from cohortwise.operators import features, sampling, scoring_features
-from cohortwise.plans.training import split_table
+from cohortwise.plans.tables import build_training_table
+from cohortwise.plans.training import select_columns, split_table
 from cohortwise.session import work_folder
-from cohortwise.sources.records import read_table, table_path
+from cohortwise.sources.records import read_parquet, read_table, table_path, table_paths
 
 
 def engineer_course_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,9 +28,16 @@ def impute_gpa_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def assemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model's input: one row per labelled student, with their label and one column per feature."""
     sheet = _sheet(spark, data_dir)
-    cells = (f"features[{position}]" for position in range(len(sheet.features)))
-    matrix = features.feature_matrix(sheet).selectExpr("id", "program", *cells)
-    return matrix.toDF("id", "label", *(feature.name for feature in sheet.features))
+    return features.widen(features.feature_matrix(sheet), [feature.name for feature in sheet.features])
+
+
+def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the model makes of each column of the leak-free training table, with the students' standing added."""
+    output = work_folder(spark, "columns")
+    transcripts, catalog = table_paths(data_dir, "transcripts", "course_catalog")
+    build_training_table(spark, transcripts, f"{output}/table", catalog, exclude_hu=True, with_standing=True)
+    select_columns(spark, [f"{output}/table"], output)
+    return read_parquet(spark, f"{output}/columns")
 
 
 def variance_filter(spark: SparkSession, data_dir: str) -> DataFrame:

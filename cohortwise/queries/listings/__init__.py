@@ -8,11 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import listings
 from cohortwise.operators.keyed import upsert
-from cohortwise.plans.listings import load_listings, preview, publish_listings
+from cohortwise.plans.listings import load_listings, preview, publish_listings, suggest_listings
 from cohortwise.session import materialize, work_folder
 from cohortwise.sources import schemas
 from cohortwise.sources.database import Database, read_database_table
-from cohortwise.sources.records import read_records, read_table, table_path
+from cohortwise.sources.records import read_parquet, read_records, read_table, table_path, table_paths
 
 LOAD_TIME = "2026-07-01 00:00:00"
 DATABASE_SETTING = "spark.cohortwise.listings.url"
@@ -43,7 +43,19 @@ def load_online_courses(spark: SparkSession, data_dir: str, load_time: str = LOA
 
 def top_listings_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best listings of every catalog course after the load."""
-    return _best_listings(spark, data_dir).drop("url")
+    changes = listings.winners(listings.flatten(_entries(spark, data_dir)))
+    shown = ("id", "course_code", "title", "url", "score", "rating", "reviews")
+    loaded = upsert(read_table(spark, data_dir, "online_courses").select(*shown), changes, "id")
+    return listings.best_per_course(materialize(loaded), read_table(spark, data_dir, "course_catalog")).drop("url")
+
+
+def suggest_online_courses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, and give every student the best listings for each course that they last failed."""
+    output, initial = work_folder(spark, "suggestions"), table_path(data_dir, "online_courses")
+    load_listings(spark, table_path(data_dir, "listing_feed"), output, initial, LOAD_TIME)
+    registrations, catalog = table_paths(data_dir, "registrations", "course_catalog")
+    suggest_listings(spark, registrations, f"{output}/listings", catalog, f"{output}/suggestions")
+    return read_parquet(spark, f"{output}/suggestions")
 
 
 def write_listings_database(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
@@ -57,12 +69,5 @@ def write_listings_database(spark: SparkSession, data_dir: str, url: str | None
     return read_database_table(spark, Database(url), "online_courses", "id")
 
 
-def _best_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    changes = listings.winners(listings.flatten(_entries(spark, data_dir)))
-    ranked_by = ("id", "course_code", "title", "url", "score", "rating", "reviews")
-    loaded = upsert(read_table(spark, data_dir, "online_courses").select(*ranked_by), changes, "id")
-    return listings.best_per_course(materialize(loaded), read_table(spark, data_dir, "course_catalog"))
-
-
 def _entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.parse_entries(read_table(spark, data_dir, "listing_feed"))

@@ -3,18 +3,22 @@
 from __future__ import annotations
 
 import json
+from functools import reduce
+from itertools import starmap
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.learning.dataset import FINAL_FIT, Dataset
 from cohortwise.learning.model import ProgramModel
+from cohortwise.learning.search import CANDIDATES
 from cohortwise.learning.selection import REPORT_SCHEMA
 from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSettings
 from cohortwise.operators.evaluation import METRICS
 from cohortwise.plans import training
+from cohortwise.plans.backtest import backtest_retraining
 from cohortwise.session import small_table, work_folder
-from cohortwise.sources.records import read_records, table_path, table_paths
+from cohortwise.sources.records import read_parquet, read_records, table_path, table_paths
 
 
 def preprocess_and_select_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,6 +78,35 @@ def train_and_compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, entries, schema + "".join(f", {metric} double" for metric in METRICS))
 
 
+def compare_classifier_families(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's probabilities from a tuned logistic regression, tree and forest, with how each ranks."""
+    output = work_folder(spark, "families")
+    training.split_table(spark, [table_path(data_dir, "grade_sheets")], f"{output}/splits")
+    report = training.compare_families(spark, f"{output}/splits", output)
+    dataset = Dataset.load(spark, f"{output}/splits")
+
+    def probabilities(name: str, tuned: dict) -> DataFrame:
+        *_, parameter = CANDIDATES[name]
+        scored = ProgramModel.load(spark, f"{output}/candidates/{name}").predict(dataset.rows)
+        return _by_class(scored).select(
+            F.lit(name).alias("candidate"),
+            *("id", "class_name", "program", "split", "probability"),
+            F.lit(float(tuned["params"][parameter])).alias("setting"),
+            F.lit(tuned["validation_metrics"]["macro_f1"]).alias("macro_f1"),
+            F.lit(tuned["rank"]).alias("rank"),
+        )
+
+    return reduce(DataFrame.union, starmap(probabilities, report["candidates"].items()))
+
+
+def backtest_yearly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a forest retrained every year would have said of each student, from their marks before they declared."""
+    output = work_folder(spark, "backtest")
+    inputs = table_paths(data_dir, "registrations", "declarations", "course_catalog", "rubrics")
+    backtest_retraining(spark, *inputs, output)
+    return read_parquet(spark, f"{output}/predictions")
+
+
 def compare_course_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test accuracy with all courses and with the leak-free ones; the gap is what later courses leak."""
     paths = table_paths(data_dir, "transcripts", "course_catalog")
@@ -86,6 +119,9 @@ def _probabilities(spark: SparkSession, data_dir: str, settings: ForestSettings,
     dataset = Dataset.of(training.read_labelled_sheet(spark, [table_path(data_dir, "grade_sheets")])).materialized()
     rows = dataset.training_set(*(FINAL_FIT if calibrate else ["train"]))
     model = ProgramModel.train(rows, dataset.sources, settings, work_folder(spark, "model"), calibrate)
-    classes = model.predict(dataset.rows).select("*", F.explode_outer("scores").alias("class_name", "probability"))
-    raw = F.col("raw_scores")[F.col("class_name")]
-    return classes.select("id", "class_name", "program", "split", raw.alias("raw_probability"), "probability")
+    raw = F.col("raw_scores")[F.col("class_name")].alias("raw_probability")
+    return _by_class(model.predict(dataset.rows)).select("id", "class_name", "program", "split", raw, "probability")
+
+
+def _by_class(scored: DataFrame) -> DataFrame:
+    return scored.select("*", F.explode_outer("scores").alias("class_name", "probability"))
