@@ -49,8 +49,8 @@ def test_a_document_is_exactly_one_json_value(spark):
 
 
 def test_both_parsers_type_values_alike(spark):
-    values = """[12, -3.7, 1.0, 1e2, 1e999, 2147483648, 100000000000000000000, true, null, [1], {"a": 1}, "", "x", "true",
-        "3.7", " 12\\u00a0", "+4", "4.", ".5", "12d", "0x1p3", "1_0", "NaN", "1e999", "\\u0663", "\\ud800"]"""
+    values = """[12, -3.7, 1.0, 1e2, 1e999, 2147483648, 100000000000000000000, true, null, [1], {"a": 1}, "", "x",
+        "true", "3.7", " 12\\u00a0", "+4", "4.", ".5", "12d", "0x1p3", "1_0", "NaN", "1e999", "\\u0663", "\\ud800"]"""
     leaves = (documents.TEXT, documents.NUMBER, documents.COUNT, documents.INTEGER, documents.NUMBER_OR_ZERO)
     shapes = [*leaves, {"a": documents.TEXT}, [documents.NUMBER]]
     parts = {f"part{number}": documents.Part([shape], ["values"]) for number, shape in enumerate(shapes)}

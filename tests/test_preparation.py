@@ -161,7 +161,7 @@ def test_a_value_of_the_wrong_type_is_null_and_its_record_stays(spark, tmp_path)
         {"grade": value, "points": value, "result": 80, "course": {"code": value, "name": "x", "numOfHours": value}}
         for value in misfits
     ]
-    body += [{"result": " 80", "points": text, "course": {"name": "x", "numOfHours": text}} for text in ("12d", "0x1p3")]
+    body += [{"result": " 80", "points": odd, "course": {"name": "x", "numOfHours": odd}} for odd in ("12d", "0x1p3")]
     body[0]["student"] = {"gpa": True, "total": 5, "program": {"name": ["X"]}}
     source = responses(spark, tmp_path / "in" / "responses.parquet", (1, 200, body))
     ingest.ingest_transcripts(spark, source, f"{tmp_path}/batch")
@@ -188,8 +188,8 @@ def test_a_valid_body_with_a_huge_string_keeps_its_records(spark, tmp_path):
 def test_a_catalog_of_any_size_is_one_sorted_document(spark, tmp_path):
     source = save(spark.range(120_000).selectExpr("concat('CS', id) AS code"), tmp_path / "catalog.parquet")
     codes = sorted(f"CS{number}" for number in range(120_000))
-    in_many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1m"}
-    with session_settings(spark, in_many_tasks):
+    many_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.maxPartitionBytes": "1m"}
+    with session_settings(spark, many_tasks):
         assert catalog.export_descriptions(spark, source, f"{tmp_path}/out") == {"courses_saved": len(codes)}
         assert tuples(read_descriptions(spark, f"{tmp_path}/out"), "position", "code") == list(enumerate(codes, 1))
     [document] = tmp_path.glob("out/*/*.json")
