@@ -79,7 +79,7 @@ class Splitter:
     def __init__(self, settings: ForestSettings, width: int, classes: int, edges: np.ndarray | None):
         self.settings, self.width, self.classes, self.edges = settings, width, classes, edges
         self.drawn = settings.features_per_node(width)
-        self.cuts = settings.bins if settings.bagged else 1
+        self.cuts = 1 if edges is None else 1 + int(np.isfinite(edges).sum(axis=1).max())
         self._feature_mask = np.uint32(2 ** width.bit_length() - 1)
         self.split_layout = np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "f8", (classes,))])
 
@@ -189,7 +189,9 @@ class Splitter:
             return Counts.of((in_class @ goes_left).transpose(1, 0, 2)[None].astype(np.int32, order="C"))
         pairs = np.arange(nodes * drawn, dtype=np.int32)
         if rows >= self.cuts // 2:
-            index = np.multiply(bundle.cells.reshape(rows, -1), len(pairs), dtype=np.int32) + pairs
+            index = bundle.cells.reshape(rows, -1).astype(np.int32)
+            index *= len(pairs)
+            index += pairs
             counts = np.bincount(index.ravel(), np.repeat(bundle.copies, drawn), self.cuts * self.classes * len(pairs))
             return Counts.of(counts.astype(np.int32).reshape(self.cuts, self.classes, nodes, drawn))
         entries = np.left_shift(bundle.cells, _COPY_BITS, dtype=np.int32) | bundle.copies.astype(np.int32)[:, :, None]
@@ -217,7 +219,10 @@ class Splitter:
         )
         left_sizes = left.sum(axis=1, dtype=left.dtype)
         smaller = np.minimum(left_sizes, totals.sum(axis=0, dtype=left.dtype) - left_sizes)
-        scores = sum(_purity(np.multiply(side, weights, dtype=np.float32)) for side in (left, totals - left))
+        mass = left.astype(np.float32)
+        mass *= weights
+        scores = _purity(mass)
+        scores += _purity(np.subtract(totals.astype(np.float32) * weights, mass, out=mass))
         scores *= smaller >= self.settings.min_leaf
 
         every = np.arange(len(nodes))
