@@ -35,6 +35,7 @@ def read_descriptions(spark: SparkSession, path: str) -> DataFrame:
     programs = F.json_array_length(F.get_json_object(F.lit(head + _TAIL.decode()), "$.programs"))
     course = F.from_json(F.ltrim("value", F.lit(",")), schemas.DESCRIBED_COURSE, {"maxStringLen": str(2**31 - 1)})
     lines = spark.read.text(name).where(~F.col("value").isin(head, _TAIL.decode().strip()))
-    placed = lines.select(course, "_metadata.file_block_start", F.monotonically_increasing_id())
+    lower_case = course.cast(schemas.DESCRIBED_COURSE.lower())
+    placed = lines.select(lower_case, "_metadata.file_block_start", F.monotonically_increasing_id())
     numbered = with_running_total(placed.toDF("course", "split", "line"), "position", F.lit(1), "line", F.col("split"))
     return numbered.select("course.*", F.col("position").cast("int"), programs.alias("program_count"))
