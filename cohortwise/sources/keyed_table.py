@@ -17,7 +17,8 @@ class KeyedTable:
 
     ``merge`` must be associative and keep the schema, like "the row with the greatest version wins".
     Without one the table is append-only. Each part is a version of ``path``, and its manifest lists
-    the parts in force and the last micro-batch taken from each stream.
+    the parts in force and the last micro-batch taken from each stream. A table has one writer at a time,
+    which remembers its last manifest, so a long-running stream doesn't list its ever more versions.
     """
 
     def __init__(
@@ -31,6 +32,7 @@ class KeyedTable:
         self._path = path
         self._merge = merge or (lambda rows: rows)
         self._max_parts = max_parts
+        self._written: dict | None = None
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -46,8 +48,8 @@ class KeyedTable:
 
     def upsert(self, changes: DataFrame, batch: tuple[str, int] | None = None) -> bool:
         """Commit ``changes``, unless their ``batch`` (stream id, number) is already in. Tells if it did."""
-        manifest = self._manifest()
-        batches = manifest["batches"]
+        manifest = self._written or self._manifest()
+        batches = dict(manifest["batches"])
         if batch is not None:
             stream, number = batch
             if batches.get(stream, -1) >= number:
@@ -70,11 +72,13 @@ class KeyedTable:
             self._commit(self.read(), [], manifest["batches"])
 
     def _commit(self, rows: DataFrame, kept: list[str], batches: dict[str, int]) -> None:
-        with versions.publishing(self._spark, self._path) as folder:
+        newest, self._written = self._written and self._written["parts"][-1], None
+        with versions.publishing(self._spark, self._path, after=newest) as folder:
             rows.write.parquet(folder)
             parts = [*kept, folder.rsplit("/", 1)[-1]]
             manifest = {"parts": parts, "batches": batches, "schema": rows.schema.jsonValue()}
             files.write_json(self._spark, f"{folder}/{_MANIFEST}", manifest)
+        self._written = manifest
 
     def _sizes(self, parts: list[str]) -> list[int]:
         return [files.size(self._spark, f"{self._path}/{part}") for part in parts]

@@ -21,9 +21,12 @@ _DIGITS = 8
 
 
 @contextmanager
-def publishing(spark: SparkSession, path: str) -> Iterator[str]:
-    """Give a new folder to write to, and make it the current version if the block succeeds."""
-    number = int(next(_newest_first(spark, path), "v0")[1:]) + 1
+def publishing(spark: SparkSession, path: str, after: str | None = None) -> Iterator[str]:
+    """Give a new folder to write to, and make it the current version if the block succeeds.
+
+    A writer that has just published the newest version can name it as ``after``, which saves listing them all.
+    """
+    number = int((after or next(_newest_first(spark, path), "v0"))[1:]) + 1
     folder = f"{path}/v{number:0{_DIGITS}d}"
     yield folder
     files.write_bytes(spark, f"{folder}/{COMMIT_FILE}", b"")
