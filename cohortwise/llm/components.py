@@ -19,22 +19,22 @@ LINKS_PER_TASK = 500_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Give every ``node`` of the links (``left``, ``right``: long) its ``component``, named after any one member.
 
-    In each round a task joins up the links that it holds, and each of its local components becomes one node of a
+    In each step a task joins up the links that it holds, and each of its local components becomes one node of a
     smaller graph, linked to those it shares a node with. Links are range-partitioned by both ends, which keeps a
     node's links together but spreads those of a hub. Local components take the name of a random member, so long
-    chains shrink by a constant factor a round, whatever the order of their ids.
+    chains shrink by a constant factor a step, whatever the order of their ids.
     """
-    links, rounds = settle(links.select("left", "right")), []
-    while (count := links.count()) or not rounds:
+    links, steps = settle(links.select("left", "right")), []
+    while (count := links.count()) or not steps:
         dealt = links.repartitionByRange(math.ceil(count / links_per_task) or 1, "left", "right")
-        members = dealt.mapInArrow(partial(_contract, seed=len(rounds)), "node long, local long")
+        members = dealt.mapInArrow(partial(_contract, seed=len(steps)), "node long, local long")
         # A node has at most one row from each task, which bounds this window.
         members = settle(members.withColumn("component", F.min("local").over(Window.partitionBy("node"))))
         chosen = F.col("local") == F.col("component")
-        rounds.append(members.where(chosen).select("node", "component").distinct())
+        steps.append(members.where(chosen).select("node", "component").distinct())
         links = members.where(~chosen).selectExpr("component AS left", "local AS right").distinct()
-    components = rounds.pop()
-    for earlier in reversed(rounds):
+    components = steps.pop()
+    for earlier in reversed(steps):
         merged = earlier.join(components.toDF("component", "merged"), "component", "left")
         components = settle(merged.select("node", F.coalesce("merged", "component").alias("component")))
     return components

@@ -67,7 +67,7 @@ def test_groups_match_brute_force(spark):
 
 
 def test_null_ids_and_repeated_rows(spark):
-    rows = documents(spark, [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "x y z"), (None, "k l m"), (None, "k l m")])
+    rows = documents(spark, [(None, "a b c"), (4, "a b c"), (4, "a b c"), (4, "x y z"), *[(None, "k l m")] * 2])
     groups = tuples(group_near_duplicates(rows), "doc_id", "component_id")
     assert groups == [(None, None), (None, None), (None, 4), (4, 4), (4, 4), (4, 4)]
     assert tuples(drop_near_duplicates(rows), "doc_id", "text") == [(None, "k l m"), (4, "a b c"), (4, "x y z")]
