@@ -61,7 +61,7 @@ class ProgramModel:
     def load(cls, spark: SparkSession, path: str) -> ProgramModel:
         """Load a published model of any family."""
         folder = versions.resolve(spark, path)
-        learner = Forest if files.exists(spark, f"{folder}/{Forest.FILE}") else Classifiers
+        learner = Classifiers if files.exists(spark, f"{folder}/{Classifiers.FILE}") else Forest
         return cls(learner(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
 
     def predict(self, rows: DataFrame) -> DataFrame:
