@@ -49,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result goes to Parquet in the shared folder, and is read from there."""
-    docs, folder = read_table(spark, sf_dir, "documents"), work_folder(spark, "corpus")
+    docs, folder = read_table(spark, sf_dir, "documents", spread=True), work_folder(spark, "corpus")
     for name, stage in STAGES:
         result = stage(spark, docs, sf_dir)
         result.write.parquet(f"{folder}/{name}")
