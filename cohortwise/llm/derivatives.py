@@ -20,9 +20,10 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BY
     """Turn each response (``header``, ``block``) into a metadata record and, if it is HTML or text, a conversion.
 
     Both refer to the response by its id, URI and date, and carry its date so that reruns agree. The metadata is
-    JSON with all WARC and HTTP headers in their order, the stated and the actual digests, the page's title, meta
-    tags and links, and the id of the conversion. The conversion is all visible text, in UTF-8. Rows have
-    ``warc_type``, ``record_id``, ``refers_to``, ``target_uri``, ``source_digest``, ``header`` and ``block``.
+    JSON with all WARC and HTTP headers in their order, whether the block is complete, the stated and the actual
+    digests, the page's title, meta tags and links, and the id of the conversion. The conversion is all of the page's
+    text, in UTF-8. Rows have ``warc_type``, ``record_id``, ``refers_to``, ``target_uri``, ``source_digest``,
+    ``header`` and ``block``.
 
     Other types of record, and null headers, give nothing. A response that can't be read (a null or empty block,
     a broken or unknown encoding, a payload that inflates beyond ``max_inflated_bytes``) gets metadata that names
@@ -33,6 +34,7 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BY
     header, block, source, http = (F.col(name) for name in ("header", "block", "source", "http"))
     stated = ("Record-ID", "Target-URI", "Date", "Block-Digest", "Payload-Digest")
     facts = {name: warc.field(header, f"WARC-{name}") for name in stated} | {"actual": warc.digest(F.sha1(block))}
+    facts["complete"] = warc.field(header, "Content-Length").try_cast("long") == F.octet_length(block)
     parsed = map_texts(block, lambda: partial(read_response, max_inflated_bytes=max_inflated_bytes), RESPONSE)
     responses = records.where(F.lower(warc.field(header, "WARC-Type")) == "response").select(
         header, F.inline(F.array(F.struct(F.struct(*named(facts)).alias("source"), parsed.alias("http"))))
@@ -101,6 +103,7 @@ def _envelope(conversion_id: Column) -> Column:
         "refers_to": source["Record-ID"],
         "conversion": conversion_id,
         "warc_headers": F.transform(F.filter(lines, lambda line: line.contains(":")), name_and_value),
+        "complete": source["complete"],
         "block_digest": digests(source["Block-Digest"], source["actual"]),
         "payload_digest": digests(source["Payload-Digest"], F.col("payload_digest")),
         "http_headers": http["headers"],

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -15,6 +17,7 @@ from cohortwise.sources.records import publish
 _LINE_END = "\r\n"
 _GAP = "\r\n\r\n"
 _VERSION = "WARC/1."
+_SEPARATOR = _GAP + _VERSION
 _LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
 _BATCH_BYTES = 2**23
 
@@ -62,7 +65,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     itself. Nothing is dropped: whatever doesn't add up to a record of its stated length is marked ``damaged``.
     That includes a quoting block that lies across two splits of a plain file; gzipped files are never split.
     """
-    pieces = spark.read.text(versions.resolve(spark, path), lineSep=_GAP + _VERSION)
+    pieces = spark.read.text(versions.resolve(spark, path), lineSep=_SEPARATOR)
     split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split")
     located = pieces.select(F.col("value").cast("binary"), split)
     return located.mapInArrow(_read_records, "header string, block binary, damaged boolean")
@@ -80,34 +83,37 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> int:
 
 
 def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    cells = (pair for batch in batches for pair in zip(batch["split"].to_pylist(), batch["value"]))
     records, size = [], 0
-    for header, block, length in _rejoin(batches):
-        if size > _BATCH_BYTES:
-            yield pa.RecordBatch.from_pylist(records)
-            records, size = [], 0
-        whole = length is not None and len(block) >= length and not block[length:].strip()
-        header, block = header.decode(errors="replace"), bytes(block[:length] if whole else block)
-        records.append({"header": header, "block": block, "damaged": not whole})
-        size += len(header) + len(block)
+    for _, of_split in groupby(cells, key=itemgetter(0)):
+        for header, block, damaged in _rejoin(cell.as_py() for _, cell in of_split):
+            records.append({"header": header.decode(errors="replace"), "block": block, "damaged": damaged})
+            size += len(header) + len(block)
+            if size > _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records)
+                records, size = [], 0
     if records:
         yield pa.RecordBatch.from_pylist(records)
 
 
-def _rejoin(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytearray, int | None]]:
-    """Each record's header, what follows it up to the next record, and its stated length."""
-    gap, version = _GAP.encode(), _VERSION.encode()
-    header, block, length, current_split = None, bytearray(), None, None
-    for batch in batches:
-        for cell, split in zip(batch["value"], batch["split"].to_pylist()):
-            piece = cell.as_py()
-            if split == current_split and len(block) < (length or 0):
-                block += gap + version + piece
-                continue
-            if header is not None:
-                yield header, block, length
-            header, _, rest = piece.partition(gap)
-            header = version + header if header[:1].isdigit() else header
-            stated = _LENGTH.search(header)
-            block, length, current_split = bytearray(rest), stated and int(stated[1]), split
-    if header is not None:
-        yield header, block, length
+def _rejoin(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes, bool]]:
+    """Each record's header and block, and whether it is damaged. Pieces join only if they add up to its length."""
+    put_back: list[bytes] = []
+
+    def take() -> bytes | None:
+        return put_back.pop() if put_back else next(pieces, None)
+
+    for piece in iter(take, None):
+        header, _, start = piece.partition(_GAP.encode())
+        header = _VERSION.encode() + header if header[:1].isdigit() else header
+        stated = _LENGTH.search(header)
+        length, quoted, size = int(stated[1]) if stated else 0, [], len(start)
+        while size < length and (more := take()) is not None:
+            quoted.append(more)
+            size += len(_SEPARATOR) + len(more)
+        block = _SEPARATOR.encode().join([start, *quoted])
+        if stated and size >= length and not block[length:].strip():
+            yield header, block[:length], False
+        else:
+            put_back += reversed(quoted)
+            yield header, start, True

@@ -80,6 +80,7 @@ def test_derivatives_link_to_their_response_and_keep_its_headers_and_digests(spa
     assert envelope == {
         "refers_to": "<urn:test:1>",
         "conversion": wet["WARC-Record-ID"],
+        "complete": True,
         "block_digest": {"stated": sha1(b"x"), "actual": sha1(block), "matches": False},
         "payload_digest": {"stated": sha1(PAGE.encode()), "actual": sha1(PAGE.encode()), "matches": True},
         "status": 200,
@@ -117,11 +118,12 @@ def test_any_bytes_survive_a_round_trip_even_a_quoted_record(spark, tmp_path, co
     assert tuples(read_warc(spark, str(tmp_path))) == [(*row, False) for row in tuples(given)]
 
 
-def test_a_record_that_is_cut_off_is_marked_and_spoils_no_other_file(spark, tmp_path):
+def test_a_record_that_is_cut_off_is_marked_and_spoils_no_other(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes((serialized(record(1, b"whole")) + serialized(record(2, b"x" * 900)))[:-500])
-    (tmp_path / "b.warc").write_bytes(serialized(record(3, b"other")))
+    too_short = record(3, b"x" * 900) | {"block": b"short"}
+    (tmp_path / "b.warc").write_bytes(serialized(too_short) + serialized(record(4, b"other")))
     read = tuples(read_warc(spark, str(tmp_path)), "block", "damaged")
-    assert read == [(b"other", False), (b"whole", False), (b"x" * 404, True)]
+    assert read == [(b"other", False), (b"short", True), (b"whole", False), (b"x" * 404, True)]
 
 
 @pytest.mark.parametrize(
