@@ -19,15 +19,7 @@ from cohortwise.learning.selection import REPORT_SCHEMA, SelectionRules, rate_fe
 from cohortwise.learning.settings import ForestSettings
 from cohortwise.operators import evaluation
 from cohortwise.operators.catalog import is_pre_specialization
-from cohortwise.operators.features import (
-    LEAKING_COLUMNS,
-    NEVER_FEATURES,
-    MarkSheet,
-    column_roles,
-    feature_vectors,
-    label_of,
-    widen,
-)
+from cohortwise.operators.features import LEAKING_COLUMNS, MarkSheet, column_roles, feature_vectors, label_of, widen
 from cohortwise.operators.training_table import latest_marks, retained_codes
 from cohortwise.plans.stages import Report, reported
 from cohortwise.session import cached, materialize, small_table
@@ -43,9 +35,14 @@ def select_columns(
 
     Writes each column's role to ``columns``, and the labelled rows' id, label and features to the CSV ``matrix``.
     """
-    sheet = read_labelled_sheet(spark, table, excluded)
+    return publish_columns(_read_labelled(spark, table), output, excluded)
+
+
+def publish_columns(table: DataFrame, output: str, excluded: Sequence[str] = LEAKING_COLUMNS) -> Report:
+    """``select_columns`` for a table that is already at hand."""
+    sheet = MarkSheet.of(table, excluded)
     vectors, names = materialize(feature_vectors(sheet)), [feature.name for feature in sheet.features]
-    write_parquet(column_roles(read_sheet(spark, table).columns, sheet, vectors), f"{output}/columns")
+    write_parquet(column_roles(table.columns, sheet, vectors), f"{output}/columns")
     rows = write_sheet(widen(vectors.dropna(subset="program"), names), f"{output}/matrix")
     return reported("select_columns", labelled_rows=rows, features=len(names), dropped_columns=list(sheet.dropped))
 
@@ -197,14 +194,9 @@ def measure_leakage(
     return reported("measure_leakage", **results)
 
 
-def read_labelled_sheet(
-    spark: SparkSession, candidates: Sequence[str], excluded: Sequence[str] = NEVER_FEATURES
-) -> MarkSheet:
+def read_labelled_sheet(spark: SparkSession, candidates: Sequence[str]) -> MarkSheet:
     """Read the first training table that exists. It has to have a ``program`` column."""
-    sheet = read_sheet(spark, candidates, spread=True)
-    if "program" not in sheet.columns:
-        raise ValueError("The training table has no program column to learn from.")
-    return MarkSheet.of(sheet, excluded)
+    return MarkSheet.of(_read_labelled(spark, candidates))
 
 
 def judge_model(model: ProgramModel, rows: DataFrame) -> DataFrame:
@@ -213,6 +205,13 @@ def judge_model(model: ProgramModel, rows: DataFrame) -> DataFrame:
     return evaluation.judge(scored.select(F.lit("model").alias("model_name"), "actual", "scores"))
 
 
+def _read_labelled(spark: SparkSession, candidates: Sequence[str]) -> DataFrame:
+    table = read_sheet(spark, candidates, spread=True)
+    if "program" not in table.columns:
+        raise ValueError("The training table has no program column to learn from.")
+    return table
+
+
 def _rank_families(
     spark: SparkSession, splits: str, output: str, grids: dict | None, draws: int, seed: int
 ) -> tuple[dict[str, dict], str]:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from cohortwise.functions.columns import constant
 from cohortwise.learning.dataset import FINAL_FIT, Dataset
 from cohortwise.operators import features, sampling, scoring_features
-from cohortwise.plans.tables import build_training_table
-from cohortwise.plans.training import select_columns, split_table
-from cohortwise.session import work_folder
-from cohortwise.sources.records import read_parquet, read_table, table_path, table_paths
+from cohortwise.operators.catalog import is_pre_specialization
+from cohortwise.operators.training_table import pivot, retained_codes
+from cohortwise.plans.training import publish_columns, split_table
+from cohortwise.session import materialize, work_folder
+from cohortwise.sources.records import read_parquet, read_table, table_path
 
 
 def engineer_course_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,9 +35,10 @@ def assemble_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_model_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the model makes of each column of the leak-free training table, with the students' standing added."""
     output = work_folder(spark, "columns")
-    transcripts, catalog = table_paths(data_dir, "transcripts", "course_catalog")
-    build_training_table(spark, transcripts, f"{output}/table", catalog, exclude_hu=True, with_standing=True)
-    select_columns(spark, [f"{output}/table"], output)
+    early = read_table(spark, data_dir, "course_catalog").where(is_pre_specialization())
+    codes = retained_codes(read_table(spark, data_dir, "transcripts"), early, exclude_hu=True)
+    table = pivot(read_table(spark, data_dir, "transcripts", spread=True), codes, with_standing=True)
+    publish_columns(materialize(table), output)
     return read_parquet(spark, f"{output}/columns")
 
 
