@@ -16,7 +16,7 @@ The topics, each with the length of its n-grams appended:
 - ``tables``, kept by the shard: the tables of the dishes that occur more than once;
 - ``reports``, from the longer n-grams: the customers they send a dish, and those and the tables of a restaurant;
 - ``offers``, the answers to these reports;
-- ``seating``, from shard to block: the samples' counts for the n-grams that the block asked for.
+- ``counts`` and ``seating``, from shard to block: those of the n-grams that the block asked for, in all samples.
 """
 
 from __future__ import annotations
@@ -235,32 +235,38 @@ def _add_up_root(mail: Mailbox) -> pa.Table:
 
 def _tell_blocks(mail: Mailbox, model: PitmanYor) -> None:
     for level in range(1, model.order + 1):
-        blocks, (slots,), fields = mail.senders(f"slots{level}"), mail.read(f"slots{level}", 1), []
-        for sample in range(model.samples):
-            here = _Seating(mail, model, level, f"@{sample}")
-            as_restaurant = (here.restaurant_customers, here.restaurant_tables) if level < model.order else ()
-            fields += [field[slots] for field in (here.customers, here.customers - here.tables, *as_restaurant)]
-        mail.send(f"seating{level}", blocks, fields)
-        if level == 1:
-            mail.send("word counts", blocks, [here.counts[slots]])
+        blocks, (slots,) = mail.senders(f"slots{level}"), mail.read(f"slots{level}", 1)
+        samples = [_Seating(mail, model, level, f"@{sample}") for sample in range(model.samples)]
+        mail.send(f"counts{level}", blocks, [samples[0].counts[slots]])
+        if level == model.order:
+            # The averaged probability is linear in the tables of the longest n-grams, so their sum is enough.
+            mail.send(f"seating{level}", blocks, [sum(here.counts - here.tables for here in samples)[slots]])
+        else:
+            fields = np.array([(s.customers, s.tables, s.restaurant_customers, s.restaurant_tables) for s in samples])
+            # Successive samples share most of their bits, which cancel and then take no room.
+            fields[1:] = fields[1:] ^ fields[:-1]
+            mail.send(f"seating{level}", blocks, np.concatenate(fields)[:, slots])
 
 
 def _score_block(mail: Mailbox, model: PitmanYor, roots: Sequence[_Root], shards: int) -> pa.Table:
     block, tokens, words = Block(mail, shards), roots[0].tokens, roots[0].words
-    counts = mail.read("word counts", 1)[0][block.ngrams]
+    counts = mail.read("counts1", 1)[0][block.ngrams]
     probabilities = np.full((len(roots), len(counts)), 1 / (words + 1))
     restaurants, contexts = np.array([root[:2] for root in roots])[:, :, None], 0
     for level, (discount, strength) in enumerate(zip(model.discounts, model.strengths), 1):
         if level > 1:
             contexts = block.contexts()
             block.lengthen()
-        fields = 4 if level < model.order else 2
-        seating = mail.read(f"seating{level}", fields * len(roots)).reshape(len(roots), fields, -1)
-        for probability, (customers, joiners), (seated, tables) in zip(probabilities, seating[:, :2], restaurants):
-            probability *= model.opening(level, tables)[contexts]
-            probability += (customers - discount * (customers - joiners))[block.ngrams]
+        if level == model.order:
+            (seen,), (joined,) = mail.read(f"counts{level}", 1), mail.read(f"seating{level}", 1)
+            seating = [(seen, seen - joined / len(roots))] * len(roots)
+        else:
+            seating = np.bitwise_xor.accumulate(mail.read(f"seating{level}", 4 * len(roots)).reshape(len(roots), 4, -1))
+        for probability, (customers, tables, *_), (seated, opened) in zip(probabilities, seating, restaurants):
+            probability *= model.opening(level, opened)[contexts]
+            probability += (customers - discount * tables)[block.ngrams]
             probability /= (strength + seated)[contexts]
-        restaurants = seating[:, 2:]
+        restaurants = [sample[2:] for sample in seating]
     return pa.table(
         {
             "id": pa.array(block.ids, mask=block.nameless == 1),
