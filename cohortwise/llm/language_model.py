@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 from cohortwise.functions.columns import is_true
 from cohortwise.llm.columns import column, text_of
 from cohortwise.llm.ngrams import Block, NgramIndex, send_to_ngrams, shorter_ngrams
-from cohortwise.llm.parcels import Mailbox, deliver, exchange, on_topics, returned
+from cohortwise.llm.parcels import Mailbox, Post, on_topics
 from cohortwise.llm.seating import reseat
 from cohortwise.llm.storage import settle
 
@@ -49,7 +49,7 @@ class PitmanYor:
     ``discounts`` and ``strengths`` have one entry per length of n-gram, single words first, and so set the order.
     The chain starts from one table per dish, which is Kneser-Ney smoothing, and after ``burn_in`` sweeps the next
     ``samples`` are averaged. A task works on the n-grams of ``block_bytes`` of text and needs about 30 times that
-    in memory; raise it with the executors' memory.
+    in memory; raise it with the executors' memory. With more than ``fan_out`` blocks, parcels go through relays.
     """
 
     discounts: Sequence[float] = (0.7, 0.85)
@@ -58,6 +58,7 @@ class PitmanYor:
     samples: int = 3
     seed: int = 42
     block_bytes: int = 2**23
+    fan_out: int = 1024
 
     def __post_init__(self) -> None:
         if not 0 < len(self.discounts) == len(self.strengths):
@@ -66,6 +67,8 @@ class PitmanYor:
             raise ValueError("Discounts must lie between 0 and 1, and strengths must be positive.")
         if self.burn_in < 0 or self.samples < 1:
             raise ValueError("The burn-in can't be negative, and at least one sample is needed.")
+        if self.block_bytes < 1 or self.fan_out < 2:
+            raise ValueError("A block needs at least one byte, and the fan-out must be at least 2.")
 
     @property
     def order(self) -> int:
@@ -97,17 +100,18 @@ def score_documents(
     columns never matter. Scores depend on the model and the rows, never on their order or partitioning.
     """
     texts = documents.select(column(id_column).cast("long"), is_true(training), text_of(text_column).cast("binary"))
-    index = NgramIndex.of(texts.toDF("id", "training", "text"), model.order, model.block_bytes)
+    index = NgramIndex.of(texts.toDF("id", "training", "text"), model.order, model.block_bytes, model.fan_out)
+    post = index.post
     parts = [on_topics(parcels, *_topics(model, "counts", "links", "singles")) for parcels in index.levels]
-    menus = settle(exchange(partial(_write_menus, model=model), *parts))
-    chain = [_sweep(model, menus, None, 0)]
+    menus = settle(post.exchange(partial(_write_menus, model=model), *parts))
+    chain = [_sweep(model, post, menus, None, 0)]
     for number in range(1, model.burn_in + model.samples + 1):
-        chain = [*chain, _sweep(model, menus, chain[-1], number)][-model.samples :]
+        chain = [*chain, _sweep(model, post, menus, chain[-1], number)][-model.samples :]
     samples = [s.parcels.withColumn("topic", F.concat("topic", F.lit(f"@{number}"))) for number, s in enumerate(chain)]
     dishes, slots = on_topics(menus, *_topics(model, "dishes")), index.slots()
-    seating = exchange(partial(_tell_blocks, model=model), dishes, *samples, *map(returned, slots))
-    scores = deliver(
-        partial(_score_block, model=model, roots=[state.root for state in chain], shards=index.shards),
+    seating = post.exchange(partial(_tell_blocks, model=model), dishes, *samples, *map(post.returned, slots))
+    scores = post.deliver(
+        partial(_score_block, model=model, roots=[state.root for state in chain]),
         "id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double",
         index.blocks,
         *slots[:-1],
@@ -173,7 +177,7 @@ def _topics(model: PitmanYor, *names: str) -> list[str]:
     return [f"{name}{level}" for name in names for level in range(1, model.order + 1)]
 
 
-def _sweep(model: PitmanYor, menus: DataFrame, previous: _State | None, number: int) -> _State:
+def _sweep(model: PitmanYor, post: Post, menus: DataFrame, previous: _State | None, number: int) -> _State:
     """One Gibbs sweep as one Spark job, or without a previous state, the first seating."""
 
     def known(level: int, *names: str) -> list[DataFrame]:
@@ -183,12 +187,13 @@ def _sweep(model: PitmanYor, menus: DataFrame, previous: _State | None, number:
     root, moving = previous and previous.root, []
     for level in range(1, model.order) if previous else ():
         offer = partial(_offer, model=model, level=level, root=root)
-        moving = [exchange(offer, *moving, *known(level, "tables", "reports"))]
+        moving = [post.exchange(offer, *moving, *known(level, "tables", "reports"))]
     for level in range(model.order, 0, -1):
         seat = partial(_seat, model=model, level=level, root=root, sweep=number)
-        moving = [exchange(seat, *moving, *known(level, "tables"))]
+        moving = [post.exchange(seat, *moving, *known(level, "tables"))]
     parcels = settle(*moving)
-    totals = deliver(_add_up_root, ", ".join(f"{name} long" for name in _Root._fields), on_topics(parcels, "root"))
+    schema = ", ".join(f"{name} long" for name in _Root._fields)
+    totals = post.deliver(_add_up_root, schema, on_topics(parcels, "root"))
     return _State(parcels, _Root(*next(iter(totals.collect()), ())))
 
 
@@ -248,8 +253,8 @@ def _tell_blocks(mail: Mailbox, model: PitmanYor) -> None:
             mail.send(f"seating{level}", blocks, np.concatenate(fields)[:, slots])
 
 
-def _score_block(mail: Mailbox, model: PitmanYor, roots: Sequence[_Root], shards: int) -> pa.Table:
-    block, tokens, words = Block(mail, shards), roots[0].tokens, roots[0].words
+def _score_block(mail: Mailbox, model: PitmanYor, roots: Sequence[_Root]) -> pa.Table:
+    block, tokens, words = Block(mail), roots[0].tokens, roots[0].words
     counts = mail.read("counts1", 1)[0][block.ngrams]
     probabilities = np.full((len(roots), len(counts)), 1 / (words + 1))
     restaurants, contexts = np.array([root[:2] for root in roots])[:, :, None], 0

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from cohortwise.llm.components import scramble
-from cohortwise.llm.parcels import PARCEL, Mailbox, exchange, on_topics
+from cohortwise.llm.parcels import PARCEL, Mailbox, Post, on_topics
 from cohortwise.llm.storage import settle
 
 SLOT_BITS = 32
@@ -40,21 +40,21 @@ _BYTES_PER_DOCUMENT = 32
 class NgramIndex:
     """The parcels of the ``blocks``, and for each length of n-gram from 1 up, those that its shards sent."""
 
-    shards: int
+    post: Post
     blocks: DataFrame
     levels: Sequence[DataFrame]
 
     @classmethod
-    def of(cls, texts: DataFrame, order: int, block_bytes: int) -> NgramIndex:
-        """Index rows of (id long, training boolean, text binary). A block holds ``block_bytes`` of text or so."""
+    def of(cls, texts: DataFrame, order: int, block_bytes: int, fan_out: int) -> NgramIndex:
+        """Index rows of (id long, training boolean, text binary), with a block and a shard per ``block_bytes``."""
         size = texts.agg(F.sum(F.octet_length("text") + _BYTES_PER_DOCUMENT)).first()[0] or 1
-        shards = math.ceil(size / block_bytes)
-        read = settle(texts.mapInArrow(partial(_read_blocks, shards=shards, block_bytes=block_bytes), PARCEL))
-        index = cls(shards, on_topics(read, "documents", "tokens"), [])
+        post = Post(math.ceil(size / block_bytes), fan_out)
+        read = settle(texts.mapInArrow(partial(_read_blocks, post=post, block_bytes=block_bytes), PARCEL))
+        index, asked = cls(post, on_topics(read, "documents", "tokens"), []), post.relayed(on_topics(read, "asked"))
         for level in range(1, order + 1):
-            ask = partial(_ask, level=level, shards=shards)
-            asked = on_topics(read, "asked") if level == 1 else exchange(ask, index.blocks, *index.slots())
-            index = cls(shards, index.blocks, [*index.levels, settle(exchange(partial(_number, level=level), asked))])
+            if level > 1:
+                asked = post.exchange(partial(_ask, level=level), index.blocks, *index.slots())
+            index = replace(index, levels=[*index.levels, settle(post.exchange(partial(_number, level=level), asked))])
         return index
 
     def slots(self) -> list[DataFrame]:
@@ -65,8 +65,8 @@ class NgramIndex:
 class Block:
     """A block's tokens. ``ngrams`` gives the place of the n-gram that each ends among those the block asked for."""
 
-    def __init__(self, mail: Mailbox, shards: int) -> None:
-        self._mail, self._shards, self.level = mail, shards, 1
+    def __init__(self, mail: Mailbox) -> None:
+        self._mail, self._shards, self.level = mail, mail.post.groups, 1
         self.lengths, self.training, self.ids, self.nameless = mail.read("documents", 4)
         (self.ngrams,) = mail.read("tokens", 1)
         self.starts = self.lengths.cumsum() - self.lengths
@@ -105,14 +105,14 @@ def shorter_ngrams(contexts: np.ndarray, parents: np.ndarray) -> tuple[np.ndarra
     return ids, *np.split(places, 2)
 
 
-def _read_blocks(batches: Iterator[pa.RecordBatch], shards: int, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _read_blocks(batches: Iterator[pa.RecordBatch], post: Post, block_bytes: int) -> Iterator[pa.RecordBatch]:
     first_address = TaskContext.get().partitionId() << SLOT_BITS
     for address, documents in enumerate(_gather(batches, block_bytes), first_address):
         ids, training, hashes = zip(*documents)
         lengths, training = np.array([len(words) for words in hashes]), np.array(training)
         words, tokens = np.unique(np.concatenate(hashes), return_inverse=True)
-        addresses, order, tokens = _deal(words, tokens, shards)
-        mail = Mailbox(address)
+        addresses, order, tokens = _deal(words, tokens, post.groups)
+        mail = Mailbox(post, address)
         mail.keep("documents", [lengths, training, [key or 0 for key in ids], [key is None for key in ids]])
         mail.keep("tokens", [tokens])
         mail.send("asked", addresses, [words[order].view(np.int64), _training_counts(tokens, lengths, training)])
@@ -149,8 +149,8 @@ def _training_counts(ngrams: np.ndarray, lengths: np.ndarray, training: np.ndarr
     return np.bincount(ngrams[counted], minlength=ngrams.max() + 1)
 
 
-def _ask(mail: Mailbox, level: int, shards: int) -> None:
-    block = Block(mail, shards)
+def _ask(mail: Mailbox, level: int) -> None:
+    block = Block(mail)
     while block.level < level:
         addresses, contexts, parents = block.lengthen()
     mail.send("asked", addresses, [contexts, parents, _training_counts(block.ngrams, block.lengths, block.training)])

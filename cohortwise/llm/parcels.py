@@ -2,82 +2,195 @@
 
 A corpus has nearly as many distinct n-grams as words, and a Spark row for each would take several times the size of
 the text. So all entries from one group to another travel as one row, and Spark shuffles those by address.
+
+With very many groups, such a row would hold a single entry again. The entries then take two or more shuffles, through
+relays that repack them, so that no group sends or receives more than a fixed number of parcels on a topic.
 """
 
 from __future__ import annotations
 
+import math
+import struct
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
-from functools import reduce
-from itertools import pairwise
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import count, pairwise
+from operator import attrgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-PARCEL = "address long, sender long, topic string, body binary"
-_SCHEMA = pa.schema({"address": pa.int64(), "sender": pa.int64(), "topic": pa.string(), "body": pa.binary()})
+from cohortwise.llm.components import scramble
+
+PARCEL = "address long, sender long, topic string, body binary, route binary"
+
+# A packed table's entries, fields and bytes per value, and whether its first field is stored as differences.
+_HEAD = "<IHB?"
+
+
+class Parcel(NamedTuple):
+    """A packed table. If relays have repacked it, ``route`` holds each entry's own address and sender."""
+
+    address: int
+    sender: int
+    topic: str
+    body: bytes
+    route: bytes | None = None
+
+
+_SCHEMA = pa.schema(zip(Parcel._fields, (pa.int64(), pa.int64(), pa.string(), pa.binary(), pa.binary())))
+
+
+@dataclass(frozen=True)
+class Post:
+    """Exchanges among about so many ``groups``, each of which sends about ``fan_out`` parcels on a topic at most."""
+
+    groups: int
+    fan_out: int
+
+    @property
+    def hops(self) -> int:
+        """The shuffles that an entry takes to its address."""
+        return next(hops for hops in count(1) if self.fan_out**hops >= self.groups)
+
+    def deliver(self, handle: Callable[[Mailbox], pa.Table], schema: str, *parcels: DataFrame) -> DataFrame:
+        """The rows that ``handle`` makes of each address's mailbox."""
+
+        def open_mailbox(group: pa.Table) -> pa.Table:
+            received = map(Parcel, *(group[name].to_pylist() for name in Parcel._fields))
+            return handle(Mailbox(self, group["address"][0].as_py(), received))
+
+        return reduce(DataFrame.union, parcels).groupBy("address").applyInArrow(open_mailbox, schema)
+
+    def exchange(self, handle: Callable[[Mailbox], None], *parcels: DataFrame) -> DataFrame:
+        """The parcels that ``handle`` sends from each address's mailbox."""
+
+        def answer(mail: Mailbox) -> pa.Table:
+            handle(mail)
+            return mail.sent()
+
+        return self.relayed(self.deliver(answer, PARCEL, *parcels))
+
+    def relayed(self, parcels: DataFrame) -> DataFrame:
+        """Newly sent parcels after any relays, one shuffle away from their addresses."""
+        for hop in range(2, self.hops + 1):
+            parcels = self.deliver(partial(Mailbox.relay, hop=hop), PARCEL, parcels)
+        return parcels
+
+    def returned(self, parcels: DataFrame) -> DataFrame:
+        """The same entries, addressed to their senders."""
+        if self.hops > 1:
+            return self.exchange(Mailbox.send_back, parcels)
+        return parcels.selectExpr("sender AS address", "address AS sender", "topic", "body", "route")
+
+    def stops(self, hop: int, addresses: np.ndarray, senders: np.ndarray) -> np.ndarray:
+        """Where entries are after a hop: at ever less of their sender's hash, and ever more of their address's."""
+        if hop == self.hops:
+            return addresses
+        base = math.ceil(self.groups ** (1 / self.hops))
+        ahead, behind = base**hop, base ** (self.hops - hop)
+        return -1 - (scramble(addresses) % ahead * behind + scramble(senders) % behind).astype(np.int64)
 
 
 class Mailbox:
     """The parcels that reached one address, and those that it sends. A table is an array of fields by entries."""
 
-    def __init__(self, address: int, parcels: Iterable[tuple[int, str, bytes]] = ()) -> None:
-        self.address = address
-        self._received: dict[str, list[tuple[int, bytes]]] = defaultdict(list)
-        for sender, topic, body in sorted(parcels):
-            self._received[topic].append((sender, body))
-        self._sent: list[tuple[int, int, str, bytes]] = []
+    def __init__(self, post: Post, address: int, parcels: Iterable[Parcel] = ()) -> None:
+        self.post, self.address = post, address
+        self._received: dict[str, list[Parcel]] = defaultdict(list)
+        for parcel in sorted(parcels, key=attrgetter("sender")):
+            self._received[parcel.topic].append(parcel)
+        self._sent: list[Parcel] = []
         self._compressor, self._decompressor = zstandard.ZstdCompressor(level=1), zstandard.ZstdDecompressor()
 
-    def read(self, topic: str, fields: int) -> np.ndarray:
-        """The tables received on a topic, joined in the order of their senders."""
-        tables = [self._unpack(body, fields) for _, body in self._received[topic]]
-        return np.concatenate([np.zeros((fields, 0), np.int64), *tables], axis=1)
+    def read(self, topic: str, fields: int = 0) -> np.ndarray:
+        """The tables received on a topic, joined in the order of their senders, or else ``fields`` empty fields."""
+        if not self._received[topic]:
+            return np.zeros((fields, 0), np.int64)
+        table = self._bodies(topic)
+        return table if self.post.hops == 1 else table[:, np.argsort(self._routes(topic)[1], kind="stable")]
 
     def senders(self, topic: str) -> np.ndarray:
         """The sender of every entry that ``read`` gives."""
-        senders = np.array([sender for sender, _ in self._received[topic]], np.int64)
-        return senders.repeat([int.from_bytes(body[:4], "little") for _, body in self._received[topic]])
+        return np.sort(self._routes(topic)[1], kind="stable")
 
     def send(self, topic: str, addresses: np.ndarray, table: Sequence[np.ndarray]) -> None:
         """Send each entry to its address. Entries for one address must be next to each other, and keep their order."""
-        table = np.asarray(table, np.int64)
-        if len(addresses):
-            for start, end in pairwise([0, *np.flatnonzero(np.diff(addresses)) + 1, len(addresses)]):
-                self._sent.append((int(addresses[start]), self.address, topic, self._pack(table[:, start:end])))
+        if self.post.hops == 1:
+            self._dispatch(topic, addresses, np.asarray(table))
+        else:
+            route = np.array([addresses, np.full(len(addresses), self.address)], np.int64)
+            self._send_on(topic, np.asarray(table), route, hop=1)
+
+    def send_back(self) -> None:
+        """Send all that was received to its senders."""
+        for topic in self._received:
+            self.send(topic, self.senders(topic), self.read(topic))
 
     def keep(self, topic: str, table: Sequence[np.ndarray]) -> None:
         """Send a table to this address, for a later step."""
-        self.send(topic, np.full(len(table[0]), self.address), table)
+        self._dispatch(topic, np.full(len(table[0]), self.address), np.asarray(table))
 
     def hold(self, *topics: str) -> None:
         """Keep what was received on these topics as it is."""
-        for topic in topics:
-            self._sent += [(self.address, sender, topic, body) for sender, body in self._received[topic]]
+        self._sent += [parcel for topic in topics for parcel in self._received[topic]]
+
+    def relay(self, hop: int) -> pa.Table:
+        """The parcels for the next hop. Relays have negative addresses; what is at any other has arrived."""
+        for topic in self._received:
+            if self.address < 0:
+                self._send_on(topic, self._bodies(topic), self._routes(topic), hop)
+            else:
+                self.hold(topic)
+        return self.sent()
 
     def sent(self) -> pa.Table:
         """The outgoing parcels."""
         return pa.table(list(map(list, zip(*self._sent))), schema=_SCHEMA) if self._sent else _SCHEMA.empty_table()
 
+    def _bodies(self, topic: str) -> np.ndarray:
+        return np.concatenate([self._unpack(parcel.body) for parcel in self._received[topic]], axis=1)
+
+    def _routes(self, topic: str) -> np.ndarray:
+        def route(parcel: Parcel) -> np.ndarray:
+            if parcel.route:
+                return self._unpack(parcel.route)
+            entries = struct.unpack_from(_HEAD, parcel.body)[0]
+            return np.broadcast_to([[parcel.address], [parcel.sender]], (2, entries))
+
+        return np.concatenate([np.zeros((2, 0), np.int64), *map(route, self._received[topic])], axis=1)
+
+    def _send_on(self, topic: str, table: np.ndarray, route: np.ndarray, hop: int) -> None:
+        stops = self.post.stops(hop, *route)
+        order = np.argsort(stops, kind="stable")
+        self._dispatch(topic, stops[order], table[:, order], route[:, order])
+
+    def _dispatch(self, topic: str, addresses: np.ndarray, *tables: np.ndarray) -> None:
+        if len(addresses):
+            for start, end in pairwise([0, *np.flatnonzero(np.diff(addresses)) + 1, len(addresses)]):
+                packed = (self._pack(table[:, start:end]) for table in tables)
+                self._sent.append(Parcel(int(addresses[start]), self.address, topic, *packed))
+
     def _pack(self, table: np.ndarray) -> bytes:
         """Store a rising first field as differences, and bytes of equal significance together: both compress well."""
         table = np.array(table, "<i8", order="C")
         rising = bool((table[0, 1:] >= table[0, :-1]).all())
         if rising:
             table[0, 1:] = np.diff(table[0])
-        width = (int(table.view("<u8").max()).bit_length() + 7) // 8
-        planes = table.view(np.uint8).reshape(*table.shape, 8)[:, :, :width].transpose(0, 2, 1)
-        head = table.shape[1].to_bytes(4, "little") + bytes([rising, width])
-        return head + self._compressor.compress(planes.tobytes())
-
-    def _unpack(self, body: bytes, fields: int) -> np.ndarray:
-        entries, (rising, width) = int.from_bytes(body[:4], "little"), body[4:6]
-        planes = np.frombuffer(self._decompressor.decompress(body[6:]), np.uint8).reshape(fields, width, entries)
+        (fields, entries), width = table.shape, (int(table.view("<u8").max()).bit_length() + 7) // 8
+        planes = table.view(np.uint8).reshape(fields, entries, 8)[:, :, :width].transpose(0, 2, 1)
+        return struct.pack(_HEAD, entries, fields, width, rising) + self._compressor.compress(planes.tobytes())
+
+    def _unpack(self, packed: bytes) -> np.ndarray:
+        entries, fields, width, rising = struct.unpack_from(_HEAD, packed)
+        planes = np.frombuffer(self._decompressor.decompress(packed[struct.calcsize(_HEAD) :]), np.uint8)
         cells = np.zeros((fields, entries, 8), np.uint8)
-        for plane in range(width):
-            cells[:, :, plane] = planes[:, plane]
+        for place, plane in enumerate(planes.reshape(fields, width, entries).transpose(1, 0, 2)):
+            cells[:, :, place] = plane
         table = cells.view("<i8")[:, :, 0]
         if rising:
             table[0] = table[0].cumsum()
@@ -87,28 +200,3 @@ class Mailbox:
 def on_topics(parcels: DataFrame, *topics: str) -> DataFrame:
     """The parcels on some topics."""
     return parcels.where(parcels["topic"].isin(*topics))
-
-
-def returned(parcels: DataFrame) -> DataFrame:
-    """The same parcels, addressed to their senders."""
-    return parcels.selectExpr("sender AS address", "address AS sender", "topic", "body")
-
-
-def deliver(handle: Callable[[Mailbox], pa.Table], schema: str, *parcels: DataFrame) -> DataFrame:
-    """The rows that ``handle`` makes of each address's mailbox."""
-
-    def open_mailbox(group: pa.Table) -> pa.Table:
-        content = zip(*(group[name].to_pylist() for name in ("sender", "topic", "body")))
-        return handle(Mailbox(group["address"][0].as_py(), content))
-
-    return reduce(DataFrame.union, parcels).groupBy("address").applyInArrow(open_mailbox, schema)
-
-
-def exchange(handle: Callable[[Mailbox], None], *parcels: DataFrame) -> DataFrame:
-    """The parcels that ``handle`` sends from each address's mailbox."""
-
-    def answer(mail: Mailbox) -> pa.Table:
-        handle(mail)
-        return mail.sent()
-
-    return deliver(answer, PARCEL, *parcels)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
@@ -12,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from cohortwise.llm.components import connected_components, lowest_reachable
-from cohortwise.llm.parcels import Mailbox
+from cohortwise.llm.parcels import Mailbox, Parcel, Post
 from cohortwise.llm.prefix_sums import with_prefix_sum
 from cohortwise.session import session_settings
 from tests.llm.graphs import smallest_reachable
@@ -52,10 +53,32 @@ def test_a_large_group_is_summed_in_several_ranges(spark):
         assert before == sum(amount for other, earlier, amount, _ in summed if other == own and earlier < key)
 
 
-@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300)), max_size=20), st.booleans())
+def mailboxes(post, sent):
+    by_address = defaultdict(list)
+    for row in (row for parcels in sent for row in parcels.to_pylist()):
+        by_address[row["address"]].append(Parcel(**row))
+    return [Mailbox(post, address, parcels) for address, parcels in by_address.items()]
+
+
+@given(st.lists(st.tuples(st.integers(-(2**63), 2**63 - 1), st.integers(0, 300)), min_size=1), st.booleans())
 def test_a_parcel_arrives_unchanged(entries, ordered):
-    sent, mail = np.array(sorted(entries) if ordered else entries, np.int64).reshape(-1, 2).T, Mailbox(3)
+    sent, mail = np.array(sorted(entries) if ordered else entries, np.int64).T, Mailbox(Post(4, 4), 3)
     mail.keep("topic", sent)
-    arrived = Mailbox(3, [(row["sender"], row["topic"], row["body"]) for row in mail.sent().to_pylist()])
+    [arrived] = mailboxes(mail.post, [mail.sent()])
     assert np.array_equal(arrived.read("topic", 2), sent)
     assert arrived.senders("topic").tolist() == [3] * len(entries)
+
+
+def test_relays_keep_parcels_few_and_entries_in_order():
+    post, everyone, sent = Post(groups=125, fan_out=6), np.arange(125).repeat(2), []
+    for sender in range(125):
+        mail = Mailbox(post, sender)
+        mail.send("topic", everyone, [1000 * sender + np.arange(250)])
+        sent.append(mail.sent())
+    for hop in (2, 3):
+        assert sum(map(len, sent)) <= 125 * 6
+        sent = [mail.relay(hop) for mail in mailboxes(post, sent)]
+    assert sum(map(len, sent)) <= 125 * 6 and len(mailboxes(post, sent)) == 125
+    for mail in mailboxes(post, sent):
+        assert np.array_equal(mail.senders("topic"), everyone)
+        assert np.array_equal(mail.read("topic")[0], 1000 * everyone + 2 * mail.address + np.arange(250) % 2)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -109,6 +110,12 @@ def test_scores_agree_with_the_sequential_sampler_and_beat_unigrams(spark):
     assert score > 0.7 * base
 
 
+def test_relays_change_no_trigram_score(spark):
+    rows = documents(spark, [(seed, patterned_text(seed)) for seed in range(140)])
+    models = (replace(TRIGRAMS, burn_in=0, samples=1, fan_out=fan_out) for fan_out in (2, 100))
+    assert_same_rows(*(tuples(score_documents(rows, F.col("doc_id") < 100, model)) for model in models))
+
+
 def test_without_repeats_the_model_is_kneser_ney(spark):
     model = PitmanYor((0.5, 0.25), (1.0, 2.0), burn_in=0, samples=1)
     scores = score_documents(documents(spark, [(1, "a b"), (2, "A z")]), F.col("doc_id") == 1, model)
@@ -120,7 +127,7 @@ def test_without_repeats_the_model_is_kneser_ney(spark):
     assert_same_rows(tuples(scores, "doc_id", "score", "perplexity"), expected)
 
 
-def test_odd_rows_get_exact_counts_and_the_same_scores_in_any_partitioning(spark):
+def test_odd_rows_get_exact_counts_and_the_same_scores_in_any_partitioning_and_through_relays(spark):
     rows = numbered([*ODD_TEXTS, prose(1, 100_000), *ODD_TEXTS])
     model = PitmanYor(burn_in=0, samples=2, block_bytes=10**5)
     given, training = with_clashes(documents(spark, rows)), F.col("doc_id") % 3 != 0
@@ -133,7 +140,8 @@ def test_odd_rows_get_exact_counts_and_the_same_scores_in_any_partitioning(spark
     scores = tuples(score_documents(given, training, model))
     assert_same_rows([row[:6] for row in scores], expected)
     assert all(-math.inf < row[6] < 0 for row in scores)
-    assert_same_rows(tuples(score_documents(documents(spark, rows[::-1]).repartition(3), training, model)), scores)
+    reordered = documents(spark, rows[::-1]).repartition(3)
+    assert_same_rows(tuples(score_documents(reordered, training, replace(model, fan_out=2))), scores)
 
 
 def test_nothing_to_learn_from_and_nothing_to_score(spark):
