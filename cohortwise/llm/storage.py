@@ -13,7 +13,8 @@ def settle(rows: DataFrame) -> DataFrame:
     Without this, those files stay until the next garbage collection, and a loop needs the disk of all its steps.
     """
     with session_settings(rows.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
-        return materialize(rows)
+        # A DataFrame reads that setting when it is made.
+        return materialize(rows.select("*"))
 
 
 def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:

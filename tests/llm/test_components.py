@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import defaultdict
 from itertools import pairwise
 
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from cohortwise.llm.components import connected_components, lowest_reachable
 from cohortwise.llm.parcels import Mailbox, Parcel, Post
 from cohortwise.llm.prefix_sums import with_prefix_sum
+from cohortwise.llm.storage import settle
 from cohortwise.session import session_settings
 from tests.llm.graphs import smallest_reachable
 from tests.support import table, tuples
@@ -53,6 +55,17 @@ def test_a_large_group_is_summed_in_several_ranges(spark):
         assert before == sum(amount for other, earlier, amount, _ in summed if other == own and earlier < key)
 
 
+def test_a_settled_step_leaves_no_shuffle_behind(spark):
+    shuffles = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager()
+
+    def stored():
+        return set(re.findall(r"shuffle_\d+", shuffles.getAllFiles().toString()))
+
+    before = stored()
+    settled = settle(spark.range(100).repartition(3))
+    assert stored() <= before and len(settled.collect()) == 100
+
+
 def mailboxes(post, sent):
     by_address = defaultdict(list)
     for row in (row for parcels in sent for row in parcels.to_pylist()):
