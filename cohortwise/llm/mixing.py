@@ -78,7 +78,8 @@ class Mixer:
 
     def plan(self, targets: DataFrame) -> DataFrame:
         """Per row: its id, ``size``, ``source_size``, ``target``, and the tokens ``taken`` from it over all epochs."""
-        taken = _taken(F.col("key"), F.col("size"), F.col("cut")).alias("taken")
+        key, size, cut = map(F.col, ("key", "size", "cut"))
+        taken = (_whole_epochs(key, cut) * size + _last_part(key, size, cut)).alias("taken")
         rows = self._rows.join(self._cuts(targets), F.col("pool") == F.col("cut.pool"))
         return rows.select(F.col("id").alias(self.id_column), "size", "cut.source_size", "cut.target", taken)
 
@@ -89,15 +90,16 @@ class Mixer:
         """
         if self.size_column:
             raise ValueError("Texts can only be cut by words. Apply plan() to the token sequences instead.")
-        names = [spare_name(self.documents, stem) for stem in ("_cut", "_size", "_start")]
-        cut, size, start = map(F.col, names)
-        taken, text = _taken(self._key, size, cut), column(self.text_column)
+        names = [spare_name(self.documents, stem) for stem in ("_cut", "_key", "_epoch")]
+        (cut, key, epoch), text = map(F.col, names), column(self.text_column)
+        whole, part = _whole_epochs(key, cut), _last_part(key, self._size, cut)
+        epochs = whole + (part > 0).cast("int")
         return (
-            self.documents.join(self._cuts(targets).toDF(names[0]), self._pool == cut["pool"])
-            .where((cut["epochs"] > 0) | (self._key <= cut["key"]))
-            .withColumn(names[1], once(self._size))
-            .withColumn(names[2], F.explode(F.when(taken > 0, F.sequence(F.lit(0), taken - 1, size))))
-            .withColumn(self.text_column, F.when(taken - start < size, _head(text, taken - start)).otherwise(text))
+            self.documents.where(text.rlike(WORD))
+            .join(self._cuts(targets).toDF(names[0]), self._pool == cut["pool"])
+            .withColumn(names[1], once(self._key))
+            .withColumn(names[2], F.explode(F.when(epochs > 0, F.sequence(F.lit(1), epochs))))
+            .withColumn(self.text_column, F.when(epoch > whole, _head(text, part)).otherwise(text))
             .drop(*names)
         )
 
@@ -148,9 +150,13 @@ class Mixer:
         return broadcast_if_small(ends.join(budgets, "pool", "right").select(F.struct("*").alias("cut")))
 
 
-def _taken(key: Column, size: Column, cut: Column) -> Column:
-    share = F.call_function("div", size * cut["room"], cut["tokens"])
-    return cut["epochs"] * size + F.when(key < cut["key"], size).when(key == cut["key"], share).otherwise(0)
+def _whole_epochs(key: Column, cut: Column) -> Column:
+    return cut["epochs"] + F.when(key < cut["key"], 1).otherwise(0)
+
+
+def _last_part(key: Column, size: Column, cut: Column) -> Column:
+    """The tokens that the cut leaves to a row that it falls on. No other row's size is computed."""
+    return F.when(key == cut["key"], F.call_function("div", size * cut["room"], cut["tokens"])).otherwise(0)
 
 
 def _head(text: Column, words: Column) -> Column:
