@@ -1,7 +1,10 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
-Each pass orders the vectors by 64 concatenated random-hyperplane hashes and compares every vector with the next
-few. Pairs whose cosine reaches the threshold are links, and the links of all passes are united into components.
+Each pass orders the vectors by concatenated random-hyperplane hashes and compares every vector with the next few.
+Pairs whose cosine reaches the threshold are links, and the links of all passes are united into components.
+
+Only the hashes are sorted. A vector is fetched for its cosines if its window holds similar hashes of a vector that
+it isn't joined to yet, so neither a vector without near duplicates nor a large group moves again with every pass.
 """
 
 from __future__ import annotations
@@ -9,25 +12,28 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import cached_property, partial
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import is_true
 from cohortwise.llm.columns import column
 from cohortwise.llm.components import connected_components, lowest_reachable
-from cohortwise.llm.prefix_sums import with_prefix_sum
 from cohortwise.llm.storage import join_totals, settle
+from cohortwise.session import broadcast_if_small
 
-_HASH_BITS = 64
-_PASSES_AT_ONCE = 8
-_STRIP_ROWS = 128
+_FIRST_PASSES = 3
+_PASSES_AT_ONCE = 16
 _ROUNDING = 1e-9
 
+# ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
+_ROW_NUMBER_MASK = 2**33 - 1
+
 
 @dataclass(frozen=True)
 class ProjectionSearch:
@@ -35,7 +41,8 @@ class ProjectionSearch:
 
     A pass compares each vector with the next ``window``. Unless ``passes`` is given, there are enough to find a pair
     right at the threshold with probability ``recall`` among evenly spread vectors; closer pairs are found more
-    surely. Give more if all vectors point in nearly one direction. A task compares about ``block_rows`` at a time.
+    surely. If all vectors point in nearly one direction, give more passes, and more ``hash_bits`` to fetch fewer
+    vectors in vain. A task compares about ``block_rows`` at a time.
     """
 
     threshold: float = 0.93
@@ -44,19 +51,40 @@ class ProjectionSearch:
     passes: int | None = None
     block_rows: int = 1024
     seed: int = 42
+    hash_bits: int = 128
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 0 < self.window <= self.block_rows):
             raise ValueError("The threshold and recall must lie between 0 and 1, and the window must fit a block.")
+        if self.hash_bits not in range(64, 1025, 64):
+            raise ValueError("The hash bits must be a multiple of 64, up to 1,024.")
 
     def passes_for(self, vectors: int) -> int:
         """The number of passes for so many comparable vectors.
 
-        A pair meets if it agrees in the leading hashes that narrow the vectors down to one window.
+        A pair meets if it agrees in the leading hashes that narrow the vectors down to one window, and differs in
+        at most ``max_differing_bits`` of them all.
         """
         leading_hashes = math.log2(max(vectors / self.window, 1))
-        meeting = (1 - math.acos(self.threshold) / math.pi) ** leading_hashes
-        return self.passes or (math.ceil(math.log(1 - self.recall) / math.log(1 - meeting)) if meeting < 1 else 1)
+        meeting = (1 - self._flip_chance) ** leading_hashes * (1 - self._oversight)
+        return self.passes or math.ceil(math.log(1 - self.recall) / math.log(1 - meeting))
+
+    @cached_property
+    def max_differing_bits(self) -> int:
+        """The most hashes in which a pair may differ to have its cosine computed."""
+        bits, flip = self.hash_bits, self._flip_chance
+        chances = (math.comb(bits, some) * flip**some * (1 - flip) ** (bits - some) for some in range(bits))
+        return sum(total < 1 - self._oversight for total in accumulate(chances))
+
+    @property
+    def _flip_chance(self) -> float:
+        """How often a hash differs for a pair right at the threshold."""
+        return math.acos(self.threshold) / math.pi
+
+    @property
+    def _oversight(self) -> float:
+        """How often a pass may skip such a pair for its unlike hashes."""
+        return (1 - self.recall) / 10
 
 
 def group_near_vectors(
@@ -83,22 +111,25 @@ def group_near_vectors(
     rows = rows.select(column(id_column).alias("id"), label.alias("label"), column(vector_column).alias("vector"))
     finite = F.forall("vector", lambda number: is_true(F.abs(number) < math.inf))
     usable = is_true(F.col("label").isNotNull() & finite & F.exists("vector", lambda number: number != 0))
+    # Copies are known by 128 bits of hash, so that their verdict reaches them without moving a vector.
+    digest = F.struct(*(F.xxhash64(F.lit(half), "label", "vector").alias(half) for half in ("high", "low")))
+    comparable = rows.where(usable).withColumn("digest", digest)
     distinct = settle(
-        rows.where(usable)
-        .groupBy("label", "vector")
+        comparable.groupBy("label", "vector")
         .agg(F.count("*").alias("copies"), F.min("id").alias("first"))
-        .withColumns({"node": F.monotonically_increasing_id(), "scope": F.xxhash64("label", F.size("vector"))})
+        .withColumns({"node": F.monotonically_increasing_id(), "digest": digest})
     )
-    members = settle(distinct.join(connected_components(_search(distinct, search)), "node"))
+    components = _search(distinct, search)
+    members = settle(distinct.join(broadcast_if_small(components), "node"))
     names = members.groupBy("component").agg(F.min("first").alias("name"))
-    linked = join_totals(members.select("node", "component"), names, "component")
+    linked = join_totals(components, names, "component")
     if count_links:
         linked = linked.join(_count_neighbours(members, search), "node")
     n_links = F.coalesce("neighbours", "copies") - 1 if count_links else F.lit(0)
     verdicts = distinct.join(linked, "node", "left").select(
-        "label", "vector", n_links.alias("n_links"), F.coalesce("name", "first").alias("component_id")
+        "digest", n_links.alias("n_links"), F.coalesce("name", "first").alias("component_id")
     )
-    compared = rows.where(usable).join(verdicts, ["label", "vector"]).select("id", "n_links", "component_id")
+    compared = comparable.join(verdicts, "digest").select("id", "n_links", "component_id")
     result = compared.union(rows.where(~usable).select("id", F.lit(0), "id")).select(
         F.col("id").alias(id_column), "n_links", "component_id", is_true(F.expr("id = component_id")).alias("kept")
     )
@@ -106,53 +137,116 @@ def group_near_vectors(
 
 
 def _search(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
-    """The links of all passes. A few passes run at a time, which bounds the copies of the vectors on disk."""
-    passes = range(search.passes_for(distinct.groupBy("scope").count().agg(F.max("count")).first()[0] or 0))
-    waves = (passes[start : start + _PASSES_AT_ONCE] for start in passes[::_PASSES_AT_ONCE])
-    return reduce(DataFrame.union, [settle(_run_passes(distinct, search, wave)) for wave in waves]).distinct()
+    """The ``component`` of each linked ``node``. Passes run in waves, which bounds the hashes on disk.
 
+    Each wave skips the pairs that are joined already. The first is short: one pass leaves a large group in pieces,
+    and two more unite them.
+    """
+    vectors = distinct.select("node", "vector", F.xxhash64("label", F.size("vector")).alias("scope"))
+    passes = search.passes_for(vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+    components = vectors.select("node", F.col("node").alias("component")).where(F.lit(False))
+    for wave in pairwise([0, *range(_FIRST_PASSES, passes, _PASSES_AT_ONCE), passes]):
+        entries = _hash_entries(vectors, components, search, range(*wave))
+        links = _verify(_shortlist(entries, search), vectors, search)
+        components = settle(connected_components(links.union(components.select("component", "node"))))
+    return components
 
-def _run_passes(distinct: DataFrame, search: ProjectionSearch, passes: range) -> DataFrame:
-    """Rank the hashes alone, then deal the vectors into blocks of consecutive ranks that overlap by one window."""
 
-    def hash_vectors(vectors: pa.Array) -> pa.Array:
-        return _hash(vectors, search.seed, passes)
+def _hash_entries(vectors: DataFrame, components: DataFrame, search: ProjectionSearch, passes: range) -> DataFrame:
+    """Per ``node`` and pass: its hashes as ``key``, its ``component`` so far, and a ``scope`` of that pass's own."""
 
-    keys = F.arrow_udf(hash_vectors, "array<long>")("vector")
-    hashed = settle(distinct.select("node", "scope", F.xxhash64("vector").alias("tie"), keys.alias("keys")))
-    entries = hashed.select("node", "scope", "tie", F.posexplode("keys").alias("pass", "key"))
-    ranked = with_prefix_sum(entries, "rank", F.lit(1), "pass", ["scope", "key", "tie"])
-    rank = F.col("rank")
-    blocks = F.sequence(F.floor(rank / search.block_rows), F.floor((rank + search.window) / search.block_rows))
+    def hash_vectors(some: pa.Array) -> pa.Array:
+        return _hash(some, search, passes)
+
+    keys = F.arrow_udf(hash_vectors, "binary")("vector")
+    hashed = vectors.select("node", "scope", F.hash("vector").alias("tie"), keys.alias("keys"))
+    width, place = search.hash_bits // 8, F.col("place")
     return (
-        ranked.join(distinct.select("node", "vector"), "node")
-        .select("pass", F.explode(blocks).alias("block"), "rank", "node", "scope", "vector")
-        .groupBy("pass", "block")
-        .applyInArrow(lambda block: _compare_windows(block, search), "left long, right long")
+        settle(hashed.join(components, "node", "left"))
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(len(passes) - 1))))
+        .select(
+            F.xxhash64("scope", place).alias("scope"),
+            F.substring("keys", place * width + 1, width).alias("key"),
+            "tie",
+            "node",
+            F.coalesce("component", "node").alias("component"),
+        )
     )
 
 
-def _hash(vectors: pa.Array, seed: int, passes: range) -> pa.Array:
-    keys = np.zeros((len(vectors), len(passes)), np.int64)
+def _hash(vectors: pa.Array, search: ProjectionSearch, passes: range) -> pa.Array:
+    """Each vector's keys for the passes, one after the other."""
+    keys = np.zeros((len(vectors), len(passes), search.hash_bits // 8), np.uint8)
     for rows, directions in _directions(vectors):
         for place, number in enumerate(passes):
-            planes = np.random.default_rng([seed, number]).standard_normal((directions.shape[1], _HASH_BITS))
-            keys[rows, place] = np.packbits(directions @ planes > 0).view(">i8")
-    return pa.ListArray.from_arrays(np.arange(len(vectors) + 1) * len(passes), keys.ravel())
+            chance = np.random.default_rng([search.seed, number])
+            planes = chance.standard_normal((directions.shape[1], search.hash_bits))
+            keys[rows, place] = np.packbits(directions @ planes > 0, axis=1)
+    return pa.array([own.tobytes() for own in keys], pa.binary())
+
+
+def _shortlist(entries: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Sort the entries, and keep those whose vectors are needed, with their ``rank`` among all."""
+    order = ("scope", "key", "tie", "node")
+    places = {"range": F.spark_partition_id(), "rank": F.monotonically_increasing_id().bitwiseAND(_ROW_NUMBER_MASK)}
+    ranged = entries.repartitionByRange(*order).sortWithinPartitions(*order).withColumns(places).drop("tie")
+    needed = settle(ranged.mapInArrow(partial(_scan_range, search=search), ranged.schema))
+    # This window has one row per range, whose last entry is always kept and tells its size.
+    sizes = needed.groupBy("range").agg((F.max("rank") + 1).alias("size"))
+    starts = sizes.select("range", (F.sum("size").over(Window.orderBy("range")) - F.col("size")).alias("start"))
+    ranked = needed.join(broadcast_if_small(starts), "range").withColumn("rank", F.col("start") + F.col("rank"))
+    return ranked.drop("range", "start")
+
+
+def _scan_range(batches: Iterator[pa.RecordBatch], search: ProjectionSearch) -> Iterator[pa.RecordBatch]:
+    """The entries in any candidate pair, and one window at either end, which may pair with another range's."""
+    held, needed = [], np.ones(search.window, bool)
+    for batch in batches:
+        entries = pa.Table.from_batches([*held, batch])
+        needed = np.pad(needed, (0, max(len(entries) - len(needed), 0)))
+        for left, right in _candidates(entries, search):
+            needed[left] = needed[right] = True
+        done = max(len(entries) - search.window, 0)
+        yield from entries.slice(0, done).filter(needed[:done]).to_batches()
+        held, needed = entries.slice(done).to_batches(), needed[done:]
+    yield from held
+
+
+def _candidates(entries: pa.Table, search: ProjectionSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Among entries in order: the row numbers of pairs within a window that have similar hashes and aren't joined."""
+    scopes, ranks, components = (entries[name].to_numpy() for name in ("scope", "rank", "component"))
+    keys = np.frombuffer(b"".join(entries["key"].to_numpy()), np.uint64).reshape(-1, search.hash_bits // 64).T.copy()
+    for step in range(1, min(search.window + 1, len(entries))):
+        differing = np.bitwise_count(keys[:, step:] ^ keys[:, :-step]).sum(axis=0, dtype=np.uint16)
+        left = np.flatnonzero((differing <= search.max_differing_bits) & (components[step:] != components[:-step]))
+        left = left[(scopes[left] == scopes[left + step]) & (ranks[left + step] - ranks[left] <= search.window)]
+        if len(left):
+            yield left, left + step
+
+
+def _verify(shortlist: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Deal the shortlisted vectors into blocks of consecutive ranks that overlap by one window, and link them."""
+    rank = F.col("rank")
+    blocks = F.sequence(F.floor(rank / search.block_rows), F.floor((rank + search.window) / search.block_rows))
+    return (
+        vectors.select("node", "vector")
+        .join(broadcast_if_small(shortlist), "node")
+        .withColumn("block", F.explode(blocks))
+        .groupBy("block")
+        .applyInArrow(lambda block: _compare_windows(block, search), "left long, right long")
+    )
 
 
 def _compare_windows(block: pa.Table, search: ProjectionSearch) -> pa.Table:
-    """Verify each window, and return one link per joined vector in place of all pairs."""
+    """Compute each candidate's cosine, and return one link per joined vector in place of all pairs."""
     block = block.sort_by("rank")
     nodes, lowest = block["node"].to_numpy(), np.arange(len(block))
     for rows, directions in _directions(block["vector"]):
-        scopes, pairs = block["scope"].to_numpy()[rows], []
-        for start in range(0, len(rows), _STRIP_ROWS):
-            ahead = directions[start : start + _STRIP_ROWS + search.window]
-            pairs.append(start + np.argwhere(ahead[:_STRIP_ROWS] @ ahead.T >= search.threshold))
-        left, right = np.concatenate(pairs).T
-        met = (left < right) & (right - left <= search.window) & (scopes[left] == scopes[right])
-        lowest[rows] = rows[lowest_reachable(left[met], right[met], len(rows))]
+        links = [np.zeros((2, 0), np.int64)]
+        for left, right in _candidates(block.drop_columns("vector").take(rows), search):
+            near = np.einsum("ij,ij->i", directions[left], directions[right]) >= search.threshold
+            links.append(np.stack([left[near], right[near]]))
+        lowest[rows] = rows[lowest_reachable(*np.hstack(links), len(rows))]
     joined = nodes[lowest] != nodes
     return pa.table({"left": nodes[lowest][joined], "right": nodes[joined]})
 

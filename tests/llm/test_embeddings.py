@@ -7,7 +7,9 @@ import math
 import numpy as np
 import pytest
 
+from cohortwise.llm import embeddings
 from cohortwise.llm.embeddings import ProjectionSearch, group_near_vectors
+from cohortwise.session import session_settings
 from tests.llm.corpus import with_clashes
 from tests.llm.graphs import smallest_reachable
 from tests.support import table, tuples
@@ -56,6 +58,44 @@ def test_one_narrow_pass_misses_pairs_but_invents_none(spark, planted):
     assert 0 < len(dropped) < 100 and all(key == first + 1500 < 1600 for key, first, _ in dropped)
 
 
+def test_windows_reach_across_ranges_and_batches_that_are_shorter_than_they(spark, planted):
+    matrix = planted[0][np.r_[:100, 1500:1600]]
+    rows = vectors(spark, ((key, vector, 0) for key, vector in enumerate(matrix.tolist())))
+    search = ProjectionSearch(window=12, passes=1, block_rows=16)
+    whole = tuples(group_near_vectors(rows, search, count_links=False))
+    assert 50 < sum(not kept for _, _, kept in whole) < 100
+    pieces = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
+        "spark.sql.shuffle.partitions": "20",
+    }
+    with session_settings(spark, pieces):
+        assert tuples(group_near_vectors(rows, search, count_links=False)) == whole
+
+
+def test_further_passes_fetch_neither_loners_nor_a_joined_group(spark, planted, monkeypatch):
+    matrix, verify, fetched = planted[0][np.r_[300:1500, 1650:2350]], embeddings._verify, []
+
+    def counting(shortlist, *others):
+        fetched.append(shortlist.count())
+        return verify(shortlist, *others)
+
+    monkeypatch.setattr(embeddings, "_verify", counting)
+    rows = vectors(spark, ((key, vector, 0) for key, vector in enumerate(matrix.tolist())))
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+        found = group_near_vectors(rows, ProjectionSearch(window=32, passes=19, hash_bits=256), count_links=False)
+    assert found.where("kept").count() == 1200 + 1
+    in_three_passes, in_sixteen_more = fetched
+    assert in_three_passes < 3 * 800 and in_sixteen_more < 700
+
+
+def test_a_pair_at_the_threshold_is_hardly_ever_skipped_for_its_hashes():
+    search = ProjectionSearch()
+    differing = np.random.default_rng(0).binomial(search.hash_bits, math.acos(0.93) / math.pi, 10**6)
+    assert 0 < (differing > search.max_differing_bits).mean() < 1.2e-4
+    assert ProjectionSearch(threshold=1).max_differing_bits == 0
+
+
 def test_larger_inputs_get_more_passes():
     search = ProjectionSearch()
     assert [search.passes_for(vectors) for vectors in (0, 64, 10**4, 10**9)] == [1, 1, 14, 143]
@@ -74,5 +114,10 @@ def test_odd_rows(spark):
     ]
 
 
+def test_the_sign_of_a_zero_makes_no_other_vector(spark):
+    rows = vectors(spark, [(1, [-0.0, 1.0], 1), (2, [0.0, 1.0], 1), (3, [1.0, -0.0], 1)])
+    assert tuples(group_near_vectors(rows)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert group_near_vectors(vectors(spark, [])).isEmpty()
