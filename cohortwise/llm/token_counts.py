@@ -10,6 +10,7 @@ from itertools import pairwise
 from typing import Any
 
 from pyspark.sql import DataFrame
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cohortwise.llm.columns import column, map_texts
@@ -19,23 +20,30 @@ _REMEMBERED_COUNTS = 500_000
 _REMEMBERED_LENGTH = 48
 _SPACE_START = re.compile(rb"(?<=[!-~])(?=[ \n])")
 
+# SentencePiece writes a space as U+2581. A word takes the spaces before it.
+_MARKED_WORD = re.compile("▁*[^▁]+|▁+")
+
 
 def count_tokens(
     documents: DataFrame, tokenizer_file: str, *, text_column: str = "text", count_column: str = "n_tokens"
 ) -> DataFrame:
-    """Add the number of tokens that a byte-level BPE in the JSON format of ``tokenizers`` makes of each text.
+    """Add each text's number of tokens under a byte-level BPE of ``tokenizers``, or a SentencePiece BPE ``.model``.
 
-    Nothing is added, truncated or padded, and a special token's string inside a text is one token. A null or empty
-    text has no tokens, and bytes that aren't UTF-8 count as U+FFFD. Every input row gives one output row with all
-    its columns, without a shuffle, so repeated rows repeat and an empty table stays empty. The count replaces a
-    column of the same name.
+    Nothing is added, truncated or padded. As in those libraries, a special token's string inside a text is one token
+    for the former and plain text for the latter. A null or empty text has no tokens, and bytes that aren't UTF-8
+    count as U+FFFD. Every input row gives one output row with all its columns, without a shuffle, so repeated rows
+    repeat and an empty table stays empty. The count replaces a column of the same name.
     """
     content = read_vocabulary(documents.sparkSession, tokenizer_file)
-    _require_plain_byte_pairs(json.loads(content), tokenizer_file)
-    return documents.withColumn(count_column, map_texts(column(text_column), lambda: TokenCounter(content), "long"))
+    counter = SentencePieceCounter if tokenizer_file.endswith(".model") else TokenCounter
+    if counter is TokenCounter:
+        _require_plain_byte_pairs(json.loads(content), tokenizer_file)
+    else:
+        _require_plain_pieces(SentencePieceCounter(content), tokenizer_file)
+    return documents.withColumn(count_column, map_texts(column(text_column), lambda: counter(content), "long"))
 
 
-def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], int]) -> int:
+def count_merges(symbols: list[str | None], ranks: Mapping[tuple[str, str], float]) -> int:
     """Merge the adjacent pair of lowest rank, the leftmost first, until none has a rank. Uses up ``symbols``.
 
     The heap holds (rank, position) of adjacent pairs. A merge leaves entries for pairs that are gone; they are
@@ -96,6 +104,31 @@ class TokenCounter:
         return len(piece) - count_merges(symbols, self.ranks)
 
 
+class SentencePieceCounter:
+    """Counts word by word. A pair ranks by the score of the piece that it makes; unknown characters stay as bytes."""
+
+    def __init__(self, content: bytes) -> None:
+        model = self.model = SentencePieceProcessor(model_proto=content)
+        reserved = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
+        ordinary = (number for number in range(len(model)) if not any(is_kind(number) for is_kind in reserved))
+        self.scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
+        self.ranks = {
+            (piece[:at], piece[at:]): -score
+            for piece, score in self.scores.items()
+            for at in range(1, len(piece))
+            if piece[:at] in self.scores and piece[at:] in self.scores
+        }
+        self.word_counts = _Memo(self._count_word)
+
+    def __call__(self, text: bytes) -> int:
+        words = _MARKED_WORD.findall(self.model.normalize(text.decode(errors="replace")))
+        return sum(map(self.word_counts.__getitem__, words))
+
+    def _count_word(self, word: str) -> int:
+        symbols = sum([1 if character in self.scores else len(character.encode()) for character in word])
+        return symbols - count_merges(list(word), self.ranks)
+
+
 class _Memo(dict):
     """Results for short keys. It starts afresh when it is full, which bounds its memory."""
 
@@ -111,6 +144,21 @@ class _Memo(dict):
         return value
 
 
+def _require_plain_pieces(counter: SentencePieceCounter, path: str) -> None:
+    """Refuse a model whose pieces span words, that has no byte fallback, or that isn't counted right by merging.
+
+    The library doesn't tell a model's type, so the last is tried on the text of its whole vocabulary.
+    """
+    model, vocabulary = counter.model, "".join(counter.scores)
+    plain = (
+        all(map(_MARKED_WORD.fullmatch, counter.scores))
+        and model.is_byte(model.piece_to_id("<0x00>"))
+        and counter(vocabulary.encode()) == len(model.encode(vocabulary))
+    )
+    if not plain:
+        raise ValueError(f"{path} is not a plain BPE model with byte fallback whose pieces stay within words.")
+
+
 def _require_plain_byte_pairs(description: dict, path: str) -> None:
     """Refuse a tokenizer whose count isn't the sum over its words of symbols less merges."""
 

@@ -10,11 +10,12 @@ import pytest
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from cohortwise.llm import token_counts
 from cohortwise.llm.byte_pairs import decode_tokens, encode_texts
-from cohortwise.llm.token_counts import TokenCounter, count_merges, count_tokens
+from cohortwise.llm.token_counts import SentencePieceCounter, TokenCounter, count_merges, count_tokens
 from cohortwise.llm.vocabularies import BYTE_LEVEL_PATTERN, segments, vocabulary_path
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support import assert_same_rows, table, tuples
@@ -41,6 +42,12 @@ def counters(request):
     return TokenCounter(Path(path).read_bytes()), Tokenizer.from_file(path)
 
 
+@pytest.fixture(scope="module")
+def piece_counters():
+    path = vocabulary_path("piece_bpe_32k.model")
+    return SentencePieceCounter(Path(path).read_bytes()), SentencePieceProcessor(model_file=path)
+
+
 def test_the_lowest_rank_merges_first_and_then_the_leftmost():
     assert count_merges(list("abc"), {("b", "c"): 0, ("a", "b"): 1, ("ab", "c"): 2}) == 1
     assert count_merges(list("aaa"), {("a", "a"): 0, ("aa", "a"): 1}) == 2
@@ -70,6 +77,28 @@ def test_every_odd_row_is_counted(spark):
     assert count_tokens(documents(spark, []), path).isEmpty()
 
 
+@settings(max_examples=500, deadline=None)
+@given(TEXTS, st.text(" ▁", max_size=40), TEXTS)
+def test_piece_counts_match_the_library(piece_counters, before, spaces, after):
+    (count, library), text = piece_counters, before + spaces + after
+    assert count(text.encode()) == len(library.encode(text))
+
+
+def test_every_odd_row_is_counted_in_pieces(spark, piece_counters):
+    rows = numbered([*LONG_TEXTS, " " * 5000, "<s><unk><0x41></s>", *ODD_TEXTS])
+    counted = count_tokens(with_clashes(documents(spark, rows)), vocabulary_path("piece_bpe_32k.model"))
+    expected = [(key, len(piece_counters[1].encode(text or ""))) for key, text in rows]
+    assert_same_rows(tuples(counted, "doc_id", "n_tokens"), expected)
+
+
+def test_a_unigram_model_is_refused(spark, tmp_path):
+    # A made-up model: these bytes are a protocol buffer that overrides the model type with "unigram".
+    unigram = Path(vocabulary_path("piece_bpe_32k.model")).read_bytes() + b"\x12\x02\x18\x01"
+    (tmp_path / "other.model").write_bytes(unigram)
+    with pytest.raises(ValueError, match="not a plain BPE model"):
+        count_tokens(documents(spark, []), str(tmp_path / "other.model"))
+
+
 def test_a_tokenizer_that_merging_cannot_count_is_refused(spark, tmp_path):
     description = json.loads(Path(vocabulary_path("byte_bpe_50k.json")).read_bytes())
     (tmp_path / "other.json").write_text(json.dumps(description | {"pre_tokenizer": {"type": "Metaspace"}}))
