@@ -22,17 +22,19 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     In each step a task joins up the links that it holds, and each of its local components becomes one node of a
     smaller graph, linked to those it shares a node with. Links are range-partitioned by both ends, which keeps a
     node's links together but spreads those of a hub. Local components take the name of a random member, so long
-    chains shrink by a constant factor a step, whatever the order of their ids.
+    chains shrink by a constant factor a step, whatever the order of their ids. Those that share a node are linked
+    to the one that wins the next step's draw, so a hub's pieces unite at once, however many tasks hold them.
     """
     links, steps = settle(links.select("left", "right")), []
     while (count := links.count()) or not steps:
         dealt = links.repartitionByRange(math.ceil(count / links_per_task) or 1, "left", "right")
-        members = dealt.mapInArrow(partial(_contract, seed=len(steps)), "node long, local long")
+        members = dealt.mapInArrow(partial(_contract, seed=len(steps)), "node long, local long, next_draw long")
         # A node has at most one row from each task, which bounds this window.
-        members = settle(members.withColumn("component", F.min("local").over(Window.partitionBy("node"))))
-        chosen = F.col("local") == F.col("component")
-        steps.append(members.where(chosen).select("node", "component").distinct())
-        links = members.where(~chosen).selectExpr("component AS left", "local AS right").distinct()
+        by_draw = Window.partitionBy("node").orderBy("next_draw")
+        choice = {"component": F.first("local").over(by_draw), "first": F.row_number().over(by_draw) == 1}
+        members = settle(members.withColumns(choice).drop("next_draw"))
+        steps.append(members.where(F.col("first")).select("node", "component"))
+        links = settle(members.selectExpr("component AS left", "local AS right").where("left != right").distinct())
     components = steps.pop()
     for earlier in reversed(steps):
         merged = earlier.join(components.toDF("component", "merged"), "component", "left")
@@ -40,6 +42,15 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     return components
 
 
+def merge_components(components: DataFrame, links: DataFrame) -> DataFrame:
+    """Bring ``components`` up to date with ``links`` between their names or new nodes. Only these are contracted."""
+    links = settle(links)
+    if links.isEmpty():
+        return components
+    merged = components.join(connected_components(links).toDF("component", "merged"), "component", "full")
+    return settle(merged.selectExpr("coalesce(node, component) AS node", "coalesce(merged, component) AS component"))
+
+
 def lowest_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
     """For links between the numbers below ``size``, the lowest number that each can reach."""
     lowest = np.arange(size)
@@ -64,6 +75,7 @@ def _contract(batches: Iterator[pa.RecordBatch], seed: int) -> Iterator[pa.Recor
     if held := list(batches):
         links = pa.Table.from_batches(held)
         ends = np.concatenate([links["left"].to_numpy(), links["right"].to_numpy()])
-        _, first, numbers = np.unique(scramble(ends, seed), return_index=True, return_inverse=True)
+        _, first, numbers = np.unique(scramble(ends, seed).view(np.int64), return_index=True, return_inverse=True)
         nodes = ends[first]
-        yield pa.record_batch({"node": nodes, "local": nodes[lowest_reachable(*np.split(numbers, 2), len(nodes))]})
+        local = nodes[lowest_reachable(*np.split(numbers, 2), len(nodes))]
+        yield pa.record_batch({"node": nodes, "local": local, "next_draw": scramble(local, seed + 1).view(np.int64)})

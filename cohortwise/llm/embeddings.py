@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import is_true
 from cohortwise.llm.columns import column
-from cohortwise.llm.components import connected_components, lowest_reachable
+from cohortwise.llm.components import lowest_reachable, merge_components
 from cohortwise.llm.storage import join_totals, settle
 from cohortwise.session import broadcast_if_small
 
@@ -147,8 +147,7 @@ def _search(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
     components = vectors.select("node", F.col("node").alias("component")).where(F.lit(False))
     for wave in pairwise([0, *range(_FIRST_PASSES, passes, _PASSES_AT_ONCE), passes]):
         entries = _hash_entries(vectors, components, search, range(*wave))
-        links = _verify(_shortlist(entries, search), vectors, search)
-        components = settle(connected_components(links.union(components.select("component", "node"))))
+        components = merge_components(components, _verify(_shortlist(entries, search), vectors, search))
     return components
 
 
@@ -238,17 +237,17 @@ def _verify(shortlist: DataFrame, vectors: DataFrame, search: ProjectionSearch)
 
 
 def _compare_windows(block: pa.Table, search: ProjectionSearch) -> pa.Table:
-    """Compute each candidate's cosine, and return one link per joined vector in place of all pairs."""
+    """Compute each candidate's cosine, and link the components: once per joined vector, in place of all pairs."""
     block = block.sort_by("rank")
-    nodes, lowest = block["node"].to_numpy(), np.arange(len(block))
+    components, lowest = block["component"].to_numpy(), np.arange(len(block))
     for rows, directions in _directions(block["vector"]):
         links = [np.zeros((2, 0), np.int64)]
         for left, right in _candidates(block.drop_columns("vector").take(rows), search):
             near = np.einsum("ij,ij->i", directions[left], directions[right]) >= search.threshold
             links.append(np.stack([left[near], right[near]]))
         lowest[rows] = rows[lowest_reachable(*np.hstack(links), len(rows))]
-    joined = nodes[lowest] != nodes
-    return pa.table({"left": nodes[lowest][joined], "right": nodes[joined]})
+    joined = components[lowest] != components
+    return pa.table({"left": components[lowest][joined], "right": components[joined]})
 
 
 def _count_neighbours(members: DataFrame, search: ProjectionSearch) -> DataFrame:

@@ -13,13 +13,13 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cohortwise.llm.components import connected_components, lowest_reachable
+from cohortwise.llm.components import connected_components, lowest_reachable, merge_components
 from cohortwise.llm.parcels import Mailbox, Parcel, Post
 from cohortwise.llm.prefix_sums import with_prefix_sum
 from cohortwise.llm.storage import settle
 from cohortwise.session import session_settings
 from tests.llm.graphs import smallest_reachable
-from tests.support import table, tuples
+from tests.support import executed_plans, table, tuples
 
 
 @given(st.lists(st.tuples(st.integers(0, 30), st.integers(0, 30)), max_size=40))
@@ -46,6 +46,21 @@ def test_chains_hubs_and_pairs_are_found_however_few_links_a_task_may_hold(spark
     assert len({name for _, name in found}) == len(set(smallest_reachable(nodes, links).values()))
 
 
+def test_a_hub_takes_two_steps_however_many_tasks_share_it(spark):
+    with executed_plans(spark) as plans:
+        found = connected_components(spark.range(1, 41).selectExpr("0L AS left", "id AS right"), links_per_task=2)
+    assert sum("MapInArrow" in plan for plan in plans) == 2
+    assert tuples(found.groupBy("component").count(), "count") == [(41,)]
+
+
+def test_new_links_merge_known_components_and_new_nodes(spark):
+    known = spark.range(6).selectExpr("id AS node", "id - id % 2 AS component")
+    links = table(spark, "left long, right long", *({"left": a, "right": b} for a, b in [(0, 9), (9, 2), (7, 8)]))
+    groups = merge_components(known, links).groupBy("component").agg(F.sort_array(F.collect_list("node")))
+    assert sorted(nodes for _, nodes in tuples(groups)) == [[0, 1, 2, 3, 9], [4, 5], [7, 8]]
+    assert merge_components(known, links.where("left < 0")) is known
+
+
 def test_a_large_group_is_summed_in_several_ranges(spark):
     group = F.when(F.col("id") % 10 < 8, "hot").when(F.col("id") % 10 == 8, "cold")
     rows = spark.range(500).select(group.alias("group"), (F.col("id") * 7919 % 500).alias("key"), "id")
