@@ -2,6 +2,8 @@
 
 Each pass orders the vectors by concatenated random-hyperplane hashes and compares every vector with the next few.
 Pairs whose cosine reaches the threshold are links, and the links of all passes are united into components.
+Where vectors are dense, more of them share their leading hashes than a window holds. All pairs of such a run are
+compared, so the chance of finding a pair doesn't depend on how the other vectors lie.
 
 Only the hashes are sorted. A vector is fetched for its cosines if its window holds similar hashes of a vector that
 it isn't joined to yet, so neither a vector without near duplicates nor a large group moves again with every pass.
@@ -30,6 +32,11 @@ from cohortwise.session import broadcast_if_small
 _FIRST_PASSES = 3
 _PASSES_AT_ONCE = 16
 _ROUNDING = 1e-9
+_PREFIX_BYTES = 7
+_BLOCKS_PER_SIDE = 4
+_STRIP_ROWS = 64
+_RUN = ("scope", "prefix")
+_RUN_TILE = (*_RUN, "low", "high")
 
 # ``monotonically_increasing_id`` counts the rows of a partition in its lowest 33 bits.
 _ROW_NUMBER_MASK = 2**33 - 1
@@ -39,10 +46,11 @@ _ROW_NUMBER_MASK = 2**33 - 1
 class ProjectionSearch:
     """How to look for pairs with a cosine of at least ``threshold``.
 
-    A pass compares each vector with the next ``window``. Unless ``passes`` is given, there are enough to find a pair
-    right at the threshold with probability ``recall`` among evenly spread vectors; closer pairs are found more
-    surely. If all vectors point in nearly one direction, give more passes, and more ``hash_bits`` to fetch fewer
-    vectors in vain. A task compares about ``block_rows`` at a time.
+    A pass compares each vector with the next ``window``, and with all that share its leading hashes. Unless
+    ``passes`` is given, there are enough to find a pair right at the threshold with probability ``recall``, however
+    dense the vectors are; closer pairs are found more surely. Vectors that point in nearly one direction without
+    being linked cost the square of their number, and more ``hash_bits`` fetch fewer of them in vain. A task holds a
+    few times ``block_rows`` at most.
     """
 
     threshold: float = 0.93
@@ -59,6 +67,10 @@ class ProjectionSearch:
         if self.hash_bits not in range(64, 1025, 64):
             raise ValueError("The hash bits must be a multiple of 64, up to 1,024.")
 
+    def prefix_bits(self, vectors: int) -> int:
+        """The leading hashes that narrow so many evenly spread vectors down to one window."""
+        return math.ceil(math.log2(max(vectors / self.window, 1)))
+
     def passes_for(self, vectors: int) -> int:
         """The number of passes for so many comparable vectors.
 
@@ -140,14 +152,18 @@ def _search(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
     """The ``component`` of each linked ``node``. Passes run in waves, which bounds the hashes on disk.
 
     Each wave skips the pairs that are joined already. The first is short: one pass leaves a large group in pieces,
-    and two more unite them.
+    and two more unite them. Runs that overflow the window come last, when large groups no longer cost their pairs.
     """
     vectors = distinct.select("node", "vector", F.xxhash64("label", F.size("vector")).alias("scope"))
-    passes = search.passes_for(vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+    bits = search.prefix_bits(vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
+    passes = search.passes_for(search.window * 2**bits)
     components = vectors.select("node", F.col("node").alias("component")).where(F.lit(False))
     for wave in pairwise([0, *range(_FIRST_PASSES, passes, _PASSES_AT_ONCE), passes]):
         entries = _hash_entries(vectors, components, search, range(*wave))
         components = merge_components(components, _verify(_shortlist(entries, search), vectors, search))
+    for wave in pairwise([*range(0, passes, _PASSES_AT_ONCE), passes]) if bits else ():
+        tiles = _tile_long_runs(_hash_entries(vectors, components, search, range(*wave)), bits, search)
+        components = merge_components(components, _verify_runs(tiles, vectors, search))
     return components
 
 
@@ -214,7 +230,7 @@ def _scan_range(batches: Iterator[pa.RecordBatch], search: ProjectionSearch) ->
 def _candidates(entries: pa.Table, search: ProjectionSearch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Among entries in order: the row numbers of pairs within a window that have similar hashes and aren't joined."""
     scopes, ranks, components = (entries[name].to_numpy() for name in ("scope", "rank", "component"))
-    keys = np.frombuffer(b"".join(entries["key"].to_numpy()), np.uint64).reshape(-1, search.hash_bits // 64).T.copy()
+    keys = _key_words(entries, search)
     for step in range(1, min(search.window + 1, len(entries))):
         differing = np.bitwise_count(keys[:, step:] ^ keys[:, :-step]).sum(axis=0, dtype=np.uint16)
         left = np.flatnonzero((differing <= search.max_differing_bits) & (components[step:] != components[:-step]))
@@ -246,6 +262,87 @@ def _compare_windows(block: pa.Table, search: ProjectionSearch) -> pa.Table:
             near = np.einsum("ij,ij->i", directions[left], directions[right]) >= search.threshold
             links.append(np.stack([left[near], right[near]]))
         lowest[rows] = rows[lowest_reachable(*np.hstack(links), len(rows))]
+    return _links(components, lowest)
+
+
+def _tile_long_runs(entries: DataFrame, bits: int, search: ProjectionSearch) -> DataFrame:
+    """Cut each run of equal leading ``bits`` that a window can't span into sides, and pair those as tiles.
+
+    A tile holds the entries whose ``side`` is its ``low`` or its ``high``. If a run's largest component fills a side,
+    it gets the last sides to itself, and these aren't paired with each other.
+    """
+    leading = F.conv(F.hex(F.substring("key", 1, _PREFIX_BYTES)), 16, 10).cast("long")
+    entries = entries.withColumn("prefix", F.shiftright(leading, 8 * _PREFIX_BYTES - bits))
+    side_rows, size, most = _BLOCKS_PER_SIDE * search.block_rows, F.col("size"), F.col("most")
+    apart = F.when(most >= side_rows, most).otherwise(0)
+    runs = (
+        entries.groupBy(*_RUN, "component")
+        .count()
+        .groupBy(*_RUN)
+        .agg(F.sum("count").alias("size"), F.max("count").alias("most"), F.max_by("component", "count").alias("main"))
+        .where((size > search.window + 1) & (size > most))
+        .withColumns({"mixed": F.ceil((size - apart) / side_rows), "own": F.ceil(apart / side_rows)})
+        .drop("size", "most")
+    )
+    mixed, own, draw = F.col("mixed"), F.col("own"), F.xxhash64("node")
+    is_apart = (own > 0) & (F.col("component") == F.col("main"))
+    return (
+        entries.join(broadcast_if_small(runs), list(_RUN))
+        .withColumn("side", F.when(is_apart, mixed + F.pmod(draw, own)).otherwise(F.pmod(draw, mixed)))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(is_apart, mixed).otherwise(mixed + own) - 1)))
+        .withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")})
+        .select(*_RUN_TILE, "side", "key", "node", "component")
+    )
+
+
+def _verify_runs(tiles: DataFrame, vectors: DataFrame, search: ProjectionSearch) -> DataFrame:
+    """Compare the hashes in each tile, fetch the vectors of its candidates, and link them."""
+    needed = tiles.groupBy(*_RUN_TILE).applyInArrow(lambda tile: _scan_run(tile, search), tiles.drop("key").schema)
+    return (
+        vectors.select("node", "vector")
+        .join(broadcast_if_small(settle(needed)), "node")
+        .groupBy(*_RUN_TILE)
+        .applyInArrow(lambda tile: _compare_run(tile, search.threshold), "left long, right long")
+    )
+
+
+def _scan_run(tile: pa.Table, search: ProjectionSearch) -> pa.Table:
+    """The entries of a tile in any pair that has similar hashes and isn't joined."""
+    keys, needed = _key_words(tile, search), np.zeros(len(tile), bool)
+    for left, right, unjoined in _strips(tile):
+        differing = sum(np.bitwise_count(word[left, None] ^ word[right]).astype(np.uint16) for word in keys)
+        similar = (differing <= search.max_differing_bits) & unjoined
+        needed[left[similar.any(axis=1)]] = needed[right[similar.any(axis=0)]] = True
+    return tile.drop_columns("key").filter(needed)
+
+
+def _compare_run(tile: pa.Table, threshold: float) -> pa.Table:
+    """Compute the cosines between a tile's sides, and link the components."""
+    ((_, directions),) = _directions(tile["vector"])
+    lowest = np.arange(len(tile))
+    for left, right, unjoined in _strips(tile):
+        rows, columns = np.nonzero((directions[left] @ directions[right].T >= threshold) & unjoined)
+        lowest = lowest_reachable(lowest[left[rows]], lowest[right[columns]], len(tile))[lowest]
+    return _links(tile["component"].to_numpy(), lowest)
+
+
+def _strips(tile: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """A tile's pairs in small strips: some row numbers of one side, those of the other, and which aren't joined."""
+    sides, components = tile["side"].to_numpy(), tile["component"].to_numpy()
+    low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
+    lefts, rights = np.flatnonzero(sides == low), np.flatnonzero(sides == high)
+    for start in range(0, len(lefts), _STRIP_ROWS):
+        left, right = lefts[start : start + _STRIP_ROWS], rights[start:] if low == high else rights
+        yield left, right, components[left, None] != components[right]
+
+
+def _key_words(entries: pa.Table, search: ProjectionSearch) -> np.ndarray:
+    """The keys as an array of 64-bit words by entries."""
+    return np.frombuffer(b"".join(entries["key"].to_numpy()), np.uint64).reshape(-1, search.hash_bits // 64).T.copy()
+
+
+def _links(components: np.ndarray, lowest: np.ndarray) -> pa.Table:
+    """Link each row's component to that of the ``lowest`` row it reaches."""
     joined = components[lowest] != components
     return pa.table({"left": components[lowest][joined], "right": components[joined]})
 

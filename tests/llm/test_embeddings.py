@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from cohortwise.llm import embeddings
@@ -50,6 +51,38 @@ def test_links_and_components_match_all_pairs_with_groups_far_larger_than_the_wi
     assert tuples(found) == [(key, linked[key].sum() - 1, first, key == first) for key, first in smallest.items()]
 
 
+def dense_pairs(pairs, cosine):
+    """Unit vectors with a mean cosine of 0.8, of which rows i and i + ``pairs`` have the given cosine."""
+    first, aside = np.random.default_rng(0).standard_normal((2, pairs, 63))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= (aside * first).sum(1)[:, None] * first
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    turn = math.acos((cosine - 0.8) / 0.2)
+    spread = np.concatenate([first, math.cos(turn) * first + math.sin(turn) * aside])
+    return np.column_stack([np.full(2 * pairs, math.sqrt(0.8)), math.sqrt(0.2) * spread])
+
+
+def test_separate_pairs_in_a_dense_label_are_found(spark):
+    rows = vectors(spark, ((key, vector, 0) for key, vector in enumerate(dense_pairs(3000, 0.935).tolist())))
+    dropped = tuples(group_near_vectors(rows).where("NOT kept"))
+    assert all((links, first) == (1, key - 3000) for key, links, first, _ in dropped)
+    assert len(dropped) >= ProjectionSearch().recall * 3000
+
+
+def test_a_pass_finds_every_pair_of_a_run_that_spans_many_tiles_and_a_large_group(spark):
+    dense, search = dense_pairs(400, 0.935), ProjectionSearch(window=8, passes=3, block_rows=8)
+    group = dense[np.arange(10).repeat(40)] + 1e-4 * np.random.default_rng(1).standard_normal((400, 64))
+    matrix = np.concatenate([dense, group])
+    keys = b"".join(embeddings._hash(pa.array(dense.tolist()), search, range(3)).to_pylist())
+    bits = np.unpackbits(np.frombuffer(keys, np.uint8)).reshape(2, 400, 3, -1)
+    flips = bits[0] != bits[1]
+    meeting = ~flips[..., : search.prefix_bits(len(matrix))].any(2) & (flips.sum(2) <= search.max_differing_bits)
+    rows = vectors(spark, ((key, vector, 0) for key, vector in enumerate(matrix.tolist())))
+    found = {key: first for key, first, _ in tuples(group_near_vectors(rows, search, count_links=False))}
+    expected = np.flatnonzero(meeting.any(1)).tolist()
+    assert len(expected) > 200 and [found[key + 400] for key in expected] == expected
+
+
 def test_one_narrow_pass_misses_pairs_but_invents_none(spark, planted):
     matrix, labels = (part[:1650] for part in planted)
     rows = vectors(spark, zip(range(len(matrix)), matrix.tolist(), labels.tolist()))
