@@ -10,7 +10,7 @@ from cohortwise.operators.responses import COURSE_ONLY, parse
 from cohortwise.operators.transcripts import is_catalog_program
 from cohortwise.plans.stages import Report, reported
 from cohortwise.sources import schemas
-from cohortwise.sources.descriptions import write_descriptions
+from cohortwise.sources.descriptions import write_description_parts, write_descriptions
 from cohortwise.sources.records import read_records, write_json
 
 REFRESHED_CATALOG = f"{schemas.CATALOG}, action string, changed_fields int"
@@ -44,10 +44,14 @@ def simplify_catalog(spark: SparkSession, catalog: str, output: str) -> Report:
     return reported("simplify_catalog", courses_read=listed.count(), courses_kept=written["rows"])
 
 
-def export_descriptions(spark: SparkSession, catalog: str, output: str) -> Report:
-    """Write the faculty's own courses with their descriptions as one JSON document."""
+def export_descriptions(spark: SparkSession, catalog: str, output: str, parts: bool = False) -> Report:
+    """Write the faculty's own courses with their descriptions as one JSON document.
+
+    One file has one writer. For a large catalog, ``parts`` publishes the tasks' sorted JSON Lines files instead.
+    """
+    write = write_description_parts if parts else write_descriptions
     described = courses.faculty_descriptions(read_records(spark, catalog, schemas.CATALOG))
-    return reported("export_descriptions", courses_saved=write_descriptions(described, output))
+    return reported("export_descriptions", courses_saved=write(described, output))
 
 
 def refresh_catalog(spark: SparkSession, responses: str, catalog: str, output: str) -> Report:

@@ -1,4 +1,4 @@
-"""The course descriptions as one JSON document. It has a course on each line, so that tasks can share the work."""
+"""The course descriptions as part files or as one JSON document. Both have a course on each line."""
 
 from __future__ import annotations
 
@@ -13,6 +13,14 @@ _FILE = "descriptions.json"
 _HEAD, _TAIL = b'{"programs": [], "courses": [\n', b"]}\n"
 
 
+def write_description_parts(courses: DataFrame, path: str) -> int:
+    """Publish the courses as JSON Lines, and return their number.
+
+    Each task writes its own file. Taken by name, the files hold the courses in the order of their codes.
+    """
+    return records.write_json(courses.orderBy(*courses.columns), path, schemas.DESCRIBED_COURSE)["rows"]
+
+
 def write_descriptions(courses: DataFrame, path: str) -> int:
     """Publish the courses in the order of their codes, and return their number.
 

@@ -194,3 +194,16 @@ def test_a_catalog_of_any_size_is_one_sorted_document(spark, tmp_path):
         assert tuples(read_descriptions(spark, f"{tmp_path}/out"), "position", "code") == list(enumerate(codes, 1))
     [document] = tmp_path.glob("out/*/*.json")
     assert [course["code"] for course in json.loads(document.read_bytes())["courses"]] == codes
+
+
+def test_a_catalog_in_parts_is_sorted_and_written_by_the_tasks_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("cohortwise.sources.files.concatenate")
+    courses = spark.range(5000).selectExpr("concat('CS', id) AS code", "'مقرر' AS arabicname")
+    source = save(courses, tmp_path / "catalog.parquet")
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert catalog.export_descriptions(spark, source, f"{tmp_path}/out", parts=True) == {"courses_saved": 5000}
+    parts = sorted(tmp_path.glob("out/*/part-*"))
+    written = [json.loads(line) for part in parts for line in part.read_bytes().splitlines()]
+    blank = dict.fromkeys(("name", "type", "courseDescription")) | {"arabicName": "مقرر"}
+    assert len(parts) > 1
+    assert written == [blank | {"code": code} for code in sorted(f"CS{number}" for number in range(5000))]
