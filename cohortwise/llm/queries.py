@@ -1,11 +1,16 @@
-"""Ready-made queries over a folder with ``documents``, ``pages`` and ``embeddings``, each on its whole table."""
+"""Ready-made queries over a folder with ``documents``, ``pages``, ``embeddings`` and ``conversations``.
+
+Each works on its whole table.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.llm.alignment import align_tokens, groups_digest
 from cohortwise.llm.byte_pairs import decode_tokens, encode_texts
+from cohortwise.llm.chats import digest_chats, format_chats
 from cohortwise.llm.columns import text_of
 from cohortwise.llm.embeddings import ProjectionSearch, group_near_vectors
 from cohortwise.llm.extraction import extract_main_text
@@ -14,6 +19,7 @@ from cohortwise.llm.licenses import scan_licenses
 from cohortwise.llm.mixing import Mixer
 from cohortwise.llm.quality import judge_documents
 from cohortwise.llm.simhash import group_near_duplicates
+from cohortwise.llm.spellings import group_spellings, word_occurrences
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.vocabularies import vocabulary_path
 from cohortwise.sources.records import read_table
@@ -27,6 +33,8 @@ CONTEXT_TOKENS = 2048
 FOLDS, HELD_OUT_FOLD = 7, 2
 SOURCE_WEIGHTS = (5, 2, 1)
 BUDGET_EPOCHS, MAX_EPOCHS = 1.5, 2
+MIN_WORD_LENGTH, MIN_WORD_COUNT, FORM_RATIO = 6, 5, 5
+ALIGNED_VOCABULARIES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +92,40 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixer.plan(standard_targets(mixer))
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every long and recurring word of the documents, with the more frequent spelling that it is a variant of."""
+    return standard_spellings(word_occurrences(_documents(spark, data_dir), MIN_WORD_LENGTH))
+
+
+def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a SentencePiece tokenization of every document line up, and how usual their links are."""
+    aligned = align_tokens(_documents(spark, data_dir), *map(vocabulary_path, ALIGNED_VOCABULARIES))
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends"}
+    return aligned.select(
+        "doc_id",
+        *(F.size(ids).cast("long").alias(name) for name, ids in sizes.items()),
+        "n_links",
+        "n_best",
+        "count_sum",
+        groups_digest().alias("groups_sha256"),
+    )
+
+
+def chat_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of the turns and of the masked text that are read back from every formatted conversation."""
+    return chat_round_trip(read_table(spark, data_dir, "conversations"))
+
+
+def standard_spellings(occurrences: DataFrame) -> DataFrame:
+    """The groups of spellings among some occurrences of words, by the standard thresholds."""
+    return group_spellings(occurrences, MIN_WORD_LENGTH, MIN_WORD_COUNT, FORM_RATIO)
+
+
+def chat_round_trip(turns: DataFrame) -> DataFrame:
+    """Format conversations with the instruction template, and digest what is read back from the result."""
+    return digest_chats(format_chats(turns))
+
+
 def standard_targets(mixer: Mixer) -> DataFrame:
     """The targets of the standard mix."""
     return mixer.targets(mixer.repeating_weights(SOURCE_WEIGHTS), BUDGET_EPOCHS * mixer.total_size, MAX_EPOCHS)

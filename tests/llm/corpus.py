@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import base64
 import random
 import re
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.llm.vocabularies import vocabulary_path
 from tests.support import table
 
 DOCUMENT = "doc_id bigint, text string, source string"
@@ -60,3 +64,10 @@ def numbered(texts: list[str | None]) -> list[tuple]:
 def with_clashes(rows: DataFrame) -> DataFrame:
     """The same rows with further columns, whose names and type the operators could stumble over."""
     return rows.withColumns({name: F.create_map(F.lit("other"), F.lit(1)) for name in CLASHING})
+
+
+@cache
+def ranked_bytes(name: str) -> dict[int, bytes]:
+    """The bytes of each token of a rank file."""
+    lines = Path(vocabulary_path(name)).read_bytes().splitlines()
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
