@@ -1,195 +1,109 @@
-"""Splitting one level of nodes while their rows stay spread over the cluster.
+"""Splitting one level of nodes after another while their rows stay spread over the cluster.
 
-Tasks count classes per candidate split and send the counts, packed by group of nodes. Other tasks add them up
-as they stream in and pick the best splits, and only the picks are collected.
+A level takes two passes. A random forest's first finds the bands of bins that are worth counting, and that of extra
+trees finds the ranges to draw thresholds from. The second counts classes per candidate split and picks the best.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, replace
-from itertools import chain, pairwise
+import math
+from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
-from pyspark import Broadcast
-from pyspark.sql import DataFrame
-
-from cohortwise.learning.splitting import ALL_CONSTANT, Bundle, Counts, Growth, Splitter
-from cohortwise.learning.training_set import training_arrays
-from cohortwise.learning.trees import Trees
-
-_CELLS_PER_GROUP = 2**20
-_NODES_PER_GROUP = 2**12
-
-# For nodes at some places of the level and a bundle of their rows: which node, which of its cells, and what value.
-Measure = Callable[["_Task", np.ndarray, Bundle], tuple[np.ndarray, np.ndarray, np.ndarray]]
-
-
-def split_level(
-    rows: DataFrame, splitter: Splitter, growth: Growth, places: np.ndarray, first_tree: int, task_rows: int
-) -> np.ndarray:
-    """Choose the splits of the frontier nodes at ``places``. Nodes whose candidates are all constant draw again."""
-    top, all_leaves = growth.snapshot()
-    leaves = places + len(all_leaves) - len(growth.frontier)
-    paths = top._replace(shares=top.shares[:, :0])
-    level = _Level(rows, splitter, paths, first_tree, task_rows, growth.frontier[places], leaves)
-    splits = level.split()
-    if (again := splits["feature"] == ALL_CONSTANT).any():
-        level = replace(level, nodes=level.nodes[again], leaves=leaves[again])
-        splits[again] = replace(level, features=level.next_features()).split()
-    return splits
-
-
-@dataclass(frozen=True)
-class _Level:
-    """Some ``nodes`` at the ``leaves`` of the trees so far. ``features`` replace the candidates they drew first."""
-
-    rows: DataFrame
-    splitter: Splitter
-    top: Trees
-    first_tree: int
-    task_rows: int
-    nodes: np.ndarray
-    leaves: np.ndarray
-    features: np.ndarray | None = None
-    thresholds: np.ndarray | None = None
-
-    def split(self) -> np.ndarray:
-        """The best splits. Drawn thresholds take one more pass, for the features' ranges."""
-        splitter, level = self.splitter, self
-        drawn = splitter.drawn if self.features is None else self.features.shape[1]
-        if not splitter.settings.bagged:
-            thresholds = self._pass(2 * drawn, _measure_ranges, np.maximum, _draw_thresholds)
-            level = replace(self, thresholds=np.frombuffer(thresholds, np.float32).reshape(-1, drawn))
-        splits = level._pass(splitter.cuts * splitter.classes * drawn, _measure_counts, np.add, _choose)
-        return np.frombuffer(bytearray(splits), splitter.split_layout)
-
-    def next_features(self) -> np.ndarray:
-        """Each node's next feature that varies among its rows."""
-        chosen = self._pass(2 * self.splitter.width, _measure_ranges, np.maximum, _next_feature, all_features=True)
-        return np.frombuffer(chosen, np.int64)[:, None]
-
-    def _pass(
-        self, cells: int, measure: Measure, merge: np.ufunc, decide: Callable, all_features: bool = False
-    ) -> bytes:
-        """Measure so many ``cells`` per node in all rows, ``merge`` them, and collect what ``decide`` makes of them."""
-        context = self.rows.sparkSession.sparkContext
-        # Plain tuples and arrays, which tasks can load without this package.
-        shared = context.broadcast((tuple(self.top), self.leaves, self.nodes, self.features, self.thresholds))
-        task = _Task(self.splitter, self.first_tree, self.task_rows, shared, all_features, cells)
-
-        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return task.send(batches, measure)
-
-        def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield task.receive(batches, merge, decide)
-
-        try:
-            sent = self.rows.mapInArrow(send, "group bigint, cells binary, values binary")
-            decided = sent.groupBy("group").applyInArrow(receive, "group bigint, decided binary").collect()
-        finally:
-            shared.destroy()
-        return b"".join(content for _, content in sorted(decided))
-
-
-@dataclass(frozen=True)
-class _Task:
-    """Both ends of one pass."""
-
-    splitter: Splitter
-    first_tree: int
-    task_rows: int
-    shared: Broadcast
-    all_features: bool
-    cells: int
-
-    def about(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray | None]:
-        """The nodes at some places of the level, and their thresholds if they have drawn any."""
-        nodes, _, thresholds = self.shared.value[2:]
-        return nodes[at], None if thresholds is None else thresholds[at]
-
-    def features(self, at: np.ndarray) -> np.ndarray:
-        """The candidates of the nodes at some places."""
-        nodes, features, _ = self.shared.value[2:]
-        if features is not None:
-            return features[at]
-        return self.splitter.all_features(at) if self.all_features else self.splitter.features(nodes[at])
-
-    def send(self, batches: Iterator[pa.RecordBatch], measure: Measure) -> Iterator[pa.RecordBatch]:
-        """Measure a partition's rows in the level's nodes."""
-        splitter, (top, leaves, nodes) = self.splitter, self.shared.value[:3]
-        for table in _large_tables(batches, self.task_rows):
-            block = splitter.block(*training_arrays(table))
-            for present, sample in splitter.samples(block, Trees(*top), self.first_tree, nodes, leaves):
-                bundles = splitter.bundles(block, sample, self.features(present))
-                measured = [measure(self, present[bundle.places], bundle) for bundle in bundles]
-                yield self._pack(*map(np.concatenate, zip(*measured)))
-
-    def receive(self, batches: Iterator[pa.RecordBatch], merge: np.ufunc, decide: Callable) -> pa.RecordBatch:
-        """Merge what all tasks measured in one group of nodes, and decide for those nodes."""
-        first = next(batches)
-        group = first["group"][0].as_py()
-        at = np.arange(group * self._group_size, min((group + 1) * self._group_size, len(self.shared.value[2])))
-        merged = np.full(len(at) * self.cells, 0.0 if merge is np.add else -np.inf)
-        for batch in chain([first], batches):
-            for cells, values in zip(batch["cells"].to_pylist(), batch["values"].to_pylist()):
-                places = np.frombuffer(cells, np.int32)
-                merged[places] = merge(merged[places], np.frombuffer(values, np.float32))
-        return pa.record_batch({"group": [group], "decided": [decide(self, at, merged.reshape(len(at), -1)).tobytes()]})
-
-    @property
-    def _group_size(self) -> int:
-        return min(max(1, _CELLS_PER_GROUP // self.cells), _NODES_PER_GROUP)
-
-    def _pack(self, node: np.ndarray, cell: np.ndarray, value: np.ndarray) -> pa.RecordBatch:
-        group, place = np.divmod(node, self._group_size)
-        order = np.argsort(group.astype(np.min_scalar_type(group.max(initial=0))), kind="stable")
-        group, cells, values = group[order], (place * self.cells + cell).astype(np.int32)[order], value[order]
-        starts = np.flatnonzero(np.diff(group, prepend=-1))
-        packed = {
-            name: pa.array([column[start:end].tobytes() for start, end in pairwise([*starts, len(group)])], pa.binary())
-            for name, column in (("cells", cells), ("values", values.astype(np.float32)))
-        }
-        return pa.record_batch({"group": group[starts], **packed})
-
-
-def _measure_ranges(task: _Task, at: np.ndarray, bundle: Bundle) -> tuple[np.ndarray, ...]:
-    """The greatest values and the negated least ones, so that both merge by their maximum."""
-    low, high = task.splitter.ranges(bundle).astype(np.float32)
-    return at.repeat(task.cells), np.tile(np.arange(task.cells), len(at)), np.hstack([-low, high]).ravel()
-
-
-def _measure_counts(task: _Task, at: np.ndarray, bundle: Bundle) -> tuple[np.ndarray, ...]:
-    counts = task.splitter.count(bundle, task.about(at)[1])
-    cut, label, node, candidate = filled = np.nonzero(counts.rows)
-    cell = (counts.bins[cut, node, candidate] * task.splitter.classes + label) * counts.rows.shape[3] + candidate
-    return at[node], cell, counts.rows[filled]
-
-
-def _draw_thresholds(task: _Task, at: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    negated_low, high = np.hsplit(ranges.astype(np.float32), 2)
-    return task.splitter.thresholds(task.about(at)[0]["seed"], -negated_low, high)
-
-
-def _next_feature(task: _Task, at: np.ndarray, ranges: np.ndarray) -> np.ndarray:
-    negated_low, high = np.hsplit(ranges, 2)
-    return task.splitter.next_feature(task.about(at)[0], -negated_low < high).astype(np.int64)
-
-
-def _choose(task: _Task, at: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    splitter, (nodes, thresholds) = task.splitter, task.about(at)
-    rows = counts.reshape(len(at), splitter.cuts, splitter.classes, -1).transpose(1, 2, 0, 3)
-    return splitter.choose(nodes, task.features(at), Counts.of(rows.astype(np.int64, order="C")), thresholds)
-
-
-def _large_tables(batches: Iterator[pa.RecordBatch], task_rows: int) -> Iterator[pa.Table]:
-    """Join batches up to a task's budget: the more rows are counted together, the fewer counts are shuffled."""
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(map(len, held)) >= task_rows:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+from pyspark.sql import functions as F
+
+from cohortwise.learning.bands import ALL_OPEN, BandCounts, Bands, BinCounts
+from cohortwise.learning.passes import Group, Level, Measurement, SpreadRows
+from cohortwise.learning.splitting import ALL_CONSTANT, Block, Bundle, Counts, Growth, Sample, Splitter
+from cohortwise.learning.training_set import TrainingSet
+
+
+class LevelSearch:
+    """The split search of one forest. A random forest's rows are binned once, to a byte for each feature."""
+
+    def __init__(self, training: TrainingSet, splitter: Splitter, cross_fit: bool):
+        self._splitter = splitter
+        self._bands = Bands(splitter.edges) if splitter.settings.bagged else None
+        rows = training.binned(self._bands.edges) if self._bands else training.rows
+        rows = rows if cross_fit else rows.withColumn("fold", F.lit(-1))
+        # Every task sends cells of its own, so there are no more tasks than memory and the cores call for.
+        needed = math.ceil(training.counts.sum() / training.task_rows)
+        tasks = max(needed, rows.sparkSession.sparkContext.defaultParallelism)
+        self._spread = SpreadRows(rows.coalesce(tasks), tasks, training.task_rows)
+
+    def split(self, growth: Growth, places: np.ndarray, first_tree: int) -> np.ndarray:
+        """The splits of the frontier nodes at ``places``. Nodes whose candidates are all constant draw again."""
+        top, all_leaves = growth.snapshot()
+        top = top._replace(shares=top.shares[:, :0], left_weight=top.left_weight[:0])
+        by_tree = np.argsort(growth.frontier["tree"][places], kind="stable")
+        nodes, leaves = growth.frontier[places[by_tree]], places[by_tree] + len(all_leaves) - len(growth.frontier)
+        level = Level(self._spread, self._bands.on_places(top) if self._bands else top, first_tree, nodes, leaves)
+        splits = self._best(level)
+        if (again := splits["feature"] == ALL_CONSTANT).any():
+            level = replace(level, nodes=nodes[again], leaves=leaves[again])
+            splits[again] = self._best(replace(level, features=level.run(_NextFeatures(self._splitter), np.int64)))
+        return splits[np.argsort(by_tree)]
+
+    def _best(self, level: Level) -> np.ndarray:
+        splitter, bands = self._splitter, self._bands
+        if not bands:
+            counts, known = _LeftCounts(splitter), level.run(_Thresholds(splitter), np.float32)
+        elif level.features is None:
+            counts, known = BinCounts(splitter, bands), level.run(BandCounts(splitter, bands), np.uint8)
+        else:
+            counts, known = BinCounts(splitter, bands), np.full(level.features.shape, ALL_OPEN, np.uint8)
+        return level.run(counts, splitter.split_layout, known)[:, 0]
+
+
+class _Thresholds(Measurement):
+    """Each candidate's negated least and its greatest value, which both merge by their maximum."""
+
+    merge = np.maximum
+
+    def blank(self, group: Group) -> np.ndarray:
+        return np.full((2, *self._measured(group).shape), -np.inf, np.float32)
+
+    def add(self, cells: np.ndarray, group: Group, block: Block, sample: Sample) -> None:
+        for places, bundle in _bundles(self.splitter, block, sample, self._measured(group)):
+            cells[:, places] = -bundle.cells.min(axis=0).astype(np.float32), bundle.cells.max(axis=0)
+
+    def decide(self, cells: np.ndarray, group: Group) -> np.ndarray:
+        return self.splitter.thresholds(group.nodes["seed"], -cells[0], cells[1])
+
+    def _measured(self, group: Group) -> np.ndarray:
+        return group.features
+
+
+class _NextFeatures(_Thresholds):
+    """The same for all features, to find each node's next one that varies."""
+
+    def decide(self, cells: np.ndarray, group: Group) -> np.ndarray:
+        return self.splitter.next_feature(group.nodes, -cells[0] < cells[1]).astype(np.int64)
+
+    def _measured(self, group: Group) -> np.ndarray:
+        return self.splitter.all_features(group.nodes)
+
+
+class _LeftCounts(Measurement):
+    """The rows left of each known threshold, by class, node and candidate."""
+
+    def blank(self, group: Group) -> np.ndarray:
+        return np.zeros((self.splitter.classes, *group.features.shape), np.int64)
+
+    def add(self, cells: np.ndarray, group: Group, block: Block, sample: Sample) -> None:
+        for places, bundle in _bundles(self.splitter, block, sample, group.features):
+            cells[:, places] = self.splitter.count(bundle, group.known[places]).rows[0]
+
+    def decide(self, cells: np.ndarray, group: Group) -> np.ndarray:
+        return self.splitter.choose(group.nodes, group.features, Counts.of(cells[None]), group.known)
+
+
+def _bundles(
+    splitter: Splitter, block: Block, sample: Sample, features: np.ndarray
+) -> Iterator[tuple[np.ndarray, Bundle]]:
+    """Bundles of those nodes that have rows in a sample, each with its nodes' places."""
+    is_first = np.diff(sample.node, prepend=-1) > 0
+    present = sample.node[is_first]
+    for bundle in splitter.bundles(block, sample._replace(node=np.cumsum(is_first) - 1), features[present]):
+        yield present[bundle.places], bundle

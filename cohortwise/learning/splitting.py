@@ -36,6 +36,12 @@ class Block(NamedTuple):
     values: np.ndarray
     compared: np.ndarray
 
+    @classmethod
+    def of(cls, ids: np.ndarray, labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Block:
+        """Rows whose values are compared as they are."""
+        _keep_freed_memory()
+        return cls(ids, labels.astype(np.intp), folds, values, values)
+
 
 class Sample(NamedTuple):
     """Which ``row`` of a block is in which ``node``, and how often. Sorted by node."""
@@ -79,19 +85,18 @@ class Splitter:
     def __init__(self, settings: ForestSettings, width: int, classes: int, edges: np.ndarray | None):
         self.settings, self.width, self.classes, self.edges = settings, width, classes, edges
         self.drawn = settings.features_per_node(width)
-        self.cuts = 1 if edges is None else 1 + int(np.isfinite(edges).sum(axis=1).max())
+        self.cuts = 1 if edges is None else 1 + int((edges < np.inf).sum(axis=1).max())
         self._feature_mask = np.uint32(2 ** width.bit_length() - 1)
         self.split_layout = np.dtype([("feature", "i4"), ("threshold", "f4"), ("left", "f8", (classes,))])
 
     def block(self, ids: np.ndarray, labels: np.ndarray, folds: np.ndarray, values: np.ndarray) -> Block:
         """Bin the rows that a task received."""
-        _keep_freed_memory()
-        compared = values
-        if self.settings.bagged:
-            small = np.min_scalar_type(self.cuts * self.classes)
-            bins = np.column_stack([np.searchsorted(*pair).astype(small) for pair in zip(self.edges, values.T)])
-            compared = bins * self.classes + labels.astype(small)[:, None]
-        return Block(ids, labels.astype(np.intp), folds, values, compared)
+        block = Block.of(ids, labels, folds, values)
+        if not self.settings.bagged:
+            return block
+        small = np.min_scalar_type(self.cuts * self.classes)
+        bins = np.column_stack([np.searchsorted(*pair).astype(small) for pair in zip(self.edges, values.T)])
+        return block._replace(compared=bins * self.classes + labels.astype(small)[:, None])
 
     def copies(self, tree: int, ids: np.ndarray, folds: np.ndarray) -> np.ndarray:
         """How often each row is in a tree's sample. The bootstrap is Poisson, so rows need no coordination."""
@@ -133,24 +138,20 @@ class Splitter:
 
     def samples(
         self, block: Block, top: Trees, first_tree: int, nodes: np.ndarray, leaves: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, Sample]]:
-        """Walk a block down to the ``nodes`` at some ``leaves``, a few trees at a time.
-
-        Yields which of the nodes have rows in the block, and those rows.
-        """
+    ) -> Iterator[Sample]:
+        """Walk a block down to the ``nodes`` at some ``leaves``, a few trees at a time, and give those nodes' rows."""
         node_of_leaf = np.full(len(top.shares), -1)
         node_of_leaf[leaves] = np.arange(len(nodes))
         owners, step = np.unique(nodes["tree"]), max(1, _ROWS_PER_SAMPLE // len(block.ids))
         for trees in np.split(owners, range(step, len(owners), step)):
-            parts = []
-            for tree, reached in zip(trees, top.leaves(trees - first_tree, block.values)):
-                node, copies = node_of_leaf[reached], self.copies(tree, block.ids, block.folds)
-                rows = np.flatnonzero((node >= 0) & (copies > 0))
-                parts.append((node[rows], rows, copies[rows]))
-            node, rows, copies = map(np.concatenate, zip(*parts))
-            if len(node):
-                present, node = np.unique(node, return_inverse=True)
-                yield present, Sample(node, rows, copies).take(np.argsort(node, kind="stable"))
+            copies = np.array([self.copies(tree, block.ids, block.folds) for tree in trees])
+            tree, row = np.nonzero(copies > 0)
+            node = node_of_leaf.take(top.reach((trees - first_tree).take(tree), row, block.values))
+            if len(found := np.flatnonzero(node >= 0)):
+                # Narrow numbers are sorted in linear time.
+                keys = node.take(found) - node.take(found).min()
+                order = np.argsort(keys.astype(np.min_scalar_type(keys.max())), kind="stable")
+                yield Sample(node, row, copies[tree, row]).take(found.take(order))
 
     def bundles(self, block: Block, sample: Sample, features: np.ndarray) -> Iterator[Bundle]:
         """Gather a level's rows in bundles that fit the processor's cache."""
@@ -318,10 +319,13 @@ class Growth:
         is_split = np.zeros(len(self.frontier), bool)
         is_split[places[found]] = True
         splits, parents = splits.compress(found), self.frontier.compress(is_split)
-        self._levels.append((is_split, splits["feature"], splits["threshold"], self.frontier.compress(~is_split)))
-
         sides = (splits["left"], parents["counts"] - splits["left"])
-        left, right, whole = (_purity(counts * parents["weights"]) for counts in (*sides, parents["counts"]))
+        masses = [counts * parents["weights"] for counts in (*sides, parents["counts"])]
+        left_weight = (masses[0].sum(axis=1) / masses[2].sum(axis=1)).astype(np.float32)
+        leaves = self.frontier.compress(~is_split)
+        self._levels.append((is_split, splits["feature"], splits["threshold"], left_weight, leaves))
+
+        left, right, whole = map(_purity, masses)
         self.gains += np.bincount(splits["feature"], np.maximum(left + right - whole, 0), len(self.gains))
         self.frontier = np.concatenate([parents, parents])
         self.frontier["counts"] = np.concatenate(sides)
@@ -330,15 +334,16 @@ class Growth:
 
     def snapshot(self) -> tuple[Trees, np.ndarray]:
         """The trees as they stand, and the node behind each leaf. The frontier's nodes come last."""
-        last = (np.zeros(len(self.frontier), bool), np.zeros(0, np.int32), np.zeros(0, np.float32), self.frontier)
-        masks, features, thresholds, leaves = zip(*self._levels, last)
-        is_split, leaves = np.concatenate(masks), np.concatenate(leaves)
+        none = np.zeros(0, np.float32)
+        last = (np.zeros(len(self.frontier), bool), np.zeros(0, np.int32), none, none, self.frontier)
+        masks, *columns = zip(*self._levels, last)
+        is_split, features, thresholds, left_weights, leaves = map(np.concatenate, (masks, *columns))
         pointers = np.where(is_split, np.cumsum(is_split) - 1, -np.cumsum(~is_split)).astype(np.int32)
         roots, *levels = np.split(pointers, np.cumsum([len(mask) for mask in masks]))
         children = np.concatenate([np.column_stack(np.split(level, 2)) for level in levels])
         mass = leaves["counts"] * leaves["weights"]
         shares = (mass / np.maximum(mass.sum(axis=1, keepdims=True), 1e-30)).astype(np.float32)
-        return Trees(roots, np.concatenate(features), np.concatenate(thresholds), children, shares), leaves
+        return Trees(roots, features, thresholds, children, shares, left_weights), leaves
 
 
 def _keep_freed_memory() -> None:

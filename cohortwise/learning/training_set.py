@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.domain import SEED
@@ -47,8 +47,7 @@ class TrainingSet:
         features = F.col("features").cast("array<float>")
         rows = materialize(matrix.select("id", label_index(classes).alias("label"), fold.alias("fold"), features))
         counts = _count(rows, (max(map(len, sizes.values())), len(classes)))
-        task_bytes = float(matrix.sparkSession.conf.get(TASK_SIZE_SETTING, DEFAULT_TASK_SIZE)) * 2**20
-        return cls(rows, classes, width, counts, min(max(1, int(task_bytes / (4 * width))), _MAX_TASK_ROWS))
+        return cls(rows, classes, width, counts, rows_per_task(matrix.sparkSession, width))
 
     @property
     def fits_a_task(self) -> bool:
@@ -76,6 +75,39 @@ class TrainingSet:
             self._derived[bins] = edges
         return self._derived[bins]
 
+    def binned(self, edges: np.ndarray) -> DataFrame:
+        """The rows with ``bins`` in place of ``features``: the number of its ``edges`` below each value, as bytes."""
+        kind = np.min_scalar_type(edges.shape[1] - 1)
+
+        def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                bins = np.column_stack([np.searchsorted(*pair) for pair in zip(edges, feature_array(batch).T)])
+                rows = pa.array([row.tobytes() for row in bins.astype(kind)], pa.binary())
+                yield batch.select(["id", "label", "fold"]).append_column("bins", rows)
+
+        if (key := edges.tobytes()) not in self._derived:
+            schema = "id bigint, label int, fold int, bins binary"
+            self._derived[key] = materialize(self.rows.mapInArrow(convert, schema))
+        return self._derived[key]
+
+
+def rows_per_task(spark: SparkSession, width: int) -> int:
+    """How many rows of so many features a task may hold."""
+    task_bytes = float(spark.conf.get(TASK_SIZE_SETTING, DEFAULT_TASK_SIZE)) * 2**20
+    return min(max(1, int(task_bytes / (4 * width))), _MAX_TASK_ROWS)
+
+
+def gathered(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[list[pa.RecordBatch]]:
+    """Consecutive batches, as soon as they hold so many rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= rows:
+            yield held
+            held = []
+    if held:
+        yield held
+
 
 def label_index(classes: Sequence[str]) -> Column:
     """The 0-based place of a row's ``program`` among the classes."""
@@ -87,9 +119,13 @@ def feature_array(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     return pc.list_flatten(batch["features"]).to_numpy().reshape(len(batch), -1)
 
 
-def training_arrays(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
-    """The ids, labels, folds and feature matrix of a batch of training rows."""
-    return *(batch[name].to_numpy() for name in ("id", "label", "fold")), feature_array(batch)
+def training_arrays(batch: pa.RecordBatch | pa.Table, width: int) -> tuple[np.ndarray, ...]:
+    """The ids, labels and folds of a batch of training rows, and the matrix of their features or bins."""
+    keys = (batch[name].to_numpy() for name in ("id", "label", "fold"))
+    if "bins" not in batch.column_names:
+        return *keys, feature_array(batch)
+    bins = np.frombuffer(b"".join(batch["bins"].to_numpy(zero_copy_only=False)), np.uint8).reshape(len(batch), -1)
+    return *keys, bins.view(f"u{bins.shape[1] // width}")
 
 
 def _count(rows: DataFrame, shape: tuple[int, int]) -> np.ndarray:

@@ -12,32 +12,65 @@ _PAIRS_PER_STEP = 2**16
 
 
 class Trees(NamedTuple):
-    """A pointer ``p`` in ``roots`` or ``children`` is split ``p`` or, if negative, the leaf ``shares[~p]``."""
+    """A pointer ``p`` in ``roots`` or ``children`` is split ``p`` or, if negative, the leaf ``shares[~p]``.
+
+    ``left_weight`` is the part of each split's training weight that went to its left child.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
     threshold: np.ndarray
     children: np.ndarray
     shares: np.ndarray
+    left_weight: np.ndarray = np.zeros(0, np.float32)
 
     def leaves(self, trees: np.ndarray, values: np.ndarray) -> Iterator[np.ndarray]:
         """For each of the given trees in turn, the leaf that every row of ``values`` reaches."""
-        count, width = values.shape
-        flat, children = values.ravel(), self.children.ravel()
+        count = len(values)
         step = max(1, _PAIRS_PER_STEP // max(count, 1))
         for start in range(0, len(trees), step):
-            roots = self.roots[trees[start : start + step]]
-            reached = np.repeat(roots, count)
-            pending = np.flatnonzero(reached >= 0)
-            pointer, offset = reached[pending].astype(np.intp), pending % max(count, 1) * width
-            while len(pending):
-                right = flat.take(offset + self.feature.take(pointer)) > self.threshold.take(pointer)
-                pointer = children.take(2 * pointer + right).astype(np.intp)
-                if pointer.min() < 0:
-                    reached[pending] = pointer
-                    inner = np.flatnonzero(pointer >= 0)
-                    pending, pointer, offset = pending.take(inner), pointer.take(inner), offset.take(inner)
-            yield from ~reached.reshape(len(roots), count)
+            some = trees[start : start + step]
+            reached = self.reach(some.repeat(count), np.tile(np.arange(count), len(some)), values)
+            yield from reached.reshape(len(some), count)
+
+    def reach(self, trees: np.ndarray, rows: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The leaf for each pair of a tree and a row of ``values``."""
+        flat, children = values.ravel(), self.children.ravel()
+        reached = self.roots.take(trees)
+        pending = np.flatnonzero(reached >= 0)
+        pointer, offset = reached.take(pending).astype(np.intp), rows.take(pending) * values.shape[1]
+        while len(pending):
+            right = flat.take(offset + self.feature.take(pointer)) > self.threshold.take(pointer)
+            pointer = children.take(2 * pointer + right).astype(np.intp)
+            if pointer.min() < 0:
+                reached[pending] = pointer
+                inner = np.flatnonzero(pointer >= 0)
+                pending, pointer, offset = pending.take(inner), pointer.take(inner), offset.take(inner)
+        return ~reached
+
+    def steps(self, values: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each tree and depth, the rows that are still at a split, with pointers to it and to the child taken."""
+        for root in self.roots[self.roots >= 0]:
+            rows, parents = np.arange(len(values)), np.full(len(values), root)
+            while len(rows):
+                right = values[rows, self.feature.take(parents)] > self.threshold.take(parents)
+                children = self.children.ravel().take(2 * parents + right)
+                yield rows, parents, children
+                rows, parents = rows[children >= 0], children[children >= 0]
+
+    def node_shares(self) -> np.ndarray:
+        """The weighted class shares of the training rows at every pointer, be it a split's or a leaf's."""
+        if len(self.left_weight) != len(self.feature):
+            raise ValueError("These trees were saved without the weights of their splits. Train them again.")
+        shares = np.vstack([np.zeros((len(self.feature), self.shares.shape[1])), self.shares[::-1]])
+        levels, pointers = [], self.roots
+        while len(splits := pointers[pointers >= 0]):
+            levels.append(splits)
+            pointers = self.children[splits].ravel()
+        for splits in reversed(levels):
+            left, right = shares[self.children[splits].T]
+            shares[splits] = right + (left - right) * self.left_weight[splits, None]
+        return shares
 
     def votes(self, trees: np.ndarray, values: np.ndarray) -> np.ndarray:
         """Every row's class shares, summed over the given trees."""

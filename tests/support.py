@@ -53,6 +53,28 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     plans += [json.loads(line)["physicalPlanDescription"] for line in lines if b"SQLExecutionStart" in line[:100]]
 
 
+@contextmanager
+def task_metrics(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """A list that gets the metrics of every task in a ``with`` block, from an event log of its own in a new folder."""
+    context, jvm, metrics = spark.sparkContext._jsc.sc(), spark._jvm, []
+    settings = context.getConf().remove("spark.eventLog.excludedPatterns")
+    folder.mkdir()
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "tasks", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield metrics
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "tasks").read_bytes().splitlines())
+    metrics += [event["Task Metrics"] for event in events if "Task Metrics" in event]
+
+
 def shuffled_columns(plans: list[str]) -> set[str]:
     """The names of the columns that go through any shuffle in some ``executed_plans``."""
     inputs = re.findall(r"\(\d+\) Exchange\nInput.*", "\n".join(plans))
