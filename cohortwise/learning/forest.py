@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
@@ -9,9 +10,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.learning.groves import Groves, SharedGroves, StoredGroves
 from cohortwise.learning.growing import GROVE_SCHEMA, fitted_rows, groves, vote_where_grown
 from cohortwise.learning.settings import ForestSettings
-from cohortwise.learning.training_set import TrainingSet
+from cohortwise.learning.training_set import TrainingSet, rows_per_task
 from cohortwise.learning.trees import Trees
 from cohortwise.learning.voting import Ballot
 from cohortwise.session import materialize, work_folder
@@ -24,6 +26,10 @@ MAX_BROADCAST_BYTES = 2**28
 _LARGE_ROWS = {"parquet.page.size.row.check.min": "1", "parquet.page.size.row.check.max": "1"}
 
 
+class UnreachableTrees(ValueError):
+    """A forest is too large to broadcast, and lies in a store that only Spark's own readers can open."""
+
+
 @dataclass(frozen=True)
 class ForestSummary:
     """What a forest's folder says about it. ``groves`` lists each stored row's first tree and its bytes."""
@@ -79,35 +85,50 @@ class Forest:
         return (gains / gains.sum() if gains.any() else np.full(len(gains), 1 / len(gains))).tolist()
 
     def vote(self, rows: DataFrame, held_out: bool = False) -> DataFrame:
-        """Replace each row's ``features`` by ``votes``, laid out as ``Ballot`` describes. No row is shuffled.
+        """Replace each row's ``features`` by ``votes``, laid out as ``Ballot`` describes, in one pass with no shuffle.
 
-        A small forest is broadcast until ``release``. A large one passes over the rows one bounded batch of trees
-        at a time; the votes so far are checkpointed in place, and each batch is destroyed before the next.
+        Only ``UnreachableTrees`` take a pass for each broadcast that they fill, with the votes checkpointed between.
         """
-        ballot, batches = Ballot(self.summary.members, len(self.summary.classes), held_out), self._batches()
+        ballot = Ballot(self.summary.members, len(self.summary.classes), held_out)
         rows = rows.drop("votes").withColumn("features", F.col("features").cast("array<float>"))
-        if len(batches) == 1:
-            self._shared = self._shared or self._spark.sparkContext.broadcast(self.load(batches[0]))
-            return ballot.cast(rows, self._shared)
-        for batch in batches:
-            shared = self._spark.sparkContext.broadcast(self.load(batch))
-            try:
-                rows = materialize(ballot.cast(rows, shared, keep_features=batch is not batches[-1]))
-            finally:
-                shared.destroy()
-        return rows
+        try:
+            return ballot.cast(rows, self.groves())
+        except UnreachableTrees:
+            return self._vote_in_turns(ballot, rows)
+
+    def groves(self) -> Groves:
+        """The trees for tasks. A small forest is broadcast until ``release``; tasks read a large one on their own."""
+        firsts, sizes = zip(*self.summary.groves)
+        if sum(sizes) <= self._max_broadcast_bytes:
+            self._shared = self._shared or self._spark.sparkContext.broadcast(self.load(firsts))
+            return SharedGroves(self._shared)
+        stored = _read_groves(self._spark, self._folder).selectExpr("first", "_metadata.file_path", "size(gains)")
+        _, uris, widths = zip(*sorted(stored.collect()))
+        found = StoredGroves(tuple(dict.fromkeys(uris)), rows_per_task(self._spark, widths[0]))
+        if not found.reachable():
+            raise UnreachableTrees(f"Arrow can't open the forest at {self._folder}. Copy it to a store that it can.")
+        return found
 
     def release(self) -> None:
         """Drop the executors' copies of the trees. They are sent again if anything still needs them."""
         if self._shared:
             self._shared.unpersist()
 
-    def load(self, firsts: list[int]) -> list[tuple[tuple, np.ndarray]]:
+    def load(self, firsts: Sequence[int]) -> list[tuple[tuple, np.ndarray]]:
         """The ``Trees.with_members`` of some consecutive groves. Check their size in the summary first."""
         stored = _read_groves(self._spark, self._folder).where(F.col("first").between(firsts[0], firsts[-1]))
         table = stored.select("first", "trees", "members").toArrow().sort_by("first")
         return [Trees.from_bytes(row["trees"]).with_members(row["members"]) for row in table.to_pylist()]
 
+    def _vote_in_turns(self, ballot: Ballot, rows: DataFrame) -> DataFrame:
+        for batch in (batches := self._batches()):
+            shared = self._spark.sparkContext.broadcast(self.load(batch))
+            try:
+                rows = materialize(ballot.cast(rows, SharedGroves(shared), keep_features=batch is not batches[-1]))
+            finally:
+                shared.destroy()
+        return rows
+
     def _batches(self) -> list[list[int]]:
         batches, room = [], 0
         for first, size in self.summary.groves:

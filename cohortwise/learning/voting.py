@@ -8,12 +8,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from cohortwise.learning.training_set import feature_array
+from cohortwise.learning.groves import Groves
+from cohortwise.learning.training_set import feature_array, gathered
 from cohortwise.learning.trees import Trees
 
 
@@ -53,14 +53,18 @@ class Ballot:
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * self.length
         return batch.append_column("votes", pa.ListArray.from_arrays(offsets, votes.ravel()))
 
-    def cast(self, rows: DataFrame, shared: Broadcast, keep_features: bool = False) -> DataFrame:
-        """Let broadcast trees vote on the rows where they lie. ``shared`` lists ``Trees.with_members``."""
+    def cast(self, rows: DataFrame, groves: Groves, keep_features: bool = False) -> DataFrame:
+        """Let trees vote on the rows where they lie."""
         dropped = [] if keep_features else ["features"]
 
         def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                votes = sum(self.count(Trees(*trees), members, batch) for trees, members in shared.value)
-                yield self.attach(batch.drop_columns(dropped), votes)
+            for held in gathered(batches, groves.rows_at_once):
+                votes = [np.zeros((len(batch), self.length)) for batch in held]
+                for trees, members in groves:
+                    for batch, total in zip(held, votes):
+                        total += self.count(trees, members, batch)
+                for batch, total in zip(held, votes):
+                    yield self.attach(batch.drop_columns(dropped), total)
 
         return rows.mapInArrow(vote, votes_schema(rows.drop(*dropped)))
 

@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from cohortwise.learning import growing
 from cohortwise.learning.forest import Forest
+from cohortwise.learning.groves import StoredGroves
 from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSettings
 from cohortwise.learning.splitting import Splitter
-from cohortwise.learning.training_set import TrainingSet
+from cohortwise.learning.training_set import TASK_SIZE_SETTING, TrainingSet
 from cohortwise.learning.trees import Trees
+from cohortwise.session import session_settings
 from tests.support import executed_plans, shuffled_columns, table
 
 CLASSES = ["a", "b", "c"]
@@ -175,8 +177,25 @@ def test_deep_trees_shuffle_one_sample_per_core_however_many_they_are(spark, tra
     assert Forest.cross_validate(training, replace(settings, trees=5)).count() == 600
 
 
-def test_a_forest_too_large_to_broadcast_votes_alike_without_moving_rows(spark, training, tmp_path, monkeypatch):
+def test_a_forest_too_large_to_broadcast_votes_alike_in_one_pass(spark, training, tmp_path, monkeypatch):
+    folder = str(tmp_path / "a folder with 100% odd name")
+    expected = votes(Forest.grow(training, ForestSettings(trees=32), folder).vote(training.rows))
+    monkeypatch.delattr(Forest, "load")
+    few_rows_at_once = {TASK_SIZE_SETTING: "0.001", "spark.sql.execution.arrow.maxRecordsPerBatch": "16"}
+    with session_settings(spark, few_rows_at_once):
+        with executed_plans(spark) as preparing:
+            voted = Forest(spark, folder, max_broadcast_bytes=0).vote(training.rows)
+        with executed_plans(spark) as voting:
+            found = [row["votes"] for row in sorted(voted.collect())]
+    assert not re.search(r"\b(features|trees)#", "".join(preparing))
+    assert len(voting) == 1 and not shuffled_columns(voting)
+    assert np.array_equal(found, expected)
+
+
+def test_a_large_forest_in_a_store_that_only_spark_reads_votes_in_turns(spark, training, tmp_path, monkeypatch):
     expected = votes(Forest.grow(training, ForestSettings(trees=32), str(tmp_path)).vote(training.rows))
+    assert not StoredGroves(("unknown://store/trees.parquet",), 1).reachable()
+    monkeypatch.setattr(StoredGroves, "reachable", lambda _: False)
     destroyed, destroy = [], Broadcast.destroy
     monkeypatch.setattr(Broadcast, "destroy", lambda shared: destroyed.append(destroy(shared)))
     with executed_plans(spark) as plans:
