@@ -56,6 +56,7 @@ JOBS: Sequence[Callable[..., Report]] = (
     training.measure_leakage,
     backtest_retraining,
     recommendation.recommend_by_model,
+    recommendation.explain_model,
     recommendation.recommend_combined,
     recommendation.train_and_recommend,
     monitoring.export_comparison,

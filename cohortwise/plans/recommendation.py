@@ -6,6 +6,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.domain import MODEL_WEIGHT, QUESTIONNAIRE_WEIGHT, SEED
+from cohortwise.learning.explanation import explain_students
 from cohortwise.learning.model import ProgramModel
 from cohortwise.learning.prediction import score_students
 from cohortwise.learning.search import DRAWS
@@ -13,13 +14,14 @@ from cohortwise.operators import blending
 from cohortwise.operators.departments import DepartmentCodes
 from cohortwise.operators.questionnaire import latest_sittings
 from cohortwise.operators.rubric import ScoringKey
+from cohortwise.operators.scoring_features import student_vectors
 from cohortwise.plans.questionnaire import check_rubric
 from cohortwise.plans.stages import Report, Stages, reported
 from cohortwise.plans.tables import build_training_table
 from cohortwise.plans.training import select_features, train_best_model
 from cohortwise.session import cached
 from cohortwise.sources import schemas, versions
-from cohortwise.sources.records import read_records, write_parquet
+from cohortwise.sources.records import read_parquet, read_records, write_parquet
 
 
 def recommend_by_model(
@@ -42,6 +44,22 @@ def recommend_by_model(
     )
 
 
+def explain_model(spark: SparkSession, model: str, registrations: str, output: str) -> Report:
+    """Write how much each course speaks for or against the program that a saved forest finds likeliest for a student.
+
+    The report gives each factor's mean absolute contribution among the students of each recommended program.
+    """
+    with ProgramModel.load(spark, model) as saved:
+        vectors = student_vectors(read_records(spark, registrations, schemas.REGISTRATION), saved.features)
+        explained = explain_students(vectors, saved)
+        written = write_parquet(explained, output, students=F.count_if(F.col("rank") == 1))
+    means = read_parquet(spark, output, explained).groupBy("program", "factor").agg(F.avg(F.abs("contribution")))
+    by_program: dict[str, dict[str, float]] = {}
+    for program, factor, mean in sorted(means.collect()):
+        by_program.setdefault(program, {})[factor] = mean
+    return reported("explain_model", students=written["students"], mean_absolute_contribution=by_program)
+
+
 def recommend_combined(
     spark: SparkSession,
     model: str,

@@ -37,6 +37,15 @@ def recommend_by_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parquet(spark, output)
 
 
+def explain_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each course and the GPA add to the probability of the program that a random forest gives every student."""
+    output, registrations = work_folder(spark, "explanations"), table_path(data_dir, "registrations")
+    dataset = Dataset.of(read_labelled_sheet(spark, [table_path(data_dir, "grade_sheets")]))
+    ProgramModel.train(dataset.training_set("train"), dataset.sources, ForestSettings(), f"{output}/model")
+    recommendation.explain_model(spark, f"{output}/model", registrations, f"{output}/explanations")
+    return read_parquet(spark, f"{output}/explanations")
+
+
 def recommend_combined(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every student's departments, ranked by a saved model blended with their questionnaire."""
     output, model = work_folder(spark, "advice"), train_advising_model(spark, data_dir)
