@@ -10,199 +10,158 @@ the other, so the vocabularies bound the number of pairs, whatever the size of t
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Iterator
 from itertools import pairwise
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortwise.llm.columns import spare_name, text_of
-from cohortwise.llm.encoders import Encoder, WordMemory, encoder_of
+from cohortwise.llm.encoders import Encoder, WordMemory, encoder_of, lists_of
 from cohortwise.llm.vocabularies import read_vocabulary
 
-ALIGNMENT = """
-    a_ids array<int>, b_ids array<int>, a_ends array<int>, b_ends array<int>,
-    n_links bigint, n_best bigint, count_sum bigint"""
+ALIGNMENT = "n_a bigint, n_b bigint, n_groups bigint, groups string, links array<bigint>"
 
-# About how many bytes of text a task aligns at once. A longer text is aligned alone, and whole.
-_BATCH_BYTES = 2**21
+# A token has a suffix for each of its bytes, which at most two ids spell: this is enough for 4 MB of tokens.
+MAX_PAIRS = 2**23
 
-_PAIR = ["a_id", "b_id"]
-_TALLIES_HELD = 16
+# About how many bytes of text a task encodes at once, and how many tokens it joins or counts. A text is never cut.
+_ENCODED_BYTES = 2**21
+_JOINED_TOKENS = 2**15
+_COUNTED_LINKS = 2**20
 
 
-def count_links(documents: DataFrame, a_file: str, b_file: str, *, text_column: str = "text") -> DataFrame:
-    """One row per linked pair of ``a_id`` and ``b_id``, with the ``count`` of its links in all texts.
+def align_tokens(documents: DataFrame, a_file: str, b_file: str, *, text_column: str = "text") -> DataFrame:
+    """Add how each text's tokens line up. A file is a byte-level ``.json`` vocabulary or a SentencePiece ``.model``.
 
-    A file is a byte-level ``.json`` vocabulary or a SentencePiece ``.model``. Texts count as ``align_tokens`` says.
+    The ``n_a`` and ``n_b`` tokens form ``n_groups`` ``groups``, whose ids are written as ``a1,a2|b1;a3|b2,b3``.
+    ``links`` holds each link's pair of ids in order, as the number ``a_id << 32 | b_id``.
+
+    A text has no tokens if it is null or empty, or if either tokenizer's tokens don't spell it exactly. The strings of
+    special tokens are plain text, bytes that aren't UTF-8 count as U+FFFD, and a text of any length is aligned whole.
+    Every row gives one row, so repeated rows repeat and an empty table stays empty. The new columns replace any of
+    the same names. Encoding is costly, so store the result before counting and rating its links.
     """
     contents = [read_vocabulary(documents.sparkSession, path) for path in (a_file, b_file)]
+    for content in contents:
+        encoder_of(content)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies = []
-        for aligned in _align((batch[0] for batch in batches), contents):
-            tally = aligned.links.group_by(_PAIR, use_threads=False).aggregate([([], "count_all")])
-            tallies.append(tally.rename_columns({"count_all": "count"}))
-            if len(tallies) > _TALLIES_HELD:
-                tallies = [_add_up(tallies)]
-        if tallies:
-            yield from _add_up(tallies).to_batches()
+    def align(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        memory = None
+        for batch in batches:
+            memory = memory or WordMemory([encoder_of(content) for content in contents])
+            for texts in _portions(pc.binary_length(batch), _ENCODED_BYTES):
+                a_ids, b_ids = memory.encode(batch[texts])
+                portions = _portions(pc.list_value_length(a_ids), _JOINED_TOKENS)
+                yield pa.concat_arrays([_align(a_ids[some], b_ids[some], *memory.encoders) for some in portions])
 
-    partial = documents.select(_valid_text(text_column)).mapInArrow(count, "a_id int, b_id int, count bigint")
-    return partial.groupBy(*_PAIR).agg(F.sum("count").alias("count"))
+    return _with_fields(documents, F.arrow_udf(align, ALIGNMENT)(F.make_valid_utf8(text_of(text_column))))
 
 
-def align_tokens(
-    documents: DataFrame, a_file: str, b_file: str, counts: DataFrame | None = None, *, text_column: str = "text"
-) -> DataFrame:
-    """Add each text's tokens and groups, and how usual its links are by ``counts``, which default to the table's own.
+def group_ids(groups: Column | str = "groups") -> Column:
+    """Written groups as an array of structs, each with its ``a_ids`` and ``b_ids``."""
 
-    Group ``g`` ends after the first ``a_ends[g]`` of the ``a_ids`` and the first ``b_ends[g]`` of the ``b_ids``. Of the
-    ``n_links`` links, ``n_best`` have the highest count of any pair with their B id; all pairs of a tie are best.
-    ``count_sum`` adds up the links' counts. A pair that ``counts`` lacks has none, and is never best.
+    def side(group: Column, place: int, name: str) -> Column:
+        return F.split(F.substring_index(group, "|", place), ",").cast("array<int>").alias(name)
 
-    A text has no tokens if it is null or empty, or if either tokenizer's tokens don't spell it exactly. The strings of
-    special tokens are plain text, bytes that aren't UTF-8 count as U+FFFD, and a text of any length is aligned whole.
-    Every row gives one row, so repeated rows repeat and count again, and an empty table stays empty. The new columns
-    replace any of the same names. Without ``counts``, the table is read twice, and nothing is stored in between.
+    written = F.array_remove(F.split(groups, ";"), "")
+    return F.transform(written, lambda group: F.struct(side(group, 1, "a_ids"), side(group, -1, "b_ids")))
+
+
+def count_links(aligned: DataFrame) -> DataFrame:
+    """One row per pair of ``a_id`` and ``b_id`` among the ``links`` of aligned rows, with its ``count`` in them all."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = pa.table({"link": pa.array([], pa.int64()), "count": pa.array([], pa.int64())})
+        for batch in batches:
+            links = pa.table({"link": pc.list_flatten(batch["links"])})
+            found = links.group_by("link", use_threads=False).aggregate([([], "count_all")])
+            both = pa.concat_tables([totals, found.rename_columns({"count_all": "count"})])
+            totals = both.group_by("link", use_threads=False).aggregate([("count", "sum")])
+            totals = totals.rename_columns({"count_sum": "count"})
+        yield from totals.to_batches()
+
+    partial = aligned.select("links").mapInArrow(count, "link bigint, count bigint")
+    merged = partial.groupBy("link").agg(F.sum("count").alias("count"))
+    return merged.selectExpr("int(link >> 32) AS a_id", "int(link & 4294967295) AS b_id", "count")
+
+
+def rate_links(aligned: DataFrame, counts: DataFrame, max_pairs: int = MAX_PAIRS) -> DataFrame:
+    """Add to aligned rows how usual their links are, by the result of ``count_links`` for this corpus or another.
+
+    Of a row's ``n_links``, ``n_best`` have the highest count of any pair with their B id; all pairs of a tie are best.
+    ``count_sum`` adds up the links' counts. A pair that ``counts`` lacks adds nothing and is never best. The counts
+    are broadcast, and more than ``max_pairs`` of them are an error.
     """
-    spark = documents.sparkSession
-    contents = [read_vocabulary(spark, path) for path in (a_file, b_file)]
-    if counts is None:
-        counts = count_links(documents, a_file, b_file, text_column=text_column)
-    most = _most_pairs(*map(encoder_of, contents))
-    pairs = counts.selectExpr("int(a_id) a_id", "int(b_id) b_id", "bigint(count) count").limit(most + 1).toArrow()
-    if len(pairs) > most:
-        raise ValueError("The counts hold more pairs than these vocabularies can link.")
-    shared = spark.sparkContext.broadcast(_with_best(pairs))
-
-    def describe(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (aligned.by_text(shared.value) for aligned in _align(batches, contents))
-
-    work, schema = spare_name(documents), StructType.fromDDL(ALIGNMENT)
-    described = documents.withColumn(work, F.arrow_udf(describe, schema)(_valid_text(text_column)))
-    return described.withColumns({name: F.col(work)[name] for name in schema.names}).drop(work)
-
-
-def groups_digest() -> Column:
-    """For aligned rows, the SHA-256 in hex of their groups, written as ``a1,a2|b1;a3|b2,b3``; empty without tokens."""
-
-    def digest(a_ids: pa.Array, a_ends: pa.Array, b_ids: pa.Array, b_ends: pa.Array) -> pa.Array:
-        digests = []
-        for rows in _portions(pc.list_value_length(a_ids).to_numpy() * 4):
-            sides = _written_groups(a_ids[rows], a_ends[rows]), _written_groups(b_ids[rows], b_ends[rows])
-            groups = _lists(pc.list_value_length(a_ends[rows]), pc.binary_join_element_wise(*sides, "|"))
-            written = pc.binary_join(groups, ";").cast(pa.binary()).to_pylist()
-            digests += [hashlib.sha256(text).hexdigest() if text else "" for text in written]
-        return pa.array(digests, pa.string())
-
-    return F.arrow_udf(digest, "string")("a_ids", "a_ends", "b_ids", "b_ends")
-
-
-class _Aligned(NamedTuple):
-    """Some texts' ids, and their ``links`` in no order: the ``text``, and each token's id and place, counted from 1."""
-
-    a_ids: pa.ListArray
-    b_ids: pa.ListArray
-    links: pa.Table
-
-    def by_text(self, pairs: pa.Table) -> pa.StructArray:
-        """One ``ALIGNMENT`` per text, given the ``count`` of each pair and whether it is ``best``."""
-        links = self.links.sort_by("key")
-        counted = links.select(["text", *_PAIR]).join(pairs, _PAIR, join_type="inner", use_threads=False)
-        sums = counted.group_by("text", use_threads=False).aggregate([("best", "sum"), ("count", "sum")])
-        sizes = np.bincount(links["text"].to_numpy(), minlength=len(self.a_ids))
-        totals = np.zeros((2, len(sizes)), np.int64)
-        totals[:, sums["text"].to_numpy()] = sums["best_sum"].to_numpy(), sums["count_sum"].to_numpy()
-        ends = {f"{side}_ends": _lists(sizes, links[f"{side}_place"].combine_chunks()) for side in "ab"}
-        fields = {"a_ids": self.a_ids, "b_ids": self.b_ids, **ends}
-        fields |= {"n_links": sizes, "n_best": totals[0], "count_sum": totals[1]}
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def _align(batches: Iterator[pa.Array], contents: list[bytes]) -> Iterator[_Aligned]:
-    """Align a task's texts in their order, a bounded portion at a time."""
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    encoders = memory = None
-    for batch in batches:
-        encoders = encoders or [encoder_of(content) for content in contents]
-        memory = memory or WordMemory(encoders)
-        for rows in _portions(pc.binary_length(batch).to_numpy()):
-            spaced = pc.binary_replace_slice(batch[rows].cast(pa.large_binary()), 0, 0, " ")
-            encoded = memory.encode(spaced)
-            usable = pc.binary_length(spaced).to_numpy() > 1
-            for ids, encoder in zip(encoded, encoders):
-                usable &= pc.equal(_spelled(ids, encoder), spaced).to_numpy(zero_copy_only=False)
-            a_ids, b_ids = (_emptied(ids, usable) for ids in encoded)
-            a_tokens, b_tokens = _tokens(a_ids, encoders[0], "a"), _tokens(b_ids, encoders[1], "b").drop_columns("text")
-            yield _Aligned(a_ids, b_ids, a_tokens.join(b_tokens, "key", join_type="inner", use_threads=False))
-
-
-def _tokens(ids: pa.ListArray, encoder: Encoder, side: str) -> pa.Table:
-    """One row per token: its ``text``, its id and place, and a ``key`` of the text and the byte at which it ends."""
-    flat, text = pc.list_flatten(ids), pc.list_parent_indices(ids)
-    running = pc.cumulative_sum(pc.binary_length(encoder.token_bytes).take(flat))
-    first_token = ids.offsets.take(text)
-    end = pc.subtract(running, pa.concat_arrays([pa.array([0]), running]).take(first_token))
-    place = pc.subtract(pa.array(np.arange(1, len(flat) + 1, dtype=np.int32)), first_token)
-    key = pc.bit_wise_or(pc.shift_left(text, 32), end)
-    return pa.table({"key": key, "text": text, f"{side}_id": flat, f"{side}_place": place})
-
-
-def _spelled(ids: pa.ListArray, encoder: Encoder) -> pa.Array:
-    tokens = pa.ListArray.from_arrays(ids.offsets, encoder.token_bytes.take(ids.values))
-    return pc.binary_join(tokens, pa.scalar(b"", pa.large_binary()))
-
-
-def _emptied(ids: pa.ListArray, usable: np.ndarray) -> pa.ListArray:
-    sizes = pc.list_value_length(ids).to_numpy()
-    return _lists(sizes * usable, pc.list_flatten(ids).filter(usable.repeat(sizes)))
-
-
-def _written_groups(ids: pa.ListArray, ends: pa.ListArray) -> pa.Array:
-    """Every group's decimal ids, joined by commas."""
-    first_token = _offsets(pc.list_value_length(ids))[pc.list_parent_indices(ends).to_numpy()]
-    cuts = np.concatenate([[0], first_token + pc.list_flatten(ends).to_numpy()], dtype=np.int32)
-    return pc.binary_join(pa.ListArray.from_arrays(cuts, pc.list_flatten(ids).cast(pa.string())), ",")
-
-
-def _add_up(tallies: list[pa.Table]) -> pa.Table:
-    sums = pa.concat_tables(tallies).group_by(_PAIR, use_threads=False).aggregate([("count", "sum")])
-    return sums.rename_columns({"count_sum": "count"}).select([*_PAIR, "count"])
-
-
-def _with_best(pairs: pa.Table) -> pa.Table:
+    pairs = counts.selectExpr("bigint(a_id) << 32 | b_id AS link", "b_id", "count").limit(max_pairs + 1).toArrow()
+    if len(pairs) > max_pairs:
+        raise ValueError(f"Expected at most {max_pairs:,} linked pairs. Check the counts or raise max_pairs.")
     rated = pairs.join(pairs.group_by("b_id").aggregate([("count", "max")]), "b_id")
-    best = pc.equal(rated["count"], rated["count_max"]).cast(pa.int64())
-    return rated.drop_columns("count_max").append_column("best", best).combine_chunks()
+    rated = rated.select(["link", "count"]).append_column("best", pc.equal(rated["count"], rated["count_max"]))
+    shared = aligned.sparkSession.sparkContext.broadcast(rated.combine_chunks())
 
+    def rate(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            for some in _portions(pc.list_value_length(batch), _COUNTED_LINKS):
+                yield _rate(batch[some], shared.value)
 
-def _most_pairs(*encoders: Encoder) -> int:
-    """A token links only with its own suffixes or with tokens that it is a suffix of. Two ids may spell one suffix."""
-    return 2 * sum(pc.sum(pc.binary_length(encoder.token_bytes)).as_py() for encoder in encoders)
+    return _with_fields(aligned, F.arrow_udf(rate, "n_links bigint, n_best bigint, count_sum bigint")("links"))
 
 
-def _portions(sizes: np.ndarray) -> Iterator[slice]:
-    """Consecutive rows that start within the same ``_BATCH_BYTES``."""
-    firsts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _BATCH_BYTES, prepend=-1))
-    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
+def _align(a_ids: pa.ListArray, b_ids: pa.ListArray, a: Encoder, b: Encoder) -> pa.StructArray:
+    """One ``ALIGNMENT`` per text."""
+    met = _ends(a_ids, a, "a").join(_ends(b_ids, b, "b"), "key", join_type="inner", use_threads=False)
+    # Links never cross, so sorting each side's token numbers on their own keeps them paired.
+    a_lasts, b_lasts = (np.sort(met[side].to_numpy()) for side in "ab")
+    a_flat, b_flat = pc.list_flatten(a_ids), pc.list_flatten(b_ids)
+    links = a_flat.to_numpy()[a_lasts].astype(np.int64) << 32 | b_flat.to_numpy()[b_lasts]
+    groups = pc.binary_join_element_wise(_written(a_flat, a_lasts, a), _written(b_flat, b_lasts, b), "|")
+    sizes = np.bincount(pc.list_parent_indices(a_ids).to_numpy()[a_lasts], minlength=len(a_ids))
+    n_a, n_b = (pc.list_value_length(ids).cast(pa.int64()) for ids in (a_ids, b_ids))
+    written = pc.binary_join(lists_of(groups, sizes), ";")
+    return _struct(n_a=n_a, n_b=n_b, n_groups=sizes, groups=written, links=lists_of(links, sizes))
+
+
+def _ends(ids: pa.ListArray, encoder: Encoder, side: str) -> pa.Table:
+    """Each token's number among all of them, and a ``key`` of its text and the byte at which it ends there."""
+    text = pc.list_parent_indices(ids)
+    running = pc.cumulative_sum(encoder.token_lengths.take(pc.list_flatten(ids)))
+    before_text = pa.concat_arrays([pa.array([0]), running]).take(pc.subtract(ids.offsets, ids.offsets[0]))
+    key = pc.bit_wise_or(pc.shift_left(text, 32), pc.subtract(running, before_text.take(text)))
+    return pa.table({"key": key, side: np.arange(len(key), dtype=np.int32)})
+
 
+def _written(ids: pa.Array, lasts: np.ndarray, encoder: Encoder) -> pa.Array:
+    """One side of every group, given the number of each group's last token."""
+    return pc.binary_join(lists_of(encoder.token_numerals.take(ids), np.diff(lasts, prepend=-1)), ",")
 
-def _lists(sizes: np.ndarray | pa.Array, values: pa.Array) -> pa.ListArray:
-    return pa.ListArray.from_arrays(_offsets(sizes), values)
+
+def _rate(links: pa.ListArray, pairs: pa.Table) -> pa.StructArray:
+    found = pa.table({"text": pc.list_parent_indices(links), "link": pc.list_flatten(links)})
+    counted = found.join(pairs, "link", join_type="inner", use_threads=False)
+    sums = counted.group_by("text", use_threads=False).aggregate([("best", "sum"), ("count", "sum")])
+    totals = np.zeros((2, len(links)), np.int64)
+    totals[:, sums["text"].to_numpy()] = [sums[name].cast(pa.int64()).to_numpy() for name in ("best_sum", "count_sum")]
+    return _struct(n_links=pc.list_value_length(links).cast(pa.int64()), n_best=totals[0], count_sum=totals[1])
+
+
+def _portions(sizes: pa.Array, limit: int) -> Iterator[slice]:
+    """Consecutive rows that start within the same stretch of ``limit``."""
+    firsts = np.flatnonzero(np.diff((np.cumsum(sizes.to_numpy()) - sizes.to_numpy()) // limit, prepend=-1))
+    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(sizes)]))
 
 
-def _offsets(sizes: np.ndarray | pa.Array) -> np.ndarray:
-    return np.concatenate([[0], np.cumsum(np.asarray(sizes))], dtype=np.int32)
+def _struct(**fields: pa.Array | np.ndarray) -> pa.StructArray:
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
-def _valid_text(name: str) -> Column:
-    return F.make_valid_utf8(text_of(name)).alias("text")
+def _with_fields(rows: DataFrame, struct: Column) -> DataFrame:
+    work = spare_name(rows)
+    rows = rows.withColumn(work, struct)
+    return rows.withColumns({name: F.col(work)[name] for name in rows.schema[work].dataType.names}).drop(work)

@@ -1,12 +1,14 @@
 """Tokenizers that take and give Arrow arrays, and know the bytes of each of their tokens.
 
-Texts are given with a leading space, which SentencePiece would otherwise add on its own. A word then has the same
-tokens at the start of a text as in its middle, so a task needs to encode each distinct word only once.
+A text is encoded with a space before it, as SentencePiece would do on its own. A word then has the same tokens at the
+start of a text as in its middle, so a task needs to encode each distinct word only once.
 """
 
 from __future__ import annotations
 
 import json
+from abc import ABC, abstractmethod
+from array import array
 from collections.abc import Sequence
 
 import numpy as np
@@ -15,44 +17,73 @@ import pyarrow.compute as pc
 import sentencepiece
 import tokenizers
 
-IDS = pa.list_(pa.int32())
-
-_SPACE, _SPACE_MARK = 0x20, "\u2581"
+_IDS = pa.list_(pa.int32())
+_SPACE, _SPACE_MARK = 0x20, "▁"
 _REMEMBERED_BYTES = 2**24
-_ENCODED_AT_ONCE = 2**12
-
-
-class ByteLevelEncoder:
+_ENCODED_AT_ONCE = 2**6
+_WORDS_PER_RUN = 2**5
+
+
+class Encoder(ABC):
+    """A vocabulary's tokens by id. It ``splits_at_spaces`` if no token spans the end of a word and the next space."""
+
+    def __init__(self, tokens: Sequence[bytes], splits_at_spaces: bool) -> None:
+        self.token_bytes, self.splits_at_spaces = pa.array(tokens, pa.large_binary()), splits_at_spaces
+        self.token_lengths = pc.binary_length(self.token_bytes)
+        self.token_numerals = pa.array(range(len(tokens))).cast(pa.string())
+
+    def encode(self, spaced: pa.LargeBinaryArray) -> pa.ListArray:
+        """The ids of UTF-8 texts that start with a space. A text that its tokens don't spell exactly has none."""
+        flat, sizes = array("i"), array("i")
+        for start in range(0, len(spaced), _ENCODED_AT_ONCE):
+            for own in self._ids(spaced[start : start + _ENCODED_AT_ONCE].cast(pa.large_string()).to_pylist()):
+                flat.fromlist(own)
+                sizes.append(len(own))
+        ids = lists_of(np.asarray(flat), np.asarray(sizes))
+        tokens = pa.ListArray.from_arrays(ids.offsets, self.token_bytes.take(ids.values))
+        exact = pc.equal(pc.binary_join(tokens, pa.scalar(b"", pa.large_binary())), spaced)
+        return _only(ids, exact.to_numpy(zero_copy_only=False))
+
+    def encode_words(self, words: pa.LargeBinaryArray) -> pa.ListArray:
+        """The same for many short texts, if it ``splits_at_spaces``. They are encoded in runs, which is cheaper."""
+        data, starts = _content(words)
+        joins = _is_word_start(data, starts[1:-1]) & (np.arange(1, len(words)) % _WORDS_PER_RUN > 0)
+        runs = self.encode(_cut(data, np.delete(starts, 1 + np.flatnonzero(joins))))
+        ends = starts[0] + np.cumsum(self.token_lengths.take(runs.values).to_numpy())
+        if not len(ends) or ends[-1] != starts[-1]:
+            return self.encode(words)
+        return lists_of(runs.values, np.diff(ends.searchsorted(starts, "right")))
+
+    @abstractmethod
+    def _ids(self, spaced: list[str]) -> list[list[int]]: ...
+
+
+class ByteLevelEncoder(Encoder):
     """A byte-level vocabulary of the ``tokenizers`` library. The strings of special tokens are plain text."""
 
     def __init__(self, content: bytes) -> None:
-        self._tokenizer = tokenizers.Tokenizer.from_buffer(content)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        layout = json.loads(content)
-        if (layout["decoder"] or {}).get("type") != "ByteLevel":
+        self._tokenizer = tokenizer = tokenizers.Tokenizer.from_buffer(content)
+        if not isinstance(tokenizer.decoder, tokenizers.decoders.ByteLevel):
             raise ValueError("The tokens of a .json vocabulary have bytes only if it is byte-level.")
-        added = {token["id"]: token["content"].encode() for token in layout["added_tokens"]}
-        byte_of = _byte_level_alphabet()
-        entries = (self._tokenizer.id_to_token(token) or "" for token in range(self._tokenizer.get_vocab_size()))
-        spelled = [added.get(token) or bytes(map(byte_of.get, entry)) for token, entry in enumerate(entries)]
-        self.token_bytes = pa.array(spelled, pa.large_binary())
-        splitter = layout["pre_tokenizer"] or {}
-        self.splits_at_spaces = (
-            splitter.get("type") == "ByteLevel"
-            and splitter.get("use_regex", True)
-            and not layout["normalizer"]
-            and all(token["special"] for token in layout["added_tokens"])
-        )
-
-    def encode(self, spaced: Sequence[str]) -> list[list[int]]:
-        """The ids of each text."""
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        added, byte_of, splitter = tokenizer.get_added_tokens_decoder(), _byte_level_alphabet(), tokenizer.pre_tokenizer
+
+        def spelled(token: int) -> bytes:
+            entry = tokenizer.id_to_token(token) or ""
+            return entry.encode() if token in added else bytes(map(byte_of.get, entry))
+
+        by_pattern = isinstance(splitter, tokenizers.pre_tokenizers.ByteLevel) and splitter.use_regex
+        plain = tokenizer.normalizer is None and all(token.special for token in added.values())
+        super().__init__(list(map(spelled, range(tokenizer.get_vocab_size()))), by_pattern and plain)
+
+    def _ids(self, spaced: list[str]) -> list[list[int]]:
         return [encoding.ids for encoding in self._tokenizer.encode_batch_fast(spaced, add_special_tokens=False)]
 
 
-class PieceEncoder:
-    """A SentencePiece model that adds a space before each text. A piece ``<0xHH>`` is that byte."""
+class PieceEncoder(Encoder):
+    """A SentencePiece model that adds the space before each text itself. A piece ``<0xHH>`` is that byte."""
 
     def __init__(self, content: bytes) -> None:
         self._model = model = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -61,17 +92,12 @@ class PieceEncoder:
             bytes.fromhex(piece[3:-1]) if model.is_byte(token) else piece.replace(_SPACE_MARK, " ").encode()
             for token, piece in enumerate(pieces)
         ]
-        self.token_bytes = pa.array(spelled, pa.large_binary())
-        self.splits_at_spaces = not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces)
+        super().__init__(spelled, not any(_SPACE_MARK in piece.lstrip(_SPACE_MARK) for piece in pieces))
 
-    def encode(self, spaced: Sequence[str]) -> list[list[int]]:
-        """The ids of each text."""
+    def _ids(self, spaced: list[str]) -> list[list[int]]:
         return self._model.encode([text[1:] for text in spaced], num_threads=1)
 
 
-Encoder = ByteLevelEncoder | PieceEncoder
-
-
 def encoder_of(content: bytes) -> Encoder:
     """The encoder for the content of a ``.json`` or a ``.model`` file."""
     return ByteLevelEncoder(content) if content.startswith(b"{") else PieceEncoder(content)
@@ -81,47 +107,72 @@ class WordMemory:
     """Encodes texts with several encoders, and keeps the ids of a bounded number of words for the next texts."""
 
     def __init__(self, encoders: Sequence[Encoder], remembered_bytes: int = _REMEMBERED_BYTES) -> None:
-        self._encoders, self._remembered_bytes = encoders, remembered_bytes
+        self.encoders, self._remembered_bytes = encoders, remembered_bytes
         self._by_word = all(encoder.splits_at_spaces for encoder in encoders)
         self._forget()
 
-    def encode(self, spaced: pa.LargeBinaryArray) -> list[pa.ListArray]:
-        """Each encoder's ids for UTF-8 texts that start with a space. They are those of the whole texts."""
+    def encode(self, texts: pa.Array) -> list[pa.ListArray]:
+        """Each encoder's ids for a space and the whole text. It has none if it is empty or any encoder alters it."""
+        spaced = pc.binary_replace_slice(texts.cast(pa.large_binary()), 0, 0, " ")
         words, first_words = _words(spaced) if self._by_word else (spaced, np.arange(len(spaced) + 1))
+        numbers = self._learn(words)
+        by_word, usable = [ids.take(numbers) for ids in self._ids], pc.binary_length(texts).to_numpy() > 0
+        for ids in by_word:
+            usable &= np.minimum.reduceat(pc.list_value_length(ids).to_numpy(), first_words[:-1]) > 0
+        return [_only(pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values), usable) for ids in by_word]
+
+    def _learn(self, words: pa.LargeBinaryArray) -> pa.Array:
+        """Encode the words that are new, and give every word's place in the memory."""
         if self._words.nbytes > self._remembered_bytes:
             self._forget()
         known, numbered = len(self._words), pc.dictionary_encode(pa.concat_arrays([self._words, words]))
-        self._words = numbered.dictionary
-        new = self._words[known:].cast(pa.large_string()).to_pylist()
-        portions = [new[start : start + _ENCODED_AT_ONCE] for start in range(0, len(new), _ENCODED_AT_ONCE)]
-        self._ids = [
-            pa.concat_arrays([ids, *(pa.array(encoder.encode(portion), IDS) for portion in portions)])
-            for ids, encoder in zip(self._ids, self._encoders)
-        ]
-        by_word = (ids.take(numbered.indices[known:]) for ids in self._ids)
-        return [pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values) for ids in by_word]
+        self._words, new = numbered.dictionary, numbered.dictionary[known:]
+        encoded = (encoder.encode_words(new) if self._by_word else encoder.encode(new) for encoder in self.encoders)
+        self._ids = list(map(pa.concat_arrays, zip(self._ids, encoded)))
+        return numbered.indices[known:]
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.large_binary()), [pa.array([], IDS) for _ in self._encoders]
+        self._words, self._ids = pa.array([], pa.large_binary()), [pa.array([], _IDS) for _ in self.encoders]
+
+
+def lists_of(values: pa.Array | np.ndarray, sizes: np.ndarray) -> pa.ListArray:
+    """Consecutive values as lists of the given sizes."""
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)], dtype=np.int32), values)
+
+
+def _only(ids: pa.ListArray, kept: np.ndarray) -> pa.ListArray:
+    """The same lists, with those that aren't ``kept`` emptied."""
+    sizes = pc.list_value_length(ids).to_numpy()
+    return ids if kept.all() else lists_of(pc.list_flatten(ids).filter(kept.repeat(sizes)), sizes * kept)
 
 
 def _words(spaced: pa.LargeBinaryArray) -> tuple[pa.LargeBinaryArray, np.ndarray]:
-    """The texts cut into words without a copy, and the number of each text's first word, then that of all words.
+    """The texts cut into words without a copy, and the number of each text's first word, then that of all words."""
+    data, starts = _content(spaced)
+    spaces, is_cut = starts[0] + np.flatnonzero(data[starts[0] :] == _SPACE), np.zeros(len(data) + 1, bool)
+    is_cut[spaces[_is_word_start(data, spaces)]] = is_cut[starts] = True
+    cuts = np.flatnonzero(is_cut)
+    return _cut(data, cuts), cuts.searchsorted(starts)
+
+
+def _is_word_start(data: np.ndarray, spaces: np.ndarray) -> np.ndarray:
+    """Which spaces stand alone after a printable ASCII character, or after a two-byte one from U+00C0 on.
 
-    A word starts at a single space after a printable ASCII character, or after a two-byte one from U+00C0 on. None
-    of these is white space to any tokenizer, so no token spans the place.
+    None of those characters is white space to any tokenizer.
     """
-    _, offset_buffer, data_buffer = spaced.buffers()
-    starts = np.frombuffer(offset_buffer, np.int64, len(spaced) + 1, 8 * spaced.offset)
-    data = np.frombuffer(data_buffer, np.uint8, starts[-1])
-    spaces = np.flatnonzero(data[:-1] == _SPACE)
-    spaces = spaces[spaces > starts[0] + 1]
-    follows_a_sign = ((data[spaces - 1] > _SPACE) & (data[spaces - 1] < 0x7F)) | (data[spaces - 2] >= 0xC3)
-    is_cut = np.zeros(len(data) + 1, bool)
-    is_cut[spaces[follows_a_sign & (data[spaces + 1] != _SPACE)]] = is_cut[starts] = True
-    cuts = np.flatnonzero(is_cut)
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), data_buffer])
-    return words, cuts.searchsorted(starts)
+    earlier, before, after = (data.take(spaces + step, mode="clip") for step in (-2, -1, 1))
+    return (((before > _SPACE) & (before < 0x7F)) | (earlier >= 0xC3)) & (after != _SPACE)
+
+
+def _content(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes behind some texts, and where in them each starts and the last ends."""
+    _, offsets, data = texts.buffers()
+    starts = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
+    return np.frombuffer(data, np.uint8, starts[-1]), starts
+
+
+def _cut(data: np.ndarray, cuts: np.ndarray) -> pa.LargeBinaryArray:
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
 
 
 def _byte_level_alphabet() -> dict[str, int]:

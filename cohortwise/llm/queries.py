@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm.alignment import align_tokens, groups_digest
+from cohortwise.llm.alignment import align_tokens, count_links, rate_links
 from cohortwise.llm.byte_pairs import decode_tokens, encode_texts
 from cohortwise.llm.chats import digest_chats, format_chats
 from cohortwise.llm.columns import text_of
@@ -20,6 +20,7 @@ from cohortwise.llm.mixing import Mixer
 from cohortwise.llm.quality import judge_documents
 from cohortwise.llm.simhash import group_near_duplicates
 from cohortwise.llm.spellings import group_spellings, word_occurrences
+from cohortwise.llm.storage import store
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.vocabularies import vocabulary_path
 from cohortwise.sources.records import read_table
@@ -100,15 +101,10 @@ def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a SentencePiece tokenization of every document line up, and how usual their links are."""
     aligned = align_tokens(_documents(spark, data_dir), *map(vocabulary_path, ALIGNED_VOCABULARIES))
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_ends"}
-    return aligned.select(
-        "doc_id",
-        *(F.size(ids).cast("long").alias(name) for name, ids in sizes.items()),
-        "n_links",
-        "n_best",
-        "count_sum",
-        groups_digest().alias("groups_sha256"),
-    )
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    linked = store(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "alignments")
+    rated = rate_links(linked, count_links(linked))
+    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
 
 
 def chat_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

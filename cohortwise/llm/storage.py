@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from cohortwise.session import materialize, session_settings
+from cohortwise.session import materialize, session_settings, work_folder
 
 
 def settle(rows: DataFrame) -> DataFrame:
@@ -17,6 +17,13 @@ def settle(rows: DataFrame) -> DataFrame:
         return materialize(rows.select("*"))
 
 
+def store(rows: DataFrame, purpose: str) -> DataFrame:
+    """Write ``rows`` to the shared folder as Parquet, which is far smaller than a checkpoint where values recur."""
+    folder = work_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def join_totals(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
     """Join rows to an aggregate with one row per key, where one key may hold most of the rows.
 

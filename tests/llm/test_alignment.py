@@ -15,7 +15,7 @@ import tokenizers
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortwise.llm.alignment import align_tokens, count_links
+from cohortwise.llm.alignment import align_tokens, count_links, group_ids, rate_links
 from cohortwise.llm.encoders import WordMemory, encoder_of
 from cohortwise.llm.queries import ALIGNED_VOCABULARIES, ENCODING_VOCABULARY, token_alignments
 from cohortwise.llm.vocabularies import vocabulary_path
@@ -82,8 +82,7 @@ def plain_report(rows):
 @settings(max_examples=400, deadline=None)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), min_size=1, max_size=14).map("".join), min_size=2, max_size=5))
 def test_remembered_words_give_the_ids_of_whole_texts(texts):
-    spaced = pa.array([f" {text}" for text in texts], pa.large_binary())
-    a_ids, b_ids = forgetful_memory().encode(spaced[1:])
+    a_ids, b_ids = forgetful_memory().encode(pa.array(texts)[1:])
     assert list(zip(a_ids.to_pylist(), b_ids.to_pylist())) == list(map(whole_ids, texts[1:]))
 
 
@@ -102,34 +101,38 @@ def test_the_query_on_the_sample_documents(spark, small_dir):
     assert Counter(tuples(token_alignments(spark, small_dir))) == plain_report(rows)
 
 
-def test_groups_come_as_cuts_and_only_counts_are_shuffled(spark):
-    rows = numbered(["Unbelievable tokenization, 12345 日本語!", prose(2, 50)])
-    given_rows = with_clashes(documents(spark, rows)).withColumnsRenamed({"text": "the.body", "source": "n_links"})
+def test_groups_and_links_keep_their_rows_and_only_counts_are_shuffled(spark):
+    rows = numbered([None, "Unbelievable tokenization, 12345 日本語!", prose(2, 50)])
+    given_rows = with_clashes(documents(spark, rows)).withColumnsRenamed({"text": "the.body", "source": "links"})
     with executed_plans(spark) as plans:
-        aligned = align_tokens(given_rows, *files(), text_column="the.body").collect()
-    assert shuffled_columns(plans) <= {"a_id", "b_id", "sum", "count"}
-    assert len(aligned) == len(rows)
-    for row in aligned:
-        sides = ([row[f"{side}_ids"][slice(*cut)] for cut in pairwise([0, *row[f"{side}_ends"]])] for side in "ab")
-        assert list(zip(*sides)) == plain_groups(row["the.body"]) and row["count"] == {"other": 1}
+        aligned = align_tokens(given_rows, *files(), text_column="the.body")
+        rated = rate_links(aligned, count_links(aligned)).withColumn("groups", group_ids()).collect()
+    assert shuffled_columns(plans) <= {"link", "sum", "b_id", "count"}
+    assert len(rated) == len(rows)
+    for row in rated:
+        assert list(map(tuple, row["groups"])) == plain_groups(row["the.body"]) and row["count"] == {"other": 1}
+        assert row["links"] == [a_ids[-1] << 32 | b_ids[-1] for a_ids, b_ids in row["groups"]]
 
 
 def test_counts_of_another_corpus_with_a_tie_and_a_missing_pair(spark):
     [([the_a], [the_b]), ([of_a], [of_b]), _] = plain_groups("the of and")
     pairs = [(the_a, the_b, 7), (0, the_b, 7), (of_a, of_b, 2), (0, of_b, 3)]
     counts = table(spark, "a_id int, b_id int, count int", *(dict(zip(("a_id", "b_id", "count"), p)) for p in pairs))
-    aligned = align_tokens(documents(spark, [(1, "the of and the")]), *files(), counts)
-    assert tuples(aligned, "n_links", "n_best", "count_sum") == [(4, 2, 16)]
+    aligned = align_tokens(documents(spark, [(1, "the of and the")]), *files())
+    assert tuples(rate_links(aligned, counts), "n_links", "n_best", "count_sum") == [(4, 2, 16)]
+    with pytest.raises(ValueError, match="max_pairs"):
+        rate_links(aligned, counts, max_pairs=3)
 
 
 def test_either_kind_of_vocabulary_may_be_either_side(spark):
     texts = documents(spark, [(1, prose(3, 200))])
-    swapped = count_links(texts, *reversed(files()))
-    assert tuples(swapped, "b_id", "a_id", "count") == tuples(count_links(texts, *files())) != []
+    straight, swapped = (count_links(align_tokens(texts, *order)) for order in (files(), files()[::-1]))
+    assert tuples(swapped, "b_id", "a_id", "count") == tuples(straight) != []
 
 
-def test_an_empty_table_stays_empty(spark):
-    assert align_tokens(documents(spark, []), *files()).isEmpty()
+def test_an_empty_table_stays_empty(spark, tmp_path):
+    save(documents(spark, []), tmp_path / "documents.parquet")
+    assert token_alignments(spark, str(tmp_path)).isEmpty()
 
 
 def test_a_vocabulary_whose_tokens_have_no_bytes_is_refused(spark):
