@@ -20,9 +20,10 @@ from cohortwise.llm.mixing import Mixer
 from cohortwise.llm.quality import judge_documents
 from cohortwise.llm.simhash import group_near_duplicates
 from cohortwise.llm.spellings import group_spellings, word_occurrences
-from cohortwise.llm.storage import store
+from cohortwise.llm.storage import SMALL_BATCHES, settle, store
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.vocabularies import vocabulary_path
+from cohortwise.session import session_settings
 from cohortwise.sources.records import read_table
 
 SHINGLE_WORDS = 3
@@ -102,9 +103,11 @@ def token_alignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """How a byte-level and a SentencePiece tokenization of every document line up, and how usual their links are."""
     aligned = align_tokens(_documents(spark, data_dir), *map(vocabulary_path, ALIGNED_VOCABULARIES))
     digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    linked = store(aligned.select("doc_id", "n_a", "n_b", "n_groups", digest, "links"), "alignments")
-    rated = rate_links(linked, count_links(linked))
-    return rated.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    sizes = ("doc_id", "n_a", "n_b", "n_groups")
+    with session_settings(spark, SMALL_BATCHES):
+        linked = store(aligned.select(*sizes, digest, "links"), "alignments")
+        rated = rate_links(linked, count_links(linked))
+        return settle(rated.select(*sizes, "n_links", "n_best", "count_sum", "groups_sha256"))
 
 
 def chat_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:

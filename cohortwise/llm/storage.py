@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame
 
 from cohortwise.session import materialize, session_settings, work_folder
 
+# Spark's own batches suit narrow rows. Rows of thousands of numbers each would take gigabytes in them.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+
 
 def settle(rows: DataFrame) -> DataFrame:
     """Checkpoint ``rows`` in the shared folder, and let Spark drop the shuffle files that led to them.
