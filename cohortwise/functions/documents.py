@@ -9,18 +9,26 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from cohortwise.functions import large_documents
-from cohortwise.functions.columns import named, once
+from cohortwise.functions.columns import is_true, named, once
 from cohortwise.functions.text import to_number, to_whole_number
+from cohortwise.session import materialize
 
 # Integers beyond 64 bits are typed as decimals of 19 to 38 digits.
 _INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
 _NUMBER_TYPE = r"^(BIGINT|DECIMAL|DOUBLE)"
 
+# From 19 digits on, Spark's parser may round an integer, or take a number with a fraction of zero for one.
+_LONG_NUMBER = r"[:,\[]\s*+-?[0-9]{19}"
+
+_REFUSED = "_refused_row"
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_BARE_CHARACTERS = r"\A[-+.,:0-9\[\]{}Eaeflnrstu \t\r\n]++\z"
+
 
 def json_text(value: Column) -> Column:
     """A JSON string, or the digits of a JSON integer; null for anything else."""
@@ -79,32 +87,55 @@ def shape_of(schema: str | DataType) -> Shape:
     return {"string": TEXT, "double": NUMBER, "int": INTEGER}[schema.simpleString()]
 
 
-def with_document(rows: DataFrame, name: str, text: Column, parts: Mapping[str, Part]) -> DataFrame:
+def with_document(
+    rows: DataFrame,
+    name: str,
+    text: Column,
+    parts: Mapping[str, Part],
+    trim: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    store: bool = True,
+) -> DataFrame:
     """Add a struct of the ``parts`` of ``text``, or null unless it is exactly one JSON value.
 
-    Keys match by case and become lower-case fields; of a repeated key the last counts. Spark's parser refuses
-    repeated keys and very large strings or documents just as it refuses bad syntax. Those texts, and only those,
-    go through a second parser in the task's Python worker, which has the last word.
+    Keys match by case and become lower-case fields; of a repeated key the last counts. Spark's parser can't read
+    repeated keys, very long numbers and strings, or very deep nesting. Only the rows with such texts take a side
+    branch through a second parser in Python, which follows the same rules. They come last.
+
+    To ``store`` the first parser's result in the shared folder lets both branches and any later action share one
+    parse; ``trim`` first drops or empties the columns that the struct makes needless. Otherwise, and in a stream,
+    nothing is written and each branch reads the texts for itself.
     """
     # Spark's parser stops after the first value and would accept ``[1] junk``. The text is therefore parsed
     # inside an array that ends with the text's own hash, which has to come out second.
-    seal, document = F.xxhash64(text), F.col(name)
-    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
-    shape = {part_name: part.shape for part_name, part in parts.items()}
+    seal, document, shape = F.xxhash64(text), F.col(name), {key: part.shape for key, part in parts.items()}
+    sealed = F.concat(F.lit("["), text, F.lit(',"'), seal.cast("string"), F.lit('"]'))
+    is_read, refused = is_true(F.try_variant_get(document, "$[1]", "bigint") == seal), F.col(_REFUSED)
 
     def find(part: Part) -> Column:
         paths = ("$[0]" if key is None else f"$[0].{key}" for key in part.keys)
         return F.coalesce(*(F.try_variant_get(document, path, _schema(part.shape, raw=True)) for path in paths))
 
-    found = F.struct(*named({part_name: find(part) for part_name, part in parts.items()}))
-    first = F.struct(_typed(document, shape).alias("parts"), F.when(document.isNull(), text).alias("refused"))
-    second = large_documents.parser([(_readers(part.shape), part.keys) for part in parts.values()], _schema(shape))
-    return (
-        rows.withColumn(name, once(sealed))
-        .withColumn(name, once(F.when(F.try_variant_get(document, "$[1]", "bigint") == seal, found)))
-        .withColumn(name, once(first))
-        .withColumn(name, once(F.coalesce(document["parts"], second(document["refused"].cast("binary")))))
-    )
+    parsed = rows.withColumn(name, once(F.when(~sealed.rlike(_LONG_NUMBER), F.try_parse_json(sealed))))
+    marked = parsed.withColumn(_REFUSED, F.when(~is_read & _could_be_json(text), F.struct(rows["*"])))
+    found = F.when(is_read, F.struct(*named({key: find(part) for key, part in parts.items()})))
+    first = trim(marked.withColumn(name, once(found)).withColumn(name, once(_typed(document, shape))))
+    if store and not rows.isStreaming:
+        counts = Observation()
+        marked = first = materialize(first.observe(counts, F.count(refused).alias("refused")))
+        if not counts.get["refused"]:
+            return first.drop(_REFUSED)
+
+    parse = large_documents.parser([(_readers(part.shape), part.keys) for part in parts.values()], _schema(shape))
+    side = marked.where(refused.isNotNull()).select(f"{_REFUSED}.*")
+    second = trim(side.withColumn(name, once(parse(F.make_valid_utf8(text)))))
+    return first.where(refused.isNull()).drop(_REFUSED).unionByName(second)
+
+
+def _could_be_json(text: Column) -> Column:
+    """A quick test that all JSON passes, but neither a cut-off text nor a web page, so these need no second opinion."""
+    bare = F.regexp_replace(text, _STRING, "0")
+    opened, closed = (F.regexp_count(bare, F.lit(brackets)) for brackets in (r"[\[{]", r"[\]}]"))
+    return bare.rlike(_BARE_CHARACTERS) & (opened == closed)
 
 
 def _schema(shape: Shape, raw: bool = False) -> str:

@@ -1,4 +1,4 @@
-"""The second parser of ``documents``, for the texts that Spark's refuses. It types values by the same rules."""
+"""The second parser of ``documents``, for the texts that Spark's can't read. It types values by the same rules."""
 
 from __future__ import annotations
 
@@ -23,29 +23,60 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _DECIMAL = re.compile(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
 _INTEGER = re.compile(r"[+-]?[0-9]+")
+_STRUCTURE = re.compile(r'[][{}"]|\\.', re.DOTALL)
+
+# No shape reaches this many levels into a document, and Python's parser is never given more.
+_LEVELS = 64
 
 
 def parser(parts: Sequence[tuple[Any, Sequence[str | None]]], schema: str) -> Callable[[Column], Column]:
-    """A function from JSON as bytes to a struct of parts, each given as a shape of readers and its keys."""
+    """A function from JSON texts to a struct of parts, each given as a shape of readers and its keys."""
     data_type = DataType.fromDDL(schema)
     arrow_type = to_arrow_type(data_type)
 
-    def parse(content: bytes | None) -> tuple | None:
+    def parse(content: str) -> tuple | None:
         try:
-            # Integers stay digits: they are read as their text would be, and have no limit on their length.
-            root = json.loads((content or b"").decode(errors="replace"), parse_int=str, parse_constant=_refuse)
-        except (ValueError, RecursionError):
+            root = load(content)
+        except ValueError:
             return None
         places = (root if isinstance(root, dict) else {}) | {None: root}
         candidates = ((_read(places.get(key), shape) for key in keys) for shape, keys in parts)
         return tuple(next((value for value in values if value is not None), None) for values in candidates)
 
     def parse_refused(texts: pa.Array) -> pa.Array:
-        return pa.array([parse(cell.as_py()) if cell.is_valid else None for cell in texts], arrow_type)
+        return pa.array([parse(cell.as_py()) for cell in texts], arrow_type)
 
     return F.arrow_udf(parse_refused, data_type)
 
 
+def load(content: str) -> Any:
+    """The value of a JSON text of any depth. What lies deeper than ``_LEVELS`` is checked, and then left out.
+
+    Integers stay digits: they are read as their text would be, and have no limit on their length.
+    """
+    decode = json.JSONDecoder(parse_int=lambda digits: "0" if digits == "-0" else digits, parse_constant=_refuse).decode
+    layers, depth, start, in_string = [[]], 0, 0, False
+    for found in _STRUCTURE.finditer(content):
+        in_string ^= found[0] == '"'
+        if in_string:
+            continue
+        if found[0] in "[{":
+            depth += 1
+            if depth % _LEVELS == 0:
+                layers[-1].append(content[start : found.start()])
+                layers.append([])
+                start = found.start()
+        elif found[0] in "]}":
+            if depth % _LEVELS == 0 and len(layers) > 1:
+                decode("".join(layers.pop()) + content[start : found.end()])
+                layers[-1].append("[]")
+                start = found.end()
+            depth -= 1
+    if depth:
+        raise ValueError("The brackets don't match.")
+    return decode("".join(layers[0]) + content[start:])
+
+
 def text(value: Any) -> str | None:
     """A string or an integer's digits."""
     return value.encode(errors="replace").decode() if isinstance(value, str) else None

@@ -13,7 +13,6 @@ from cohortwise.operators.registrations import attempt_fields, profile_fields
 from cohortwise.sources import schemas
 
 RAW_TEXT_LENGTH = 1000
-ACCEPTED_OUTCOMES = ("records", "profile-only")
 
 # Among a student's responses, an accepted one beats a failure, and then the later one wins.
 PREFERENCE = ("accepted", "fetched_at", "response_id")
@@ -29,12 +28,12 @@ COURSE_ONLY = f"course {schemas.COURSE}"
 COUNT_ONLY = "grade string"
 
 
-def parse(responses: DataFrame, record_fields: str = TRANSCRIPTS) -> DataFrame:
+def parse(responses: DataFrame, record_fields: str = TRANSCRIPTS, keep_bodies: bool = False) -> DataFrame:
     """Parse every body once, and tag the response as usable or by its kind of failure.
 
     Adds ``outcome``, ``accepted``, ``records`` (the objects of the root array, else of ``content``, else
     of ``data``), ``record_count``, ``student`` (the root's own, for responses without records) and
-    ``raw_text`` (the start of a bad body).
+    ``raw_text`` (the start of a bad body). Any number of actions on a batch result share the one parse.
     """
     status = F.col("status")
     failed_request = F.col("transport_error").isNotNull() | status.isNull()
@@ -42,7 +41,9 @@ def parse(responses: DataFrame, record_fields: str = TRANSCRIPTS) -> DataFrame:
         "records": Part([shape_of(record_fields)], (None, "content", "data")),
         "student": Part(shape_of(schemas.STUDENT), ["student"]),
     }
-    documents = with_document(responses, "document", F.when(~failed_request & (status == 200), F.col("body")), parts)
+    body, dropped = F.when(~failed_request & (status == 200), F.col("body")), [] if keep_bodies else ["body"]
+    started = responses.withColumn("raw_text", _raw_text())
+    documents = with_document(started, "document", body, parts, trim=lambda parsed: parsed.drop(*dropped))
     is_invalid = F.col("document").isNull()
     has_records, has_student = F.size("records") > 0, F.col("document.student").isNotNull()
     outcome = (
@@ -54,11 +55,11 @@ def parse(responses: DataFrame, record_fields: str = TRANSCRIPTS) -> DataFrame:
         .otherwise("unexpected-structure-or-empty")
     )
     return documents.withColumn("records", F.array_compact(F.coalesce("document.records", F.array()))).select(
-        *responses.columns,
+        *responses.drop(*dropped).columns,
         outcome.alias("outcome"),
         (has_records | has_student).alias("accepted"),
         F.size("records").alias("record_count"),
-        F.when(~failed_request & is_invalid, _raw_text()).alias("raw_text"),
+        F.when(~failed_request & is_invalid, F.col("raw_text")).alias("raw_text"),
         "records",
         F.when(~has_records, F.col("document.student")).alias("student"),
     )

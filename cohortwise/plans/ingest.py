@@ -2,49 +2,35 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.responses import (
-    ACCEPTED_OUTCOMES,
-    COUNT_ONLY,
-    as_transcripts,
-    best_per_student,
-    parse,
-    rejects,
-)
+from cohortwise.operators.responses import COUNT_ONLY, as_transcripts, best_per_student, parse, rejects
 from cohortwise.operators.transcripts import nest, numbered_transcripts, running_numbers
 from cohortwise.plans.stages import Report, reported
-from cohortwise.session import cached, work_folder
 from cohortwise.sources import schemas
-from cohortwise.sources.records import publish, read_parquet, read_records, write_json, write_parquet
+from cohortwise.sources.records import read_records, write_json, write_parquet
 
 
 def classify_responses(spark: SparkSession, responses: str, output: str) -> Report:
     """Sort stored responses into the tables ``accepted``, which keeps their bodies, and ``rejects``."""
     stored = read_records(spark, responses, schemas.RESPONSE, spread=True)
-    with cached(parse(stored, COUNT_ONLY).drop("records", "student")) as parsed:
-        accepted = write_parquet(parsed.where("accepted"), f"{output}/accepted")
-        rejected = write_parquet(rejects(parsed), f"{output}/rejects")
+    parsed = parse(stored, COUNT_ONLY, keep_bodies=True).drop("records", "student")
+    accepted = write_parquet(parsed.where("accepted"), f"{output}/accepted")
+    rejected = write_parquet(rejects(parsed), f"{output}/rejects")
     return reported("classify_responses", accepted=accepted["rows"], rejected=rejected["rows"])
 
 
 def ingest_transcripts(spark: SparkSession, responses: str, output: str) -> Report:
     """Write one numbered JSON transcript per student to ``transcripts``, and failed responses to ``rejects``."""
     numbers = running_numbers(read_records(spark, responses, schemas.RESPONSE))
-    parsed = as_transcripts(parse(read_records(spark, responses, schemas.RESPONSE, spread=True)))
-    # Bodies are parsed once, into files split by outcome, so the rejects are written without reading the rest.
-    folder = work_folder(spark, "parsed-responses")
-    read = publish(parsed, folder, partial(DataFrameWriter.parquet, partitionBy="outcome"))["rows"]
-    stored = read_parquet(spark, folder, like=parsed)
-    rejected = write_parquet(rejects(stored.where(~F.col("outcome").isin(*ACCEPTED_OUTCOMES))), f"{output}/rejects")
-    transcripts = numbered_transcripts(best_per_student(stored.drop("raw_text")), numbers)
+    parsed, read = parse(read_records(spark, responses, schemas.RESPONSE, spread=True)), Observation()
+    rejected = write_parquet(rejects(parsed.observe(read, F.count("*").alias("rows"))), f"{output}/rejects")
+    transcripts = numbered_transcripts(best_per_student(as_transcripts(parsed).drop("raw_text")), numbers)
     written = write_json(transcripts, f"{output}/transcripts", schemas.TRANSCRIPT, failed=F.count("error"))
     return reported(
         "ingest_transcripts",
-        responses_read=read,
+        responses_read=read.get["rows"],
         responses_rejected=rejected["rows"],
         transcripts=written["rows"],
         failed_transcripts=written["failed"],

@@ -34,7 +34,7 @@ def follow_listings(spark: SparkSession, arrivals: Arrivals, output: str, initia
         table.upsert(read_records(spark, initial, schemas.LISTING).withColumns(no_place))
 
     def store(feed: DataFrame, batch: Batch) -> None:
-        with cached(listings.parse_entries(feed)) as entries:
+        with cached(listings.parse_entries(feed, store=False)) as entries:
             rows = listings.flatten(entries).withColumnRenamed("scraped_at", "last_updated")
             bad_entries.upsert(listings.bad_entries(entries), batch)
             rejected_rows.upsert(rows.where("rejected"), batch)

@@ -44,7 +44,7 @@ def test_a_document_is_exactly_one_json_value(spark):
     invalid = ["", " ", "[1] x", "1,2", "[1],[2]", "1]", "{'a': 1}", "[NaN]", "[1,]", None]
     rows = table(spark, "body string", *({"body": body} for body in valid + invalid))
     parsed = documents.with_document(rows, "document", F.col("body"), {"a": documents.Part(documents.INTEGER, ["a"])})
-    assert [row["document"] for row in parsed.collect()] == [(None,), (None,), (None,), (2,)] + [None] * len(invalid)
+    assert dict(parsed.collect()) == dict(zip(valid, [(None,), (None,), (None,), (2,)])) | dict.fromkeys(invalid)
     assert spark.conf.get("spark.sql.variant.allowDuplicateKeys") == "false"
 
 

@@ -43,8 +43,10 @@ def test_pivoting_takes_no_shuffle(spark, small_dir, plan_of):
     assert "Exchange" not in plan_of(training_table.pivot(read_table(spark, small_dir, "transcripts"), ["CS1104"]))
 
 
-def test_a_body_is_parsed_once_even_under_a_filter(spark, small_dir, plan_of):
-    assert plan_of(unwrap_payloads(spark, small_dir).where("code = 'CS1104'")).count("parseJson") == 1
+def test_a_body_is_parsed_once_even_under_a_filter(spark, small_dir):
+    with executed_plans(spark) as plans:
+        unwrap_payloads(spark, small_dir).where("code = 'CS1104'").collect()
+    assert "".join(plans).count("parseJson") == 1
 
 
 def test_top_listings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
@@ -66,7 +68,9 @@ def test_a_lookup_is_broadcast_only_if_it_is_counted_small(spark, plan_of, rows,
     ],
 )
 def test_a_large_table_is_scanned_once(spark, small_dir, plan_of, name, source):
-    assert plan_of(named_queries()[name](spark, small_dir)).count(f"{source}.parquet") == 1
+    with executed_plans(spark) as plans:
+        named_queries()[name](spark, small_dir).collect()
+    assert "".join(plans).count(f"{source}.parquet") == 1
 
 
 def test_ingesting_parses_each_body_once_and_caches_nothing(spark, small_dir):
