@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder is there."""
+    system, location = _locate(spark, path)
+    return system.isDirectory(location)
+
+
 def names_descending(spark: SparkSession, path: str, pattern: str) -> Iterator[str]:
     """The names in a folder that match a glob pattern, last first; none if there is no such folder."""
     system, location = _locate(spark, path)

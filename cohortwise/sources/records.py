@@ -5,22 +5,26 @@ from __future__ import annotations
 import json
 import math
 import re
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from functools import reduce
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from cohortwise.sources import files, schemas, versions
+from cohortwise.sources.bucketed_table import is_bucketed, read_buckets
+from cohortwise.sources.large_files import read_in_splits
+from cohortwise.sources.record_bounds import JsonArray
 
 _SNIFFED_CHARS = 2**24
 _SMALL_INPUT_BYTES_PER_CORE = 2**23
 _TASK_BYTES = 2**27
+_BROKEN = "_corrupt_record"
+_ANY_LENGTH = {"maxStringLen": str(2**31 - 1)}
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -41,26 +45,55 @@ def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool =
     return spread_input(rows, path) if spread else rows
 
 
-def read_records(spark: SparkSession, path: str, schema: str, *, spread: bool = False) -> DataFrame:
+def read_records(
+    spark: SparkSession, path: str, schema: str, *, spread: bool = False, order_column: str | None = None
+) -> DataFrame:
     """Read Parquet, JSON Lines or files that each hold one JSON array. Columns come in lower case.
 
     Absent fields are null, but files without the schema's first field hold some other table, and are refused.
+    For JSON, ``order_column`` names a further column of numbers that grow along each file.
     """
     path, key = versions.resolve(spark, path), schema.split()[0]
-    if not is_parquet(spark, path):
-        rows, splittable = _read_json(spark, path, schema)
-        rows = _rename(rows, schema.lower())
+    if is_bucketed(spark, path):
+        rows = read_buckets(spark, path).to(StructType.fromDDL(schema.lower()))
+    elif not is_parquet(spark, path):
+        rows = _read_json(spark, path, schema, order_column)
     elif key.lower() in map(str.lower, spark.read.parquet(path).columns):
-        rows, splittable = spark.read.schema(schema.lower()).parquet(path), True
+        rows = spark.read.schema(schema.lower()).parquet(path)
     else:
         raise ValueError(f"{path} is invalid: it has no column {key}.")
-    return spread_input(rows, path, splittable) if spread else rows
+    return spread_input(rows, path) if spread else rows
+
+
+def read_json_arrays(spark: SparkSession, paths: Sequence[str], schema: str) -> DataFrame:
+    """The ``file``, 1-based ``position`` and ``record`` of the objects in files that each hold one JSON array.
+
+    Many tasks share a large file. A root that is no array, a file that is cut off and an element that doesn't fit the
+    schema are errors.
+    """
+
+    def parse(text: Column) -> Column:
+        # Inside brackets, the parser can't stop after a first value and overlook the rest.
+        wrapped = F.concat(F.lit('{"one": ['), text, F.lit("]}"))
+        parsed = F.from_json(wrapped, StructType().add("one", ArrayType(record)).add(_BROKEN, "string"), _ANY_LENGTH)
+        return F.transform(F.array(parsed), only_record)[0].cast(StructType.fromDDL(schema.lower()))
+
+    def only_record(parsed: Column) -> Column:
+        problem = F.format_string("%s is invalid: record %d is not JSON of the expected shape.", "file", "position")
+        return F.coalesce(F.when(parsed[_BROKEN].isNull(), F.get(parsed["one"], 0)), F.raise_error(problem))
+
+    record = StructType.fromDDL(schema)
+    for path in paths:
+        if not files.read_start(spark, path, str.strip).lstrip().startswith("["):
+            raise ValueError(f"{path} is invalid: its root is not a JSON array.")
+    with _plain_parse_errors():
+        return read_in_splits(spark, paths, JsonArray(), parse)
 
 
 def read_parquet(spark: SparkSession, path: str, like: DataFrame | None = None) -> DataFrame:
     """Read a published Parquet table. Passing what was written as ``like`` saves reading its schema."""
-    reader = spark.read if like is None else spark.read.schema(like.schema)
-    return reader.parquet(versions.resolve(spark, path))
+    folder, reader = versions.resolve(spark, path), spark.read if like is None else spark.read.schema(like.schema)
+    return read_buckets(spark, folder) if is_bucketed(spark, folder) else reader.parquet(folder)
 
 
 def write_parquet(rows: DataFrame, path: str, **totals: Column) -> dict[str, int]:
@@ -100,6 +133,11 @@ def data_files(spark: SparkSession, path: str) -> list[str]:
     return sorted(unquote(name) for name in spark.read.text(path).inputFiles())
 
 
+def is_part_file(path: str) -> bool:
+    """Whether a file is one of those that the tasks of a Spark job wrote."""
+    return path.rsplit("/", 1)[-1].startswith("part-")
+
+
 def spread_input(rows: DataFrame, path: str, splittable: bool = True) -> DataFrame:
     """Deal the rows to all cores if their files are too small, or too few and not ``splittable``, to keep them busy."""
     spark = rows.sparkSession
@@ -111,12 +149,14 @@ def spread_input(rows: DataFrame, path: str, splittable: bool = True) -> DataFra
 
 @contextmanager
 def _plain_parse_errors() -> Iterator[None]:
-    """Name the broken input file in one line. Spark meets it only while writing, deep in a Java trace."""
+    """Name the broken input file in one line. Spark meets it only in a task, deep in a Java trace."""
     try:
         yield
     except (Py4JJavaError, PySparkException) as error:
         if broken := re.search(r"while reading file (\S+)\..*?MALFORMED_RECORD", str(error), re.DOTALL):
             raise ValueError(f"{broken[1]} is invalid: it is not JSON of the expected shape.") from error
+        if broken := re.search(r"\S+ is invalid: record \d+ [a-zA-Z ]+\.", str(error)):
+            raise ValueError(unquote(broken[0])) from error
         raise
 
 
@@ -126,28 +166,24 @@ def _rename(rows: DataFrame, schema: str) -> DataFrame:
     return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in fields))
 
 
-def _read_json(spark: SparkSession, path: str, schema: str) -> tuple[DataFrame, bool]:
-    """Read each file in the layout it has, and tell if all are JSON Lines, as the part files of a Spark job are."""
-    key = schema.split()[0]
+def _read_json(spark: SparkSession, path: str, schema: str, order_column: str | None) -> DataFrame:
+    """Read each file in the layout it has. The part files of a Spark job are JSON Lines."""
     names = data_files(spark, path)
-    arrays = {name for name in names if not _is_part_file(name) and _holds_array(spark, name, key)}
-    if not arrays:
-        return _json_reader(spark).json(path, schema, mode="FAILFAST"), True
-    layouts = {True: sorted(arrays), False: [name for name in names if name not in arrays]}
-    parts = [
-        _json_reader(spark).json(paths, schema, multiLine=is_array, mode="FAILFAST")
-        for is_array, paths in layouts.items()
-        if paths
-    ]
-    return reduce(DataFrame.unionByName, parts), False
+    arrays = [name for name in names if not is_part_file(name) and _holds_array(spark, name, schema.split()[0])]
 
+    def lines(source: str | list[str]) -> DataFrame:
+        rows = _rename(_json_reader(spark).json(source, schema, mode="FAILFAST"), schema.lower())
+        return rows.withColumn(order_column, F.monotonically_increasing_id()) if order_column else rows
 
-def _json_reader(spark: SparkSession) -> DataFrameReader:
-    return spark.read.option("maxStringLen", 2**31 - 1)
+    if not arrays:
+        return lines(path)
+    order = [F.col("position").alias(order_column)] if order_column else []
+    rows = read_json_arrays(spark, arrays, schema).select("record.*", *order)
+    return rows.union(lines(sorted(others))) if (others := {*names} - {*arrays}) else rows
 
 
-def _is_part_file(path: str) -> bool:
-    return path.rsplit("/", 1)[-1].startswith("part-")
+def _json_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**_ANY_LENGTH)
 
 
 def _holds_array(spark: SparkSession, path: str, key: str) -> bool:

@@ -9,12 +9,15 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from cohortwise.functions.marks import MARK_COLUMNS, NUMERIC_MARKS
 from cohortwise.functions.text import WHITE_SPACE
 from cohortwise.session import limit_of, session_settings
 from cohortwise.sources import files, records, versions
+from cohortwise.sources.large_files import read_in_splits
+from cohortwise.sources.record_bounds import CsvRows
 
 # RFC 4180 quoting, with padding and line breaks inside cells left exactly as they are.
 _DIALECT = {
@@ -31,6 +34,9 @@ _NO_TEXT = "\0no text\0"
 # The files that one Spark job wrote differ only in their numbers, and share a header.
 _PART_NUMBERS = re.compile(r"/part-\d+(-[0-9a-f-]{36})-c\d+")
 
+_LINE_ENDS = r"(?<![\r\n])[\r\n]++\z"
+_MAX_HEADER_CHARS = 2**26
+
 
 def write_sheet(sheet: DataFrame, path: str) -> int:
     """Publish a CSV table with a header and nulls as empty cells. Returns its number of rows."""
@@ -49,7 +55,7 @@ def read_sheet(spark: SparkSession, candidates: str | Sequence[str], *, spread:
 
     ``id`` becomes a number and all other CSV cells stay text. Header names are stripped, unless the
     padding is all that tells two of them apart. Each CSV file is read by its own header, and the columns
-    that it lacks are empty.
+    that it lacks are empty. Many tasks share a large file, unless it is one of the parts that Spark wrote.
     """
     path = versions.resolve(spark, *([candidates] if isinstance(candidates, str) else candidates))
     if is_parquet := records.is_parquet(spark, path):
@@ -59,7 +65,16 @@ def read_sheet(spark: SparkSession, candidates: str | Sequence[str], *, spread:
         sheet = _read_csv(spark, path, _text_type, _stripped)
     if "id" not in sheet.columns:
         raise ValueError(f"The table at {path} has no id column.")
-    return records.spread_input(sheet, path, splittable=is_parquet) if spread else sheet
+    return records.spread_input(sheet, path, splittable=is_parquet or not sheet.inputFiles()) if spread else sheet
+
+
+def read_numbered_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """Read one CSV file like ``read_sheet``, with each row's 1-based ``position`` and null for every empty cell."""
+    header = _stripped(_header(spark, path))
+    if "id" not in header or "position" in header:
+        raise ValueError(f"The table at {path} needs an id column, and none named position.")
+    fields = [f"c{place} {_text_type(name)}" for place, name in enumerate(header)]
+    return _read_in_splits(spark, [path], fields, null_text="").select("position", "record.*").toDF("position", *header)
 
 
 def read_typed_sheet(spark: SparkSession, path: str) -> DataFrame:
@@ -107,23 +122,51 @@ def _read_csv(
 
     # A column is known by its name and, where a header repeats that, by which of them it is.
     position_of: dict[tuple[str, int], int] = {}
-    most_columns = (len(MARK_COLUMNS) + 1) * limit_of(spark, "courses")
-    options = {**_DIALECT, "multiLine": True, "nullValue": _NO_TEXT, "maxColumns": most_columns}
     parts = []
     for header, names in by_header.items():
         seen, fields = Counter(), []
         for name in header:
             seen[name] += 1
             fields.append(f"c{position_of.setdefault((name, seen[name]), len(position_of))} {type_of(name)}")
-        source = names if len(by_header) > 1 else path
-        parts.append(spark.read.options(**options).csv(source, ", ".join(fields), header=True))
+        exports = [name for name in names if not records.is_part_file(name)]
+        if exports:
+            parts.append(_read_in_splits(spark, exports, fields, _NO_TEXT).select("record.*"))
+        if written := sorted({*names} - {*exports}):
+            source = written if exports or len(by_header) > 1 else path
+            reader = spark.read.options(**_read_options(spark, _NO_TEXT), multiLine=True)
+            parts.append(reader.csv(source, ", ".join(fields), header=True))
     sheet = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
     return sheet.toDF(*(name for name, _ in position_of))
 
 
+def _read_in_splits(spark: SparkSession, paths: Sequence[str], fields: Sequence[str], null_text: str) -> DataFrame:
+    def parse(text: Column) -> Column:
+        return F.from_csv(F.regexp_replace(text, _LINE_ENDS, ""), ", ".join(fields), _read_options(spark, null_text))
+
+    by_line_end: dict[str, list[str]] = {}
+    for path in paths:
+        first_break = re.search(r"\r*\n|\r", "".join(_start(spark, path).split('"')[::2]) + "\n")
+        by_line_end.setdefault(first_break[0][-1], []).append(path)
+    parts = (read_in_splits(spark, own, CsvRows(line_end), parse) for line_end, own in by_line_end.items())
+    return reduce(DataFrame.union, parts)
+
+
+def _read_options(spark: SparkSession, null_text: str) -> dict[str, str]:
+    most_columns = (len(MARK_COLUMNS) + 1) * limit_of(spark, "courses")
+    options = {**_DIALECT, "nullValue": null_text, "maxColumns": most_columns}
+    return {name: str(value) for name, value in options.items()}
+
+
 def _header(spark: SparkSession, path: str) -> list[str]:
+    return next(filter(None, csv.reader(io.StringIO(_start(spark, path), newline=""))), [])
+
+
+def _start(spark: SparkSession, path: str) -> str:
+    """The start of a CSV file, to beyond the end of its header."""
+
     def has_whole_line(start: str) -> bool:
-        return any("\n" in unquoted or "\r" in unquoted for unquoted in start.lstrip().split('"')[::2])
+        if len(start) > _MAX_HEADER_CHARS:
+            raise ValueError(f"{path} is invalid: its header, or a quote in it, is never closed.")
+        return any("\n" in unquoted or "\r" in unquoted for unquoted in start.strip().split('"')[::2])
 
-    lines = io.StringIO(files.read_start(spark, path, has_whole_line), newline="")
-    return next(filter(None, csv.reader(lines)), [])
+    return files.read_start(spark, path, has_whole_line)

@@ -98,7 +98,8 @@ def test_each_csv_file_is_read_by_its_own_header(spark, tmp_path):
 def test_one_large_csv_file_is_dealt_to_all_cores(spark, tmp_path):
     (tmp_path / "table.csv").write_text("id,notes\n" + "".join(f"{number},{'x' * 10**5}\n" for number in range(400)))
     sheet = read_sheet(spark, str(tmp_path / "table.csv"), spread=True)
-    assert sheet.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
+    *by_split, spanning = (count for _, count in tuples(sheet.groupBy(F.spark_partition_id()).count()))
+    assert len(by_split) == spanning == spark.sparkContext.defaultParallelism and max(by_split) < 120
 
 
 def test_a_file_of_many_chunks_is_read_whole(spark, tmp_path):
