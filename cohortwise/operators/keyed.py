@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.errors import UnsupportedOperationException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import named
@@ -20,14 +21,17 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Col
     return rows.groupBy(*keys).agg(last, *named(totals)).select(*keys, "last.*", *totals)
 
 
-def upsert(target: DataFrame, changes: DataFrame, key: str, counts: Observation | None = None) -> DataFrame:
-    """Replace or add the rows in ``changes``, whose keys are distinct, and keep all others.
-
-    Each side is read once. ``counts`` observes how many rows are ``updated`` and ``inserted``.
-    """
-    old, new, row = F.col("old"), F.col("new"), F.struct(*target.columns)
+def upsert(target: DataFrame, changes: DataFrame, key: str) -> DataFrame:
+    """Replace or add the rows in ``changes``, whose keys are distinct, and keep all others. Each side is read once."""
+    row = F.struct(*target.columns)
     both = target.select(key, row.alias("old")).join(changes.select(key, row.alias("new")), key, "full")
-    if counts:
-        updated, inserted = F.count_if(old.isNotNull() & new.isNotNull()), F.count_if(old.isNull())
-        both = both.observe(counts, updated.alias("updated"), inserted.alias("inserted"))
-    return both.select(F.coalesce(new, old).alias("row")).select("row.*")
+    return both.select(F.coalesce("new", "old").alias("row")).select("row.*")
+
+
+def merge_into(table: str, changes: DataFrame, key: str) -> None:
+    """The same upsert, in place, for a table whose catalog supports ``MERGE INTO``."""
+    writer = changes.alias("changes").mergeInto(table, F.col(f"{table}.{key}") == F.col(f"changes.{key}"))
+    try:
+        writer.whenMatched().updateAll().whenNotMatched().insertAll().merge()
+    except UnsupportedOperationException as problem:
+        raise ValueError(f"The catalog of {table} can't merge. Load into a folder of buckets instead.") from problem

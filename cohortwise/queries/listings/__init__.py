@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortwise.operators import listings
 from cohortwise.operators.keyed import upsert
-from cohortwise.plans.listings import load_listings, preview, publish_listings, suggest_listings
+from cohortwise.plans.listings import (
+    listing_history,
+    load_listings,
+    preview,
+    publish_listings,
+    suggest_listings,
+    track_listings,
+)
 from cohortwise.session import materialize, work_folder
 from cohortwise.sources import schemas
 from cohortwise.sources.database import Database, read_database_table
@@ -25,7 +32,7 @@ def flatten_online_courses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_online_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of the load: the first three rows, with totals over the whole feed. Nothing is written."""
-    return preview(_entries(spark, data_dir))
+    return preview(listings.parse_entries(read_table(spark, data_dir, "listing_feed"), store=False))
 
 
 def listing_load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,6 +48,14 @@ def load_online_courses(spark: SparkSession, data_dir: str, load_time: str = LOA
     return read_records(spark, f"{output}/listings", schemas.LISTING)
 
 
+def track_listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every online course, after the feed is loaded one day of scrapes at a time."""
+    output, initial = work_folder(spark, "listing-history"), table_path(data_dir, "online_courses")
+    track_listings(spark, table_path(data_dir, "listing_feed"), output, initial)
+    history = listing_history(spark, output).read()
+    return history.select("id", "version", "action", "valid_from", "valid_to", *listings.LISTING_COLUMNS[1:])
+
+
 def top_listings_per_course(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best listings of every catalog course after the load."""
     changes = listings.winners(listings.flatten(_entries(spark, data_dir)))

@@ -46,6 +46,10 @@ class KeyedTable:
         rows = self._read_parts(manifest["parts"], StructType.fromJson(manifest["schema"]))
         return self._merge(rows) if len(manifest["parts"]) > 1 else rows
 
+    def last_batch(self, stream: str) -> int | None:
+        """The number of the last batch taken from a stream, if there was one."""
+        return (self._written or self._manifest())["batches"].get(stream)
+
     def upsert(self, changes: DataFrame, batch: tuple[str, int] | None = None) -> bool:
         """Commit ``changes``, unless their ``batch`` (stream id, number) is already in. Tells if it did."""
         manifest = self._written or self._manifest()

@@ -39,6 +39,7 @@ def spark(tmp_path_factory):
         "spark.eventLog.excludedPatterns": ",".join(UNREAD_EVENTS),
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.shuffle.partitions": "4",
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
     session = create_session("cohortwise-tests", settings)
