@@ -10,6 +10,7 @@ from dataclasses import asdict, dataclass, field
 from functools import reduce
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +18,42 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from cohortwise.domain import SEED
+from cohortwise.functions.columns import constant
 from cohortwise.learning.forest import Forest
 from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSettings
 from cohortwise.learning.training_set import TrainingSet
 from cohortwise.sources import files
 
+WEIGHTINGS = ("none", "balanced")
+
 _MIN_TASK_ROWS = 10_000
 
 
 @dataclass(frozen=True)
 class ClassifierSettings:
-    """``family`` is a class of ``pyspark.ml.classification``, or the dotted path of any other such estimator."""
+    """``family`` is a class of ``pyspark.ml.classification``, or the dotted path of any other such estimator.
+
+    With the ``class_weight`` "balanced", every class of the fitted rows gets the same total weight.
+    """
 
     family: str
     params: Mapping[str, Any] = field(default_factory=dict)
     seed: int = SEED
+    class_weight: str = "none"
 
     def __post_init__(self) -> None:
-        if not self.estimator().hasParam("probabilityCol"):
+        estimator = self.estimator()
+        if not estimator.hasParam("probabilityCol"):
             raise ValueError(f"{self.family} gives no probabilities.")
+        if self.class_weight not in WEIGHTINGS:
+            raise ValueError(f"The class weight is one of {', '.join(WEIGHTINGS)}, not {self.class_weight!r}.")
+        if self.weighted and not estimator.hasParam("weightCol"):
+            raise ValueError(f"{self.family} can't take class weights.")
+
+    @property
+    def weighted(self) -> bool:
+        """Whether rows weigh anything but 1."""
+        return self.class_weight != "none"
 
     def estimator(self) -> Estimator:
         """A new estimator with these settings."""
@@ -46,7 +64,7 @@ class ClassifierSettings:
 
     def parameters(self) -> dict:
         """The settings that a search varies."""
-        return dict(self.params)
+        return dict(self.params) | ({"class_weight": self.class_weight} if self.weighted else {})
 
 
 Settings = ForestSettings | ClassifierSettings
@@ -56,7 +74,14 @@ def settings_of(family: str, parameters: Mapping[str, Any], seed: int = SEED) ->
     """The settings of one of the two forests, or of a Spark ML classifier."""
     if family in (RANDOM_FOREST, EXTRA_TREES):
         return ForestSettings(family, **parameters, seed=seed)
-    return ClassifierSettings(family, dict(parameters), seed)
+    params = {name: value for name, value in parameters.items() if name != "class_weight"}
+    return ClassifierSettings(family, params, seed, parameters.get("class_weight", "none"))
+
+
+def class_weights(counts: np.ndarray, weighting: str) -> list[float]:
+    """The weight of a row of each class, given the classes' numbers of fitted rows."""
+    balanced = counts.sum() / np.maximum(np.count_nonzero(counts) * counts, 1)
+    return [1.0] * len(counts) if weighting == "none" else balanced.tolist()
 
 
 def learner_of(settings: Settings) -> type[Forest | Classifiers]:
@@ -120,7 +145,12 @@ def _fit(training: TrainingSet, settings: ClassifierSettings, cross_fit: bool) -
 
     @inheritable_thread_target(rows.sparkSession)
     def fit_without(fold: int) -> Model:
-        return settings.estimator().fit(rows.where(F.col("fold") != fold))
+        estimator, fitted = settings.estimator(), rows.where(F.col("fold") != fold)
+        if not settings.weighted:
+            return estimator.fit(fitted)
+        counts = training.counts[np.arange(len(training.counts)) != fold].sum(axis=0)
+        weight = constant(class_weights(counts, settings.class_weight), "array<double>")[F.col("label").cast("int")]
+        return estimator.fit(fitted.withColumn("weight", weight), {estimator.getParam("weightCol"): "weight"})
 
     left_out = range(len(training.counts)) if cross_fit else [-1]
     with ThreadPoolExecutor(len(left_out)) as pool:

@@ -17,6 +17,7 @@ from cohortwise.learning.settings import EXTRA_TREES, RANDOM_FOREST, ForestSetti
 from cohortwise.operators.evaluation import METRICS
 from cohortwise.plans import training
 from cohortwise.plans.backtest import backtest_retraining
+from cohortwise.plans.weighting import compare_weightings
 from cohortwise.session import small_table, work_folder
 from cohortwise.sources.records import read_parquet, read_records, table_path, table_paths
 
@@ -99,6 +100,14 @@ def compare_classifier_families(spark: SparkSession, data_dir: str) -> DataFrame
     return reduce(DataFrame.union, starmap(probabilities, report["candidates"].items()))
 
 
+def compare_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every student's probabilities from a logistic regression and a tree, each with and without balanced weights."""
+    output = work_folder(spark, "weightings")
+    training.split_table(spark, [table_path(data_dir, "grade_sheets")], f"{output}/splits")
+    compare_weightings(spark, f"{output}/splits", output)
+    return read_parquet(spark, f"{output}/predictions")
+
+
 def backtest_yearly_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a forest retrained every year would have said of each student, from their marks before they declared."""
     output = work_folder(spark, "backtest")
