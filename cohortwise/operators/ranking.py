@@ -13,6 +13,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortwise.session import materialize
+
 
 def with_running_total(
     rows: DataFrame, name: str, weight: Column, order: Column | str, bucket: Column, groups: Sequence[str] = ()
@@ -41,10 +43,19 @@ def with_running_total(
 
 def with_text_position(rows: DataFrame, name: str, text: str, groups: Sequence[str] = ()) -> DataFrame:
     """Number each group's rows from 1 in code-point order of a text that is distinct within the group."""
-    ranked = with_running_total(rows, name, F.lit(1), text, F.substring(text, 1, 4), groups)
+    ranged = with_sampled_range(rows, "_range", *groups, text)
+    ranked = with_running_total(ranged, name, F.lit(1), text, F.col("_range"), groups)
     return ranked.select(*rows.columns, F.col(name).cast("int"))
 
 
+def with_sampled_range(rows: DataFrame, name: str, *order: str) -> DataFrame:
+    """Cut any order into numbered ranges of about equal row counts, however alike the values start.
+
+    The bounds come from a sample. A checkpoint makes every use of the result, and any retry, see the same ones.
+    """
+    return materialize(rows.repartitionByRange(*order).withColumn(name, F.spark_partition_id()))
+
+
 def with_number_position(rows: DataFrame, name: str, number: str) -> DataFrame:
     """Number the rows from 1 in order of a distinct number. ``rows`` is read three times."""
     bucketed = with_range_bucket(rows, "_range", number)

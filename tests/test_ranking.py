@@ -8,7 +8,7 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from cohortwise.operators.ranking import exact_median, with_number_position, with_text_position
+from cohortwise.operators.ranking import exact_median, with_number_position, with_sampled_range, with_text_position
 from tests.support import table, tuples
 
 
@@ -24,6 +24,15 @@ def test_text_positions_follow_code_points(spark):
     assert tuples(with_text_position(rows, "place", "code"), "place", "code") == list(enumerate(texts, start=1))
 
 
+def test_a_million_codes_with_one_prefix_spread_evenly_and_keep_their_positions(spark):
+    number = F.col("id") * 7919 % 10**6
+    rows = spark.range(10**6).select(number.alias("number"), F.concat(F.lit("CS1000-"), 10**6 + number).alias("code"))
+    sizes = [count for _, count in with_sampled_range(rows, "range", "code").groupBy("range").count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 1.5 * 10**6 / 4
+    placed = with_text_position(rows, "place", "code")
+    assert placed.where(F.col("place") == F.col("number") + 1).count() == 10**6
+
+
 @pytest.mark.parametrize(
     "values",
     [
