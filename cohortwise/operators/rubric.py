@@ -95,7 +95,7 @@ class ScoringKey:
     """All versions of the key. It is configuration of a checked size, so it travels inside the query plan.
 
     ``departments`` lists each version's declared codes in order. ``points`` maps version, question and
-    answer to the points for each of those departments.
+    answer to the points for each of those departments. Questions keep the order of their first listing.
     """
 
     departments: dict[str, list[str]]

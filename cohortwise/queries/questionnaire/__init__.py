@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import fit, questionnaire, reliability, rubric, validity
+from cohortwise.operators import fit, funnel, questionnaire, reliability, rubric, validity
 from cohortwise.plans.questionnaire import check_rubric, revise_rubric
 from cohortwise.queries.warehouse import Warehouse
 from cohortwise.session import materialize, work_folder
@@ -30,6 +30,12 @@ def score_questionnaire(spark: SparkSession, data_dir: str) -> DataFrame:
     return questionnaire.department_scores(scored, "is_latest")
 
 
+def questionnaire_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every question, how many sittings reach it, stop at it, answer it or change their answer, and how fast."""
+    warehouse = Warehouse(spark, data_dir)
+    return funnel.question_funnel(warehouse.table("questionnaire_answers"), warehouse.key)
+
+
 def fit_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sitting's departments with their rank, fit tier and percentile."""
     return fit.tiers(materialize(Warehouse(spark, data_dir).sittings().select(*questionnaire.SITTING, "totals")))
