@@ -13,7 +13,9 @@ from pyspark.sql import SparkSession
 
 from cohortwise.plans import catalog, ingest, listings, monitoring, questionnaire, recommendation, tables, training
 from cohortwise.plans.backtest import backtest_retraining
+from cohortwise.plans.exports import convert_exports
 from cohortwise.plans.stages import Report, reported
+from cohortwise.plans.weighting import compare_weightings
 from cohortwise.queries import named_queries
 from cohortwise.session import create_session
 from cohortwise.sources.records import write_parquet
@@ -37,6 +39,7 @@ JOBS: Sequence[Callable[..., Report]] = (
     ingest.ingest_transcripts,
     ingest.nest_registrations,
     ingest.export_transcripts,
+    convert_exports,
     catalog.build_catalog,
     catalog.extract_catalog,
     catalog.reduce_catalog,
@@ -52,6 +55,7 @@ JOBS: Sequence[Callable[..., Report]] = (
     training.train_model,
     training.tune_families,
     training.compare_families,
+    compare_weightings,
     training.train_best_model,
     training.measure_leakage,
     backtest_retraining,
@@ -65,6 +69,9 @@ JOBS: Sequence[Callable[..., Report]] = (
     questionnaire.check_rubric,
     questionnaire.revise_rubric,
     listings.load_listings,
+    listings.merge_listings,
+    listings.track_listings,
+    listings.restore_listings,
     listings.publish_listings,
     listings.suggest_listings,
     follow_transcripts,
