@@ -7,7 +7,9 @@ repeated rows repeat and an empty table stays empty. The new column replaces one
 from __future__ import annotations
 
 import base64
+import sys
 from collections.abc import Callable
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ SEGMENT_CHARS = 2**14
 # tiktoken's matcher runs out of stack on a run of about a million characters.
 _MATCHER_CHARS = 2**18
 
+_CLASS = r"\\[pP]\{[^}]*\}|\\[dDsSwW]"
+
 
 def encode_texts(
     documents: DataFrame,
@@ -91,8 +95,30 @@ class _Encoder:
         if len(segment) <= _MATCHER_CHARS:
             return self.splitting.encode_ordinary(segment)
         self.unsplit = self.unsplit or _encoding(self.content, "(?s).+")
-        pieces = regex.finditer(self.pattern, segment)
-        return [token for piece in pieces for token in self.unsplit.encode_ordinary(piece[0])]
+        pieces = regex.finditer(self.pattern, segment.translate(stand_ins(set(segment), self.pattern)))
+        return [token for piece in pieces for token in self.unsplit.encode_ordinary(segment[slice(*piece.span())])]
+
+
+def stand_ins(characters: set[str], pattern: str) -> dict[int, str]:
+    """A translation under which ``regex`` splits a text just where tiktoken's matcher would.
+
+    The two know different versions of Unicode. A character that they put into different classes of the pattern is
+    replaced by one that ``regex`` puts where tiktoken puts the original.
+    """
+    classes, text = sorted(set(regex.findall(_CLASS, pattern))), "".join(characters)
+    single_bytes, tests = {bytes([byte]): byte for byte in range(256)}, list(map(regex.compile, classes))
+    matchers = (tiktoken.Encoding(own, pat_str=own, mergeable_ranks=single_bytes, special_tokens={}) for own in classes)
+    members = [set(matcher.decode(matcher.encode_ordinary(text))) for matcher in matchers]
+
+    def by_regex(character: str) -> tuple[bool, ...]:
+        return tuple(bool(test.match(character)) for test in tests)
+
+    @cache
+    def example(wanted: tuple[bool, ...]) -> str:
+        return next(other for other in map(chr, range(0xA0, sys.maxunicode)) if by_regex(other) == wanted)
+
+    by_tiktoken = {character: tuple(character in own for own in members) for character in characters}
+    return {ord(character): example(own) for character, own in by_tiktoken.items() if own != by_regex(character)}
 
 
 def _encoding(content: bytes, pattern: str) -> tiktoken.Encoding:

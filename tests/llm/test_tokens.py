@@ -122,10 +122,18 @@ def test_every_odd_row_is_encoded_as_a_whole_and_decoded_exactly(spark, name):
     assert decode_tokens(encode_texts(documents(spark, []), path), path).isEmpty()
 
 
-def test_a_run_too_long_for_the_library_survives_the_round_trip(spark):
+def test_a_run_too_long_for_the_library_survives_the_round_trip(spark, encoding):
     path, text = vocabulary_path("byte_bpe_50k.tiktoken"), "start" + " " * 1_200_000 + "end"
     [row] = decode_tokens(encode_texts(documents(spark, [(1, text)]), path), path).collect()
-    assert row["decoded"] == text.encode() and len(row["token_ids"]) == 1_200_001
+    start, space, end = encoding.encode_ordinary("start  end")
+    assert row["decoded"] == text.encode() and row["token_ids"] == [start, *[space] * 1_199_999, end]
+
+
+def test_ids_are_the_librarys_however_long_a_text_goes_without_a_boundary(spark, encoding):
+    points = [point for point in range(0x80, 0x34000) if not 0xD800 <= point < 0xE000]
+    texts = ["日，" * count + "\u0558's" for count in (1000, 140_000)] + ["'s".join(map(chr, points))]
+    encoded = encode_texts(documents(spark, list(enumerate(texts))), vocabulary_path("byte_bpe_50k.tiktoken"))
+    assert [ids == encoding.encode_ordinary(text) for _, text, _, ids in tuples(encoded)] == [True] * 3
 
 
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, encoding):
