@@ -97,7 +97,8 @@ def score_documents(
     A null text is empty and has the end alone; texts of any length are scored whole. Where ``training`` is null the
     row is held out, and without any training row every token is the one unknown word and scores 0. Null and
     repeated ids are kept, and repeated rows count each time. An empty table gives an empty result, and other
-    columns never matter. Scores depend on the model and the rows, never on their order or partitioning.
+    columns never matter. Nothing is ranked, so no tie needs breaking: equal texts get equal scores. Scores depend on
+    the model and the rows, never on their order or partitioning.
     """
     texts = documents.select(column(id_column).cast("long"), is_true(training), text_of(text_column).cast("binary"))
     index = NgramIndex.of(texts.toDF("id", "training", "text"), model.order, model.block_bytes, model.fan_out)

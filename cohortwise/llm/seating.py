@@ -8,17 +8,13 @@ With discount d, the arrangements of c customers at t tables weigh S(c, t) toget
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 
 import numpy as np
 
+from cohortwise.llm.table_counts import Opening, move_tables
+
 ENUMERATED_CUSTOMERS = 512
 _CELLS_AT_ONCE = 2**18
-_BISECTIONS = 50
-_NORMAL_TABLES = 25
-
-# For dishes, and for numbers of tables that they have (dishes by cases): the weight of opening one more.
-Opening = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def reseat(
@@ -26,8 +22,8 @@ def reseat(
 ) -> np.ndarray:
     """Draw each dish's new number of tables t, with weight S(c, t) times the weights of opening tables 2 to t.
 
-    Dishes of up to ``ENUMERATED_CUSTOMERS`` are drawn exactly. For larger ones the distribution is narrow, and the
-    draw matches its saddle-point mean and variance, so the most frequent word costs no more than a rare one.
+    Dishes of up to ``ENUMERATED_CUSTOMERS`` are drawn from a list of these weights. Larger ones take
+    Metropolis-Hastings steps under the same distribution, so the most frequent word costs little more than a rare one.
     """
     drawn = np.minimum(customers, 1)
     stirling = log_stirling(min(customers.max(initial=1), ENUMERATED_CUSTOMERS), discount)
@@ -39,8 +35,9 @@ def reseat(
             weights[:, 1:] += np.log(opening(dishes, np.arange(1, weights.shape[1])[None, :])).cumsum(axis=1)
             reached = np.exp(weights - weights.max(axis=1, keepdims=True)).cumsum(axis=1)
             drawn[dishes] += (reached < random.random((len(dishes), 1)) * reached[:, -1:]).sum(axis=1)
-    large = np.flatnonzero(customers > ENUMERATED_CUSTOMERS)
-    drawn[large] += _further_tables(customers[large] - 1, opening(large, tables[large, None])[:, 0], discount, random)
+    if len(large := np.flatnonzero(customers > ENUMERATED_CUSTOMERS)):
+        present = tables[large].clip(1, customers[large])
+        drawn[large] = move_tables(large, customers[large], present, discount, opening, random)
     return drawn
 
 
@@ -53,19 +50,3 @@ def log_stirling(most: int, discount: float) -> np.ndarray:
         table[seated + 1, 1 : seated + 1] = np.logaddexp(joining, table[seated, :seated])
         table[seated + 1, seated + 1] = 0.0
     return table
-
-
-def _further_tables(others: np.ndarray, weight: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
-    """The tables that the customers after the first open. The saddle point z solves weight z (1-z)^(d-1) = others."""
-    low, high = np.full(len(others), -700.0), np.full(len(others), 700.0)
-    for _ in range(_BISECTIONS):
-        log_odds = (low + high) / 2
-        log_rest = -np.logaddexp(0, log_odds)
-        too_high = log_odds + discount * log_rest > np.log(others / weight)
-        low, high = np.where(too_high, low, log_odds), np.where(too_high, log_odds, high)
-    mean = -weight * np.expm1(discount * log_rest) / discount
-    variance = mean - others / (1 + (1 - discount) * np.exp(log_odds))
-    rounded = np.rint(random.normal(mean, np.sqrt(np.maximum(variance, 0)))).clip(0, others).astype(np.int64)
-    # Near no tables or one for everybody, a rounded normal would be clipped and so biased.
-    near_an_end = np.minimum(mean, others - mean) < _NORMAL_TABLES
-    return np.where(near_an_end, random.binomial(others, np.minimum(mean / others, 1)), rounded)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.language_model import PitmanYor, score_documents
 from cohortwise.llm.seating import log_stirling, reseat
+from cohortwise.llm.table_counts import log_arrangements, move_tables
 from tests.llm.corpus import ODD_TEXTS, documents, lower_ascii, numbered, prose, with_clashes, words
 from tests.support import assert_same_rows, tuples
 
@@ -91,6 +92,30 @@ def test_reseating_draws_from_the_exact_distribution(customers, weight):
     assert drawn.var() == pytest.approx(exact @ tables**2 - (exact @ tables) ** 2, rel=0.15)
 
 
+@pytest.mark.parametrize("discount", [0.05, 0.5, 0.8, 0.95])
+def test_the_integral_gives_the_stirling_numbers_of_the_recurrence(discount):
+    for customers in (513, 2000):
+        found = log_arrangements(np.full(customers, customers), np.arange(1, customers + 1), discount)
+        assert found + math.lgamma(customers + 1) == pytest.approx(log_stirling(customers, discount)[-1, 1:], abs=1e-8)
+    c, t = 10**9, np.array([2, 30, 10**4, 10**7, 5 * 10**8, 10**9 - 3])
+    cases = (c + 1, t), (c, t - 1), (c, t)
+    both, opened, joined = (log_arrangements(np.full(6, seated), tables, discount) for seated, tables in cases)
+    assert both + math.log(c + 1) == pytest.approx(np.logaddexp(opened, joined + np.log(c - discount * t)), abs=1e-3)
+
+
+@pytest.mark.parametrize("strength", [0.5, 60, 10**6])
+def test_large_dishes_keep_the_exact_distribution_when_the_weight_depends_on_the_tables(strength):
+    def opening(dishes, held):
+        return strength + 0.5 * held + 0 * dishes[:, None]
+
+    logs = log_stirling(600, 0.8)[600, 1:] + np.append(0, np.log(strength + 0.5 * np.arange(1, 600)).cumsum())
+    exact, chance = np.exp(logs - np.logaddexp.reduce(logs)), np.random.default_rng(0)
+    before = 1 + chance.choice(600, 8000, p=exact)
+    after = move_tables(np.arange(8000), np.full(8000, 600), before, 0.8, opening, chance)
+    assert np.abs(np.bincount(after, minlength=601)[1:].cumsum() / 8000 - exact.cumsum()).max() < 0.015
+    assert np.corrcoef(before, after)[0, 1] < 0.5
+
+
 def test_scores_agree_with_the_sequential_sampler_and_beat_unigrams(spark):
     texts = [patterned_text(seed) for seed in range(260)]
     training = [gram for text in texts[:200] for gram in grams(text, 3)]
