@@ -106,6 +106,65 @@ TEXTS = {
     "Unlicense": _UNLICENSE,
 }
 
+# For long licences, what ``licenses.digests`` gives for the published text: its digest and its verbatim digest. The
+# Apache licence has two more, for its terms without the appendix.
+PUBLISHED_DIGESTS = {
+    "Apache-2.0": (
+        "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2",
+        "94682a8b2cc23ae3196ba3470083d5c6c2cc56d0d320c2bd256c5c7de2182566",
+        "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa",
+        "b09e48379efb3bf53c5c950d904ebea346e7e8f0320a4d6db6406eebdc0fe1e9",
+    ),
+    "Artistic-1.0-Perl": (
+        "e1fa9a11cce5cc6214496f02833af373a6b77897fa3287b804c2488f505d058c",
+        "0b2d9a8f02e70510bb78040ef79d0182a1ce0aeaffaab13a274e46e7ec26faa2",
+    ),
+    "CC0-1.0": (
+        "adb25dc8d6e34f9bcaa2b17100b978782d6f5df74fee9c6f0c335bb8d43c4fdf",
+        "a1c5451395262a9c57097cf8ed1be6259bce24f74691c20b350916c920658336",
+    ),
+    "GFDL-1.2-only": (
+        "a0ddd2d251f642af28cc6a36a7ce0b2d333e47eb65a80860434965598c2b74b2",
+        "f247ea6d6414843c09da50627eee0871d36026d1c8a42788fcb2b2ab01418c9c",
+    ),
+    "GFDL-1.3-only": (
+        "ea3bd4e25191f5d44ef6ba2606606671883552d027499d4332f3b28fa5869bc6",
+        "709adc98f198079eee3d47286125aa17ad0c8352759a2fc9ad97a1beebcda842",
+    ),
+    "GPL-1.0-only": (
+        "1c64f8d04acc1780bcf82d7c0d654657f81e65150555b767df4b20c6917f5649",
+        "9d7957b51f2267c8c5ad476dbb3988caa786cbd8724c943959811c8e7832c23a",
+    ),
+    "GPL-2.0-only": (
+        "779182b0660b3ee80a61621f756a166c890d66c4681c2a6cf354bc95107e5a5c",
+        "31def3102b364f8781c78ce56245f40563df3bc7f34a77f701b521ed49780f02",
+    ),
+    "GPL-3.0-only": (
+        "9600d9e2b1837d57635f0d93712569a9232291d00f0c0d121081d8b001893002",
+        "e0641ea9d84180e39f100795320adb0a978becc41a6c2d37f0b607da58c09ba4",
+    ),
+    "LGPL-2.0-only": (
+        "dc10e8d37e0cfbd6cf4d0532497e174038043083d095eb6ac5942801340d7756",
+        "3536a03a4f82d3c94c13bfcb3a54ab9fa7fbed4f0cdf9c923f6d1cd67bf139f1",
+    ),
+    "LGPL-2.1-only": (
+        "65f9d69e230452048295bc3bc4aedf0d3db1822bfafd38717e334b4a6133a24b",
+        "d8a72675d23fc44e6b1f558f4f4e60abeb3560df58bd5a475bea4dae04a5503e",
+    ),
+    "LGPL-3.0-only": (
+        "4a580792cb8f56b6782e024b0245ef6fd5fc67873fca50a2ea4d853b0e645bd7",
+        "492b82ddc82a49b3cbdd582f892fb219b5f5cf9860b5b438db730e41b7b54695",
+    ),
+    "MPL-1.1": (
+        "1f7415a12d5be39fcda5213096f5ce78931b1699957e13f63bbf73990a387782",
+        "0681c93d88621f00c0fd4af9e1a2cbc5561de76df757c144199d57a7baf7a2ce",
+    ),
+    "MPL-2.0": (
+        "1ad75b369e4e70a88e672e50e3e71cf8f93cdda3a54d15eeba5341c3331f51af",
+        "38012e6a06af79770946c2e6f2ab20888eaeaa97943326ae9bf6a7a7bacc9a61",
+    ),
+}
+
 # What licences are called in titles and notices.
 NAMES = {
     "0BSD": "BSD Zero Clause License",

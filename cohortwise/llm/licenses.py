@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cohortwise.functions.columns import once
 from cohortwise.llm.columns import column, text_of
-from cohortwise.llm.known_licenses import built_in_texts
+from cohortwise.llm.known_licenses import PUBLISHED_DIGESTS, built_in_texts
 from cohortwise.session import broadcast_if_small, small_table
 
 # Spellings that the SPDX matching guidelines count as the same, in lower case and without spaces or hyphens.
@@ -40,13 +40,24 @@ EQUIVALENT_SPELLINGS = {
     "wilful": "willful",
 }
 
+# Words that state terms, or begin a licence. None is part of a holder's name, so a notice ends before it.
+TERMS_WORDS = (
+    "all any are available be can commercial distributed do everyone except for forbidden free granted has have if "
+    "in is it licence licenced license licensed may must no non not on only or permission personal prohibited "
+    "proprietary redistribution released see shall some subject that this to under unless use will with without you"
+).split()
+
+# Words after "copyright" with which a wrapped line of a licence may begin. They don't make a notice.
+NO_HOLDER_WORDS = "and disclaimer holder holders interest law laws notice notices owner owners statement the".split()
+
 _FRAMING = r"[^\p{L}\p{N}\n]{0,20}"
-# A notice has a sign, a year or a placeholder. A wrapped line that begins "copyright notice" or "(c) You" has none.
-_COPYRIGHT_LINE = (
-    rf"{_FRAMING}(?:copyright:? *(?:©|\(c\)|\d{{4}}|[<\[{{])|©|\(c\) *(?:\d{{4}}|copyright))[^\n]*"
-    rf"(?:(\s*){_FRAMING}all rights reserved)?"
-)
-_LIST_MARK = rf"{_FRAMING}(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)](?= )"
+_DATED = r"(?:\bcopyright:? *(?:©|\(c\)|(?=\d{4}|[<\[{]))|©|\(c\) *(?=\d{4}|copyright))"
+# A holder's name runs to the end of its sentence or line. The full stop of an initial or a company's form ends nothing.
+_NAME_PART = rf"[ ,]*+(?![^\p{{L}}\s]*(?:{'|'.join(TERMS_WORDS)})(?![\p{{L}}\p{{N}}@]))[^\s,;]*[^\s,;.]"
+_HOLDER = rf"(?:{_NAME_PART}(?:(?<=\b\p{{L}}|\bco|\bcorp|\binc|\bltd|\d{{4}})\.)?){{0,24}}+"
+_UNDATED = rf"^{_FRAMING}copyright:? (?! *(?:{'|'.join(NO_HOLDER_WORDS)})\b){_HOLDER}(?=\.? *$|\.? *all rights)"
+_NOTICE = rf"(?:{_DATED}{_HOLDER}|{_UNDATED})(?:\.?(\s*){_FRAMING}all rights reserved)?"
+_LIST_MARK = rf"(?:^{_FRAMING}|[.:;] +\(?)(?:\d{{1,2}}|[a-z]|[ivx]{{2,4}})[.)](?= )"
 
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
@@ -68,37 +79,68 @@ def scan_licenses(
 
     Returns the id, ``line_number``, the SHA-256 ``digest`` and ``license_id``. Each input row gives one row for its
     entire text, with a null line number and, unless it is a known licence, a null ``license_id``. Each line that is
-    a known notice gives one more, numbered from 1. Case, white space, punctuation, list marks, copyright lines and
-    equivalent spellings don't count; any other change does.
+    a known notice gives one more, numbered from 1. Case, white space, punctuation, list marks, copyright notices and
+    equivalent spellings don't count; any other change does, even on the line of a notice. The built-in licences
+    include the long ones, which are known by the digests of their published texts.
 
     A null text is empty, and a text of which nothing counts matches nothing. Texts of any length are digested
     whole. If licences share a digest, the first identifier in order wins. Null ids are kept, repeated rows repeat,
     an empty table gives an empty result, and other columns never matter. The documents are never shuffled.
     """
-    licenses = built_in_licenses(documents.sparkSession) if licenses is None else licenses
+    spark, published = documents.sparkSession, PUBLISHED_DIGESTS if licenses is None else {}
+    listed = ({"id": identifier, "digest": digest} for identifier, own in published.items() for digest in own)
     known = (
-        _digests(licenses, F.col("license_id"), text_of("text"))
+        digests(built_in_licenses(spark) if licenses is None else licenses, F.col("license_id"), text_of("text"))
         .where("line_number IS NULL AND digest != sha2('', 256)")
-        .groupBy("digest")
-        .agg(F.min("id").alias("license_id"))
+        .select("id", "digest")
+        .union(small_table(spark, listed, "id string, digest string"))
     )
+    known = broadcast_if_small(known.groupBy("digest").agg(F.min("id").alias("license_id")), max_rows=200_000)
     return (
-        _digests(documents, column(id_column), text_of(text_column))
-        .join(broadcast_if_small(known, max_rows=200_000), "digest", "left")
+        digests(documents, column(id_column), text_of(text_column))
+        .join(known, "digest", "left")
+        .join(known.toDF("verbatim_digest", "verbatim_id"), "verbatim_digest", "left")
+        .withColumn("license_id", F.coalesce("license_id", "verbatim_id"))
         .where("line_number IS NULL OR license_id IS NOT NULL")
         .select(F.col("id").alias(id_column), "line_number", "digest", "license_id")
     )
 
 
-def _digests(rows: DataFrame, identifier: Column, text: Column) -> DataFrame:
-    """Rows of id, line_number and digest, for each entire text and each of its lines."""
-    # The line breaks inside a copyright notice stay, so that later lines keep their numbers.
-    plain = F.regexp_replace(F.lower(text), f"(?md)^(?:{_COPYRIGHT_LINE}|{_LIST_MARK})", "$1")
-    bare = F.regexp_replace(F.replace(plain, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+def digests(rows: DataFrame, identifier: Column, text: Column) -> DataFrame:
+    """Rows of ``id``, ``line_number`` and ``digest``, for each entire text and each of its lines.
+
+    Where notices and list marks end depends on how a text is wrapped, and a long licence has many of its own. An
+    entire text that has any therefore also gets a ``verbatim_digest``, in which they stay.
+    """
+    lowered = F.replace(F.replace(F.lower(text), F.lit("\r\n"), F.lit("\n")), F.lit("\r"), F.lit("\n"))
+    verbatim = F.replace(_bare("lowered"), F.lit("\n"))
     forms = F.concat(F.array(F.replace("bare", F.lit("\n"))), F.split("bare", "\n"))
-    spelled = reduce(lambda form, pair: F.replace(form, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), F.col("form"))
     return (
-        rows.select(identifier.alias("id"), once(bare).alias("bare"))
-        .select("id", F.posexplode(forms).alias("line_number", "form"))
-        .select("id", F.nullif("line_number", F.lit(0)).alias("line_number"), F.sha2(spelled, 256).alias("digest"))
+        rows.select(identifier.alias("id"), once(lowered).alias("lowered"))
+        .withColumn("plain", once(_plain(F.col("lowered"))))
+        .withColumn("verbatim", once(F.when(F.col("plain") != F.col("lowered"), _digest(verbatim))))
+        .select("id", "verbatim", once(_bare("plain")).alias("bare"))
+        .select("id", "verbatim", F.posexplode(forms).alias("place", "form"))
+        .select(
+            "id",
+            F.nullif("place", F.lit(0)).alias("line_number"),
+            _digest(F.col("form")).alias("digest"),
+            F.when(F.col("place") == 0, F.col("verbatim")).alias("verbatim_digest"),
+        )
     )
+
+
+def _plain(text: Column) -> Column:
+    """A text without notices and list marks. The line breaks in a notice stay, so later lines keep their numbers."""
+    has_notice = text.contains("copyright") | text.contains("©") | text.contains("(c)")
+    without_notices = F.when(has_notice, F.regexp_replace(text, f"(?md){_NOTICE}", "$1")).otherwise(text)
+    return F.regexp_replace(without_notices, f"(?md){_LIST_MARK}", "")
+
+
+def _bare(text: str) -> Column:
+    return F.regexp_replace(F.replace(text, F.lit("&"), F.lit("and")), r"[^\p{L}\p{N}\n]+", "")
+
+
+def _digest(form: Column) -> Column:
+    spelled = reduce(lambda text, pair: F.replace(text, *map(F.lit, pair)), EQUIVALENT_SPELLINGS.items(), form)
+    return F.sha2(spelled, 256)

@@ -3,13 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import re
 import textwrap
+from pathlib import Path
 
-from cohortwise.llm.known_licenses import TEXTS
-from cohortwise.llm.licenses import read_licenses, scan_licenses
+import pytest
+
+from cohortwise.llm.known_licenses import TEXTS, built_in_texts
+from cohortwise.llm.licenses import EQUIVALENT_SPELLINGS, read_licenses, scan_licenses
+from cohortwise.llm.queries import license_findings
+from cohortwise.sources.records import read_table
 from tests.llm.corpus import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support import assert_same_rows, tuples
 
+PUBLISHED = Path("/usr/share/common-licenses")
+
 
 def entire_texts(spark, texts, licenses=None):
     found = scan_licenses(documents(spark, list(enumerate(texts))), licenses).where("line_number IS NULL")
@@ -41,6 +49,51 @@ def test_any_other_change_counts(spark):
     assert entire_texts(spark, [*texts, TEXTS["Apache-2.0"].replace("2.0", "1.1")]) == [None] * 4
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="This system doesn't ship the published texts.")
+def test_long_licences_are_found_as_entire_texts(spark):
+    names = {"GPL-2": "GPL-2.0-only", "GPL-3": "GPL-3.0-only", "LGPL-3": "LGPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only"}
+    cases = []
+    for name in (*names, "Apache-2.0", "MPL-2.0", "CC0-1.0"):
+        text = (PUBLISHED / name).read_text()
+        own_notice = "Copyright 2020 Example Org\n\n" + text.replace("[yyyy] [name of copyright owner]", "2020 Ex, Inc.")
+        forms = text, own_notice, " ".join(text.split()), textwrap.fill(text.upper(), 53), text.replace("\n", "\r")
+        cases += [*((form, names.get(name, name)) for form in forms), (text.replace(" not ", " ", 1), None)]
+    assert entire_texts(spark, [text for text, _ in cases]) == [name for _, name in cases]
+
+
+def test_only_the_notice_itself_is_removed(spark):
+    notices = [
+        "Copyright Example Org and contributors",
+        "copyright 2019-2021, 2023 j. r. example <jr@example.org> & the example authors.",
+        "Copyright (c) 2020 Example, Inc. and its affiliates. All rights reserved.",
+    ]
+    riders = [f"Copyright 2020 Ex{end} Commercial use is forbidden." for end in (".", ",", ", Inc.", "")]
+    texts = [f"{line}\n\n{TEXTS['MIT']}" for line in (*notices, *riders, "Copyright Ex, for friends only")]
+    assert entire_texts(spark, texts) == ["MIT"] * 3 + [None] * 5
+    headed = {"MIT": f"MIT License\n\nCopyright (c) 2020 Ex\n\n{TEXTS['MIT']}"}
+    headed["BSD-3-Clause"] = f"© 2020 Ex\n{TEXTS['BSD-3-Clause']}"
+    texts = [text.replace("\n", line_end) for text in headed.values() for line_end in " \r"]
+    texts.append("(c) 2020 Ex. Licensed under CC BY-NC 4.0.")
+    assert entire_texts(spark, texts) == ["MIT", "MIT", "BSD-3-Clause", "BSD-3-Clause", "CC-BY-NC-4.0"]
+
+
+def test_the_query_finds_the_lines_that_plain_python_does(spark, data_dir):
+    def canonical(text):
+        form = "".join(filter(str.isalnum, re.sub(r"^copyright (\(c\) )?\d{4} [^.]*\.", "", text.lower())))
+        for spelling, usual in EQUIVALENT_SPELLINGS.items():
+            form = form.replace(spelling, usual)
+        return form
+
+    known = {canonical(text): name for name, text in built_in_texts()}
+    expected = [
+        (key, number, known[canonical(line)])
+        for key, text in tuples(read_table(spark, data_dir, "documents"), "doc_id", "text")
+        for number, line in enumerate(text.split("\n"), start=1)
+        if canonical(line) in known and not re.match("(?i)copyright.*all rights reserved", line)
+    ]
+    assert tuples(license_findings(spark, data_dir).dropna().drop("digest")) == expected != []
+
+
 def test_notices_are_found_by_line_and_every_odd_row_gets_a_digest(spark):
     notices = "Copyright 2020 Example\nAll rights reserved.\nRELEASED under the MIT licence\nNot under the MIT License."
     rows = numbered([*ODD_TEXTS, f"{prose(1, 120_000)}\nLicensed under CC BY-NC 4.0.", notices])
