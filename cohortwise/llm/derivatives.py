@@ -16,7 +16,7 @@ from cohortwise.session import materialize
 MAX_INFLATED_BYTES = 2**28
 
 
-def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BYTES) -> DataFrame:
+def derive_records(records: DataFrame, max_inflated_bytes: int | None = MAX_INFLATED_BYTES) -> DataFrame:
     """Turn each response (``header``, ``block``) into a metadata record and, if it is HTML or text, a conversion.
 
     Both refer to the response by its id, URI and date, and carry its date so that reruns agree. The metadata is
@@ -26,10 +26,11 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BY
     ``header`` and ``block``.
 
     Other types of record, and null headers, give nothing. A response that can't be read (a null or empty block,
-    a broken or unknown encoding, a payload that inflates beyond ``max_inflated_bytes``) gets metadata that names
-    the error. Fields that a header lacks are left out, and of a repeated field the first counts. Payloads of any
-    length are converted whole. Repeated rows give repeated records, an empty table gives none, and other columns
-    never matter. Nothing is shuffled.
+    a broken, cut-off or unknown encoding, a payload that inflates beyond ``max_inflated_bytes``, unless that is None)
+    gets metadata that names the error. The conversion of a damaged block, which hasn't its stated length, is marked
+    ``WARC-Truncated``. Fields that a header lacks are left out, and of a repeated WARC or HTTP field the first counts.
+    Payloads of any length are converted whole. Repeated rows give repeated records, an empty table gives none, and
+    other columns never matter. Nothing is shuffled.
     """
     header, block, source, http = (F.col(name) for name in ("header", "block", "source", "http"))
     stated = ("Record-ID", "Target-URI", "Date", "Block-Digest", "Payload-Digest")
@@ -60,6 +61,7 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BY
         "WARC-Refers-To": source["Record-ID"],
         "WARC-Concurrent-To": F.col("sibling"),
         "WARC-Source-Payload-Digest": F.col("source_digest"),
+        "WARC-Truncated": F.when((F.col("warc_type") == "conversion") & ~source["complete"], "unspecified"),
         "Content-Type": F.col("media_type"),
     }
     return (
@@ -78,9 +80,15 @@ def derive_records(records: DataFrame, max_inflated_bytes: int = MAX_INFLATED_BY
     )
 
 
-def build_derivatives(spark: SparkSession, archives: str, output: str) -> dict[str, int]:
-    """Read WARC files, publish their derivatives as WARC files in ``wat`` and ``wet``, and count the records."""
-    records = materialize(derive_records(warc.read_warc(spark, archives)).select("warc_type", "header", "block"))
+def build_derivatives(
+    spark: SparkSession, archives: str, output: str, max_inflated_bytes: int | None = MAX_INFLATED_BYTES
+) -> dict[str, int]:
+    """Read WARC files, publish their derivatives as WARC files in ``wat`` and ``wet``, and count the records.
+
+    An empty archive gives files without records.
+    """
+    derived = derive_records(warc.read_warc(spark, archives), max_inflated_bytes)
+    records = materialize(derived.select("warc_type", "header", "block"))
     return {
         kind: warc.write_warc(records.where(F.col("warc_type") == kind), f"{output}/{folder}")
         for kind, folder in (("metadata", "wat"), ("conversion", "wet"))

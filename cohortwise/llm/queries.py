@@ -12,6 +12,7 @@ from cohortwise.llm.alignment import align_tokens, count_links, rate_links
 from cohortwise.llm.byte_pairs import decode_tokens, encode_texts
 from cohortwise.llm.chats import digest_chats, format_chats
 from cohortwise.llm.columns import text_of
+from cohortwise.llm.derivatives import derive_records
 from cohortwise.llm.embeddings import ProjectionSearch, group_near_vectors
 from cohortwise.llm.extraction import extract_main_text
 from cohortwise.llm.language_model import score_documents
@@ -23,6 +24,7 @@ from cohortwise.llm.spellings import group_spellings, word_occurrences
 from cohortwise.llm.storage import SMALL_BATCHES, settle, store
 from cohortwise.llm.token_counts import count_tokens
 from cohortwise.llm.vocabularies import vocabulary_path
+from cohortwise.llm.warc import read_warc
 from cohortwise.session import session_settings
 from cohortwise.sources.records import read_table
 
@@ -94,6 +96,11 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mixer.plan(standard_targets(mixer))
 
 
+def archive_derivatives(spark: SparkSession, archives: str) -> DataFrame:
+    """The metadata and conversion records of all responses in a WARC file, or in a folder of them."""
+    return derive_records(read_warc(spark, archives))
+
+
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every long and recurring word of the documents, with the more frequent spelling that it is a variant of."""
     return standard_spellings(word_occurrences(_documents(spark, data_dir), MIN_WORD_LENGTH))

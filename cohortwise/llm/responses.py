@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import codecs
 import hashlib
 import re
 import zlib
+from functools import partial
 
 import zstandard
 
@@ -22,6 +24,7 @@ _HEADER = re.compile(r"\n([^\s:]+):(.*(?:\n[ \t].*)*)")
 _CHUNK = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _LOOKS_LIKE_HTML = re.compile(rb"(?:\xef\xbb\xbf)?\s*<[!a-zA-Z]")
+_GZIP_MAGIC = b"\x1f\x8b"
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 
 # The attribute in which each element names another resource.
@@ -31,15 +34,21 @@ _LINK_ATTRIBUTES |= dict.fromkeys(("audio", "embed", "iframe", "img", "script",
 # Browsers look for a page's own statement of its encoding in so many bytes.
 _PRESCAN_BYTES = 1024
 
+# Encodings that browsers read as a superset, by the WHATWG Encoding Standard.
+_READ_AS = {"ascii": "cp1252", "iso8859-1": "cp1252", "iso8859-9": "cp1254", "gb2312": "gb18030", "euc_kr": "cp949"}
 
-def read_response(block: bytes, max_inflated_bytes: int) -> dict:
+# So few compressed bytes can't inflate far beyond the limit before it is checked.
+_INFLATED_AT_ONCE = 1024
+
+
+def read_response(block: bytes, max_inflated_bytes: int | None) -> dict:
     """The fields of ``RESPONSE``. The payload is the body without its transfer encoding, as archives digest it."""
     head, body = [*_HEAD_END.split(block, maxsplit=1), b""][:2]
     head = head.decode("latin-1")
     if not (status := _STATUS.match(head)):
         return {"error": "not-http"}
     headers = [(name, " ".join(value.split())) for name, value in _HEADER.findall(head)]
-    stated = {name.lower(): value.lower() for name, value in headers}
+    stated = {name.lower(): value.lower() for name, value in reversed(headers)}
     payload = _join_chunks(body) if "chunked" in stated.get("transfer-encoding", "") else body
     content_type = stated.get("content-type", "")
     media_type = content_type.partition(";")[0].strip()
@@ -72,22 +81,31 @@ def _join_chunks(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or chunk else body
 
 
-def _inflate(payload: bytes, encoding: str, limit: int) -> bytes:
-    if encoding in ("", "identity"):
+def _inflate(payload: bytes, encoding: str, limit: int | None) -> bytes:
+    """Undo a content encoding, in all the members or frames that the payload has."""
+    if encoding in ("", "identity") or not payload:
         return payload
+    if encoding in ("gzip", "x-gzip", "deflate"):
+        framing = 32 + zlib.MAX_WBITS if payload.startswith((_GZIP_MAGIC, b"\x78")) else -zlib.MAX_WBITS
+        new_member = partial(zlib.decompressobj, framing)
+    elif encoding == "zstd":
+        new_member = zstandard.ZstdDecompressor().decompressobj
+    else:
+        raise ValueError("unsupported-encoding")
+    content, position = bytearray(), 0
     try:
-        if encoding in ("gzip", "x-gzip", "deflate"):
-            framing = 32 + zlib.MAX_WBITS if payload.startswith((b"\x1f\x8b", b"\x78")) else -zlib.MAX_WBITS
-            content = zlib.decompressobj(framing).decompress(payload, limit + 1)
-        elif encoding == "zstd":
-            content = zstandard.ZstdDecompressor().stream_reader(payload).read(limit + 1)
-        else:
-            raise ValueError("unsupported-encoding")
+        while position == 0 or payload.startswith((_GZIP_MAGIC, zstandard.FRAME_HEADER), position):
+            member = new_member()
+            while not member.eof:
+                if not (portion := payload[position : position + _INFLATED_AT_ONCE]):
+                    raise ValueError("cut-off-encoding")
+                content += member.decompress(portion)
+                position += len(portion) - len(member.unused_data)
+                if limit is not None and len(content) > limit:
+                    raise ValueError("inflates-too-far")
     except (zlib.error, zstandard.ZstdError) as problem:
         raise ValueError("broken-encoding") from problem
-    if len(content) > limit:
-        raise ValueError("inflates-too-far")
-    return content
+    return bytes(content)
 
 
 def _decode(content: bytes, *statements: bytes) -> str:
@@ -97,8 +115,9 @@ def _decode(content: bytes, *statements: bytes) -> str:
     for statement in () if content.startswith(b"\xef\xbb\xbf") else statements:
         if named := _CHARSET.search(statement):
             try:
-                text = content.decode(named[1].decode(), errors="replace")
-                return text if named[1].lower() == b"utf-8" else text.encode(errors="replace").decode()
+                codec = codecs.lookup(named[1].decode()).name
+                text = content.decode(_READ_AS.get(codec, codec), errors="replace")
+                return text if codec == "utf-8" else text.encode(errors="replace").decode()
             except (LookupError, UnicodeError):
                 continue
     return content.decode("utf-8-sig", errors="replace")

@@ -3,23 +3,29 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
-from itertools import groupby
-from operator import itemgetter
+from collections.abc import Mapping
+from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
+from cohortwise.functions.columns import is_true, once
+from cohortwise.llm.prefix_sums import with_prefix_sum
+from cohortwise.llm.storage import settle
 from cohortwise.sources import versions
 from cohortwise.sources.records import publish
 
 _LINE_END = "\r\n"
 _GAP = "\r\n\r\n"
 _VERSION = "WARC/1."
-_SEPARATOR = _GAP + _VERSION
-_LENGTH = re.compile(rb"\r\ncontent-length:[ \t]*(\d{1,18})", re.IGNORECASE)
-_BATCH_BYTES = 2**23
+_SEPARATOR = "\n" + _VERSION
+_LENGTH = r"(?i)\ncontent-length:[ \t]*([0-9]{1,18})"
+
+# A block that quotes records has to be followed by the next one within so many blank bytes.
+_MAX_GAP_BYTES = 64
+
+# Pieces meet the blocks that may hold them by stretches of a file of this size.
+_STRETCH_BYTES = 2**16
 
 # The digits of base 32 as Spark writes them, and as RFC 4648 does.
 _SPARK_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
@@ -59,16 +65,27 @@ def record_id(*names: Column) -> Column:
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of plain or gzipped WARC files, streamed, as ``header``, ``block`` and ``damaged``.
+    """The records of plain or gzipped WARC files as ``header``, ``block`` and ``damaged``, however a file is split.
+
+    Spark cuts the files into pieces wherever a line starts like a record. A first scan looks for pieces that state a
+    greater length than they have. Only the files with such a piece are stored in the shared folder, where a block is
+    rejoined with the records that it quotes if it really ends where it says. A wrong length thus never fills memory.
 
-    Spark cuts the files wherever a record seems to start, and Content-Length rejoins a block that quotes a record
-    itself. Nothing is dropped: whatever doesn't add up to a record of its stated length is marked ``damaged``.
-    That includes a quoting block that lies across two splits of a plain file; gzipped files are never split.
+    Nothing is dropped: a piece that is no record of its stated length is marked ``damaged``, and spoils no other.
+    An empty file or folder has no records.
     """
-    pieces = spark.read.text(versions.resolve(spark, path), lineSep=_SEPARATOR)
-    split = F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split")
-    located = pieces.select(F.col("value").cast("binary"), split)
-    return located.mapInArrow(_read_records, "header string, block binary, damaged boolean")
+    pieces = _pieces(spark, [versions.resolve(spark, path)])
+    overrunning = _measured(pieces).where(F.col("end") > F.octet_length("content"))
+    if suspects := [file for (file,) in overrunning.select("file").distinct().collect()]:
+        rejoined = _rejoined(_pieces(spark, list(map(unquote, suspects))))
+        pieces = pieces.where(~F.col("file").isin(suspects)).select("content").union(rejoined)
+
+    start, end, size = F.col("start"), F.col("end"), F.octet_length("content")
+    is_sound = is_true(F.when(end <= size, _blank_bytes(_bytes(end, size)) == size - end))
+    gap = F.least(_blank_bytes(_bytes(start, size)), F.lit(len(_GAP) - 1))
+    judged = _measured(pieces).withColumn("damaged", once(~is_sound))
+    block = _bytes(start, F.when(F.col("damaged"), size - gap).otherwise(end))
+    return judged.select(F.make_valid_utf8("header").alias("header"), block.alias("block"), "damaged")
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> int:
@@ -82,38 +99,59 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip") -> int:
     return publish(records.select(content), path, write)["rows"]
 
 
-def _read_records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    cells = (pair for batch in batches for pair in zip(batch["split"].to_pylist(), batch["value"]))
-    records, size = [], 0
-    for _, of_split in groupby(cells, key=itemgetter(0)):
-        for header, block, damaged in _rejoin(cell.as_py() for _, cell in of_split):
-            records.append({"header": header.decode(errors="replace"), "block": block, "damaged": damaged})
-            size += len(header) + len(block)
-            if size > _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(records)
-                records, size = [], 0
-    if records:
-        yield pa.RecordBatch.from_pylist(records)
-
-
-def _rejoin(pieces: Iterator[bytes]) -> Iterator[tuple[bytes, bytes, bool]]:
-    """Each record's header and block, and whether it is damaged. Pieces join only if they add up to its length."""
-    put_back: list[bytes] = []
-
-    def take() -> bytes | None:
-        return put_back.pop() if put_back else next(pieces, None)
-
-    for piece in iter(take, None):
-        header, _, start = piece.partition(_GAP.encode())
-        header = _VERSION.encode() + header if header[:1].isdigit() else header
-        stated = _LENGTH.search(header)
-        length, quoted, size = int(stated[1]) if stated else 0, [], len(start)
-        while size < length and (more := take()) is not None:
-            quoted.append(more)
-            size += len(_SEPARATOR) + len(more)
-        block = _SEPARATOR.encode().join([start, *quoted])
-        if stated and size >= length and not block[length:].strip():
-            yield header, block[:length], False
-        else:
-            put_back += reversed(quoted)
-            yield header, start, True
+def _pieces(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The files' ``content`` from each line that starts like a record up to the line feed before the next."""
+    value = F.col("value").cast("binary")
+    follows_separator = F.substring(value, 1, 1).between(b"0", b"9")
+    return spark.read.text(paths, lineSep=_SEPARATOR).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        value.alias("value"),
+        F.when(follows_separator, F.concat(F.lit(_VERSION.encode()), value)).otherwise(value).alias("content"),
+    )
+
+
+def _measured(pieces: DataFrame) -> DataFrame:
+    """Add the ``header``, and where in the content the block would ``start`` and, by its stated length, ``end``."""
+    headed = pieces.withColumn("header", once(F.substring_index(F.col("content").cast("string"), _GAP, 1)))
+    start, stated = F.octet_length("header") + len(_GAP), F.regexp_extract("header", _LENGTH, 1).try_cast("long")
+    return headed.withColumns({"start": start, "end": start + stated})
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """The pieces' ``content``, with each block that quotes records in one piece again."""
+    stored, content = settle(pieces.withColumn("piece", F.monotonically_increasing_id())), F.col("content")
+    sizes = _measured(stored).select(
+        *("file", "split", "piece"),
+        (F.octet_length("value") + len(_SEPARATOR)).cast("long").alias("size"),
+        (F.col("end") - F.octet_length(content)).alias("excess"),
+        _blank_bytes(F.substring(content, -_MAX_GAP_BYTES, _MAX_GAP_BYTES)).alias("gap"),
+    )
+    ledger = settle(with_prefix_sum(sizes, "offset", F.col("size"), "file", ["split", "piece"]))
+    claims = ledger.where("excess > 0").selectExpr("file", "piece", "offset", "offset + size + excess AS end")
+    possible_ends = ledger.selectExpr("file", "explode(sequence(offset + size - gap, offset + size)) AS end")
+    confirmed = settle(claims.join(possible_ends, ["file", "end"], "left_semi"))
+    quoting = confirmed.join(_held(confirmed, confirmed).where("piece != holder"), "piece", "left_anti")
+    placed = stored.join(settle(_held(ledger, quoting)), "piece", "left")
+
+    first_or_further = F.when(F.col("piece") == F.col("holder"), content).otherwise(F.col("value")).cast("string")
+    in_order = F.sort_array(F.collect_list(F.struct("offset", first_or_further.alias("text"))))["text"]
+    joined = placed.dropna(subset="holder").groupBy("holder").agg(F.array_join(in_order, _SEPARATOR).alias("content"))
+    return placed.where("holder IS NULL").select(content).union(joined.select(content.cast("binary")))
+
+
+def _held(pieces: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each ``piece`` and its ``offset``, if it starts within a block that the piece ``holder`` begins."""
+    stretches = F.expr(f"sequence(offset div {_STRETCH_BYTES}, end div {_STRETCH_BYTES})")
+    spans = blocks.select("file", F.explode(stretches).alias("stretch"), F.struct("piece", "offset", "end").alias("by"))
+    met = pieces.withColumn("stretch", F.expr(f"offset div {_STRETCH_BYTES}")).join(spans, ["file", "stretch"])
+    return met.where("offset >= by.offset AND offset < by.end").selectExpr("piece", "offset", "by.piece AS holder")
+
+
+def _bytes(start: Column, end: Column) -> Column:
+    return F.substring("content", (start + 1).cast("int"), (end - start).cast("int"))
+
+
+def _blank_bytes(content: Column) -> Column:
+    """How many bytes of white space end some bytes."""
+    return F.length(F.regexp_extract(F.decode(content, "ISO-8859-1"), r"(?<!\s)\s*+\z", 0))

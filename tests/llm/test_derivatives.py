@@ -7,13 +7,17 @@ import gzip
 import hashlib
 import json
 import zlib
+from html.parser import HTMLParser
 
 import pytest
 import zstandard
 
 from cohortwise.llm.derivatives import build_derivatives, derive_records
+from cohortwise.llm.queries import archive_derivatives
 from cohortwise.llm.responses import read_response
 from cohortwise.llm.warc import read_warc, write_warc
+from cohortwise.session import session_settings
+from cohortwise.sources.records import read_table
 from tests.llm.corpus import prose, with_clashes
 from tests.support import table, tuples
 
@@ -27,6 +31,10 @@ def sha1(content):
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
 
+def gzipped(content):
+    return gzip.compress(content, mtime=0)
+
+
 def http(body, *headers):
     return "\r\n".join(["HTTP/1.1 200 OK", *headers, "", ""]).encode() + body
 
@@ -126,6 +134,57 @@ def test_a_record_that_is_cut_off_is_marked_and_spoils_no_other(spark, tmp_path)
     assert read == [(b"other", False), (b"short", True), (b"whole", False), (b"x" * 404, True)]
 
 
+@pytest.mark.parametrize("split_bytes", [10**8, 700, 97])
+def test_records_are_the_same_at_every_split_size(spark, tmp_path, split_bytes):
+    inner = serialized(record(8, b"\r\n\r\n" + serialized(record(9, http(b"innermost")))))
+    blocks = [b"a" * 900, b"b" * 600 + b"\r\n\r\n" + inner * 3 + b"\xff" * 600, b"\nWARC/1.x", b"\r\n\r\n" + inner, b""]
+    entries = [record(number, block) for number, block in enumerate(blocks * 2)]
+    endless = {"header": record(10, b"")["header"] + "9" * 15, "block": b"far too short"}
+    with_short_gaps = (serialized(entry)[: -2 if at % 2 else None] for at, entry in enumerate([endless, *entries]))
+    (tmp_path / "a crawl.warc").write_bytes(b"".join(with_short_gaps))
+    (tmp_path / "quoting first.warc").write_bytes(serialized(entries[1]))
+    (tmp_path / "plain.warc").write_bytes(serialized(entries[0])[:-2] * 5)
+    splits = {"spark.sql.files.maxPartitionBytes": str(split_bytes), "spark.sql.files.maxPartitionNum": "4"}
+    with session_settings(spark, splits):
+        read = tuples(read_warc(spark, str(tmp_path)))
+    sound = [*entries, entries[1], *[entries[0]] * 5]
+    assert read == sorted([*((*entry.values(), False) for entry in sound), (*endless.values(), True)])
+
+
+def test_the_inflation_limit_can_be_lifted_and_a_cut_block_is_marked(spark, tmp_path):
+    inflating = record(1, http(gzipped(b"<p>" + b"x" * 5000), "Content-Encoding: gzip"))
+    (tmp_path / "a.warc").write_bytes(serialized(inflating) + serialized(record(2, http(b"<p>" + b"y" * 99)))[:-50])
+    for limit, conversions in ((100, 1), (None, 2)):
+        counts = build_derivatives(spark, f"{tmp_path}/a.warc", f"{tmp_path}/{limit}", limit)
+        assert counts == {"metadata": 2, "conversion": conversions}
+    converted = [(fields.get("WARC-Truncated"), text) for fields, text in parse(tmp_path / "None" / "wet").values()]
+    assert sorted(converted, key=str) == [("unspecified", b"y" * 53), (None, b"x" * 5000)]
+
+
+def test_an_empty_archive_has_no_derivatives(spark, tmp_path):
+    (tmp_path / "empty.warc").touch()
+    assert build_derivatives(spark, f"{tmp_path}/empty.warc", f"{tmp_path}/out") == {"metadata": 0, "conversion": 0}
+
+
+def test_the_query_converts_all_sample_pages_as_the_standard_parser_reads_them(spark, small_dir, tmp_path):
+    class Visible(HTMLParser):
+        text = ""
+
+        def handle_data(self, data):
+            self.text += "" if self.cdata_elem or self.lasttag == "title" else "".join(data.split())
+
+    pages = tuples(read_table(spark, small_dir, "pages"), "page_id", "html")
+    (tmp_path / "pages.warc").write_bytes(b"".join(serialized(record(key, http(html.encode()))) for key, html in pages))
+    derived = {(row.refers_to, row.warc_type): row for row in archive_derivatives(spark, str(tmp_path)).collect()}
+    assert len(derived) == 2 * len(pages)
+    for key, html in pages:
+        conversion, metadata = (derived[f"<urn:test:{key}>", kind] for kind in ("conversion", "metadata"))
+        (visible := Visible()).feed(html)
+        assert "".join(conversion.block.decode().split()) == visible.text
+        assert conversion.source_digest == metadata.source_digest == sha1(html.encode())
+        assert json.loads(metadata.block)["conversion"] == conversion.record_id
+
+
 @pytest.mark.parametrize(
     ("body", "headers", "outcome"),
     [
@@ -138,6 +197,11 @@ def test_a_record_that_is_cut_off_is_marked_and_spoils_no_other(spark, tmp_path)
         (b"<meta charset='latin1'><p>\xe9", ["Content-Type: text/html; charset=nonsense"], "é"),
         ("<p>é".encode("utf-16"), ["Content-Type: text/html"], "é"),
         (b"\x1f\x8bjunk", ["Content-Encoding: gzip"], "broken-encoding"),
+        (gzipped(b"<p>one ") + gzipped(b"two") + b"\r\n", ["Content-Encoding: gzip"], "one two"),
+        (zstandard.compress(b"<p>one ") + zstandard.compress(b"two"), ["Content-Encoding: zstd"], "one two"),
+        (gzipped(b"<p>only half of this comes")[:22], ["Content-Encoding: gzip"], "cut-off-encoding"),
+        (zstandard.compress(b"<p>only half of this comes")[:18], ["Content-Encoding: zstd"], "cut-off-encoding"),
+        (b"<p>\x93a\x94", ["Content-Type: text/html; charset=ISO-8859-1", "Content-Type: image/png"], "“a”"),
         (b"junk", ["Content-Encoding: br"], "unsupported-encoding"),
         (gzip.compress(b"<p>" * 1000, mtime=0), ["Content-Encoding: gzip"], "inflates-too-far"),
     ],
