@@ -1,88 +1,75 @@
-"""A page as blocks of text, with their places in the document tree and the features that tell content apart."""
+"""A page as blocks of text, with their places in the document tree."""
 
 from __future__ import annotations
 
 import math
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from itertools import takewhile
 
+from cohortwise.llm.element_names import ADVERT_WORDS, ARTICLE_WORDS, Hint, hint_of, name_words
 from cohortwise.llm.markup import BLOCK_TAGS, attributes, scan, tidy
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNREAD_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
-_PROSE_TAGS = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-
-# Words in a class, id or role that mark page furniture, and those that mark the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment "
-    "commentlist comments complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion "
-    "disqus foot footer gdpr header login masthead menu modal nav navbar navigation newsletter notice pager "
-    "pagination popup promo recommended related replies reply respond search share sharing side sidebar signup "
-    "social sponsor sponsored subscribe toolbar topbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
 # The open elements that a start tag ends, where their end tags were left out.
 _ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 _ENDED_BY |= {"tr": {"td", "th", "tr"}, "a": {"a"}}
 
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_DESCRIBES_CONTENT = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_SENTENCE_ENDS = tuple('.!?…:"”»。！？؟।')
-
-
-class Features(NamedTuple):
-    """What the classifier sees of a block, each from 0 to 1; or the classifier's weight for each."""
-
-    bias: float
-    length: float
-    link_density: float
-    ends_sentence: float
-    prose_tag: float
-    headline: float
-    in_furniture: float
-    in_article: float
-    beside_article: float
-    in_named_content: float
-    beside_named_content: float
-    in_most_text: float
-    beside_most_text: float
 
 
 @dataclass(eq=False, slots=True)
 class Region:
-    """An element that looks like furniture: its text, and whether the page's headline or main part is in it."""
+    """An element with a ``hint``, the next such one around it, and whether an h1 or a main element is in it."""
 
-    chars: int = 0
-    holds_article: bool = False
+    hint: Hint
+    outer: Region | None
+    holds_headline: bool = False
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element, with what it inherits from those around it. It holds those from its ``number`` to ``last``."""
+    """An element, with what it inherits from those around it. It holds those from its ``number`` to ``last``.
+
+    ``outer`` is the block-level element around it, and ``article`` the nearest article or main element.
+    """
 
     tag: str
     number: int = 0
-    furniture: Region | None = None
-    in_article: bool = False
+    depth: int = 0
+    outer: Element | None = None
+    region: Region | None = None
+    article: Element | None = None
     in_named_content: bool = False
     in_link: bool = False
     unread: bool = False
     last: float = math.inf
 
+    def holds(self, other: Element) -> bool:
+        """Whether another element is this one, or lies in it."""
+        return self.number <= other.number <= self.last
+
+    def regions(self) -> Iterator[Region]:
+        """The regions that it lies in, from the inside out."""
+        region = self.region
+        while region:
+            yield region
+            region = region.outer
 
-@dataclass(slots=True)
+
+@dataclass(eq=False, slots=True)
 class Block:
-    """A run of text. ``steps`` counts the tree's edges from the block before; ``container`` holds its element."""
+    """A run of text. Since the block before, so many ``tags`` have opened, and the tree has taken so many ``steps``."""
 
     text: str
     link_chars: int
     element: Element
     container: Element
+    tags: int
     steps: int
 
 
@@ -100,48 +87,6 @@ def read_blocks(html: str) -> list[Block]:
     return reader.blocks
 
 
-def describe(blocks: list[Block]) -> list[Features]:
-    """The features of a page's blocks.
-
-    A form or "sidebar layout" that holds the headline and most of the text wraps the page, and isn't furniture.
-    """
-    half = sum(len(block.text) for block in blocks) / 2
-    regions = [block.element.furniture for block in blocks]
-    furniture = [region is not None and not (region.holds_article and region.chars > half) for region in regions]
-    others = [block for block, is_furniture in zip(blocks, furniture) if not is_furniture]
-    has_article = any(block.element.in_article for block in others)
-    has_named_content = not has_article and any(block.element.in_named_content for block in others)
-    richest = _holder_of_most_text(others)
-    in_richest = [richest.number <= block.element.number <= richest.last for block in blocks]
-    return [
-        Features(
-            bias=1,
-            length=min(math.log2(1 + len(block.text) / 25) / 4, 1),
-            link_density=min(block.link_chars / len(block.text), 1),
-            ends_sentence=block.text.endswith(_SENTENCE_ENDS),
-            prose_tag=block.element.tag in _PROSE_TAGS,
-            headline=block.element.tag == "h1",
-            in_furniture=is_furniture,
-            in_article=block.element.in_article,
-            beside_article=has_article and not block.element.in_article,
-            in_named_content=block.element.in_named_content,
-            beside_named_content=has_named_content and not block.element.in_named_content,
-            in_most_text=is_in_richest,
-            beside_most_text=not is_in_richest and not block.element.in_article and block.element.tag != "h1",
-        )
-        for block, is_furniture, is_in_richest in zip(blocks, furniture, in_richest)
-    ]
-
-
-def _holder_of_most_text(blocks: list[Block]) -> Element:
-    """The element with the most text outside links, in itself or in its own paragraphs."""
-    chars: Counter[Element] = Counter()
-    for block in blocks:
-        holder = block.container if block.element.tag in _PROSE_TAGS else block.element
-        chars[holder] += max(len(block.text) - block.link_chars, 0)
-    return max(chars, key=chars.get, default=Element(""))
-
-
 class _Reader:
     """Follows the open elements, and ends a block wherever a block-level one starts or ends."""
 
@@ -151,7 +96,7 @@ class _Reader:
         self.block_stack = self.stack * 2
         self.open_tags: Counter[str] = Counter()
         self.texts: list[str] = []
-        self.elements = self.link_chars = 0
+        self.elements = self.earlier_elements = self.link_chars = 0
         self.last_depth = self.lowest_depth = len(self.block_stack)
 
     def add(self, text: str) -> None:
@@ -199,32 +144,36 @@ class _Reader:
             if text := tidy("".join(self.texts)):
                 depth, (container, element) = len(self.block_stack), self.block_stack[-2:]
                 steps = self.last_depth + depth - 2 * self.lowest_depth
-                self.blocks.append(Block(text, self.link_chars, element, container, steps))
+                tags, self.earlier_elements = self.elements - self.earlier_elements, self.elements
+                self.blocks.append(Block(text, self.link_chars, element, container, tags, steps))
                 self.last_depth = self.lowest_depth = depth
-                if element.furniture:
-                    element.furniture.chars += len(text)
             self.texts, self.link_chars = [], 0
 
     def _inherit(self, tag: str, given: dict[str, str]) -> Element:
-        outer = self.stack[-1]
+        parent, block = self.stack[-1], self.block_stack[-1]
         self.elements += 1
         hidden = "hidden" in given or given.get("aria-hidden") == "true" or _HIDING_STYLE.search(given.get("style", ""))
-        element = Element(tag, self.elements, outer.furniture, outer.in_article, outer.in_named_content)
-        element.in_link = outer.in_link or "href" in given
-        element.unread = outer.unread or tag in _UNREAD_TAGS or bool(hidden)
+        element = Element(tag, self.elements, block.depth + 1, block, parent.region, parent.article)
+        element.in_named_content = parent.in_named_content
+        element.in_link = parent.in_link or "href" in given
+        element.unread = parent.unread or tag in _UNREAD_TAGS or bool(hidden)
         if tag in ("html", "body"):
             element.unread = False
         elif tag in BLOCK_TAGS:
-            names = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")) if given else ""
-            self._classify(element, {word.lower() for word in _NAME_WORD.findall(_DESCRIBES_CONTENT.sub("", names))})
-            element.in_article |= tag in ("article", "main") or given.get("role") == "main"
+            self._classify(element, given)
+        elif "class" in given:
+            # An advert inside a line has no block of its own that could be labelled.
+            element.unread |= any(words and words <= ADVERT_WORDS for words in name_words(given["class"]))
         return element
 
-    def _classify(self, element: Element, words: set[str]) -> None:
-        marks = (words & _FURNITURE_WORDS) | ({element.tag} & _FURNITURE_TAGS)
-        element.in_named_content |= bool(words & _ARTICLE_WORDS)
-        # An article's own header holds its headline.
-        if marks and not (marks == {"header"} and (self.open_tags["article"] or words & {"article", "entry", "post"})):
-            element.furniture = Region()
-        if element.furniture and element.tag in ("h1", "main"):
-            element.furniture.holds_article = True
+    def _classify(self, element: Element, given: dict[str, str]) -> None:
+        classes = name_words(" ".join(given.get(name, "") for name in ("class", "role", "itemprop"))) if given else []
+        ids = name_words(given["id"]) if "id" in given else []
+        element.in_named_content |= any(words & ARTICLE_WORDS for words in (*classes, *ids))
+        if hint := hint_of(element.tag, classes, ids, in_article=self.open_tags["article"] > 0):
+            element.region = Region(hint, element.region)
+        if element.tag in ("article", "main") or given.get("role") == "main":
+            element.article = element
+        if element.tag in ("h1", "main"):
+            for region in takewhile(lambda region: not region.holds_headline, element.regions()):
+                region.holds_headline = True
