@@ -31,8 +31,9 @@ def count_tokens(
 
     Nothing is added, truncated or padded. As in those libraries, a special token's string inside a text is one token
     for the former and plain text for the latter. A null or empty text has no tokens, and bytes that aren't UTF-8
-    count as U+FFFD. Every input row gives one output row with all its columns, without a shuffle, so repeated rows
-    repeat and an empty table stays empty. The count replaces a column of the same name.
+    count as U+FFFD. A text of any length is counted whole, and of equally ranked pairs the leftmost merges first.
+    Every input row gives one output row with all its columns, without a shuffle, so repeated rows repeat and an empty
+    table stays empty. The count replaces a column of the same name.
     """
     content = read_vocabulary(documents.sparkSession, tokenizer_file)
     counter = SentencePieceCounter if tokenizer_file.endswith(".model") else TokenCounter

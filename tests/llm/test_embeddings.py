@@ -147,6 +147,12 @@ def test_odd_rows(spark):
     ]
 
 
+def test_a_cosine_exactly_at_the_threshold_links(spark):
+    rows = vectors(spark, [(1, [1.0, 0.0, 0.0, 0.0], 1), (2, [1.0, 1.0, 1.0, 1.0], 1)])
+    for threshold, links in ((0.5, 1), (math.nextafter(0.5, 1), 0)):
+        assert tuples(group_near_vectors(rows, ProjectionSearch(threshold)), "n_links") == [(links,)] * 2
+
+
 def test_the_sign_of_a_zero_makes_no_other_vector(spark):
     rows = vectors(spark, [(1, [-0.0, 1.0], 1), (2, [0.0, 1.0], 1), (3, [1.0, -0.0], 1)])
     assert tuples(group_near_vectors(rows)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]

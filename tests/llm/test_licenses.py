@@ -55,7 +55,7 @@ def test_long_licences_are_found_as_entire_texts(spark):
     cases = []
     for name in (*names, "Apache-2.0", "MPL-2.0", "CC0-1.0"):
         text = (PUBLISHED / name).read_text()
-        own_notice = "Copyright 2020 Example Org\n\n" + text.replace("[yyyy] [name of copyright owner]", "2020 Ex, Inc.")
+        own_notice = "Copyright 2020 Example\n\n" + text.replace("[yyyy] [name of copyright owner]", "2020 Ex, Inc.")
         forms = text, own_notice, " ".join(text.split()), textwrap.fill(text.upper(), 53), text.replace("\n", "\r")
         cases += [*((form, names.get(name, name)) for form in forms), (text.replace(" not ", " ", 1), None)]
     assert entire_texts(spark, [text for text, _ in cases]) == [name for _, name in cases]
