@@ -19,6 +19,8 @@ from cohortwise.sources import files, versions
 # Stored coefficients are rounded, so that the order of floating-point sums doesn't show in a model.
 _COEFFICIENT_DECIMALS = 7
 
+_LINK = "link.json"
+
 
 @dataclass(frozen=True)
 class ProgramModel:
@@ -61,6 +63,8 @@ class ProgramModel:
     def load(cls, spark: SparkSession, path: str) -> ProgramModel:
         """Load a published model of any family."""
         folder = versions.resolve(spark, path)
+        if files.exists(spark, f"{folder}/{_LINK}"):
+            folder = f"{folder}/{files.read_json(spark, f'{folder}/{_LINK}')}"
         learner = Classifiers if files.exists(spark, f"{folder}/{Classifiers.FILE}") else Forest
         return cls(learner(spark, folder), **files.read_json(spark, f"{folder}/model.json"))
 
@@ -85,6 +89,13 @@ class ProgramModel:
         )
 
 
+def link_model(spark: SparkSession, folder: str, name: str, existing: str) -> None:
+    """Publish as ``folder/name`` the model that is now at ``folder/existing``, without fitting or copying it."""
+    version = versions.resolve(spark, f"{folder}/{existing}").rpartition("/")[2]
+    with versions.publishing(spark, f"{folder}/{name}") as linking:
+        files.write_json(spark, f"{linking}/{_LINK}", f"../../{existing}/{version}")
+
+
 def _apply_sigmoids(scores: Column, fits: Column) -> Column:
     return shares(F.zip_with(scores, fits, lambda score, fit: sigmoid(score, fit[0], fit[1])))
 

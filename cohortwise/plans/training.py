@@ -13,7 +13,7 @@ from cohortwise.functions.statistics import DECIMALS
 from cohortwise.functions.text import canonical
 from cohortwise.learning.classifiers import settings_of
 from cohortwise.learning.dataset import FINAL_FIT, Dataset
-from cohortwise.learning.model import ProgramModel
+from cohortwise.learning.model import ProgramModel, link_model
 from cohortwise.learning.search import CANDIDATES, DRAWS, GRIDS, search_family
 from cohortwise.learning.selection import REPORT_SCHEMA, SelectionRules, rate_features
 from cohortwise.learning.settings import ForestSettings
@@ -129,13 +129,11 @@ def compare_families(
     """Tune any probabilistic classifiers on the saved train rows, and rank them on validation.
 
     Each of the ``grids`` lists parameter values, and names under ``classifier`` a forest or a Spark ML class. By
-    default, logistic regression and one tree meet a forest. Writes the tuned ``candidates``, the winner as
+    default, logistic regression and one tree meet a forest. Writes the tuned ``candidates``, a link to the winner as
     ``model``, and the ``ranking``, which is also the report.
     """
-    dataset = Dataset.load(spark, splits)
     families, winner = _rank_families(spark, splits, output, grids or CANDIDATES, draws, seed)
-    settings = settings_of(families[winner]["classifier"], families[winner]["params"], seed)
-    ProgramModel.train(dataset.training_set("train", seed=seed), dataset.sources, settings, f"{output}/model")
+    link_model(spark, output, "model", f"candidates/{winner}")
     report = reported("compare_families", winner=winner, model_path=f"{output}/model", candidates=families)
     versions.write_document(spark, f"{output}/ranking", report)
     return report
