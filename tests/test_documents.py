@@ -47,8 +47,9 @@ def examples(strategy, count):
 
 
 def parse(spark, bodies, parts=PARTS, **options):
-    rows = table(spark, "place int, body string", *({"place": place, "body": body} for place, body in enumerate(bodies)))
-    return [row["document"] for row in sorted(with_document(rows, "document", F.col("body"), parts, **options).collect())]
+    rows = table(spark, "place int, body string", *({"place": at, "body": body} for at, body in enumerate(bodies)))
+    parsed = with_document(rows, "document", F.col("body"), parts, **options)
+    return [row["document"] for row in sorted(parsed.collect())]
 
 
 def is_json(text):

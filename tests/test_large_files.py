@@ -32,7 +32,7 @@ def tricky_texts(count, seed=0):
     return ["".join(chance.choices(PIECES, k=chance.choice([0, 1, 2, 3, 5, 8] * 9 + [400]))) for _ in range(count)]
 
 
-@pytest.mark.parametrize(("indent", "split", "batch"), [(2, 10**8, 10_000), (2, 37, 10_000), (None, 1000, 3), (0, 7, 1)])
+@pytest.mark.parametrize(("indent", "split", "batch"), [(2, 10**8, 1000), (2, 37, 1000), (None, 1000, 3), (0, 7, 1)])
 def test_a_json_array_is_the_same_at_every_split_size(spark, tmp_path, indent, split, batch):
     texts = tricky_texts(150)
     records = [{"text": text, "id": key, "inner": [{"text": text}] * (key % 3)} for key, text in enumerate(texts)]
@@ -114,7 +114,8 @@ def test_an_unclosed_csv_quote_is_refused_plainly(spark, tmp_path):
 
 def test_a_conversion_keeps_all_fields_and_reports_its_records(spark, tmp_path):
     courses = [{"name": "a|", "termWork": 30}, None, {"name": " b"}]
-    (tmp_path / "a.json").write_text(json.dumps([{"id": 9, "courses": courses}, {"id": 2, "program": "", "courses": []}]))
+    transcripts = [{"id": 9, "courses": courses}, {"id": 2, "program": "", "courses": []}]
+    (tmp_path / "a.json").write_text(json.dumps(transcripts))
     (tmp_path / "b.csv").write_text('id,gpa,program,notes\n5,nan,,"x\n"\n4,"", AI,\n')
     report = convert_exports(spark, f"{tmp_path}/out", f"{tmp_path}/a.json", f"{tmp_path}/b.csv")
     assert report == {"records_read": {"transcripts": 2, "grade_sheets": 2}}
@@ -124,7 +125,8 @@ def test_a_conversion_keeps_all_fields_and_reports_its_records(spark, tmp_path):
         ("transcripts", 1, 9, None, 3, "a||| b"),
         ("transcripts", 2, 2, "", 0, ""),
     ]
-    assert tuples(read_parquet(spark, f"{tmp_path}/out/transcripts"), "courses.termwork") == [([],), ([30, None, None],)]
+    converted = read_parquet(spark, f"{tmp_path}/out/transcripts")
+    assert tuples(converted, "courses.termwork") == [([],), ([30, None, None],)]
 
 
 def test_files_without_records_give_empty_tables(spark, tmp_path):
