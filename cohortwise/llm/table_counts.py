@@ -15,6 +15,7 @@ import numpy as np
 Opening = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 _STEPS = 3
+_BRACKET, _SECANTS = 0.2, 6
 _CELLS_AT_ONCE = 2**16
 _NODES, _NODE_WEIGHTS = np.polynomial.legendre.leggauss(32)
 
@@ -32,7 +33,7 @@ def move_tables(
     steps: int = _STEPS,
 ) -> np.ndarray:
     """The dishes' numbers of tables after some steps. Proposals have heavy tails, so a far start is left at once."""
-    log_odds = _bisect(lambda trial: _too_many(trial, dishes, customers - 1, discount, opening), 300, len(dishes))
+    log_odds = _root(lambda trial: _excess(trial, dishes, customers - 1, discount, opening), 300, len(dishes))
     further, variance = _moments(log_odds, customers - 1, discount)
     centre, scale = 1 + further, 0.85 * np.sqrt(np.maximum(variance, 0.1))
 
@@ -41,18 +42,17 @@ def move_tables(
         distance = (count - centre) / scale
         return distance / np.sqrt(2 + distance**2)
 
-    def merit(count: np.ndarray) -> np.ndarray:
-        chance = np.maximum(below(count + 0.5) - below(count - 0.5), 1e-300)
-        return log_arrangements(customers, count, discount) - np.log(chance)
-
-    present = merit(tables)
-    for _ in range(steps):
-        share = random.uniform(below(0.5), below(customers + 0.5))
-        proposed = np.rint(centre + scale * share * np.sqrt(2 / (1 - share**2))).clip(1, customers).astype(np.int64)
-        offered = merit(proposed)
-        log_ratio = offered - present + _log_openings(dishes, tables, proposed, opening)
-        accepted = log_ratio > -random.exponential(size=len(dishes))
-        tables, present = np.where(accepted, proposed, tables), np.where(accepted, offered, present)
+    # Proposals don't depend on the present state, so all are weighed at once, and against the first of them.
+    share = random.uniform(below(0.5), below(customers + 0.5), (steps, len(dishes)))
+    proposed = np.rint(centre + scale * share * np.sqrt(2 / (1 - share**2))).clip(1, customers)
+    counts = np.vstack([tables, proposed]).astype(np.int64)
+    merits = log_arrangements(np.tile(customers, steps + 1), counts.ravel(), discount).reshape(counts.shape)
+    merits += [_log_openings(dishes, counts[1], own, opening) for own in counts]
+    merits -= np.log(np.maximum(below(counts + 0.5) - below(counts - 0.5), 1e-300))
+    present = merits[0]
+    for count, merit in zip(counts[1:], merits[1:]):
+        accepted = merit - present > -random.exponential(size=len(dishes))
+        tables, present = np.where(accepted, count, tables), np.where(accepted, merit, present)
     return tables
 
 
@@ -63,17 +63,17 @@ def log_arrangements(customers: np.ndarray, tables: np.ndarray, discount: float)
     along the path of steepest descent, t arg g(z) = c arg z, on which the integrand is real and falls smoothly.
     """
     c, t, d = customers[:, None].astype(float), np.minimum(tables, customers - 1)[:, None].astype(float), discount
-    saddle = _bisect(lambda trial: _moments(trial, c, d)[0] < t, 300, c.shape)
+    saddle = _root(lambda trial: np.log(t / _moments(trial, c, d)[0]), 300, c.shape)
     peak = t * np.log(-np.expm1(-d * np.logaddexp(0, saddle))) + c * np.logaddexp(0, -saddle)
 
     def angle_of(log_odds: np.ndarray) -> np.ndarray:
         return math.pi * (1 - d) / (c / t - d) / (1 + np.exp(-log_odds))
 
-    def is_negligible(log_odds: np.ndarray) -> np.ndarray:
-        return _log_integrand(angle_of(log_odds), c, t, d) < peak - _NEGLIGIBLE
+    def beyond_negligible(log_odds: np.ndarray) -> np.ndarray:
+        return peak - _NEGLIGIBLE - _log_integrand(angle_of(log_odds), c, t, d)
 
     # The nodes crowd toward both ends, where the integrand of a dish with few tables isn't smooth.
-    widest, turn = angle_of(_bisect(is_negligible, 32, c.shape, halvings=10)), (_NODES + 1) * math.pi / 4
+    widest, turn = angle_of(_root(beyond_negligible, 32, c.shape, exact=False)), (_NODES + 1) * math.pi / 4
     angles, weights = widest * np.sin(turn) ** 2, widest * np.sin(2 * turn) * _NODE_WEIGHTS / 4
     integral = np.logaddexp.reduce(_log_integrand(angles, c, t, d) + np.log(weights), axis=1) - t[:, 0] * math.log(d)
     return np.where(tables < customers, integral, 0) - [math.lgamma(count + 1) for count in tables.tolist()]
@@ -91,11 +91,11 @@ def _log_integrand(angle: np.ndarray, c: np.ndarray, t: np.ndarray, d: float) ->
     def corner_of(log_odds: np.ndarray) -> np.ndarray:
         return (math.pi - angle) / (1 + np.exp(-log_odds))
 
-    def is_too_wide(log_odds: np.ndarray) -> np.ndarray:
+    def mismatch(log_odds: np.ndarray) -> np.ndarray:
         corner = corner_of(log_odds)
-        return d * _log_side(corner, slope) > _log_side(d * corner, turned_slope)
+        return d * _log_side(corner, slope) - _log_side(d * corner, turned_slope)
 
-    corner = corner_of(_bisect(is_too_wide, 45, angle.shape))
+    corner = corner_of(_root(mismatch, 45, angle.shape))
     return t * _log_side(turned, np.tan(d * corner)) - c * _log_side(angle, np.tan(corner))
 
 
@@ -112,12 +112,12 @@ def _moments(log_odds: np.ndarray, customers: np.ndarray, discount: float) -> tu
     return mean, mean - customers / (1 + (1 - discount) * np.exp(log_odds))
 
 
-def _too_many(
+def _excess(
     log_odds: np.ndarray, dishes: np.ndarray, others: np.ndarray, discount: float, opening: Opening
 ) -> np.ndarray:
-    """Whether a saddle point z seats more than the ``others``: weight z (1 - z)^(d - 1), at its own mean's weight."""
+    """The log of the share of the ``others`` that a saddle point z seats: its mean's weight times z (1 - z)^(d - 1)."""
     weight = opening(dishes, np.minimum(1 + _moments(log_odds, others, discount)[0], others)[:, None])[:, 0]
-    return log_odds - discount * np.logaddexp(0, log_odds) > np.log(others / weight)
+    return log_odds - discount * np.logaddexp(0, log_odds) - np.log(others / weight)
 
 
 def _log_openings(dishes: np.ndarray, start: np.ndarray, end: np.ndarray, opening: Opening) -> np.ndarray:
@@ -131,9 +131,16 @@ def _log_openings(dishes: np.ndarray, start: np.ndarray, end: np.ndarray, openin
     return totals * np.sign(end - start)
 
 
-def _bisect(is_past: Callable, reach: float, shape: int | tuple[int, ...], halvings: int = 50) -> np.ndarray:
-    """The numbers within ``reach`` of zero from which on a condition holds."""
+def _root(function: Callable, reach: float, shape: int | tuple[int, ...], exact: bool = True) -> np.ndarray:
+    """Where within ``reach`` of zero a function turns positive: by bisection, and to be ``exact``, then by secants."""
     found = np.zeros(shape)
-    for halving in range(1, halvings + 1):
-        found += np.where(is_past(found), -reach, reach) / 2**halving
+    while reach > _BRACKET:
+        reach /= 2
+        found += np.where(function(found) > 0, -reach, reach)
+    low, high = found - reach, found + reach
+    earlier, earlier_value = low, function(low) if exact else None
+    for _ in range(_SECANTS * exact):
+        rise = (value := function(found)) - earlier_value
+        step = np.divide(value * (found - earlier), rise, out=np.zeros(shape), where=rise != 0)
+        earlier, earlier_value, found = found, value, (found - step).clip(low, high)
     return found
