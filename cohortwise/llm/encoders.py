@@ -6,7 +6,6 @@ start of a text as in its middle, so a task needs to encode each distinct word o
 
 from __future__ import annotations
 
-import json
 from abc import ABC, abstractmethod
 from array import array
 from collections.abc import Sequence
