@@ -116,7 +116,8 @@ def with_document(
         return F.coalesce(*(F.try_variant_get(document, path, _schema(part.shape, raw=True)) for path in paths))
 
     parsed = rows.withColumn(name, once(F.when(~sealed.rlike(_LONG_NUMBER), F.try_parse_json(sealed))))
-    marked = parsed.withColumn(_REFUSED, F.when(~is_read & _could_be_json(text), F.struct(rows["*"])))
+    # In one condition with ``is_read``, the test's repeated parts would be computed for every row.
+    marked = parsed.withColumn(_REFUSED, F.when(~is_read, F.when(_could_be_json(text), F.struct(rows["*"]))))
     found = F.when(is_read, F.struct(*named({key: find(part) for key, part in parts.items()})))
     first = trim(marked.withColumn(name, once(found)).withColumn(name, once(_typed(document, shape))))
     if store and not rows.isStreaming:

@@ -1,7 +1,7 @@
 """Reading files whose records span lines, such as one large JSON array or CSV, with as many tasks as they have splits.
 
 Spark's own readers give such a file to a single task. Here its text reader cuts the file anywhere, and is run twice:
-once to sum up each split, and once to cut out and parse the records. Only the summaries reach the driver, and only
+once to sum up each split, and once to cut out and parse the records. Only the summaries are collected, and only
 the records that span two splits are shuffled.
 """
 
