@@ -2,8 +2,9 @@
 
 Each pass orders the vectors by concatenated random-hyperplane hashes and compares every vector with the next few.
 Pairs whose cosine reaches the threshold are links, and the links of all passes are united into components.
-Where vectors are dense, more of them share their leading hashes than a window holds. All pairs of such a run are
-compared, so the chance of finding a pair doesn't depend on how the other vectors lie.
+Where vectors are dense, more of them share their leading hashes than a window holds. Such runs are measured and split
+by further hashes, and further passes make up for the pairs that this parts. What still overflows a window is compared
+whole, so the chance of finding a pair doesn't depend on how the other vectors lie.
 
 Only the hashes are sorted. A vector is fetched for its cosines if its window holds similar hashes of a vector that
 it isn't joined to yet, so neither a vector without near duplicates nor a large group moves again with every pass.
@@ -33,6 +34,7 @@ _FIRST_PASSES = 3
 _PASSES_AT_ONCE = 16
 _ROUNDING = 1e-9
 _PREFIX_BYTES = 7
+_PREFIX_STEP = 2
 _BLOCKS_PER_SIDE = 4
 _STRIP_ROWS = 64
 _RUN = ("scope", "prefix")
@@ -48,9 +50,9 @@ class ProjectionSearch:
 
     A pass compares each vector with the next ``window``, and with all that share its leading hashes. Unless
     ``passes`` is given, there are enough to find a pair right at the threshold with probability ``recall``, however
-    dense the vectors are; closer pairs are found more surely. Vectors that point in nearly one direction without
-    being linked cost the square of their number, and more ``hash_bits`` fetch fewer of them in vain. A task holds a
-    few times ``block_rows`` at most.
+    dense the vectors are; closer pairs are found more surely. Dense vectors then get more leading hashes and more
+    passes while that saves work, where taking a vector through a pass counts as ``pass_cost`` comparisons. More
+    ``hash_bits`` fetch fewer vectors in vain. A task holds a few times ``block_rows`` at most.
     """
 
     threshold: float = 0.93
@@ -60,6 +62,7 @@ class ProjectionSearch:
     block_rows: int = 1024
     seed: int = 42
     hash_bits: int = 128
+    pass_cost: int = 512
 
     def __post_init__(self) -> None:
         if not (0 < self.threshold <= 1 and 0 < self.recall < 1 and 0 < self.window <= self.block_rows):
@@ -81,6 +84,10 @@ class ProjectionSearch:
         meeting = (1 - self._flip_chance) ** leading_hashes * (1 - self._oversight)
         return self.passes or math.ceil(math.log(1 - self.recall) / math.log(1 - meeting))
 
+    def work(self, bits: int, run_pairs: float) -> float:
+        """A vector's comparisons for each time that a pair at the threshold agrees in so many leading hashes."""
+        return (self.pass_cost + run_pairs) / (1 - self._flip_chance) ** bits
+
     @cached_property
     def max_differing_bits(self) -> int:
         """The most hashes in which a pair may differ to have its cosine computed."""
@@ -152,7 +159,8 @@ def _search(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
     """The ``component`` of each linked ``node``. Passes run in waves, which bounds the hashes on disk.
 
     Each wave skips the pairs that are joined already. The first is short: one pass leaves a large group in pieces,
-    and two more unite them. Runs that overflow the window come last, when large groups no longer cost their pairs.
+    and two more unite them. Runs that overflow the window wait until large groups no longer cost their pairs. Their
+    lengths then decide how many passes follow those that evenly spread vectors would need.
     """
     vectors = distinct.select("node", "vector", F.xxhash64("label", F.size("vector")).alias("scope"))
     bits = search.prefix_bits(vectors.groupBy("scope").count().agg(F.max("count")).first()[0] or 0)
@@ -161,12 +169,60 @@ def _search(distinct: DataFrame, search: ProjectionSearch) -> DataFrame:
     for wave in pairwise([0, *range(_FIRST_PASSES, passes, _PASSES_AT_ONCE), passes]):
         entries = _hash_entries(vectors, components, search, range(*wave))
         components = merge_components(components, _verify(_shortlist(entries, search), vectors, search))
-    for wave in pairwise([*range(0, passes, _PASSES_AT_ONCE), passes]) if bits else ():
-        tiles = _tile_long_runs(_hash_entries(vectors, components, search, range(*wave)), bits, search)
-        components = merge_components(components, _verify_runs(tiles, vectors, search))
+    if not bits:
+        return components
+
+    first_wave = _hash_entries(vectors, components, search, range(min(passes, _PASSES_AT_ONCE)))
+    bits = bits if search.passes else _cheapest_prefix(first_wave, bits, search)
+    all_passes = search.passes_for(search.window * 2**bits)
+    starts = [*range(0, passes, _PASSES_AT_ONCE), *range(passes, all_passes, _PASSES_AT_ONCE)]
+    for start, stop in pairwise([*starts, all_passes]):
+        entries = _hash_entries(vectors, components, search, range(start, stop)) if start else first_wave
+        links = _verify_runs(_tile_long_runs(entries, bits, search), vectors, search)
+        if start >= passes:
+            links = links.union(_verify(_shortlist(entries, search), vectors, search))
+        components = merge_components(components, links)
     return components
 
 
+def _cheapest_prefix(entries: DataFrame, fewest: int, search: ProjectionSearch) -> int:
+    """The number of leading hashes, from ``fewest`` on, that best trades shorter runs for further passes.
+
+    One more hash may happen to split nothing, so every length is counted that could still be the cheapest.
+    """
+    pairs = _run_pairs(entries, fewest, search)
+    work = {fewest: search.work(fewest, pairs)}
+    for bits in range(fewest + _PREFIX_STEP, 8 * _PREFIX_BYTES + 1, _PREFIX_STEP):
+        # A further hash about halves the pairs at best, so evenly spread vectors need no second count.
+        pairs /= 2**_PREFIX_STEP
+        if search.work(bits, pairs) < min(work.values()):
+            pairs = _run_pairs(entries, bits, search)
+            work[bits] = search.work(bits, pairs)
+    return min(work, key=work.get)
+
+
+def _run_pairs(entries: DataFrame, bits: int, search: ProjectionSearch) -> float:
+    """The pairs per entry in the runs that a window can't span, without those inside a run's largest component."""
+    size, most = F.col("size").cast("double"), F.col("most").cast("double")
+    pairs = F.when(size > search.window + 1, (size * size - most * most) / 2).otherwise(0)
+    return _runs(_with_prefix(entries, bits)).agg(F.sum(pairs) / F.sum(size)).first()[0]
+
+
+def _with_prefix(entries: DataFrame, bits: int) -> DataFrame:
+    leading = F.conv(F.hex(F.substring("key", 1, _PREFIX_BYTES)), 16, 10).cast("long")
+    return entries.withColumn("prefix", F.shiftright(leading, 8 * _PREFIX_BYTES - bits))
+
+
+def _runs(entries: DataFrame) -> DataFrame:
+    """Per run of equal prefixes: its ``size``, and its ``main`` component, which has the ``most`` entries in it."""
+    return (
+        entries.groupBy(*_RUN, "component")
+        .count()
+        .groupBy(*_RUN)
+        .agg(F.sum("count").alias("size"), F.max("count").alias("most"), F.max_by("component", "count").alias("main"))
+    )
+
+
 def _hash_entries(vectors: DataFrame, components: DataFrame, search: ProjectionSearch, passes: range) -> DataFrame:
     """Per ``node`` and pass: its hashes as ``key``, its ``component`` so far, and a ``scope`` of that pass's own."""
 
@@ -271,15 +327,11 @@ def _tile_long_runs(entries: DataFrame, bits: int, search: ProjectionSearch) ->
     A tile holds the entries whose ``side`` is its ``low`` or its ``high``. If a run's largest component fills a side,
     it gets the last sides to itself, and these aren't paired with each other.
     """
-    leading = F.conv(F.hex(F.substring("key", 1, _PREFIX_BYTES)), 16, 10).cast("long")
-    entries = entries.withColumn("prefix", F.shiftright(leading, 8 * _PREFIX_BYTES - bits))
+    entries = _with_prefix(entries, bits)
     side_rows, size, most = _BLOCKS_PER_SIDE * search.block_rows, F.col("size"), F.col("most")
     apart = F.when(most >= side_rows, most).otherwise(0)
     runs = (
-        entries.groupBy(*_RUN, "component")
-        .count()
-        .groupBy(*_RUN)
-        .agg(F.sum("count").alias("size"), F.max("count").alias("most"), F.max_by("component", "count").alias("main"))
+        _runs(entries)
         .where((size > search.window + 1) & (size > most))
         .withColumns({"mixed": F.ceil((size - apart) / side_rows), "own": F.ceil(apart / side_rows)})
         .drop("size", "most")

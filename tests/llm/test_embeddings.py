@@ -51,15 +51,15 @@ def test_links_and_components_match_all_pairs_with_groups_far_larger_than_the_wi
     assert tuples(found) == [(key, linked[key].sum() - 1, first, key == first) for key, first in smallest.items()]
 
 
-def dense_pairs(pairs, cosine):
-    """Unit vectors with a mean cosine of 0.8, of which rows i and i + ``pairs`` have the given cosine."""
+def dense_pairs(pairs, cosine, mean=0.8):
+    """Unit vectors with the ``mean`` cosine, of which rows i and i + ``pairs`` have the given cosine."""
     first, aside = np.random.default_rng(0).standard_normal((2, pairs, 63))
     first /= np.linalg.norm(first, axis=1, keepdims=True)
     aside -= (aside * first).sum(1)[:, None] * first
     aside /= np.linalg.norm(aside, axis=1, keepdims=True)
-    turn = math.acos((cosine - 0.8) / 0.2)
+    turn = math.acos((cosine - mean) / (1 - mean))
     spread = np.concatenate([first, math.cos(turn) * first + math.sin(turn) * aside])
-    return np.column_stack([np.full(2 * pairs, math.sqrt(0.8)), math.sqrt(0.2) * spread])
+    return np.column_stack([np.full(2 * pairs, math.sqrt(mean)), math.sqrt(1 - mean) * spread])
 
 
 def test_separate_pairs_in_a_dense_label_are_found(spark):
@@ -69,6 +69,40 @@ def test_separate_pairs_in_a_dense_label_are_found(spark):
     assert len(dropped) >= ProjectionSearch().recall * 3000
 
 
+def planned_runs(spark, matrix, search):
+    """The prefix length that these unjoined vectors get, and the pairs per vector and pass that its runs leave."""
+    nodes = spark.createDataFrame(pa.table({"node": np.arange(len(matrix)), "vector": matrix.tolist()}))
+    unjoined = nodes.selectExpr("node", "node AS component").where("false")
+    entries = embeddings._hash_entries(nodes.selectExpr("*", "0 AS scope"), unjoined, search, range(16))
+    bits = embeddings._cheapest_prefix(entries, search.prefix_bits(len(matrix)), search)
+    return bits, embeddings._run_pairs(entries, bits, search)
+
+
+@pytest.mark.parametrize("mean", [0.5, 0.8])
+def test_a_pass_compares_a_dense_vector_with_no_more_others_in_ten_times_the_rows(spark, mean):
+    search = ProjectionSearch(window=8, pass_cost=32)
+    (_, few), (_, many) = (planned_runs(spark, dense_pairs(pairs, 0.935, mean), search) for pairs in (500, 5000))
+    assert many < 1.5 * few and many < 2 * search.pass_cost
+
+
+def test_the_prefix_stays_short_where_further_hashes_save_nothing(spark):
+    search, noise = ProjectionSearch(), 1e-3 * np.random.default_rng(1).standard_normal((4000, 64))
+    evenly_spread, inseparable = dense_pairs(2000, 0.935, mean=0), np.eye(64)[0] + noise
+    for matrix in (evenly_spread, inseparable):
+        assert planned_runs(spark, matrix, search)[0] == search.prefix_bits(4000)
+
+
+def test_further_passes_keep_the_recall_when_runs_are_split(spark):
+    matrix, search = dense_pairs(2000, 0.9301), ProjectionSearch(window=16, recall=0.99, pass_cost=16)
+    assert planned_runs(spark, matrix, search)[0] >= search.prefix_bits(len(matrix)) + 6
+    rows = vectors(spark, ((key, vector, 0) for key, vector in enumerate(matrix.tolist())))
+    found = np.array([first for _, first, _ in tuples(group_near_vectors(rows, search, count_links=False))])
+    links = np.argwhere(np.triu(matrix @ matrix.T >= 0.93, 1))
+    smallest = smallest_reachable(range(len(matrix)), links.tolist())
+    assert all(smallest[key] == smallest[first] for key, first in enumerate(found))
+    assert (found[links[:, 0]] == found[links[:, 1]]).mean() >= search.recall
+
+
 def test_a_pass_finds_every_pair_of_a_run_that_spans_many_tiles_and_a_large_group(spark):
     dense, search = dense_pairs(400, 0.935), ProjectionSearch(window=8, passes=3, block_rows=8)
     group = dense[np.arange(10).repeat(40)] + 1e-4 * np.random.default_rng(1).standard_normal((400, 64))
