@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import importlib
-import math
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -26,8 +25,6 @@ from cohortwise.sources import files
 
 WEIGHTINGS = ("none", "balanced")
 
-_MIN_TASK_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class ClassifierSettings:
@@ -125,11 +122,13 @@ class Classifiers:
     @classmethod
     def cross_validate(cls, training: TrainingSet, settings: ClassifierSettings) -> DataFrame:
         """Every row's ``id``, ``label`` and ``fold``, with the ``votes`` of the model that left out that fold."""
-        return _vote(_fit(training, settings, cross_fit=True), training.rows, len(training.classes), held_out=True)
+        models = _fit(training, settings, cross_fit=True)
+        return _vote(models, training.vectors(), len(training.classes), held_out=True)
 
     def vote(self, rows: DataFrame, held_out: bool = False) -> DataFrame:
         """Replace each row's ``features`` by ``votes``, laid out as a forest's."""
-        return _vote(self._models, rows, len(self.summary.classes), held_out)
+        vectors = rows.withColumn("features", array_to_vector(F.col("features").cast("array<float>")))
+        return _vote(self._models, vectors, len(self.summary.classes), held_out)
 
     def release(self) -> None:
         """Nothing stays on the executors: these models travel with their tasks."""
@@ -139,9 +138,7 @@ def _fit(training: TrainingSet, settings: ClassifierSettings, cross_fit: bool) -
     # Naming the number of classes gives a class that the fitted rows lack its place among the probabilities.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(2, len(training.classes))}}
     label = F.col("label").cast("double").alias("label", metadata=classes)
-    rows = training.rows.select("fold", label, array_to_vector("features").alias("features"))
-    # Fitting takes many small jobs, whose cost is in their number of tasks.
-    rows = rows.coalesce(math.ceil(training.counts.sum() / _MIN_TASK_ROWS))
+    rows = training.vectors().select("fold", label, "features")
 
     @inheritable_thread_target(rows.sparkSession)
     def fit_without(fold: int) -> Model:
@@ -157,13 +154,12 @@ def _fit(training: TrainingSet, settings: ClassifierSettings, cross_fit: bool) -
         return list(pool.map(fit_without, left_out))
 
 
-def _vote(models: list[Model], rows: DataFrame, classes: int, held_out: bool) -> DataFrame:
+def _vote(models: list[Model], vectors: DataFrame, classes: int, held_out: bool) -> DataFrame:
     def add_votes(scored: DataFrame, model: Model) -> DataFrame:
         own = F.slice(vector_to_array(F.col("probability")), 1, classes)
         return model.transform(scored).select("row", "features", F.concat("votes", own).alias("votes"))
 
-    features = array_to_vector(F.col("features").cast("array<float>"))
-    start = rows.select(F.struct("*").alias("row"), features.alias("features"), F.array().alias("votes"))
+    start = vectors.select(F.struct("*").alias("row"), "features", F.array().alias("votes"))
     votes = F.slice("votes", F.col("row.fold") * classes + 1, classes) if held_out else F.col("votes")
     return reduce(add_votes, models, start).select("row.*", votes.alias("votes")).drop("features")
 

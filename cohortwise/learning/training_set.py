@@ -1,13 +1,15 @@
-"""The rows that forests are fitted on."""
+"""The rows that models are fitted on."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,9 @@ DEFAULT_TASK_SIZE = "128"
 # Up to here, a task counts rows and their bootstrap copies exactly in single precision.
 _MAX_TASK_ROWS = 2**23
 
+# Spark ML fits in many small jobs, whose cost is in their number of tasks.
+_MIN_VECTOR_TASK_ROWS = 10_000
+
 
 @dataclass(frozen=True)
 class TrainingSet:
@@ -64,6 +69,13 @@ class TrainingSet:
             self._derived[size, seed] = TrainingSet(rows, self.classes, self.width, counts, self.task_rows)
         return self._derived[size, seed]
 
+    def vectors(self) -> DataFrame:
+        """The rows with Spark ML vectors as ``features``, converted once for all candidates, settings and folds."""
+        if "vectors" not in self._derived:
+            rows = self.rows.withColumn("features", array_to_vector("features"))
+            self._derived["vectors"] = materialize(rows.coalesce(math.ceil(self.counts.sum() / _MIN_VECTOR_TASK_ROWS)))
+        return self._derived["vectors"]
+
     def edges(self, bins: int) -> np.ndarray:
         """Every feature's upper bin edges, spread evenly over its distinct values and padded with infinity."""
         if bins not in self._derived:
