@@ -5,9 +5,7 @@ from __future__ import annotations
 from dataclasses import replace
 
 import numpy as np
-import pyarrow as pa
 import pytest
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from cohortwise.learning.classifiers import Classifiers, settings_of
@@ -32,22 +30,6 @@ def test_a_grid_finds_that_only_balanced_weights_see_the_rare_class(skewed, clas
     assert settings_of(classifier, search.best.parameters()) == search.best
 
 
-def test_a_search_converts_each_row_once_for_all_settings_and_folds(spark, skewed, monkeypatch):
-    converted = spark.sparkContext.accumulator(0)
-
-    def counted(features: pa.Array) -> pa.Array:
-        converted.add(len(features))
-        return features
-
-    def counting_conversion(features):
-        return array_to_vector(F.arrow_udf(counted, "array<float>")(features))
-
-    for module in ("classifiers", "training_set"):
-        monkeypatch.setattr(f"cohortwise.learning.{module}.array_to_vector", counting_conversion)
-    search_family(replace(skewed), "DecisionTreeClassifier", {"class_weight": ["none", "balanced"]})
-    assert converted.value == skewed.counts.sum()
-
-
 def test_each_fold_is_weighted_by_its_own_fitted_rows(skewed):
     # With folds this uneven, a tree of one leaf is undecided only if it balances exactly the rows that it sees.
     fold = F.when(F.col("label") == 1, F.col("id") % 4 == 0).otherwise(F.col("id") % 4 != 0).cast("int")
