@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortwise.operators import registrations
+from cohortwise.operators import registrations, transcripts
 from cohortwise.operators.keyed import TASK_ROWS_SETTING
 from cohortwise.session import session_settings
 from cohortwise.sources import schemas
@@ -12,6 +12,7 @@ from tests.support import table, task_metrics
 
 OPERATORS = [
     (registrations.flatten, 3000),
+    (transcripts.nest, 1000),
 ]
 
 
