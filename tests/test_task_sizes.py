@@ -13,6 +13,7 @@ from tests.support import table, task_metrics
 OPERATORS = [
     (registrations.flatten, 3000),
     (transcripts.nest, 1000),
+    (registrations.audit_retakes, 3),
 ]
 
 
