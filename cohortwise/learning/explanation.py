@@ -71,12 +71,13 @@ def _credit(held: list[pa.RecordBatch], groves: Groves, classes: int, factors: n
 
     at_roots, credits = np.zeros(classes), [np.zeros((len(batch), factors.max() + 1)) for batch in held]
     for trees, _ in groves:
-        shares = trees.node_shares()
+        shares, factor_of_split = trees.node_shares(), factors.take(trees.feature)
         at_roots += shares[trees.roots].sum(axis=0)
         for own, label, total in zip(values, labels, credits):
             for rows, parents, children in trees.steps(own):
-                chosen, factor = label.take(rows), factors.take(trees.feature.take(parents))
-                total[rows, factor] += shares[children, chosen] - shares[parents, chosen]
+                chosen = label.take(rows)
+                change = shares.take(children * classes + chosen) - shares.take(parents * classes + chosen)
+                np.add.at(total.ravel(), rows * total.shape[1] + factor_of_split.take(parents), change)
 
     for batch, label, voted, total in zip(held, labels, votes, credits):
         offsets = np.arange(len(batch) + 1, dtype=np.int32) * total.shape[1]
