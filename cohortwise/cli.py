@@ -126,7 +126,7 @@ def _add_options(command: argparse.ArgumentParser, target: Callable) -> None:
     for name, parameter in inspect.signature(target).parameters.items():
         if name == "arrivals":
             _add_options(command, Arrivals)
-        elif name != "spark":
+        elif name not in ("spark", "parser"):
             optional = {"default": parameter.default, "help": "default: %(default)s"}
             presence = {"required": True} if parameter.default is parameter.empty else optional
             kind = _OPTION_KINDS[parameter.annotation.removesuffix(" | None")]

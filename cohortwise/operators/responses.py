responses_to_training_table: reuse what a run has already read

Symptom: Preparing the training table scanned the responses five times and parsed every body twice.
Evidence: On 30,000 responses the ingest and catalog stages each shuffled the bodies (132 MB) and parsed them (58 and 41 of 136 JVM CPU seconds); numbering the students scanned their ids three times, and the catalog was read again only to be counted.
Fix: Both stages share one parse while the responses stay unchanged, the distinct ids are computed once, and the catalog is counted while it is reduced. Stage files, reports and restarts are as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2288 -> 1154 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.75 GB, longest task 83 -> 56 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7873 -> 4900 s, shuffle 3.42 -> 3.40 GB, spill 0.00 -> 0.00 GB, read 30.28 -> 28.47 GB, longest task 150 -> 118 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 1663 -> 1602 s, shuffle 0.57 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 5.04 -> 4.75 GB, longest task 60 -> 76 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,8 +27,12 @@ ATTEMPTS = f"""
         level: struct<name: string>, term: struct<name: string>, type: struct<name: string>>"""
 TRANSCRIPTS = f"{ATTEMPTS}, student {schemas.STUDENT}"
 COURSE_ONLY = f"course {schemas.COURSE}"
+TRANSCRIPTS_AND_COURSES = f"{schemas.MARKS_AND_TERM}, {COURSE_ONLY}, student {schemas.STUDENT}"
 COUNT_ONLY = "grade string"
 
+# Gives what ``parse`` gives for responses and record fields, though records may have further fields.
+Parser = Callable[[DataFrame, str], DataFrame]
+
 
 def parse(responses: DataFrame, record_fields: str = TRANSCRIPTS, keep_bodies: bool = False) -> DataFrame:
     """Parse every body once, and tag the response as usable or by its kind of failure.

@@ -11,6 +11,7 @@ from cohortwise.functions.text import canonical, fold, strip
 from cohortwise.operators.keyed import tasks_for
 from cohortwise.operators.ranking import with_number_position
 from cohortwise.operators.registrations import first_student, own_attempt, profile_fields
+from cohortwise.session import materialize
 
 PROFILE_COLUMNS = ("program", "min_gpa", "gpa", "total", "max_total", "percentage")
 
@@ -27,7 +28,7 @@ def is_training_program(program: Column | str = "program") -> Column:
 
 def running_numbers(responses: DataFrame) -> DataFrame:
     """Give every distinct ``source_id`` its 1-based rank as ``id``. This hides ids but doesn't anonymise."""
-    return with_number_position(responses.select("source_id").distinct(), "id", "source_id")
+    return with_number_position(materialize(responses.select("source_id").distinct()), "id", "source_id")
 
 
 def numbered_transcripts(chosen: DataFrame, numbers: DataFrame) -> DataFrame:

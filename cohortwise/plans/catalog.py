@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.operators import catalog as courses
-from cohortwise.operators.responses import COURSE_ONLY, parse
+from cohortwise.operators.responses import COURSE_ONLY, Parser, parse
 from cohortwise.operators.transcripts import is_catalog_program
 from cohortwise.plans.stages import Report, reported
 from cohortwise.sources import schemas
@@ -16,9 +16,9 @@ from cohortwise.sources.records import read_records, write_json
 REFRESHED_CATALOG = f"{schemas.CATALOG}, action string, changed_fields int"
 
 
-def build_catalog(spark: SparkSession, responses: str, output: str) -> Report:
+def build_catalog(spark: SparkSession, responses: str, output: str, parser: Parser = parse) -> Report:
     """Derive the catalog from stored portal responses and write it as JSON, sorted by code."""
-    written = write_json(_fresh_catalog(spark, responses).orderBy("code"), output, schemas.CATALOG)
+    written = write_json(_fresh_catalog(spark, responses, parser).orderBy("code"), output, schemas.CATALOG)
     return reported("build_catalog", courses=written["rows"])
 
 
@@ -32,8 +32,10 @@ def extract_catalog(spark: SparkSession, transcripts: str, output: str) -> Repor
 def reduce_catalog(spark: SparkSession, catalog: str, output: str) -> Report:
     """Write the pre-specialization courses of a catalog as JSON."""
     listed = read_records(spark, catalog, schemas.CATALOG)
-    kept = write_json(listed.where(courses.is_pre_specialization()), output, schemas.CATALOG)["rows"]
-    read = listed.count()
+    counts = Observation()
+    early = listed.observe(counts, F.count("*").alias("rows")).where(courses.is_pre_specialization())
+    kept = write_json(early, output, schemas.CATALOG)["rows"]
+    read = counts.get["rows"]
     return reported("reduce_catalog", courses_read=read, courses_kept=kept, courses_removed=read - kept)
 
 
@@ -61,5 +63,5 @@ def refresh_catalog(spark: SparkSession, responses: str, catalog: str, output: s
     return reported("refresh_catalog", **write_json(merged.orderBy("code"), output, REFRESHED_CATALOG, **actions))
 
 
-def _fresh_catalog(spark: SparkSession, responses: str) -> DataFrame:
-    return courses.from_responses(parse(read_records(spark, responses, schemas.RESPONSE, spread=True), COURSE_ONLY))
+def _fresh_catalog(spark: SparkSession, responses: str, parser: Parser = parse) -> DataFrame:
+    return courses.from_responses(parser(read_records(spark, responses, schemas.RESPONSE, spread=True), COURSE_ONLY))

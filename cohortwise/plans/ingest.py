@@ -5,7 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.operators.responses import COUNT_ONLY, as_transcripts, best_per_student, parse, rejects
+from cohortwise.operators.responses import (
+    COUNT_ONLY,
+    TRANSCRIPTS,
+    Parser,
+    as_transcripts,
+    best_per_student,
+    parse,
+    rejects,
+)
 from cohortwise.operators.transcripts import nest, numbered_transcripts, running_numbers
 from cohortwise.plans.stages import Report, reported
 from cohortwise.sources import schemas
@@ -21,10 +29,10 @@ def classify_responses(spark: SparkSession, responses: str, output: str) -> Repo
     return reported("classify_responses", accepted=accepted["rows"], rejected=rejected["rows"])
 
 
-def ingest_transcripts(spark: SparkSession, responses: str, output: str) -> Report:
+def ingest_transcripts(spark: SparkSession, responses: str, output: str, parser: Parser = parse) -> Report:
     """Write one numbered JSON transcript per student to ``transcripts``, and failed responses to ``rejects``."""
     numbers = running_numbers(read_records(spark, responses, schemas.RESPONSE))
-    parsed, read = parse(read_records(spark, responses, schemas.RESPONSE, spread=True)), Observation()
+    parsed, read = parser(read_records(spark, responses, schemas.RESPONSE, spread=True), TRANSCRIPTS), Observation()
     rejected = write_parquet(rejects(parsed.observe(read, F.count("*").alias("rows"))), f"{output}/rejects")
     transcripts = numbered_transcripts(best_per_student(as_transcripts(parsed).drop("raw_text")), numbers)
     written = write_json(transcripts, f"{output}/transcripts", schemas.TRANSCRIPT, failed=F.count("error"))

@@ -30,10 +30,10 @@ class Stages:
     def run(self, name: str, job: Callable[..., Report], inputs: Mapping[str, str], **settings: Any) -> str:
         """Call ``job`` with the named input paths and settings unless that is done. Returns its output path."""
         output, receipts = f"{self._folder}/{name}", f"{self._folder}/_receipts/{name}"
-        before = {"settings": settings, "inputs": {role: self._state(path) for role, path in inputs.items()}}
+        before = {"settings": settings, "inputs": {role: self.state(path) for role, path in inputs.items()}}
 
         def signature() -> str:
-            return json.dumps({**before, "output": self._state(output)}, sort_keys=True)
+            return json.dumps({**before, "output": self.state(output)}, sort_keys=True)
 
         receipt = versions.read_document(self._spark, receipts) if versions.current(self._spark, receipts) else {}
         reused = receipt.get("signature") == signature()
@@ -45,7 +45,8 @@ class Stages:
         log.info("Stage %s is %s.", name, "reused" if reused else "done")
         return output
 
-    def _state(self, path: str) -> str | None:
+    def state(self, path: str) -> str | None:
+        """A digest that changes whenever the table at ``path`` does; None if there is none."""
         found = versions.find(self._spark, path)
         return found and files.fingerprint(self._spark, found)
 

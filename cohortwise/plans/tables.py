@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Observation, SparkSession
+from functools import partial
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.domain import SEED
 from cohortwise.operators.catalog import is_pre_specialization
+from cohortwise.operators.responses import TRANSCRIPTS_AND_COURSES, Parser, parse
 from cohortwise.operators.sampling import sample
 from cohortwise.operators.training_table import pivot, retained_codes
 from cohortwise.plans.catalog import build_catalog, reduce_catalog
@@ -58,8 +61,25 @@ def sample_table(spark: SparkSession, table: str, output: str, fraction: float =
 def prepare_training_table(spark: SparkSession, responses: str, output: str) -> Report:
     """Go from stored responses to the leak-free ``training_table``, resuming where an earlier run stopped."""
     stages = Stages(spark, output)
-    ingested = stages.run("ingest", ingest_transcripts, {"responses": responses})
-    catalog = stages.run("catalog", build_catalog, {"responses": responses})
+    shared = _shared_parser(stages, responses)
+    ingested = stages.run("ingest", partial(ingest_transcripts, parser=shared), {"responses": responses})
+    parser = parse if stages.reports["ingest"]["reused"] else shared
+    catalog = stages.run("catalog", partial(build_catalog, parser=parser), {"responses": responses})
     reduced = stages.run("reduced_catalog", reduce_catalog, {"catalog": catalog})
     stages.run("training_table", build_training_table, {"transcripts": f"{ingested}/transcripts", "catalog": reduced})
     return stages.reports
+
+
+def _shared_parser(stages: Stages, responses: str) -> Parser:
+    """A parser whose one result serves both transcripts and catalog, as long as ``responses`` stays as it is now."""
+    state, parsed = stages.state(responses), None
+
+    def parse_once(stored: DataFrame, record_fields: str) -> DataFrame:
+        nonlocal parsed
+        if stages.state(responses) != state:
+            return parse(stored, record_fields)
+        if parsed is None:
+            parsed = parse(stored, TRANSCRIPTS_AND_COURSES)
+        return parsed
+
+    return parse_once

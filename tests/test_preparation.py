@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
 
 import pytest
@@ -15,7 +16,7 @@ from cohortwise.sources.records import read_parquet, read_records, read_table, t
 from cohortwise.sources.sheets import read_typed_sheet
 from cohortwise.streaming import portal
 from cohortwise.streaming.runner import Arrivals
-from tests.support import save, table, tuples
+from tests.support import executed_plans, save, table, tuples
 
 # The students and the broken bodies in this file are made up for the tests.
 STUDENT = {"gpa": 3.1, "program": {"name": " Computer  Science "}}
@@ -137,6 +138,44 @@ def test_preparation_resumes_and_notices_new_input(spark, stored, tmp_path, monk
     assert tuples(read_typed_sheet(spark, f"{tmp_path}/run/training_table"), "DS4_grade") == [("P",)]
 
 
+def test_preparation_parses_bodies_once_and_scans_ids_and_catalog_once(spark, stored, tmp_path):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), executed_plans(spark) as plans:
+        report = tables.prepare_training_table(spark, stored, f"{tmp_path}/run")
+    scans = re.findall(r"Location: .*", "".join(plans))
+    assert "".join(plans).count("parseJson") == 1
+    assert sum("responses.parquet" in scan for scan in scans) == 2
+    assert sum("/run/catalog/" in scan for scan in scans) == 1
+    assert report["reduced_catalog"] == {"courses_read": 3, "courses_kept": 2, "courses_removed": 1, "reused": False}
+
+
+def test_preparation_writes_what_its_jobs_write_alone_even_for_odd_rows(spark, tmp_path):
+    described = {"code": " CS2", "arabicName": "مقرر", "courseDescription": {"courseDescription": "About."}}
+    bodies = [None, "", "[]", json.dumps([record(None), record(""), None, {"course": described}, record("CS1", "A")])]
+    bodies.append('{"data": 1, "data": [{"course": {"code": 7, "arabicName": "x"}}]}')
+    rows = [
+        {"response_id": number, "source_id": student, "status": 200, "body": body}
+        for number, (student, body) in enumerate(zip([None, 5, 5, 6, None], bodies))
+    ]
+    source = save(table(spark, schemas.RESPONSE, *rows, *rows, {}), tmp_path / "responses.parquet")
+    report = tables.prepare_training_table(spark, source, f"{tmp_path}/run")
+    assert report["ingest"] == ingest.ingest_transcripts(spark, source, f"{tmp_path}/ingest") | {"reused": False}
+    assert catalog.build_catalog(spark, source, f"{tmp_path}/catalog") == {"courses": 3}
+    for name, schema in {"ingest/transcripts": schemas.TRANSCRIPT, "catalog": schemas.CATALOG}.items():
+        together, alone = (read_records(spark, f"{folder}/{name}", schema) for folder in (tmp_path / "run", tmp_path))
+        assert tuples(together) == tuples(alone)
+
+
+def test_the_catalog_follows_responses_that_change_during_a_preparation(spark, stored, tmp_path, monkeypatch):
+    def ingest_then_replace(*arguments, **options):
+        report = ingest.ingest_transcripts(*arguments, **options)
+        responses(spark, tmp_path / "responses.parquet", (1, 200, [record("DS4", "P")]))
+        return report
+
+    monkeypatch.setattr(tables, "ingest_transcripts", ingest_then_replace)
+    tables.prepare_training_table(spark, stored, f"{tmp_path}/run")
+    assert tuples(read_records(spark, f"{tmp_path}/run/catalog", schemas.CATALOG), "code") == [("DS4",)]
+
+
 def test_a_very_long_transcript_is_one_row_however_often_its_rows_arrive(spark, tmp_path):
     rows = spark.range(70_000).selectExpr("1000 * id AS registration_id", "7L AS student_id", "string(id) AS grade")
     for name, delivered in {"once": rows, "twice": rows.union(rows)}.items():
