unwrap_payloads: search a body for long numbers only where they matter

Symptom: Unwrapping 30,000 responses took 1,792 CPU seconds per GB, four fifths of it in the stage that parses the bodies.
Evidence: Timed step by step, the regular expression that searches every body for numbers of 19 or more digits cost about as much as the JSON parser itself, although such a number is misread only where a text is expected.
Fix: Parse first, and search a body only if one of its text fields holds a decimal or a double. A long number anywhere else no longer sends its row through Python.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 747 -> 542 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 53 -> 37 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 3821 -> 2467 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 147 -> 87 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 777 -> 651 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 56 -> 44 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,8 @@ A value that doesn't fit its shape becomes a null of its own, and everything aro
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from operator import or_
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -23,6 +25,7 @@ _INTEGER_TYPE = r"^(BIGINT|DECIMAL\((19|[23][0-9]),0\))"
 _NUMBER_TYPE = r"^(BIGINT|DECIMAL|DOUBLE)"
 
 # From 19 digits on, Spark's parser may round an integer, or take a number with a fraction of zero for one.
+# That matters only where the number is read as a text: as a double, it comes out the same.
 _LONG_NUMBER = r"[:,\[]\s*+-?[0-9]{19}"
 
 _REFUSED = "_refused_row"
@@ -115,11 +118,14 @@ def with_document(
         paths = ("$[0]" if key is None else f"$[0].{key}" for key in part.keys)
         return F.coalesce(*(F.try_variant_get(document, path, _schema(part.shape, raw=True)) for path in paths))
 
-    parsed = rows.withColumn(name, once(F.when(~sealed.rlike(_LONG_NUMBER), F.try_parse_json(sealed))))
-    # In one condition with ``is_read``, the test's repeated parts would be computed for every row.
-    marked = parsed.withColumn(_REFUSED, F.when(~is_read, F.when(_could_be_json(text), F.struct(rows["*"]))))
     found = F.when(is_read, F.struct(*named({key: find(part) for key, part in parts.items()})))
-    first = trim(marked.withColumn(name, once(found)).withColumn(name, once(_typed(document, shape))))
+    parsed = rows.withColumn(name, once(F.try_parse_json(sealed))).withColumn(name, once(found))
+    # Searching a text costs about as much as parsing it, so that is left to the few in which a long number can matter.
+    is_misread = F.when(_any_leaf(document, shape, _is_decimal_for_text), sealed.rlike(_LONG_NUMBER))
+    # In one condition with the others, the last test's repeated parts would be computed for every row.
+    whole_row = F.when(_could_be_json(text), F.struct(rows["*"]))
+    marked = parsed.withColumn(_REFUSED, F.when(document.isNull() | is_misread, whole_row))
+    first = trim(marked.withColumn(name, once(_typed(document, shape))))
     if store and not rows.isStreaming:
         counts = Observation()
         marked = first = materialize(first.observe(counts, F.count(refused).alias("refused")))
@@ -139,6 +145,20 @@ def _could_be_json(text: Column) -> Column:
     return bare.rlike(_BARE_CHARACTERS) & (opened == closed)
 
 
+def _is_decimal_for_text(value: Column, leaf: Leaf) -> Column:
+    """Whether a text is to be read from a number that is no 64-bit integer."""
+    # Of the kinds of JSON values, only DECIMAL and DOUBLE start with this letter.
+    return F.schema_of_variant(value).startswith("D") if leaf is TEXT else F.lit(False)
+
+
+def _any_leaf(value: Column, shape: Shape, test: Callable[[Column, Leaf], Column]) -> Column:
+    if isinstance(shape, Leaf):
+        return test(value, shape)
+    if isinstance(shape, list):
+        return F.exists(value, lambda element: _any_leaf(element, shape[0], test))
+    return reduce(or_, (_any_leaf(value[key], inner, test) for key, inner in shape.items()))
+
+
 def _schema(shape: Shape, raw: bool = False) -> str:
     if isinstance(shape, Leaf):
         return shape.raw_type if raw else shape.data_type

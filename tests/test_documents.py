@@ -87,6 +87,30 @@ def test_values_do_not_depend_on_the_size_or_the_depth_of_their_document(spark,
     assert small["text"] == ["0", values[1], None, values[3], values[4], None]
 
 
+def long_numbers():
+    """Numbers on both sides of what a long and a decimal hold, and just beyond the middle between two doubles."""
+    integers = [digit * length for length in (19, 20, 35, 38, 39, 400) for digit in "19"]
+    integers += [str(10**power) for power in (18, 19, 37, 38)]
+    integers += [str(2**power + 2 ** (power - 53) + 1) for power in (62, 70, 120, 125, 200)]
+    return [sign + digits + end for digits in integers for sign in ("", "-") for end in ("", ".0", ".5", "e-18")]
+
+
+@pytest.mark.parametrize("store", [True, False])
+def test_both_parsers_read_long_numbers_alike(spark, store):
+    bodies = [f'"values": [{value}]' for number in long_numbers() for value in (number, f'null, {{"a": {number}}}')]
+    by_python = parse(spark, [f'{{"twice": 1, "twice": 2, {body}}}' for body in bodies], store=store)
+    assert parse(spark, [f"{{{body}}}" for body in bodies], store=store) == by_python
+
+
+def test_long_numbers_need_no_python_unless_they_are_read_as_texts(spark):
+    parts = {name: part for name, part in PARTS.items() if name != "text"} | {"id": Part(TEXT, ["id"])}
+    bodies = [f'"id": "a", "unread": {number}, "values": [{number}]' for number in long_numbers()]
+    with executed_plans(spark) as plans:
+        *by_spark, empty, missing = parse(spark, [*(f"{{{body}}}" for body in bodies), "", None], parts)
+    assert "Python" not in "".join(plans) and empty is missing is None
+    assert parse(spark, [f'{{"twice": 1, "twice": 2, {body}}}' for body in bodies], parts) == by_spark
+
+
 @pytest.mark.parametrize("depth", [1, 62, 63, 64, 127, 128, 5000])
 @pytest.mark.parametrize("core", ["", "1", '"\\"]"', "[],{}", "1,", "[}", "[] []", "1]", "\\]", '"]', "{[]:1}", "NaN"])
 def test_syntax_is_checked_at_any_depth(depth, core):
