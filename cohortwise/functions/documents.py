refresh_course_catalog: convert well-typed bodies with one cast

Symptom: Refreshing the catalog from 30,000 responses took 1,255 CPU seconds per GB, three quarters of it in the stage that parses the bodies and types their values.
Evidence: The typing rules run inside a lambda, which Spark interprets value by value, walking each nested path again for every test; timed alone, they cost about as much as the JSON parser.
Fix: Check once whether all values of a document already have the expected JSON types, and if so convert it with one cast, for which Spark generates code. Any other document goes through the same rules as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 669 -> 645 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 47 -> 41 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 2499 -> 1880 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.75 -> 1.75 GB, longest task 91 -> 65 s, peak JVM execution memory of a task 805 -> 805 MB; with hot keys, at 1 GB of input CPU 720 -> 479 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 51 -> 30 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -17,7 +17,7 @@ from pyspark.sql.types import DataType, StructType
 
 from cohortwise.functions import large_documents
 from cohortwise.functions.columns import is_true, named, once
-from cohortwise.functions.text import to_number, to_whole_number
+from cohortwise.functions.text import is_plain_decimal, to_number, to_whole_number
 from cohortwise.session import materialize
 
 # Integers beyond 64 bits are typed as decimals of 19 to 38 digits.
@@ -29,6 +29,7 @@ _NUMBER_TYPE = r"^(BIGINT|DECIMAL|DOUBLE)"
 _LONG_NUMBER = r"[:,\[]\s*+-?[0-9]{19}"
 
 _REFUSED = "_refused_row"
+_IRREGULAR, _CAST = "_irregular", "_cast"
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _BARE_CHARACTERS = r"\A[-+.,:0-9\[\]{}Eaeflnrstu \t\r\n]++\z"
 
@@ -52,26 +53,41 @@ def json_count(value: Column) -> Column:
     )
 
 
+def _is_plain_text(value: Column) -> Column:
+    return F.schema_of_variant(value).isin("STRING", "BIGINT", "VOID")
+
+
+def _is_plain_count(value: Column) -> Column:
+    return F.schema_of_variant(value).isin("BIGINT", "VOID")
+
+
 class Leaf(NamedTuple):
-    """How a value becomes a ``data_type``: from Spark's parser, which hands it over as ``raw_type``, or Python's."""
+    """How a value becomes a ``data_type``: from Spark's parser, which hands it over as ``raw_type``, or Python's.
+
+    For a raw value that ``is_plain``, or null, a cast gives the same as ``from_spark``.
+    """
 
     data_type: str
     raw_type: str
     from_spark: Callable[[Column], Column]
     from_python: Callable[[Any], Any]
+    is_plain: Callable[[Column], Column]
 
 
 Shape = Leaf | dict | list
 
-TEXT = Leaf("string", "variant", json_text, large_documents.text)
-NUMBER = Leaf("double", "string", json_number, large_documents.number)
-COUNT = Leaf("double", "variant", json_count, large_documents.count)
-INTEGER = Leaf("int", "variant", lambda value: json_count(value).try_cast("int"), large_documents.integer)
+TEXT = Leaf("string", "variant", json_text, large_documents.text, _is_plain_text)
+NUMBER = Leaf("double", "string", json_number, large_documents.number, is_plain_decimal)
+COUNT = Leaf("double", "variant", json_count, large_documents.count, _is_plain_count)
+INTEGER = Leaf(
+    "int", "variant", lambda value: json_count(value).try_cast("int"), large_documents.integer, _is_plain_count
+)
 NUMBER_OR_ZERO = Leaf(
     "double",
     "string",
     lambda value: F.when(value.isNotNull(), F.coalesce(json_number(value), F.lit(0.0))),
     large_documents.number_or_zero,
+    is_plain_decimal,
 )
 
 
@@ -120,12 +136,19 @@ def with_document(
 
     found = F.when(is_read, F.struct(*named({key: find(part) for key, part in parts.items()})))
     parsed = rows.withColumn(name, once(F.try_parse_json(sealed))).withColumn(name, once(found))
+    has_odd_value = is_true(_any_leaf(document, shape, lambda value, leaf: ~leaf.is_plain(value)))
+    checked, irregular = parsed.withColumn(_IRREGULAR, once(has_odd_value)), F.col(_IRREGULAR)
     # Searching a text costs about as much as parsing it, so that is left to the few in which a long number can matter.
-    is_misread = F.when(_any_leaf(document, shape, _is_decimal_for_text), sealed.rlike(_LONG_NUMBER))
+    is_misread = F.when(irregular & _any_leaf(document, shape, _is_decimal_for_text), sealed.rlike(_LONG_NUMBER))
     # In one condition with the others, the last test's repeated parts would be computed for every row.
     whole_row = F.when(_could_be_json(text), F.struct(rows["*"]))
-    marked = parsed.withColumn(_REFUSED, F.when(document.isNull() | is_misread, whole_row))
-    first = trim(marked.withColumn(name, once(_typed(document, shape))))
+    marked = checked.withColumn(_REFUSED, F.when(document.isNull() | is_misread, whole_row))
+    # Spark interprets the rules value by value, but generates code for a cast, as long as that is outside ``once``.
+    # The cast gets a column of its own: in place of the raw values, it would make the table look small enough to
+    # broadcast.
+    cast = marked.withColumn(_CAST, F.when(~irregular, document.try_cast(_schema(shape))))
+    typed = F.when(irregular, _typed(document, shape)).otherwise(F.col(_CAST))
+    first = trim(cast.withColumn(name, once(typed)).drop(_IRREGULAR, _CAST))
     if store and not rows.isStreaming:
         counts = Observation()
         marked = first = materialize(first.observe(counts, F.count(refused).alias("refused")))

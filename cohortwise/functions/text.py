@@ -58,6 +58,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
+def is_plain_decimal(text: Column) -> Column:
+    """Whether a text is a short decimal without padding, sign or exponent, which a cast reads as ``to_number`` does."""
+    return text.rlike(_PLAIN_DECIMAL)
+
+
 def to_number(text: Column) -> Column:
     """The value of a finite ASCII decimal, which may be padded, signed and have an exponent; else null."""
     return F.when(text.rlike(_PLAIN_DECIMAL), text.try_cast("double")).otherwise(finite(_parse(text, _DECIMAL)))

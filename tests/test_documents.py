@@ -87,6 +87,25 @@ def test_values_do_not_depend_on_the_size_or_the_depth_of_their_document(spark,
     assert small["text"] == ["0", values[1], None, values[3], values[4], None]
 
 
+@pytest.mark.parametrize("store", [True, False])
+def test_a_document_of_plain_values_is_cast_whole(spark, store):
+    marking = TEXT._replace(from_spark=lambda _: F.lit("by rule"))
+    parts = {"course": Part({"code": marking, "numOfHours": INTEGER, "result": NUMBER})}
+    bodies = ['{"code": "CS1", "numOfHours": 3, "result": 80.5}', '{"code": 7, "numOfHours": null}', "{}", "7"]
+    bodies += ['{"code": "CS1", "numOfHours": "3"}', '{"code": "CS1", "result": "withheld"}']
+    courses = [document["course"] for document in parse(spark, bodies, parts, store=store)]
+    assert courses[:4] == [("CS1", 3, 80.5), ("7", None, None), (None, None, None), None]
+    assert courses[4:] == [("by rule", 3, None), ("by rule", None, None)]
+
+
+@pytest.mark.parametrize("shape", SHAPES.values(), ids=SHAPES)
+def test_a_value_reads_the_same_alone_as_beside_an_odd_one(spark, shape):
+    values = examples(VALUES, 300) + long_numbers() + ['""', '"1."', "0", "2147483647", "2147483648", "{}", "[null]"]
+    bodies = [f'{{"value": {value}, "odd": {odd}}}' for odd in ("null", "true") for value in values]
+    documents = parse(spark, bodies, {"value": Part(shape, ["value"]), "odd": Part(TEXT, ["odd"])})
+    assert documents[: len(values)] == documents[len(values) :]
+
+
 def long_numbers():
     """Numbers on both sides of what a long and a decimal hold, and just beyond the middle between two doubles."""
     integers = [digit * length for length in (19, 20, 35, 38, 39, 400) for digit in "19"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from cohortwise.operators import listings, training_table
+from cohortwise.operators import listings, responses, training_table
 from cohortwise.queries import named_queries
 from cohortwise.queries.features import align_scoring_features
 from cohortwise.queries.ingest import latest_attempt, unwrap_payloads
@@ -49,6 +49,15 @@ def test_a_body_is_parsed_once_even_under_a_filter(spark, small_dir):
     assert "".join(plans).count("parseJson") == 1
 
 
+def test_parsed_responses_are_not_taken_for_a_small_table(spark, small_dir):
+    stored = read_table(spark, small_dir, "portal_responses")
+    before, after = (
+        int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        for rows in (stored, responses.parse(stored))
+    )
+    assert after > before / 2
+
+
 def test_top_listings_are_cut_before_the_shuffle(spark, small_dir, plan_of):
     tables = (read_table(spark, small_dir, name) for name in ("online_courses", "course_catalog"))
     assert "row_number(), 3, Partial" in plan_of(listings.best_per_course(*tables))
